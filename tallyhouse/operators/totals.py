@@ -1,0 +1,105 @@
+"""The sales measures, each defined once, for any grouping of cleaned sales.
+
+Results hold every measure; callers select what they need and Spark computes no more than that.
+Returned and cancelled lines count everywhere.
+
+Orders are distinct transaction ids. Cleaning marks the few ids that can stand on more than one
+line in `id_may_repeat`. All other lines are simply counted, so ids are hardly ever shuffled.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from itertools import combinations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.ratios import percent, ratio, rounded_ratio
+
+_ADDITIVE = {
+    "transactions": "count(*)",
+    "single_line_orders": "count_if(NOT id_may_repeat)",
+    "returned": "count_if(order_status = 'Returned')",
+    "units_sold": "coalesce(sum(quantity), 0)",
+    "revenue": "coalesce(sum(revenue), 0)",
+    "cost": "coalesce(sum(cost), 0)",
+    "profit": "coalesce(sum(profit), 0)",
+    "line_margins": "sum(profit_margin)",
+}
+_DERIVED = {
+    "margin": percent("profit", "revenue"),
+    "rounded_margin": rounded_ratio("100 * profit", "revenue"),
+    "average_profit_margin": rounded_ratio("line_margins", "transactions"),
+    "revenue_per_order": rounded_ratio("revenue", "orders"),
+    "revenue_per_line": ratio("revenue", "transactions"),
+    "return_rate": percent("returned", "transactions"),
+}
+_REPEATABLE_ID = "if(id_may_repeat, transaction_id, NULL)"
+
+
+def aggregate(rows: DataFrame, by: Sequence[str], **columns: str) -> DataFrame:
+    """Group by `by` and compute each named SQL aggregate."""
+    return rows.groupBy(*by).agg(*(F.expr(f"{formula} AS {name}") for name, formula in columns.items()))
+
+
+def totals(sales: DataFrame, *by: str, **further: str) -> DataFrame:
+    """All measures, and any `further` SQL aggregates, for each value of `by`; one row if there is no `by`."""
+    distinct = {"orders": orders_where("true"), "customers": "count(DISTINCT customer_id)"}
+    return _derive(aggregate(sales, by, **_ADDITIVE, **distinct, **further))
+
+
+def orders_where(condition: str) -> str:
+    """The SQL aggregate for the orders among the lines that meet a condition."""
+    single = f"count_if(({condition}) AND NOT id_may_repeat)"
+    return f"{single} + count(DISTINCT if({condition}, {_REPEATABLE_ID}, NULL))"
+
+
+def subtotals(sales: DataFrame, *by: str) -> DataFrame:
+    """Sales reduced to partial sums per value of `by`, which `combine_subtotals` can add up in any way."""
+    return aggregate(sales.selectExpr("*", f"{_REPEATABLE_ID} AS repeatable_id"), [*by, "repeatable_id"], **_ADDITIVE)
+
+
+def combine_subtotals(parts: DataFrame, *by: str) -> DataFrame:
+    """All measures but `customers` for each value of `by`. A part with null sums adds nothing but its group."""
+    sums = {name: f"coalesce(sum({name}), 0)" for name in _ADDITIVE}
+    return _derive(aggregate(parts, by, **sums, orders=f"{sums['single_line_orders']} + count(DISTINCT repeatable_id)"))
+
+
+def totals_by_each(sales: DataFrame, groupings: Sequence[tuple[str, ...]], *, customers: bool = True) -> DataFrame:
+    """What `totals` gives for each of several groupings, told apart by their index in `grouping`.
+
+    Columns outside a row's grouping are null. Lines are first reduced to the finest grouping, and
+    only that is multiplied. Counting `customers` takes a second scan. A customer's cells are
+    multiplied after they have met in one task, so shuffles do not grow with the number of groupings;
+    it brings at most one row per finest cell there, however many lines it has.
+    """
+    finest = list(dict.fromkeys(name for grouping in groupings for name in grouping))
+    fields = ", ".join(f"if(grouping IN ({_indexes_with(name, groupings)}), {name}, NULL) AS {name}" for name in finest)
+    indexes = f"explode(sequence(0, {len(groupings) - 1})) AS grouping"
+    # Structs compare null fields as equal, which is what matching cells needs.
+    cell = f"struct(grouping, {fields}) AS cell"
+
+    parts = subtotals(sales, *finest).selectExpr("*", indexes)
+    if () in groupings:
+        grand_total = sales.sparkSession.sql(f"SELECT {groupings.index(())} AS grouping")
+        parts = parts.unionByName(grand_total, allowMissingColumns=True)
+    result = combine_subtotals(parts.selectExpr("*", cell), "cell")
+    if customers:
+        visits = sales.select("customer_id", *finest).distinct().repartition("customer_id")
+        members = visits.selectExpr("*", indexes).selectExpr("customer_id", cell).distinct()
+        result = result.join(aggregate(members, ["cell"], customers="count(*)"), "cell", "left").fillna(0, "customers")
+    return result.select("cell.*", "*").drop("cell")
+
+
+def subsets(columns: Sequence[str]) -> list[tuple[str, ...]]:
+    """All groupings that can be made of some columns, from none of them to all."""
+    return [subset for size in range(len(columns) + 1) for subset in combinations(columns, size)]
+
+
+def _indexes_with(name: str, groupings: Sequence[Sequence[str]]) -> str:
+    return ", ".join(str(index) for index, grouping in enumerate(groupings) if name in grouping)
+
+
+def _derive(sums: DataFrame) -> DataFrame:
+    return sums.selectExpr("*", *(f"{formula} AS {name}" for name, formula in _DERIVED.items()))
