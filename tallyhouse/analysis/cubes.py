@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.curation.cleaning import clean_text
 from tallyhouse.functions.dates import year_month
 from tallyhouse.functions.ratios import percent
-from tallyhouse.operators.totals import aggregate, subsets, totals, totals_by_each
+from tallyhouse.operators.totals import aggregate, subsets, totals_by_each
 from tallyhouse.schemas import DIMENSIONS
 
 _PLACES = ("region", "state", "city")
@@ -51,9 +51,9 @@ def contributions(sales: DataFrame) -> DataFrame:
         F.coalesce(*dimensions).alias("name"),
         F.array(*measures)[F.col("grouping")].alias("amount"),
     )
-    segments = totals(sales, "customer_segment").selectExpr("'segment_customers'", "customer_segment", "customers")
+    segments = aggregate(sales, ["customer_segment"], customers="count(DISTINCT customer_id)")
     share = percent("amount", "sum(amount) OVER (PARTITION BY chart)")
-    return summed.union(segments).withColumn("share", F.expr(share))
+    return summed.union(segments.selectExpr("'segment_customers'", "*")).withColumn("share", F.expr(share))
 
 
 def both_sources(sales: DataFrame, ledger: DataFrame) -> DataFrame:

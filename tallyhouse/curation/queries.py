@@ -81,9 +81,9 @@ def publish_curated_sales(spark: SparkSession, data_dir: str, output: str | None
 
 
 def ledger_folder_report(
-    spark: SparkSession, data_dir: str, region: str = "South", output: str | None = None
+    spark: SparkSession, data_dir: str, ledger_region: str = "South", output: str | None = None
 ) -> DataFrame:
     """Publish the ledger, then report one region's months and categories from its folders alone."""
     output = replaceable_output(spark, data_dir, output)
     ledger.publish_ledger(ledger_entries(spark, data_dir), output)
-    return as_doubles(ledger.ledger_months(ledger.read_published_ledger(spark, output, region=region)))
+    return as_doubles(ledger.ledger_months(ledger.read_published_ledger(spark, output, region=ledger_region)))

@@ -6,7 +6,7 @@ import logging
 import threading
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyhouse.curation.cleaning import curate
 from tallyhouse.curation.rules import STANDARD_RULES, Rules
@@ -93,7 +93,7 @@ def publish_sales(sales: DataFrame, output: str) -> int:
     return count
 
 
-def read_published_sales(spark: SparkSession, path: str, **only: str) -> DataFrame:
+def read_published_sales(spark: SparkSession, path: str, **only: str | Column) -> DataFrame:
     """Published sales, ready for any view. `region=` or `category=` reads just those folders."""
     return published.read_folders(spark, path, CLEANED_SALES, FOLDERS, **only)
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.clustering import KMeans
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,11 +61,13 @@ def train(customers: DataFrame, clusters: int = 4, seed: int = 0) -> Clustering:
     cells = materialize(cells.orderBy("features"), "cells").withColumn("features", array_to_vector("features"))
     if cells.isEmpty():
         return Clustering(means, deviations, [[0.0] * len(TRAITS)])
-    fits = [
-        KMeans(k=clusters, seed=seed + start, weightCol="weight", tol=0.01, maxIter=40).fit(cells)
-        for start in range(_STARTS)
-    ]
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+
+    @inheritable_thread_target(customers.sparkSession)
+    def fit(start: int) -> KMeansModel:
+        return KMeans(k=clusters, seed=seed + start, weightCol="weight", tol=0.02, maxIter=40).fit(cells)
+
+    with ThreadPoolExecutor(_STARTS) as pool:
+        best = min(pool.map(fit, range(_STARTS)), key=lambda model: model.summary.trainingCost)
     centres = [centre.round(6).tolist() for centre in best.clusterCenters()]
     return Clustering(means, deviations, sorted(centres, key=lambda centre: centre[::-1]))
 

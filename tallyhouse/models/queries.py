@@ -70,10 +70,11 @@ def product_recommendations(
 ) -> DataFrame:
     """Store ten new products for each customer known before `cutoff` as the table `recommendations`."""
     earlier, later = _split(cleaned_sales(spark, data_dir), cutoff)
-    offers = recommendations.candidates(earlier)
+    bought = materialize(recommendations.purchases(earlier), "purchases")
+    offers = materialize(recommendations.candidates(bought), "candidates")
     lists = save_table(recommendations.recommend(offers), output, "recommendations")
-    best_sellers = recommendations.recommend(offers, by="buyers")
-    log.info("Hit rates: %s", recommendations.hit_rates(earlier, later, model=lists, baseline=best_sellers).asDict())
+    best_sellers = recommendations.recommend(offers, by="popularity")
+    log.info("Hit rates: %s", recommendations.hit_rates(bought, later, model=lists, baseline=best_sellers).asDict())
     return lists
 
 

@@ -1,14 +1,18 @@
 """Products to recommend to each customer.
 
-Customers favour some categories. A product's score is its number of buyers, weighted by how much
-more than others the customer buys from its category. Customers are never paired with the whole
-range: products stand on shelves by popularity, one shelf per category and one for everything, and
-the best new products lie within the first places of a shelf, as deep as the customer has bought
-from it plus the length of the list. That makes the ranking exact at a cost linear in purchases.
+The model is that every customer has a favourite shelf, a sub-category of a category, from which it
+makes a fixed share of its purchases; the rest follow general popularity. Bayes' rule gives the
+likeliest favourite and how sure that is, and products from it are scored up accordingly.
+
+Customers are never paired with the whole range. Products are ranked by popularity on their shelf
+and overall, and a customer's best new ones lie within the first places of those two rankings, as
+deep as it has bought from them plus the length of the list. The cost is linear in the purchases.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -16,62 +20,85 @@ from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ranking import top
 from tallyhouse.operators.running import running
 from tallyhouse.operators.totals import aggregate
-from tallyhouse.sources.scratch import materialize
 
 LIST_LENGTH = 10
-# A customer's own taste counts as much as everybody's once it has bought this many products.
-PRIOR_PURCHASES = 6
+# Purchases that a customer makes out of loyalty to its favourite shelf, for each other purchase.
+LOYALTY_ODDS = 0.5
 
 _PURCHASE = ("customer_id", "product_id")
 _PLACES_PER_ROW = 1000
-# No cleaned category is empty, so that name is free for the shelf of everything.
-_SHELVES = "explode(array(category, '')) AS shelf"
-
-
-def candidates(sales: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
-    """The new products that can make a customer's list, with their personal `score` and their number of `buyers`."""
-    bought = materialize(aggregate(sales, _PURCHASE, sold_as="max(category)"), "bought")
-    products = aggregate(
-        aggregate(bought, ["product_id", "sold_as"], buyers="count(*)"),
-        ["product_id"],
-        category="max(struct(buyers, sold_as)).sold_as",
-        buyers="sum(buyers)",
-    )
-    shelved = products.selectExpr("product_id", "buyers", _SHELVES)
-    shelves = running(shelved, ["-buyers", "product_id"], {"place": F.lit(1)}, by=["shelf"])
-    demand = aggregate(shelved, ["shelf"], demand="sum(buyers)")
+# No shelf has an empty name, so that is free for the overall ranking.
+_OVERALL = "''"
+
+
+def purchases(sales: DataFrame) -> DataFrame:
+    """Who has bought what, on how many `lines`, and from which `shelf`."""
+    return aggregate(sales, _PURCHASE, lines="count(*)", shelf="max(concat_ws('/', category, lower(sub_category)))")
+
+
+def candidates(bought: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
+    """The new products that can make a customer's list, with a personal `score` and their overall `popularity`."""
+    listed = bought.selectExpr(*_PURCHASE, f"explode(array(shelf, {_OVERALL})) AS shelf")
+    products = aggregate(listed, ["shelf", "product_id"], buyers="count(*)")
+    rankings = running(products, ["-buyers", "product_id"], {"place": F.lit(1)}, by=["shelf"])
 
-    taken = lookup_join(bought, products.select("product_id", "category"), ["product_id"])
-    tastes = aggregate(taken.selectExpr("customer_id", _SHELVES), ["customer_id", "shelf"], taken="count(*)")
-    visits = lookup_join(tastes, demand, ["shelf"]).selectExpr(
+    searches = _favourites(bought).selectExpr(
         "customer_id",
-        "shelf",
-        f"if(shelf = '', {PRIOR_PURCHASES}, taken) / demand AS liking",
-        f"taken + {length} AS depth",
+        f"stack(2, shelf, boost, taken + {length}, {_OVERALL}, 1D, all_taken + {length}) AS (shelf, boost, depth)",
     )
     # A customer who has bought much of the range is cut into several rows, which go to different tasks.
-    stretches = visits.selectExpr("*", f"explode(sequence(1, depth, {_PLACES_PER_ROW})) AS start")
+    stretches = searches.selectExpr("*", f"explode(sequence(1, depth, {_PLACES_PER_ROW})) AS start")
     places = stretches.repartition("customer_id", "start").selectExpr(
-        "customer_id", "shelf", "liking", f"explode(sequence(start, least(start + {_PLACES_PER_ROW - 1}, depth))) AS place"
+        "*", f"explode(sequence(start, least(start + {_PLACES_PER_ROW - 1}, depth))) AS place"
     )
-    everybody = F.when(F.col("shelf") != "", PRIOR_PURCHASES / bought.agg(F.count("*")).scalar()).otherwise(0)
-    offers = lookup_join(places, shelves, ["shelf", "place"]).select(
-        *_PURCHASE, "buyers", (F.col("buyers") * (F.col("liking") + everybody)).alias("score")
+    offers = lookup_join(places, rankings, ["shelf", "place"])
+    judged = aggregate(
+        offers.unionByName(bought.select(*_PURCHASE, "lines"), allowMissingColumns=True),
+        _PURCHASE,
+        score="round(max(buyers * boost), 6)",
+        popularity=f"max(if(shelf = {_OVERALL}, buyers, 0))",
+        is_new="count(lines) = 0",
     )
-    best = aggregate(offers, _PURCHASE, score="max(score)", buyers="max(buyers)")
-    return materialize(best.join(bought, list(_PURCHASE), "left_anti"), "candidates")
+    return judged.where("is_new").drop("is_new")
 
 
 def recommend(offers: DataFrame, length: int = LIST_LENGTH, by: str = "score") -> DataFrame:
-    """Each customer's list from its candidates. Ranking them `by` "buyers" gives the plain best-seller list."""
+    """Each customer's list from its candidates. Ranking them by "popularity" gives the plain best-seller list."""
     return top(offers, [f"-{by}", "product_id"], length, by=["customer_id"]).select("customer_id", "rank", "product_id")
 
 
 def hit_rates(earlier: DataFrame, later: DataFrame, **lists: DataFrame) -> Row:
-    """Of the `customers` who later bought something new to them, the share for whom each list held such a product."""
-    marked = earlier.selectExpr(*_PURCHASE, "'earlier' AS found_in")
-    for name, rows in {"later": later, **lists}.items():
-        marked = marked.union(rows.selectExpr(*_PURCHASE, f"'{name}'"))
-    found = aggregate(marked, _PURCHASE, **{name: f"bool_or(found_in = '{name}')" for name in ("earlier", "later", *lists)})
-    hits = aggregate(found.where("later AND NOT earlier"), ["customer_id"], **{name: f"bool_or({name})" for name in lists})
-    return aggregate(hits, [], customers="count(*)", **{name: f"avg(int({name}))" for name in lists}).first()
+    """Of the known `customers` who later bought something new to them, the share for whom each list held it."""
+    sources = {"earlier": earlier, "later": later, **lists}
+    marked = [rows.selectExpr(*_PURCHASE, f"'{name}' AS source") for name, rows in sources.items()]
+    found = aggregate(
+        reduce(DataFrame.union, marked), _PURCHASE, **{name: f"bool_or(source = '{name}')" for name in sources}
+    )
+    customers = aggregate(
+        found.where("earlier OR later"),
+        ["customer_id"],
+        tested="bool_or(earlier) AND NOT bool_and(earlier)",
+        **{name: f"bool_or({name} AND NOT earlier)" for name in lists},
+    )
+    rates = {name: f"avg(int({name}))" for name in lists}
+    return aggregate(customers.where("tested"), [], customers="count(*)", **rates).first()
+
+
+def _favourites(bought: DataFrame) -> DataFrame:
+    """Each customer's likeliest favourite `shelf`, and the `boost` by which its products beat others as popular."""
+    shares = aggregate(bought, ["shelf"], lines="sum(lines)").select(
+        "shelf", (F.col("lines") / bought.agg(F.sum("lines")).scalar()).alias("share")
+    )
+    tastes = aggregate(bought, ["customer_id", "shelf"], lines="sum(lines)", taken="count(*)")
+    lift = f"{LOYALTY_ODDS} / share"
+    weighed = lookup_join(tastes, shares, ["shelf"]).selectExpr("*", f"ln(share) + lines * log1p({lift}) AS evidence")
+    # Evidence this strong means certainty, and more would overflow a double.
+    odds = "exp(least(evidence, 600))"
+    customers = aggregate(
+        weighed,
+        ["customer_id"],
+        best="max(struct(evidence, shelf, share, taken))",
+        all_odds=f"1 + sum({odds} - share)",
+        all_taken="sum(taken)",
+    )
+    return customers.select("*", "best.*").withColumn("boost", F.expr(f"1 + {lift} * {odds} / all_odds"))

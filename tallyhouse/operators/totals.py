@@ -9,7 +9,8 @@ line in `id_may_repeat`. All other lines are simply counted, so ids are hardly e
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -44,9 +45,8 @@ def aggregate(rows: DataFrame, by: Sequence[str], **columns: str) -> DataFrame:
 
 
 def totals(sales: DataFrame, *by: str, **further: str) -> DataFrame:
-    """All measures, and any `further` SQL aggregates, for each value of `by`; one row if there is no `by`."""
-    distinct = {"orders": orders_where("true"), "customers": "count(DISTINCT customer_id)"}
-    return _derive(aggregate(sales, by, **_ADDITIVE, **distinct, **further))
+    """The measures, and any `further` SQL aggregates, for each value of `by`; one row if there is no `by`."""
+    return _derive(aggregate(sales, by, **_ADDITIVE, orders=orders_where("true"), **further))
 
 
 def orders_where(condition: str) -> str:
@@ -61,35 +61,47 @@ def subtotals(sales: DataFrame, *by: str) -> DataFrame:
 
 
 def combine_subtotals(parts: DataFrame, *by: str) -> DataFrame:
-    """All measures but `customers` for each value of `by`. A part with null sums adds nothing but its group."""
-    sums = {name: f"coalesce(sum({name}), 0)" for name in _ADDITIVE}
+    """The measures for each value of `by`. A part with null sums adds nothing but its group."""
+    sums = {name: f"coalesce(sum({name}), 0)" for name in (*_ADDITIVE, "customers") if name in parts.columns}
     return _derive(aggregate(parts, by, **sums, orders=f"{sums['single_line_orders']} + count(DISTINCT repeatable_id)"))
 
 
+def totals_with_customers(sales: DataFrame, *by: str) -> DataFrame:
+    """The measures and the number of distinct `customers` for each value of `by`.
+
+    Customers are counted in a narrow scan of their own. As a second distinct count in the same
+    aggregation they would make Spark triple every line and carry the sums along with each customer.
+    """
+    customers = aggregate(sales, by, customers="count(DISTINCT customer_id)")
+    return combine_subtotals(union_by_name([subtotals(sales, *by), customers]), *by)
+
+
 def totals_by_each(sales: DataFrame, groupings: Sequence[tuple[str, ...]], *, customers: bool = True) -> DataFrame:
-    """What `totals` gives for each of several groupings, told apart by their index in `grouping`.
+    """The measures, with or without `customers`, under several groupings, told apart by their index in `grouping`.
 
     Columns outside a row's grouping are null. Lines are first reduced to the finest grouping, and
-    only that is multiplied. Counting `customers` takes a second scan. A customer's cells are
-    multiplied after they have met in one task, so shuffles do not grow with the number of groupings;
-    it brings at most one row per finest cell there, however many lines it has.
+    only that is multiplied. A customer's cells are multiplied after they have met in one task, so
+    shuffles do not grow with the number of groupings; it brings at most one row per finest cell
+    there, however many lines it has.
     """
     finest = list(dict.fromkeys(name for grouping in groupings for name in grouping))
-    fields = ", ".join(f"if(grouping IN ({_indexes_with(name, groupings)}), {name}, NULL) AS {name}" for name in finest)
-    indexes = f"explode(sequence(0, {len(groupings) - 1})) AS grouping"
-    # Structs compare null fields as equal, which is what matching cells needs.
-    cell = f"struct(grouping, {fields}) AS cell"
+    blanked = {name: F.expr(f"if(grouping IN ({_indexes_with(name, groupings)}), {name}, NULL)") for name in finest}
 
-    parts = subtotals(sales, *finest).selectExpr("*", indexes)
+    def spread(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", f"explode(sequence(0, {len(groupings) - 1})) AS grouping").withColumns(blanked)
+
+    parts = [spread(subtotals(sales, *finest))]
     if () in groupings:
-        grand_total = sales.sparkSession.sql(f"SELECT {groupings.index(())} AS grouping")
-        parts = parts.unionByName(grand_total, allowMissingColumns=True)
-    result = combine_subtotals(parts.selectExpr("*", cell), "cell")
+        parts.append(sales.sparkSession.sql(f"SELECT {groupings.index(())} AS grouping"))
     if customers:
         visits = sales.select("customer_id", *finest).distinct().repartition("customer_id")
-        members = visits.selectExpr("*", indexes).selectExpr("customer_id", cell).distinct()
-        result = result.join(aggregate(members, ["cell"], customers="count(*)"), "cell", "left").fillna(0, "customers")
-    return result.select("cell.*", "*").drop("cell")
+        parts.append(aggregate(spread(visits).distinct(), ["grouping", *finest], customers="count(*)"))
+    return combine_subtotals(union_by_name(parts), "grouping", *finest)
+
+
+def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all frames; a column that a frame lacks is null in its rows."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
 def subsets(columns: Sequence[str]) -> list[tuple[str, ...]]:

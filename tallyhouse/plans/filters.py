@@ -8,9 +8,10 @@ from datetime import date
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.curation.sales import FOLDERS, read_published_sales
 from tallyhouse.functions.dates import date_argument
 from tallyhouse.functions.text import capitalised, search_term
 from tallyhouse.schemas import DIMENSIONS
@@ -62,6 +63,12 @@ class SalesFilter:
             tests.append(F.col("order_date") <= _day(self.end_date))
         return sales.where(reduce(and_, tests)) if tests else sales
 
+    def read_published(self, spark: SparkSession, path: str) -> DataFrame:
+        """The published sales that pass, read from the folders of the chosen region and category only."""
+        chosen = {name: getattr(self, name) for name in FOLDERS}
+        folders = {name: _as_cleaned(value) for name, value in chosen.items() if value and value.isascii()}
+        return self.apply(read_published_sales(spark, path, **folders))
+
 
 NO_FILTER = SalesFilter()
 
@@ -70,8 +77,13 @@ def _day(value: date) -> Column:
     return F.lit(value.isoformat()).cast("date")
 
 
+def _as_cleaned(value: str) -> Column:
+    return capitalised(search_term(F.lit(value)))
+
+
 def _matches(dimension: str, value: str) -> Column:
-    wanted = search_term(F.lit(value))
     # Spelling the value like the column gives a test that Parquet can apply while scanning.
     # Beyond ASCII a change of case is not always reversible, so there the column is lowered.
-    return F.col(dimension) == capitalised(wanted) if value.isascii() else F.lower(dimension) == wanted
+    if value.isascii():
+        return F.col(dimension) == _as_cleaned(value)
+    return F.lower(dimension) == search_term(F.lit(value))

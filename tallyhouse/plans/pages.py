@@ -9,14 +9,13 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
-from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.ranking import sort_keys
-from tallyhouse.operators.totals import aggregate, totals_by_each
+from tallyhouse.operators.totals import aggregate, totals_by_each, union_by_name
 from tallyhouse.plans import views
 from tallyhouse.plans.filters import NO_FILTER, SalesFilter
 from tallyhouse.plans.views import Breakdown
@@ -38,7 +37,6 @@ def dashboard(sales: DataFrame, filters: SalesFilter = NO_FILTER) -> DataFrame:
     chosen = filters.apply(sales)
     sections = _breakdowns(
         chosen,
-        customers=False,
         kpis=views.kpis,
         revenue_trend=views.revenue_trend,
         category_performance=_chart("category"),
@@ -136,9 +134,10 @@ def _breakdown(sales: DataFrame, view: Breakdown) -> Section:
     return Section(view.unordered(sales), view.order)
 
 
-def _breakdowns(sales: DataFrame, *, customers: bool = True, **wanted: Breakdown) -> dict[str, Section]:
+def _breakdowns(sales: DataFrame, **wanted: Breakdown) -> dict[str, Section]:
     """Serve many views from one aggregation of the sales instead of scanning them for each."""
     groupings = list(dict.fromkeys(view.by for view in wanted.values()))
+    customers = any(view.counts_customers for view in wanted.values())
     shared = materialize(totals_by_each(sales, groupings, customers=customers), "page").coalesce(1)
     return {
         name: Section(shared.where(f"grouping = {groupings.index(view.by)}").selectExpr(*view.columns), view.order)
@@ -155,7 +154,7 @@ def _flatten(sections: Mapping[str, Section]) -> DataFrame:
         parts.append(section.records.selectExpr(f"'{name}' AS section", f"array({cells}) AS cells", *keys))
         order += [f"{key}_of_{name}" for key in section.order]
     # The sort keys of other sections are null, so one window numbers all sections.
-    records = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    records = union_by_name(parts)
     position = F.row_number().over(Window.partitionBy("section").orderBy(*sort_keys(order)))
     return records.withColumn("position", position).selectExpr("section", "position", "inline(cells)")
 

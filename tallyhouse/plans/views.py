@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.ratios import percent, ratio, rounded_ratio
 from tallyhouse.operators.ranking import sort_keys, top
-from tallyhouse.operators.totals import aggregate, totals
+from tallyhouse.operators.totals import aggregate, totals, totals_with_customers
 from tallyhouse.schemas import DIMENSIONS
 
 DEFAULT_RANKING_LENGTH = 10
@@ -57,7 +57,13 @@ class Breakdown:
 
     def unordered(self, sales: DataFrame) -> DataFrame:
         """The view's records, for a caller that sorts them itself."""
-        return totals(sales, *self.by).selectExpr(*self.columns)
+        measure = totals_with_customers if self.counts_customers else totals
+        return measure(sales, *self.by).selectExpr(*self.columns)
+
+    @property
+    def counts_customers(self) -> bool:
+        """Whether the view shows distinct customers, the one measure that takes a scan of its own."""
+        return any(column.split()[0] == "customers" for column in self.columns)
 
 
 def performance(dimension: str) -> Breakdown:

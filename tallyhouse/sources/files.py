@@ -87,7 +87,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Make a new small file that appears whole or not at all. An existing file is an error."""
     system, location = _locate(spark, path)
     if system.exists(location):
-        raise FileExistsError(path)
+        raise FileExistsError(f"{path} exists already")
     _, draft = _locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
@@ -95,7 +95,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     finally:
         stream.close()
     if not system.rename(draft, location):
-        raise FileExistsError(path)
+        raise FileExistsError(f"{path} exists already")
 
 
 def create_temporary_folder(spark: SparkSession, parent: str) -> tuple[str, Callable[[], None]]:

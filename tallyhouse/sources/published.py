@@ -41,7 +41,9 @@ def write_folders(frame: DataFrame, output: str, by: Sequence[str]) -> int:
     return frame.sparkSession.read.schema(filed.schema).parquet(files.literal(output)).count()
 
 
-def read_folders(spark: SparkSession, path: str, schema: StructType, by: Sequence[str], **only: str) -> DataFrame:
+def read_folders(
+    spark: SparkSession, path: str, schema: StructType, by: Sequence[str], **only: str | Column
+) -> DataFrame:
     """Read what `write_folders` published. `only` picks folders by value; the others are not scanned.
 
     The schema is given so that a region called '007' does not come back as a number.

@@ -46,9 +46,7 @@ class Store:
 
         Matching happens in the scan of each folder, before the folders are combined.
         """
-        if name not in self:
-            raise FileNotFoundError(f"No table {name} is stored in {self.path}")
-        rows = self._combine(name, self._tables[name]["folders"], matching)
+        rows = self._combine(name, self._table(name)["folders"], matching)
         return self._visible(name, rows.where(f"NOT {DELETED}"))
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -73,7 +71,7 @@ class Store:
 
     def compact(self, name: str, start: int = 0) -> None:
         """Rewrite a table's folders, from the one at `start` on, as one."""
-        folders = self._tables[name]["folders"]
+        folders = self._table(name)["folders"]
         rows = self._combine(name, folders[start:])
         merged = self._write(name, rows if start else rows.where(f"NOT {DELETED}"))
         folders[start:] = [{**folders[start], **merged}]
@@ -101,8 +99,13 @@ class Store:
             self.compact(name, _compaction_start(folders))
         return self._visible(name, self._open(name, added))
 
+    def _table(self, name: str) -> dict:
+        if name not in self:
+            raise FileNotFoundError(f"No table {name} is stored in {self.path}")
+        return self._tables[name]
+
     def _schema(self, name: str) -> StructType:
-        return StructType.fromJson(self._tables[name]["schema"]).toNullable()
+        return StructType.fromJson(self._table(name)["schema"]).toNullable()
 
     def _write(self, name: str, rows: DataFrame) -> dict:
         schema, partition_by = self._schema(name), self._tables[name]["partition_by"]

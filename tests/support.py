@@ -1,14 +1,39 @@
-"""Helpers to compare results."""
+"""Helpers to compare results and to interrupt jobs."""
 
 from __future__ import annotations
 
+import io
 import math
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
+from functools import cache
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
+from tallyhouse.plain_sql import statements
+from tallyhouse.sources.store import Store
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_before_commit(surfaces_as: type[Exception] = Stop):
+    """Let the job in the block write all its data, then stop it just before it commits."""
+    with mock.patch.object(Store, "commit", side_effect=Stop), pytest.raises(surfaces_as):
+        yield
+
+
+@cache
+def cleaned_in_pandas(data_dir: str):
+    """The cleaned sales of a data folder, made without Spark."""
+    return run_sql(statements()["curate_sales"], data_dir).to_pandas()
+
 
 def run_sql(sql: str, data_dir: str):
     """The result of DuckDB SQL over the tables of a data folder, as an Arrow table."""
@@ -38,6 +63,13 @@ def assert_same_rows(found, expected, *, ordered: bool = False) -> None:
     assert len(found) == len(expected), f"{len(found)} rows instead of {len(expected)}"
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as `explain` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def _plain(value):
     return round(value.timestamp() * 1e6) if isinstance(value, datetime) else value
 
