@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from tallyhouse.curation.cleaning import clean_text
 from tallyhouse.functions.dates import year_month
+from tallyhouse.functions.money import total
 from tallyhouse.functions.ratios import percent
-from tallyhouse.operators.totals import aggregate, subsets, totals_by_each
+from tallyhouse.operators.grouping import aggregate, subsets
+from tallyhouse.plans.measures import totals_by_each
 from tallyhouse.schemas import DIMENSIONS
 
 _PLACES = ("region", "state", "city")
-# The dimension and the measure of each contribution chart whose measure is a plain sum.
-_SUMMED_CHARTS = {
+# The dimension and the measure of each contribution chart. Only the first counts customers.
+_CHARTS = {
+    "segment_customers": ("customer_segment", "customers"),
     "category_revenue": ("category", "revenue"),
     "region_revenue": ("region", "revenue"),
     "status_transactions": ("order_status", "transactions"),
@@ -31,7 +34,11 @@ def geography(sales: DataFrame) -> DataFrame:
     """Totals of the business, each region, each of its states and each of their cities, with shares of the parent."""
     levels = [_PLACES[:depth] for depth in range(len(_PLACES) + 1)]
     places = totals_by_each(sales, levels).where("transactions > 0")
-    siblings = "PARTITION BY grouping, if(grouping > 1, region, NULL), if(grouping > 2, state, NULL)"
+    places = places.selectExpr(
+        "*", "if(grouping > 1, region, NULL) AS parent_region", "if(grouping > 2, state, NULL) AS parent_state"
+    )
+    siblings = "OVER (PARTITION BY grouping, parent_region, parent_state)"
+    parent_revenue = f"if(grouping > 0, {total('revenue', siblings)}, NULL)"
     return places.select(
         F.lit(["total", *_PLACES])[F.col("grouping")].alias("level"),
         *_PLACES,
@@ -39,21 +46,20 @@ def geography(sales: DataFrame) -> DataFrame:
         "profit",
         "orders",
         "customers",
-        F.expr(percent("revenue", f"sum(if(grouping > 0, revenue, NULL)) OVER ({siblings})")).alias("share_of_parent"),
+        F.expr(percent("revenue", parent_revenue)).alias("share_of_parent"),
     )
 
 
 def contributions(sales: DataFrame) -> DataFrame:
     """Each slice's amount and share in the four contribution charts. A customer counts in each of its segments."""
-    dimensions, measures = zip(*_SUMMED_CHARTS.values())
-    summed = totals_by_each(sales, [(name,) for name in dimensions], customers=False).select(
-        F.lit(list(_SUMMED_CHARTS))[F.col("grouping")].alias("chart"),
+    dimensions, measures = zip(*_CHARTS.values(), strict=True)
+    groupings = [(name,) for name in dimensions]
+    slices = totals_by_each(sales, groupings[:1], groupings[1:]).select(
+        F.lit(list(_CHARTS))[F.col("grouping")].alias("chart"),
         F.coalesce(*dimensions).alias("name"),
         F.array(*measures)[F.col("grouping")].alias("amount"),
     )
-    segments = aggregate(sales, ["customer_segment"], customers="count(DISTINCT customer_id)")
-    share = percent("amount", "sum(amount) OVER (PARTITION BY chart)")
-    return summed.union(segments.selectExpr("'segment_customers'", "*")).withColumn("share", F.expr(share))
+    return slices.withColumn("share", F.expr(percent("amount", total("amount", "OVER (PARTITION BY chart)"))))
 
 
 def both_sources(sales: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -70,8 +76,8 @@ def both_sources(sales: DataFrame, ledger: DataFrame) -> DataFrame:
         ["year_month", "region", "category"],
         sales_rows="count_if(is_sale)",
         ledger_rows="count_if(NOT is_sale)",
-        sales_revenue="coalesce(sum(revenue) FILTER (WHERE is_sale), 0)",
-        ledger_revenue="coalesce(sum(revenue) FILTER (WHERE NOT is_sale), 0)",
-        total_revenue="coalesce(sum(revenue), 0)",
-        total_profit="coalesce(sum(profit), 0)",
-    )
+        sales_revenue=total("revenue", "FILTER (WHERE is_sale)"),
+        ledger_revenue=total("revenue", "FILTER (WHERE NOT is_sale)"),
+        total_revenue=total("revenue"),
+        total_profit=total("profit"),
+    ).fillna(0)

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.curation.rules import UNKNOWN, UNKNOWN_CUSTOMER
 from tallyhouse.functions.dates import year_month
+from tallyhouse.functions.money import total
 from tallyhouse.functions.ratios import percent
 from tallyhouse.operators.components import connected_components
+from tallyhouse.operators.grouping import aggregate
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.running import running
-from tallyhouse.operators.totals import aggregate, totals
+from tallyhouse.plans.measures import totals
 from tallyhouse.sources.scratch import materialize
 
 _GRADES = 5
@@ -21,12 +23,10 @@ _MERITS = {"recency_score": "-recency_days", "frequency_score": "orders", "monet
 
 def activity(sales: DataFrame) -> DataFrame:
     """Each customer's orders, revenue, and days from its last purchase to the last in the table."""
-    customers = totals(sales, "customer_id", last_order_date="max(order_date)")
-    customers = materialize(customers.select("customer_id", "last_order_date", "orders", "revenue"), "customers")
-    today = customers.agg(F.max("last_order_date")).scalar()
-    return customers.select(
-        "customer_id", F.datediff(today, "last_order_date").alias("recency_days"), "orders", "revenue"
-    )
+    customers = totals(sales, "customer_id", last_day="max(unix_date(order_date))")
+    customers = materialize(customers.select("customer_id", "last_day", "orders", "revenue"))
+    (today,) = customers.selectExpr("coalesce(max(last_day), 0)").first()
+    return customers.selectExpr("customer_id", f"{today} - last_day AS recency_days", "orders", "revenue")
 
 
 def rfm_scores(sales: DataFrame) -> DataFrame:
@@ -38,15 +38,15 @@ def rfm_scores(sales: DataFrame) -> DataFrame:
     customers = activity(sales)
     merits = customers.selectExpr(*(f"{merit} AS {score}" for score, merit in _MERITS.items()))
     holders = merits.unpivot([], list(_MERITS), "score", "merit").groupBy("score", "merit").count()
-    ranked = running(holders, ["merit"], {"at_or_below": F.col("count")}, by=["score"])
+    ranked = running(materialize(holders), ["merit"], {"at_or_below": "count"}, by=["score"])
+    everyone = customers.count()
     steps = ", ".join(
-        f"min(merit) FILTER (WHERE {_GRADES} * at_or_below >= {fifths} * everyone)" for fifths in range(1, _GRADES)
+        f"min(merit) FILTER (WHERE {_GRADES} * at_or_below >= {fifths * everyone})" for fifths in range(1, _GRADES)
     )
-    ranked = ranked.withColumn("everyone", customers.agg(F.count("*")).scalar())
     limits = dict(aggregate(ranked, ["score"], limits=f"array({steps})").collect())
     return customers.withColumns(
         {
-            score: F.expr(" + ".join(["1", *(f"int({merit} > {limit:f})" for limit in limits.get(score, []))]))
+            score: F.expr(" + ".join(["1", *(f"int({merit} > {limit}D)" for limit in limits.get(score, []))]))
             for score, merit in _MERITS.items()
         }
     )
@@ -54,16 +54,18 @@ def rfm_scores(sales: DataFrame) -> DataFrame:
 
 def cohorts(sales: DataFrame) -> DataFrame:
     """For the customers who first bought in each month: how many buy in each later month, and for how much."""
-    months = aggregate(sales, ["customer_id", "year", "month"], revenue="sum(revenue)")
-    month = F.expr("make_date(year, month, 1)")
-    first_month = F.min(month).over(Window.partitionBy("customer_id"))
-    placed = months.select(
-        year_month(first_month).alias("cohort_month"),
-        F.months_between(month, first_month).cast("int").alias("months_since"),
-        "revenue",
+    lines = sales.selectExpr("customer_id", "12 * year + month - 1 AS month", "revenue")
+    months = aggregate(lines, ["customer_id", "month"], revenue=total("revenue"))
+    placed = months.withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
+    cells = aggregate(placed, ["cohort", "month"], active_customers="count(*)", revenue=total("revenue"))
+    described = cells.withColumns(
+        {
+            "cohort_month": year_month(F.expr("make_date(cohort DIV 12, cohort % 12 + 1, 1)")),
+            "months_since": F.col("month") - F.col("cohort"),
+            "cohort_size": F.max("active_customers").over(Window.partitionBy("cohort")),
+        }
     )
-    cells = aggregate(placed, ["cohort_month", "months_since"], active_customers="count(*)", revenue="sum(revenue)")
-    return cells.withColumn("cohort_size", F.max("active_customers").over(Window.partitionBy("cohort_month"))).selectExpr(
+    return described.selectExpr(
         "cohort_month",
         "months_since",
         "cohort_size",
@@ -94,17 +96,17 @@ def account_groups(sales: DataFrame) -> DataFrame:
     Each account is linked only to the first account of a name and city, so a common name costs as
     many links as it has accounts, not as many as they have pairs.
     """
-    known = sales.where((F.col("customer_name") != UNKNOWN_CUSTOMER) & (F.col("city") != UNKNOWN))
-    aliases = materialize(known.selectExpr("lower(customer_name) AS name", "city", "customer_id AS a").distinct(), "names")
+    links = f"customer_name <> '{UNKNOWN_CUSTOMER}' AND city <> '{UNKNOWN}'"
+    lines = sales.selectExpr("customer_id", f"if({links}, lower(customer_name), NULL) AS name", "city", "revenue")
+    uses = materialize(aggregate(lines, ["customer_id", "name", "city"], revenue=total("revenue")))
+    aliases = uses.where("name IS NOT NULL").selectExpr("name", "city", "customer_id AS a")
     shared = aggregate(aliases, ["name", "city"], b="min(a)", accounts="count(*)").where("accounts > 1")
     groups = connected_components(lookup_join(aliases, shared, ["name", "city"]))
 
-    accounts = aggregate(sales, ["customer_id"], revenue="sum(revenue)")
+    accounts = aggregate(uses, ["customer_id"], revenue=total("revenue"))
     members = accounts.join(groups, F.col("customer_id") == F.col("node"), "left")
-    members = materialize(
-        members.selectExpr("customer_id", "coalesce(component, customer_id) AS group_id", "revenue"), "members"
-    )
-    sizes = aggregate(members, ["group_id"], accounts="count(*)", group_revenue="sum(revenue)").where("accounts > 1")
+    members = materialize(members.selectExpr("customer_id", "coalesce(component, customer_id) AS group_id", "revenue"))
+    sizes = aggregate(members, ["group_id"], accounts="count(*)", group_revenue=total("revenue")).where("accounts > 1")
     return lookup_join(members, sizes, ["group_id"], "left").selectExpr(
         "customer_id",
         "group_id",

@@ -8,8 +8,9 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import total
+from tallyhouse.operators.grouping import aggregate
 from tallyhouse.operators.sampling import stratified_sample
-from tallyhouse.operators.totals import aggregate
 
 SKETCH_CELL = ("year_month", "region", "category")
 # 16,384 registers: a standard error of 0.8% in at most 16 KB.
@@ -41,7 +42,7 @@ def line_quantiles(sales: DataFrame) -> DataFrame:
         sales,
         ["category"],
         row_count="count(*)",
-        **{name: f"approx_percentile(double({name}), {points}, {QUANTILE_ACCURACY})" for name in measures},
+        **{name: f"approx_percentile({name}, {points}, {QUANTILE_ACCURACY})" for name in measures},
     )
     estimates = summaries.unpivot(["category", "row_count"], measures, "measure", "estimates")
     return estimates.select("*", F.posexplode("estimates").alias("index", "estimate")).select(
@@ -73,7 +74,10 @@ def preview_sample(sales: DataFrame, share: Decimal = Decimal("0.01"), minimum:
 
 def preview_totals(sample: DataFrame) -> DataFrame:
     """The size and the estimated revenue of each region and category, from a weighted sample alone."""
-    size = "bigint(round(max(weight) * count(*)))"
     return aggregate(
-        sample, STRATA, row_count=size, sampled_rows="count(*)", estimated_revenue="max(weight) * double(sum(revenue))"
+        sample,
+        STRATA,
+        row_count="bigint(round(max(weight) * count(*)))",
+        sampled_rows="count(*)",
+        estimated_revenue=f"max(weight) * ({total('revenue')})",
     )

@@ -7,14 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import as_decimal, ten_thousandths, total
 from tallyhouse.functions.ratios import percent
 from tallyhouse.operators.clipping import sigma_clip
+from tallyhouse.operators.grouping import aggregate
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.operators.pairs import frequent_pairs
+from tallyhouse.operators.pairs import count_baskets
 from tallyhouse.operators.ranking import top
 from tallyhouse.operators.running import running
-from tallyhouse.operators.totals import aggregate, totals
-from tallyhouse.schemas import AMOUNT
+from tallyhouse.plans.measures import RETURN_RATE, totals
 from tallyhouse.sources.scratch import materialize
 
 # The account under which sales to anonymous buyers are booked.
@@ -24,38 +25,40 @@ WALK_IN_ACCOUNT = "C-00000000"
 def market_leaders(sales: DataFrame, limit: int = 5) -> DataFrame:
     """The best-selling products of every region and month, with their share of that market's revenue."""
     market = ["region", "year_month"]
-    leaders = top(totals(sales, *market, "product_id"), ["-revenue", "product_id"], limit, by=market)
-    sizes = aggregate(sales, market, market_revenue="sum(revenue)")
-    return leaders.join(sizes, market).selectExpr(
-        *market, "rank", "product_id", "revenue", "units_sold", f"{percent('revenue', 'market_revenue')} AS share"
-    )
+    # Every line also counts under no product. That row is the market's total, and is ranked ahead of the products.
+    entries = sales.withColumn("product_id", F.expr("explode(array(product_id, NULL))"))
+    summed = totals(entries, *market, "product_id").selectExpr("*", "product_id IS NOT NULL AS is_product")
+    leaders = top(summed, ["is_product", "-revenue", "product_id"], limit + 1, by=market)
+    share = percent("revenue", f"max(revenue) OVER (PARTITION BY {', '.join(market)})")
+    shown = leaders.selectExpr(*market, "rank - 1 AS rank", "product_id", "revenue", "units_sold", f"{share} AS share")
+    return shown.where("product_id IS NOT NULL")
 
 
 def abc_classes(sales: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
     """All products ranked by revenue, and classed by the share of revenue that the products before them hold."""
-    products = materialize(aggregate(sales, ["product_id"], revenue="sum(revenue)"), "products")
-    ranked = running(products, ["-revenue", "product_id"], {"rank": F.lit(1), "so_far": F.col("revenue")})
-    return ranked.withColumn("total", products.agg(F.sum("revenue")).scalar()).selectExpr(
+    products = materialize(aggregate(sales, ["product_id"], revenue=total("revenue")))
+    revenue = as_decimal("revenue")
+    ranked = running(products, ["-revenue", "product_id"], {"rank": "1", "so_far": revenue})
+    return ranked.withColumn("overall", products.selectExpr(f"sum({revenue})").scalar()).selectExpr(
         "product_id",
         "rank",
         "revenue",
-        f"{percent('so_far', 'total')} AS cumulative_share",
-        f"""CASE WHEN 100 * (so_far - revenue) < {a_percent} * total THEN 'A'
-            WHEN 100 * (so_far - revenue) < {b_percent} * total THEN 'B' ELSE 'C' END AS abc_class""",
+        f"{percent('so_far', 'overall')} AS cumulative_share",
+        f"""CASE WHEN 100 * (so_far - {revenue}) < {a_percent} * overall THEN 'A'
+            WHEN 100 * (so_far - {revenue}) < {b_percent} * overall THEN 'B' ELSE 'C' END AS abc_class""",
     )
 
 
 def return_losses(sales: DataFrame) -> DataFrame:
     """How much of each product's gross revenue is left after returns and cancellations."""
-    completed = "coalesce(sum({}) FILTER (WHERE order_status = 'Completed'), 0)".format
     products = totals(
         sales,
         "product_id",
         cancelled="count_if(order_status = 'Cancelled')",
-        net_revenue=completed("revenue"),
-        net_profit=completed("profit"),
+        net_revenue=total("if(order_status = 'Completed', revenue, 0D)"),
+        net_profit=total("if(order_status = 'Completed', profit, 0D)"),
     )
-    counts = ("transactions", "returned", "cancelled", "return_rate")
+    counts = ("transactions", "returned", "cancelled", f"{RETURN_RATE} AS return_rate")
     return products.selectExpr("product_id", *counts, "revenue AS gross_revenue", "net_revenue", "net_profit")
 
 
@@ -67,33 +70,31 @@ def bought_together(
     A basket is what one customer bought on one day. Accounts that stand for many people have none.
     """
     personal = sales.where(~F.col("customer_id").isin(*shared_accounts))
-    contents = personal.selectExpr("struct(customer_id, order_date) AS basket", "product_id AS item").distinct()
-    contents = materialize(contents, "baskets")
-    pairs = frequent_pairs(contents, min_baskets)
+    lines = personal.selectExpr("concat_ws(' ', unix_date(order_date), customer_id) AS basket", "product_id AS item")
+    pairs, items, all_baskets = count_baskets(lines, min_baskets)
+    # No product is in fewer baskets than its pairs, so the rare ones need not be looked up.
+    items = materialize(items.where(F.col("baskets") >= min_baskets))
     for side in ("a", "b"):
-        holding = aggregate(contents, ["item"], **{f"baskets_{side}": "count(*)"}).withColumnRenamed("item", side)
-        pairs = lookup_join(pairs, holding, [side])
-    return pairs.withColumn("all_baskets", contents.agg(F.countDistinct("basket")).scalar()).selectExpr(
+        pairs = lookup_join(pairs, items.toDF(side, f"baskets_{side}"), [side])
+    return pairs.selectExpr(
         "a AS product_a",
         "b AS product_b",
         "baskets",
         "baskets_a",
         "baskets_b",
-        "double(baskets) * all_baskets / (double(baskets_a) * baskets_b) AS lift",
+        f"double(baskets) * {all_baskets} / (double(baskets_a) * baskets_b) AS lift",
     )
 
 
 def price_bands(sales: DataFrame, sigmas: int = 3) -> DataFrame:
     """Each product's normal price range, found by setting aside far-off prices again and again."""
-    steps = 10**AMOUNT.scale
-    # The id comes along so that lines with one price can be told apart and spread over tasks.
-    prices = sales.selectExpr("product_id AS key", f"bigint(unit_price * {steps}) AS value", "transaction_id")
+    prices = sales.selectExpr("product_id AS key", f"{ten_thousandths('unit_price')} AS value")
     return sigma_clip(prices, sigmas).selectExpr(
         "key AS product_id",
         "kept AS kept_rows",
         "removed AS outlier_rows",
         "rounds",
-        f"mean / {steps} AS mean_price",
-        f"low / {steps} AS min_price",
-        f"high / {steps} AS max_price",
+        "mean / 1e4 AS mean_price",
+        "low / 1e4 AS min_price",
+        "high / 1e4 AS max_price",
     )

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.analysis import cubes, customers, estimates, products, trends
 from tallyhouse.curation.ledger import price_ledger
 from tallyhouse.curation.sales import cleaned_sales
-from tallyhouse.functions.numbers import as_doubles
 from tallyhouse.plans.filters import NO_FILTER, SalesFilter
 from tallyhouse.sources.store import save_table
 from tallyhouse.sources.tables import ledger_entries
@@ -15,48 +14,48 @@ from tallyhouse.sources.tables import ledger_entries
 
 def sales_cube(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the headline figures for every combination of month and filters as the table `cube`."""
-    return as_doubles(save_table(cubes.filter_cube(cleaned_sales(spark, data_dir)), output, "cube"))
+    return save_table(cubes.filter_cube(cleaned_sales(spark, data_dir)), output, "cube")
 
 
 def geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drill from the whole business down to region, state and city."""
-    return as_doubles(cubes.geography(cleaned_sales(spark, data_dir)))
+    return cubes.geography(cleaned_sales(spark, data_dir))
 
 
 def contribution_shares(spark: SparkSession, data_dir: str, filters: SalesFilter = NO_FILTER) -> DataFrame:
     """Each slice's share in the four contribution charts."""
-    return as_doubles(cubes.contributions(filters.apply(cleaned_sales(spark, data_dir))))
+    return cubes.contributions(filters.apply(cleaned_sales(spark, data_dir)))
 
 
 def combine_sales_and_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both sources of sales side by side and together, by month, region and category."""
     ledger = price_ledger(ledger_entries(spark, data_dir))
-    return as_doubles(cubes.both_sources(cleaned_sales(spark, data_dir), ledger))
+    return cubes.both_sources(cleaned_sales(spark, data_dir), ledger)
 
 
 def monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's monthly revenue against the month and the year before."""
-    return as_doubles(trends.category_growth(cleaned_sales(spark, data_dir)))
+    return trends.category_growth(cleaned_sales(spark, data_dir))
 
 
 def rolling_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing revenue and active customers for each region and day."""
-    return as_doubles(trends.trailing_figures(cleaned_sales(spark, data_dir)))
+    return trends.trailing_figures(cleaned_sales(spark, data_dir))
 
 
 def top_products_per_market(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
     """The best-selling products of every region and month."""
-    return as_doubles(products.market_leaders(cleaned_sales(spark, data_dir), limit))
+    return products.market_leaders(cleaned_sales(spark, data_dir), limit)
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole range ranked by revenue and classed A, B or C."""
-    return as_doubles(products.abc_classes(cleaned_sales(spark, data_dir)))
+    return products.abc_classes(cleaned_sales(spark, data_dir))
 
 
 def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each product loses to returns and cancellations."""
-    return as_doubles(products.return_losses(cleaned_sales(spark, data_dir)))
+    return products.return_losses(cleaned_sales(spark, data_dir))
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,12 +70,12 @@ def price_outlier_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's scores for recency, frequency and revenue."""
-    return as_doubles(customers.rfm_scores(cleaned_sales(spark, data_dir)))
+    return customers.rfm_scores(cleaned_sales(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each month's new customers buy again in later months."""
-    return as_doubles(customers.cohorts(cleaned_sales(spark, data_dir)))
+    return customers.cohorts(cleaned_sales(spark, data_dir))
 
 
 def repurchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +85,7 @@ def repurchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the accounts that belong to one buyer."""
-    return as_doubles(customers.account_groups(cleaned_sales(spark, data_dir)))
+    return customers.account_groups(cleaned_sales(spark, data_dir))
 
 
 def approx_customer_cube(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import difference, total
 from tallyhouse.functions.ratios import percent
-from tallyhouse.operators.totals import aggregate, totals
+from tallyhouse.operators.grouping import aggregate
 
 _ACTIVE_DAYS = 28
 
@@ -17,20 +18,19 @@ def category_growth(sales: DataFrame) -> DataFrame:
     Growth is null if the earlier month has no revenue; a gap is never bridged by an older month.
     """
     months = Window.partitionBy("category").orderBy(F.expr("12 * year + month"))
-    this_year = Window.partitionBy("category", "year").orderBy("month")
-    compared = totals(sales, "category", "year", "month", "year_month").withColumns(
+    compared = aggregate(sales, ["category", "year", "month", "year_month"], revenue=total("revenue")).withColumns(
         {
-            "month_before": F.sum("revenue").over(months.rangeBetween(-1, -1)),
-            "year_before": F.sum("revenue").over(months.rangeBetween(-12, -12)),
-            "year_to_date": F.sum("revenue").over(this_year),
+            "month_before": F.max("revenue").over(months.rangeBetween(-1, -1)),
+            "year_before": F.max("revenue").over(months.rangeBetween(-12, -12)),
+            "year_to_date": F.expr(total("revenue", "OVER (PARTITION BY category, year ORDER BY month)")),
         }
     )
     return compared.selectExpr(
         "category",
         "year_month",
         "revenue",
-        f"{percent('revenue - month_before', 'month_before')} AS month_growth",
-        f"{percent('revenue - year_before', 'year_before')} AS year_growth",
+        f"{percent(difference('revenue', 'month_before'), 'month_before')} AS month_growth",
+        f"{percent(difference('revenue', 'year_before'), 'year_before')} AS year_growth",
         "year_to_date",
     )
 
@@ -49,15 +49,18 @@ def trailing_figures(sales: DataFrame) -> DataFrame:
     daily = aggregate(
         changes.unionByName(takings, allowMissingColumns=True),
         ["region", "day"],
-        revenue="sum(revenue)",
+        revenue=total("revenue"),
         change="sum(change)",
     )
-    days = Window.partitionBy("region").orderBy("day")
-    return daily.select(
+
+    def trailing_revenue(days: int) -> str:
+        return total("revenue", f"OVER (PARTITION BY region ORDER BY day RANGE {days - 1} PRECEDING)")
+
+    return daily.selectExpr(
         "region",
-        F.date_from_unix_date("day").alias("order_date"),
+        "date_from_unix_date(day) AS order_date",
         "revenue",
-        F.sum("revenue").over(days.rangeBetween(-6, 0)).alias("revenue_7d"),
-        F.sum("revenue").over(days.rangeBetween(1 - _ACTIVE_DAYS, 0)).alias("revenue_28d"),
-        F.sum("change").over(days).alias("customers_28d"),
+        f"{trailing_revenue(7)} AS revenue_7d",
+        f"{trailing_revenue(28)} AS revenue_28d",
+        "sum(change) OVER (PARTITION BY region ORDER BY day) AS customers_28d",
     ).where("revenue IS NOT NULL")

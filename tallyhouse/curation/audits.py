@@ -2,37 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.curation.cleaning import RECASED_COLUMNS, assess, clean_text
+from tallyhouse.curation.cleaning import RECASED_COLUMNS, REPORTED_REVENUE, REVENUE_ERROR, assess, clean_text
+from tallyhouse.curation.duplicates import split_by_id
 from tallyhouse.curation.rules import DUPLICATE, STANDARD_RULES, UNKNOWN_CUSTOMER, Rules
-from tallyhouse.functions.numbers import is_finite, to_amount
-from tallyhouse.operators.ranking import least_per_key
-from tallyhouse.operators.totals import aggregate
+from tallyhouse.functions.money import total
+from tallyhouse.functions.numbers import is_finite
+from tallyhouse.operators.grouping import aggregate
+from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.ranking import least_per_key, mark_least
 from tallyhouse.schemas import RAW_COLUMNS
-from tallyhouse.sources.scratch import materialize
 
 _RAW_LINE = f"struct({', '.join(RAW_COLUMNS)})"
 
 
 def rejected_lines(raw: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """Every raw line that cleaning drops, unchanged, with the first `reason` that applies.
-
-    Losing repeats must come out too, so they cannot be aggregated away. Instead each input
-    partition's lines of an id compete first, and only the winners of those heats meet in one task.
-    """
-    lines = raw.selectExpr("transaction_id", f"{_RAW_LINE} AS line", "spark_partition_id() AS heat")
-    wins = F.row_number().over(Window.partitionBy("transaction_id", "heat").orderBy("line")) == 1
-    heats = lines.withColumn("heat", F.when(~wins, F.col("heat")))
-    final = heats.select("line.*", "line", (F.col("heat").isNull() & wins).alias("chosen"))
-    reason = F.when(F.col("chosen"), F.col("reason")).otherwise(DUPLICATE)
-    return assess(final, rules).select("line.*", reason.alias("reason")).where("reason IS NOT NULL")
+    """Every raw line that cleaning drops, unchanged, with the first `reason` that applies."""
+    unique, others = split_by_id(raw)
+    lines = unique.withColumn("wins", F.lit(True)).unionByName(mark_least(others, "transaction_id", "wins"))
+    judged = assess(lines.selectExpr("*", f"{_RAW_LINE} AS line"), rules)
+    return judged.selectExpr("line.*", f"if(wins, reason, '{DUPLICATE}') AS reason").where("reason IS NOT NULL")
 
 
 def rule_counts(raw: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """The cleaning funnel: per rule, the lines blamed on it, the lines that break it, and the lines left."""
-    lines = assess(least_per_key(raw, "transaction_id", F.count("*").alias("copies")), rules)
+    unique, others = split_by_id(raw)
+    winners = least_per_key(others, "transaction_id", F.count("*").alias("copies"))
+    lines = assess(unique.withColumn("copies", F.lit(1)).unionByName(winners), rules)
     # The cost ratio means nothing for a line whose amounts are already in doubt.
     failures = rules.failures() | {"cost_ratio": F.col("reason") == "cost_ratio"}
     counts = lines.agg(
@@ -52,13 +50,12 @@ def rule_counts(raw: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
 
 def revenue_mismatches(sales: DataFrame) -> DataFrame:
     """Kept lines whose reported revenue is missing or disagrees with quantity, price and discount."""
-    reported = to_amount(F.col("reported_revenue"))
-    return sales.where("revenue_is_valid IS NULL OR NOT revenue_is_valid").select(
+    return sales.where("revenue_is_valid IS NULL OR NOT revenue_is_valid").selectExpr(
         "transaction_id",
         "order_date",
-        reported.alias("reported_revenue"),
+        f"{REPORTED_REVENUE} AS reported_revenue",
         "revenue",
-        (reported - F.col("revenue")).alias("difference"),
+        f"{REVENUE_ERROR} AS difference",
         "revenue_is_valid",
     )
 
@@ -69,8 +66,8 @@ def repeated_ids(raw: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     The ids are found from their one column first, so whole lines are compared only for those.
     """
     lines = raw.withColumn("id", F.trim("transaction_id")).where("id <> ''")
-    repeated = materialize(lines.groupBy("id").count().where("count > 1").select("id"), "repeated-ids")
-    variants = aggregate(lines.join(repeated, "id", "left_semi"), RAW_COLUMNS, raw_rows="count(*)")
+    repeated = lines.groupBy("id").count().where("count > 1").select("id")
+    variants = aggregate(lookup_join(lines, repeated, ["id"]), RAW_COLUMNS, raw_rows="count(*)")
 
     # Wrapped in a struct, a null takes part in min and max like any other value.
     ends = [(end, name) for name in RAW_COLUMNS for end in ("min", "max")]
@@ -141,14 +138,14 @@ def split_customers(sales: DataFrame) -> DataFrame:
     variants = aggregate(
         sales,
         ["customer_id", "customer_name", "customer_segment"],
-        revenue="sum(revenue)",
+        revenue=total("revenue"),
         age="-max(unix_date(order_date))",
     )
     customers = aggregate(
         variants,
         ["customer_id"],
         variants="count(*)",
-        revenue="sum(revenue)",
+        revenue=total("revenue"),
         largest_variant_revenue="max(revenue)",
         latest_name=f"min(if(customer_name = '{UNKNOWN_CUSTOMER}', NULL, struct(age, customer_name))).customer_name",
     )

@@ -1,7 +1,7 @@
 """Deduplicate, normalise, validate and enrich raw sales lines.
 
-Money is exact decimal from the moment it is read, and halves round away from zero. No value can
-make a job fail: what cannot be read becomes null and the line is then rejected by a rule.
+Amounts are computed exactly, and halves round away from zero. No value can make a job fail: what
+cannot be read becomes null and the line is then rejected by a rule.
 """
 
 from __future__ import annotations
@@ -11,14 +11,17 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.curation.duplicates import deduplicate
 from tallyhouse.curation.rules import STANDARD_RULES, UNKNOWN, UNKNOWN_CUSTOMER, Rules
-from tallyhouse.functions.dates import strict_date, year_month
-from tallyhouse.functions.numbers import to_amount
-from tallyhouse.functions.ratios import rounded_ratio
+from tallyhouse.functions import money
+from tallyhouse.functions.dates import strict_date
 from tallyhouse.functions.text import capitalised, trimmed
-from tallyhouse.schemas import CLEANED_SALES, FRACTION, MONEY, PERCENTAGE, RAW_COLUMNS, RAW_SALES, TEXT, conform
+from tallyhouse.schemas import CLEANED_SALES, RAW_SALES, TEXT, conform
 
-REVENUE_TOLERANCE = "0.02"
+REVENUE_TOLERANCE = 0.02
+# A cleaned line's revenue as delivered, to four places, and how far that lies above the computed one.
+REPORTED_REVENUE = money.four_places("reported_revenue")
+REVENUE_ERROR = f"(rint(1e4 * {REPORTED_REVENUE}) - 100D * {money.cents('revenue')}) / 1e4"
 
 # Columns whose case is made uniform, in table order.
 RECASED_COLUMNS = (
@@ -31,46 +34,23 @@ RECASED_COLUMNS = (
     "payment_method",
     "order_status",
 )
-_STAND_INS = {"customer_name": UNKNOWN_CUSTOMER, "city": UNKNOWN, "payment_method": UNKNOWN}
+_DEFAULTS = {"customer_name": UNKNOWN_CUSTOMER, "city": UNKNOWN, "payment_method": UNKNOWN}
 _ACRONYMS = {"payment_method": "UPI"}
+# Nearly all lines arrive with one of these spellings, and recognising it is much cheaper than recasing it.
+_CLEAN_SPELLINGS = {
+    "customer_segment": STANDARD_RULES.segments,
+    "sales_channel": STANDARD_RULES.channels,
+    "order_status": STANDARD_RULES.statuses,
+}
 
 
-def curate(raw: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """The cleaned sales table, in one scan and one shuffle.
+def curate(raw: DataFrame, rules: Rules = STANDARD_RULES, *, single_scan: bool = False) -> DataFrame:
+    """The cleaned sales table. Pass `single_scan` for an input that is costly to read twice, such as CSV.
 
     Beside `SALES_COLUMNS` it holds `reported_revenue`, the revenue as delivered, and `id_may_repeat`.
     """
-    chosen = chosen_lines(settle(claims(conform(raw, RAW_SALES))))
-    return valid_lines(chosen, rules).selectExpr(*CLEANED_SALES.names)
-
-
-def claims(raw: DataFrame) -> DataFrame:
-    """Each raw line as a claim to its `raw_id`, the transaction id as delivered.
-
-    Ids that differ only in padding both stay and are equal once trimmed. To mark these in
-    `id_may_repeat` without a second shuffle, a padded id also sends an empty claim to its trimmed form.
-    """
-    raw_ids = "explode(array_distinct(array(transaction_id, trim(transaction_id)))) AS raw_id"
-    return raw.selectExpr("*", raw_ids).selectExpr(
-        "raw_id",
-        f"if(raw_id <=> transaction_id, struct({', '.join(raw.columns)}), NULL) AS line",
-        "NOT transaction_id <=> trim(transaction_id) AS id_may_repeat",
-    )
-
-
-def settle(competing: DataFrame) -> DataFrame:
-    """One claim per id: the line that is least by its columns from left to right, nulls first.
-
-    Settled claims can compete again with later ones, which is what incremental loads do.
-    """
-    return competing.groupBy("raw_id").agg(
-        F.min("line").alias("line"), F.bool_or("id_may_repeat").alias("id_may_repeat")
-    )
-
-
-def chosen_lines(settled: DataFrame) -> DataFrame:
-    """The raw lines that won their id."""
-    return settled.where("line IS NOT NULL").select("line.*", "id_may_repeat")
+    lines = deduplicate(conform(raw, RAW_SALES), single_scan=single_scan)
+    return valid_lines(lines, rules).selectExpr(*CLEANED_SALES.names)
 
 
 def valid_lines(lines: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
@@ -79,22 +59,18 @@ def valid_lines(lines: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
 
 
 def assess(lines: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """All lines, normalised, with the `reason` to reject them; it is null for valid lines."""
-    return normalise(lines).withColumn("reason", rules.reason())
-
-
-def normalise(lines: DataFrame) -> DataFrame:
-    """Tidy text, parse dates and amounts, and compute revenue from quantity, price and discount."""
-    revenue = F.expr("round(quantity * unit_price * (1 - discount), 2)").cast(MONEY)
-    tidy = lines.withColumns(_tidy_columns()).withColumn("revenue", revenue)
-    # Filters stop at a generator. Without it Spark copies the parsing into every rule, at twice the cost.
-    return tidy.selectExpr("inline(array(struct(*)))")
+    """All lines with tidy text, typed values and computed revenue, and the `reason` to reject them, if any."""
+    before_rules, after_rules = _normalised_columns()
+    revenue = F.expr(money.line_amount("quantity", "unit_price", "1 - discount"))
+    judged = lines.withColumns(before_rules).withColumn("revenue", revenue).withColumn("reason", rules.reason())
+    # A filter stops at a generator. Pushed further down, it would parse each value again for every rule.
+    return judged.withColumn("reason", F.expr("explode(array(reason))")).withColumns(after_rules)
 
 
-def enrich(normalised: DataFrame) -> DataFrame:
+def enrich(assessed: DataFrame) -> DataFrame:
     """Add profit, margin, discount amount, the revenue check and calendar parts."""
-    amounts, margin = _derived_columns()
-    return normalised.withColumns(amounts).withColumns(margin)
+    profits = {"profit": money.difference("revenue", "cost"), "profit_margin": money.line_margin("revenue", "cost")}
+    return assessed.withColumns(_derived_columns()).withColumns({name: F.expr(sql) for name, sql in profits.items()})
 
 
 def clean_text(name: str, value: Column) -> Column:
@@ -102,38 +78,38 @@ def clean_text(name: str, value: Column) -> Column:
     text = trimmed(value)
     if name in _ACRONYMS:
         text = F.when(F.lower(text) == _ACRONYMS[name].lower(), _ACRONYMS[name]).otherwise(capitalised(text))
+    elif name in _CLEAN_SPELLINGS:
+        text = F.when(value.isin(*_CLEAN_SPELLINGS[name]), value).otherwise(capitalised(text))
     elif name in RECASED_COLUMNS:
         text = capitalised(text)
-    return F.coalesce(text, F.lit(_STAND_INS[name])) if name in _STAND_INS else text
+    return F.coalesce(text, F.lit(_DEFAULTS[name])) if name in _DEFAULTS else text
 
 
 @cache
-def _tidy_columns() -> dict[str, Column]:
-    return {
-        **{field.name: clean_text(field.name, F.col(field.name)) for field in RAW_SALES if field.dataType == TEXT},
+def _normalised_columns() -> tuple[dict[str, Column], dict[str, Column]]:
+    """What the rules need, and what can wait. Spark skips the latter for a job that does not read the column."""
+    text = {field.name: clean_text(field.name, F.col(field.name)) for field in RAW_SALES if field.dataType == TEXT}
+    before_rules = {
+        **{name: text[name] for name in _CLEAN_SPELLINGS},
         "order_date": strict_date(F.col("order_date")),
-        "unit_price": to_amount(F.col("unit_price")),
-        "discount": to_amount(F.expr("coalesce(discount, 0)")).try_cast(FRACTION),
-        "cost": to_amount(F.col("cost")),
+        "year_month": F.substring("order_date", 1, len("yyyy-MM")),
+        "unit_price": F.expr(money.four_places("unit_price")),
+        "discount": F.expr(money.four_places("coalesce(discount, 0D)")),
+        "cost": F.expr(money.four_places("cost")),
         "reported_revenue": F.col("revenue"),
     }
+    return before_rules, {name: value for name, value in text.items() if name not in before_rules}
 
 
 @cache
-def _derived_columns() -> tuple[dict[str, Column], dict[str, Column]]:
-    reported = F.col("reported_revenue")
-    agrees = F.abs(to_amount(reported) - F.col("revenue")) <= F.expr(REVENUE_TOLERANCE)
-    amounts = {
-        "cost": F.expr("round(cost, 2)"),
-        "profit": F.expr("revenue - round(cost, 2)").cast(MONEY),
-        "revenue_is_valid": F.when(reported.isNotNull(), agrees.eqNullSafe(True)),
+def _derived_columns() -> dict[str, Column]:
+    cost = f"(({money.ten_thousandths('cost')} + 50) DIV 100) / 100D"
+    agrees = f"(abs({REVENUE_ERROR}) <= {REVENUE_TOLERANCE}D) IS TRUE"
+    return {
+        "cost": F.expr(cost),
+        "revenue_is_valid": F.expr(f"if(reported_revenue IS NULL, NULL, {agrees})"),
         "cost_is_valid": F.lit(True),
-        "discount_amount": F.expr("round(quantity * unit_price * discount, 2)").cast(MONEY),
-    }
-    margin = {
-        "profit_margin": F.expr(f"coalesce({rounded_ratio('100 * profit', 'revenue')}, 0)").try_cast(PERCENTAGE),
+        "discount_amount": F.expr(money.line_amount("quantity", "unit_price", "discount")),
         "year": F.year("order_date"),
         "month": F.month("order_date"),
-        "year_month": year_month(F.col("order_date")),
     }
-    return amounts, margin

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import lenient_date, strict_date, year_month
+from tallyhouse.functions.money import total
 from tallyhouse.functions.numbers import number_text, parse_int
 from tallyhouse.functions.text import empty_to_null
-from tallyhouse.operators.totals import aggregate
-from tallyhouse.schemas import LEDGER, LEDGER_CELLS, MONEY, conform
+from tallyhouse.operators.grouping import aggregate
+from tallyhouse.schemas import LEDGER, LEDGER_CELLS, conform
 from tallyhouse.sources import published
 from tallyhouse.sources.csv_files import read_csv_cells
 
@@ -25,6 +26,7 @@ FOLDERS = ("region", "category")
 
 _NAMES = ("order_id", "region", "category", "product", "customer")
 _AMOUNTS = ("unit_price", "unit_cost", "discount")
+_MONEY = "decimal(38,2)"
 
 
 def price_ledger(cells: DataFrame) -> DataFrame:
@@ -40,11 +42,11 @@ def price_ledger(cells: DataFrame) -> DataFrame:
 
     revenue = F.coalesce(
         F.round((price * quantity).try_cast("decimal(32,18)") * (1 - discount).try_cast("decimal(21,18)"), 2),
-        (doubles["unit_price"] * quantity * (1 - doubles["discount"])).try_cast(MONEY),
+        (doubles["unit_price"] * quantity * (1 - doubles["discount"])).try_cast(_MONEY),
     )
     profit = F.coalesce(
         F.round(F.col("revenue").try_cast("decimal(21,2)") - (cost * quantity).try_cast("decimal(37,18)"), 2),
-        (F.col("revenue") - doubles["unit_cost"] * quantity).try_cast(MONEY),
+        (F.col("revenue") - doubles["unit_cost"] * quantity).try_cast(_MONEY),
     )
     return (
         conform(cells, LEDGER_CELLS)
@@ -52,7 +54,8 @@ def price_ledger(cells: DataFrame) -> DataFrame:
         .withColumn("order_date", lenient_date(F.col("order_date")))
         .where("order_id IS NOT NULL AND order_date IS NOT NULL")
         .withColumn("revenue", revenue)
-        .withColumns({"profit": profit, "quantity": quantity, **doubles})
+        .withColumns({"revenue": F.col("revenue").cast("double"), "profit": profit.cast("double")})
+        .withColumns({"quantity": quantity, **doubles})
     )
 
 
@@ -81,8 +84,8 @@ def ledger_months(ledger: DataFrame) -> DataFrame:
         ["year_month", "category"],
         entries="count(*)",
         unpriced_entries="count_if(revenue IS NULL)",
-        revenue="sum(revenue)",
-        profit="sum(profit)",
+        revenue=total("revenue"),
+        profit=total("profit"),
         units_sold="sum(quantity)",
     )
 

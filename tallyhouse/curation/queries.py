@@ -5,16 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.curation import audits, ledger
-from tallyhouse.curation.sales import cleaned_sales, export_sales, publish_sales, read_published_sales, sales_records
-from tallyhouse.functions.numbers import as_doubles
-from tallyhouse.operators.totals import aggregate
+from tallyhouse.curation.duplicates import deduplicate
+from tallyhouse.curation.sales import (
+    cleaned_sales,
+    export_sales,
+    load_sales,
+    publish_sales,
+    read_published_sales,
+    sales_records,
+)
+from tallyhouse.functions.money import total
+from tallyhouse.operators.grouping import aggregate
 from tallyhouse.sources.store import save_table
 from tallyhouse.sources.tables import ledger_entries, raw_transactions, replaceable_output
 
 
 def curate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deduplicated, cleaned, validated and enriched sales lines that every view reads."""
-    return sales_records(cleaned_sales(spark, data_dir))
+    """Deduplicate, clean, validate and enrich the sales lines, and keep them for all later views."""
+    return sales_records(load_sales(spark, data_dir).read(spark))
 
 
 def load_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +30,11 @@ def load_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned_sales(spark, data_dir).selectExpr("'healthy' AS status", "count(*) AS records_processed")
 
 
+def dedup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw export with one line for each transaction id, and otherwise as delivered."""
+    return deduplicate(raw_transactions(spark, data_dir)).drop("id_may_repeat")
+
+
 def quarantine_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every dropped line with its reason in the table `quarantine`, and list them."""
     rejected = audits.rejected_lines(raw_transactions(spark, data_dir))
@@ -36,7 +49,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept lines whose reported revenue is missing or wrong."""
-    return as_doubles(audits.revenue_mismatches(cleaned_sales(spark, data_dir)))
+    return audits.revenue_mismatches(cleaned_sales(spark, data_dir))
 
 
 def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +69,7 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_name_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers whose name or segment varies between lines."""
-    return as_doubles(audits.split_customers(cleaned_sales(spark, data_dir)))
+    return audits.split_customers(cleaned_sales(spark, data_dir))
 
 
 def export_records_json(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -72,12 +85,12 @@ def publish_curated_sales(spark: SparkSession, data_dir: str, output: str | None
         read_published_sales(spark, output),
         ["region", "category"],
         row_count="count(*)",
-        revenue="sum(revenue)",
-        profit="sum(profit)",
+        revenue=total("revenue"),
+        profit=total("profit"),
         min_date="min(order_date)",
         max_date="max(order_date)",
     )
-    return as_doubles(folders)
+    return folders
 
 
 def ledger_folder_report(
@@ -86,4 +99,4 @@ def ledger_folder_report(
     """Publish the ledger, then report one region's months and categories from its folders alone."""
     output = replaceable_output(spark, data_dir, output)
     ledger.publish_ledger(ledger_entries(spark, data_dir), output)
-    return as_doubles(ledger.ledger_months(ledger.read_published_ledger(spark, output, region=ledger_region)))
+    return ledger.ledger_months(ledger.read_published_ledger(spark, output, region=ledger_region))

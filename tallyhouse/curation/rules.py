@@ -8,8 +8,10 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import cents, ten_thousandths
+
 DUPLICATE = "duplicate"
-REQUIRED_COLUMNS = ("transaction_id", "order_date", "customer_id", "product_id", "category", "region")
+REQUIRED_TEXT = ("transaction_id", "customer_id", "product_id", "category", "region")
 
 # What stands in for a missing name, city or payment method.
 UNKNOWN_CUSTOMER = "Unknown Customer"
@@ -28,16 +30,17 @@ class Rules:
 
     def failures(self) -> dict[str, Column]:
         """For each rule, in order of blame, whether a normalised line breaks it. A null breaks its rule."""
+        text_is_filled = " AND ".join(f"trim({name}) <> ''" for name in REQUIRED_TEXT)
         passes = {
-            "required": F.expr(" AND ".join(f"{name} IS NOT NULL" for name in REQUIRED_COLUMNS)),
+            "required": F.expr(f"order_date IS NOT NULL AND {text_is_filled}"),
             "quantity": F.expr("quantity > 0"),
             "unit_price": F.expr("unit_price > 0"),
-            "discount": F.expr(f"discount BETWEEN 0 AND {self.max_discount:f}"),
+            "discount": F.expr(f"discount >= 0 AND discount <= {self.max_discount:f}"),
             "cost": F.expr("cost >= 0"),
             "segment": F.col("customer_segment").isin(*self.segments),
             "channel": F.col("sales_channel").isin(*self.channels),
             "status": F.col("order_status").isin(*self.statuses),
-            "cost_ratio": F.expr(f"cost <= {self.max_cost_ratio:f} * revenue"),
+            "cost_ratio": F.expr(f"{ten_thousandths('cost')} <= {100 * self.max_cost_ratio:f} * {cents('revenue')}"),
         }
         return {rule: ~test.eqNullSafe(True) for rule, test in passes.items()}
 

@@ -1,20 +1,25 @@
-"""Keeping the cleaned sales table, so that views read it instead of cleaning again."""
+"""The cleaned sales of a data folder: kept for an application, cleaned on the fly, or published for others.
+
+An application that serves many views calls `load_sales` when it starts. From then on every job
+reads the kept table instead of cleaning again. A job that runs on its own does not pay for a
+table that nobody would read: it cleans on the fly, and only the columns that it needs.
+"""
 
 from __future__ import annotations
 
 import logging
 import threading
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyhouse.curation.cleaning import curate
 from tallyhouse.curation.rules import STANDARD_RULES, Rules
-from tallyhouse.functions.numbers import as_doubles
 from tallyhouse.schemas import CLEANED_SALES, SALES_COLUMNS
-from tallyhouse.sources import files, published, tables
+from tallyhouse.sources import files, parquet, published, tables
 from tallyhouse.sources.csv_files import read_sales_csv
-from tallyhouse.sources.scratch import application_path, write_through
+from tallyhouse.sources.scratch import materialize, scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -45,45 +50,57 @@ class KeptSales:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table as a plain Parquet scan, into which views push their filters and column lists."""
-        return spark.read.schema(CLEANED_SALES).parquet(files.literal(self.path))
+        return parquet.read(spark, self.path, CLEANED_SALES)
 
 
-_kept: dict[tuple, KeptSales] = {}
-_keeping = threading.Lock()
+# For each application and source: the source's fingerprint when it was loaded, and the table made of it.
+_loaded: dict[tuple[str, str], tuple[tuple, KeptSales]] = {}
+_loading = threading.Lock()
 
 
-def keep_sales(raw: DataFrame, rules: Rules = STANDARD_RULES) -> KeptSales:
-    """Clean raw lines once, store them, and prove the stored table readable by counting it."""
-    path = application_path(raw.sparkSession, "sales")
-    kept = KeptSales(path, write_through(curate(raw, rules), path).count())
+def keep_sales(sales: DataFrame) -> KeptSales:
+    """Store cleaned sales for reuse, and prove the stored table readable by counting it."""
+    spark = sales.sparkSession
+    path = scratch_path(spark, "sales")
+    parquet.writer(sales).parquet(path)
+    kept = KeptSales(path, parquet.read(spark, path, CLEANED_SALES).count())
     log.info("Cleaned sales are ready: %d records processed", kept.records)
     return kept
 
 
-def start_up(spark: SparkSession, source: str, rules: Rules = STANDARD_RULES) -> KeptSales:
-    """The start-up load: CSV exports in, cleaned table ready to serve. A missing source fails before any work."""
-    return keep_sales(read_sales_csv(spark, source), rules)
+def load_exports(spark: SparkSession, source: str, rules: Rules = STANDARD_RULES) -> KeptSales:
+    """The start-up load from CSV: exports in, cleaned table ready to serve. A missing source fails before any work."""
+    return keep_sales(curate(read_sales_csv(spark, source), rules, single_scan=True))
 
 
-def kept_sales(spark: SparkSession, data_dir: str) -> KeptSales:
-    """The cleaned `raw_transactions` of a data folder: built on first use, and again if its files change."""
-    source = tables.table_path(data_dir, "raw_transactions")
-    files.require(spark, source)
-    key = (spark.sparkContext.applicationId, source, files.fingerprint(spark, source))
-    with _keeping:
-        if key not in _kept or not files.exists(spark, _kept[key].path):
-            _kept[key] = keep_sales(tables.raw_transactions(spark, data_dir))
-        return _kept[key]
+def load_sales(spark: SparkSession, data_dir: str) -> KeptSales:
+    """The start-up load of a data folder: clean its `raw_transactions` and keep them until their files change."""
+    with _loading:
+        if kept := _current(spark, data_dir):
+            return kept
+        application, source = _key(spark, data_dir)
+        fingerprint = files.fingerprint(spark, source)
+        kept = keep_sales(curate(tables.raw_transactions(spark, data_dir)))
+        _loaded[application, source] = fingerprint, kept
+        return kept
 
 
 def cleaned_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table that every view of a data folder reads."""
-    return kept_sales(spark, data_dir).read(spark)
+    """The table that every view reads: the kept one if the folder is loaded, else cleaned on the fly."""
+    kept = _current(spark, data_dir)
+    return kept.read(spark) if kept else curate(tables.raw_transactions(spark, data_dir))
+
 
+def stored_sales(spark: SparkSession, data_dir: str, columns: Sequence[str], where: Column | str = "true") -> DataFrame:
+    """Part of the cleaned sales, for a job that reads it many times. It is stored first unless the whole is kept."""
+    if kept := _current(spark, data_dir):
+        return kept.read(spark).where(where).selectExpr(*columns)
+    return materialize(cleaned_sales(spark, data_dir).where(where).selectExpr(*columns))
 
-def sales_records(sales: DataFrame, before: tuple[str, ...] = (), after: tuple[str, ...] = ()) -> DataFrame:
-    """Cleaned lines as clients get them: the public columns, with money as doubles."""
-    return as_doubles(sales.selectExpr(*before, *SALES_COLUMNS, *after))
+
+def sales_records(sales: DataFrame, before: Sequence[str] = (), after: Sequence[str] = ()) -> DataFrame:
+    """Cleaned lines as clients get them, between any further columns."""
+    return sales.selectExpr(*before, *SALES_COLUMNS, *after)
 
 
 def publish_sales(sales: DataFrame, output: str) -> int:
@@ -101,3 +118,16 @@ def read_published_sales(spark: SparkSession, path: str, **only: str | Column) -
 def export_sales(sales: DataFrame, output: str) -> DataFrame:
     """Replace `output` with one JSON object per sales line, and return the records as read back."""
     return published.write_json(sales.select(*_EXPORTED_COLUMNS), output)
+
+
+def _key(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    return spark.sparkContext.applicationId, tables.table_path(data_dir, "raw_transactions")
+
+
+def _current(spark: SparkSession, data_dir: str) -> KeptSales | None:
+    """The kept table of a data folder, if there is one and its source is unchanged."""
+    application, source = _key(spark, data_dir)
+    fingerprint, kept = _loaded.get((application, source), (None, None))
+    if kept and files.exists(spark, kept.path) and fingerprint == files.fingerprint(spark, source):
+        return kept
+    return None

@@ -1,14 +1,10 @@
-"""Conversions between text, doubles and exact decimals. None of them raises on a bad value."""
+"""Reading numbers from text. Nothing here raises on a bad value."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.schemas import AMOUNT
-
-LARGEST_AMOUNT = 1e12
-
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _DECIMAL_NUMBER = r"\A[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
 
@@ -28,17 +24,12 @@ def parse_double(text: Column) -> Column:
     return number_text(text).try_cast("double")
 
 
-def to_amount(number: Column) -> Column:
-    """A double as a four-place decimal; null if it is NaN or implausibly large."""
-    return F.when(F.abs(number) <= LARGEST_AMOUNT, number).cast(AMOUNT)
-
-
 def is_finite(number: Column) -> Column:
     """False for NaN and the infinities, null for null."""
     return F.abs(number) < float("inf")
 
 
 def as_doubles(frame: DataFrame) -> DataFrame:
-    """Turn exact decimals into doubles. This is the last step before a result leaves the library."""
+    """Turn the decimal columns of a result into doubles, as clients get all amounts."""
     decimals = [name for name, kind in frame.dtypes if kind.startswith("decimal")]
     return frame.withColumns({name: F.expr(f"double(`{name}`)") for name in decimals})

@@ -1,28 +1,35 @@
-"""Quotients of counts and of money, as Spark SQL text. Each is null when its divisor is zero."""
+"""Quotients of counts and of two-place amounts, as Spark SQL text. Each is null when its divisor is zero."""
 
 from __future__ import annotations
 
+from tallyhouse.functions.money import cents
 
-def ratio(dividend: str, divisor: str) -> str:
-    """The double nearest to the exact quotient.
 
-    Both sides are turned into whole cents first. Doubles hold those exactly, so a quotient
-    that ends on half a cent still does when it is rounded for display.
-    """
-    return f"try_divide(double(100L * ({dividend})), double(100L * ({divisor})))"
+def ratio(dividend: str, divisor: str) -> str:
+    """The double nearest to the exact quotient, so one that ends on half a cent still does when it is shown."""
+    return f"try_divide({cents(dividend)}, {cents(divisor)})"
 
 
 def percent(part: str, whole: str) -> str:
     """`part` as an unrounded percentage of `whole`."""
-    return ratio(f"100L * ({part})", whole)
+    return f"try_divide(100D * {cents(part)}, {cents(whole)})"
 
 
 def rounded_ratio(dividend: str, divisor: str) -> str:
-    """The exact quotient of a decimal, rounded to two places with halves away from zero.
-
-    Decimal division itself rounds, at as few as six places, and rounding twice turns
-    0.0049999 into 0.01. Cutting the quotient off after the third place avoids that.
-    """
-    scaled = f"(1000 * ({dividend}))"
-    thousandths = f"try_divide({scaled} - try_mod({scaled}, {divisor}), {divisor})"
-    return f"round({thousandths} * 0.001, 2)"
+    """The exact quotient by a positive divisor, rounded to two places with halves away from zero."""
+    return _rounded(dividend, divisor, factor=1)
+
+
+def rounded_percent(part: str, whole: str) -> str:
+    """`part` as a percentage of a positive `whole`, rounded like `rounded_ratio`."""
+    return _rounded(part, whole, factor=100)
+
+
+def _rounded(dividend: str, divisor: str, factor: int) -> str:
+    # Whole numbers are divided because any other division rounds, and rounding twice turns 0.0049999 into 0.01.
+    above, below = (f"CAST(abs({cents(side)}) AS decimal(32))" for side in (dividend, divisor))
+    hundredths = f"({200 * factor} * {above} + {below}) DIV (2 * {below})"
+    signed = f"if({dividend} < 0, -1, 1) * ({hundredths}) / 100D"
+    unrounded = f"{factor} * {ratio(dividend, divisor)}"
+    # A double this large has no places left to round.
+    return f"if(abs({unrounded}) < 1e16, {signed}, {unrounded})"

@@ -27,7 +27,7 @@ def record_versions(store: Store, feed: DataFrame, rules: Rules = STANDARD_RULES
     with scratch_scope(store.spark):
         messages = valid_lines(feed, rules).selectExpr("transaction_id", "message_id", "changed_at AS valid_from", *_VALUES)
         if HISTORY in store:
-            messages = materialize(messages, "messages")
+            messages = materialize(messages)
             stored = store.read(HISTORY, matching=messages.select("transaction_id").distinct())
             messages = messages.union(stored.select(*messages.columns))
         versions = running(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.curation.cleaning import assess, chosen_lines, claims, enrich, settle
 from tallyhouse.curation.rules import STANDARD_RULES, Rules
-from tallyhouse.operators.totals import aggregate
+from tallyhouse.operators.grouping import aggregate
 from tallyhouse.schemas import CLEANED_SALES
 from tallyhouse.sources import files
 from tallyhouse.sources.csv_files import read_sales_files
@@ -42,7 +42,7 @@ def load_new_files(store: Store, folder: str, rules: Rules = STANDARD_RULES, fil
     for start in range(0, len(names), files_per_commit):
         step = names[start : start + files_per_commit]
         with scratch_scope(spark):
-            lines = materialize(_named(read_sales_files(spark, [root + name for name in step]), root), "landed")
+            lines = materialize(_named(read_sales_files(spark, [root + name for name in step]), root))
             _record_files(store, lines, step)
             _merge_lines(store, lines, rules)
         store.commit()

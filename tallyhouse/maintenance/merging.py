@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.curation.cleaning import valid_lines
 from tallyhouse.curation.rules import STANDARD_RULES, Rules
 from tallyhouse.operators.ranking import greatest_per_key
-from tallyhouse.operators.totals import aggregate
+from tallyhouse.operators.grouping import aggregate
 from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.store import DELETED, Store
 
@@ -72,8 +72,8 @@ def merge_messages(store: Store, messages: DataFrame) -> Merge:
     if SALES not in store:
         added = store.replace(SALES, newest)
         return Merge(added, added.where("false"))
-    newest = materialize(newest, "newest")
-    stored = materialize(store.read(SALES, matching=newest.select("transaction_id")), "stored")
+    newest = materialize(newest)
+    stored = materialize(store.read(SALES, matching=newest.select("transaction_id")))
     outdated = F.expr(
         """new.transaction_id = old.transaction_id
         AND (new.changed_at, new.message_id) <= (old.changed_at, old.message_id)"""
@@ -93,6 +93,6 @@ def add_to_totals(
     combined = {name: f"{'max' if name in greatest else 'sum'}({name})" for name in changes.columns if name not in key}
     groups = aggregate(changes, key, **combined)
     if table in store:
-        groups = materialize(groups, "changes")
+        groups = materialize(groups)
         groups = aggregate(groups.unionByName(store.read(table, matching=groups.select(*key))), key, **combined)
     return store.upsert(table, groups.withColumn(DELETED, F.col(size) == 0), key)

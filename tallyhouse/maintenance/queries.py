@@ -14,7 +14,7 @@ from tallyhouse.curation.rules import STANDARD_RULES, Rules
 from tallyhouse.curation.sales import cleaned_sales, sales_records
 from tallyhouse.functions.numbers import as_doubles
 from tallyhouse.maintenance import backfill, daily_totals, history, merging
-from tallyhouse.operators.totals import aggregate
+from tallyhouse.operators.grouping import aggregate
 from tallyhouse.sources.store import open_store
 from tallyhouse.sources.tables import raw_transactions, transaction_feed
 
@@ -55,11 +55,11 @@ def backfill_months(
     backfill.rebuild_months(store, raw_transactions(spark, data_dir), first_month, last_month, rules)
     after = aggregate(store.read(backfill.MONTHLY_SALES), ["year_month"], row_count="count(*)", revenue="sum(revenue)")
     months = after.join(before, "year_month", "left")
-    return as_doubles(months.selectExpr(*after.columns, "row_count - coalesce(rows_before, 0) AS rows_added"))
+    return months.selectExpr(*after.columns, "row_count - coalesce(rows_before, 0) AS rows_added")
 
 
 def transaction_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add the feed to the stored history, and return every version of each transaction with its period."""
     store = open_store(spark, output)
     history.record_versions(store, transaction_feed(spark, data_dir))
-    return as_doubles(store.read(history.HISTORY))
+    return store.read(history.HISTORY)

@@ -12,7 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.totals import aggregate
+from tallyhouse.operators.grouping import aggregate
 from tallyhouse.sources.scratch import materialize
 
 _PLACES = 4
@@ -37,7 +37,7 @@ def fit(examples: DataFrame, features: Sequence[str], label: str) -> PipelineMod
     cells = examples.groupBy(*features, F.col(label).cast("double").alias("label")).agg(F.count("*").alias("weight"))
     prior = examples.sparkSession.range(0, 2, 1, 1).selectExpr("double(id) AS label", "0.5D AS weight")
     # A fixed order of the cells fixes the order of the sums, and with it the last digits of the model.
-    cells = materialize(cells.unionByName(prior, allowMissingColumns=True).orderBy(*features, "label"), "cells")
+    cells = materialize(cells.unionByName(prior, allowMissingColumns=True).orderBy(*features, "label"))
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=2**12)
     regression = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=30, tol=1e-5)
     return Pipeline(stages=[hasher, regression]).fit(cells)

@@ -12,7 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.totals import aggregate
+from tallyhouse.operators.grouping import aggregate
 from tallyhouse.sources import files
 from tallyhouse.sources.scratch import materialize
 
@@ -58,7 +58,7 @@ def train(customers: DataFrame, clusters: int = 4, seed: int = 0) -> Clustering:
 
     snapped = [F.rint(axis * _CELLS_PER_DEVIATION) / _CELLS_PER_DEVIATION for axis in _scaled(means, deviations)]
     cells = aggregate(customers.select(F.array(*snapped).alias("features")), ["features"], weight="count(*)")
-    cells = materialize(cells.orderBy("features"), "cells").withColumn("features", array_to_vector("features"))
+    cells = materialize(cells.orderBy("features")).withColumn("features", array_to_vector("features"))
     if cells.isEmpty():
         return Clustering(means, deviations, [[0.0] * len(TRAITS)])
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.operators.totals import aggregate
+from tallyhouse.operators.grouping import aggregate
 
 
 def response_lines(sales: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Row
 
 from tallyhouse.functions.ratios import ratio
-from tallyhouse.operators.totals import aggregate
+from tallyhouse.operators.grouping import aggregate
 
 HORIZON_DAYS = 28
 SHARE_HALF_LIFE_DAYS = 120

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.analysis.customers import activity
 from tallyhouse.curation.sales import cleaned_sales
 from tallyhouse.functions.dates import date_argument
-from tallyhouse.functions.numbers import as_doubles
 from tallyhouse.models import classifier, clusters, discounts, forecast, recommendations, repeat_purchase, returns
 from tallyhouse.sources.scratch import materialize, scratch_path
 from tallyhouse.sources.store import save_table
@@ -40,16 +39,16 @@ def repeat_purchase_model(
     sales, cutoff = cleaned_sales(spark, data_dir), date_argument(cutoff)
     model = repeat_purchase.train(sales, cutoff)
     model.save(output or scratch_path(spark, "repeat-model"))
-    scored = materialize(repeat_purchase.score(model, sales, cutoff), "scores")
+    scored = materialize(repeat_purchase.score(model, sales, cutoff))
     log.info("Repeat purchases: %s", classifier.quality(scored, "repeat_probability", "ordered_again"))
     return scored
 
 
 def revenue_forecast(spark: SparkSession, data_dir: str, cutoff: date | str = "2025-12-04") -> DataFrame:
     """Forecast each category's daily revenue for the four weeks from `cutoff`, beside what happened."""
-    result = materialize(forecast.forecast_revenue(cleaned_sales(spark, data_dir), date_argument(cutoff)), "forecast")
+    result = materialize(forecast.forecast_revenue(cleaned_sales(spark, data_dir), date_argument(cutoff)))
     log.info("Absolute error of the revenue forecast: %.2f, of the baseline: %.2f", *forecast.errors(result))
-    return as_doubles(result)
+    return result
 
 
 def discount_response(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +61,7 @@ def customer_clusters(spark: SparkSession, data_dir: str, seed: int = 0, output:
     customers = activity(cleaned_sales(spark, data_dir))
     clustering = clusters.train(customers, seed=seed)
     clustering.save(spark, output or f"{scratch_path(spark, 'clusters')}.json")
-    return as_doubles(clustering.assign(customers))
+    return clustering.assign(customers)
 
 
 def product_recommendations(
@@ -70,8 +69,8 @@ def product_recommendations(
 ) -> DataFrame:
     """Store ten new products for each customer known before `cutoff` as the table `recommendations`."""
     earlier, later = _split(cleaned_sales(spark, data_dir), cutoff)
-    bought = materialize(recommendations.purchases(earlier), "purchases")
-    offers = materialize(recommendations.candidates(bought), "candidates")
+    bought = materialize(recommendations.purchases(earlier))
+    offers = materialize(recommendations.candidates(bought))
     lists = save_table(recommendations.recommend(offers), output, "recommendations")
     best_sellers = recommendations.recommend(offers, by="popularity")
     log.info("Hit rates: %s", recommendations.hit_rates(bought, later, model=lists, baseline=best_sellers).asDict())

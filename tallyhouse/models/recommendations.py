@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ranking import top
 from tallyhouse.operators.running import running
-from tallyhouse.operators.totals import aggregate
+from tallyhouse.operators.grouping import aggregate
 
 LIST_LENGTH = 10
 # Purchases that a customer makes out of loyalty to its favourite shelf, for each other purchase.

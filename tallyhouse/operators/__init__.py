@@ -1 +1,8 @@
 """DataFrame operators that stay distributed when one key holds a large share of the rows."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# The few helpers that run inside tasks travel with those tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-from collections import deque, namedtuple
-from collections.abc import Iterator
-from functools import reduce
-from itertools import groupby, islice
+from bisect import bisect_left, bisect_right
+from functools import partial
+from itertools import accumulate, pairwise
 from math import isqrt
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from tallyhouse.operators.grouping import aggregate, map_whole_groups, union_by_name
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.operators.totals import aggregate
 from tallyhouse.sources.scratch import materialize
 
-_OUTCOME = "key string, seen long, rounds long, kept long, mean double, low long, high long, settled boolean"
+_OUTCOME = "key string, seen long, kept long, rounds long, mean double, low long, high long, settled boolean"
 
 
-def sigma_clip(rows: DataFrame, sigmas: int = 3, bin_bits: int = 13) -> DataFrame:
+def sigma_clip(rows: DataFrame, sigmas: int = 3, bin_bits: int = 15) -> DataFrame:
     """Per text `key`, drop the `value`s beyond `sigmas` standard deviations of the mean until none is left to drop.
 
     Values are positive whole numbers. The result has the counts `kept` and `removed`, the `rounds`
@@ -30,15 +31,15 @@ def sigma_clip(rows: DataFrame, sigmas: int = 3, bin_bits: int = 13) -> DataFram
     """
     outcomes = []
     while True:
-        outcome = materialize(_clip_bins(_bins(rows, bin_bits), sigmas), "clipped")
-        outcomes.append(outcome)
-        limits = outcome.where("NOT settled").select("key", "low", "high")
+        clipped = map_whole_groups(_bins(rows, bin_bits), "key", partial(_clip_keys, sigmas=sigmas), _OUTCOME, "low")
+        outcomes.append(materialize(clipped))
+        limits = outcomes[-1].where("NOT settled").select("key", "low", "high")
         if limits.isEmpty():
             break
         inside = lookup_join(rows, limits, ["key"]).where("value BETWEEN low AND high")
-        rows = materialize(inside.drop("low", "high"), "unsettled")
+        rows = materialize(inside.drop("low"))
     return aggregate(
-        reduce(DataFrame.union, outcomes),
+        union_by_name(outcomes),
         ["key"],
         removed="max(seen) - min(kept)",
         rounds="int(sum(rounds))",
@@ -61,34 +62,46 @@ def _bins(rows: DataFrame, bin_bits: int) -> DataFrame:
     )
 
 
-def _clip_bins(bins: DataFrame, sigmas: int) -> DataFrame:
-    Bin = namedtuple("Bin", "key low high size total squares")
-
-    def unpack(key, start, size, low, high, excess, squared_excess) -> Bin:
-        total = start * size + int(excess)
-        return Bin(key, low, high, size, total, start * (total + int(excess)) + int(squared_excess))
-
-    def clip(key: str, kept: deque[Bin]) -> dict:
-        seen = size = sum(part.size for part in kept)
-        total = sum(part.total for part in kept)
-        squares = sum(part.squares for part in kept)
-        rounds, settled = 0, True
-        while settled:
-            reach = isqrt(sigmas**2 * (size * squares - total**2))
-            low, high = max(-((reach - total) // size), kept[0].low), min((total + reach) // size, kept[-1].high)
-            if (low, high) == (kept[0].low, kept[-1].high):
-                break
-            rounds += 1
-            while kept[0].high < low or kept[-1].low > high:
-                gone = kept.popleft() if kept[0].high < low else kept.pop()
-                size, total, squares = size - gone.size, total - gone.total, squares - gone.squares
-            settled = low <= kept[0].low and kept[-1].high <= high
-        return dict(key=key, seen=seen, rounds=rounds, kept=size, mean=total / size, low=low, high=high, settled=settled)
-
-    def clip_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (unpack(*row) for batch in batches for row in zip(*batch.to_pydict().values()))
-        outcomes = (clip(key, deque(group)) for key, group in groupby(parts, lambda part: part.key))
-        while chunk := list(islice(outcomes, 10_000)):
-            yield pa.RecordBatch.from_pylist(chunk)
-
-    return bins.repartition("key").sortWithinPartitions("key", "low").mapInArrow(clip_keys, _OUTCOME)
+class _Bins:
+    """Bins in the order of key and value, with running moments in Python's unbounded integers."""
+
+    def __init__(self, table: pa.Table):
+        start, size = (table[name].to_numpy().astype(object) for name in ("start", "size"))
+        excess, squared_excess = (
+            np.array([int(digits) for digits in table[name].cast("string").to_numpy()], object)
+            for name in ("excess", "squared_excess")
+        )
+        total = start * size + excess
+        self.lows, self.highs = (table[name].to_numpy().tolist() for name in ("low", "high"))
+        self._running = [
+            list(accumulate(moment, initial=0)) for moment in (size, total, start * (total + excess) + squared_excess)
+        ]
+
+    def moments(self, first: int, end: int) -> list[int]:
+        """The number, the sum and the sum of squares of the values in the bins from `first` up to `end`."""
+        return [running[end] - running[first] for running in self._running]
+
+
+def _clip_keys(table: pa.Table, sigmas: int) -> pa.Table:
+    bins, keys = _Bins(table), pc.run_end_encode(table["key"].combine_chunks())
+    outcomes = [_clip(bins, first, end, sigmas) for first, end in pairwise([0, *keys.run_ends.to_pylist()])]
+    return pa.Table.from_pylist(outcomes).add_column(0, "key", keys.values)
+
+
+def _clip(bins: _Bins, first: int, end: int, sigmas: int) -> dict:
+    """Clip one key's bins. It is not `settled` if the last limits, `low` and `high`, cut through a bin."""
+    size, total, squares = bins.moments(first, end)
+    seen, rounds, settled = size, 0, True
+    while settled:
+        # The limits are mean -/+ sigmas * deviation, multiplied through by the size and rounded inwards.
+        reach = isqrt(sigmas**2 * (size * squares - total**2))
+        low = max(-((reach - total) // size), bins.lows[first])
+        high = min((total + reach) // size, bins.highs[end - 1])
+        if (low, high) == (bins.lows[first], bins.highs[end - 1]):
+            break
+        rounds += 1
+        first, end = bisect_left(bins.highs, low, first, end), bisect_right(bins.lows, high, first, end)
+        size, total, squares = bins.moments(first, end)
+        settled = low <= bins.lows[first] and bins.highs[end - 1] <= high
+    counts = {"seen": seen, "kept": size, "rounds": rounds}
+    return counts | {"mean": total / size, "low": low, "high": high, "settled": settled}

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.operators.totals import aggregate
+from tallyhouse.operators.grouping import aggregate
 from tallyhouse.sources.scratch import materialize
 
 
@@ -23,10 +23,10 @@ def connected_components(edges: DataFrame, nodes_per_task: int = 1_000_000) -> D
     """
     links = edges.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
     while True:
-        links = materialize(_collapse_locally(links, nodes_per_task), "links")
+        links = materialize(_collapse_locally(links, nodes_per_task))
         if _only_stars(links):
             return links.withColumnRenamed("parent", "component")
-        links = _small_star(materialize(_large_star(links), "links"))
+        links = _small_star(materialize(_large_star(links)))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

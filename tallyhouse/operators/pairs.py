@@ -2,66 +2,100 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.grouping import aggregate
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ranking import top
-from tallyhouse.operators.totals import aggregate
+from tallyhouse.session import shuffle_tasks
 from tallyhouse.sources.scratch import materialize
 
 _PAIR = ("a", "b")
 
 
-def frequent_pairs(contents: DataFrame, min_baskets: int, block_size: int = 64) -> DataFrame:
-    """From distinct rows of `basket` and `item`: pairs `a` < `b` that share `min_baskets` or more `baskets`.
+class BasketCounts(NamedTuple):
+    """The number of `baskets` that hold each frequent pair `a` < `b` and each `item`, and that of all baskets."""
+
+    pairs: DataFrame
+    items: DataFrame
+    baskets: int
+
 
-    A basket of up to `block_size` items lists its pairs, a bounded number per row. Larger baskets
+def count_baskets(lines: DataFrame, min_baskets: int, block_size: int = 64) -> BasketCounts:
+    """Count baskets from rows of `basket` and `item`, which may repeat. A pair is frequent from `min_baskets` on.
+
+    A basket of up to `block_size` lines lists its pairs, a bounded number per line. Larger baskets
     get a prefix filter: each item holds back its `min_baskets - 1` largest. A frequent pair still
     meets in its smallest common basket, and only pairs that met are then looked up in the baskets
     held back. So the giant basket of a shared account lists no pairs at all, and nothing is lost.
     """
-    sizes = aggregate(contents, ["basket"], size="count(*)")
-    large = materialize(sizes.where(F.col("size") > block_size), "large-baskets")
-    if large.isEmpty():
-        return _count(_pairs_within(_blocks(contents, "1"))).where(F.col("baskets") >= min_baskets)
-
-    sized = lookup_join(contents, large, ["basket"], "left")
-    in_large = materialize(sized.where("size IS NOT NULL"), "large-contents")
-    held = top(in_large, ["-size", "basket"], min_baskets - 1, by=["item"]).select("basket", "item")
-    blocks = _blocks(in_large.join(held, held.columns, "left_anti"), f"ceil(size / {block_size})")
-    small = _blocks(sized.where("size IS NULL"), "1")
-    met = materialize(_count(_pairs_within(small.union(blocks)).union(_pairs_across(blocks))), "pairs")
+    # Baskets are sized by their hash. Two that share one merely look larger than they are.
+    lines = lines.withColumn("hash", F.xxhash64("basket"))
+    sizes = materialize(aggregate(lines, ["hash"], size="count(*)").where(F.col("size") > block_size))
+    if sizes.isEmpty():
+        small = _item_lists(lines)
+        pairs, items, baskets = _count(_pairs_within(small)), _items(small), small.count()
+    else:
+        sized = lookup_join(lines, sizes, ["hash"], "left")
+        small = _item_lists(sized.where("size IS NULL"))
+        large = materialize(sized.where("size IS NOT NULL").select("basket", "item").distinct())
+        pairs = _pairs_with_large_baskets(small, large, min_baskets, block_size)
+        items = _items(small).union(large.select("item"))
+        baskets = small.count() + large.select("basket").distinct().count()
+    frequent = pairs.where(F.col("baskets") >= min_baskets)
+    return BasketCounts(frequent, aggregate(items, ["item"], baskets="count(*)"), baskets)
+
+
+def _item_lists(lines: DataFrame) -> DataFrame:
+    """One row of `items` for each basket. The caller has made sure that none is larger than a block."""
+    return materialize(aggregate(lines, ["hash", "basket"], items="collect_set(item)").select("items"))
+
+
+def _pairs_with_large_baskets(small: DataFrame, large: DataFrame, min_baskets: int, block_size: int) -> DataFrame:
+    held = materialize(top(large, ["-size", "basket"], min_baskets - 1, by=["item"]).select("basket"))
+    blocks = _blocks(large.join(held, held.columns, "left_anti").select(held.columns), block_size)
+    met = materialize(_count(_pairs_within(small.union(blocks.select("items"))).union(_pairs_across(blocks))))
 
     sides = met.selectExpr(*_PAIR, "stack(2, a, b, b, a) AS (item, partner)")
-    members = in_large.selectExpr("basket", "item AS partner")
+    members = large.selectExpr("basket", "item AS partner")
     found = lookup_join(lookup_join(sides, held, ["item"]), members, members.columns)
     counts = met.union(_count(found.select(*_PAIR, "basket").distinct()))
-    return aggregate(counts, _PAIR, baskets="sum(baskets)").where(F.col("baskets") >= min_baskets)
+    return aggregate(counts, _PAIR, baskets="sum(baskets)")
 
 
-def _blocks(contents: DataFrame, how_many: str) -> DataFrame:
-    """Cut each basket into blocks, so that no row ever holds a large basket whole."""
-    placed = contents.selectExpr("*", f"bigint({how_many}) AS blocks", f"pmod(xxhash64(item), {how_many}) AS block")
+def _blocks(contents: DataFrame, block_size: int) -> DataFrame:
+    """Cut each basket into blocks of about `block_size` items, so that no row ever holds a large basket whole."""
+    counted = lookup_join(contents, aggregate(contents, ["basket"], blocks=f"ceil(count(*) / {block_size})"), ["basket"])
+    placed = counted.selectExpr("*", "pmod(xxhash64(item), blocks) AS block")
     return aggregate(placed, ["basket", "blocks", "block"], items="collect_list(item)")
 
 
 def _pairs_within(blocks: DataFrame) -> DataFrame:
-    return blocks.selectExpr("items", "explode(items) AS a").selectExpr("a", "explode(items) AS b").where("a < b")
+    firsts = blocks.where("size(items) > 1").selectExpr("items", "explode(items) AS a")
+    return firsts.selectExpr("a", "explode(items) AS b").where("a < b")
 
 
 def _pairs_across(blocks: DataFrame) -> DataFrame:
     """Pairs from two blocks of one basket. Each couple of blocks has a join key, and so a task, of its own."""
+    couple = ["basket", "block", "other"]
     sent = blocks.selectExpr("*", "explode(sequence(0, blocks - 1)) AS other")
-    earlier = sent.where("block < other").selectExpr("basket", "block", "other", "items")
+    earlier = sent.where("block < other").select(*couple, "items")
     later = sent.where("block > other").selectExpr("basket", "other AS block", "block AS other", "items AS partners")
     return (
-        earlier.join(later, ["basket", "block", "other"])
+        earlier.repartition(shuffle_tasks(blocks.sparkSession), *couple)
+        .join(later, couple)
         .selectExpr("explode(items) AS item", "partners")
         .selectExpr("item", "explode(partners) AS partner")
         .selectExpr("least(item, partner) AS a", "greatest(item, partner) AS b")
     )
 
 
+def _items(lists: DataFrame) -> DataFrame:
+    return lists.selectExpr("explode(items) AS item")
+
+
 def _count(pairs: DataFrame) -> DataFrame:
     return aggregate(pairs, _PAIR, baskets="count(*)")

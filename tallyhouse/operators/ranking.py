@@ -38,8 +38,22 @@ def greatest_per_key(rows: DataFrame, key: str, *aggregates: Column) -> DataFram
     return _one_per_key(rows, key, F.max, aggregates)
 
 
+def mark_least(rows: DataFrame, key: str, flag: str) -> DataFrame:
+    """All rows, with `flag` true on just the one of each key that `least_per_key` picks.
+
+    No row can be aggregated away here. Instead the rows of a key first compete within their input
+    partition, and only those local winners meet in one task.
+    """
+    others = [name for name in rows.columns if name != key]
+    is_first = F.row_number().over(Window.partitionBy(key, "_partition").orderBy(*others)) == 1
+    local = rows.withColumn("_partition", F.spark_partition_id())
+    promoted = local.withColumn("_partition", F.when(~is_first, F.col("_partition")))
+    return promoted.withColumn(flag, F.col("_partition").isNull() & is_first).drop("_partition")
+
+
 def _one_per_key(rows: DataFrame, key: str, pick: Callable, aggregates: Sequence[Column]) -> DataFrame:
     # An aggregate, unlike a window, shrinks a key to one row per task before the shuffle.
     others = ", ".join(name for name in rows.columns if name != key)
-    picked = rows.groupBy(key).agg(pick(F.expr(f"struct({others})")).alias("_row"), *aggregates)
-    return picked.select(key, "_row.*", *picked.columns[2:])
+    # This aggregate sorts its keys. Ids tend to start alike, so their hash goes first to spare comparing text.
+    picked = rows.groupBy(F.xxhash64(key), key).agg(pick(F.expr(f"struct({others})")).alias("_row"), *aggregates)
+    return picked.select(key, "_row.*", *picked.columns[3:])

@@ -4,51 +4,63 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.ranking import sort_keys
+from tallyhouse.session import shuffle_tasks
 from tallyhouse.sources.scratch import materialize
 
+PLAIN_WINDOW_ROWS = 50_000
+
 
 def running(
     rows: DataFrame,
     order: Sequence[str],
-    sums: Mapping[str, Column],
+    sums: Mapping[str, str],
     by: Sequence[str] = (),
     following: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Add running `sums` and the `following` row's values, per value of `by`, along an order without ties.
 
-    A plain window sorts each group in one task. Here the rows are cut into ranges of even size,
-    the window runs inside each range, and each group is then told what its other ranges hold.
-    A running sum of 1 numbers the rows.
+    Both map a new column to the SQL that it is made from; a running sum of 1 numbers the rows. The `by`
+    columns hold no nulls, and `rows` is stored or checkpointed because it is read more than once.
+
+    A plain window sorts each group in one task, so it is used only if all groups are counted to be small.
     """
     following = following or {}
-    keys = sort_keys(order)
-    piece = ["_range", *by]
+    if by and rows.groupBy(*by).agg(F.count("*").alias("size")).where(F.col("size") > PLAIN_WINDOW_ROWS).isEmpty():
+        return rows.withColumns(_over(Window.partitionBy(*by).orderBy(*sort_keys(order)), sums, following))
+    return _across_ranges(rows, order, sums, by, following)
+
+
+def _over(window: WindowSpec, sums: Mapping[str, str], following: Mapping[str, str]) -> dict[str, Column]:
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return {
+        **{name: F.sum(F.expr(value)).over(so_far) for name, value in sums.items()},
+        **{name: F.lead(F.expr(value)).over(window) for name, value in following.items()},
+    }
+
+
+def _across_ranges(
+    rows: DataFrame, order: Sequence[str], sums: Mapping[str, str], by: Sequence[str], following: Mapping[str, str]
+) -> DataFrame:
+    """Cut the rows into ranges of even size, run the window in each, and tell a group what its other ranges hold."""
+    keys, piece = sort_keys(order), ["_range", *by]
     within = Window.partitionBy(*piece).orderBy(*keys)
-    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranged = rows.repartitionByRange(*by, *keys).withColumn("_range", F.spark_partition_id())
+    # Hashing the range numbers, as a window would, puts several ranges into one task and none into others.
+    placed = ranged.repartitionById(shuffle_tasks(rows.sparkSession), "_range")
+    ends = {"_opens": F.row_number().over(within) == 1, "_closes": F.lead("_range").over(within).isNull()}
     # Range limits are sampled, so they are written down before two readers depend on them.
-    local = materialize(
-        ranged.withColumns(
-            {
-                "_opens": F.row_number().over(within) == 1,
-                "_closes": F.lead("_range").over(within).isNull(),
-                **{name: F.sum(value).over(so_far) for name, value in sums.items()},
-                **{name: F.lead(source).over(within) for name, source in following.items()},
-            }
-        ),
-        "ranges",
-    )
+    local = materialize(placed.withColumns(ends | _over(within, sums, following)))
 
     pieces = (
         local.where("_opens OR _closes")
         .groupBy(*piece)
         .agg(
             *(F.expr(f"max({name}) FILTER (WHERE _closes) AS {name}") for name in sums),
-            *(F.expr(f"max({source}) FILTER (WHERE _opens) AS {name}") for name, source in following.items()),
+            *(F.expr(f"max({value}) FILTER (WHERE _opens) AS {name}") for name, value in following.items()),
         )
     )
     across = Window.partitionBy(*by).orderBy("_range")

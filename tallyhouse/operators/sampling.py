@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.running import running
-from tallyhouse.operators.totals import aggregate
+from tallyhouse.operators.grouping import aggregate
 from tallyhouse.sources.scratch import materialize
 
 
@@ -27,5 +27,5 @@ def stratified_sample(rows: DataFrame, by: Sequence[str], share: Decimal, minimu
     hopeful = lookup_join(entered, groups, by).where(
         "_lot / pow(2, 64) + 0.5 <= (_quota + 10 * sqrt(_quota) + 100) / _size"
     )
-    placed = running(materialize(hopeful, "lots"), ["_lot"], {"_place": F.lit(1)}, by=by)
+    placed = running(materialize(hopeful), ["_lot"], {"_place": "1"}, by=by)
     return placed.where("_place <= _quota").selectExpr(*rows.columns, "_size / _quota AS weight")

@@ -54,14 +54,18 @@ class SalesFilter:
         lists = (regions, categories, customer_segments, sales_channels)
         return cls(start_date, end_date, *(chosen[0] if chosen else None for chosen in lists))
 
-    def apply(self, sales: DataFrame) -> DataFrame:
-        """The cleaned lines that pass."""
+    def condition(self) -> Column:
+        """Whether a cleaned line passes."""
         tests = [_matches(name, getattr(self, name)) for name in DIMENSIONS if getattr(self, name)]
         if self.start_date:
             tests.append(F.col("order_date") >= _day(self.start_date))
         if self.end_date:
             tests.append(F.col("order_date") <= _day(self.end_date))
-        return sales.where(reduce(and_, tests)) if tests else sales
+        return reduce(and_, tests, F.lit(True))
+
+    def apply(self, sales: DataFrame) -> DataFrame:
+        """The cleaned lines that pass."""
+        return sales.where(self.condition())
 
     def read_published(self, spark: SparkSession, path: str) -> DataFrame:
         """The published sales that pass, read from the folders of the chosen region and category only."""

@@ -14,14 +14,23 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.grouping import aggregate, union_by_name
 from tallyhouse.operators.ranking import sort_keys
-from tallyhouse.operators.totals import aggregate, totals_by_each, union_by_name
 from tallyhouse.plans import views
 from tallyhouse.plans.filters import NO_FILTER, SalesFilter
+from tallyhouse.plans.measures import MEASURED_COLUMNS, totals_by_each
 from tallyhouse.plans.views import Breakdown
+from tallyhouse.schemas import DIMENSIONS
 from tallyhouse.sources.scratch import materialize
 
-_CHART_MEASURES = ("revenue", "profit", "orders")
+# The columns of the cleaned sales that pages read.
+SHOWN_COLUMNS = (
+    *MEASURED_COLUMNS,
+    *DIMENSIONS,
+    *("order_date", "year", "month", "year_month"),
+    *("customer_id", "customer_name", "product_id", "product_name"),
+)
+
 _TRANSACTION_LABELS = {"transaction_id": "order_id", "product_name": "product", "customer_name": "customer"}
 
 
@@ -39,11 +48,11 @@ def dashboard(sales: DataFrame, filters: SalesFilter = NO_FILTER) -> DataFrame:
         chosen,
         kpis=views.kpis,
         revenue_trend=views.revenue_trend,
-        category_performance=_chart("category"),
-        regional_performance=_chart("region"),
+        category_performance=views.chart("category"),
+        regional_performance=views.chart("region"),
     )
-    products = views.top_products(chosen, limit=6).selectExpr("rank AS _rank", "product_name AS name", *_CHART_MEASURES)
-    sections["top_products"] = Section(products, ("_rank",))
+    bars = ("rank AS _rank", "product_name AS name", *views.CHART_MEASURES)
+    sections["top_products"] = Section(views.top_products(chosen, limit=6).selectExpr(*bars), ("_rank",))
     sections["transactions"] = Section(
         views.recent_transactions(chosen).withColumnsRenamed(_TRANSACTION_LABELS),
         tuple(_TRANSACTION_LABELS.get(name, name) for name in views.RECENT_ORDER),
@@ -122,10 +131,6 @@ def page_json(page: DataFrame) -> str:
     return json.dumps(document, ensure_ascii=False, allow_nan=False)
 
 
-def _chart(dimension: str) -> Breakdown:
-    return Breakdown((dimension,), (f"{dimension} AS name", *_CHART_MEASURES), ("-revenue", "name"))
-
-
 def _ranking(records: DataFrame) -> Section:
     return Section(records, ("rank",))
 
@@ -136,9 +141,9 @@ def _breakdown(sales: DataFrame, view: Breakdown) -> Section:
 
 def _breakdowns(sales: DataFrame, **wanted: Breakdown) -> dict[str, Section]:
     """Serve many views from one aggregation of the sales instead of scanning them for each."""
-    groupings = list(dict.fromkeys(view.by for view in wanted.values()))
-    customers = any(view.counts_customers for view in wanted.values())
-    shared = materialize(totals_by_each(sales, groupings, customers=customers), "page").coalesce(1)
+    with_customers = list(dict.fromkeys(view.by for view in wanted.values() if view.counts_customers))
+    groupings = list(dict.fromkeys([*with_customers, *(view.by for view in wanted.values())]))
+    shared = materialize(totals_by_each(sales, with_customers, groupings[len(with_customers) :]))
     return {
         name: Section(shared.where(f"grouping = {groupings.index(view.by)}").selectExpr(*view.columns), view.order)
         for name, view in wanted.items()
@@ -149,16 +154,22 @@ def _flatten(sections: Mapping[str, Section]) -> DataFrame:
     """Number each section's records and list their fields. Columns starting with `_` serve the order only."""
     parts, order = [], []
     for name, section in sections.items():
-        cells = ", ".join(_cell(field, kind) for field, kind in section.records.dtypes if not field.startswith("_"))
         keys = [f"{key.lstrip('-')} AS {key.lstrip('-')}_of_{name}" for key in section.order]
-        parts.append(section.records.selectExpr(f"'{name}' AS section", f"array({cells}) AS cells", *keys))
+        parts.append(section.records.selectExpr(f"'{name}' AS section", *_cell_lists(section.records), *keys))
         order += [f"{key}_of_{name}" for key in section.order]
     # The sort keys of other sections are null, so one window numbers all sections.
     records = union_by_name(parts)
     position = F.row_number().over(Window.partitionBy("section").orderBy(*sort_keys(order)))
-    return records.withColumn("position", position).selectExpr("section", "position", "inline(cells)")
+    cells = records.select("section", position.alias("position"), F.expr("inline(arrays_zip(field, text, number))"))
+    return cells.selectExpr("section", "position", "field", "text AS text_value", "round(number, 2) AS number_value")
 
 
-def _cell(field: str, kind: str) -> str:
-    text, number = (field, "NULL") if kind in ("string", "date") else ("NULL", f"round({field}, 2)")
-    return f"named_struct('field', '{field}', 'text_value', string({text}), 'number_value', double({number}))"
+def _cell_lists(records: DataFrame) -> list[str]:
+    """SQL for three lists of equal length: each `field` of a record, and its value as `text` or as `number`."""
+    is_text = {field: kind in ("string", "date") for field, kind in records.dtypes if not field.startswith("_")}
+    lists = {
+        "field": [f"'{field}'" for field in is_text],
+        "text": [f"string({field if is_text[field] else 'NULL'})" for field in is_text],
+        "number": [f"double({'NULL' if is_text[field] else field})" for field in is_text],
+    }
+    return [f"array({', '.join(values)}) AS {name}" for name, values in lists.items()]

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.curation.sales import cleaned_sales, sales_records
-from tallyhouse.functions.numbers import as_doubles
+from tallyhouse.curation.sales import cleaned_sales, sales_records, stored_sales
+from tallyhouse.operators.grouping import union_by_name
 from tallyhouse.plans import pages, request_log, saved_views, views
 from tallyhouse.plans.filters import NO_FILTER, SalesFilter
 from tallyhouse.sources import files
@@ -30,52 +28,52 @@ def filter_sales(spark: SparkSession, data_dir: str, filters: SalesFilter = SELE
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values and the date range that users can filter by."""
-    return views.filter_options(cleaned_sales(spark, data_dir)).orderBy("dimension", "value")
+    return views.filter_options(cleaned_sales(spark, data_dir))
 
 
 def overview_kpis(spark: SparkSession, data_dir: str, filters: SalesFilter = NO_FILTER) -> DataFrame:
     """Revenue, profit, orders, customers, units, order value, margin and return rate of the business."""
-    return as_doubles(views.overview(_sales(spark, data_dir, filters)))
+    return views.overview(_sales(spark, data_dir, filters))
 
 
 def monthly_sales(spark: SparkSession, data_dir: str, filters: SalesFilter = NO_FILTER) -> DataFrame:
     """Revenue, orders and units of each month."""
-    return as_doubles(views.monthly_sales(_sales(spark, data_dir, filters)))
+    return views.monthly_sales(_sales(spark, data_dir, filters))
 
 
 def monthly_profit(spark: SparkSession, data_dir: str, filters: SalesFilter = NO_FILTER) -> DataFrame:
     """Profit and mean line margin of each month."""
-    return as_doubles(views.monthly_profit(_sales(spark, data_dir, filters)))
+    return views.monthly_profit(_sales(spark, data_dir, filters))
 
 
 def category_performance(spark: SparkSession, data_dir: str, filters: SalesFilter = NO_FILTER) -> DataFrame:
     """Compare the product categories."""
-    return as_doubles(views.performance("category")(_sales(spark, data_dir, filters)))
+    return views.performance("category")(_sales(spark, data_dir, filters))
 
 
 def subcategory_performance(spark: SparkSession, data_dir: str, filters: SalesFilter = NO_FILTER) -> DataFrame:
     """Compare the sub-categories; lines without one form a group of their own."""
-    return as_doubles(views.performance("sub_category")(_sales(spark, data_dir, filters)))
+    return views.performance("sub_category")(_sales(spark, data_dir, filters))
 
 
 def region_performance(spark: SparkSession, data_dir: str, filters: SalesFilter = NO_FILTER) -> DataFrame:
     """Compare the regions."""
-    return as_doubles(views.performance("region")(_sales(spark, data_dir, filters)))
+    return views.performance("region")(_sales(spark, data_dir, filters))
 
 
 def segment_performance(spark: SparkSession, data_dir: str, filters: SalesFilter = NO_FILTER) -> DataFrame:
     """Compare the customer segments."""
-    return as_doubles(views.performance("customer_segment")(_sales(spark, data_dir, filters)))
+    return views.performance("customer_segment")(_sales(spark, data_dir, filters))
 
 
 def channel_performance(spark: SparkSession, data_dir: str, filters: SalesFilter = NO_FILTER) -> DataFrame:
     """Compare the sales channels."""
-    return as_doubles(views.performance("sales_channel")(_sales(spark, data_dir, filters)))
+    return views.performance("sales_channel")(_sales(spark, data_dir, filters))
 
 
 def payment_performance(spark: SparkSession, data_dir: str, filters: SalesFilter = NO_FILTER) -> DataFrame:
     """Compare the payment methods."""
-    return as_doubles(views.performance("payment_method")(_sales(spark, data_dir, filters)))
+    return views.performance("payment_method")(_sales(spark, data_dir, filters))
 
 
 def top_products(
@@ -89,19 +87,19 @@ def top_products(
     sales = _sales(spark, data_dir, filters)
     measures = views.PRODUCT_MEASURES if sort_by is None else [sort_by]
     rankings = [views.top_products(sales, measure, limit) for measure in measures]
-    return as_doubles(reduce(DataFrame.union, rankings)).orderBy("sort_by", "rank")
+    return union_by_name(rankings).orderBy("sort_by", "rank")
 
 
 def product_summary(spark: SparkSession, data_dir: str, filters: SalesFilter = NO_FILTER) -> DataFrame:
     """Product totals, the number of products sold and the best category."""
-    return as_doubles(views.product_summary(_sales(spark, data_dir, filters)))
+    return views.product_summary(_sales(spark, data_dir, filters))
 
 
 def top_customers(
     spark: SparkSession, data_dir: str, filters: SalesFilter = NO_FILTER, limit: int = views.DEFAULT_RANKING_LENGTH
 ) -> DataFrame:
     """The customers with the most revenue."""
-    return as_doubles(views.top_customers(_sales(spark, data_dir, filters), limit))
+    return views.top_customers(_sales(spark, data_dir, filters), limit)
 
 
 def customer_summary(spark: SparkSession, data_dir: str, filters: SalesFilter = NO_FILTER) -> DataFrame:
@@ -111,80 +109,100 @@ def customer_summary(spark: SparkSession, data_dir: str, filters: SalesFilter =
 
 def order_status_distribution(spark: SparkSession, data_dir: str, filters: SalesFilter = NO_FILTER) -> DataFrame:
     """How lines, revenue and profit divide into completed, returned and cancelled."""
-    return as_doubles(views.order_statuses(_sales(spark, data_dir, filters)))
+    return views.order_statuses(_sales(spark, data_dir, filters))
 
 
 def discount_bands(spark: SparkSession, data_dir: str, filters: SalesFilter = NO_FILTER) -> DataFrame:
     """What each depth of discount gives away and what it earns."""
-    return as_doubles(views.discount_bands(_sales(spark, data_dir, filters)))
+    return views.discount_bands(_sales(spark, data_dir, filters))
 
 
 def margin_analysis(spark: SparkSession, data_dir: str, filters: SalesFilter = NO_FILTER) -> DataFrame:
     """The mean, lowest and highest line margin of each category, with its profit."""
-    return as_doubles(views.category_margins(_sales(spark, data_dir, filters)))
+    return views.category_margins(_sales(spark, data_dir, filters))
 
 
 def recent_transactions(
     spark: SparkSession, data_dir: str, filters: SalesFilter = NO_FILTER, limit: int = 12
 ) -> DataFrame:
     """The latest sales lines, the largest first within a day."""
-    return as_doubles(views.recent_transactions(_sales(spark, data_dir, filters), limit))
+    return views.recent_transactions(_sales(spark, data_dir, filters), limit)
+
+
+def product_margins(spark: SparkSession, data_dir: str, filters: SalesFilter = NO_FILTER) -> DataFrame:
+    """The totals and the margin of every product, for the whole range rather than a ranking."""
+    return views.product_margins(_sales(spark, data_dir, filters))
+
+
+def reporting_period(spark: SparkSession, data_dir: str, filters: SalesFilter = NO_FILTER) -> DataFrame:
+    """The first and last date and month that a filter covers."""
+    return views.reporting_period(_sales(spark, data_dir, filters))
+
+
+def dashboard_kpis(spark: SparkSession, data_dir: str, filters: SalesFilter = NO_FILTER) -> DataFrame:
+    """The dashboard's six KPI tiles. Unlike the overview they need no count of customers."""
+    return views.kpis(_sales(spark, data_dir, filters))
+
+
+def revenue_trend(spark: SparkSession, data_dir: str, filters: SalesFilter = NO_FILTER) -> DataFrame:
+    """Revenue, profit and orders of each month, as the dashboard's trend chart shows them."""
+    return views.revenue_trend(_sales(spark, data_dir, filters))
 
 
 def dashboard_document(
     spark: SparkSession, data_dir: str, filters: SalesFilter = DASHBOARD_PRESET, output: str | None = None
 ) -> DataFrame:
     """Build the whole dashboard, deliver it as the new JSON file `output`, and return it as a page."""
-    page = materialize(pages.dashboard(cleaned_sales(spark, data_dir), filters), "dashboard")
+    page = materialize(pages.dashboard(_page_sales(spark, data_dir, NO_FILTER), filters))
     files.create_text(spark, output or f"{scratch_path(spark, 'dashboard')}.json", pages.page_json(page))
     return page
 
 
 def overview_page(spark: SparkSession, data_dir: str, filters: SalesFilter = OVERVIEW_PRESET) -> DataFrame:
     """The nine views of the overview page and its reporting period."""
-    return pages.overview_page(cleaned_sales(spark, data_dir), filters)
+    return pages.overview_page(_page_sales(spark, data_dir, filters), filters)
 
 
 def products_page(
     spark: SparkSession, data_dir: str, filters: SalesFilter = PRODUCTS_PRESET, sort_by: str = "units_sold"
 ) -> DataFrame:
     """The product page: summary, leaders, categories and the sortable product table."""
-    return pages.products_page(cleaned_sales(spark, data_dir), filters, sort_by)
+    return pages.products_page(_page_sales(spark, data_dir, filters), filters, sort_by)
 
 
 def customers_page(spark: SparkSession, data_dir: str, filters: SalesFilter = CUSTOMERS_PRESET) -> DataFrame:
     """The customer page: summary, twenty best customers and segments."""
-    return pages.customers_page(cleaned_sales(spark, data_dir), filters)
+    return pages.customers_page(_page_sales(spark, data_dir, filters), filters)
 
 
 def regions_page(spark: SparkSession, data_dir: str, filters: SalesFilter = REGIONS_PRESET) -> DataFrame:
     """The region page: overall figures beside those of each region."""
-    return pages.regions_page(cleaned_sales(spark, data_dir), filters)
+    return pages.regions_page(_page_sales(spark, data_dir, filters), filters)
 
 
 def multi_value_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every saved view, the totals of the sales that match any of its chosen values."""
     totals = saved_views.view_totals(cleaned_sales(spark, data_dir), read_table(spark, data_dir, "saved_views"))
-    return as_doubles(totals.select("view_id", "transactions", "revenue", "profit", "units_sold"))
+    return totals.select("view_id", "transactions", "revenue", "profit", "units_sold")
 
 
 def saved_view_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's six KPIs for every saved view."""
     saved = saved_views.first_choices(read_table(spark, data_dir, "saved_views"))
     totals = saved_views.view_totals(cleaned_sales(spark, data_dir), saved)
-    return as_doubles(totals.selectExpr("view_id", *views.kpis.columns))
+    return totals.selectExpr("view_id", *views.kpis.columns)
 
 
 def saved_view_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product ranking of every saved view, under its own filters, measure and length."""
     saved = saved_views.first_choices(read_table(spark, data_dir, "saved_views"))
-    return as_doubles(saved_views.view_top_products(cleaned_sales(spark, data_dir), saved))
+    return saved_views.view_top_products(cleaned_sales(spark, data_dir), saved)
 
 
 def request_log_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact figures for every logged filter request."""
     requests = read_table(spark, data_dir, "filter_requests")
-    return as_doubles(request_log.request_totals(cleaned_sales(spark, data_dir), requests))
+    return request_log.request_totals(cleaned_sales(spark, data_dir), requests)
 
 
 def approx_request_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,3 +212,8 @@ def approx_request_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _sales(spark: SparkSession, data_dir: str, filters: SalesFilter) -> DataFrame:
     return filters.apply(cleaned_sales(spark, data_dir))
+
+
+def _page_sales(spark: SparkSession, data_dir: str, filters: SalesFilter) -> DataFrame:
+    """The lines of a page, cleaned once for all its sections."""
+    return stored_sales(spark, data_dir, pages.SHOWN_COLUMNS, filters.condition())

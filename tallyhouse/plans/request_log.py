@@ -2,7 +2,7 @@
 
 Both the log and the sales can be huge, so they are never joined with each other. Sales are reduced
 to one row per day and slice, a slice being a value or "any" for each dimension. A request then
-needs two running totals of its slice, or a few stored sketches.
+needs two running totals of its slice, or the union of its daily sketches.
 """
 
 from __future__ import annotations
@@ -10,51 +10,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.ratios import percent
+from tallyhouse.functions.money import as_decimal, total
 from tallyhouse.functions.text import empty_to_null, search_term
+from tallyhouse.operators.grouping import aggregate
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.operators.totals import aggregate, totals
+from tallyhouse.operators.range_sketches import distinct_in_ranges
 from tallyhouse.plans.filters import ANY_VALUE
+from tallyhouse.plans.measures import MARGIN, RETURN_RATE, totals
 from tallyhouse.schemas import DIMENSIONS
-from tallyhouse.sources.scratch import materialize
 
-# 4,096 registers: a standard error of 1.6% in at most 4 KB.
-SKETCH_BITS = 12
-
-_SUMS = ("transactions", "revenue", "profit", "units_sold", "returned")
+_COUNTS = ("transactions", "units_sold", "returned")
+_AMOUNTS = ("revenue", "profit")
 _QUESTION = (*DIMENSIONS, "first_day", "last_day")
+# Further from the epoch than any date.
 _OPEN_END = 2**31
 
 
 def request_totals(sales: DataFrame, requests: DataFrame) -> DataFrame:
     """Exact figures for every `request_id`; all are 0 for a request that matches nothing."""
-    asked = _questions(requests, -_OPEN_END, _OPEN_END)
-    days = totals(sales, *DIMENSIONS, "order_date").withColumn("day", F.expr(f"unix_date(order_date) + {_OPEN_END}"))
-    days = _for_every_slice(days.select(*DIMENSIONS, "day", *_SUMS))
-
-    # A range is the running total at its last day less that at the day before its first.
-    ends = asked.where("first_day <= last_day").selectExpr(
-        *DIMENSIONS, "explode(array(first_day - 1, last_day)) AS day", "true AS asked"
-    )
-    calendar = aggregate(
-        days.unionByName(ends, allowMissingColumns=True),
-        [*DIMENSIONS, "day"],
-        asked="max(asked)",
-        **{name: f"sum({name})" for name in _SUMS},
-    )
-    so_far = Window.partitionBy(*DIMENSIONS).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = calendar.withColumns({name: F.sum(name).over(so_far) for name in _SUMS}).where("asked").drop("asked")
-
-    signed = asked.selectExpr(
-        "request_id",
-        *DIMENSIONS,
-        "int(first_day <= last_day) AS counts",
-        "stack(2, first_day - 1, -1, last_day, 1) AS (day, sign)",
+    # A range is the running total at its last day less that at the day before its first. A reversed one cancels out.
+    ends = _questions(requests).selectExpr(
+        "request_id", *DIMENSIONS, "stack(2, last_day, 1, least(first_day - 1, last_day), -1) AS (day, sign)"
     )
     answers = aggregate(
-        lookup_join(signed, running, [*DIMENSIONS, "day"], "left"),
+        lookup_join(ends, _running_totals(sales, ends), [*DIMENSIONS, "day"]),
         ["request_id"],
-        **{name: f"coalesce(sum(counts * sign * {name}), 0)" for name in _SUMS},
+        **{name: f"coalesce(sum(sign * {name}), 0)" for name in _COUNTS},
+        **{name: f"coalesce(double(sum(if(sign > 0, {name}, -{name}))), 0D)" for name in _AMOUNTS},
     )
     return answers.selectExpr(
         "request_id",
@@ -62,60 +44,54 @@ def request_totals(sales: DataFrame, requests: DataFrame) -> DataFrame:
         "revenue",
         "profit",
         "units_sold",
-        f"coalesce({percent('profit', 'revenue')}, 0) AS profit_margin",
-        f"coalesce({percent('returned', 'transactions')}, 0) AS return_rate",
+        f"coalesce({MARGIN}, 0) AS profit_margin",
+        f"coalesce({RETURN_RATE}, 0) AS return_rate",
     )
 
 
 def request_customers(sales: DataFrame, requests: DataFrame) -> DataFrame:
     """An estimate of the distinct customers of every `request_id`; exactly 0 if it matches nothing.
 
-    Sketches cannot be subtracted. Instead a date range is tiled with aligned spans of 1, 2, 4, ...
-    days, at most two of each length, and the sketches of those spans are merged. Only spans that
-    some request needs are built, and equal requests are answered once.
+    Equal requests are answered once.
     """
-    earliest, latest = sales.selectExpr("min(unix_date(order_date))", "max(unix_date(order_date))").first()
-    if earliest is None:
-        return requests.selectExpr("request_id", "0L AS customers")
-    lengths = f"array({', '.join(str(2**level) for level in range((latest - earliest + 1).bit_length()))})"
-    span = [*DIMENSIONS, "length", "number"]
-
-    asked = _questions(requests, earliest, latest)
-    tiles = (
-        asked.select(*_QUESTION)
-        .distinct()
-        .selectExpr("*", f"explode({lengths}) AS length")
-        .selectExpr("*", "(first_day + length - 1) DIV length AS low", "(last_day + 1) DIV length AS high")
-        .where("low < high")
-        # Of the spans inside a range, those not covered by a longer one are an odd first and an even last.
-        .selectExpr("*", "explode(array(if(low % 2 = 1, low, NULL), if(high % 2 = 1, high - 1, NULL))) AS number")
-        .where("number IS NOT NULL")
-    )
-    tiles = materialize(tiles.select(*_QUESTION, "length", "number"), "tiles")
+    asked = _questions(requests)
+    visits = sales.selectExpr(*_lowered(), "unix_date(order_date) AS day", "customer_id AS item")
+    answers = distinct_in_ranges(visits, asked.replace(ANY_VALUE, None, DIMENSIONS), DIMENSIONS)
+    answered = lookup_join(asked, answers.fillna(ANY_VALUE, DIMENSIONS), _QUESTION, "left")
+    return answered.selectExpr("request_id", "coalesce(estimate, 0) AS customers")
 
-    merged = {"sketch": "hll_union_agg(sketch)"}
-    lines = sales.withColumn("day", F.unix_date("order_date") - earliest)
-    finest = aggregate(lines, [*DIMENSIONS, "day"], sketch=f"hll_sketch_agg(customer_id, {SKETCH_BITS})")
-    days = aggregate(_for_every_slice(finest), [*DIMENSIONS, "day"], **merged)
-    covering = days.selectExpr("*", f"explode({lengths}) AS length").selectExpr("*", "day DIV length AS number")
-    spans = aggregate(covering.join(tiles.select(*span).distinct(), span, "left_semi"), span, **merged)
 
-    answers = aggregate(lookup_join(tiles, spans, span), _QUESTION, customers="hll_sketch_estimate(hll_union_agg(sketch))")
-    return lookup_join(asked, answers, _QUESTION, "left").selectExpr("request_id", "coalesce(customers, 0) AS customers")
-
-
-def _questions(requests: DataFrame, earliest: int, latest: int) -> DataFrame:
-    """Requests as a slice and a range of days, cut to the given epoch days and counted from the earliest."""
+def _questions(requests: DataFrame) -> DataFrame:
+    """Requests as a slice and a range of days since the epoch."""
     return requests.select(
         "request_id",
         *(F.coalesce(search_term(empty_to_null(F.col(name))), F.lit(ANY_VALUE)).alias(name) for name in DIMENSIONS),
-        F.expr(f"greatest(unix_date(start_date), {earliest}L) - {earliest}L AS first_day"),
-        F.expr(f"least(unix_date(end_date), {latest}L) - {earliest}L AS last_day"),
+        F.expr(f"coalesce(unix_date(start_date), -{_OPEN_END}L) AS first_day"),
+        F.expr(f"coalesce(unix_date(end_date), {_OPEN_END}L) AS last_day"),
     )
 
 
-def _for_every_slice(rows: DataFrame) -> DataFrame:
-    """Each row once for each of the 16 slices that include it."""
+def _running_totals(sales: DataFrame, wanted: DataFrame) -> DataFrame:
+    """For each slice and `day` in `wanted`, the totals of all sales up to that day. The calendar bounds the window."""
+    cells = totals(sales, *DIMENSIONS, "order_date").selectExpr(
+        *_lowered(), "bigint(unix_date(order_date)) AS day", *_COUNTS, *_AMOUNTS, "false AS wanted"
+    )
+    marks = wanted.select(*DIMENSIONS, "day").distinct().withColumn("wanted", F.lit(True))
+    # A day's cells meet before each is copied to the 16 slices that include it, so the copies are not shuffled.
+    entries = cells.unionByName(marks, allowMissingColumns=True).repartition("day")
     for name in DIMENSIONS:
-        rows = rows.withColumn(name, F.expr(f"explode(array(lower({name}), '{ANY_VALUE}'))"))
-    return rows
+        entries = entries.withColumn(name, F.expr(f"explode(if(wanted, array({name}), array({name}, '{ANY_VALUE}')))"))
+    calendar = aggregate(
+        entries,
+        [*DIMENSIONS, "day"],
+        wanted="bool_or(wanted)",
+        **{name: f"sum({name})" for name in _COUNTS},
+        **{name: as_decimal(total(name)) for name in _AMOUNTS},
+    )
+    so_far = Window.partitionBy(*DIMENSIONS).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = calendar.withColumns({name: F.sum(name).over(so_far) for name in (*_COUNTS, *_AMOUNTS)})
+    return running.where("wanted").drop("wanted")
+
+
+def _lowered() -> list[str]:
+    return [f"lower({name}) AS {name}" for name in DIMENSIONS]

@@ -10,13 +10,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.ratios import percent, ratio, rounded_ratio
+from tallyhouse.functions.dates import year_month
+from tallyhouse.functions.money import ten_thousandths, total
+from tallyhouse.functions.ratios import percent, ratio, rounded_percent
+from tallyhouse.operators.grouping import aggregate
 from tallyhouse.operators.ranking import sort_keys, top
-from tallyhouse.operators.totals import aggregate, totals, totals_with_customers
+from tallyhouse.plans import measures
+from tallyhouse.plans.measures import totals, totals_with_customers
 from tallyhouse.schemas import DIMENSIONS
 
 DEFAULT_RANKING_LENGTH = 10
 LONGEST_RANKING = 50
+CHART_MEASURES = ("revenue", "profit", "orders")
 PRODUCT_MEASURES = ("revenue", "profit", "units_sold")
 # What makes one entry of a ranking, in the order in which ties are broken.
 PRODUCT_ENTRY = ("product_name", "product_id", "category")
@@ -38,6 +43,13 @@ RECENT_COLUMNS = (
 )
 RECENT_ORDER = ("-order_date", "-revenue", *(name for name in RECENT_COLUMNS if name not in ("order_date", "revenue")))
 
+_MONTH = ("year", "month", "year_month")
+_AVERAGE_MARGIN = f"{measures.MEAN_LINE_MARGIN} AS average_profit_margin"
+_AVERAGE_ORDER = f"{measures.REVENUE_PER_ORDER} AS average_order_value"
+# The headline figures are not rounded, are 0 without sales, and take the order value per line.
+_HEADLINE_MARGIN = f"coalesce({measures.MARGIN}, 0) AS profit_margin"
+_HEADLINE_ORDER = f"coalesce({measures.REVENUE_PER_LINE}, 0) AS average_order_value"
+
 
 @dataclass(frozen=True)
 class Breakdown:
@@ -68,12 +80,15 @@ class Breakdown:
 
 def performance(dimension: str) -> Breakdown:
     """Compare the values of any dimension by amounts, orders, customers and margins; best revenue first."""
-    measures = ("revenue", "cost", "profit", "orders", "customers", "units_sold", "average_profit_margin")
-    ratios = ("revenue_per_order AS average_order_value", "rounded_margin AS profit_margin")
-    return Breakdown((dimension,), (dimension, *measures, *ratios), ("-revenue", dimension))
+    sums = ("revenue", "cost", "profit", "orders", "customers", "units_sold")
+    ratios = (_AVERAGE_MARGIN, _AVERAGE_ORDER, f"{measures.ROUNDED_MARGIN} AS profit_margin")
+    return Breakdown((dimension,), (dimension, *sums, *ratios), ("-revenue", dimension))
 
 
-_MONTH = ("year", "month", "year_month")
+def chart(dimension: str) -> Breakdown:
+    """The bars of a dashboard chart: each value of a dimension by `name`, with revenue, profit and orders."""
+    return Breakdown((dimension,), (f"{dimension} AS name", *CHART_MEASURES), ("-revenue", "name"))
+
 
 overview = Breakdown(
     by=(),
@@ -81,11 +96,11 @@ overview = Breakdown(
         "revenue AS total_revenue",
         "profit AS total_profit",
         "orders AS total_orders",
-        "coalesce(revenue_per_line, 0) AS average_order_value",
+        _HEADLINE_ORDER,
         "customers AS total_customers",
         "units_sold",
-        "coalesce(margin, 0) AS profit_margin",
-        "coalesce(return_rate, 0) AS return_rate",
+        _HEADLINE_MARGIN,
+        f"coalesce({measures.RETURN_RATE}, 0) AS return_rate",
     ),
 )
 kpis = Breakdown(
@@ -95,12 +110,12 @@ kpis = Breakdown(
         "profit",
         "orders",
         "units_sold",
-        "coalesce(margin, 0) AS profit_margin",
-        "coalesce(revenue_per_line, 0) AS average_order_value",
+        _HEADLINE_MARGIN,
+        _HEADLINE_ORDER,
     ),
 )
 monthly_sales = Breakdown(_MONTH, (*_MONTH, "revenue", "orders", "units_sold"), ("year_month",))
-monthly_profit = Breakdown(_MONTH, (*_MONTH, "profit", "average_profit_margin"), ("year_month",))
+monthly_profit = Breakdown(_MONTH, (*_MONTH, "profit", _AVERAGE_MARGIN), ("year_month",))
 revenue_trend = Breakdown(("year_month",), ("year_month AS period", "revenue", "profit", "orders"), ("period",))
 order_statuses = Breakdown(
     by=("order_status",),
@@ -109,7 +124,8 @@ order_statuses = Breakdown(
         "transactions",
         "revenue",
         "profit",
-        f"{rounded_ratio('100.0 * transactions', 'sum(transactions) OVER ()')} AS percentage",
+        # The window holds one row for each allowed status.
+        f"{rounded_percent('transactions', 'sum(transactions) OVER ()')} AS percentage",
     ),
     order=("-transactions", "order_status"),
 )
@@ -117,18 +133,27 @@ order_statuses = Breakdown(
 
 def filter_options(sales: DataFrame) -> DataFrame:
     """The values of each dimension, and the first and last date, that users can filter by."""
-    values = sales.select(*DIMENSIONS).distinct().unpivot([], list(DIMENSIONS), "dimension", "value").distinct()
-    dates = aggregate(sales, [], min_date="string(min(order_date))", max_date="string(max(order_date))")
-    return values.union(dates.unpivot([], dates.columns, "dimension", "value")).orderBy("dimension", "value")
+    cells = aggregate(sales, DIMENSIONS, min_date="string(min(order_date))", max_date="string(max(order_date))")
+    # The two dates keep their rows even without sales.
+    no_dates = sales.sparkSession.sql("VALUES ('min_date', NULL), ('max_date', NULL)")
+    entries = cells.unpivot([], cells.columns, "dimension", "value").union(no_dates)
+    options = aggregate(
+        entries.selectExpr("*", "if(dimension IN ('min_date', 'max_date'), NULL, value) AS option"),
+        ["dimension", "option"],
+        value="if(dimension = 'max_date', max(value), min(value))",
+    )
+    return options.drop("option").orderBy("dimension", "value")
 
 
-def top_products(sales: DataFrame, sort_by: str = "revenue", limit: int = DEFAULT_RANKING_LENGTH) -> DataFrame:
-    """The best products by revenue, profit or units sold. An unknown measure means revenue."""
-    measure = sort_by if sort_by in PRODUCT_MEASURES else "revenue"
-    leaders = top(totals(sales, *PRODUCT_ENTRY), [f"-{measure}", *PRODUCT_ENTRY], _ranking_length(limit))
-    return leaders.selectExpr(
-        f"'{measure}' AS sort_by",
-        "rank",
+def reporting_period(sales: DataFrame) -> DataFrame:
+    """The first and last date and month that have sales; all are null without any."""
+    dates = aggregate(sales, [], min_date="min(order_date)", max_date="max(order_date)")
+    return dates.withColumns({"first_month": year_month(F.col("min_date")), "last_month": year_month(F.col("max_date"))})
+
+
+def product_margins(sales: DataFrame) -> DataFrame:
+    """The totals and the margin of every product entry. One without revenue has no margin."""
+    return totals(sales, *PRODUCT_ENTRY).selectExpr(
         "product_id",
         "product_name",
         "category",
@@ -136,17 +161,28 @@ def top_products(sales: DataFrame, sort_by: str = "revenue", limit: int = DEFAUL
         "profit",
         "orders",
         "units_sold",
-        "margin AS profit_margin",
+        f"{measures.MARGIN} AS profit_margin",
     )
 
 
+def top_products(sales: DataFrame, sort_by: str = "revenue", limit: int = DEFAULT_RANKING_LENGTH) -> DataFrame:
+    """The best products by revenue, profit or units sold. An unknown measure means revenue."""
+    measure = sort_by if sort_by in PRODUCT_MEASURES else "revenue"
+    products = product_margins(sales)
+    leaders = top(products, [f"-{measure}", *PRODUCT_ENTRY], ranking_length(limit))
+    return leaders.selectExpr(f"'{measure}' AS sort_by", "rank", *products.columns)
+
+
 def product_summary(sales: DataFrame) -> DataFrame:
     """Product totals, the number of products sold, and the category with the most revenue or else a dash."""
-    sums = {name: f"sum({name})" for name in ("revenue", "profit", "quantity")}
+    sums = {"revenue": total("revenue"), "profit": total("profit"), "quantity": "sum(quantity)"}
     products = aggregate(sales, ["category", "product_id"], **sums)
-    # A cleaned line always has a category, so the rollup's row without one is the grand total.
-    levels = products.rollup("category").agg(
-        *(F.sum(name).alias(name) for name in sums), F.countDistinct("product_id").alias("products")
+    # A cleaned line always has a category, so the row without one is the grand total.
+    levels = aggregate(
+        products.withColumn("category", F.expr("explode(array(category, NULL))")),
+        ["category"],
+        **sums,
+        products="count(DISTINCT if(category IS NULL, product_id, NULL))",
     )
     overall = "coalesce(max({}) FILTER (WHERE category IS NULL), 0)".format
     best = "min_by(category, struct(-revenue, category)) FILTER (WHERE category IS NOT NULL)"
@@ -163,10 +199,8 @@ def product_summary(sales: DataFrame) -> DataFrame:
 
 def top_customers(sales: DataFrame, limit: int = DEFAULT_RANKING_LENGTH) -> DataFrame:
     """The customers with the most revenue. One who bought under two names or segments has two entries."""
-    leaders = top(totals(sales, *CUSTOMER_ENTRY), ["-revenue", *CUSTOMER_ENTRY], _ranking_length(limit))
-    return leaders.selectExpr(
-        "rank", *CUSTOMER_ENTRY, "revenue", "profit", "orders", "revenue_per_order AS average_order_value"
-    )
+    leaders = top(totals(sales, *CUSTOMER_ENTRY), ["-revenue", *CUSTOMER_ENTRY], ranking_length(limit))
+    return leaders.selectExpr("rank", *CUSTOMER_ENTRY, "revenue", "profit", "orders", _AVERAGE_ORDER)
 
 
 def customer_summary(sales: DataFrame) -> DataFrame:
@@ -175,8 +209,8 @@ def customer_summary(sales: DataFrame) -> DataFrame:
         totals(sales, "customer_id"),
         [],
         total_customers="count(*)",
-        average_revenue_per_customer=f"coalesce({ratio('sum(revenue)', 'count(*)')}, 0)",
-        average_order_value="coalesce(avg(double(revenue) / orders), 0)",
+        average_revenue_per_customer=f"coalesce({ratio(total('revenue'), 'count(*)')}, 0)",
+        average_order_value="coalesce(avg(revenue / orders), 0)",
         returning_customer_rate=f"coalesce({percent('count_if(orders > 1)', 'count(*)')}, 0)",
     )
 
@@ -188,8 +222,8 @@ def discount_bands(sales: DataFrame) -> DataFrame:
     bands = totals(
         banded,
         "discount_band",
-        average_discount="double(sum(discount)) / count(*)",
-        discount_amount="sum(discount_amount)",
+        average_discount=f"sum({ten_thousandths('discount')}) / (1e4 * count(*))",
+        discount_amount=total("discount_amount"),
     )
     records = bands.select("discount_band", "transactions", "average_discount", "discount_amount", "revenue", "profit")
     return records.orderBy(F.desc("discount_amount"), "discount_band")
@@ -198,7 +232,7 @@ def discount_bands(sales: DataFrame) -> DataFrame:
 def category_margins(sales: DataFrame) -> DataFrame:
     """The mean, lowest and highest line margin of each category; the best mean first."""
     extremes = {"minimum_profit_margin": "min(profit_margin)", "maximum_profit_margin": "max(profit_margin)"}
-    records = totals(sales, "category", **extremes).select("category", "average_profit_margin", *extremes, "profit")
+    records = totals(sales, "category", **extremes).selectExpr("category", _AVERAGE_MARGIN, *extremes, "profit")
     return records.orderBy(F.desc("average_profit_margin"), "category")
 
 
@@ -207,7 +241,8 @@ def recent_transactions(sales: DataFrame, limit: int = 12) -> DataFrame:
     return sales.select(*RECENT_COLUMNS).orderBy(*sort_keys(RECENT_ORDER)).limit(limit)
 
 
-def _ranking_length(limit: int) -> int:
+def ranking_length(limit: int) -> int:
+    """`limit`, if a ranking may be that long; otherwise it is refused."""
     if type(limit) is not int or not 1 <= limit <= LONGEST_RANKING:
         raise ValueError(f"A ranking has 1 to {LONGEST_RANKING} entries, not {limit!r}")
     return limit

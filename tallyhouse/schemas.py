@@ -10,13 +10,6 @@ WHOLE = T.IntegerType()
 NUMBER = T.DoubleType()
 FLAG = T.BooleanType()
 
-# Exact types of cleaned values. MONEY holds the largest price times the largest quantity.
-AMOUNT = T.DecimalType(17, 4)
-FRACTION = T.DecimalType(5, 4)
-COST = T.DecimalType(16, 2)
-MONEY = T.DecimalType(26, 2)
-PERCENTAGE = T.DecimalType(8, 2)
-
 
 def layout(**columns: T.DataType) -> T.StructType:
     """A schema of nullable columns, in the order given."""
@@ -49,19 +42,11 @@ RAW_SALES = layout(
 RAW_COLUMNS = tuple(RAW_SALES.names)
 
 CLEANED_SALES = layout(
-    **{field.name: field.dataType for field in RAW_SALES}
-    | {
-        "order_date": T.DateType(),
-        "unit_price": AMOUNT,
-        "discount": FRACTION,
-        "revenue": MONEY,
-        "cost": COST,
-        "profit": MONEY,
-    },
+    **{field.name: field.dataType for field in RAW_SALES} | {"order_date": T.DateType()},
     revenue_is_valid=FLAG,
     cost_is_valid=FLAG,
-    discount_amount=MONEY,
-    profit_margin=PERCENTAGE,
+    discount_amount=NUMBER,
+    profit_margin=NUMBER,
     year=WHOLE,
     month=WHOLE,
     year_month=TEXT,
@@ -85,8 +70,8 @@ LEDGER = layout(
     unit_price=NUMBER,
     unit_cost=NUMBER,
     discount=NUMBER,
-    revenue=MONEY,
-    profit=MONEY,
+    revenue=NUMBER,
+    profit=NUMBER,
 )
 # The ledger as delivered: all text, and without the two computed amounts.
 LEDGER_CELLS = layout(**dict.fromkeys(LEDGER.names[:-2], TEXT))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,6 +64,7 @@ def listing(spark: SparkSession, folder: str) -> DataFrame:
 
 def fingerprint(spark: SparkSession, path: str) -> tuple:
     """A value that changes whenever a file at or below `path` is added, replaced or taken away."""
+    require(spark, path)
     system, location = _locate(spark, path)
     status = system.getFileStatus(location)
     if status.isFile():
@@ -98,19 +98,13 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} exists already")
 
 
-def create_temporary_folder(spark: SparkSession, parent: str) -> tuple[str, Callable[[], None]]:
-    """Make a folder with a new random name; return its path and a function that removes it.
+def create_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a folder with a new random name that goes when the application ends, and return its path.
 
-    If that function is not called, the folder goes when the application ends. Folders made
-    here are the only thing that the library ever deletes.
+    Folders made here are the only thing that the library itself deletes.
     """
     path = f"{parent.rstrip('/')}/tallyhouse-{uuid.uuid4().hex}"
     system, made_here = _locate(spark, path)
     system.mkdirs(made_here)
     system.deleteOnExit(made_here)
-
-    def remove() -> None:
-        system.delete(made_here, True)
-        system.cancelDeleteOnExit(made_here)
-
-    return path, remove
+    return path

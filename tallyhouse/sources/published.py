@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.numbers import is_finite
 from tallyhouse.schemas import TEXT, layout
-from tallyhouse.sources import files
+from tallyhouse.sources import files, parquet
 
 # Escaping can triple a value's length, and file systems allow 255 bytes for a name.
 _LONGEST_FOLDER_VALUE = 72
@@ -36,9 +36,9 @@ def write_folders(frame: DataFrame, output: str, by: Sequence[str]) -> int:
     """
     in_full = {f"{name}_in_full": F.when(~_fits_folder(F.col(name)), F.col(name)) for name in by}
     filed = frame.withColumns({**in_full, **{name: _folder_value(F.col(name)) for name in by}})
-    writer = filed.hint("rebalance", *by).write.option("partitionOverwriteMode", "static")
+    writer = parquet.writer(filed.hint("rebalance", *by)).option("partitionOverwriteMode", "static")
     writer.parquet(output, mode="overwrite", partitionBy=list(by))
-    return frame.sparkSession.read.schema(filed.schema).parquet(files.literal(output)).count()
+    return parquet.read(frame.sparkSession, output, filed.schema).count()
 
 
 def read_folders(
@@ -48,9 +48,8 @@ def read_folders(
 
     The schema is given so that a region called '007' does not come back as a number.
     """
-    files.require(spark, path)
     stored = StructType([*schema, *layout(**{f"{name}_in_full": TEXT for name in by})])
-    rows = spark.read.schema(stored).parquet(files.literal(path))
+    rows = parquet.read(spark, path, stored)
     for name, value in only.items():
         rows = rows.where(F.col(name) == _folder_value(F.lit(value)))
     return rows.selectExpr(

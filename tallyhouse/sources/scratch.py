@@ -1,16 +1,12 @@
-"""Intermediate tables in the cluster's shared checkpoint folder.
+"""Intermediate results in the cluster's shared checkpoint folder.
 
-A written table survives the loss of any executor, cuts the lineage of iterative jobs, and gives
-Spark a measured size to choose a join strategy by.
+What is written there survives the loss of any executor and cuts the lineage of iterative jobs.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,58 +14,36 @@ from tallyhouse.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_application_folders: dict[tuple[str, str], str] = {}
-_scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
+_application_folders: dict[str, str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without naming one."""
-    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if named:
-        return named
-    if spark.sparkContext.master.partition("[")[0] != "local":
-        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
-    return spark.sparkContext.getCheckpointDir()
-
+    context = spark.sparkContext
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(named or _local_folder(spark))
+    return named or context.getCheckpointDir()
 
-def application_path(spark: SparkSession, label: str) -> str:
-    """An unused path that lasts until the application ends."""
-    parent = shared_folder(spark)
-    key = (spark.sparkContext.applicationId, parent)
-    if key not in _application_folders:
-        _application_folders[key], _ = files.create_temporary_folder(spark, parent)
-    return _unused_path(_application_folders[key], label)
-
-
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path that lasts until the enclosing `scratch_scope` ends or, without one, the application."""
-    scoped = _scoped_folder.get()
-    return _unused_path(scoped, label) if scoped else application_path(spark, label)
 
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute `frame` now and once, into a checkpoint in the shared folder.
 
-@contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the scratch tables made inside the block when it ends, so that a long run does not pile them up."""
-    folder, remove = files.create_temporary_folder(spark, shared_folder(spark))
-    token = _scoped_folder.set(folder)
-    try:
-        yield
-    finally:
-        _scoped_folder.reset(token)
-        remove()
+    Spark frees a checkpoint that is no longer in use if `spark.cleaner.referenceTracking.cleanCheckpoints` is on.
+    """
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
 
 
-def write_through(frame: DataFrame, path: str) -> DataFrame:
-    """Write a new Parquet table and return it as read from there."""
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(files.literal(path))
-
-
-def materialize(frame: DataFrame, label: str) -> DataFrame:
-    """Compute `frame` once, into a scratch table."""
-    return write_through(frame, scratch_path(frame.sparkSession, label))
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder. What is written there lasts until the application ends."""
+    application = spark.sparkContext.applicationId
+    if application not in _application_folders:
+        _application_folders[application] = files.create_temporary_folder(spark, shared_folder(spark))
+    return f"{_application_folders[application]}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def _unused_path(folder: str, label: str) -> str:
-    return f"{folder}/{label}-{uuid.uuid4().hex[:12]}"
+def _local_folder(spark: SparkSession) -> str:
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    return files.create_temporary_folder(spark, f"file:{tempfile.gettempdir()}")

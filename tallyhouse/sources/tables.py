@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.schemas import FEED, LEDGER_CELLS, RAW_SALES, conform
-from tallyhouse.sources import files
+from tallyhouse.sources import parquet
 from tallyhouse.sources.published import refuse_overlap
 from tallyhouse.sources.scratch import scratch_path
 
@@ -15,15 +15,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet file or folder; fails clearly if it is missing."""
-    files.require(spark, path)
-    return spark.read.parquet(files.literal(path))
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of a data folder."""
-    return read_parquet(spark, table_path(data_dir, name))
+    return parquet.read(spark, table_path(data_dir, name))
 
 
 def raw_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tallyhouse.functions import dates
 from tallyhouse.maintenance.merging import SALES, VERSION, add_to_totals, merge_messages, seed_sales
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ranking import greatest_per_key, least_per_key
-from tallyhouse.operators.totals import aggregate
+from tallyhouse.operators.grouping import aggregate
 from tallyhouse.schemas import ENVELOPE, RAW_COLUMNS
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import DELETED, Store
@@ -42,7 +42,7 @@ _SIGNED_AMOUNTS = ("sign * revenue AS revenue", "sign * profit AS profit", "sign
 def curate_messages(store: Store, batch: DataFrame) -> None:
     """Append each new message to `messages`, cleaned, or to `quarantine`, as delivered and with the reason."""
     new = first_deliveries(store, batch, MESSAGES, QUARANTINE)
-    judged = materialize(assess(new.selectExpr("*", f"struct({', '.join(RAW_COLUMNS)}) AS delivered")), "judged")
+    judged = materialize(assess(new.selectExpr("*", f"struct({', '.join(RAW_COLUMNS)}) AS delivered")))
     store.append(MESSAGES, enrich(judged.where("reason IS NULL").drop("delivered", "reason")))
     store.append(QUARANTINE, judged.where("reason IS NOT NULL").select(*ENVELOPE.names, "delivered.*", "reason"))
 
@@ -76,7 +76,7 @@ def count_hourly_statuses(store: Store, batch: DataFrame) -> None:
 
     Lateness is a property of the message, its delay, so it does not depend on when the job runs.
     """
-    new = materialize(valid_lines(first_deliveries(store, batch, MESSAGES)), "new")
+    new = materialize(valid_lines(first_deliveries(store, batch, MESSAGES)))
     store.append(MESSAGES, new.select("message_id"))
     store.append(LATE, new.where(_is_late()))
     changes = new.where(~_is_late()).select(
@@ -133,7 +133,7 @@ def match_returns(store: Store, batch: DataFrame) -> None:
     new = valid_lines(first_deliveries(store, batch, MESSAGES)).where("order_status IN ('Completed', 'Returned')")
     events = store.append(MESSAGES, new.select("transaction_id", *VERSION, "order_status", "customer_id", "revenue"))
     if resumed:
-        events = materialize(store.read(MESSAGES, matching=events.select("transaction_id").distinct()), "events")
+        events = materialize(store.read(MESSAGES, matching=events.select("transaction_id").distinct()))
 
     key = ["transaction_id"]
     returns = least_per_key(events.where("order_status = 'Returned'"), *key).withColumnRenamed("changed_at", "returned_at")
