@@ -10,7 +10,7 @@ from tallyhouse.functions.dates import year_month
 from tallyhouse.functions.money import total
 from tallyhouse.functions.ratios import percent
 from tallyhouse.operators.grouping import aggregate, subsets
-from tallyhouse.plans.measures import totals_by_each
+from tallyhouse.plans.measures import RETURN_RATE, totals_by_each
 from tallyhouse.schemas import DIMENSIONS
 
 _PLACES = ("region", "state", "city")
@@ -27,7 +27,8 @@ def filter_cube(sales: DataFrame) -> DataFrame:
     """Exact headline figures for every combination of month and the four filters; null means all."""
     axes = ("year_month", *DIMENSIONS)
     cells = totals_by_each(sales, subsets(axes)).where("transactions > 0")
-    return cells.select(*axes, "revenue", "profit", "units_sold", "orders", "customers", "return_rate")
+    figures = ("revenue", "profit", "units_sold", "orders", "customers", f"{RETURN_RATE} AS return_rate")
+    return cells.selectExpr(*axes, *figures)
 
 
 def geography(sales: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import as_decimal, ten_thousandths, total
+from tallyhouse.functions.money import decimal_total, ten_thousandths, total
 from tallyhouse.functions.ratios import percent
 from tallyhouse.operators.clipping import sigma_clip
 from tallyhouse.operators.grouping import aggregate
@@ -36,16 +36,16 @@ def market_leaders(sales: DataFrame, limit: int = 5) -> DataFrame:
 
 def abc_classes(sales: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
     """All products ranked by revenue, and classed by the share of revenue that the products before them hold."""
-    products = materialize(aggregate(sales, ["product_id"], revenue=total("revenue")))
-    revenue = as_decimal("revenue")
-    ranked = running(products, ["-revenue", "product_id"], {"rank": "1", "so_far": revenue})
-    return ranked.withColumn("overall", products.selectExpr(f"sum({revenue})").scalar()).selectExpr(
+    products = materialize(aggregate(sales, ["product_id"], revenue=total("revenue"), exact=decimal_total("revenue")))
+    (overall,) = products.selectExpr("coalesce(sum(exact), 0)").first()
+    ranked = running(products, ["-revenue", "product_id"], {"rank": "1", "so_far": "exact"})
+    return ranked.selectExpr(
         "product_id",
         "rank",
         "revenue",
-        f"{percent('so_far', 'overall')} AS cumulative_share",
-        f"""CASE WHEN 100 * (so_far - {revenue}) < {a_percent} * overall THEN 'A'
-            WHEN 100 * (so_far - {revenue}) < {b_percent} * overall THEN 'B' ELSE 'C' END AS abc_class""",
+        f"{percent('so_far', f'{overall:f}')} AS cumulative_share",
+        f"""CASE WHEN 100 * (so_far - exact) < {a_percent} * {overall:f} THEN 'A'
+            WHEN 100 * (so_far - exact) < {b_percent} * {overall:f} THEN 'B' ELSE 'C' END AS abc_class""",
     )
 
 

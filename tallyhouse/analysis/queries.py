@@ -8,13 +8,13 @@ from tallyhouse.analysis import cubes, customers, estimates, products, trends
 from tallyhouse.curation.ledger import price_ledger
 from tallyhouse.curation.sales import cleaned_sales
 from tallyhouse.plans.filters import NO_FILTER, SalesFilter
-from tallyhouse.sources.store import save_table
-from tallyhouse.sources.tables import ledger_entries
+from tallyhouse.sources.published import write_table
+from tallyhouse.sources.tables import ledger_entries, replaceable_output
 
 
 def sales_cube(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the headline figures for every combination of month and filters as the table `cube`."""
-    return save_table(cubes.filter_cube(cleaned_sales(spark, data_dir)), output, "cube")
+    """Store the headline figures for every combination of month and filters as a table."""
+    return write_table(cubes.filter_cube(cleaned_sales(spark, data_dir)), replaceable_output(spark, data_dir, output))
 
 
 def geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,9 +89,9 @@ def link_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_customer_cube(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store customer sketches as the table `sketches`, and estimate distinct customers at every level from it."""
+    """Store customer sketches as a table, and estimate distinct customers at every level from it."""
     sketches = estimates.customer_sketches(cleaned_sales(spark, data_dir))
-    return estimates.customer_cube(save_table(sketches, output, "sketches"))
+    return estimates.customer_cube(write_table(sketches, replaceable_output(spark, data_dir, output)))
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +105,6 @@ def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_sales_preview(spark: SparkSession, data_dir: str, seed: int = 0, output: str | None = None) -> DataFrame:
-    """Store a weighted sample as the table `sample`, and estimate each group's revenue from it."""
+    """Store a weighted sample as a table, and estimate each group's revenue from it."""
     sample = estimates.preview_sample(cleaned_sales(spark, data_dir), seed=seed)
-    return estimates.preview_totals(save_table(sample, output, "sample"))
+    return estimates.preview_totals(write_table(sample, replaceable_output(spark, data_dir, output)))

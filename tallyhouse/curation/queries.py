@@ -16,7 +16,7 @@ from tallyhouse.curation.sales import (
 )
 from tallyhouse.functions.money import total
 from tallyhouse.operators.grouping import aggregate
-from tallyhouse.sources.store import save_table
+from tallyhouse.sources.published import write_table
 from tallyhouse.sources.tables import ledger_entries, raw_transactions, replaceable_output
 
 
@@ -36,9 +36,9 @@ def dedup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store every dropped line with its reason in the table `quarantine`, and list them."""
+    """Store every dropped line with its reason in a quarantine table, and list them."""
     rejected = audits.rejected_lines(raw_transactions(spark, data_dir))
-    stored = save_table(rejected, output, "quarantine")
+    stored = write_table(rejected, replaceable_output(spark, data_dir, output))
     return stored.select("transaction_id", "order_date", "customer_id", "product_id", "reason")
 
 
@@ -81,7 +81,7 @@ def publish_curated_sales(spark: SparkSession, data_dir: str, output: str | None
     """Publish the cleaned sales by region and category, and sum up each folder as read back."""
     output = replaceable_output(spark, data_dir, output)
     publish_sales(cleaned_sales(spark, data_dir), output)
-    folders = aggregate(
+    return aggregate(
         read_published_sales(spark, output),
         ["region", "category"],
         row_count="count(*)",
@@ -90,7 +90,6 @@ def publish_curated_sales(spark: SparkSession, data_dir: str, output: str | None
         min_date="min(order_date)",
         max_date="max(order_date)",
     )
-    return folders
 
 
 def ledger_folder_report(

@@ -44,8 +44,17 @@ def total(amount: str, clause: str = "") -> str:
     Cents are summed in a coarse and a fine part. Both sums stay exact far beyond what one would,
     so the total does not depend on the order of the rows.
     """
-    coarse = f"rint(({amount}) * {100 / _COARSE_CENTS}D) * {_COARSE_CENTS}D"
-    return f"(sum({coarse}) {clause} + sum({cents(amount)} - {coarse}) {clause}) / 100D"
+    coarse, fine = _parts(amount)
+    return f"(sum({coarse}) {clause} * {_COARSE_CENTS}D + sum({fine}) {clause}) / 100D"
+
+
+def decimal_total(amount: str) -> str:
+    """Like `total`, but as a decimal, for sums that are later subtracted from.
+
+    There, a mistyped amount of many trillions has to go out again without taking the others' cents along.
+    """
+    coarse, fine = (f"CAST(sum({part}) AS decimal(28))" for part in _parts(amount))
+    return f"CAST(({coarse} * {_COARSE_CENTS} + {fine}) * 0.01 AS decimal(38, 2))"
 
 
 def line_amount(quantity: str, unit_price: str, share: str) -> str:
@@ -71,9 +80,6 @@ def line_margin(revenue: str, cost: str) -> str:
     return f"coalesce((10000 - {cost_share}) / 100D, 0D)"
 
 
-def as_decimal(amount: str) -> str:
-    """A two-place amount as a decimal, for totals that are later subtracted from.
-
-    There, a mistyped amount of any size has to go out again without taking the others' cents along.
-    """
-    return f"CAST({amount} AS decimal(36, 2))"
+def _parts(amount: str) -> tuple[str, str]:
+    coarse = f"rint(({amount}) * {100 / _COARSE_CENTS}D)"
+    return coarse, f"{cents(amount)} - {coarse} * {_COARSE_CENTS}D"

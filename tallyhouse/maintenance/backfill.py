@@ -6,7 +6,8 @@ import re
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.curation.cleaning import chosen_lines, claims, settle, valid_lines
+from tallyhouse.curation.cleaning import valid_lines
+from tallyhouse.curation.duplicates import deduplicate
 from tallyhouse.curation.rules import Rules
 from tallyhouse.schemas import RAW_SALES, conform
 from tallyhouse.sources.store import Store
@@ -26,12 +27,14 @@ def rebuild_months(store: Store, raw: DataFrame, first_month: str, last_month: s
     """Replace the months from `first_month` to `last_month` (yyyy-MM) with what `rules` make of the raw lines.
 
     All months of the range change in one commit, also those left without sales, so a stopped
-    backfill is simply run again. Repeats are resolved over all raw lines, because the line that
-    wins an id may lie in another month; only the winners inside the range are then cleaned.
+    backfill is simply run again. The line that wins an id may lie in another month. Between
+    months the date alone decides, so nothing but id and date is read of the lines outside the range.
     """
     if not (_MONTH.fullmatch(first_month) and _MONTH.fullmatch(last_month) and first_month <= last_month):
         raise ValueError(f"{first_month!r} to {last_month!r} is not a range of months of the form yyyy-MM")
-    in_range = f"BETWEEN '{first_month}' AND '{last_month}'"
-    lines = chosen_lines(settle(claims(conform(raw, RAW_SALES)))).where(f"left(order_date, 7) {in_range}")
-    store.replace_where(MONTHLY_SALES, valid_lines(lines, rules), f"year_month {in_range}")
+    raw, in_range = conform(raw, RAW_SALES), f"order_date BETWEEN '{first_month}-01' AND '{last_month}-31'"
+    rivals = raw.where(f"({in_range}) IS NOT TRUE").select("transaction_id", "order_date")
+    winners = deduplicate(raw.where(in_range).unionByName(rivals, allowMissingColumns=True)).where(in_range)
+    months = f"year_month BETWEEN '{first_month}' AND '{last_month}'"
+    store.replace_where(MONTHLY_SALES, valid_lines(winners, rules), months)
     store.commit()

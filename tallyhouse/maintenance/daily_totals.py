@@ -3,46 +3,41 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.curation.cleaning import valid_lines
 from tallyhouse.curation.rules import STANDARD_RULES, Rules
-from tallyhouse.maintenance.merging import add_to_totals, merge_messages, seed_sales
-from tallyhouse.sources.scratch import scratch_scope
+from tallyhouse.maintenance.merging import Merge, merge_messages, seed_sales
+from tallyhouse.maintenance.totals import AMOUNT_CHANGES, add_to_totals
+from tallyhouse.operators.grouping import aggregate
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import Store
 
 DAILY_TOTALS = "daily_totals"
 
 _GROUP = ["order_date", "region", "category"]
+# What has to be known of a line to take it out of the totals again.
+_LINE = (*_GROUP, "revenue", "profit", "quantity")
 
 
 def build(store: Store, sales: DataFrame) -> None:
-    """Start a store with the totals of cleaned sales, and with what is needed of each line to take it out again."""
+    """Start a store with the totals of cleaned sales."""
     if DAILY_TOTALS in store:
         raise ValueError(f"{store.path} already holds daily totals")
-    lines = seed_sales(store, sales.select("transaction_id", *_GROUP, "revenue", "profit", "quantity"))
-    _add(store, lines.withColumn("sign", F.lit(1)))
+    seeded = seed_sales(store, sales.select("transaction_id", *_LINE))
+    add_to_totals(store, DAILY_TOTALS, _changes(seeded), _GROUP, size="transactions")
     store.commit()
 
 
 def refresh(store: Store, feed: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Apply the feed to the groups that it touches, and return all totals with this run's `revenue_change`."""
-    before = store.read(DAILY_TOTALS).selectExpr(*_GROUP, "revenue AS revenue_before")
-    with scratch_scope(store.spark):
-        _add(store, merge_messages(store, valid_lines(feed, rules)).signed())
+    changes = materialize(_changes(merge_messages(store, valid_lines(feed, rules), recall=_LINE)))
+    add_to_totals(store, DAILY_TOTALS, changes, _GROUP, size="transactions")
     store.commit()
-    after = store.read(DAILY_TOTALS)
-    return after.join(before, _GROUP, "left").selectExpr(
-        *after.columns, "revenue - coalesce(revenue_before, 0) AS revenue_change"
-    )
+    moves = changes.selectExpr(*_GROUP, "revenue AS revenue_change")
+    return store.read(DAILY_TOTALS).join(moves, _GROUP, "left").fillna({"revenue_change": 0})
 
 
-def _add(store: Store, signed: DataFrame) -> None:
-    changes = signed.selectExpr(
-        *_GROUP,
-        "sign AS transactions",
-        "sign * revenue AS revenue",
-        "sign * profit AS profit",
-        "sign * quantity AS units_sold",
+def _changes(merge: Merge) -> DataFrame:
+    return aggregate(
+        merge.signed(), _GROUP, transactions="sum(sign)", **AMOUNT_CHANGES, units_sold="sum(sign * quantity)"
     )
-    add_to_totals(store, DAILY_TOTALS, changes, _GROUP, size="transactions")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.curation.cleaning import valid_lines
 from tallyhouse.curation.rules import STANDARD_RULES, Rules
 from tallyhouse.operators.running import running
-from tallyhouse.sources.scratch import materialize, scratch_scope
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import Store
 
 HISTORY = "history"
@@ -24,21 +24,16 @@ def record_versions(store: Store, feed: DataFrame, rules: Rules = STANDARD_RULES
     The transactions that they concern are numbered afresh, so a late message falls into place
     between stored versions. All other transactions are left as they are.
     """
-    with scratch_scope(store.spark):
-        messages = valid_lines(feed, rules).selectExpr("transaction_id", "message_id", "changed_at AS valid_from", *_VALUES)
-        if HISTORY in store:
-            messages = materialize(messages)
-            stored = store.read(HISTORY, matching=messages.select("transaction_id").distinct())
-            messages = messages.union(stored.select(*messages.columns))
-        versions = running(
-            messages.distinct(),
-            ["valid_from", "message_id"],
-            {"version": F.lit(1)},
-            by=["transaction_id"],
-            following={"valid_to": "valid_from"},
-        )
-        periods = ("int(version) AS version", "message_id", "valid_from", "valid_to", "valid_to IS NULL AS is_current")
-        store.upsert(HISTORY, versions.selectExpr("transaction_id", *periods, *_VALUES), ["message_id"])
+    messages = valid_lines(feed, rules).selectExpr("transaction_id", "message_id", "changed_at AS valid_from", *_VALUES)
+    messages = materialize(messages.distinct())
+    if HISTORY in store:
+        stored = store.read(HISTORY, matching=messages.select("transaction_id"))
+        messages = materialize(messages.union(stored.select(*messages.columns)).distinct())
+    versions = running(
+        messages, ["valid_from", "message_id"], {"version": "1"}, ["transaction_id"], {"valid_to": "valid_from"}
+    )
+    periods = ("int(version) AS version", "message_id", "valid_from", "valid_to", "valid_to IS NULL AS is_current")
+    store.upsert(HISTORY, versions.selectExpr("transaction_id", *periods, *_VALUES), ["message_id"])
     store.commit()
 
 

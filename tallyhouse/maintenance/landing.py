@@ -1,7 +1,7 @@
 """Loading the CSV exports that are new in a landing folder.
 
 The store holds three tables that change in one commit: `files`, the record of what was loaded;
-`claims`, the raw line that holds each id so far, valid or not; and `sales`, the cleaned lines.
+`winners`, the raw line that holds each id so far, valid or not; and `sales`, the cleaned lines.
 Whatever the order in which files arrive, `sales` ends up as if all had been cleaned together.
 Files are taken to be complete when they appear, and not to change afterwards.
 """
@@ -14,19 +14,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.curation.cleaning import assess, chosen_lines, claims, enrich, settle
+from tallyhouse.curation.cleaning import assess, enrich
+from tallyhouse.curation.duplicates import as_candidates, pick_winners, winning_lines
 from tallyhouse.curation.rules import STANDARD_RULES, Rules
+from tallyhouse.functions.money import total
 from tallyhouse.operators.grouping import aggregate
 from tallyhouse.schemas import CLEANED_SALES
 from tallyhouse.sources import files
 from tallyhouse.sources.csv_files import read_sales_files
-from tallyhouse.sources.scratch import materialize, scratch_scope
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import DELETED, Store
 
 log = logging.getLogger(__name__)
 
 FILES = "files"
-CLAIMS = "claims"
+WINNERS = "winners"
 SALES = "sales"
 
 
@@ -41,10 +43,9 @@ def load_new_files(store: Store, folder: str, rules: Rules = STANDARD_RULES, fil
     names = sorted(row.file_name for row in landed.collect())
     for start in range(0, len(names), files_per_commit):
         step = names[start : start + files_per_commit]
-        with scratch_scope(spark):
-            lines = materialize(_named(read_sales_files(spark, [root + name for name in step]), root))
-            _record_files(store, lines, step)
-            _merge_lines(store, lines, rules)
+        lines = materialize(_named(read_sales_files(spark, [root + name for name in step]), root))
+        _record_files(store, lines, step)
+        _merge_lines(store, lines, rules)
         store.commit()
     log.info("Loaded %d new files from %s", len(names), folder)
     return len(names)
@@ -55,7 +56,7 @@ def file_report(store: Store) -> DataFrame:
 
     A line found alike in several files belongs to the first of them by name.
     """
-    kept = aggregate(store.read(SALES), ["file_name"], kept_rows="count(*)", revenue="sum(revenue)")
+    kept = aggregate(store.read(SALES), ["file_name"], kept_rows="count(*)", revenue=total("revenue"))
     return store.read(FILES).join(kept, "file_name", "left").fillna(0)
 
 
@@ -72,10 +73,10 @@ def _record_files(store: Store, lines: DataFrame, names: list[str]) -> None:
 
 def _merge_lines(store: Store, lines: DataFrame, rules: Rules) -> None:
     # A line without an id can never become valid, so it need not be remembered.
-    competing = claims(lines.where("transaction_id IS NOT NULL"))
-    if CLAIMS in store:
-        competing = competing.unionByName(store.read(CLAIMS, matching=competing.select("raw_id").distinct()))
-    winners = chosen_lines(store.upsert(CLAIMS, settle(competing), ["raw_id"]))
+    competing = as_candidates(lines.where("transaction_id IS NOT NULL"))
+    if WINNERS in store:
+        competing = competing.unionByName(store.read(WINNERS, matching=competing.select("raw_id")))
+    winners = winning_lines(store.upsert(WINNERS, pick_winners(competing), ["raw_id"]))
     cleaned = enrich(assess(winners.withColumn("raw_id", F.col("transaction_id")), rules))
     cleaned = cleaned.selectExpr("raw_id", *CLEANED_SALES.names, "file_name", f"reason IS NOT NULL AS {DELETED}")
     store.upsert(SALES, cleaned, ["raw_id"])

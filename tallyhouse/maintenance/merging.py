@@ -1,4 +1,4 @@
-"""Applying the feed's new and corrected transactions to stored sales, and to totals built on them."""
+"""Applying the feed's new and corrected transactions to stored sales."""
 
 from __future__ import annotations
 
@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.curation.cleaning import valid_lines
 from tallyhouse.curation.rules import STANDARD_RULES, Rules
+from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.operators.ranking import greatest_per_key
-from tallyhouse.operators.grouping import aggregate
-from tallyhouse.sources.scratch import materialize, scratch_scope
-from tallyhouse.sources.store import DELETED, Store
+from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.store import Store
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +31,8 @@ class Merge(NamedTuple):
 
     def signed(self) -> DataFrame:
         """Both kinds of lines, with the `sign` by which they change any total."""
-        return self.added.withColumn("sign", F.lit(1)).unionByName(self.displaced.withColumn("sign", F.lit(-1)))
+        columns = self.displaced.columns
+        return self.added.selectExpr(*columns, "1 AS sign").union(self.displaced.selectExpr(*columns, "-1 AS sign"))
 
 
 class MergeCounts(NamedTuple):
@@ -41,58 +42,50 @@ class MergeCounts(NamedTuple):
     updated: int
 
 
-def seed_sales(store: Store, sales: DataFrame) -> DataFrame:
+def seed_sales(store: Store, sales: DataFrame) -> Merge:
     """Make cleaned lines, or some of their columns, the table that messages are merged into."""
-    return store.replace(SALES, sales.selectExpr("*", "timestamp(NULL) AS changed_at", "bigint(NULL) AS message_id"))
+    return _fill(store, sales.selectExpr("*", "timestamp(NULL) AS changed_at", "bigint(NULL) AS message_id"))
 
 
 def merge_feed(store: Store, feed: DataFrame, rules: Rules = STANDARD_RULES) -> MergeCounts:
     """Upsert the feed into the stored sales and commit. Merging the same messages again changes nothing."""
-    with scratch_scope(store.spark):
-        merge = merge_messages(store, valid_lines(feed, rules))
-        changed, updated = aggregate(
-            merge.signed(), [], changed="count_if(sign > 0)", updated="count(DISTINCT if(sign < 0, transaction_id, NULL))"
-        ).first()
+    lines = merge_messages(store, valid_lines(feed, rules)).signed()
+    changed, updated = lines.selectExpr(
+        "count_if(sign > 0)", "count(DISTINCT if(sign < 0, transaction_id, NULL))"
+    ).first()
     store.commit()
     counts = MergeCounts(changed - updated, updated)
     log.info("Merged the feed: %d ids inserted, %d updated", *counts)
     return counts
 
 
-def merge_messages(store: Store, messages: DataFrame) -> Merge:
+def merge_messages(store: Store, messages: DataFrame, recall: Sequence[str] = ()) -> Merge:
     """Let each transaction's newest valid message replace all its stored lines, unless those are newer still.
 
-    The stored table is scanned once, for the ids in the messages, and none of it is rewritten. A store
-    that was not seeded takes the columns of the messages.
+    The stored table is scanned once, for the ids in the messages, and none of it is rewritten. Of the
+    displaced lines only the id and the columns `recall` are read. A store that was not seeded takes
+    the columns of the messages.
     """
     columns = store.columns(SALES) if SALES in store else messages.columns
     payload = [name for name in columns if name not in VERSION]
     versions = messages.withColumn("id_may_repeat", F.lit(False)).selectExpr(*VERSION, *payload)
     newest = greatest_per_key(versions, "transaction_id")
     if SALES not in store:
-        added = store.replace(SALES, newest)
-        return Merge(added, added.where("false"))
+        return _fill(store, newest)
+
     newest = materialize(newest)
-    stored = materialize(store.read(SALES, matching=newest.select("transaction_id")))
+    stored = store.read(SALES, matching=newest.select("transaction_id"))
+    stored = materialize(stored.selectExpr("transaction_id", *VERSION, *recall))
+    rivals = broadcast_if_small(stored.where("message_id IS NOT NULL").drop(*recall))
     outdated = F.expr(
         """new.transaction_id = old.transaction_id
         AND (new.changed_at, new.message_id) <= (old.changed_at, old.message_id)"""
     )
-    added = store.upsert(SALES, newest.alias("new").join(stored.alias("old"), outdated, "left_anti"), ["transaction_id"])
-    return Merge(added, stored.join(added, "transaction_id", "left_semi"))
-
+    news = newest.alias("new").join(rivals.alias("old"), outdated, "left_anti")
+    added = store.upsert(SALES, news, ["transaction_id"])
+    return Merge(added, stored.drop(*VERSION).join(added, "transaction_id", "left_semi"))
 
-def add_to_totals(
-    store: Store, table: str, changes: DataFrame, key: Sequence[str], size: str, greatest: Sequence[str] = ()
-) -> DataFrame:
-    """Add `changes` to stored totals, writing only the groups that they touch, and return those groups.
 
-    Every column outside the key is summed, but for those of which the `greatest` value is kept. A
-    group whose column `size` falls to 0 leaves the table.
-    """
-    combined = {name: f"{'max' if name in greatest else 'sum'}({name})" for name in changes.columns if name not in key}
-    groups = aggregate(changes, key, **combined)
-    if table in store:
-        groups = materialize(groups)
-        groups = aggregate(groups.unionByName(store.read(table, matching=groups.select(*key))), key, **combined)
-    return store.upsert(table, groups.withColumn(DELETED, F.col(size) == 0), key)
+def _fill(store: Store, lines: DataFrame) -> Merge:
+    added = store.replace(SALES, lines)
+    return Merge(added, added.where("false"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.curation.rules import STANDARD_RULES, Rules
 from tallyhouse.curation.sales import cleaned_sales, sales_records
+from tallyhouse.functions.money import total
 from tallyhouse.functions.numbers import as_doubles
 from tallyhouse.maintenance import backfill, daily_totals, history, merging
 from tallyhouse.operators.grouping import aggregate
@@ -53,7 +54,8 @@ def backfill_months(
         backfill.store_by_month(store, cleaned_sales(spark, data_dir))
     before = aggregate(store.read(backfill.MONTHLY_SALES), ["year_month"], rows_before="count(*)")
     backfill.rebuild_months(store, raw_transactions(spark, data_dir), first_month, last_month, rules)
-    after = aggregate(store.read(backfill.MONTHLY_SALES), ["year_month"], row_count="count(*)", revenue="sum(revenue)")
+    rebuilt = store.read(backfill.MONTHLY_SALES)
+    after = aggregate(rebuilt, ["year_month"], row_count="count(*)", revenue=total("revenue"))
     months = after.join(before, "year_month", "left")
     return months.selectExpr(*after.columns, "row_count - coalesce(rows_before, 0) AS rows_added")
 

@@ -11,6 +11,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Row
 
+from tallyhouse.functions.money import total
 from tallyhouse.functions.ratios import ratio
 from tallyhouse.operators.grouping import aggregate
 
@@ -27,7 +28,7 @@ _SEASON_PRIOR_LINES = 2000
 def forecast_revenue(sales: DataFrame, cutoff: date) -> DataFrame:
     """For the 28 days from `cutoff`: the forecast, the mean of the 28 days before as a baseline, and the outcome."""
     lines = sales.where(f"order_date < DATE'{cutoff + timedelta(days=HORIZON_DAYS)}'")
-    days = aggregate(lines, ["category", "order_date"], revenue="sum(revenue)", lines="count(*)")
+    days = aggregate(lines, ["category", "order_date"], revenue=total("revenue"), lines="count(*)")
     days = days.selectExpr("*", f"datediff(order_date, DATE'{cutoff}') AS day")
 
     def summed(amount: str, condition: str) -> str:
@@ -36,7 +37,7 @@ def forecast_revenue(sales: DataFrame, cutoff: date) -> DataFrame:
     categories = aggregate(
         days.where("day < 0"),
         ["category"],
-        recent=summed("revenue", f"day >= -{HORIZON_DAYS}"),
+        recent=total(f"if(day >= -{HORIZON_DAYS}, revenue, 0D)"),
         weight=f"sum(double(revenue) * pow(2, day / {SHARE_HALF_LIFE_DAYS}))",
         year_ago_before=summed("lines", f"day + {_YEAR} BETWEEN -{HORIZON_DAYS} AND -1"),
         year_ago_ahead=summed("lines", f"day + {_YEAR} BETWEEN 0 AND {HORIZON_DAYS - 1}"),

@@ -14,8 +14,9 @@ from tallyhouse.analysis.customers import activity
 from tallyhouse.curation.sales import cleaned_sales
 from tallyhouse.functions.dates import date_argument
 from tallyhouse.models import classifier, clusters, discounts, forecast, recommendations, repeat_purchase, returns
+from tallyhouse.sources.published import write_table
 from tallyhouse.sources.scratch import materialize, scratch_path
-from tallyhouse.sources.store import save_table
+from tallyhouse.sources.tables import replaceable_output
 
 log = logging.getLogger(__name__)
 
@@ -67,11 +68,11 @@ def customer_clusters(spark: SparkSession, data_dir: str, seed: int = 0, output:
 def product_recommendations(
     spark: SparkSession, data_dir: str, cutoff: date | str = "2025-10-01", output: str | None = None
 ) -> DataFrame:
-    """Store ten new products for each customer known before `cutoff` as the table `recommendations`."""
+    """Store ten new products for each customer known before `cutoff` as a table."""
     earlier, later = _split(cleaned_sales(spark, data_dir), cutoff)
     bought = materialize(recommendations.purchases(earlier))
     offers = materialize(recommendations.candidates(bought))
-    lists = save_table(recommendations.recommend(offers), output, "recommendations")
+    lists = write_table(recommendations.recommend(offers), replaceable_output(spark, data_dir, output))
     best_sellers = recommendations.recommend(offers, by="popularity")
     log.info("Hit rates: %s", recommendations.hit_rates(bought, later, model=lists, baseline=best_sellers).asDict())
     return lists

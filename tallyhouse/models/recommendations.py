@@ -16,10 +16,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.grouping import aggregate
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ranking import top
 from tallyhouse.operators.running import running
-from tallyhouse.operators.grouping import aggregate
+from tallyhouse.sources.scratch import materialize
 
 LIST_LENGTH = 10
 # Purchases that a customer makes out of loyalty to its favourite shelf, for each other purchase.
@@ -40,7 +41,7 @@ def candidates(bought: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     """The new products that can make a customer's list, with a personal `score` and their overall `popularity`."""
     listed = bought.selectExpr(*_PURCHASE, f"explode(array(shelf, {_OVERALL})) AS shelf")
     products = aggregate(listed, ["shelf", "product_id"], buyers="count(*)")
-    rankings = running(products, ["-buyers", "product_id"], {"place": F.lit(1)}, by=["shelf"])
+    rankings = running(materialize(products), ["-buyers", "product_id"], {"place": "1"}, by=["shelf"])
 
     searches = _favourites(bought).selectExpr(
         "customer_id",

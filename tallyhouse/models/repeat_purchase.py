@@ -8,7 +8,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from tallyhouse.models import classifier
-from tallyhouse.operators.totals import aggregate, orders_where
+from tallyhouse.operators.grouping import aggregate
+from tallyhouse.plans.measures import orders_where
 
 QUARTER_DAYS = 92
 

@@ -31,6 +31,11 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
+def key_set(keys: DataFrame) -> DataFrame:
+    """Stored or checkpointed keys, ready for a semi or anti join: broadcast if they fit, else without repeats."""
+    return F.broadcast(keys) if fits_broadcast(keys) else keys.distinct()
+
+
 def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join that does not send all rows of a key to one task.
 

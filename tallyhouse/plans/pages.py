@@ -160,7 +160,8 @@ def _flatten(sections: Mapping[str, Section]) -> DataFrame:
     # The sort keys of other sections are null, so one window numbers all sections.
     records = union_by_name(parts)
     position = F.row_number().over(Window.partitionBy("section").orderBy(*sort_keys(order)))
-    cells = records.select("section", position.alias("position"), F.expr("inline(arrays_zip(field, text, number))"))
+    numbered = records.withColumn("position", position)
+    cells = numbered.selectExpr("section", "position", "inline(arrays_zip(field, text, number))")
     return cells.selectExpr("section", "position", "field", "text AS text_value", "round(number, 2) AS number_value")
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import as_decimal, total
+from tallyhouse.functions.money import decimal_total
 from tallyhouse.functions.text import empty_to_null, search_term
 from tallyhouse.operators.grouping import aggregate
 from tallyhouse.operators.joins import lookup_join
@@ -86,7 +86,7 @@ def _running_totals(sales: DataFrame, wanted: DataFrame) -> DataFrame:
         [*DIMENSIONS, "day"],
         wanted="bool_or(wanted)",
         **{name: f"sum({name})" for name in _COUNTS},
-        **{name: as_decimal(total(name)) for name in _AMOUNTS},
+        **{name: decimal_total(name) for name in _AMOUNTS},
     )
     so_far = Window.partitionBy(*DIMENSIONS).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = calendar.withColumns({name: F.sum(name).over(so_far) for name in (*_COUNTS, *_AMOUNTS)})

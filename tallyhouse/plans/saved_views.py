@@ -10,13 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import total
 from tallyhouse.functions.text import search_term
+from tallyhouse.operators.grouping import aggregate
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ranking import top
-from tallyhouse.operators.totals import aggregate, combine_subtotals, subtotals
 from tallyhouse.plans import views
 from tallyhouse.plans.filters import ANY_VALUE
+from tallyhouse.plans.measures import combine_subtotals, subtotals
 from tallyhouse.schemas import DIMENSIONS
+from tallyhouse.sources.scratch import materialize
 
 _LISTS = dict(zip(DIMENSIONS, ("regions", "categories", "customer_segments", "sales_channels")))
 
@@ -32,7 +35,7 @@ def view_totals(sales: DataFrame, saved: DataFrame) -> DataFrame:
     Null and empty entries are ignored, and a list without others passes every line. A view that
     matches nothing keeps its row.
     """
-    matched = _with_views(subtotals(sales, *DIMENSIONS, "order_date"), saved)
+    matched = _with_views(materialize(subtotals(sales, *DIMENSIONS, "order_date")), saved)
     return combine_subtotals(matched.unionByName(saved.select("view_id"), allowMissingColumns=True), "view_id")
 
 
@@ -46,8 +49,8 @@ def view_top_products(sales: DataFrame, saved: DataFrame) -> DataFrame:
     products = aggregate(
         _with_views(lines, accepted, "sort_by", "row_limit"),
         ["view_id", "sort_by", "row_limit", *views.PRODUCT_ENTRY],
-        revenue="sum(revenue)",
-        profit="sum(profit)",
+        revenue=total("revenue"),
+        profit=total("profit"),
         units_sold="sum(quantity)",
     )
     score = F.expr("CASE sort_by WHEN 'profit' THEN profit WHEN 'units_sold' THEN units_sold ELSE revenue END")

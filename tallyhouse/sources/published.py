@@ -1,4 +1,4 @@
-"""Outputs for other systems to read: Parquet in folders by column value, and JSON records.
+"""Outputs for other systems to read: Parquet, whole or in folders by column value, and JSON records.
 
 Each write replaces the whole output through Spark's overwrite mode, so running a job again, also
 after it stopped halfway, leaves exactly one copy of the current data.
@@ -28,6 +28,12 @@ def refuse_overlap(spark: SparkSession, source: str, output: str) -> None:
         raise ValueError(f"The output {output} must lie apart from the source {source}")
 
 
+def write_table(rows: DataFrame, output: str) -> DataFrame:
+    """Publish a result as one Parquet folder and return it as read from there."""
+    parquet.writer(rows).parquet(output, mode="overwrite")
+    return parquet.read(rows.sparkSession, output, rows.schema)
+
+
 def write_folders(frame: DataFrame, output: str, by: Sequence[str]) -> int:
     """Publish Parquet in folders by text columns and return the number of rows that arrived there.
 

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.sources import files
+from tallyhouse.operators.joins import key_set
+from tallyhouse.sources import files, parquet
 from tallyhouse.sources.scratch import scratch_path
 
 MAX_FOLDERS = 6
@@ -115,11 +116,11 @@ class Store:
         if partition_by:
             rows = rows.hint("rebalance", *partition_by)
         path = f"{name}/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.path}/{path}", partitionBy=partition_by)
+        parquet.writer(rows).parquet(f"{self.path}/{path}", partitionBy=partition_by)
         return {"path": path, "bytes": files.size(self.spark, f"{self.path}/{path}")}
 
     def _open(self, name: str, folder: dict) -> DataFrame:
-        return self.spark.read.schema(self._schema(name)).parquet(files.literal(f"{self.path}/{folder['path']}"))
+        return parquet.read(self.spark, f"{self.path}/{folder['path']}", self._schema(name))
 
     def _visible(self, name: str, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*self.columns(name))
@@ -127,11 +128,12 @@ class Store:
     def _combine(self, name: str, folders: list[dict], matching: DataFrame | None = None) -> DataFrame:
         parts = [self._open(name, folder) for folder in folders]
         if matching is not None:
-            parts = [part.join(matching, matching.columns, "left_semi") for part in parts]
+            keys = key_set(matching)
+            parts = [part.join(keys, keys.columns, "left_semi") for part in parts]
         rows = parts[0]
         for folder, part in zip(folders[1:], parts[1:]):
             if key := folder["replaces"].get("key"):
-                rows = rows.join(part.select(*key), key, "left_anti")
+                rows = rows.join(key_set(part.select(*key)), key, "left_anti")
             if condition := folder["replaces"].get("condition"):
                 rows = rows.where(f"({condition}) IS NOT TRUE")
             rows = part.unionByName(rows)
@@ -143,14 +145,6 @@ def open_store(spark: SparkSession, path: str | None) -> Store:
     return Store(spark, path or scratch_path(spark, "store"))
 
 
-def save_table(rows: DataFrame, path: str | None, name: str) -> DataFrame:
-    """Store a result as the new content of one table and return it as read from there."""
-    store = open_store(rows.sparkSession, path)
-    written = store.replace(name, rows)
-    store.commit()
-    return written
-
-
 def _compaction_start(folders: list[dict]) -> int:
     """The first folder that the later ones together outweigh, so that large folders are seldom rewritten.
 

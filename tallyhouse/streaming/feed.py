@@ -15,7 +15,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.schemas import FEED
 from tallyhouse.sources import files
-from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.store import Store
 
 # Applies one micro-batch of raw messages to a store, without committing.
@@ -46,8 +45,7 @@ def start(messages: DataFrame, store: Store, step: Step, interval: str | None =
     def apply_once(batch: DataFrame, number: int) -> None:
         bookmark = f"{stream_id.result()}/{number}"
         if bookmark != store.bookmark:
-            with scratch_scope(store.spark):
-                step(store, batch)
+            step(store, batch)
             store.commit(bookmark)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -61,8 +59,7 @@ def catch_up(source: str, store: Store, step: Step, files_per_batch: int = FILES
     """Apply all messages that the store has not seen yet. Even an empty feed leaves it with its tables."""
     start(read_feed(store.spark, source, files_per_batch), store, step).awaitTermination()
     if store.bookmark is None:
-        with scratch_scope(store.spark):
-            step(store, store.spark.createDataFrame([], FEED))
+        step(store, store.spark.createDataFrame([], FEED))
         store.commit("nothing yet")
     return store
 

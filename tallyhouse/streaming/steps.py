@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.curation.cleaning import assess, enrich, valid_lines
 from tallyhouse.functions import dates
-from tallyhouse.maintenance.merging import SALES, VERSION, add_to_totals, merge_messages, seed_sales
+from tallyhouse.functions.money import decimal_total, total
+from tallyhouse.maintenance.merging import VERSION, Merge, merge_messages, seed_sales
+from tallyhouse.maintenance.totals import AMOUNT_CHANGES, add_to_totals
+from tallyhouse.operators.grouping import aggregate
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ranking import greatest_per_key, least_per_key
-from tallyhouse.operators.grouping import aggregate
 from tallyhouse.schemas import ENVELOPE, RAW_COLUMNS
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import DELETED, Store
@@ -36,8 +38,6 @@ LATE_AFTER_HOURS = 24
 RETURN_WINDOW_DAYS = 30
 CURRENT_VALUES = ("order_date", "customer_id", "product_id", "order_status", "quantity", "revenue", "profit")
 
-_SIGNED_AMOUNTS = ("sign * revenue AS revenue", "sign * profit AS profit", "sign AS orders")
-
 
 def curate_messages(store: Store, batch: DataFrame) -> None:
     """Append each new message to `messages`, cleaned, or to `quarantine`, as delivered and with the reason."""
@@ -52,7 +52,7 @@ def track_current_sales(store: Store, batch: DataFrame) -> None:
     new = valid_lines(first_deliveries(store, batch, MESSAGES)).select("transaction_id", *VERSION, *CURRENT_VALUES)
     versions = store.append(MESSAGES, new).withColumn("versions", F.lit(1))
     if CURRENT in store:
-        versions = versions.unionByName(store.read(CURRENT, matching=versions.select("transaction_id").distinct()))
+        versions = versions.unionByName(store.read(CURRENT, matching=versions.select("transaction_id")))
     newest = greatest_per_key(versions, "transaction_id", F.sum("versions").alias("all_versions"))
     store.upsert(CURRENT, newest.drop("versions").withColumnRenamed("all_versions", "versions"), ["transaction_id"])
 
@@ -61,14 +61,14 @@ def seed_trend(store: Store, sales: DataFrame) -> None:
     """Start the monthly `trend` from loaded sales. Each order of a month is stored as one line, to be taken out again."""
     order = ["transaction_id", "year_month"]
     single = sales.where("NOT id_may_repeat").select(*order, "revenue", "profit")
-    merged = aggregate(sales.where("id_may_repeat"), order, revenue="sum(revenue)", profit="sum(profit)")
-    _add_to_trend(store, seed_sales(store, single.union(merged)).withColumn("sign", F.lit(1)))
+    merged = aggregate(sales.where("id_may_repeat"), order, revenue=total("revenue"), profit=total("profit"))
+    _add_to_trend(store, seed_sales(store, single.union(merged)))
     store.commit()
 
 
 def track_trend(store: Store, batch: DataFrame) -> None:
     """Move the seeded `trend` by what new sales add and corrections change, in whichever month."""
-    _add_to_trend(store, merge_messages(store, valid_lines(batch)).signed())
+    _add_to_trend(store, merge_messages(store, valid_lines(batch), recall=("year_month", "revenue", "profit")))
 
 
 def count_hourly_statuses(store: Store, batch: DataFrame) -> None:
@@ -79,10 +79,10 @@ def count_hourly_statuses(store: Store, batch: DataFrame) -> None:
     new = materialize(valid_lines(first_deliveries(store, batch, MESSAGES)))
     store.append(MESSAGES, new.select("message_id"))
     store.append(LATE, new.where(_is_late()))
-    changes = new.where(~_is_late()).select(
-        dates.utc_hour(F.col("changed_at")).alias("hour_start"), "order_status", F.lit(1).alias("messages"), "revenue"
-    )
-    add_to_totals(store, HOURLY, changes, ["hour_start", "order_status"], size="messages")
+    key = ["hour_start", "order_status"]
+    in_time = new.where(~_is_late()).withColumn("hour_start", dates.utc_hour(F.col("changed_at")))
+    changes = aggregate(in_time, key, messages="count(*)", revenue=decimal_total("revenue"))
+    add_to_totals(store, HOURLY, changes, key, size="messages")
 
 
 def track_customers(store: Store, batch: DataFrame) -> None:
@@ -93,7 +93,8 @@ def track_customers(store: Store, batch: DataFrame) -> None:
     """
     messages = valid_lines(batch).select("transaction_id", *VERSION, "customer_id", "order_date", "revenue", "profit")
     day = ["customer_id", "order_date"]
-    changes = merge_messages(store, messages).signed().selectExpr(*day, *_SIGNED_AMOUNTS)
+    merge = merge_messages(store, messages, recall=(*day, "revenue", "profit"))
+    changes = aggregate(merge.signed(), day, **AMOUNT_CHANGES, orders="sum(sign)")
     touched = add_to_totals(store, CUSTOMER_DAYS, changes, day, size="orders").select("customer_id").distinct()
     customers = aggregate(
         store.read(CUSTOMER_DAYS, matching=touched).unionByName(touched, allowMissingColumns=True),
@@ -121,6 +122,8 @@ def watch_health(store: Store, batch: DataFrame) -> None:
     )
     deliveries = batch.select(received_date, F.lit(1).alias("deliveries"))
     changes = deliveries.unionByName(store.append(MESSAGES, findings).drop("message_id"), allowMissingColumns=True)
+    counts = {name: f"coalesce(sum({name}), 0)" for name in changes.columns[1:-1]}
+    changes = aggregate(changes, ["received_date"], **counts, max_delay_seconds="max(max_delay_seconds)")
     add_to_totals(store, HEALTH, changes, ["received_date"], size="deliveries", greatest=["max_delay_seconds"])
 
 
@@ -133,7 +136,7 @@ def match_returns(store: Store, batch: DataFrame) -> None:
     new = valid_lines(first_deliveries(store, batch, MESSAGES)).where("order_status IN ('Completed', 'Returned')")
     events = store.append(MESSAGES, new.select("transaction_id", *VERSION, "order_status", "customer_id", "revenue"))
     if resumed:
-        events = materialize(store.read(MESSAGES, matching=events.select("transaction_id").distinct()))
+        events = materialize(store.read(MESSAGES, matching=events.select("transaction_id")))
 
     key = ["transaction_id"]
     returns = least_per_key(events.where("order_status = 'Returned'"), *key).withColumnRenamed("changed_at", "returned_at")
@@ -153,8 +156,9 @@ def match_returns(store: Store, batch: DataFrame) -> None:
     store.upsert(RETURNS, matched, key)
 
 
-def _add_to_trend(store: Store, signed: DataFrame) -> None:
-    add_to_totals(store, TREND, signed.selectExpr("year_month AS period", *_SIGNED_AMOUNTS), ["period"], size="orders")
+def _add_to_trend(store: Store, merge: Merge) -> None:
+    changes = aggregate(merge.signed(), ["year_month"], **AMOUNT_CHANGES, orders="sum(sign)")
+    add_to_totals(store, TREND, changes.withColumnRenamed("year_month", "period"), ["period"], size="orders")
 
 
 def _delay() -> Column:
