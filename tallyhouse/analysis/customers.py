@@ -10,7 +10,7 @@ from tallyhouse.functions.dates import year_month
 from tallyhouse.functions.money import total
 from tallyhouse.functions.ratios import percent
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.grouping import aggregate
+from tallyhouse.operators.grouping import aggregate, hash_first
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.running import running
 from tallyhouse.plans.measures import totals
@@ -56,7 +56,7 @@ def cohorts(sales: DataFrame) -> DataFrame:
     """For the customers who first bought in each month: how many buy in each later month, and for how much."""
     lines = sales.selectExpr("customer_id", "12 * year + month - 1 AS month", "revenue")
     months = aggregate(lines, ["customer_id", "month"], revenue=total("revenue"))
-    placed = months.withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
+    placed = months.withColumn("cohort", F.min("month").over(Window.partitionBy(*hash_first("customer_id"))))
     cells = aggregate(placed, ["cohort", "month"], active_customers="count(*)", revenue=total("revenue"))
     described = cells.withColumns(
         {
@@ -78,7 +78,7 @@ def cohorts(sales: DataFrame) -> DataFrame:
 def purchase_gaps(sales: DataFrame) -> DataFrame:
     """How long each returning customer waits between purchase days. A customer has at most one row per day here."""
     days = sales.select("customer_id", "order_date").distinct()
-    previous = F.lag("order_date").over(Window.partitionBy("customer_id").orderBy("order_date"))
+    previous = F.lag("order_date").over(Window.partitionBy(*hash_first("customer_id")).orderBy("order_date"))
     return aggregate(
         days.withColumn("gap", F.datediff("order_date", previous)).where("gap IS NOT NULL"),
         ["customer_id"],

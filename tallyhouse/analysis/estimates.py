@@ -69,7 +69,7 @@ def frequent_products(sales: DataFrame, share: float = 0.005, error: float = 0.0
 
 def preview_sample(sales: DataFrame, share: Decimal = Decimal("0.01"), minimum: int = 30, seed: int = 0) -> DataFrame:
     """A weighted sample of lines in which every region and category is represented."""
-    return stratified_sample(sales, STRATA, share, minimum, seed)
+    return stratified_sample(sales, "(transaction_id, order_date, revenue)", STRATA, share, minimum, seed)
 
 
 def preview_totals(sample: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import difference, total
 from tallyhouse.functions.ratios import percent
-from tallyhouse.operators.grouping import aggregate
+from tallyhouse.operators.grouping import aggregate, hash_first
 
 _ACTIVE_DAYS = 28
 
@@ -41,17 +41,12 @@ def trailing_figures(sales: DataFrame) -> DataFrame:
     A purchase makes its customer active until the next purchase or for 28 days, whichever is
     shorter. These spells never overlap, so a running sum of their starts and ends counts customers.
     """
-    purchases = sales.selectExpr("region", "customer_id", "unix_date(order_date) AS day").distinct()
-    next_purchase = F.lead("day").over(Window.partitionBy("region", "customer_id").orderBy("day"))
+    lines = sales.selectExpr("region", "customer_id", "unix_date(order_date) AS day", "revenue")
+    purchases = aggregate(lines, ["region", "customer_id", "day"], revenue=total("revenue"))
+    next_purchase = F.lead("day").over(Window.partitionBy(*hash_first("customer_id"), "region").orderBy("day"))
     spells = purchases.withColumn("lapse", F.least(next_purchase, F.col("day") + _ACTIVE_DAYS))
-    changes = spells.selectExpr("region", "stack(2, day, 1, lapse, -1) AS (day, change)")
-    takings = sales.selectExpr("region", "unix_date(order_date) AS day", "revenue")
-    daily = aggregate(
-        changes.unionByName(takings, allowMissingColumns=True),
-        ["region", "day"],
-        revenue=total("revenue"),
-        change="sum(change)",
-    )
+    changes = spells.selectExpr("region", "stack(2, day, 1, revenue, lapse, -1, NULL) AS (day, change, revenue)")
+    daily = aggregate(changes, ["region", "day"], revenue=total("revenue"), change="sum(change)")
 
     def trailing_revenue(days: int) -> str:
         return total("revenue", f"OVER (PARTITION BY region ORDER BY day RANGE {days - 1} PRECEDING)")

@@ -14,13 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.catalog import JOBS
 from tallyhouse.curation import ledger, sales
-from tallyhouse.curation.cleaning import curate
 from tallyhouse.curation.rules import Rules
 from tallyhouse.maintenance import landing
 from tallyhouse.plans import pages
-from tallyhouse.plans.filters import SalesFilter
-from tallyhouse.sources import published
-from tallyhouse.sources.csv_files import read_sales_csv
+from tallyhouse.plans.filters import NO_FILTER, SalesFilter
+from tallyhouse.schemas import DIMENSIONS
+from tallyhouse.session import session_builder
 from tallyhouse.sources.store import Store
 from tallyhouse.streaming import feed, steps
 
@@ -85,16 +84,17 @@ def _run(arguments: argparse.Namespace) -> None:
 
 def _load(arguments: argparse.Namespace) -> None:
     """Clean CSV exports and publish the sales as Parquet by region and category."""
-    raw = read_sales_csv(_session(), arguments.source)
-    published.refuse_overlap(raw.sparkSession, arguments.source, arguments.output)
-    print(f"Published {sales.publish_sales(curate(raw, _build(Rules, arguments)), arguments.output)} sales lines")
+    count = sales.publish_exports(_session(), arguments.source, arguments.output, _build(Rules, arguments))
+    print(f"Published {count} sales lines")
 
 
 def _page(arguments: argparse.Namespace) -> None:
     """Print a dashboard page as JSON, from published sales."""
     page, filters, options = PAGES[arguments.page], _build(SalesFilter, arguments), _given(arguments, ["sort_by"])
     _refuse_unknown(page, options)
-    print(pages.page_json(page(sales.read_published_sales(_session(), arguments.sales), filters, **options)))
+    # The dashboard offers the filter options of all sales. Other pages read just the chosen folders.
+    scanned = NO_FILTER if page is pages.dashboard else filters
+    print(pages.page_json(page(scanned.read_published(_session(), arguments.sales), filters, **options)))
 
 
 def _publish_ledger(arguments: argparse.Namespace) -> None:
@@ -134,8 +134,10 @@ def _compact(arguments: argparse.Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     filters, rules, delivery = (argparse.ArgumentParser(add_help=False) for _ in range(3))
-    for field in fields(SalesFilter):
-        filters.add_argument(_flag(field.name), help="filter")
+    for name in ("start_date", "end_date"):
+        filters.add_argument(_flag(name), help="inclusive, yyyy-MM-dd")
+    for name in DIMENSIONS:
+        filters.add_argument(_flag(name), nargs="+", help="keep the sales with any of these values")
     for name in ("segments", "channels", "statuses"):
         rules.add_argument(_flag(name), nargs="+", help="all allowed values")
     for name in ("max_discount", "max_cost_ratio"):
@@ -175,7 +177,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("tallyhouse").config("spark.ui.enabled", "false").getOrCreate()
+    return SparkSession.getActiveSession() or session_builder().getOrCreate()
 
 
 def _flag(name: str) -> str:

@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.curation.cleaning import RECASED_COLUMNS, REPORTED_REVENUE, REVENUE_ERROR, assess, clean_text
+from tallyhouse.curation.cleaning import (
+    RECASED_COLUMNS,
+    REPORTED_REVENUE,
+    REVENUE_ERROR,
+    assess,
+    clean_text,
+    with_reason,
+)
 from tallyhouse.curation.duplicates import split_by_id
 from tallyhouse.curation.rules import DUPLICATE, STANDARD_RULES, UNKNOWN_CUSTOMER, Rules
 from tallyhouse.functions.money import total
@@ -13,17 +20,15 @@ from tallyhouse.functions.numbers import is_finite
 from tallyhouse.operators.grouping import aggregate
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ranking import least_per_key, mark_least
-from tallyhouse.schemas import RAW_COLUMNS
-
-_RAW_LINE = f"struct({', '.join(RAW_COLUMNS)})"
+from tallyhouse.sources.scratch import materialize
 
 
 def rejected_lines(raw: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Every raw line that cleaning drops, unchanged, with the first `reason` that applies."""
     unique, others = split_by_id(raw)
-    lines = unique.withColumn("wins", F.lit(True)).unionByName(mark_least(others, "transaction_id", "wins"))
-    judged = assess(lines.selectExpr("*", f"{_RAW_LINE} AS line"), rules)
-    return judged.selectExpr("line.*", f"if(wins, reason, '{DUPLICATE}') AS reason").where("reason IS NOT NULL")
+    contested = with_reason(mark_least(others, "transaction_id", "wins"), rules)
+    contested = contested.selectExpr(*raw.columns, f"if(wins, reason, '{DUPLICATE}') AS reason")
+    return with_reason(unique, rules).unionByName(contested).where("reason IS NOT NULL")
 
 
 def rule_counts(raw: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
@@ -32,7 +37,7 @@ def rule_counts(raw: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     winners = least_per_key(others, "transaction_id", F.count("*").alias("copies"))
     lines = assess(unique.withColumn("copies", F.lit(1)).unionByName(winners), rules)
     # The cost ratio means nothing for a line whose amounts are already in doubt.
-    failures = rules.failures() | {"cost_ratio": F.col("reason") == "cost_ratio"}
+    failures = rules.failures | {"cost_ratio": F.col("reason") == "cost_ratio"}
     counts = lines.agg(
         F.expr("coalesce(sum(copies - 1), 0) AS repeats"),
         F.expr("count(*) AS ids"),
@@ -67,27 +72,20 @@ def repeated_ids(raw: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """
     lines = raw.withColumn("id", F.trim("transaction_id")).where("id <> ''")
     repeated = lines.groupBy("id").count().where("count > 1").select("id")
-    variants = aggregate(lookup_join(lines, repeated, ["id"]), RAW_COLUMNS, raw_rows="count(*)")
+    variants = materialize(aggregate(lookup_join(lines, repeated, ["id"]), lines.columns, copies="count(*)"))
 
     # Wrapped in a struct, a null takes part in min and max like any other value.
-    ends = [(end, name) for name in RAW_COLUMNS for end in ("min", "max")]
-    spellings = aggregate(
-        variants.withColumn("spelling", F.col("transaction_id")),
-        ["spelling"],
-        raw_rows="sum(raw_rows)",
+    differing = ", ".join(f"if(min(struct({name})) <> max(struct({name})), '{name}', NULL)" for name in raw.columns)
+    ids = aggregate(
+        variants,
+        ["id"],
+        raw_rows="sum(copies)",
         distinct_rows="count(*)",
-        line=f"min({_RAW_LINE})",
-        **{f"{end}_{name}": f"{end}(struct({name}))" for end, name in ends},
-    )
-    differing = ", ".join(f"if(min(min_{name}) <> max(max_{name}), '{name}', NULL)" for name in RAW_COLUMNS)
-    return aggregate(
-        assess(spellings.select("*", "line.*").drop("line"), rules),
-        ["transaction_id"],
-        raw_rows="sum(raw_rows)",
-        distinct_rows="sum(distinct_rows)",
         differing_columns=f"concat_ws(',', {differing})",
-        kept_rows="count_if(reason IS NULL)",
     )
+    winners = assess(least_per_key(variants, "transaction_id"), rules)
+    kept = aggregate(winners, ["id"], kept_rows="count_if(reason IS NULL)")
+    return ids.join(kept, "id").withColumnRenamed("id", "transaction_id")
 
 
 def respellings(raw: DataFrame) -> DataFrame:

@@ -62,11 +62,18 @@ def assess(lines: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """All lines with tidy text, typed values and computed revenue, and the `reason` to reject them, if any."""
     before_rules, after_rules = _normalised_columns()
     revenue = F.expr(money.line_amount("quantity", "unit_price", "1 - discount"))
-    judged = lines.withColumns(before_rules).withColumn("revenue", revenue).withColumn("reason", rules.reason())
+    judged = lines.withColumns(before_rules).withColumn("revenue", revenue).withColumn("reason", rules.reason)
     # A filter stops at a generator. Pushed further down, it would parse each value again for every rule.
     return judged.withColumn("reason", F.expr("explode(array(reason))")).withColumns(after_rules)
 
 
+def with_reason(lines: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """All lines exactly as delivered, with the `reason` to reject them, if any."""
+    names = lines.columns
+    copied = lines.selectExpr("*", *(f"{name} AS delivered_{name}" for name in names))
+    return assess(copied, rules).selectExpr(*(f"delivered_{name} AS {name}" for name in names), "reason")
+
+
 def enrich(assessed: DataFrame) -> DataFrame:
     """Add profit, margin, discount amount, the revenue check and calendar parts."""
     profits = {"profit": money.difference("revenue", "cost"), "profit_margin": money.line_margin("revenue", "cost")}

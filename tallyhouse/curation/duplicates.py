@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.grouping import hash_first
 from tallyhouse.operators.repeats import Repeats, split_repeats
 
 
@@ -28,7 +29,7 @@ def deduplicate(raw: DataFrame, *, single_scan: bool = False) -> DataFrame:
 
 def split_by_id(raw: DataFrame) -> Repeats:
     """Lines whose id is unique even when trimmed, and the others."""
-    return split_repeats(raw, F.trim("transaction_id"))
+    return split_repeats(raw, "trim(transaction_id)")
 
 
 def as_candidates(raw: DataFrame) -> DataFrame:
@@ -51,9 +52,9 @@ def pick_winners(candidates: DataFrame) -> DataFrame:
 
     Every task sends on only its own best, so an id on a third of all lines costs no more than any other.
     """
-    # This aggregate sorts its keys. Ids tend to start alike, so their hash goes first to spare comparing text.
-    grouped = candidates.groupBy(F.xxhash64("raw_id").alias("_hash"), "raw_id")
-    return grouped.agg(F.min("line").alias("line"), F.bool_or("id_may_repeat").alias("id_may_repeat")).drop("_hash")
+    grouped = candidates.groupBy(*hash_first("raw_id"))
+    winners = grouped.agg(F.expr("min(line) AS line"), F.expr("bool_or(id_may_repeat) AS id_may_repeat"))
+    return winners.select(*candidates.columns)
 
 
 def winning_lines(winners: DataFrame) -> DataFrame:

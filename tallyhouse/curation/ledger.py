@@ -11,8 +11,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions import money
 from tallyhouse.functions.dates import lenient_date, strict_date, year_month
-from tallyhouse.functions.money import total
 from tallyhouse.functions.numbers import number_text, parse_int
 from tallyhouse.functions.text import empty_to_null
 from tallyhouse.operators.grouping import aggregate
@@ -26,37 +26,27 @@ FOLDERS = ("region", "category")
 
 _NAMES = ("order_id", "region", "category", "product", "customer")
 _AMOUNTS = ("unit_price", "unit_cost", "discount")
-_MONEY = "decimal(38,2)"
+# A cell of up to this many characters is told exactly by its double.
+_SHORT_CELL = 15
 
 
 def price_ledger(cells: DataFrame) -> DataFrame:
     """Type the cells of the entries that have an order id and a real date, and add revenue and profit.
 
-    Both are null if any operand is. They are computed in decimals from 18 places of each cell. Only
-    amounts too large for that, such as a price of a billion or more, fall back on doubles.
+    Both are exact before they are rounded, and null if any operand is.
     """
     numerals = {name: number_text(F.trim(name)) for name in _AMOUNTS}
-    price, cost, discount = (numerals[name].try_cast("decimal(27,18)") for name in _AMOUNTS)
-    doubles = {name: numeral.try_cast("double") for name, numeral in numerals.items()}
-    quantity = parse_int(F.trim("quantity"))
-
-    revenue = F.coalesce(
-        F.round((price * quantity).try_cast("decimal(32,18)") * (1 - discount).try_cast("decimal(21,18)"), 2),
-        (doubles["unit_price"] * quantity * (1 - doubles["discount"])).try_cast(_MONEY),
-    )
-    profit = F.coalesce(
-        F.round(F.col("revenue").try_cast("decimal(21,2)") - (cost * quantity).try_cast("decimal(37,18)"), 2),
-        (F.col("revenue") - doubles["unit_cost"] * quantity).try_cast(_MONEY),
-    )
-    return (
-        conform(cells, LEDGER_CELLS)
-        .withColumns({name: empty_to_null(F.col(name)) for name in _NAMES})
-        .withColumn("order_date", lenient_date(F.col("order_date")))
-        .where("order_id IS NOT NULL AND order_date IS NOT NULL")
-        .withColumn("revenue", revenue)
-        .withColumns({"revenue": F.col("revenue").cast("double"), "profit": profit.cast("double")})
-        .withColumns({"quantity": quantity, **doubles})
+    typed = conform(cells, LEDGER_CELLS).withColumns(
+        {
+            **{name: empty_to_null(F.col(name)) for name in _NAMES},
+            "order_date": lenient_date(F.col("order_date")),
+            "quantity": parse_int(F.trim("quantity")),
+            **{name: numeral.try_cast("double") for name, numeral in numerals.items()},
+            **{f"{name}_cell": numeral for name, numeral in numerals.items()},
+        }
     )
+    dated = typed.where("order_id IS NOT NULL AND order_date IS NOT NULL")
+    return dated.selectExpr("*", f"{_revenue()} AS revenue").selectExpr(*LEDGER.names[:-1], f"{_profit()} AS profit")
 
 
 def publish_ledger(cells: DataFrame, output: str) -> int:
@@ -84,8 +74,8 @@ def ledger_months(ledger: DataFrame) -> DataFrame:
         ["year_month", "category"],
         entries="count(*)",
         unpriced_entries="count_if(revenue IS NULL)",
-        revenue=total("revenue"),
-        profit=total("profit"),
+        revenue=money.total("revenue"),
+        profit=money.total("profit"),
         units_sold="sum(quantity)",
     )
 
@@ -99,9 +89,9 @@ def infer_types(cells: DataFrame) -> DataFrame:
     columns = [
         F.struct(
             F.lit(name).alias("column_name"),
-            *(F.count(read(cells[position])).alias(f"{kind}_cells") for kind, read in readings.items()),
+            *(F.count(read(F.col(f"`{name}`"))).alias(f"{kind}_cells") for kind, read in readings.items()),
         )
-        for position, name in enumerate(cells.columns)
+        for name in cells.columns
     ]
     return (
         cells.agg(F.array(*columns).alias("columns"))
@@ -113,3 +103,31 @@ def infer_types(cells: DataFrame) -> DataFrame:
             *(f"{kind}_cells" for kind in readings),
         )
     )
+
+
+def _revenue() -> str:
+    """In whole numbers for usual cells, else in decimals of 18 places, else, if too large for those, in doubles."""
+    usual = money.line_amount("abs(bigint(quantity))", _if_usual("unit_price"), f"1 - {_if_usual('discount')}")
+    gross = f"try_cast({_decimal('unit_price')} * quantity AS decimal(32, 18))"
+    share = f"try_cast(1 - {_decimal('discount')} AS decimal(21, 18))"
+    rough = "unit_price * quantity * (1 - discount)"
+    return f"coalesce(signum(quantity) * {usual}, double(round({gross} * {share}, 2)), round({rough}, 2)) + 0D"
+
+
+def _profit() -> str:
+    """Revenue less the cost of all units, by the same three ways as `_revenue`."""
+    earned, spent = f"100 * {money.cents('revenue')}", f"rint(1e4 * {_if_usual('unit_cost')}) * quantity"
+    rounded = f"signum({earned} - {spent}) * (bigint(abs({earned} - {spent}) + 50) DIV 100) / 100D"
+    usual = f"if(abs({earned}) + abs({spent}) < 1e15, {rounded}, NULL)"
+    exact = f"try_cast(revenue AS decimal(21, 2)) - try_cast({_decimal('unit_cost')} * quantity AS decimal(37, 18))"
+    return f"coalesce({usual}, double(round({exact}, 2)), round(revenue - unit_cost * quantity, 2)) + 0D"
+
+
+def _if_usual(name: str) -> str:
+    """An amount if it has at most four places and the size of a price, else null."""
+    is_exact = f"length({name}_cell) <= {_SHORT_CELL} AND rint({name} * 1e4) / 1e4 = {name}"
+    return f"if({is_exact} AND {name} >= 0 AND {name} < 1e11, {name}, NULL)"
+
+
+def _decimal(name: str) -> str:
+    return f"try_cast({name}_cell AS decimal(27, 18))"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.curation import audits, ledger
+from tallyhouse.curation.cleaning import assess
 from tallyhouse.curation.duplicates import deduplicate
 from tallyhouse.curation.sales import (
     cleaned_sales,
@@ -16,6 +17,7 @@ from tallyhouse.curation.sales import (
 )
 from tallyhouse.functions.money import total
 from tallyhouse.operators.grouping import aggregate
+from tallyhouse.schemas import RAW_SALES, TEXT
 from tallyhouse.sources.published import write_table
 from tallyhouse.sources.tables import ledger_entries, raw_transactions, replaceable_output
 
@@ -35,6 +37,12 @@ def dedup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return deduplicate(raw_transactions(spark, data_dir)).drop("id_may_repeat")
 
 
+def validate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of cleaning: every raw line's text and date as they would be stored, and the first rule it breaks."""
+    described = [field.name for field in RAW_SALES if field.dataType == TEXT]
+    return assess(raw_transactions(spark, data_dir)).selectExpr(*described, "reason")
+
+
 def quarantine_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every dropped line with its reason in a quarantine table, and list them."""
     rejected = audits.rejected_lines(raw_transactions(spark, data_dir))

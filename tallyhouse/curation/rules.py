@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from decimal import Decimal
+from functools import cached_property
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ class Rules:
     max_discount: Decimal = Decimal("0.75")
     max_cost_ratio: Decimal = Decimal("1.25")
 
+    @cached_property
     def failures(self) -> dict[str, Column]:
         """For each rule, in order of blame, whether a normalised line breaks it. A null breaks its rule."""
         text_is_filled = " AND ".join(f"trim({name}) <> ''" for name in REQUIRED_TEXT)
@@ -44,9 +46,10 @@ class Rules:
         }
         return {rule: ~test.eqNullSafe(True) for rule, test in passes.items()}
 
+    @cached_property
     def reason(self) -> Column:
         """The first rule that a normalised line breaks, or null."""
-        return F.coalesce(*(F.when(broken, rule) for rule, broken in self.failures().items()))
+        return F.coalesce(*(F.when(broken, rule) for rule, broken in self.failures.items()))
 
 
 STANDARD_RULES = Rules()

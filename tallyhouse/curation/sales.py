@@ -8,7 +8,6 @@ table that nobody would read: it cleans on the fly, and only the columns that it
 from __future__ import annotations
 
 import logging
-import threading
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -55,7 +54,6 @@ class KeptSales:
 
 # For each application and source: the source's fingerprint when it was loaded, and the table made of it.
 _loaded: dict[tuple[str, str], tuple[tuple, KeptSales]] = {}
-_loading = threading.Lock()
 
 
 def keep_sales(sales: DataFrame) -> KeptSales:
@@ -75,14 +73,11 @@ def load_exports(spark: SparkSession, source: str, rules: Rules = STANDARD_RULES
 
 def load_sales(spark: SparkSession, data_dir: str) -> KeptSales:
     """The start-up load of a data folder: clean its `raw_transactions` and keep them until their files change."""
-    with _loading:
-        if kept := _current(spark, data_dir):
-            return kept
-        application, source = _key(spark, data_dir)
-        fingerprint = files.fingerprint(spark, source)
-        kept = keep_sales(curate(tables.raw_transactions(spark, data_dir)))
-        _loaded[application, source] = fingerprint, kept
-        return kept
+    application, source = _key(spark, data_dir)
+    fingerprint = files.fingerprint(spark, source)
+    kept = keep_sales(curate(tables.raw_transactions(spark, data_dir)))
+    _loaded[application, source] = fingerprint, kept
+    return kept
 
 
 def cleaned_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +105,13 @@ def publish_sales(sales: DataFrame, output: str) -> int:
     return count
 
 
-def read_published_sales(spark: SparkSession, path: str, **only: str | Column) -> DataFrame:
+def publish_exports(spark: SparkSession, source: str, output: str, rules: Rules = STANDARD_RULES) -> int:
+    """The batch job of the sales: CSV exports in, cleaned Parquet folders out."""
+    published.refuse_overlap(spark, source, output)
+    return publish_sales(curate(read_sales_csv(spark, source), rules, single_scan=True), output)
+
+
+def read_published_sales(spark: SparkSession, path: str, **only: str | list[Column]) -> DataFrame:
     """Published sales, ready for any view. `region=` or `category=` reads just those folders."""
     return published.read_folders(spark, path, CLEANED_SALES, FOLDERS, **only)
 

@@ -38,14 +38,20 @@ def difference(amount: str, less: str) -> str:
     return f"({cents(amount)} - {cents(less)}) / 100D"
 
 
-def total(amount: str, clause: str = "") -> str:
-    """The aggregate that sums two-place amounts, with an optional FILTER or OVER `clause`. Null without any.
+def split(amount: str) -> tuple[str, str]:
+    """A two-place amount as a coarse and a fine whole number, whose sums stay exact far beyond a sum of cents."""
+    coarse = f"rint(({amount}) * {100 / _COARSE_CENTS}D)"
+    return coarse, f"{cents(amount)} - {coarse} * {_COARSE_CENTS}D"
+
+
+def rejoin(coarse: str, fine: str) -> str:
+    """The amount that the two numbers of `split`, or sums of them, stand for."""
+    return f"({coarse} * {_COARSE_CENTS}D + {fine}) / 100D"
 
-    Cents are summed in a coarse and a fine part. Both sums stay exact far beyond what one would,
-    so the total does not depend on the order of the rows.
-    """
-    coarse, fine = _parts(amount)
-    return f"(sum({coarse}) {clause} * {_COARSE_CENTS}D + sum({fine}) {clause}) / 100D"
+
+def total(amount: str, clause: str = "") -> str:
+    """The aggregate that sums two-place amounts exactly, with an optional FILTER or OVER `clause`; null without any."""
+    return rejoin(*(f"sum({part}) {clause}" for part in split(amount)))
 
 
 def decimal_total(amount: str) -> str:
@@ -53,7 +59,7 @@ def decimal_total(amount: str) -> str:
 
     There, a mistyped amount of many trillions has to go out again without taking the others' cents along.
     """
-    coarse, fine = (f"CAST(sum({part}) AS decimal(28))" for part in _parts(amount))
+    coarse, fine = (f"CAST(sum({part}) AS decimal(28))" for part in split(amount))
     return f"CAST(({coarse} * {_COARSE_CENTS} + {fine}) * 0.01 AS decimal(38, 2))"
 
 
@@ -78,8 +84,3 @@ def line_margin(revenue: str, cost: str) -> str:
     earned = f"if({revenue} > 0, bigint(least({cents(revenue)}, 4e18)), NULL)"
     cost_share = f"(20000 * bigint({cents(cost)}) + {earned} - int({cost} <= {revenue})) DIV (2 * {earned})"
     return f"coalesce((10000 - {cost_share}) / 100D, 0D)"
-
-
-def _parts(amount: str) -> tuple[str, str]:
-    coarse = f"rint(({amount}) * {100 / _COARSE_CENTS}D)"
-    return coarse, f"{cents(amount)} - {coarse} * {_COARSE_CENTS}D"

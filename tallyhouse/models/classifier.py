@@ -9,13 +9,13 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.grouping import aggregate
 from tallyhouse.sources.scratch import materialize
 
-_PLACES = 4
+_STEPS = 10_000
 
 
 class Quality(NamedTuple):
@@ -45,14 +45,14 @@ def fit(examples: DataFrame, features: Sequence[str], label: str) -> PipelineMod
 
 def predict(model: PipelineModel, rows: DataFrame, column: str) -> DataFrame:
     """The rows with the probability of a true label in `column`. Values unseen in training add nothing to it."""
-    probability = F.round(vector_to_array(F.col("probability"))[1], _PLACES)
+    probability = _coarse(vector_to_array(F.col("probability"))[1])
     return model.transform(rows).select(*rows.columns, probability.alias(column))
 
 
 def quality(scored: DataFrame, probability: str, label: str) -> Quality:
     """Judge probabilities by their histogram, which has at most 10,001 bars however many rows there are."""
     bars = aggregate(
-        scored.withColumn("bar", F.round(probability, _PLACES)),
+        scored.withColumn("bar", _coarse(F.col(probability))),
         ["bar"],
         positives=f"count_if({label})",
         negatives=f"count_if(NOT {label})",
@@ -68,3 +68,7 @@ def quality(scored: DataFrame, probability: str, label: str) -> Quality:
         return Quality(0, None, None, None)
     area = well_ordered / (positives * negatives) if positives and negatives else None
     return Quality(rows, area, expected / rows, positives / rows)
+
+
+def _coarse(probability: Column) -> Column:
+    return F.rint(probability * _STEPS) / _STEPS

@@ -6,6 +6,7 @@ import json
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
+import numpy as np
 from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
@@ -59,17 +60,22 @@ def train(customers: DataFrame, clusters: int = 4, seed: int = 0) -> Clustering:
     snapped = [F.rint(axis * _CELLS_PER_DEVIATION) / _CELLS_PER_DEVIATION for axis in _scaled(means, deviations)]
     cells = aggregate(customers.select(F.array(*snapped).alias("features")), ["features"], weight="count(*)")
     cells = materialize(cells.orderBy("features")).withColumn("features", array_to_vector("features"))
-    if cells.isEmpty():
-        return Clustering(means, deviations, [[0.0] * len(TRAITS)])
+    if cells.count() <= clusters:
+        return Clustering(means, deviations, _in_order([cell.features.toArray() for cell in cells.collect()]))
 
     @inheritable_thread_target(customers.sparkSession)
     def fit(start: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed + start, weightCol="weight", tol=0.02, maxIter=40).fit(cells)
+        return KMeans(k=clusters, seed=seed + start, weightCol="weight", tol=0.02, maxIter=40, solver="row").fit(cells)
 
     with ThreadPoolExecutor(_STARTS) as pool:
         best = min(pool.map(fit, range(_STARTS)), key=lambda model: model.summary.trainingCost)
-    centres = [centre.round(6).tolist() for centre in best.clusterCenters()]
-    return Clustering(means, deviations, sorted(centres, key=lambda centre: centre[::-1]))
+    return Clustering(means, deviations, _in_order(best.clusterCenters()))
+
+
+def _in_order(centres: list[np.ndarray]) -> list[list[float]]:
+    """Centres by rising revenue. Without any, there is one at the mean."""
+    rounded = [centre.round(6).tolist() for centre in centres or [np.zeros(len(TRAITS))]]
+    return sorted(rounded, key=lambda centre: centre[::-1])
 
 
 def _scaled(means: list[float], deviations: list[float]) -> list[Column]:

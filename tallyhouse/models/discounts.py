@@ -16,7 +16,7 @@ def response_lines(sales: DataFrame) -> DataFrame:
 
     def fitted(statistic: str, if_flat: str) -> str:
         return f"""CASE WHEN min(discount) = max(discount) THEN NULL WHEN min(quantity) = max(quantity) THEN {if_flat}
-            ELSE {statistic}(ln(quantity), double(discount)) END"""
+            ELSE {statistic}(ln(quantity), discount) END"""
 
     return aggregate(
         sales,

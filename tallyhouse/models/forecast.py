@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Row
 from tallyhouse.functions.money import total
 from tallyhouse.functions.ratios import ratio
 from tallyhouse.operators.grouping import aggregate
+from tallyhouse.sources.scratch import materialize
 
 HORIZON_DAYS = 28
 SHARE_HALF_LIFE_DAYS = 120
@@ -29,7 +30,7 @@ def forecast_revenue(sales: DataFrame, cutoff: date) -> DataFrame:
     """For the 28 days from `cutoff`: the forecast, the mean of the 28 days before as a baseline, and the outcome."""
     lines = sales.where(f"order_date < DATE'{cutoff + timedelta(days=HORIZON_DAYS)}'")
     days = aggregate(lines, ["category", "order_date"], revenue=total("revenue"), lines="count(*)")
-    days = days.selectExpr("*", f"datediff(order_date, DATE'{cutoff}') AS day")
+    days = materialize(days.selectExpr("*", f"datediff(order_date, DATE'{cutoff}') AS day"))
 
     def summed(amount: str, condition: str) -> str:
         return f"sum(if({condition}, {amount}, 0))"
@@ -38,7 +39,7 @@ def forecast_revenue(sales: DataFrame, cutoff: date) -> DataFrame:
         days.where("day < 0"),
         ["category"],
         recent=total(f"if(day >= -{HORIZON_DAYS}, revenue, 0D)"),
-        weight=f"sum(double(revenue) * pow(2, day / {SHARE_HALF_LIFE_DAYS}))",
+        weight=f"sum(revenue * pow(2, day / {SHARE_HALF_LIFE_DAYS}))",
         year_ago_before=summed("lines", f"day + {_YEAR} BETWEEN -{HORIZON_DAYS} AND -1"),
         year_ago_ahead=summed("lines", f"day + {_YEAR} BETWEEN 0 AND {HORIZON_DAYS - 1}"),
         first_day="min(day)",
@@ -49,7 +50,7 @@ def forecast_revenue(sales: DataFrame, cutoff: date) -> DataFrame:
     outcome = days.where("day >= 0").select("category", "day", "revenue")
 
     business = "OVER (PARTITION BY day)"
-    level = f"double(sum(recent) {business}) / least({HORIZON_DAYS}, -min(first_day) {business})"
+    level = f"sum(recent) {business} / least({HORIZON_DAYS}, -min(first_day) {business})"
     season = f"""if(min(first_day) {business} > -{_YEAR + HORIZON_DAYS}, 1,
         (sum(year_ago_ahead) {business} + {_SEASON_PRIOR_LINES})
         / (sum(year_ago_before) {business} + {_SEASON_PRIOR_LINES}))"""

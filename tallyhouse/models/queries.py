@@ -25,10 +25,10 @@ def return_risk_model(
     spark: SparkSession, data_dir: str, cutoff: date | str = "2025-07-01", output: str | None = None
 ) -> DataFrame:
     """Learn which lines get returned from those before `cutoff`, and score the others."""
-    earlier, later = _split(cleaned_sales(spark, data_dir), cutoff)
-    model = returns.train(earlier)
+    sales, before = cleaned_sales(spark, data_dir), f"order_date < DATE'{date_argument(cutoff)}'"
+    model = returns.train(sales.where(before))
     model.save(output or scratch_path(spark, "return-model"))
-    scored = returns.score(model, later)
+    scored = materialize(returns.score(model, sales.where(f"NOT {before}")))
     log.info("Return risk: %s", classifier.quality(scored, "return_probability", "returned"))
     return scored
 
@@ -69,15 +69,8 @@ def product_recommendations(
     spark: SparkSession, data_dir: str, cutoff: date | str = "2025-10-01", output: str | None = None
 ) -> DataFrame:
     """Store ten new products for each customer known before `cutoff` as a table."""
-    earlier, later = _split(cleaned_sales(spark, data_dir), cutoff)
-    bought = materialize(recommendations.purchases(earlier))
-    offers = materialize(recommendations.candidates(bought))
-    lists = write_table(recommendations.recommend(offers), replaceable_output(spark, data_dir, output))
-    best_sellers = recommendations.recommend(offers, by="popularity")
-    log.info("Hit rates: %s", recommendations.hit_rates(bought, later, model=lists, baseline=best_sellers).asDict())
-    return lists
-
-
-def _split(sales: DataFrame, cutoff: date | str) -> tuple[DataFrame, DataFrame]:
-    before = f"order_date < DATE'{date_argument(cutoff)}'"
-    return sales.where(before), sales.where(f"NOT {before}")
+    output = replaceable_output(spark, data_dir, output)
+    bought, later = recommendations.purchases(cleaned_sales(spark, data_dir), date_argument(cutoff))
+    lists = materialize(recommendations.shortlists(bought))
+    log.info("Hit rates: %s", recommendations.hit_rates(lists, later).asDict())
+    return write_table(recommendations.ranked(lists), output)

@@ -6,15 +6,15 @@ likeliest favourite and how sure that is, and products from it are scored up acc
 
 Customers are never paired with the whole range. Products are ranked by popularity on their shelf
 and overall, and a customer's best new ones lie within the first places of those two rankings, as
-deep as it has bought from them plus the length of the list. The cost is linear in the purchases.
+deep as it has bought from them plus the length of the list. Rankings are cut into pages, so most
+customers look at two rows, and one who has bought nearly everything is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from datetime import date
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from tallyhouse.operators.grouping import aggregate
 from tallyhouse.operators.joins import lookup_join
@@ -26,80 +26,99 @@ LIST_LENGTH = 10
 # Purchases that a customer makes out of loyalty to its favourite shelf, for each other purchase.
 LOYALTY_ODDS = 0.5
 
-_PURCHASE = ("customer_id", "product_id")
-_PLACES_PER_ROW = 1000
-# No shelf has an empty name, so that is free for the overall ranking.
-_OVERALL = "''"
+# One bit of a 64-bit number tells whether a customer owns a product of a page.
+_PAGE_SIZE = 64
+# Shelves go by a hash of their names that is made odd, which leaves 0 for the overall ranking.
+_SHELF = "xxhash64(category, sub_category) | 1"
+_OVERALL = "0L"
 
 
-def purchases(sales: DataFrame) -> DataFrame:
-    """Who has bought what, on how many `lines`, and from which `shelf`."""
-    return aggregate(sales, _PURCHASE, lines="count(*)", shelf="max(concat_ws('/', category, lower(sub_category)))")
+def purchases(sales: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
+    """What each customer bought before `cutoff`, on how many `lines`, and what it first bought afterwards."""
+    before = f"order_date < DATE'{cutoff}'"
+    pairs = aggregate(
+        sales, ["customer_id", "product_id"], lines=f"count_if({before})", shelf=f"max(if({before}, {_SHELF}, NULL))"
+    )
+    pairs = materialize(pairs)
+    return pairs.where("lines > 0"), pairs.where("lines = 0")
+
 
+def shortlists(bought: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
+    """For each customer, the new products that the `model` picks and those of the best-seller `baseline`, best first.
 
-def candidates(bought: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
-    """The new products that can make a customer's list, with a personal `score` and their overall `popularity`."""
-    listed = bought.selectExpr(*_PURCHASE, f"explode(array(shelf, {_OVERALL})) AS shelf")
-    products = aggregate(listed, ["shelf", "product_id"], buyers="count(*)")
-    rankings = running(materialize(products), ["-buyers", "product_id"], {"place": "1"}, by=["shelf"])
+    A customer who owns every product has no row.
+    """
+    rankings = _rankings(bought)
+    placed = lookup_join(bought.drop("shelf"), rankings.drop("buyers", "lines"), ["product_id"])
+    visit = ["customer_id", "shelf", "page"]
+    owned = materialize(aggregate(placed, visit, owned="bit_or(shiftleft(1L, slot))", lines="sum(lines)"))
 
-    searches = _favourites(bought).selectExpr(
-        "customer_id",
-        f"stack(2, shelf, boost, taken + {length}, {_OVERALL}, 1D, all_taken + {length}) AS (shelf, boost, depth)",
+    searches = _favourites(owned, rankings).selectExpr(
+        "customer_id", f"stack(2, shelf, boost, taken, {_OVERALL}, 1D, all_taken) AS (shelf, boost, taken)"
     )
-    # A customer who has bought much of the range is cut into several rows, which go to different tasks.
-    stretches = searches.selectExpr("*", f"explode(sequence(1, depth, {_PLACES_PER_ROW})) AS start")
-    places = stretches.repartition("customer_id", "start").selectExpr(
-        "*", f"explode(sequence(start, least(start + {_PLACES_PER_ROW - 1}, depth))) AS place"
+    visits = searches.selectExpr("*", f"explode(sequence(0, (taken + {length} - 1) DIV {_PAGE_SIZE})) AS page")
+    pages = aggregate(rankings, visit[1:], products="sort_array(collect_list(struct(slot, buyers, product_id)))")
+    new = f"slice(filter(products, product -> getbit(coalesce(owned, 0L), product.slot) = 0), 1, {length})"
+    offers = lookup_join(visits.join(owned, visit, "left"), pages, visit[1:]).selectExpr(
+        *visit, f"transform({new}, product -> struct(-product.buyers * boost, product.product_id)) AS offers"
     )
-    offers = lookup_join(places, rankings, ["shelf", "place"])
-    judged = aggregate(
-        offers.unionByName(bought.select(*_PURCHASE, "lines"), allowMissingColumns=True),
-        _PURCHASE,
-        score="round(max(buyers * boost), 6)",
-        popularity=f"max(if(shelf = {_OVERALL}, buyers, 0))",
-        is_new="count(lines) = 0",
+    # Each of these pages offers at least one product, so no list can reach beyond them.
+    first_pages = top(offers.where("bit_count(coalesce(owned, 0L)) < size(products)"), ["page"], length, by=visit[:2])
+
+    def best(offered: str) -> str:
+        return f"slice(array_distinct(sort_array(flatten(collect_list({offered}))).product_id), 1, {length})"
+
+    return aggregate(
+        first_pages, ["customer_id"], model=best("offers"), baseline=best(f"if(shelf = {_OVERALL}, offers, NULL)")
     )
-    return judged.where("is_new").drop("is_new")
 
 
-def recommend(offers: DataFrame, length: int = LIST_LENGTH, by: str = "score") -> DataFrame:
-    """Each customer's list from its candidates. Ranking them by "popularity" gives the plain best-seller list."""
-    return top(offers, [f"-{by}", "product_id"], length, by=["customer_id"]).select("customer_id", "rank", "product_id")
+def ranked(lists: DataFrame) -> DataFrame:
+    """The model's shortlists as one row per customer and `rank`."""
+    entries = lists.selectExpr("customer_id", "posexplode(model) AS (index, product_id)")
+    return entries.selectExpr("customer_id", "index + 1 AS rank", "product_id")
 
 
-def hit_rates(earlier: DataFrame, later: DataFrame, **lists: DataFrame) -> Row:
-    """Of the known `customers` who later bought something new to them, the share for whom each list held it."""
-    sources = {"earlier": earlier, "later": later, **lists}
-    marked = [rows.selectExpr(*_PURCHASE, f"'{name}' AS source") for name, rows in sources.items()]
-    found = aggregate(
-        reduce(DataFrame.union, marked), _PURCHASE, **{name: f"bool_or(source = '{name}')" for name in sources}
-    )
-    customers = aggregate(
-        found.where("earlier OR later"),
-        ["customer_id"],
-        tested="bool_or(earlier) AND NOT bool_and(earlier)",
-        **{name: f"bool_or({name} AND NOT earlier)" for name in lists},
+def hit_rates(lists: DataFrame, later: DataFrame) -> Row:
+    """Of the listed `customers` who later bought something new to them, the share for whom each list held it."""
+    kinds = ("model", "baseline")
+    tested = lookup_join(later, lists, ["customer_id"])
+    hits = {kind: f"bool_or(array_contains({kind}, product_id))" for kind in kinds}
+    rates = {kind: f"avg(int({kind}))" for kind in kinds}
+    return aggregate(aggregate(tested, ["customer_id"], **hits), [], customers="count(*)", **rates).first()
+
+
+def _rankings(bought: DataFrame) -> DataFrame:
+    """Each product's `page` and `slot` by its number of buyers, on the shelf where it mostly stands and overall."""
+    shelved = aggregate(bought, ["product_id", "shelf"], buyers="count(*)", lines="sum(lines)")
+    products = aggregate(
+        shelved, ["product_id"], usual="max(struct(buyers, shelf)).shelf", buyers="sum(buyers)", lines="sum(lines)"
     )
-    rates = {name: f"avg(int({name}))" for name in lists}
-    return aggregate(customers.where("tested"), [], customers="count(*)", **rates).first()
+    listed = products.selectExpr("product_id", "buyers", "lines", f"explode(array(usual, {_OVERALL})) AS shelf")
+    placed = running(materialize(listed), ["-buyers", "product_id"], {"place": "1"}, by=["shelf"])
+    position = (f"(place - 1) DIV {_PAGE_SIZE} AS page", f"int((place - 1) % {_PAGE_SIZE}) AS slot")
+    return materialize(placed.selectExpr(*listed.columns, *position))
 
 
-def _favourites(bought: DataFrame) -> DataFrame:
+def _favourites(owned: DataFrame, rankings: DataFrame) -> DataFrame:
     """Each customer's likeliest favourite `shelf`, and the `boost` by which its products beat others as popular."""
-    shares = aggregate(bought, ["shelf"], lines="sum(lines)").select(
-        "shelf", (F.col("lines") / bought.agg(F.sum("lines")).scalar()).alias("share")
+    shelves = rankings.where(f"shelf <> {_OVERALL}")
+    (all_lines,) = shelves.selectExpr("coalesce(sum(lines), 1)").first()
+    shares = aggregate(shelves, ["shelf"], share=f"sum(lines) / {all_lines}")
+    tastes = aggregate(
+        lookup_join(owned, shares, ["shelf"]),
+        ["customer_id", "shelf", "share"],
+        lines="sum(lines)",
+        taken="sum(bit_count(owned))",
     )
-    tastes = aggregate(bought, ["customer_id", "shelf"], lines="sum(lines)", taken="count(*)")
     lift = f"{LOYALTY_ODDS} / share"
-    weighed = lookup_join(tastes, shares, ["shelf"]).selectExpr("*", f"ln(share) + lines * log1p({lift}) AS evidence")
     # Evidence this strong means certainty, and more would overflow a double.
     odds = "exp(least(evidence, 600))"
     customers = aggregate(
-        weighed,
+        tastes.selectExpr("*", f"ln(share) + lines * log1p({lift}) AS evidence"),
         ["customer_id"],
         best="max(struct(evidence, shelf, share, taken))",
         all_odds=f"1 + sum({odds} - share)",
         all_taken="sum(taken)",
     )
-    return customers.select("*", "best.*").withColumn("boost", F.expr(f"1 + {lift} * {odds} / all_odds"))
+    return customers.select("*", "best.*").selectExpr("*", f"round(1 + {lift} * {odds} / all_odds, 4) AS boost")

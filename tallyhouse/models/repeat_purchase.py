@@ -22,8 +22,8 @@ _HABITS = {
     "lines_last_year": "count_if(age BETWEEN 1 AND 365)",
 }
 _FEATURES = {
-    **{name: f"round(2 * log1p({name})) / 2" for name in _HABITS},
-    "days_active": "round(log1p(days_since_first - days_since_last))",
+    **{name: f"rint(2 * log1p({name})) / 2" for name in _HABITS},
+    "days_active": "rint(log1p(days_since_first - days_since_last))",
     "quarters_away": f"double(least(days_since_last DIV {QUARTER_DAYS}, 8))",
 }
 

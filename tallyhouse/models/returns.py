@@ -26,5 +26,5 @@ def _examples(sales: DataFrame) -> DataFrame:
         "order_date",
         "order_status = 'Returned' AS returned",
         *_KINDS,
-        "double(round(discount, 2)) AS discount",
+        "rint(100 * discount) / 100 AS discount",
     )

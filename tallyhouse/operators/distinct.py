@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from tallyhouse.operators.grouping import Grouping, aggregate, columns_of, map_whole_groups, spread
+from tallyhouse.operators.grouping import Grouping, aggregate, columns_of, group_numbers, map_whole_groups, spread
 
 # Up to this many groupings, copying rows for each is cheaper than a detour through Arrow.
 _FEW_GROUPINGS = 8
@@ -43,17 +43,7 @@ def _mark_first_visits(visits: pa.Table, item: str, groupings: Sequence[Grouping
 
     These marks simply add up, from cells to groups, to the number of distinct items.
     """
-
-    @cache
-    def numbers(columns: Grouping) -> np.ndarray:
-        """For each visit, the number of its values in `columns`, counting them in order of first appearance."""
-        if len(columns) == 1:
-            values = visits[columns[0]].combine_chunks()
-        else:
-            values = pa.array(numbers(columns[:-1]) * len(visits) + numbers(columns[-1:]))
-        return values.dictionary_encode(null_encoding="encode").indices.to_numpy().astype(np.int64)
-
-    firsts = np.zeros(len(visits), np.int64)
+    numbers, firsts = group_numbers(visits), np.zeros(len(visits), np.int64)
     for bit, grouping in enumerate(groupings):
         firsts |= np.diff(np.maximum.accumulate(numbers((item, *grouping))), prepend=-1) << bit
     return visits.drop_columns(item).append_column("firsts", pa.array(firsts))

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import reduce
+from functools import cache, reduce
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,11 @@ def aggregate(rows: DataFrame, by: Sequence[str], /, **columns: str) -> DataFram
     return rows.groupBy(*by).agg(*(F.expr(f"{formula} AS {name}") for name, formula in columns.items()))
 
 
+def hash_first(key: str) -> list[Column]:
+    """The same groups as by `key`, but quicker to sort: ids tend to start alike, and their hashes do not."""
+    return [F.xxhash64(key), F.col(key)]
+
+
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames; a column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
@@ -65,5 +71,20 @@ def map_whole_groups(
         if pending:
             yield from function(pa.Table.from_batches(pending)).to_batches()
 
-    # Ids tend to start alike, so sorting by their hash first spares most comparisons of text.
-    return rows.repartition(key).sortWithinPartitions(F.xxhash64(key), key, *order).mapInArrow(apply, schema)
+    return rows.repartition(key).sortWithinPartitions(*hash_first(key), *order).mapInArrow(apply, schema)
+
+
+def group_numbers(table: pa.Table) -> Callable[[Grouping], np.ndarray]:
+    """A function that numbers each row's group under any grouping, counting from 0 in order of first appearance."""
+
+    @cache
+    def numbers(columns: Grouping) -> np.ndarray:
+        if not columns:
+            return np.zeros(len(table), np.int64)
+        if len(columns) == 1:
+            values = table[columns[0]].combine_chunks()
+        else:
+            values = pa.array(numbers(columns[:-1]) * len(table) + numbers(columns[-1:]))
+        return values.dictionary_encode(null_encoding="encode").indices.to_numpy().astype(np.int64)
+
+    return numbers

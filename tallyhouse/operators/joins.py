@@ -17,7 +17,8 @@ MAX_HOT_KEYS = 1000
 
 _BYTES_PER_ROW = 32
 _BYTES_PER_VALUE = 8
-_SALTS_PER_TASK = 8
+# Salts land on tasks by chance, so it takes many per task to load them evenly.
+_SALTS_PER_TASK = 32
 
 
 def fits_broadcast(table: DataFrame) -> bool:

@@ -41,7 +41,7 @@ def count_baskets(lines: DataFrame, min_baskets: int, block_size: int = 64) -> B
     else:
         sized = lookup_join(lines, sizes, ["hash"], "left")
         small = _item_lists(sized.where("size IS NULL"))
-        large = materialize(sized.where("size IS NOT NULL").select("basket", "item").distinct())
+        large = materialize(sized.where("size IS NOT NULL").select("basket", "size", "item").distinct())
         pairs = _pairs_with_large_baskets(small, large, min_baskets, block_size)
         items = _items(small).union(large.select("item"))
         baskets = small.count() + large.select("basket").distinct().count()
@@ -55,7 +55,7 @@ def _item_lists(lines: DataFrame) -> DataFrame:
 
 
 def _pairs_with_large_baskets(small: DataFrame, large: DataFrame, min_baskets: int, block_size: int) -> DataFrame:
-    held = materialize(top(large, ["-size", "basket"], min_baskets - 1, by=["item"]).select("basket"))
+    held = materialize(top(large, ["-size", "basket"], min_baskets - 1, by=["item"]).select("basket", "item"))
     blocks = _blocks(large.join(held, held.columns, "left_anti").select(held.columns), block_size)
     met = materialize(_count(_pairs_within(small.union(blocks.select("items"))).union(_pairs_across(blocks))))
 
@@ -68,8 +68,8 @@ def _pairs_with_large_baskets(small: DataFrame, large: DataFrame, min_baskets: i
 
 def _blocks(contents: DataFrame, block_size: int) -> DataFrame:
     """Cut each basket into blocks of about `block_size` items, so that no row ever holds a large basket whole."""
-    counted = lookup_join(contents, aggregate(contents, ["basket"], blocks=f"ceil(count(*) / {block_size})"), ["basket"])
-    placed = counted.selectExpr("*", "pmod(xxhash64(item), blocks) AS block")
+    cuts = aggregate(contents, ["basket"], blocks=f"ceil(count(*) / {block_size})")
+    placed = lookup_join(contents, cuts, ["basket"]).selectExpr("*", "pmod(xxhash64(item), blocks) AS block")
     return aggregate(placed, ["basket", "blocks", "block"], items="collect_list(item)")
 
 

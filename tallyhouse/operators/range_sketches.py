@@ -12,15 +12,15 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tallyhouse.operators.grouping import aggregate, map_whole_groups, subsets
+from tallyhouse.operators.grouping import aggregate, group_numbers, map_whole_groups, subsets
 
 # 8,192 registers of one byte give a standard error of 1.15%.
 REGISTER_BITS = 13
 _REGISTERS = 2**REGISTER_BITS
-_DAYS_PER_BLOCK = 16
+_ENTRY = np.dtype([("day", "<i4"), ("register", "<i2"), ("rank", "u1")])
+_RANGES_AT_ONCE = 64
 
 
 def distinct_in_ranges(events: DataFrame, ranges: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -41,56 +41,58 @@ def distinct_in_ranges(events: DataFrame, ranges: DataFrame, by: Sequence[str])
     cells = aggregate(hashed, [*by, "day", "register"], rank="max(rank)")
 
     keys = ", ".join(f"{name} string" for name in by)
-    lists = "day array<int>, register array<smallint>, rank array<tinyint>"
-    slices = map_whole_groups(cells, "register", partial(_merge_into_slices, by=list(by)), f"{keys}, {lists}")
+    slices = map_whole_groups(cells, "register", partial(_merge_into_slices, by=by), f"{keys}, entries binary")
     asked = ranges.selectExpr(*by, "bigint(first_day)", "bigint(last_day)").where("first_day <= last_day").distinct()
     answers = f"{keys}, first_day long, last_day long, estimate long"
     return asked.groupBy(*by).cogroup(slices.groupBy(*by)).applyInArrow(_answer_ranges, answers)
 
 
-def _merge_into_slices(cells: pa.Table, by: list[str]) -> pa.Table:
-    """The highest rank per day and register of each slice that includes these cells, as one row of lists per slice."""
-    entry, slices = ["day", "register", "rank_max"], []
+def _merge_into_slices(cells: pa.Table, by: Sequence[str]) -> pa.Table:
+    """The highest rank per day and register of each slice that includes these cells, packed as one row per slice."""
+    cells = cells.sort_by([("day", "ascending"), ("register", "ascending"), ("rank", "descending")])
+    entries = np.rec.fromarrays([cells[name].to_numpy() for name in _ENTRY.names], _ENTRY).view(f"V{_ENTRY.itemsize}")
+    numbers = group_numbers(cells)
+    spots, slices = numbers(("day", "register")), []
     for named in subsets(by):
-        highest = cells.group_by([*named, "day", "register"], use_threads=False).aggregate([("rank", "max")])
-        for name in set(by) - set(named):
-            highest = highest.append_column(name, pa.nulls(len(highest), cells[name].type))
-        packed = highest.group_by(by, use_threads=False).aggregate([(name, "list") for name in entry])
-        slices.append(packed.select([*by, *(f"{name}_list" for name in entry)]))
-    return pa.concat_tables(slices).rename_columns([*by, "day", "register", "rank"]).combine_chunks()
+        rows = np.argsort(numbers(named), kind="stable")
+        opens_slice = np.diff(numbers(named)[rows], prepend=-1) != 0
+        is_highest = opens_slice | (np.diff(spots[rows], prepend=-1) != 0)
+        packed = np.split(entries[rows[is_highest]], np.flatnonzero(opens_slice[is_highest])[1:])
+        firsts = cells.take(rows[opens_slice])
+        keys = {name: firsts[name] if name in named else pa.nulls(len(firsts), firsts[name].type) for name in by}
+        slices.append(pa.table({**keys, "entries": [part.tobytes() for part in packed]}))
+    return pa.concat_tables(slices).combine_chunks()
 
 
-def _answer_ranges(ranges: pa.Table, entries: pa.Table) -> pa.Table:
-    """Estimate all ranges of one slice, and keep those that are not empty."""
+def _answer_ranges(ranges: pa.Table, parts: pa.Table) -> pa.Table:
+    """Estimate all ranges of one slice, and keep those that are not empty.
+
+    Sketches are widened to 2, 4, 8 and more days. Any range is then the union of two that overlap.
+    """
     estimates = np.zeros(len(ranges), np.int64)
-    if len(ranges) and len(entries):
-        day, register, rank = (pc.list_flatten(entries[name]).to_numpy() for name in ("day", "register", "rank"))
-        days, row = np.unique(day, return_inverse=True)
-        sketches = np.zeros((-(-len(days) // _DAYS_PER_BLOCK) * _DAYS_PER_BLOCK, _REGISTERS), np.uint8)
-        sketches[row, register] = rank
-        blocks = sketches.reshape(-1, _DAYS_PER_BLOCK, _REGISTERS).max(axis=1)
+    if len(ranges) and len(parts):
+        entries = np.frombuffer(b"".join(parts["entries"].to_pylist()), _ENTRY)
+        days, row = np.unique(entries["day"], return_inverse=True)
+        registers, column = np.unique(entries["register"], return_inverse=True)
+        sketches = np.zeros((len(days), len(registers)), np.uint8)
+        sketches[row, column] = entries["rank"]
         starts = days.searchsorted(ranges["first_day"].to_numpy(), "left")
         ends = days.searchsorted(ranges["last_day"].to_numpy(), "right")
-        for index in np.flatnonzero(starts < ends):
-            estimates[index] = _estimate(_merge(sketches, blocks, int(starts[index]), int(ends[index])))
+        for width in 2 ** np.arange(int((ends - starts).max()).bit_length()):
+            due = np.flatnonzero((ends - starts) // width == 1)
+            for some in np.split(due, range(_RANGES_AT_ONCE, len(due), _RANGES_AT_ONCE)):
+                estimates[some] = _estimates(np.maximum(sketches[starts[some]], sketches[ends[some] - width]))
+            sketches = np.maximum(sketches[:-width], sketches[width:], out=sketches[:-width])
     return ranges.append_column("estimate", pa.array(estimates)).filter(pa.array(estimates > 0))
 
 
-def _merge(sketches: np.ndarray, blocks: np.ndarray, start: int, end: int) -> np.ndarray:
-    """The union of the daily sketches from `start` up to `end`, by whole blocks of days where they fit."""
-    first_block, end_block = -(-start // _DAYS_PER_BLOCK), end // _DAYS_PER_BLOCK
-    if first_block >= end_block:
-        return sketches[start:end].max(axis=0)
-    before, after = sketches[start : first_block * _DAYS_PER_BLOCK], sketches[end_block * _DAYS_PER_BLOCK : end]
-    return np.concatenate([before, blocks[first_block:end_block], after]).max(axis=0)
-
-
-def _estimate(sketch: np.ndarray) -> int:
-    """The size of a non-empty set, as in Ertl, "New cardinality estimation algorithms for HyperLogLog sketches".
+def _estimates(sketches: np.ndarray) -> np.ndarray:
+    """Sizes of non-empty sets, as in Ertl, "New cardinality estimation algorithms for HyperLogLog sketches" (2017).
 
     That estimator needs no tables of corrections: a short series stands in for the empty registers.
     """
-    with_rank = np.bincount(sketch) / len(sketch)
-    empty, powers = with_rank[0], 2.0 ** np.arange(1, 2 * REGISTER_BITS)
-    mean = with_rank @ 0.5 ** np.arange(len(with_rank)) + empty**powers @ powers / 2
-    return round(len(sketch) / (2 * np.log(2) * mean))
+    empty = 1 - np.count_nonzero(sketches, axis=1) / _REGISTERS
+    powers = 2.0 ** np.arange(1, 2 * REGISTER_BITS)
+    weights = np.append(0, 0.5 ** np.arange(1, 65))
+    mean = weights.take(sketches).sum(axis=1) / _REGISTERS + empty + empty[:, None] ** powers @ powers / 2
+    return np.rint(_REGISTERS / (2 * np.log(2) * mean))

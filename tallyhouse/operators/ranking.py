@@ -10,6 +10,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.grouping import hash_first
+
 
 def sort_keys(order: Sequence[str]) -> list[Column]:
     """The sort expressions of an order."""
@@ -54,6 +56,5 @@ def mark_least(rows: DataFrame, key: str, flag: str) -> DataFrame:
 def _one_per_key(rows: DataFrame, key: str, pick: Callable, aggregates: Sequence[Column]) -> DataFrame:
     # An aggregate, unlike a window, shrinks a key to one row per task before the shuffle.
     others = ", ".join(name for name in rows.columns if name != key)
-    # This aggregate sorts its keys. Ids tend to start alike, so their hash goes first to spare comparing text.
-    picked = rows.groupBy(F.xxhash64(key), key).agg(pick(F.expr(f"struct({others})")).alias("_row"), *aggregates)
+    picked = rows.groupBy(*hash_first(key)).agg(pick(F.expr(f"struct({others})")).alias("_row"), *aggregates)
     return picked.select(key, "_row.*", *picked.columns[3:])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import fits_broadcast
@@ -18,17 +18,15 @@ class Repeats(NamedTuple):
     others: DataFrame
 
 
-def split_repeats(rows: DataFrame, key: Column) -> Repeats:
-    """Part the rows of a columnar table by whether their key may repeat.
+def split_repeats(rows: DataFrame, key: str) -> Repeats:
+    """Part the rows of a columnar table by whether their `key`, a SQL expression, may repeat.
 
     Repeats are found by shuffling eight bytes of hash per row. If they are few enough to broadcast,
-    both parts are filtered scans. Otherwise all rows count as `others`. So they do in a table with
-    fewer partitions than there are cores, which gains from being shuffled.
+    both parts are filtered scans. Otherwise all rows count as `others`.
     """
-    if rows.rdd.getNumPartitions() >= rows.sparkSession.sparkContext.defaultParallelism:
-        hashed = rows.withColumn("_hash", F.xxhash64(key))
-        repeated = materialize(hashed.groupBy("_hash").count().where("count > 1").select("_hash"))
-        if fits_broadcast(repeated):
-            parts = (hashed.join(F.broadcast(repeated), "_hash", how) for how in ("left_anti", "left_semi"))
-            return Repeats(*(part.drop("_hash") for part in parts))
-    return Repeats(rows.where("false"), rows)
+    hashed = rows.selectExpr("*", f"xxhash64({key}) AS _hash")
+    repeated = materialize(hashed.groupBy("_hash").count().where("count > 1").drop("count"))
+    if not fits_broadcast(repeated):
+        return Repeats(rows.where("false"), rows)
+    repeated = F.broadcast(repeated)
+    return Repeats(*(hashed.join(repeated, "_hash", how).drop("_hash") for how in ("left_anti", "left_semi")))

@@ -8,24 +8,27 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.grouping import aggregate
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.running import running
-from tallyhouse.operators.grouping import aggregate
 from tallyhouse.sources.scratch import materialize
 
 
-def stratified_sample(rows: DataFrame, by: Sequence[str], share: Decimal, minimum: int, seed: int) -> DataFrame:
+def stratified_sample(
+    rows: DataFrame, key: str, by: Sequence[str], share: Decimal, minimum: int, seed: int
+) -> DataFrame:
     """Draw `share` of each group, rounded up and at least `minimum` rows, and add the `weight` of each drawn row.
 
-    A row's lot is a hash of its content, so the sample does not depend on partitioning or retries.
+    A row's lot is a hash of its `key`, so the sample does not depend on partitioning or retries.
     The lowest lots win. As in Meng, "Scalable Simple Random Sampling and Stratified Sampling" (2013),
     lots too high to win are left out before sorting; the chance that too few remain is below 1e-20.
     """
-    quota = f"least(count(*), greatest(ceil(count(*) * {share:f}), {minimum}))"
+    quota = f"least(count(*), greatest(bigint(ceil(count(*) * {share:f})), {minimum}))"
     groups = aggregate(rows, by, _size="count(*)", _quota=quota)
-    entered = rows.withColumn("_lot", F.xxhash64(F.lit(seed), *rows.columns))
+    entered = rows.withColumn("_lot", F.xxhash64(F.lit(seed), F.expr(key)))
     hopeful = lookup_join(entered, groups, by).where(
         "_lot / pow(2, 64) + 0.5 <= (_quota + 10 * sqrt(_quota) + 100) / _size"
     )
-    placed = running(materialize(hopeful), ["_lot"], {"_place": "1"}, by=by)
+    hopeful = materialize(hopeful.withColumn("_content", F.xxhash64(*rows.columns)))
+    placed = running(hopeful, ["_lot", "_content"], {"_place": "1"}, by=by)
     return placed.where("_place <= _quota").selectExpr(*rows.columns, "_size / _quota AS weight")

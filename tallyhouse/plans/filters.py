@@ -19,10 +19,12 @@ from tallyhouse.schemas import DIMENSIONS
 # Stands for an unset filter in join keys. Neither a cleaned value nor a search term can be a space.
 ANY_VALUE = " "
 
+Choice = str | Sequence[str] | None
+
 
 @dataclass(frozen=True)
 class SalesFilter:
-    """An inclusive range of order dates and one value for each dimension; all are optional.
+    """An inclusive range of order dates and, for each dimension, a value or a list of alternatives. All are optional.
 
     None and empty text set no filter. Case and surrounding white space do not matter, so a value of
     only blanks matches nothing. A malformed date is refused when the filter is made.
@@ -30,10 +32,10 @@ class SalesFilter:
 
     start_date: date | str | None = None
     end_date: date | str | None = None
-    region: str | None = None
-    category: str | None = None
-    customer_segment: str | None = None
-    sales_channel: str | None = None
+    region: Choice = None
+    category: Choice = None
+    customer_segment: Choice = None
+    sales_channel: Choice = None
 
     def __post_init__(self) -> None:
         for name in ("start_date", "end_date"):
@@ -56,7 +58,7 @@ class SalesFilter:
 
     def condition(self) -> Column:
         """Whether a cleaned line passes."""
-        tests = [_matches(name, getattr(self, name)) for name in DIMENSIONS if getattr(self, name)]
+        tests = [_matches(name, self._chosen(name)) for name in DIMENSIONS if self._chosen(name)]
         if self.start_date:
             tests.append(F.col("order_date") >= _day(self.start_date))
         if self.end_date:
@@ -68,11 +70,15 @@ class SalesFilter:
         return sales.where(self.condition())
 
     def read_published(self, spark: SparkSession, path: str) -> DataFrame:
-        """The published sales that pass, read from the folders of the chosen region and category only."""
-        chosen = {name: getattr(self, name) for name in FOLDERS}
-        folders = {name: _as_cleaned(value) for name, value in chosen.items() if value and value.isascii()}
+        """The published sales that pass, read from the folders of the chosen regions and categories only."""
+        chosen = {name: self._chosen(name) for name in FOLDERS}
+        folders = {name: _as_cleaned(values) for name, values in chosen.items() if values and _are_ascii(values)}
         return self.apply(read_published_sales(spark, path, **folders))
 
+    def _chosen(self, dimension: str) -> list[str]:
+        given = getattr(self, dimension) or []
+        return [given] if isinstance(given, str) else [value for value in given if value]
+
 
 NO_FILTER = SalesFilter()
 
@@ -81,13 +87,17 @@ def _day(value: date) -> Column:
     return F.lit(value.isoformat()).cast("date")
 
 
-def _as_cleaned(value: str) -> Column:
-    return capitalised(search_term(F.lit(value)))
+def _are_ascii(values: list[str]) -> bool:
+    return all(value.isascii() for value in values)
+
+
+def _as_cleaned(values: list[str]) -> list[Column]:
+    return [capitalised(search_term(F.lit(value))) for value in values]
 
 
-def _matches(dimension: str, value: str) -> Column:
-    # Spelling the value like the column gives a test that Parquet can apply while scanning.
+def _matches(dimension: str, values: list[str]) -> Column:
+    # Spelling the values like the column gives a test that Parquet can apply while scanning.
     # Beyond ASCII a change of case is not always reversible, so there the column is lowered.
-    if value.isascii():
-        return F.col(dimension) == _as_cleaned(value)
-    return F.lower(dimension) == search_term(F.lit(value))
+    if _are_ascii(values):
+        return F.col(dimension).isin(_as_cleaned(values))
+    return F.lower(dimension).isin([search_term(F.lit(value)) for value in values])

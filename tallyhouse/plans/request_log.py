@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import decimal_total
+from tallyhouse.functions import money
 from tallyhouse.functions.text import empty_to_null, search_term
 from tallyhouse.operators.grouping import aggregate
 from tallyhouse.operators.joins import lookup_join
@@ -20,7 +20,11 @@ from tallyhouse.plans.measures import MARGIN, RETURN_RATE, totals
 from tallyhouse.schemas import DIMENSIONS
 
 _COUNTS = ("transactions", "units_sold", "returned")
-_AMOUNTS = ("revenue", "profit")
+# Amounts run in two parts, so that a huge one early on does not cost later ranges their cents.
+_PARTS = {name: (f"coarse_{name}", f"fine_{name}") for name in ("revenue", "profit")}
+_RUNNING = {name: name for name in _COUNTS} | {
+    part: value for name, parts in _PARTS.items() for part, value in zip(parts, money.split(name), strict=True)
+}
 _QUESTION = (*DIMENSIONS, "first_day", "last_day")
 # Further from the epoch than any date.
 _OPEN_END = 2**31
@@ -32,11 +36,12 @@ def request_totals(sales: DataFrame, requests: DataFrame) -> DataFrame:
     ends = _questions(requests).selectExpr(
         "request_id", *DIMENSIONS, "stack(2, last_day, 1, least(first_day - 1, last_day), -1) AS (day, sign)"
     )
+    between_ends = "coalesce(sum(sign * {}), 0)".format
     answers = aggregate(
         lookup_join(ends, _running_totals(sales, ends), [*DIMENSIONS, "day"]),
         ["request_id"],
-        **{name: f"coalesce(sum(sign * {name}), 0)" for name in _COUNTS},
-        **{name: f"coalesce(double(sum(if(sign > 0, {name}, -{name}))), 0D)" for name in _AMOUNTS},
+        **{name: between_ends(name) for name in _COUNTS},
+        **{name: money.rejoin(*map(between_ends, parts)) for name, parts in _PARTS.items()},
     )
     return answers.selectExpr(
         "request_id",
@@ -74,22 +79,20 @@ def _questions(requests: DataFrame) -> DataFrame:
 def _running_totals(sales: DataFrame, wanted: DataFrame) -> DataFrame:
     """For each slice and `day` in `wanted`, the totals of all sales up to that day. The calendar bounds the window."""
     cells = totals(sales, *DIMENSIONS, "order_date").selectExpr(
-        *_lowered(), "bigint(unix_date(order_date)) AS day", *_COUNTS, *_AMOUNTS, "false AS wanted"
+        *_lowered(),
+        "bigint(unix_date(order_date)) AS day",
+        *(f"{value} AS {name}" for name, value in _RUNNING.items()),
+        "false AS wanted",
     )
     marks = wanted.select(*DIMENSIONS, "day").distinct().withColumn("wanted", F.lit(True))
     # A day's cells meet before each is copied to the 16 slices that include it, so the copies are not shuffled.
     entries = cells.unionByName(marks, allowMissingColumns=True).repartition("day")
     for name in DIMENSIONS:
         entries = entries.withColumn(name, F.expr(f"explode(if(wanted, array({name}), array({name}, '{ANY_VALUE}')))"))
-    calendar = aggregate(
-        entries,
-        [*DIMENSIONS, "day"],
-        wanted="bool_or(wanted)",
-        **{name: f"sum({name})" for name in _COUNTS},
-        **{name: decimal_total(name) for name in _AMOUNTS},
-    )
+    sums = {name: f"sum({name})" for name in _RUNNING}
+    calendar = aggregate(entries, [*DIMENSIONS, "day"], wanted="bool_or(wanted)", **sums)
     so_far = Window.partitionBy(*DIMENSIONS).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = calendar.withColumns({name: F.sum(name).over(so_far) for name in (*_COUNTS, *_AMOUNTS)})
+    running = calendar.withColumns({name: F.sum(name).over(so_far) for name in _RUNNING})
     return running.where("wanted").drop("wanted")
 
 

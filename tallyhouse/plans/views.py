@@ -148,7 +148,7 @@ def filter_options(sales: DataFrame) -> DataFrame:
 def reporting_period(sales: DataFrame) -> DataFrame:
     """The first and last date and month that have sales; all are null without any."""
     dates = aggregate(sales, [], min_date="min(order_date)", max_date="max(order_date)")
-    return dates.withColumns({"first_month": year_month(F.col("min_date")), "last_month": year_month(F.col("max_date"))})
+    return dates.withColumns({"first_month": year_month(dates.min_date), "last_month": year_month(dates.max_date)})
 
 
 def product_margins(sales: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 """Outputs for other systems to read: Parquet, whole or in folders by column value, and JSON records.
 
 Each write replaces the whole output through Spark's overwrite mode, so running a job again, also
-after it stopped halfway, leaves exactly one copy of the current data.
+after it stopped halfway, leaves exactly one copy of the current data. A folder that holds anything
+but Spark's output is refused, so a mistyped path costs nobody their files.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +21,8 @@ from tallyhouse.sources import files, parquet
 # Escaping can triple a value's length, and file systems allow 255 bytes for a name.
 _LONGEST_FOLDER_VALUE = 72
 _NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
+# Markers and checksums, data files, and folders by column value.
+_SPARK_OUTPUT = re.compile(r"_.*|\..*\.crc|\.spark-staging.*|part-.*|\w+=.*", re.DOTALL)
 
 
 def refuse_overlap(spark: SparkSession, source: str, output: str) -> None:
@@ -30,6 +34,7 @@ def refuse_overlap(spark: SparkSession, source: str, output: str) -> None:
 
 def write_table(rows: DataFrame, output: str) -> DataFrame:
     """Publish a result as one Parquet folder and return it as read from there."""
+    _refuse_other_files(rows.sparkSession, output)
     parquet.writer(rows).parquet(output, mode="overwrite")
     return parquet.read(rows.sparkSession, output, rows.schema)
 
@@ -40,6 +45,7 @@ def write_folders(frame: DataFrame, output: str, by: Sequence[str]) -> int:
     Rebalancing gives a small folder one file and spreads a large one over many tasks. A value that
     cannot be a folder name is filed under its digest and kept in the column `<name>_in_full`.
     """
+    _refuse_other_files(frame.sparkSession, output)
     in_full = {f"{name}_in_full": F.when(~_fits_folder(F.col(name)), F.col(name)) for name in by}
     filed = frame.withColumns({**in_full, **{name: _folder_value(F.col(name)) for name in by}})
     writer = parquet.writer(filed.hint("rebalance", *by)).option("partitionOverwriteMode", "static")
@@ -48,16 +54,17 @@ def write_folders(frame: DataFrame, output: str, by: Sequence[str]) -> int:
 
 
 def read_folders(
-    spark: SparkSession, path: str, schema: StructType, by: Sequence[str], **only: str | Column
+    spark: SparkSession, path: str, schema: StructType, by: Sequence[str], **only: str | list[Column]
 ) -> DataFrame:
-    """Read what `write_folders` published. `only` picks folders by value; the others are not scanned.
+    """Read what `write_folders` published. `only` picks folders by a value or several; others are not scanned.
 
     The schema is given so that a region called '007' does not come back as a number.
     """
     stored = StructType([*schema, *layout(**{f"{name}_in_full": TEXT for name in by})])
     rows = parquet.read(spark, path, stored)
-    for name, value in only.items():
-        rows = rows.where(F.col(name) == _folder_value(F.lit(value)))
+    for name, chosen in only.items():
+        values = [F.lit(chosen)] if isinstance(chosen, str) else chosen
+        rows = rows.where(F.col(name).isin([_folder_value(value) for value in values]))
     return rows.selectExpr(
         *(f"coalesce({name}_in_full, {name}) AS {name}" if name in by else name for name in schema.names)
     )
@@ -69,11 +76,17 @@ def write_json(records: DataFrame, output: str) -> DataFrame:
     Dates become yyyy-MM-dd text, fractions get two places, NaN and infinities become 0, and
     null fields are written out.
     """
+    _refuse_other_files(records.sparkSession, output)
     portable = records.select(*(_portable(F.col(name), kind).alias(name) for name, kind in records.dtypes))
     portable.write.json(output, mode="overwrite", ignoreNullFields=False)
     return records.sparkSession.read.schema(portable.schema).json(files.literal(output), mode="FAILFAST")
 
 
+def _refuse_other_files(spark: SparkSession, output: str) -> None:
+    if others := [name for name in files.names(spark, output) if not _SPARK_OUTPUT.fullmatch(name)]:
+        raise FileExistsError(f"{output} is not replaced, because it holds {others[0]}, which is no earlier output")
+
+
 def _fits_folder(value: Column) -> Column:
     return (F.octet_length(value) <= _LONGEST_FOLDER_VALUE) & (value != _NULL_FOLDER_VALUE)
 
@@ -86,7 +99,6 @@ def _portable(value: Column, kind: str) -> Column:
     if kind == "date":
         return F.date_format(value, "yyyy-MM-dd")
     if kind == "double":
-        return F.when(~is_finite(value), 0.0).otherwise(F.round(value, 2))
-    if kind.startswith("decimal"):
-        return F.round(value, 2).cast("double")
+        has_two_places = F.rint(100 * value) / 100 == value
+        return F.when(~is_finite(value), 0.0).when(has_two_places, value + 0.0).otherwise(F.round(value, 2))
     return value

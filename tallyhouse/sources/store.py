@@ -112,11 +112,8 @@ class Store:
         schema, partition_by = self._schema(name), self._tables[name]["partition_by"]
         if set(rows.columns) != set(schema.names):
             raise ValueError(f"The table {name} has the columns {schema.names}, not {rows.columns}")
-        rows = rows.to(schema)
-        if partition_by:
-            rows = rows.hint("rebalance", *partition_by)
         path = f"{name}/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
-        parquet.writer(rows).parquet(f"{self.path}/{path}", partitionBy=partition_by)
+        parquet.writer(rows.to(schema)).parquet(f"{self.path}/{path}", partitionBy=partition_by)
         return {"path": path, "bytes": files.size(self.spark, f"{self.path}/{path}")}
 
     def _open(self, name: str, folder: dict) -> DataFrame:

@@ -13,8 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.functions.dates import utc_date
+from tallyhouse.operators.grouping import union_by_name
 from tallyhouse.schemas import FEED
 from tallyhouse.sources import files
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import Store
 
 # Applies one micro-batch of raw messages to a store, without committing.
@@ -64,15 +67,22 @@ def catch_up(source: str, store: Store, step: Step, files_per_batch: int = FILES
     return store
 
 
-def first_deliveries(store: Store, batch: DataFrame, *logs: str) -> DataFrame:
-    """One row for each message of the batch that is in none of the tables `logs`.
+def first_deliveries(store: Store, messages: DataFrame, *logs: str) -> DataFrame:
+    """One row, with its `received_date`, for each of the messages that is in none of the tables `logs`.
 
-    Only the id column of the logs is read, and only from row groups within the batch's range of ids.
+    A replay repeats the whole row, the time of first arrival included. So however late it comes, only
+    the ids of its own day have to be read from the logs.
     """
-    messages = batch.dropDuplicates(["message_id"])
-    stored = [store.read(name).select("message_id") for name in logs if name in store]
-    if stored:
-        lowest, highest = batch.agg(F.min("message_id"), F.max("message_id")).first()
-        for ids in stored:
-            messages = messages.join(ids.where(F.col("message_id").between(lowest, highest)), "message_id", "left_anti")
-    return messages
+    new = messages.distinct().withColumn("received_date", utc_date(F.col("received_at")))
+    stored = [store.read(name).select("received_date", "message_id") for name in logs if name in store]
+    if not stored:
+        return new
+    new = materialize(new)
+    days = [day for (day,) in new.select("received_date").distinct().collect()]
+    seen = union_by_name(stored).where(F.col("received_date").isin(days))
+    return new.join(seen.select("message_id"), "message_id", "left_anti")
+
+
+def log_new(store: Store, log: str, messages: DataFrame) -> DataFrame:
+    """Append the messages that the table `log` does not hold yet, and return them."""
+    return store.append(log, first_deliveries(store, messages, log))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.curation.cleaning import assess, enrich, valid_lines
+from tallyhouse.curation.cleaning import assess, enrich, valid_lines, with_reason
 from tallyhouse.functions import dates
 from tallyhouse.functions.money import decimal_total, total
 from tallyhouse.maintenance.merging import VERSION, Merge, merge_messages, seed_sales
@@ -17,10 +17,10 @@ from tallyhouse.maintenance.totals import AMOUNT_CHANGES, add_to_totals
 from tallyhouse.operators.grouping import aggregate
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ranking import greatest_per_key, least_per_key
-from tallyhouse.schemas import ENVELOPE, RAW_COLUMNS
+from tallyhouse.schemas import ENVELOPE
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import DELETED, Store
-from tallyhouse.streaming.feed import first_deliveries
+from tallyhouse.streaming.feed import first_deliveries, log_new
 
 # The tables that the jobs keep.
 MESSAGES = "messages"
@@ -41,24 +41,23 @@ CURRENT_VALUES = ("order_date", "customer_id", "product_id", "order_status", "qu
 
 def curate_messages(store: Store, batch: DataFrame) -> None:
     """Append each new message to `messages`, cleaned, or to `quarantine`, as delivered and with the reason."""
-    new = first_deliveries(store, batch, MESSAGES, QUARANTINE)
-    judged = materialize(assess(new.selectExpr("*", f"struct({', '.join(RAW_COLUMNS)}) AS delivered")))
-    store.append(MESSAGES, enrich(judged.where("reason IS NULL").drop("delivered", "reason")))
-    store.append(QUARANTINE, judged.where("reason IS NOT NULL").select(*ENVELOPE.names, "delivered.*", "reason"))
+    new = materialize(first_deliveries(store, batch, MESSAGES, QUARANTINE))
+    store.append(MESSAGES, valid_lines(new))
+    store.append(QUARANTINE, with_reason(new).where("reason IS NOT NULL"))
 
 
 def track_current_sales(store: Store, batch: DataFrame) -> None:
     """Keep each transaction's newest valid version, and its number of versions, in `current_sales`."""
-    new = valid_lines(first_deliveries(store, batch, MESSAGES)).select("transaction_id", *VERSION, *CURRENT_VALUES)
-    versions = store.append(MESSAGES, new).withColumn("versions", F.lit(1))
+    new = log_new(store, MESSAGES, _valid(batch, "transaction_id", *CURRENT_VALUES))
+    versions = new.selectExpr("transaction_id", *VERSION, *CURRENT_VALUES, "1L AS versions")
     if CURRENT in store:
-        versions = versions.unionByName(store.read(CURRENT, matching=versions.select("transaction_id")))
+        versions = versions.unionByName(store.read(CURRENT, matching=new.select("transaction_id")))
     newest = greatest_per_key(versions, "transaction_id", F.sum("versions").alias("all_versions"))
     store.upsert(CURRENT, newest.drop("versions").withColumnRenamed("all_versions", "versions"), ["transaction_id"])
 
 
 def seed_trend(store: Store, sales: DataFrame) -> None:
-    """Start the monthly `trend` from loaded sales. Each order of a month is stored as one line, to be taken out again."""
+    """Start the monthly `trend` from loaded sales. An order is stored as one line per month, to be taken out again."""
     order = ["transaction_id", "year_month"]
     single = sales.where("NOT id_may_repeat").select(*order, "revenue", "profit")
     merged = aggregate(sales.where("id_may_repeat"), order, revenue=total("revenue"), profit=total("profit"))
@@ -68,7 +67,7 @@ def seed_trend(store: Store, sales: DataFrame) -> None:
 
 def track_trend(store: Store, batch: DataFrame) -> None:
     """Move the seeded `trend` by what new sales add and corrections change, in whichever month."""
-    _add_to_trend(store, merge_messages(store, valid_lines(batch), recall=("year_month", "revenue", "profit")))
+    _add_to_trend(store, merge_messages(store, valid_lines(batch), recall=("year_month", *AMOUNT_CHANGES)))
 
 
 def count_hourly_statuses(store: Store, batch: DataFrame) -> None:
@@ -76,12 +75,11 @@ def count_hourly_statuses(store: Store, batch: DataFrame) -> None:
 
     Lateness is a property of the message, its delay, so it does not depend on when the job runs.
     """
-    new = materialize(valid_lines(first_deliveries(store, batch, MESSAGES)))
-    store.append(MESSAGES, new.select("message_id"))
-    store.append(LATE, new.where(_is_late()))
+    log_new(store, LATE, valid_lines(batch.where(_is_late())))
+    new = log_new(store, MESSAGES, _valid(batch.where(~_is_late()), "order_status", "revenue"))
     key = ["hour_start", "order_status"]
-    in_time = new.where(~_is_late()).withColumn("hour_start", dates.utc_hour(F.col("changed_at")))
-    changes = aggregate(in_time, key, messages="count(*)", revenue=decimal_total("revenue"))
+    placed = new.withColumn("hour_start", dates.utc_hour(F.col("changed_at")))
+    changes = aggregate(placed, key, messages="count(*)", revenue=decimal_total("revenue"))
     add_to_totals(store, HOURLY, changes, key, size="messages")
 
 
@@ -91,13 +89,17 @@ def track_customers(store: Store, batch: DataFrame) -> None:
     A correction can move a customer's last order date back, which a running maximum cannot follow.
     So totals are kept per customer and day, and the customers touched are summed from those.
     """
-    messages = valid_lines(batch).select("transaction_id", *VERSION, "customer_id", "order_date", "revenue", "profit")
     day = ["customer_id", "order_date"]
-    merge = merge_messages(store, messages, recall=(*day, "revenue", "profit"))
+    line = (*day, *AMOUNT_CHANGES)
+    merge = merge_messages(store, valid_lines(batch).select("transaction_id", *VERSION, *line), recall=line)
     changes = aggregate(merge.signed(), day, **AMOUNT_CHANGES, orders="sum(sign)")
-    touched = add_to_totals(store, CUSTOMER_DAYS, changes, day, size="orders").select("customer_id").distinct()
+    days = add_to_totals(store, CUSTOMER_DAYS, changes, day, size="orders")
+    if CUSTOMERS in store:
+        # A customer whose last day has gone still needs a row, by which it is deleted.
+        touched = days.select("customer_id")
+        days = store.read(CUSTOMER_DAYS, matching=touched).unionByName(touched, allowMissingColumns=True)
     customers = aggregate(
-        store.read(CUSTOMER_DAYS, matching=touched).unionByName(touched, allowMissingColumns=True),
+        days,
         ["customer_id"],
         orders="sum(orders)",
         revenue="sum(revenue)",
@@ -110,20 +112,19 @@ def track_customers(store: Store, batch: DataFrame) -> None:
 
 def watch_health(store: Store, batch: DataFrame) -> None:
     """Count replays, invalid messages, wrong revenues and delays per UTC day of arrival in `feed_health`."""
-    received_date = dates.utc_date(F.col("received_at")).alias("received_date")
-    findings = enrich(assess(first_deliveries(store, batch, MESSAGES))).select(
-        "message_id",
-        received_date,
-        F.lit(1).alias("messages"),
-        F.expr("int(reason IS NOT NULL) AS invalid_messages"),
-        F.expr("int(reason IS NULL AND revenue_is_valid IS FALSE) AS revenue_mismatches"),
-        _is_late().cast("int").alias("late_messages"),
-        (_delay() / dates.MICROS_PER_SECOND).alias("max_delay_seconds"),
+    new = log_new(store, MESSAGES, enrich(assess(batch)).select(*ENVELOPE.names, "reason", "revenue_is_valid"))
+    findings = new.withColumns({"is_late": _is_late(), "delay": _delay() / dates.MICROS_PER_SECOND})
+    deliveries = batch.select(dates.utc_date(F.col("received_at")).alias("received_date"), F.lit(1).alias("delivery"))
+    changes = aggregate(
+        deliveries.unionByName(findings, allowMissingColumns=True),
+        ["received_date"],
+        deliveries="count(delivery)",
+        messages="count(message_id)",
+        invalid_messages="count(reason)",
+        revenue_mismatches="count_if(reason IS NULL AND NOT revenue_is_valid)",
+        late_messages="count_if(is_late)",
+        max_delay_seconds="max(delay)",
     )
-    deliveries = batch.select(received_date, F.lit(1).alias("deliveries"))
-    changes = deliveries.unionByName(store.append(MESSAGES, findings).drop("message_id"), allowMissingColumns=True)
-    counts = {name: f"coalesce(sum({name}), 0)" for name in changes.columns[1:-1]}
-    changes = aggregate(changes, ["received_date"], **counts, max_delay_seconds="max(max_delay_seconds)")
     add_to_totals(store, HEALTH, changes, ["received_date"], size="deliveries", greatest=["max_delay_seconds"])
 
 
@@ -132,28 +133,27 @@ def match_returns(store: Store, batch: DataFrame) -> None:
 
     Transactions are matched again whenever they get a message, so a sale may arrive after its return.
     """
-    resumed = MESSAGES in store
-    new = valid_lines(first_deliveries(store, batch, MESSAGES)).where("order_status IN ('Completed', 'Returned')")
-    events = store.append(MESSAGES, new.select("transaction_id", *VERSION, "order_status", "customer_id", "revenue"))
-    if resumed:
-        events = materialize(store.read(MESSAGES, matching=events.select("transaction_id")))
-
     key = ["transaction_id"]
-    returns = least_per_key(events.where("order_status = 'Returned'"), *key).withColumnRenamed("changed_at", "returned_at")
-    sold = events.where("order_status = 'Completed'").selectExpr(*key, "message_id", "changed_at AS sold_at")
+    events = log_new(store, MESSAGES, _valid(batch, *key, "order_status", "customer_id", "revenue"))
+    if RETURNS in store:
+        events = materialize(store.read(MESSAGES, matching=events.select(*key)))
+
+    returns = events.where("order_status = 'Returned'").selectExpr(
+        *key, "changed_at AS returned_at", "message_id", "customer_id", "revenue AS returned_revenue"
+    )
+    returns = materialize(least_per_key(returns, *key))
+    sold = events.where("order_status = 'Completed'").selectExpr(*key, "changed_at AS sold_at")
     wait = dates.micros_between(F.col("sold_at"), F.col("returned_at"))
     in_time = lookup_join(sold, returns.select(*key, "returned_at"), key).where(
         wait.between(0, RETURN_WINDOW_DAYS * dates.MICROS_PER_DAY)
     )
-    matched = returns.join(aggregate(in_time, key, sold_at="min(sold_at)"), key, "left").select(
-        *key,
-        "customer_id",
-        "sold_at",
-        "returned_at",
-        (wait / dates.MICROS_PER_HOUR).alias("hours_to_return"),
-        F.col("revenue").alias("returned_revenue"),
-    )
-    store.upsert(RETURNS, matched, key)
+    matched = returns.join(aggregate(in_time, key, sold_at="min(sold_at)"), key, "left")
+    hours = (wait / dates.MICROS_PER_HOUR).alias("hours_to_return")
+    store.upsert(RETURNS, matched.select(*key, "customer_id", "sold_at", "returned_at", hours, "returned_revenue"), key)
+
+
+def _valid(batch: DataFrame, *columns: str) -> DataFrame:
+    return valid_lines(batch).selectExpr(*ENVELOPE.names, *columns)
 
 
 def _add_to_trend(store: Store, merge: Merge) -> None:

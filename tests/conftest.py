@@ -3,24 +3,26 @@
 from __future__ import annotations
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
+from tallyhouse.curation.sales import load_sales
+from tallyhouse.session import session_builder
 from tests.made_up import odd_tables, write_tables
+from tests.support import like_large_data, setting
 
 
 @pytest.fixture(scope="session")
 def spark():
     """A session in a zone with a half-hour offset, so that nothing can rely on UTC by accident."""
     session = (
-        SparkSession.builder.master("local[4]")
-        .config("spark.driver.memory", "4g")
+        session_builder()
+        .master("local[*]")
+        .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "4")
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.sql.session.timeZone", "Asia/Kolkata")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
@@ -31,23 +33,14 @@ def spark():
 @pytest.fixture
 def configure(spark):
     """Set session options for one test."""
-    earlier = {}
-
-    def set_option(name: str, value: str) -> None:
-        earlier.setdefault(name, spark.conf.get(name))
-        spark.conf.set(name, value)
-
-    yield set_option
-    for name, value in earlier.items():
-        spark.conf.set(name, value)
+    with ExitStack() as options:
+        yield lambda name, value: options.enter_context(setting(spark, name, value))
 
 
 @pytest.fixture
-def as_on_a_cluster(configure, monkeypatch):
-    """Make small data take the paths of large data: several partitions, and nothing small enough to broadcast."""
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    monkeypatch.setattr("tallyhouse.operators.joins.BROADCAST_BYTES", -1)
+def as_on_a_cluster(spark):
+    with like_large_data(spark):
+        yield
 
 
 @pytest.fixture(scope="session")
@@ -57,24 +50,25 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def small_dir(data_root) -> str:
+    """A folder that is cleaned on the fly, unlike the two larger ones, which are loaded."""
     return str(data_root / "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def medium_dir(data_root) -> str:
-    return str(data_root / "sf0.01")
+def medium_dir(spark, data_root) -> str:
+    return _loaded(spark, str(data_root / "sf0.01"))
 
 
 @pytest.fixture(scope="session")
-def large_dir(data_root) -> str:
-    return str(data_root / "sf0.1")
+def large_dir(spark, data_root) -> str:
+    return _loaded(spark, str(data_root / "sf0.1"))
 
 
 @pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+def odd_dir(spark, tmp_path_factory) -> str:
+    return _loaded(spark, write_tables(tmp_path_factory.mktemp("odd"), **odd_tables()))
 
 
-@pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def _loaded(spark, data_dir: str) -> str:
+    load_sales(spark, data_dir)
+    return data_dir

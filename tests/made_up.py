@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tallyhouse.curation.sales import keep_sales
+from tallyhouse.curation.cleaning import curate
 from tallyhouse.schemas import DIMENSIONS, FEED, LEDGER_CELLS, RAW_COLUMNS, RAW_SALES, TEXT, WHOLE, layout
+from tallyhouse.sources.scratch import materialize
 
 NAN, INFINITY = float("nan"), float("inf")
 FEED_START = datetime(2026, 1, 1, tzinfo=UTC)
@@ -79,9 +80,13 @@ def frame(spark: SparkSession, rows: list[dict], schema: T.StructType = RAW_SALE
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
 
 
+def table(spark: SparkSession, rows: list[tuple], *names: str) -> DataFrame:
+    return spark.createDataFrame(pa.table(dict(zip(names, map(list, zip(*rows))))))
+
+
 def sales_of(spark: SparkSession, *rows: dict) -> DataFrame:
     """The cleaned table of some raw lines."""
-    return keep_sales(frame(spark, list(rows))).read(spark)
+    return materialize(curate(frame(spark, list(rows)), single_scan=True))
 
 
 def write_parquet(path: Path, rows: list[dict], schema: T.StructType) -> None:

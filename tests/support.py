@@ -1,9 +1,11 @@
-"""Helpers to compare results and to interrupt jobs."""
+"""Helpers to run jobs under other conditions, to interrupt them and to compare their results."""
 
 from __future__ import annotations
 
 import io
 import math
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from functools import cache
@@ -12,7 +14,7 @@ from unittest import mock
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plain_sql import statements
 from tallyhouse.sources.store import Store
@@ -29,6 +31,36 @@ def stopping_before_commit(surfaces_as: type[Exception] = Stop):
         yield
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str):
+    """Change a session option within the block."""
+    earlier = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, earlier)
+
+
+@contextmanager
+def like_large_data(spark: SparkSession):
+    """Make small data take the paths of large data: several partitions, no small groups and no broadcasts."""
+    with (
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "50"),
+        mock.patch("tallyhouse.operators.joins.BROADCAST_BYTES", -1),
+        mock.patch("tallyhouse.operators.running.PLAIN_WINDOW_ROWS", 0),
+    ):
+        yield
+
+
+def side_by_side(check: Callable[[str], object], names: Iterable[str]) -> dict[str, Future]:
+    """Run a check for several names at a time, since small jobs leave most cores idle. Failures wait in the futures."""
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
 @cache
 def cleaned_in_pandas(data_dir: str):
     """The cleaned sales of a data folder, made without Spark."""

@@ -1,25 +1,45 @@
-"""Every job with an exact result gives what its plain SQL statement gives."""
+"""Every job with an exact result gives what its plain SQL statement gives, on usual, odd and empty tables."""
+
+from contextlib import nullcontext
 
 import pytest
 
 from tallyhouse.catalog import JOBS
 from tallyhouse.plain_sql import statements
-from tests.support import compare_with_sql
+from tests.made_up import odd_tables, write_tables
+from tests.support import compare_with_sql, like_large_data, side_by_side
 
 STATEMENTS = statements()
-EXACT = [name for name in JOBS if name in STATEMENTS]
 
 
-@pytest.mark.parametrize("folder", ["small_dir", "odd_dir", "empty_dir"])
-@pytest.mark.parametrize("name", EXACT)
-def test_job_agrees_with_its_statement(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    if folder == "odd_dir":
-        request.getfixturevalue("as_on_a_cluster")
-    rows = compare_with_sql(JOBS[name](spark, data_dir), STATEMENTS[name], data_dir)
-    assert rows or folder == "empty_dir"
+@pytest.fixture(scope="module", params=["usual", "odd", "odd-as-if-large", "empty"])
+def tables(request) -> str:
+    return request.param
+
+
+@pytest.fixture(scope="module")
+def row_counts(request, spark, tables, tmp_path_factory):
+    """The number of rows of each selected job, once they are found to agree with its statement, if it has one.
+
+    The usual tables are loaded once for all jobs. Of the others, each job gets a copy and cleans it on the fly.
+    """
+    loaded = request.getfixturevalue("medium_dir") if tables == "usual" else None
+    root, content = tmp_path_factory.mktemp(tables), odd_tables() if tables.startswith("odd") else {}
+
+    def check(name: str) -> int:
+        data_dir = loaded or write_tables(root / name, **content)
+        result = JOBS[name](spark, data_dir)
+        return compare_with_sql(result, STATEMENTS[name], data_dir) if name in STATEMENTS else len(result.collect())
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with like_large_data(spark) if tables == "odd-as-if-large" else nullcontext():
+        return side_by_side(check, [case["name"] for case in selected if case["tables"] == tables])
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name not in STATEMENTS])
-def test_other_jobs_give_no_rows_without_input(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("name", JOBS)
+def test_job_gives_the_stated_result(row_counts, tables, name):
+    rows = row_counts[name].result()
+    if tables != "empty":
+        assert rows > 0
+    elif name not in STATEMENTS:
+        assert rows == 0

@@ -5,7 +5,6 @@ from datetime import date, datetime
 
 import pytest
 
-from tallyhouse.functions.numbers import as_doubles
 from tallyhouse.plans import pages, queries, views
 from tallyhouse.plans.filters import SalesFilter
 from tests.made_up import line, sales_of
@@ -34,6 +33,8 @@ def sales(spark):
         (SalesFilter("2025-04-01", "2025-03-10"), ""),
         (SalesFilter(end_date="2025-03-10", customer_segment="consumer", sales_channel="ONLINE"), "abc"),
         (SalesFilter.from_lists(categories=["toys", "furniture"]), "c"),
+        (SalesFilter(category=["toys", "", " furniture "], region=[]), "aabc"),
+        (SalesFilter(region=("Nowhere", "ñorth", "SOUTH"), sales_channel=[""]), "aab"),
     ],
 )
 def test_filters(sales, filters, expected):
@@ -47,8 +48,8 @@ def test_a_malformed_date_is_refused(day):
 
 
 def test_twin_lines_are_one_order_but_count_twice_in_sums(sales):
-    assert as_doubles(views.overview(sales)).first() == (441, 241, 3, 110.25, 2, 14, 24100 / 441, 25)
-    assert [(row.year_month, row.orders) for row in views.monthly_sales(sales).collect()] == [("2025-03", 3), ("2025-04", 1)]
+    assert views.overview(sales).first() == (441, 241, 3, 110.25, 2, 14, 24100 / 441, 25)
+    assert views.monthly_sales(sales).select("year_month", "orders").collect() == [("2025-03", 3), ("2025-04", 1)]
 
 
 def test_a_group_without_revenue_has_no_margin(sales):

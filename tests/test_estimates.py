@@ -7,7 +7,7 @@ import pytest
 
 from tallyhouse.analysis import customers
 from tallyhouse.catalog import JOBS
-from tallyhouse.operators.totals import subsets
+from tallyhouse.operators.grouping import subsets
 from tallyhouse.plain_sql import statements
 from tests.made_up import line, sales_of
 from tests.support import assert_same_rows, cleaned_in_pandas, run_sql

@@ -89,7 +89,7 @@ def test_equal_customers_share_a_cluster(spark, tmp_path):
     assert [row.cluster for row in queries.customer_clusters(spark, folder).collect()] == [0] * 5
 
 
-@pytest.mark.parametrize(("folder", "gain"), [("large_dir", 1.05), ("odd_dir", 0)])
+@pytest.mark.parametrize(("folder", "gain"), [("large_dir", 1.05), ("medium_dir", 0.9), ("odd_dir", 0)])
 def test_recommendations_are_new_complete_and_beat_the_best_sellers(spark, request, folder, gain):
     data_dir = request.getfixturevalue(folder)
     sales = cleaned_in_pandas(data_dir)
@@ -110,8 +110,20 @@ def test_recommendations_are_new_complete_and_beat_the_best_sellers(spark, reque
 
 
 def test_hit_rates_count_known_customers_who_bought_something_new(spark):
-    def purchases(*pairs: str):
-        return sales_of(spark, *(line(pair, customer_id=pair[0], product_id=pair[1]) for pair in pairs))
-
-    earlier, later = purchases("a1", "b1", "c1"), purchases("a2", "b3", "c1", "d2")
-    assert recommendations.hit_rates(earlier, later, model=purchases("a2", "b2", "c2")) == (2, 0.5)
+    def lines(day: str, *pairs: str) -> list[dict]:
+        return [line(day + pair, customer_id=pair[0], product_id=pair[1], order_date=day) for pair in pairs]
+
+    earlier, later = lines("2025-01-31", "a1", "b1", "c1", "e2", "f2", "f3"), lines("2025-02-01", "a2", "b3", "c1", "d2")
+    bought, new = recommendations.purchases(sales_of(spark, *earlier, *later), date(2025, 2, 1))
+    assert recommendations.hit_rates(recommendations.shortlists(bought, length=1), new) == (2, 0.5, 0.5)
+
+
+def test_a_customer_who_owns_nearly_everything_gets_what_is_left(spark, as_on_a_cluster):
+    products, left = [f"P-{number:04}" for number in range(1000)], range(5, 1000, 80)
+    owners = {"all": products, "most": [name for n, name in enumerate(products) if n not in left], "few": products[:3]}
+    lines = [line(who + name, customer_id=who, product_id=name) for who, owned in owners.items() for name in owned]
+    bought, _ = recommendations.purchases(sales_of(spark, *lines), date(2026, 1, 1))
+    assert dict(recommendations.shortlists(bought).select("customer_id", "model").collect()) == {
+        "most": [products[number] for number in left[:10]],
+        "few": owners["most"][3:13],
+    }

@@ -1,42 +1,35 @@
 """The distributed operators against brute force, on made-up rows with hot keys."""
 
 import random
+import re
 from collections import Counter
 from decimal import Decimal
 from fractions import Fraction
 from itertools import combinations
 
-import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.ratios import rounded_ratio
 from tallyhouse.operators.clipping import sigma_clip
 from tallyhouse.operators.components import connected_components
+from tallyhouse.operators.distinct import distinct_counts
+from tallyhouse.operators.grouping import subsets
 from tallyhouse.operators.joins import lookup_join, salted_join
-from tallyhouse.operators.pairs import frequent_pairs
+from tallyhouse.operators.pairs import count_baskets
+from tallyhouse.operators.ranking import mark_least
+from tallyhouse.operators.repeats import split_repeats
 from tallyhouse.operators.running import running
 from tallyhouse.operators.sampling import stratified_sample
+from tests.made_up import table
 from tests.support import assert_same_rows, plan_of
 
 
-def table(spark, rows, *names):
-    return spark.createDataFrame(pa.table(dict(zip(names, map(list, zip(*rows))))))
-
-
 def largest_share(rows) -> float:
     sizes = Counter(row.task for row in rows.select(F.spark_partition_id().alias("task"), "*").collect())
     return max(sizes.values()) / sizes.total()
 
 
-def test_ratios_are_rounded_once(spark):
-    cases = [("49999999.99", "1e10", "0.00"), ("0.01", "2", "0.01"), ("-0.01", "2", "-0.01"), ("5", "0", None)]
-    quotient = rounded_ratio("CAST(n AS decimal(38, 2))", "CAST(d AS decimal(38, 2))")
-    found = table(spark, cases, "n", "d", "expected").selectExpr("n", "d", f"string({quotient})")
-    assert found.collect() == cases
-
-
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_spreads_a_hot_key_and_loses_nothing(spark, as_on_a_cluster, how):
     rows = spark.range(2000).selectExpr("id", "if(id < 1500, 0, nullif(id % 7, 6)) AS key")
@@ -49,7 +42,9 @@ def test_a_salted_join_spreads_a_hot_key_and_loses_nothing(spark, as_on_a_cluste
 def test_only_a_table_measured_to_be_small_is_broadcast(spark, as_on_a_cluster, monkeypatch):
     monkeypatch.setattr("tallyhouse.operators.joins.BROADCAST_BYTES", 10_000)
     small, large = (plan_of(lookup_join(spark.range(5), spark.range(size), ["id"])) for size in (10, 100_000))
-    assert "Broadcast" in small and "Broadcast" not in large
+    assert "BroadcastHashJoin" in small and "SortMergeJoin" not in small
+    # All that a salted join broadcasts is its bounded list of hot keys.
+    assert "SortMergeJoin" in large and set(re.findall(r"BroadcastHashJoin\nLeft keys \[1\]: \[(\w+)", large)) == {"_key"}
 
 
 @pytest.mark.parametrize("by", [[], ["key"]])
@@ -58,10 +53,38 @@ def test_running_values_equal_those_of_a_plain_window(spark, as_on_a_cluster, co
     rows = spark.range(300).selectExpr("id", "if(id % 3 > 0, 20, id % 41) AS key", "hash(id) % 10 AS amount")
     window = Window.partitionBy(*by).orderBy(F.desc("amount"), "id")
     expected = rows.select("*", F.row_number().over(window), F.sum("amount").over(window), F.lead("id").over(window))
-    found = running(rows, ["-amount", "id"], {"rank": F.lit(1), "total": F.col("amount")}, by, {"next": "id"})
+    found = running(rows, ["-amount", "id"], {"rank": "1", "total": "amount"}, by, {"next": "id"})
     assert_same_rows(found.collect(), expected.collect())
 
 
+def test_only_rows_with_repeated_keys_are_set_apart(spark):
+    rows = table(spark, [("a",), ("b",), ("b",), (None,), (None,), ("c",)], "key")
+    unique, others = split_repeats(rows, "key")
+    assert sorted(key for (key,) in unique.collect()) == ["a", "c"]
+    assert Counter(key for (key,) in others.collect()) == {"b": 2, None: 2}
+
+
+def test_one_row_of_a_hot_key_is_marked_while_its_rows_stay_spread(spark, as_on_a_cluster):
+    rows = spark.range(0, 4000, 1, 40).selectExpr("if(id % 4 > 0, NULL, id % 12) AS key", "id % 50 AS value")
+    marked = mark_least(rows, "key", "wins")
+    assert marked.count() == 4000 and largest_share(marked) < 0.5
+    assert_same_rows(marked.where("wins").drop("wins").collect(), rows.groupBy("key").min("value").collect())
+
+
+@pytest.mark.parametrize("how_many", [1, 5, 16])
+def test_distinct_counts_are_exact_under_any_number_of_groupings(spark, as_on_a_cluster, how_many):
+    rng, groupings = random.Random(5), subsets("abcd")[-how_many:]
+    visits = [(rng.choice(["hot", str(rng.randrange(60))]), *rng.choices(["x", "y", None], k=4)) for _ in range(900)]
+    members = {
+        (item, index, *(value if name in grouping else None for name, value in zip("abcd", values)))
+        for item, *values in visits
+        for index, grouping in enumerate(groupings)
+    }
+    found = distinct_counts(table(spark, visits, "item", *"abcd"), "item", groupings)
+    counts = {row[:-1]: row[-1] for row in found.select("grouping", *"abcd", "count").collect()}
+    assert counts == Counter(member[1:] for member in members)
+
+
 def test_components_follow_long_chains_hubs_and_cycles(spark, as_on_a_cluster):
     rng = random.Random(2)
     names = [f"{rng.choice('aZé')}{number}" for number in rng.sample(range(10_000), 700)]
@@ -79,13 +102,16 @@ def test_pair_counts_are_exact_whatever_the_size_of_the_baskets(spark, min_baske
     contents = table(spark, [(n, item) for n, items in enumerate(baskets) for item in items], "basket", "item")
     counts = Counter(pair for items in baskets for pair in combinations(sorted(items), 2))
     expected = [(*pair, count) for pair, count in counts.items() if count >= min_baskets]
-    assert_same_rows(frequent_pairs(contents, min_baskets, block_size=4).collect(), expected)
+    found = count_baskets(contents.union(contents.where("item < 9")), min_baskets, block_size=4)
+    assert_same_rows(found.pairs.collect(), expected)
+    assert dict(found.items.collect()) == Counter(item for items in baskets for item in items)
+    assert found.baskets == len(baskets)
 
 
 def test_a_giant_basket_counts_without_listing_its_pairs(spark):
     giant = spark.range(300_000).selectExpr("0L AS basket", "id AS item")
     others = table(spark, [(1, 5), (1, 6), (2, 5), (2, 6), (2, 7)], "basket", "item")
-    assert frequent_pairs(giant.union(others), 3).collect() == [(5, 6, 3)]
+    assert count_baskets(giant.union(others), 3).pairs.collect() == [(5, 6, 3)]
 
 
 def clipped(values: list[int]) -> tuple:
@@ -119,7 +145,7 @@ def test_a_sample_has_its_exact_size_and_depends_on_the_seed_alone(spark, as_on_
     rows = spark.range(20_105).selectExpr("id", "CASE WHEN id < 5 THEN 'tiny' WHEN id < 104 THEN 'small' ELSE 'large' END AS g")
 
     def draw(source, seed):
-        return sorted(stratified_sample(source, ["g"], Decimal("0.01"), 30, seed).collect())
+        return sorted(stratified_sample(source, "id", ["g"], Decimal("0.01"), 30, seed).collect())
 
     sample = draw(rows, 1)
     assert Counter((row.g, row.weight) for row in sample) == {("tiny", 1): 5, ("small", 3.3): 30, ("large", 20_001 / 201): 201}

@@ -6,7 +6,7 @@ import pytest
 
 from tallyhouse.analysis import products
 from tallyhouse.curation.cleaning import RECASED_COLUMNS, curate
-from tallyhouse.curation.sales import cleaned_sales, publish_sales, read_published_sales
+from tallyhouse.curation.sales import cleaned_sales, publish_sales
 from tallyhouse.plans import views
 from tallyhouse.plans.filters import SalesFilter
 from tallyhouse.sources.tables import raw_transactions
@@ -14,21 +14,32 @@ from tests.support import plan_of
 
 
 @pytest.fixture(scope="module")
-def sales(spark, small_dir):
-    return cleaned_sales(spark, small_dir)
+def sales(spark, medium_dir):
+    return cleaned_sales(spark, medium_dir)
 
 
 def steps(plan: str, name: str) -> int:
     return len(re.findall(rf"^\(\d+\) {name}", plan, re.MULTILINE))
 
 
-def test_cleaning_scans_once_shuffles_once_and_parses_once(spark, small_dir):
-    plan = plan_of(curate(raw_transactions(spark, small_dir)))
+def test_cleaning_in_a_single_scan_shuffles_once_and_parses_once(spark, small_dir):
+    plan = plan_of(curate(raw_transactions(spark, small_dir), single_scan=True))
     assert (steps(plan, "Scan"), steps(plan, "Exchange")) == (1, 1)
     assert "partial_min" in plan and "Python" not in plan
     assert plan.count("initcap(") == len(RECASED_COLUMNS)
 
 
+def test_cleaning_of_parquet_shuffles_only_the_lines_with_repeated_ids(spark, small_dir):
+    unique, repeated = plan_of(curate(raw_transactions(spark, small_dir))).partition("\n\n")[0].split("LeftAnti")
+    assert " Exchange" not in unique and repeated.count(" Exchange") == 1
+    assert repeated.index(" Exchange") < repeated.index("LeftSemi")
+
+
+def test_orders_and_customers_are_counted_in_one_scan_without_copying_lines(sales):
+    plan = plan_of(views.performance("region")(sales))
+    assert (steps(plan, "Scan"), steps(plan, "Expand")) == (1, 0)
+
+
 def test_filters_and_columns_reach_the_scan(sales):
     plan = plan_of(views.monthly_profit(SalesFilter("2024-01-01", sales_channel=" retail STORE").apply(sales)))
     assert "EqualTo(sales_channel,Retail Store)" in plan and "GreaterThanOrEqual(order_date,2024-01-01)" in plan

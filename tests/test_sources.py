@@ -1,17 +1,17 @@
 """Reading CSV, publishing Parquet and JSON, and scratch space. All files, the broken ones too, are made up."""
 
 import json
-from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 
 from tallyhouse.curation import ledger
-from tallyhouse.curation.sales import export_sales, publish_sales, read_published_sales, start_up
+from tallyhouse.curation.sales import export_sales, load_exports, publish_sales, read_published_sales
 from tallyhouse.schemas import LEDGER_CELLS, RAW_COLUMNS
 from tallyhouse.sources.csv_files import read_csv_cells, read_sales_csv
-from tallyhouse.sources.scratch import materialize, scratch_path, scratch_scope, shared_folder
+from tallyhouse.sources.scratch import materialize, scratch_path, shared_folder
 from tests.made_up import NAN, entry, frame, line, sales_of, write_csv
 from tests.support import assert_same_rows, plan_of
 
@@ -41,10 +41,10 @@ def test_malformed_cells_become_null_and_no_line_is_lost(spark, tmp_path):
     assert rows.pop("surplus") == line("surplus")
     assert list(rows.pop("short").values()) == ["short", "2025-01-01", *[None] * 19]
     assert list(rows) == ["transaction_id"]
-    assert start_up(spark, str(tmp_path)).records == 1
+    assert load_exports(spark, str(tmp_path)).records == 1
 
 
-@pytest.mark.parametrize("read", [read_sales_csv, read_csv_cells, start_up, read_published_sales])
+@pytest.mark.parametrize("read", [read_sales_csv, read_csv_cells, load_exports, read_published_sales])
 def test_a_missing_source_fails_clearly(spark, tmp_path, read):
     with pytest.raises(FileNotFoundError, match="Source not found"):
         read(spark, str(tmp_path / "absent"))
@@ -65,6 +65,14 @@ def test_published_sales_come_back_unchanged_and_replace_everything_earlier(spar
         assert read_published_sales(spark, str(output), region=row.region).collect() == [row]
 
 
+def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("not an output")
+    for publish in (publish_sales, export_sales):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            publish(sales_of(spark, line("a")), str(tmp_path))
+    assert [file.name for file in tmp_path.iterdir()] == ["notes.txt"]
+
+
 def test_json_export_is_plain_and_keeps_nulls(spark, tmp_path):
     export_sales(sales_of(spark, line("old")), str(tmp_path))
     export_sales(sales_of(spark, line("a", product_name=None, discount=0.125, revenue=NAN)), str(tmp_path))
@@ -84,9 +92,9 @@ def test_ledger_amounts_are_exact(spark):
     ]
     priced = ledger.price_ledger(frame(spark, entries, LEDGER_CELLS))
     assert {row.order_id: (row.revenue, row.profit) for row in priced.collect()} == {
-        "tie": (Decimal("0.09"), Decimal("0.09")),
-        "below the tie": (Decimal("0.08"), Decimal("0.08")),
-        "credit": (Decimal("-0.09"), Decimal("-0.09")),
+        "tie": (0.09, 0.09),
+        "below the tie": (0.08, 0.08),
+        "credit": (-0.09, -0.09),
         "no discount": (None, None),
         "no cost": (27, None),
         "vast": (3 * 10**15, 3 * 10**15),
@@ -117,19 +125,20 @@ def test_one_bad_cell_makes_a_column_text(spark, tmp_path):
     ]
 
 
-def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):
-    lasting = materialize(spark.range(3), "numbers")
-    with scratch_scope(spark):
-        folder = Path(scratch_path(spark, "any").removeprefix("file:")).parent
-        assert materialize(lasting, "copy").count() == 3 and any(folder.iterdir())
-    assert folder.parent == Path(shared_folder(spark).removeprefix("file:"))
-    assert not folder.exists() and lasting.count() == 3
+def test_scratch_tables_and_checkpoints_lie_in_the_shared_folder(spark):
+    def local(path: str) -> Path:
+        return Path(path.removeprefix("file:"))
 
+    assert materialize(spark.range(3)).count() == 3
+    shared, checkpoints = local(shared_folder(spark)), local(spark.sparkContext.getCheckpointDir())
+    assert checkpoints.is_relative_to(shared) and any(checkpoints.iterdir())
+    assert local(scratch_path(spark, "any")).is_relative_to(shared)
 
-def test_a_cluster_must_name_its_shared_folder():
-    def session(settings: dict) -> SimpleNamespace:
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
 
-    assert shared_folder(session({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
+def test_a_cluster_must_name_its_shared_folder():
+    context = mock.Mock(master="yarn", **{"getCheckpointDir.return_value": None})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(session({}))
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+    named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared"}, sparkContext=context)
+    assert shared_folder(named) == "hdfs:///shared"
+    context.setCheckpointDir.assert_called_once_with("hdfs:///shared")

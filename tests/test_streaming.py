@@ -11,17 +11,29 @@ from tallyhouse.schemas import FEED, RAW_SALES
 from tallyhouse.sources.store import Store
 from tallyhouse.streaming import feed, steps
 from tests.made_up import message, odd_tables, write_parquet
-from tests.support import Stop, compare_with_sql, stopping_before_commit
+from tests.support import Stop, compare_with_sql, side_by_side, stopping_before_commit
 
+STREAMS = [name for name in JOBS if name.startswith("stream_")]
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_")])
-def test_a_shuffled_feed_in_several_runs_gives_the_same_result(spark, odd_dir, tmp_path, name):
-    tables, data = odd_tables(), tmp_path / "data"
-    write_parquet(data / "raw_transactions.parquet", tables["raw_transactions"], RAW_SALES)
-    for run in range(3):
-        write_parquet(data / "transaction_feed.parquet" / f"{run}.parquet", tables["transaction_feed"][run::3], FEED)
-        result = JOBS[name](spark, str(data), output=str(tmp_path / "store"))
-    compare_with_sql(result, statements()[name], odd_dir)
+
+@pytest.fixture(scope="module")
+def resumed_streams(spark, odd_dir, tmp_path_factory):
+    tables, root = odd_tables(), tmp_path_factory.mktemp("streams")
+
+    def check(name: str) -> int:
+        data = root / name / "data"
+        write_parquet(data / "raw_transactions.parquet", tables["raw_transactions"], RAW_SALES)
+        for run in range(3):
+            write_parquet(data / f"transaction_feed.parquet/{run}.parquet", tables["transaction_feed"][run::3], FEED)
+            result = JOBS[name](spark, str(data), output=str(root / name / "store"))
+        return compare_with_sql(result, statements()[name], odd_dir)
+
+    return side_by_side(check, STREAMS)
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_shuffled_feed_in_several_runs_gives_the_same_result(resumed_streams, name):
+    assert resumed_streams[name].result() > 0
 
 
 def test_a_batch_counts_once_whether_the_stop_comes_before_or_after_its_commit(spark, tmp_path):
