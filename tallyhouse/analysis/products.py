@@ -11,8 +11,7 @@ from tallyhouse.functions.money import decimal_total, ten_thousandths, total
 from tallyhouse.functions.ratios import percent
 from tallyhouse.operators.clipping import sigma_clip
 from tallyhouse.operators.grouping import aggregate
-from tallyhouse.operators.joins import lookup_join
-from tallyhouse.operators.pairs import count_baskets
+from tallyhouse.operators.pairs import frequent_pairs
 from tallyhouse.operators.ranking import top
 from tallyhouse.operators.running import running
 from tallyhouse.plans.measures import RETURN_RATE, totals
@@ -71,19 +70,7 @@ def bought_together(
     """
     personal = sales.where(~F.col("customer_id").isin(*shared_accounts))
     lines = personal.selectExpr("concat_ws(' ', unix_date(order_date), customer_id) AS basket", "product_id AS item")
-    pairs, items, all_baskets = count_baskets(lines, min_baskets)
-    # No product is in fewer baskets than its pairs, so the rare ones need not be looked up.
-    items = materialize(items.where(F.col("baskets") >= min_baskets))
-    for side in ("a", "b"):
-        pairs = lookup_join(pairs, items.toDF(side, f"baskets_{side}"), [side])
-    return pairs.selectExpr(
-        "a AS product_a",
-        "b AS product_b",
-        "baskets",
-        "baskets_a",
-        "baskets_b",
-        f"double(baskets) * {all_baskets} / (double(baskets_a) * baskets_b) AS lift",
-    )
+    return frequent_pairs(lines, min_baskets).withColumnsRenamed({"a": "product_a", "b": "product_b"})
 
 
 def price_bands(sales: DataFrame, sigmas: int = 3) -> DataFrame:

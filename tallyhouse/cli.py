@@ -17,7 +17,7 @@ from tallyhouse.curation import ledger, sales
 from tallyhouse.curation.rules import Rules
 from tallyhouse.maintenance import landing
 from tallyhouse.plans import pages
-from tallyhouse.plans.filters import NO_FILTER, SalesFilter
+from tallyhouse.plans.filters import SalesFilter
 from tallyhouse.schemas import DIMENSIONS
 from tallyhouse.session import session_builder
 from tallyhouse.sources.store import Store
@@ -92,9 +92,9 @@ def _page(arguments: argparse.Namespace) -> None:
     """Print a dashboard page as JSON, from published sales."""
     page, filters, options = PAGES[arguments.page], _build(SalesFilter, arguments), _given(arguments, ["sort_by"])
     _refuse_unknown(page, options)
-    # The dashboard offers the filter options of all sales. Other pages read just the chosen folders.
-    scanned = NO_FILTER if page is pages.dashboard else filters
-    print(pages.page_json(page(scanned.read_published(_session(), arguments.sales), filters, **options)))
+    if page is pages.dashboard:
+        options["all_sales"] = sales.read_published_sales(_session(), arguments.sales)
+    print(pages.page_json(page(filters.read_published(_session(), arguments.sales), **options)))
 
 
 def _publish_ledger(arguments: argparse.Namespace) -> None:

@@ -86,11 +86,9 @@ def cleaned_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.read(spark) if kept else curate(tables.raw_transactions(spark, data_dir))
 
 
-def stored_sales(spark: SparkSession, data_dir: str, columns: Sequence[str], where: Column | str = "true") -> DataFrame:
-    """Part of the cleaned sales, for a job that reads it many times. It is stored first unless the whole is kept."""
-    if kept := _current(spark, data_dir):
-        return kept.read(spark).where(where).selectExpr(*columns)
-    return materialize(cleaned_sales(spark, data_dir).where(where).selectExpr(*columns))
+def is_loaded(spark: SparkSession, data_dir: str) -> bool:
+    """Whether `cleaned_sales` reads a kept table for this folder."""
+    return _current(spark, data_dir) is not None
 
 
 def sales_records(sales: DataFrame, before: Sequence[str] = (), after: Sequence[str] = ()) -> DataFrame:

@@ -56,6 +56,8 @@ def file_report(store: Store) -> DataFrame:
 
     A line found alike in several files belongs to the first of them by name.
     """
+    if FILES not in store:
+        return store.spark.createDataFrame([], "file_name string, data_rows long, kept_rows long, revenue double")
     kept = aggregate(store.read(SALES), ["file_name"], kept_rows="count(*)", revenue=total("revenue"))
     return store.read(FILES).join(kept, "file_name", "left").fillna(0)
 

@@ -12,8 +12,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.models.cells import weighted_cells
 from tallyhouse.operators.grouping import aggregate
-from tallyhouse.sources.scratch import materialize
 
 _STEPS = 10_000
 
@@ -30,17 +30,13 @@ class Quality(NamedTuple):
 def fit(examples: DataFrame, features: Sequence[str], label: str) -> PipelineModel:
     """Learn a boolean `label` from text features and coarsely rounded numbers.
 
-    Equal examples are merged into one weighted row first. The fit is the same, but its iterations
-    run over the combinations of values, whose number does not grow with the data. Half an example
-    of each outcome is added as a prior, so there is a model even if the data shows one or none.
+    Half an example of each outcome is added as a prior, so there is a model even if the data shows one or none.
     """
-    cells = examples.groupBy(*features, F.col(label).cast("double").alias("label")).agg(F.count("*").alias("weight"))
+    cells = weighted_cells(examples.selectExpr(*features, f"double({label}) AS label"))
     prior = examples.sparkSession.range(0, 2, 1, 1).selectExpr("double(id) AS label", "0.5D AS weight")
-    # A fixed order of the cells fixes the order of the sums, and with it the last digits of the model.
-    cells = materialize(cells.unionByName(prior, allowMissingColumns=True).orderBy(*features, "label"))
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=2**12)
     regression = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=30, tol=1e-5)
-    return Pipeline(stages=[hasher, regression]).fit(cells)
+    return Pipeline(stages=[hasher, regression]).fit(cells.unionByName(prior, allowMissingColumns=True))
 
 
 def predict(model: PipelineModel, rows: DataFrame, column: str) -> DataFrame:

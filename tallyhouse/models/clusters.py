@@ -13,9 +13,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.grouping import aggregate
+from tallyhouse.models.cells import weighted_cells
 from tallyhouse.sources import files
-from tallyhouse.sources.scratch import materialize
 
 TRAITS = ("recency_days", "orders", "revenue")
 
@@ -58,8 +57,8 @@ def train(customers: DataFrame, clusters: int = 4, seed: int = 0) -> Clustering:
     means, deviations = list(found[: len(TRAITS)]), list(found[len(TRAITS) :])
 
     snapped = [F.rint(axis * _CELLS_PER_DEVIATION) / _CELLS_PER_DEVIATION for axis in _scaled(means, deviations)]
-    cells = aggregate(customers.select(F.array(*snapped).alias("features")), ["features"], weight="count(*)")
-    cells = materialize(cells.orderBy("features")).withColumn("features", array_to_vector("features"))
+    cells = weighted_cells(customers.select(*snapped).toDF(*TRAITS))
+    cells = cells.withColumn("features", array_to_vector(F.array(*TRAITS)))
     if cells.count() <= clusters:
         return Clustering(means, deviations, _in_order([cell.features.toArray() for cell in cells.collect()]))
 

@@ -2,100 +2,82 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.grouping import aggregate
+from tallyhouse.operators.grouping import aggregate, union_by_name
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.operators.ranking import top
 from tallyhouse.session import shuffle_tasks
 from tallyhouse.sources.scratch import materialize
 
-_PAIR = ("a", "b")
-
-
-class BasketCounts(NamedTuple):
-    """The number of `baskets` that hold each frequent pair `a` < `b` and each `item`, and that of all baskets."""
+_BITS = 63
 
-    pairs: DataFrame
-    items: DataFrame
-    baskets: int
 
+def frequent_pairs(lines: DataFrame, min_baskets: int, block_size: int = 64) -> DataFrame:
+    """The pairs `a` < `b` in at least `min_baskets` `baskets`, with `baskets_a`, `baskets_b` and their `lift`.
 
-def count_baskets(lines: DataFrame, min_baskets: int, block_size: int = 64) -> BasketCounts:
-    """Count baskets from rows of `basket` and `item`, which may repeat. A pair is frequent from `min_baskets` on.
-
-    A basket of up to `block_size` lines lists its pairs, a bounded number per line. Larger baskets
-    get a prefix filter: each item holds back its `min_baskets - 1` largest. A frequent pair still
-    meets in its smallest common basket, and only pairs that met are then looked up in the baskets
-    held back. So the giant basket of a shared account lists no pairs at all, and nothing is lost.
+    Lines have a `basket` and an `item`, and may repeat. A basket of up to `block_size` lines lists its
+    pairs, a bounded number per line. A larger one is cut into blocks that meet in different tasks.
+    The `min_baskets - 1` very largest, the giants, list no pairs at all: a frequent pair has to meet
+    in some other basket too, and is then credited with the giants that hold both its items.
     """
     # Baskets are sized by their hash. Two that share one merely look larger than they are.
     lines = lines.withColumn("hash", F.xxhash64("basket"))
     sizes = materialize(aggregate(lines, ["hash"], size="count(*)").where(F.col("size") > block_size))
     if sizes.isEmpty():
-        small = _item_lists(lines)
-        pairs, items, baskets = _count(_pairs_within(small)), _items(small), small.count()
-    else:
-        sized = lookup_join(lines, sizes, ["hash"], "left")
-        small = _item_lists(sized.where("size IS NULL"))
-        large = materialize(sized.where("size IS NOT NULL").select("basket", "size", "item").distinct())
-        pairs = _pairs_with_large_baskets(small, large, min_baskets, block_size)
-        items = _items(small).union(large.select("item"))
-        baskets = small.count() + large.select("basket").distinct().count()
-    frequent = pairs.where(F.col("baskets") >= min_baskets)
-    return BasketCounts(frequent, aggregate(items, ["item"], baskets="count(*)"), baskets)
-
-
-def _item_lists(lines: DataFrame) -> DataFrame:
-    """One row of `items` for each basket. The caller has made sure that none is larger than a block."""
-    return materialize(aggregate(lines, ["hash", "basket"], items="collect_set(item)").select("items"))
-
-
-def _pairs_with_large_baskets(small: DataFrame, large: DataFrame, min_baskets: int, block_size: int) -> DataFrame:
-    held = materialize(top(large, ["-size", "basket"], min_baskets - 1, by=["item"]).select("basket", "item"))
-    blocks = _blocks(large.join(held, held.columns, "left_anti").select(held.columns), block_size)
-    met = materialize(_count(_pairs_within(small.union(blocks.select("items"))).union(_pairs_across(blocks))))
-
-    sides = met.selectExpr(*_PAIR, "stack(2, a, b, b, a) AS (item, partner)")
-    members = large.selectExpr("basket", "item AS partner")
-    found = lookup_join(lookup_join(sides, held, ["item"]), members, members.columns)
-    counts = met.union(_count(found.select(*_PAIR, "basket").distinct()))
-    return aggregate(counts, _PAIR, baskets="sum(baskets)")
-
-
-def _blocks(contents: DataFrame, block_size: int) -> DataFrame:
-    """Cut each basket into blocks of about `block_size` items, so that no row ever holds a large basket whole."""
-    cuts = aggregate(contents, ["basket"], blocks=f"ceil(count(*) / {block_size})")
-    placed = lookup_join(contents, cuts, ["basket"]).selectExpr("*", "pmod(xxhash64(item), blocks) AS block")
-    return aggregate(placed, ["basket", "blocks", "block"], items="collect_list(item)")
-
-
-def _pairs_within(blocks: DataFrame) -> DataFrame:
-    firsts = blocks.where("size(items) > 1").selectExpr("items", "explode(items) AS a")
-    return firsts.selectExpr("a", "explode(items) AS b").where("a < b")
-
-
-def _pairs_across(blocks: DataFrame) -> DataFrame:
-    """Pairs from two blocks of one basket. Each couple of blocks has a join key, and so a task, of its own."""
+        return _count(*_small_baskets(lines), min_baskets, giants=0)
+    sized, giants = lookup_join(lines, sizes, ["hash"], "left"), min(min_baskets - 1, _BITS)
+    small = _small_baskets(sized.where("size IS NULL"))
+    large = _large_baskets(sized.where("size IS NOT NULL"), giants, block_size)
+    return _count(*map(union_by_name, zip(small, large, strict=True)), min_baskets, giants)
+
+
+def _small_baskets(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """A row for each basket, for each of its items and for each of its pairs."""
+    baskets = materialize(aggregate(lines, ["hash", "basket"], items="collect_set(item)").select("items"))
+    firsts = baskets.where("size(items) > 1").selectExpr("items", "explode(items) AS a")
+    pairs = firsts.selectExpr("a", "explode(items) AS b").where("a < b")
+    return baskets, baskets.selectExpr("explode(items) AS item", "0L AS giant"), pairs
+
+
+def _large_baskets(lines: DataFrame, giants: int, block_size: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Like `_small_baskets`, but no row ever holds a whole basket, and each `giant` is a bit instead of pairs."""
+    contents = materialize(lines.select("basket", "item").distinct())
+    baskets = aggregate(contents, ["basket"], blocks=f"ceil(count(*) / {block_size})")
+    largest = [row.basket for row in baskets.orderBy(F.desc("blocks"), "basket").take(giants)]
+    giant = F.lit(0).cast("long")
+    for bit, basket in enumerate(largest):
+        giant = F.when(F.col("basket") == basket, 1 << bit).otherwise(giant)
+    members = contents.withColumn("giant", giant)
+
+    placed = lookup_join(members.where("giant = 0"), baskets, ["basket"])
+    placed = placed.selectExpr("*", "pmod(xxhash64(item), blocks) AS block")
+    blocks = aggregate(placed, ["basket", "blocks", "block"], items="collect_list(item)")
+    return baskets, members, _pairs_of_blocks(blocks.repartition(shuffle_tasks(lines.sparkSession), "basket", "block"))
+
+
+def _pairs_of_blocks(blocks: DataFrame) -> DataFrame:
+    """Each couple of a basket's blocks has a join key, and so a task, of its own."""
     couple = ["basket", "block", "other"]
-    sent = blocks.selectExpr("*", "explode(sequence(0, blocks - 1)) AS other")
-    earlier = sent.where("block < other").select(*couple, "items")
-    later = sent.where("block > other").selectExpr("basket", "other AS block", "block AS other", "items AS partners")
+    earlier = blocks.selectExpr("basket", "block", "explode(sequence(block, blocks - 1)) AS other", "items")
+    later = blocks.selectExpr("basket", "explode(sequence(0, block)) AS block", "block AS other", "items AS partners")
     return (
         earlier.repartition(shuffle_tasks(blocks.sparkSession), *couple)
-        .join(later, couple)
-        .selectExpr("explode(items) AS item", "partners")
-        .selectExpr("item", "explode(partners) AS partner")
+        .join(later.hint("merge"), couple)
+        .selectExpr("explode(items) AS item", "partners", "block < other AS apart")
+        .selectExpr("item", "explode(partners) AS partner", "apart")
+        .where("apart OR item < partner")
         .selectExpr("least(item, partner) AS a", "greatest(item, partner) AS b")
     )
 
 
-def _items(lists: DataFrame) -> DataFrame:
-    return lists.selectExpr("explode(items) AS item")
-
-
-def _count(pairs: DataFrame) -> DataFrame:
-    return aggregate(pairs, _PAIR, baskets="count(*)")
+def _count(baskets: DataFrame, members: DataFrame, pairs: DataFrame, min_baskets: int, giants: int) -> DataFrame:
+    # No item is in fewer baskets than its pairs, so the rare ones need not be looked up.
+    items = aggregate(members, ["item"], baskets="count(*)", giants="bit_or(giant)")
+    items = materialize(items.where(F.col("baskets") >= min_baskets))
+    met = aggregate(pairs, ["a", "b"], listed="count(*)").where(F.col("listed") >= min_baskets - giants)
+    for side in ("a", "b"):
+        met = lookup_join(met, items.toDF(side, f"baskets_{side}", f"giants_{side}"), [side])
+    counted = met.selectExpr("a", "b", "listed + bit_count(giants_a & giants_b) AS baskets", "baskets_a", "baskets_b")
+    lift = f"double(baskets) * {baskets.count()} / (double(baskets_a) * baskets_b)"
+    return counted.where(F.col("baskets") >= min_baskets).selectExpr("*", f"{lift} AS lift")

@@ -20,7 +20,7 @@ from tallyhouse.operators.grouping import aggregate, group_numbers, map_whole_gr
 REGISTER_BITS = 13
 _REGISTERS = 2**REGISTER_BITS
 _ENTRY = np.dtype([("day", "<i4"), ("register", "<i2"), ("rank", "u1")])
-_RANGES_AT_ONCE = 64
+_RANGES_AT_ONCE = 8
 
 
 def distinct_in_ranges(events: DataFrame, ranges: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -67,27 +67,28 @@ def _merge_into_slices(cells: pa.Table, by: Sequence[str]) -> pa.Table:
 def _answer_ranges(ranges: pa.Table, parts: pa.Table) -> pa.Table:
     """Estimate all ranges of one slice, and keep those that are not empty.
 
-    Sketches are widened to 2, 4, 8 and more days. Any range is then the union of two that overlap.
+    Days are merged into the stretches between the ends of ranges. Sketches are then widened to 2, 4, 8
+    and more stretches, so that any range is the union of two that overlap.
     """
     estimates = np.zeros(len(ranges), np.int64)
     if len(ranges) and len(parts):
         entries = np.frombuffer(b"".join(parts["entries"].to_pylist()), _ENTRY)
-        days, row = np.unique(entries["day"], return_inverse=True)
-        registers, column = np.unique(entries["register"], return_inverse=True)
-        sketches = np.zeros((len(days), len(registers)), np.uint8)
-        sketches[row, column] = entries["rank"]
-        starts = days.searchsorted(ranges["first_day"].to_numpy(), "left")
-        ends = days.searchsorted(ranges["last_day"].to_numpy(), "right")
+        day, register, rank = (entries[name].copy() for name in _ENTRY.names)
+        limits = np.clip([ranges["first_day"].to_numpy(), ranges["last_day"].to_numpy() + 1], day.min(), day.max() + 1)
+        cuts = np.unique(limits)
+        sketches = np.zeros((len(cuts) + 1, _REGISTERS), np.uint8)
+        np.maximum.at(sketches.reshape(-1), cuts.searchsorted(day, "right") * _REGISTERS + register, rank)
+        starts, ends = cuts.searchsorted(limits, "right")
         for width in 2 ** np.arange(int((ends - starts).max()).bit_length()):
             due = np.flatnonzero((ends - starts) // width == 1)
             for some in np.split(due, range(_RANGES_AT_ONCE, len(due), _RANGES_AT_ONCE)):
                 estimates[some] = _estimates(np.maximum(sketches[starts[some]], sketches[ends[some] - width]))
-            sketches = np.maximum(sketches[:-width], sketches[width:], out=sketches[:-width])
+            sketches = np.maximum(sketches[:-width], sketches[width:])
     return ranges.append_column("estimate", pa.array(estimates)).filter(pa.array(estimates > 0))
 
 
 def _estimates(sketches: np.ndarray) -> np.ndarray:
-    """Sizes of non-empty sets, as in Ertl, "New cardinality estimation algorithms for HyperLogLog sketches" (2017).
+    """The sizes of the sets, as in Ertl, "New cardinality estimation algorithms for HyperLogLog sketches" (2017).
 
     That estimator needs no tables of corrections: a short series stands in for the empty registers.
     """

@@ -1,4 +1,4 @@
-"""Whole pages of the dashboard.
+"""Whole pages of the dashboard. Like a view, a page takes cleaned sales, filtered or not.
 
 A page is one long table with a row for each section, record and field, so that sections of any
 shape travel together. Numbers are rounded to two places. Its size follows what the page shows,
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.grouping import aggregate, union_by_name
 from tallyhouse.operators.ranking import sort_keys
 from tallyhouse.plans import views
-from tallyhouse.plans.filters import NO_FILTER, SalesFilter
 from tallyhouse.plans.measures import MEASURED_COLUMNS, totals_by_each
 from tallyhouse.plans.views import Breakdown
 from tallyhouse.schemas import DIMENSIONS
@@ -41,31 +40,29 @@ class Section(NamedTuple):
     order: tuple[str, ...] = ()
 
 
-def dashboard(sales: DataFrame, filters: SalesFilter = NO_FILTER) -> DataFrame:
-    """KPIs, trend, categories, regions, six products and recent lines; the filter options stay unfiltered."""
-    chosen = filters.apply(sales)
+def dashboard(sales: DataFrame, all_sales: DataFrame) -> DataFrame:
+    """KPIs, trend, categories, regions, six products and recent lines, with the filter options of `all_sales`."""
     sections = _breakdowns(
-        chosen,
+        sales,
         kpis=views.kpis,
         revenue_trend=views.revenue_trend,
         category_performance=views.chart("category"),
         regional_performance=views.chart("region"),
     )
     bars = ("rank AS _rank", "product_name AS name", *views.CHART_MEASURES)
-    sections["top_products"] = Section(views.top_products(chosen, limit=6).selectExpr(*bars), ("_rank",))
+    sections["top_products"] = Section(views.top_products(sales, limit=6).selectExpr(*bars), ("_rank",))
     sections["transactions"] = Section(
-        views.recent_transactions(chosen).withColumnsRenamed(_TRANSACTION_LABELS),
+        views.recent_transactions(sales).withColumnsRenamed(_TRANSACTION_LABELS),
         tuple(_TRANSACTION_LABELS.get(name, name) for name in views.RECENT_ORDER),
     )
-    sections["filters"] = Section(views.filter_options(sales), ("dimension", "value"))
+    sections["filters"] = Section(views.filter_options(all_sales), ("dimension", "value"))
     return _flatten(sections)
 
 
-def overview_page(sales: DataFrame, filters: SalesFilter = NO_FILTER) -> DataFrame:
+def overview_page(sales: DataFrame) -> DataFrame:
     """Headline figures, trends, four dimensions, eight products, statuses and the period that they cover."""
-    chosen = filters.apply(sales)
     sections = _breakdowns(
-        chosen,
+        sales,
         overview_kpis=views.overview,
         monthly_sales=views.monthly_sales,
         monthly_profit=views.monthly_profit,
@@ -78,43 +75,40 @@ def overview_page(sales: DataFrame, filters: SalesFilter = NO_FILTER) -> DataFra
     months = sections["monthly_sales"].records
     period = aggregate(months, [], first_month="min(year_month)", last_month="max(year_month)")
     sections["reporting_period"] = Section(period.where("first_month IS NOT NULL"))
-    sections["top_products"] = _ranking(views.top_products(chosen, limit=8))
+    sections["top_products"] = _ranking(views.top_products(sales, limit=8))
     return _flatten(sections)
 
 
-def products_page(sales: DataFrame, filters: SalesFilter = NO_FILTER, sort_by: str = "units_sold") -> DataFrame:
+def products_page(sales: DataFrame, sort_by: str = "units_sold") -> DataFrame:
     """Product summary, leaders by revenue and by profit, categories, and a table of 50 products by `sort_by`."""
-    chosen = filters.apply(sales)
     return _flatten(
         {
-            "product_summary": Section(views.product_summary(chosen)),
-            "top_revenue": _ranking(views.top_products(chosen, "revenue")),
-            "top_profit": _ranking(views.top_products(chosen, "profit")),
-            "product_table": _ranking(views.top_products(chosen, sort_by, views.LONGEST_RANKING)),
-            "category_performance": _breakdown(chosen, views.performance("category")),
+            "product_summary": Section(views.product_summary(sales)),
+            "top_revenue": _ranking(views.top_products(sales, "revenue")),
+            "top_profit": _ranking(views.top_products(sales, "profit")),
+            "product_table": _ranking(views.top_products(sales, sort_by, views.LONGEST_RANKING)),
+            "category_performance": _breakdown(sales, views.performance("category")),
         }
     )
 
 
-def customers_page(sales: DataFrame, filters: SalesFilter = NO_FILTER) -> DataFrame:
+def customers_page(sales: DataFrame) -> DataFrame:
     """Customer summary, the twenty best customers, and the segments."""
-    chosen = filters.apply(sales)
     return _flatten(
         {
-            "customer_summary": Section(views.customer_summary(chosen)),
-            "top_customers": _ranking(views.top_customers(chosen, 20)),
-            "segment_performance": _breakdown(chosen, views.performance("customer_segment")),
+            "customer_summary": Section(views.customer_summary(sales)),
+            "top_customers": _ranking(views.top_customers(sales, 20)),
+            "segment_performance": _breakdown(sales, views.performance("customer_segment")),
         }
     )
 
 
-def regions_page(sales: DataFrame, filters: SalesFilter = NO_FILTER) -> DataFrame:
+def regions_page(sales: DataFrame) -> DataFrame:
     """The overall figures beside those of each region."""
-    chosen = filters.apply(sales)
     return _flatten(
         {
-            "overview_kpis": _breakdown(chosen, views.overview),
-            "region_performance": _breakdown(chosen, views.performance("region")),
+            "overview_kpis": _breakdown(sales, views.overview),
+            "region_performance": _breakdown(sales, views.performance("region")),
         }
     )
 

@@ -70,7 +70,7 @@ def test_a_limit_out_of_range_is_refused(sales, ranking, limit):
 
 
 def test_a_dashboard_that_matches_nothing_still_offers_all_filters(sales):
-    document = json.loads(pages.page_json(pages.dashboard(sales, SalesFilter(region="Nowhere"))))
+    document = json.loads(pages.page_json(pages.dashboard(SalesFilter(region="Nowhere").apply(sales), sales)))
     assert set(document["kpis"][0].values()) == {0}
     assert {"dimension": "region", "value": "Ñorth"} in document["filters"]
 

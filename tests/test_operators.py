@@ -16,7 +16,7 @@ from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.distinct import distinct_counts
 from tallyhouse.operators.grouping import subsets
 from tallyhouse.operators.joins import lookup_join, salted_join
-from tallyhouse.operators.pairs import count_baskets
+from tallyhouse.operators.pairs import frequent_pairs
 from tallyhouse.operators.ranking import mark_least
 from tallyhouse.operators.repeats import split_repeats
 from tallyhouse.operators.running import running
@@ -101,17 +101,20 @@ def test_pair_counts_are_exact_whatever_the_size_of_the_baskets(spark, min_baske
     baskets = [rng.sample(range(40), size) for size in [40, 38, 25, 25, 12, 9, 6, *rng.choices(range(1, 5), k=60)]]
     contents = table(spark, [(n, item) for n, items in enumerate(baskets) for item in items], "basket", "item")
     counts = Counter(pair for items in baskets for pair in combinations(sorted(items), 2))
-    expected = [(*pair, count) for pair, count in counts.items() if count >= min_baskets]
-    found = count_baskets(contents.union(contents.where("item < 9")), min_baskets, block_size=4)
-    assert_same_rows(found.pairs.collect(), expected)
-    assert dict(found.items.collect()) == Counter(item for items in baskets for item in items)
-    assert found.baskets == len(baskets)
+    holding = Counter(item for items in baskets for item in items)
+    expected = [
+        (a, b, count, holding[a], holding[b], count * len(baskets) / (holding[a] * holding[b]))
+        for (a, b), count in counts.items()
+        if count >= min_baskets
+    ]
+    found = frequent_pairs(contents.union(contents.where("item < 9")), min_baskets, block_size=4)
+    assert_same_rows(found.collect(), expected)
 
 
 def test_a_giant_basket_counts_without_listing_its_pairs(spark):
     giant = spark.range(300_000).selectExpr("0L AS basket", "id AS item")
     others = table(spark, [(1, 5), (1, 6), (2, 5), (2, 6), (2, 7)], "basket", "item")
-    assert count_baskets(giant.union(others), 3).pairs.collect() == [(5, 6, 3)]
+    assert frequent_pairs(giant.union(others), 3).collect() == [(5, 6, 3, 3, 3, 1.0)]
 
 
 def clipped(values: list[int]) -> tuple:
