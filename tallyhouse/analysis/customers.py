@@ -101,13 +101,13 @@ def account_groups(sales: DataFrame) -> DataFrame:
     uses = materialize(aggregate(lines, ["customer_id", "name", "city"], revenue=total("revenue")))
     aliases = uses.where("name IS NOT NULL").selectExpr("name", "city", "customer_id AS a")
     shared = aggregate(aliases, ["name", "city"], b="min(a)", accounts="count(*)").where("accounts > 1")
-    groups = connected_components(lookup_join(aliases, shared, ["name", "city"]))
+    groups = connected_components(lookup_join(aliases, materialize(shared), ["name", "city"]))
 
     accounts = aggregate(uses, ["customer_id"], revenue=total("revenue"))
     members = accounts.join(groups, F.col("customer_id") == F.col("node"), "left")
     members = materialize(members.selectExpr("customer_id", "coalesce(component, customer_id) AS group_id", "revenue"))
     sizes = aggregate(members, ["group_id"], accounts="count(*)", group_revenue=total("revenue")).where("accounts > 1")
-    return lookup_join(members, sizes, ["group_id"], "left").selectExpr(
+    return lookup_join(members, materialize(sizes), ["group_id"], "left").selectExpr(
         "customer_id",
         "group_id",
         "coalesce(accounts, 1) AS accounts",

@@ -1,5 +1,6 @@
 WITH months AS (
-    SELECT category, year_month, year, 12 * year + month AS number, sum(revenue) AS revenue FROM $cleaned_sales GROUP BY ALL
+    SELECT category, year_month, year, 12 * year + month AS number, sum(revenue) AS revenue FROM $cleaned_sales
+    GROUP BY ALL
 )
 SELECT
     this.category, this.year_month, this.revenue::DOUBLE AS revenue,

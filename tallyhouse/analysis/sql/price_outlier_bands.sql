@@ -5,7 +5,8 @@ WITH RECURSIVE kept(product_id, price, rounds) AS (
     FROM (
         SELECT *, (n * price - total) * (n * price - total) <= 9 * (n * squares - total * total) AS stays
         FROM (
-            SELECT *, count(*) OVER product AS n, sum(price) OVER product AS total, sum(price * price) OVER product AS squares
+            SELECT *, count(*) OVER product AS n, sum(price) OVER product AS total, sum(price * price)
+                OVER product AS squares
             FROM kept
             WINDOW product AS (PARTITION BY product_id)
         )

@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT customer_id, order_date, order_date - lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) AS gap
+    SELECT customer_id, order_date, order_date - lag(order_date)
+        OVER (PARTITION BY customer_id ORDER BY order_date) AS gap
     FROM $cleaned_sales
     GROUP BY customer_id, order_date
 )

@@ -20,6 +20,7 @@ from tallyhouse.plans import pages
 from tallyhouse.plans.filters import SalesFilter
 from tallyhouse.schemas import DIMENSIONS
 from tallyhouse.session import session_builder
+from tallyhouse.sources.published import json_text
 from tallyhouse.sources.store import Store
 from tallyhouse.streaming import feed, steps
 
@@ -72,7 +73,7 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _run(arguments: argparse.Namespace) -> None:
-    """Run a job over a folder of Parquet tables."""
+    """Run a job over a data folder."""
     job = JOBS[arguments.job]
     options = _given(arguments, _JOB_OPTIONS)
     for name, kind in {"filters": SalesFilter, "rules": Rules}.items():
@@ -127,8 +128,8 @@ def _show(arguments: argparse.Namespace) -> None:
 def _compact(arguments: argparse.Namespace) -> None:
     """Rewrite a table of a store as one folder, and list the folders that are no longer needed."""
     store = Store(_session(), arguments.store)
-    store.compact(arguments.table)
-    store.commit()
+    with store.transaction():
+        store.compact(arguments.table)
     print(*store.unused_folders(), sep="\n")
 
 
@@ -144,6 +145,7 @@ def _parser() -> argparse.ArgumentParser:
         rules.add_argument(_flag(name), type=Decimal, help="limit of a valid line")
     delivery.add_argument("--save", help="write the whole result to this new Parquet folder")
     delivery.add_argument("--rows", type=int, default=100, help="rows to show when the result is not saved")
+    delivery.add_argument("--json", action="store_true", help="show them as JSON, with amounts to two places")
 
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -201,5 +203,7 @@ def _refuse_unknown(function: Callable, options: dict) -> None:
 def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.save:
         result.write.parquet(arguments.save)
+    elif arguments.json:
+        print(json_text(result.limit(arguments.rows)))
     else:
         result.show(arguments.rows, truncate=False)

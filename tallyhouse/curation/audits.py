@@ -71,7 +71,7 @@ def repeated_ids(raw: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     The ids are found from their one column first, so whole lines are compared only for those.
     """
     lines = raw.withColumn("id", F.trim("transaction_id")).where("id <> ''")
-    repeated = lines.groupBy("id").count().where("count > 1").select("id")
+    repeated = materialize(lines.groupBy("id").count().where("count > 1").select("id"))
     variants = materialize(aggregate(lookup_join(lines, repeated, ["id"]), lines.columns, copies="count(*)"))
 
     # Wrapped in a struct, a null takes part in min and max like any other value.

@@ -18,7 +18,7 @@ from tallyhouse.curation.rules import STANDARD_RULES, Rules
 from tallyhouse.schemas import CLEANED_SALES, SALES_COLUMNS
 from tallyhouse.sources import files, parquet, published, tables
 from tallyhouse.sources.csv_files import read_sales_csv
-from tallyhouse.sources.scratch import materialize, scratch_path
+from tallyhouse.sources.scratch import scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -75,7 +75,7 @@ def load_sales(spark: SparkSession, data_dir: str) -> KeptSales:
     """The start-up load of a data folder: clean its `raw_transactions` and keep them until their files change."""
     application, source = _key(spark, data_dir)
     fingerprint = files.fingerprint(spark, source)
-    kept = keep_sales(curate(tables.raw_transactions(spark, data_dir)))
+    kept = keep_sales(_clean(spark, data_dir))
     _loaded[application, source] = fingerprint, kept
     return kept
 
@@ -83,7 +83,7 @@ def load_sales(spark: SparkSession, data_dir: str) -> KeptSales:
 def cleaned_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that every view reads: the kept one if the folder is loaded, else cleaned on the fly."""
     kept = _current(spark, data_dir)
-    return kept.read(spark) if kept else curate(tables.raw_transactions(spark, data_dir))
+    return kept.read(spark) if kept else _clean(spark, data_dir)
 
 
 def is_loaded(spark: SparkSession, data_dir: str) -> bool:
@@ -119,8 +119,14 @@ def export_sales(sales: DataFrame, output: str) -> DataFrame:
     return published.write_json(sales.select(*_EXPORTED_COLUMNS), output)
 
 
+def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    is_csv = tables.csv_path(spark, data_dir, "raw_transactions") is not None
+    return curate(tables.raw_transactions(spark, data_dir), single_scan=is_csv)
+
+
 def _key(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    return spark.sparkContext.applicationId, tables.table_path(data_dir, "raw_transactions")
+    source = tables.csv_path(spark, data_dir, "raw_transactions") or tables.table_path(data_dir, "raw_transactions")
+    return spark.sparkContext.applicationId, source
 
 
 def _current(spark: SparkSession, data_dir: str) -> KeptSales | None:

@@ -3,7 +3,8 @@ WITH trimmed AS (
     SELECT
         * EXCLUDE (
             transaction_id, customer_id, customer_name, product_id, product_name, sub_category, customer_segment,
-            category, region, state, city, sales_channel, payment_method, order_status, unit_price, discount, revenue, cost
+            category, region, state, city, sales_channel, payment_method, order_status,
+            unit_price, discount, revenue, cost
         ),
         nullif(trim(COLUMNS([
             'transaction_id', 'customer_id', 'customer_name', 'product_id', 'product_name', 'sub_category'

@@ -1,7 +1,8 @@
 WITH cells AS (
     SELECT
         nullif(COLUMNS(['order_id', 'region', 'category', 'product', 'customer']), '') AS '\0',
-        regexp_extract(trim(order_date, ' '), '(?s)\A(\d{4})(?:-(\d\d?)(?:-(\d\d?)(?:[ T].*)?)?)?\z', ['y', 'm', 'd']) AS day,
+        regexp_extract(trim(order_date, ' '), '(?s)\A(\d{4})(?:-(\d\d?)(?:-(\d\d?)(?:[ T].*)?)?)?\z', ['y', 'm', 'd'])
+            AS day,
         TRY_CAST(regexp_extract(trim(quantity, ' '), '\A[+-]?\d+\z') AS INTEGER) AS quantity,
         TRY_CAST(regexp_extract(
             trim(COLUMNS(['unit_price', 'unit_cost', 'discount']), ' '), '\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z'
@@ -10,7 +11,8 @@ WITH cells AS (
 ), priced AS (
     SELECT
         *,
-        TRY_CAST(concat_ws('-', day.y, coalesce(nullif(day.m, ''), '1'), coalesce(nullif(day.d, ''), '1')) AS DATE) AS order_date,
+        TRY_CAST(concat_ws('-', day.y, coalesce(nullif(day.m, ''), '1'), coalesce(nullif(day.d, ''), '1')) AS DATE)
+            AS order_date,
         round(unit_price * quantity * (1 - discount), 2) AS revenue
     FROM cells
     WHERE day.y > '0000'

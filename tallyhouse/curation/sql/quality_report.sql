@@ -7,7 +7,8 @@ WITH judged AS (
         (SELECT count(*) FROM judged WHERE reason = rule) AS rejected_rows,
         (SELECT count(*) FROM judged WHERE place = 1 AND list_contains(broken, rule)) AS breaking_rows
     FROM unnest([
-        'duplicate', 'required', 'quantity', 'unit_price', 'discount', 'cost', 'segment', 'channel', 'status', 'cost_ratio'
+        'duplicate', 'required', 'quantity', 'unit_price', 'discount', 'cost', 'segment', 'channel', 'status',
+        'cost_ratio'
     ]) WITH ORDINALITY AS rules(rule, position)
 )
 SELECT

@@ -7,7 +7,8 @@ WITH cells AS (
             delivered.customer_segment, delivered.category, delivered.region, delivered.state, delivered.city,
             delivered.sales_channel, delivered.payment_method, delivered.order_status
         ]) AS raw_value,
-        unnest([customer_segment, category, region, state, city, sales_channel, payment_method, order_status]) AS clean_value
+        unnest([customer_segment, category, region, state, city, sales_channel, payment_method, order_status])
+            AS clean_value
     FROM $assessed_sales
 )
 SELECT *, count(*) AS row_count

@@ -19,8 +19,8 @@ _MONTH = re.compile(r"[0-9]{4}-(0[1-9]|1[0-2])")
 
 def store_by_month(store: Store, sales: DataFrame) -> None:
     """Store cleaned sales in one folder per month."""
-    store.replace(MONTHLY_SALES, sales, partition_by=["year_month"])
-    store.commit()
+    with store.transaction():
+        store.replace(MONTHLY_SALES, sales, partition_by=["year_month"])
 
 
 def rebuild_months(store: Store, raw: DataFrame, first_month: str, last_month: str, rules: Rules) -> None:
@@ -36,5 +36,5 @@ def rebuild_months(store: Store, raw: DataFrame, first_month: str, last_month: s
     rivals = raw.where(f"({in_range}) IS NOT TRUE").select("transaction_id", "order_date")
     winners = deduplicate(raw.where(in_range).unionByName(rivals, allowMissingColumns=True)).where(in_range)
     months = f"year_month BETWEEN '{first_month}' AND '{last_month}'"
-    store.replace_where(MONTHLY_SALES, valid_lines(winners, rules), months)
-    store.commit()
+    with store.transaction():
+        store.replace_where(MONTHLY_SALES, valid_lines(winners, rules), months)

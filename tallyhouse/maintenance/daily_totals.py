@@ -23,16 +23,16 @@ def build(store: Store, sales: DataFrame) -> None:
     """Start a store with the totals of cleaned sales."""
     if DAILY_TOTALS in store:
         raise ValueError(f"{store.path} already holds daily totals")
-    seeded = seed_sales(store, sales.select("transaction_id", *_LINE))
-    add_to_totals(store, DAILY_TOTALS, _changes(seeded), _GROUP, size="transactions")
-    store.commit()
+    with store.transaction():
+        seeded = seed_sales(store, sales.select("transaction_id", *_LINE))
+        add_to_totals(store, DAILY_TOTALS, _changes(seeded), _GROUP, size="transactions")
 
 
 def refresh(store: Store, feed: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Apply the feed to the groups that it touches, and return all totals with this run's `revenue_change`."""
-    changes = materialize(_changes(merge_messages(store, valid_lines(feed, rules), recall=_LINE)))
-    add_to_totals(store, DAILY_TOTALS, changes, _GROUP, size="transactions")
-    store.commit()
+    with store.transaction():
+        changes = materialize(_changes(merge_messages(store, valid_lines(feed, rules), recall=_LINE)))
+        add_to_totals(store, DAILY_TOTALS, changes, _GROUP, size="transactions")
     moves = changes.selectExpr(*_GROUP, "revenue AS revenue_change")
     return store.read(DAILY_TOTALS).join(moves, _GROUP, "left").fillna({"revenue_change": 0})
 

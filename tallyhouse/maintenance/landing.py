@@ -38,17 +38,19 @@ def load_new_files(store: Store, folder: str, rules: Rules = STANDARD_RULES, fil
     files.require(spark, folder)
     root = f"{files.qualified(spark, folder).rstrip('/')}/"
     landed = _named(files.listing(spark, folder), root).select("file_name")
-    if FILES in store:
-        landed = landed.join(store.read(FILES), "file_name", "left_anti")
-    names = sorted(row.file_name for row in landed.collect())
-    for start in range(0, len(names), files_per_commit):
-        step = names[start : start + files_per_commit]
-        lines = materialize(_named(read_sales_files(spark, [root + name for name in step]), root))
-        _record_files(store, lines, step)
-        _merge_lines(store, lines, rules)
-        store.commit()
-    log.info("Loaded %d new files from %s", len(names), folder)
-    return len(names)
+    loaded = 0
+    while True:
+        new = landed.join(store.read(FILES), "file_name", "left_anti") if FILES in store else landed
+        names = [row.file_name for row in new.orderBy("file_name").take(files_per_commit)]
+        if names:
+            lines = materialize(_named(read_sales_files(spark, [root + name for name in names]), root))
+            with store.transaction():
+                _record_files(store, lines, names)
+                _merge_lines(store, lines, rules)
+        loaded += len(names)
+        if len(names) < files_per_commit:
+            log.info("Loaded %d new files from %s", loaded, folder)
+            return loaded
 
 
 def file_report(store: Store) -> DataFrame:

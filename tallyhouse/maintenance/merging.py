@@ -49,11 +49,10 @@ def seed_sales(store: Store, sales: DataFrame) -> Merge:
 
 def merge_feed(store: Store, feed: DataFrame, rules: Rules = STANDARD_RULES) -> MergeCounts:
     """Upsert the feed into the stored sales and commit. Merging the same messages again changes nothing."""
-    lines = merge_messages(store, valid_lines(feed, rules)).signed()
-    changed, updated = lines.selectExpr(
-        "count_if(sign > 0)", "count(DISTINCT if(sign < 0, transaction_id, NULL))"
-    ).first()
-    store.commit()
+    with store.transaction():
+        lines = merge_messages(store, valid_lines(feed, rules)).signed()
+    displaced_ids = "count(DISTINCT if(sign < 0, transaction_id, NULL))"
+    changed, updated = lines.selectExpr("count_if(sign > 0)", displaced_ids).first()
     counts = MergeCounts(changed - updated, updated)
     log.info("Merged the feed: %d ids inserted, %d updated", *counts)
     return counts

@@ -26,8 +26,8 @@ def merge_feed_into_sales(spark: SparkSession, data_dir: str, output: str | None
     """Upsert the feed into the stored sales and return them all; `message_id` is null on untouched lines."""
     store = open_store(spark, output)
     if merging.SALES not in store:
-        merging.seed_sales(store, cleaned_sales(spark, data_dir))
-        store.commit()
+        with store.transaction():
+            merging.seed_sales(store, cleaned_sales(spark, data_dir))
     merging.merge_feed(store, transaction_feed(spark, data_dir))
     return sales_records(store.read(merging.SALES), after=("message_id",))
 

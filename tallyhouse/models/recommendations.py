@@ -59,7 +59,7 @@ def shortlists(bought: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     visits = searches.selectExpr("*", f"explode(sequence(0, (taken + {length} - 1) DIV {_PAGE_SIZE})) AS page")
     pages = aggregate(rankings, visit[1:], products="sort_array(collect_list(struct(slot, buyers, product_id)))")
     new = f"slice(filter(products, product -> getbit(coalesce(owned, 0L), product.slot) = 0), 1, {length})"
-    offers = lookup_join(visits.join(owned, visit, "left"), pages, visit[1:]).selectExpr(
+    offers = lookup_join(visits.join(owned, visit, "left"), materialize(pages), visit[1:]).selectExpr(
         *visit, f"transform({new}, product -> struct(-product.buyers * boost, product.product_id)) AS offers"
     )
     # Each of these pages offers at least one product, so no list can reach beyond them.
@@ -106,7 +106,7 @@ def _favourites(owned: DataFrame, rankings: DataFrame) -> DataFrame:
     (all_lines,) = shelves.selectExpr("coalesce(sum(lines), 1)").first()
     shares = aggregate(shelves, ["shelf"], share=f"sum(lines) / {all_lines}")
     tastes = aggregate(
-        lookup_join(owned, shares, ["shelf"]),
+        lookup_join(owned, materialize(shares), ["shelf"]),
         ["customer_id", "shelf", "share"],
         lines="sum(lines)",
         taken="sum(bit_count(owned))",

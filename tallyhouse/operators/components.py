@@ -31,17 +31,20 @@ def connected_components(edges: DataFrame, nodes_per_task: int = 1_000_000) -> D
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link from its parent to that parent's least parent."""
-    least = aggregate(links, ["node"], least="min(parent)").withColumnRenamed("node", "parent")
-    moved = lookup_join(links, least, ["parent"], "left")
+    moved = lookup_join(links, _least_parents(links).withColumnRenamed("node", "parent"), ["parent"], "left")
     return moved.selectExpr("node", "coalesce(least, parent) AS parent").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Leave each node its least parent, and hang its other parents from that one."""
-    moved = lookup_join(links, aggregate(links, ["node"], least="min(parent)"), ["node"])
+    moved = lookup_join(links, _least_parents(links), ["node"])
     return moved.selectExpr("if(parent = least, node, parent) AS node", "least AS parent").distinct()
 
 
+def _least_parents(links: DataFrame) -> DataFrame:
+    return materialize(aggregate(links, ["node"], least="min(parent)"))
+
+
 def _only_stars(links: DataFrame) -> bool:
     """Whether every node that has a parent takes part in no other link."""
     ends = links.selectExpr("stack(2, node, true, parent, false) AS (node, is_child)")

@@ -1,4 +1,7 @@
-"""Joins of many rows to a table with one row, or a few, for each key."""
+"""Joins of many rows to a table with one row, or a few, for each key.
+
+The table is measured before it is joined, so it should be stored or checkpointed.
+"""
 
 from __future__ import annotations
 
@@ -6,44 +9,29 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tallyhouse.operators.grouping import aggregate
+from tallyhouse.operators.sizes import fits_broadcast, frequent_keys
 from tallyhouse.session import shuffle_tasks
-from tallyhouse.sources.scratch import materialize
-
-BROADCAST_BYTES = 64 * 2**20
-MAX_HOT_KEYS = 1000
 
-_BYTES_PER_ROW = 32
-_BYTES_PER_VALUE = 8
 # Salts land on tasks by chance, so it takes many per task to load them evenly.
 _SALTS_PER_TASK = 32
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure whether a stored or checkpointed table takes at most `BROADCAST_BYTES` of memory, uncompressed."""
-    sizes = [str(_BYTES_PER_ROW), *(_size_of(f"`{field.name}`", field.dataType) for field in table.schema)]
-    return table.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0] <= BROADCAST_BYTES
-
-
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """A stored or checkpointed table, marked for broadcast if it is measured to fit."""
+    """The table, marked for broadcast if it fits."""
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
 def key_set(keys: DataFrame) -> DataFrame:
-    """Stored or checkpointed keys, ready for a semi or anti join: broadcast if they fit, else without repeats."""
+    """Keys that may repeat, ready for a semi or anti join: broadcast if they fit, else without the repeats."""
     return F.broadcast(keys) if fits_broadcast(keys) else keys.distinct()
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join that does not send all rows of a key to one task.
 
-    The table is computed and measured. A small one is broadcast and `rows` stays where it is;
-    a larger one is joined with salt.
+    A small table is broadcast and `rows` stays where it is; a larger one is joined with salt.
     """
-    table = materialize(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
     return salted_join(rows, table, on, how)
@@ -55,35 +43,13 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     Only the table rows of hot keys are copied. A row's salt follows from its content and its
     partition, so copies of a row are spread too and a retried task salts as before.
     """
-    hot_keys = F.broadcast(_hot_keys(rows, on))
+    salts = f"ceil({_SALTS_PER_TASK * shuffle_tasks(rows.sparkSession)} * share) AS _salts"
+    hot_keys = F.broadcast(frequent_keys(rows, on).selectExpr("hash AS _hash", salts).where("_salts > 1"))
 
     def with_salts(frame: DataFrame) -> DataFrame:
-        return frame.withColumn("_key", F.xxhash64(*on)).join(hot_keys, "_key", "left").fillna({"_salts": 1})
+        return frame.withColumn("_hash", F.xxhash64(*on)).join(hot_keys, "_hash", "left").fillna({"_salts": 1})
 
     salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), "_salts")
     salted = with_salts(rows).select(*rows.columns, salt.alias("_salt"))
     copies = with_salts(table).select(*table.columns, F.expr("explode(sequence(0, _salts - 1)) AS _salt"))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
-
-
-def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The hashes of at most `MAX_HOT_KEYS` frequent keys, found by a sketch, with the number of salts for each."""
-    counts = aggregate(
-        rows.select(F.xxhash64(*on).alias("key")), [], leaders=f"approx_top_k(key, {MAX_HOT_KEYS})", total="count(*)"
-    )
-    salts = f"ceil({_SALTS_PER_TASK * shuffle_tasks(rows.sparkSession)} * (count / total))"
-    leaders = counts.selectExpr("inline(leaders)", "total").selectExpr("item AS _key", f"{salts} AS _salts")
-    return materialize(leaders.where("_salts > 1"))
-
-
-def _size_of(value: str, kind: T.DataType) -> str:
-    """SQL for the bytes that a value takes in a row."""
-    if isinstance(kind, T.StringType | T.BinaryType):
-        content = f"octet_length({value})"
-    elif isinstance(kind, T.StructType):
-        content = " + ".join(_size_of(f"{value}.`{field.name}`", field.dataType) for field in kind)
-    elif isinstance(kind, T.ArrayType):
-        content = f"aggregate({value}, 0L, (so_far, element) -> so_far + {_size_of('element', kind.elementType)})"
-    else:
-        content = str(2 * _BYTES_PER_VALUE if isinstance(kind, T.DecimalType) else 0)
-    return f"{_BYTES_PER_VALUE} + coalesce({content}, 0)"

@@ -43,7 +43,7 @@ def _small_baskets(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 def _large_baskets(lines: DataFrame, giants: int, block_size: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Like `_small_baskets`, but no row ever holds a whole basket, and each `giant` is a bit instead of pairs."""
     contents = materialize(lines.select("basket", "item").distinct())
-    baskets = aggregate(contents, ["basket"], blocks=f"ceil(count(*) / {block_size})")
+    baskets = materialize(aggregate(contents, ["basket"], blocks=f"ceil(count(*) / {block_size})"))
     largest = [row.basket for row in baskets.orderBy(F.desc("blocks"), "basket").take(giants)]
     giant = F.lit(0).cast("long")
     for bit, basket in enumerate(largest):

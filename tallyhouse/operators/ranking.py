@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.grouping import hash_first
+from tallyhouse.operators.sizes import frequent_keys
+from tallyhouse.session import window_rows
 
 
 def sort_keys(order: Sequence[str]) -> list[Column]:
@@ -43,14 +45,22 @@ def greatest_per_key(rows: DataFrame, key: str, *aggregates: Column) -> DataFram
 def mark_least(rows: DataFrame, key: str, flag: str) -> DataFrame:
     """All rows, with `flag` true on just the one of each key that `least_per_key` picks.
 
-    No row can be aggregated away here. Instead the rows of a key first compete within their input
+    No row can be aggregated away here. So the rows of a hot key first compete within their input
     partition, and only those local winners meet in one task.
     """
-    others = [name for name in rows.columns if name != key]
-    is_first = F.row_number().over(Window.partitionBy(key, "_partition").orderBy(*others)) == 1
-    local = rows.withColumn("_partition", F.spark_partition_id())
-    promoted = local.withColumn("_partition", F.when(~is_first, F.col("_partition")))
-    return promoted.withColumn(flag, F.col("_partition").isNull() & is_first).drop("_partition")
+    others = [F.col(name) for name in rows.columns if name != key]
+
+    def is_first(*group: str) -> Column:
+        return F.row_number().over(Window.partitionBy(*hash_first(key), *group).orderBy(*others)) == 1
+
+    hot = [row.hash for row in frequent_keys(rows, [key]).where(f"count > {window_rows(rows.sparkSession)}").collect()]
+    if not hot:
+        return rows.withColumn(flag, is_first())
+    is_hot = F.xxhash64(key).isin(hot)
+    local = rows.where(is_hot).withColumn("_partition", F.spark_partition_id())
+    promoted = local.withColumn("_partition", F.when(~is_first("_partition"), F.col("_partition")))
+    marked = promoted.withColumn(flag, F.col("_partition").isNull() & is_first("_partition")).drop("_partition")
+    return rows.where(~is_hot).withColumn(flag, is_first()).unionByName(marked)
 
 
 def _one_per_key(rows: DataFrame, key: str, pick: Callable, aggregates: Sequence[Column]) -> DataFrame:

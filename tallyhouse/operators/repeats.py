@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import fits_broadcast
+from tallyhouse.operators.sizes import fits_broadcast
 from tallyhouse.sources.scratch import materialize
 
 

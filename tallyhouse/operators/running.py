@@ -7,12 +7,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.grouping import aggregate
 from tallyhouse.operators.ranking import sort_keys
-from tallyhouse.session import shuffle_tasks
+from tallyhouse.session import shuffle_tasks, window_rows
 from tallyhouse.sources.scratch import materialize
 
-PLAIN_WINDOW_ROWS = 50_000
-
 
 def running(
     rows: DataFrame,
@@ -29,7 +28,7 @@ def running(
     A plain window sorts each group in one task, so it is used only if all groups are counted to be small.
     """
     following = following or {}
-    if by and rows.groupBy(*by).agg(F.count("*").alias("size")).where(F.col("size") > PLAIN_WINDOW_ROWS).isEmpty():
+    if by and aggregate(rows, by, size="count(*)").where(f"size > {window_rows(rows.sparkSession)}").isEmpty():
         return rows.withColumns(_over(Window.partitionBy(*by).orderBy(*sort_keys(order)), sums, following))
     return _across_ranges(rows, order, sums, by, following)
 

@@ -18,6 +18,7 @@ from tallyhouse.operators.range_sketches import distinct_in_ranges
 from tallyhouse.plans.filters import ANY_VALUE
 from tallyhouse.plans.measures import MARGIN, RETURN_RATE, totals
 from tallyhouse.schemas import DIMENSIONS
+from tallyhouse.sources.scratch import materialize
 
 _COUNTS = ("transactions", "units_sold", "returned")
 # Amounts run in two parts, so that a huge one early on does not cost later ranges their cents.
@@ -38,7 +39,7 @@ def request_totals(sales: DataFrame, requests: DataFrame) -> DataFrame:
     )
     between_ends = "coalesce(sum(sign * {}), 0)".format
     answers = aggregate(
-        lookup_join(ends, _running_totals(sales, ends), [*DIMENSIONS, "day"]),
+        lookup_join(ends, materialize(_running_totals(sales, ends)), [*DIMENSIONS, "day"]),
         ["request_id"],
         **{name: between_ends(name) for name in _COUNTS},
         **{name: money.rejoin(*map(between_ends, parts)) for name, parts in _PARTS.items()},
@@ -62,7 +63,7 @@ def request_customers(sales: DataFrame, requests: DataFrame) -> DataFrame:
     asked = _questions(requests)
     visits = sales.selectExpr(*_lowered(), "unix_date(order_date) AS day", "customer_id AS item")
     answers = distinct_in_ranges(visits, asked.replace(ANY_VALUE, None, DIMENSIONS), DIMENSIONS)
-    answered = lookup_join(asked, answers.fillna(ANY_VALUE, DIMENSIONS), _QUESTION, "left")
+    answered = lookup_join(asked, materialize(answers.fillna(ANY_VALUE, DIMENSIONS)), _QUESTION, "left")
     return answered.selectExpr("request_id", "coalesce(estimate, 0) AS customers")
 
 

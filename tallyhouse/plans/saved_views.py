@@ -44,8 +44,7 @@ def view_top_products(sales: DataFrame, saved: DataFrame) -> DataFrame:
     accepted = saved.fillna({"row_limit": views.DEFAULT_RANKING_LENGTH}).where(
         F.col("row_limit").between(1, views.LONGEST_RANKING)
     )
-    amounts = ("revenue", "profit", "quantity")
-    lines = sales.select("transaction_id", "order_date", *DIMENSIONS, "product_id", "product_name", *amounts)
+    lines = sales.select("order_date", *DIMENSIONS, "product_id", "product_name", "revenue", "profit", "quantity")
     products = aggregate(
         _with_views(lines, accepted, "sort_by", "row_limit"),
         ["view_id", "sort_by", "row_limit", *views.PRODUCT_ENTRY],
@@ -72,7 +71,8 @@ def _with_views(rows: DataFrame, saved: DataFrame, *settings: str) -> DataFrame:
         f"arrays_overlap({chosen}, array(lower({dimension}), '{ANY_VALUE}'))" for dimension, chosen in _LISTS.items()
     )
     matches = slices.join(wishes, "region_term").where(passes)
-    matched = lookup_join(rows, matches.select(*DIMENSIONS, "view_id", "start_date", "end_date", *settings), DIMENSIONS)
+    matches = materialize(matches.select(*DIMENSIONS, "view_id", "start_date", "end_date", *settings))
+    matched = lookup_join(rows, matches, DIMENSIONS)
     return matched.where("order_date BETWEEN coalesce(start_date, order_date) AND coalesce(end_date, order_date)")
 
 

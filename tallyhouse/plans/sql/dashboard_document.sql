@@ -1,7 +1,8 @@
 WITH sales AS (
     FROM $cleaned_sales WHERE order_date BETWEEN '2025-01-01' AND '2025-12-31' AND lower(region) = 'south'
 ), keyed AS (
-    SELECT *, unnest([{section: 'category_performance', name: category}, {section: 'regional_performance', name: region}]) AS key
+    SELECT *, unnest([{section: 'category_performance', name: category},
+        {section: 'regional_performance', name: region}]) AS key
     FROM sales
 ), records(section, position, record) AS (
     SELECT 'kpis', 1, to_json(struct_pack(

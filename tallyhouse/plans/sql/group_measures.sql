@@ -1,7 +1,8 @@
 -- Reads `keyed`. The standard measures for each value of its column `key`.
 WITH sums AS (
     SELECT
-        key, count(*) AS transactions, count(DISTINCT transaction_id) AS orders, count(DISTINCT customer_id) AS customers,
+        key, count(*) AS transactions, count(DISTINCT transaction_id) AS orders,
+        count(DISTINCT customer_id) AS customers,
         sum(quantity)::BIGINT AS units_sold, sum(revenue)::DOUBLE AS revenue, sum(cost)::DOUBLE AS cost,
         sum(profit)::DOUBLE AS profit, 100 * count(*) FILTER (order_status = 'Returned') / count(*) AS return_rate,
         (100 * sum(revenue))::HUGEINT AS revenue_cents, (100 * sum(profit))::HUGEINT AS profit_cents,

@@ -12,9 +12,11 @@ WITH sales AS (
     FROM $performance_records
     UNION ALL SELECT 'overview_kpis', 1, to_json(figures) FROM $headline_figures AS figures
     UNION ALL
-    SELECT 'monthly_sales', position, to_json(struct_pack(year, month, year_month, revenue, orders, units_sold)) FROM months
+    SELECT 'monthly_sales', position, to_json(struct_pack(year, month, year_month, revenue, orders, units_sold))
+    FROM months
     UNION ALL
-    SELECT 'monthly_profit', position, to_json(struct_pack(year, month, year_month, profit, average_profit_margin)) FROM months
+    SELECT 'monthly_profit', position, to_json(struct_pack(year, month, year_month, profit, average_profit_margin))
+    FROM months
     UNION ALL
     SELECT 'top_products', rank, to_json(entry) FROM $product_rankings AS entry WHERE sort_by = 'revenue' AND rank <= 8
     UNION ALL

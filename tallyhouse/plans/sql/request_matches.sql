@@ -1,7 +1,8 @@
 -- Each cleaned line once for every logged request that it matches.
 WITH terms AS (
     SELECT request_id, start_date, end_date, lower(regexp_replace(
-        nullif(COLUMNS(['region', 'category', 'customer_segment', 'sales_channel']), ''), '\A[\s\pZ]+|[\s\pZ]+\z', '', 'g'
+        nullif(COLUMNS(['region', 'category', 'customer_segment', 'sales_channel']), ''),
+        '\A[\s\pZ]+|[\s\pZ]+\z', '', 'g'
     )) AS 'asked_\0'
     FROM filter_requests
 ), sales AS MATERIALIZED (

@@ -1,7 +1,9 @@
 -- Reads `wishes`, a table of saved views. Each cleaned line once for every view that it matches.
 WITH terms AS (
     SELECT view_id, start_date, end_date, coalesce(list_transform(
-        list_filter(COLUMNS(['regions', 'categories', 'customer_segments', 'sales_channels']), lambda entry: entry <> ''),
+        list_filter(
+            COLUMNS(['regions', 'categories', 'customer_segments', 'sales_channels']), lambda entry: entry <> ''
+        ),
         lambda entry: lower(regexp_replace(entry, '\A[\s\pZ]+|[\s\pZ]+\z', '', 'g'))
     ), []) AS '\0'
     FROM wishes

@@ -1,9 +1,12 @@
-"""The Spark session of the command line. The library itself works with any session."""
+"""The session settings that the library reads, and those that it recommends. It works with any session."""
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+BROADCAST_BYTES = "spark.tallyhouse.broadcastBytes"
+WINDOW_ROWS = "spark.tallyhouse.windowRows"
+
 RECOMMENDED_SETTINGS = {
     # Frees the checkpoints of finished steps; a stream that runs for good needs this.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -24,3 +27,13 @@ def session_builder() -> SparkSession.Builder:
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle before it merges small ones."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The measured size up to which a table is broadcast."""
+    return int(spark.conf.get(BROADCAST_BYTES, str(128 * 2**20)))
+
+
+def window_rows(spark: SparkSession) -> int:
+    """The number of rows up to which a group may be sorted by one task."""
+    return int(spark.conf.get(WINDOW_ROWS, "50000"))

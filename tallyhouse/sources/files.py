@@ -49,13 +49,20 @@ def size(spark: SparkSession, path: str) -> int:
 
 
 def names(spark: SparkSession, folder: str) -> list[str]:
-    """The entries of a small folder; none if it does not exist."""
+    """The entries of a folder; none if it does not exist."""
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
+def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The greatest name in a folder that matches a pattern. Unlike `names`, this does not fetch the others."""
+    system, location = _locate(spark, f"{literal(folder)}/{pattern}")
+    in_order = system.globStatus(location)
+    return in_order[-1].getPath().getName() if in_order else None
+
+
 def listing(spark: SparkSession, folder: str) -> DataFrame:
     """`path`, `length` and `modificationTime` of the non-empty data files at any depth below a folder."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)

@@ -70,16 +70,23 @@ def read_folders(
     )
 
 
-def write_json(records: DataFrame, output: str) -> DataFrame:
-    """Export one JSON object per record, in a form that any client can parse, and read it back.
+def portable(records: DataFrame) -> DataFrame:
+    """Records in a form that any client can parse: yyyy-MM-dd dates, two places, and 0 for NaN and infinities."""
+    return records.select(*(_portable(F.col(name), kind).alias(name) for name, kind in records.dtypes))
 
-    Dates become yyyy-MM-dd text, fractions get two places, NaN and infinities become 0, and
-    null fields are written out.
-    """
+
+def write_json(records: DataFrame, output: str) -> DataFrame:
+    """Export one `portable` JSON object per record, null fields included, and read it back."""
     _refuse_other_files(records.sparkSession, output)
-    portable = records.select(*(_portable(F.col(name), kind).alias(name) for name, kind in records.dtypes))
-    portable.write.json(output, mode="overwrite", ignoreNullFields=False)
-    return records.sparkSession.read.schema(portable.schema).json(files.literal(output), mode="FAILFAST")
+    records = portable(records)
+    records.write.json(output, mode="overwrite", ignoreNullFields=False)
+    return records.sparkSession.read.schema(records.schema).json(files.literal(output), mode="FAILFAST")
+
+
+def json_text(records: DataFrame) -> str:
+    """A view's few records as one JSON list of objects like those of `write_json`."""
+    objects = portable(records).select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+    return f"[{', '.join(text for (text,) in objects.collect())}]"
 
 
 def _refuse_other_files(spark: SparkSession, output: str) -> None:

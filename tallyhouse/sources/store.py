@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.joins import key_set
+from tallyhouse.operators.joins import broadcast_if_small, key_set
 from tallyhouse.sources import files, parquet
 from tallyhouse.sources.scratch import scratch_path
 
@@ -24,16 +25,12 @@ DELETED = "_deleted"
 
 
 class Store:
-    """The tables under one path, as of the latest commit plus this object's own changes."""
+    """The tables under one path, as of the latest commit plus the changes of the open transaction."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        commits = [name for name in files.names(spark, f"{path}/_commits") if name.endswith(".json")]
-        latest = json.loads(files.read_text(spark, f"{path}/_commits/{max(commits)}")) if commits else {}
-        self.version: int = latest.get("version", 0)
-        self.bookmark: str | None = latest.get("bookmark")
-        self._tables: dict[str, dict] = latest.get("tables", {})
+        self._read_latest_commit()
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -77,11 +74,18 @@ class Store:
         merged = self._write(name, rows if start else rows.where(f"NOT {DELETED}"))
         folders[start:] = [{**folders[start], **merged}]
 
-    def commit(self, bookmark: str | None = None) -> None:
-        """Show all changes to readers at once. `bookmark` records how far the job has read its input."""
-        state = {"version": self.version + 1, "bookmark": bookmark or self.bookmark, "tables": self._tables}
-        files.create_text(self.spark, f"{self.path}/_commits/{state['version']:010d}.json", json.dumps(state))
-        self.version, self.bookmark = state["version"], state["bookmark"]
+    @contextmanager
+    def transaction(self, bookmark: str | None = None) -> Iterator[None]:
+        """Show all changes made in the block to readers at once, or forget them if it fails.
+
+        `bookmark` records how far the job has read its input.
+        """
+        try:
+            yield
+            self._commit(bookmark)
+        except BaseException:
+            self._read_latest_commit()
+            raise
 
     def unused_folders(self) -> list[str]:
         """Folders left by earlier versions and stopped runs, for a retention policy to expire."""
@@ -89,6 +93,18 @@ class Store:
         found = {f"{name}/{entry}" for name in self._tables for entry in files.names(self.spark, f"{self.path}/{name}")}
         return [f"{self.path}/{path}" for path in sorted(found - used)]
 
+    def _read_latest_commit(self) -> None:
+        name = files.last_name(self.spark, f"{self.path}/_commits", "*.json")
+        latest = json.loads(files.read_text(self.spark, f"{self.path}/_commits/{name}")) if name else {}
+        self.version: int = latest.get("version", 0)
+        self.bookmark: str | None = latest.get("bookmark")
+        self._tables: dict[str, dict] = latest.get("tables", {})
+
+    def _commit(self, bookmark: str | None) -> None:
+        state = {"version": self.version + 1, "bookmark": bookmark or self.bookmark, "tables": self._tables}
+        files.create_text(self.spark, f"{self.path}/_commits/{state['version']:010d}.json", json.dumps(state))
+        self.version, self.bookmark = state["version"], state["bookmark"]
+
     def _add(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **replaces) -> DataFrame:
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
@@ -130,7 +146,9 @@ class Store:
         rows = parts[0]
         for folder, part in zip(folders[1:], parts[1:]):
             if key := folder["replaces"].get("key"):
-                rows = rows.join(key_set(part.select(*key)), key, "left_anti")
+                # Measuring the keys pays off only where it can spare the whole table a shuffle.
+                replaced = broadcast_if_small(part.select(*key)) if matching is None else part.select(*key)
+                rows = rows.join(replaced, key, "left_anti")
             if condition := folder["replaces"].get("condition"):
                 rows = rows.where(f"({condition}) IS NOT TRUE")
             rows = part.unionByName(rows)

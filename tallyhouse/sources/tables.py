@@ -1,11 +1,15 @@
-"""Input tables: a data folder holds each as `<name>.parquet`, a file or a folder of files."""
+"""Input tables: a data folder holds each as `<name>.parquet`, a file or a folder of files.
+
+The sales export and the ledger may be there as `<name>.csv` instead.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.schemas import FEED, LEDGER_CELLS, RAW_SALES, conform
-from tallyhouse.sources import parquet
+from tallyhouse.sources import files, parquet
+from tallyhouse.sources.csv_files import read_csv_cells, read_sales_csv
 from tallyhouse.sources.published import refuse_overlap
 from tallyhouse.sources.scratch import scratch_path
 
@@ -15,6 +19,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def csv_path(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """Where a data folder keeps a table that it has only as CSV; None for any other table."""
+    path = f"{data_dir}/{name}.csv"
+    return path if not files.exists(spark, table_path(data_dir, name)) and files.exists(spark, path) else None
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of a data folder."""
     return parquet.read(spark, table_path(data_dir, name))
@@ -22,7 +32,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def raw_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales export before any cleaning, checked against its 21 columns."""
-    return conform(read_table(spark, data_dir, "raw_transactions"), RAW_SALES)
+    csv = csv_path(spark, data_dir, "raw_transactions")
+    return read_sales_csv(spark, csv) if csv else conform(read_table(spark, data_dir, "raw_transactions"), RAW_SALES)
 
 
 def transaction_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +43,8 @@ def transaction_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The untyped cells of the ledger, a second source of sales."""
-    return conform(read_table(spark, data_dir, "ledger_entries"), LEDGER_CELLS)
+    csv = csv_path(spark, data_dir, "ledger_entries")
+    return conform(read_csv_cells(spark, csv) if csv else read_table(spark, data_dir, "ledger_entries"), LEDGER_CELLS)
 
 
 def replaceable_output(spark: SparkSession, data_dir: str, output: str | None) -> str:

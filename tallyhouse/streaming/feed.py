@@ -20,7 +20,7 @@ from tallyhouse.sources import files
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import Store
 
-# Applies one micro-batch of raw messages to a store, without committing.
+# Applies one micro-batch of raw messages to a store, inside a transaction.
 Step = Callable[[Store, DataFrame], None]
 
 FILES_PER_BATCH = 10_000
@@ -48,8 +48,8 @@ def start(messages: DataFrame, store: Store, step: Step, interval: str | None =
     def apply_once(batch: DataFrame, number: int) -> None:
         bookmark = f"{stream_id.result()}/{number}"
         if bookmark != store.bookmark:
-            step(store, batch)
-            store.commit(bookmark)
+            with store.transaction(bookmark):
+                step(store, batch)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = messages.writeStream.foreachBatch(apply_once).trigger(**trigger)
@@ -62,8 +62,8 @@ def catch_up(source: str, store: Store, step: Step, files_per_batch: int = FILES
     """Apply all messages that the store has not seen yet. Even an empty feed leaves it with its tables."""
     start(read_feed(store.spark, source, files_per_batch), store, step).awaitTermination()
     if store.bookmark is None:
-        step(store, store.spark.createDataFrame([], FEED))
-        store.commit("nothing yet")
+        with store.transaction("nothing yet"):
+            step(store, store.spark.createDataFrame([], FEED))
     return store
 
 

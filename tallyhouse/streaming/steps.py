@@ -61,8 +61,8 @@ def seed_trend(store: Store, sales: DataFrame) -> None:
     order = ["transaction_id", "year_month"]
     single = sales.where("NOT id_may_repeat").select(*order, "revenue", "profit")
     merged = aggregate(sales.where("id_may_repeat"), order, revenue=total("revenue"), profit=total("profit"))
-    _add_to_trend(store, seed_sales(store, single.union(merged)))
-    store.commit()
+    with store.transaction():
+        _add_to_trend(store, seed_sales(store, single.union(merged)))
 
 
 def track_trend(store: Store, batch: DataFrame) -> None:

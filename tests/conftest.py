@@ -21,6 +21,9 @@ def spark():
         session_builder()
         .master("local[*]")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
+        .config("spark.buffer.pageSize", "1m")
+        .config("spark.default.parallelism", "3")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "Asia/Kolkata")
         .config("spark.ui.showConsoleProgress", "false")

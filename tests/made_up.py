@@ -130,7 +130,9 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
             customer_segment=pick(["Consumer", "corporate", " SMALL BUSINESS"], "Government", "small-business", None),
             product_id=pick([f"P-{rng.randrange(9)}", "P-hot"], None, "P-rare"),
             product_name=pick(["Lamp", "Lamp", "Zither"], None, "lamp", "Tab\tName"),
-            category=pick(["Furniture", "CLOTHING", " electronics "], None, "a/b: 5%=c", "007", "long " * 80, "éclairs"),
+            category=pick(
+                ["Furniture", "CLOTHING", " electronics "], None, "a/b: 5%=c", "007", "long " * 80, "éclairs"
+            ),
             sub_category=pick(["Lighting", "lighting", None]),
             region=pick(["South", " south", "WEST"], "West\t", "far  north", "", "2024-01-01"),
             state=pick(["Lowmark", "high mark", None]),

@@ -17,6 +17,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plain_sql import statements
+from tallyhouse.session import BROADCAST_BYTES, WINDOW_ROWS
 from tallyhouse.sources.store import Store
 
 
@@ -27,30 +28,32 @@ class Stop(Exception):
 @contextmanager
 def stopping_before_commit(surfaces_as: type[Exception] = Stop):
     """Let the job in the block write all its data, then stop it just before it commits."""
-    with mock.patch.object(Store, "commit", side_effect=Stop), pytest.raises(surfaces_as):
+    with mock.patch.object(Store, "_commit", side_effect=Stop), pytest.raises(surfaces_as):
         yield
 
 
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str):
     """Change a session option within the block."""
-    earlier = spark.conf.get(name)
+    earlier = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, earlier)
+        spark.conf.unset(name)
+        if earlier is not None:
+            spark.conf.set(name, earlier)
 
 
 @contextmanager
 def like_large_data(spark: SparkSession):
-    """Make small data take the paths of large data: several partitions, no small groups and no broadcasts."""
+    """Make small data take the paths of large data: several partitions, hot keys and no broadcasts."""
     with (
         setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
         setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
         setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "50"),
-        mock.patch("tallyhouse.operators.joins.BROADCAST_BYTES", -1),
-        mock.patch("tallyhouse.operators.running.PLAIN_WINDOW_ROWS", 0),
+        setting(spark, BROADCAST_BYTES, "-1"),
+        setting(spark, WINDOW_ROWS, "3"),
     ):
         yield
 

@@ -51,6 +51,15 @@ def test_a_job_takes_filters_and_options(run, spark, small_dir, tmp_path):
     assert saved.select("sort_by", "category").collect() == [("profit", "Clothing")] * 2
 
 
+def test_jobs_run_over_csv_files_and_answer_in_json(run, tmp_path):
+    write_csv(tmp_path / "raw_transactions.csv", [line("a", sub_category=""), line("a"), line("b", quantity="4 pcs")])
+    write_csv(tmp_path / "ledger_entries.csv", [entry("a")], LEDGER_CELLS.names)
+    (record,) = json.loads(run("run", "subcategory_performance", "--data", tmp_path, "--json"))
+    assert (record["sub_category"], record["orders"], record["profit_margin"]) == (None, 1, 44.44)
+    records = json.loads(run("run", "combine_sales_and_ledger", "--data", tmp_path, "--json"))
+    assert {record["category"]: record["total_revenue"] for record in records} == {"Furniture": 180, "Toys": 27}
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [

@@ -62,7 +62,8 @@ def test_frequent_products_are_all_found_and_rare_ones_are_not(spark, data_dir):
     total, found = counts.sum(), JOBS["approx_frequent_products"](spark, data_dir).collect()
     reported = {row.product_id for row in found}
     assert set(counts[counts >= 0.005 * total].index) <= reported <= set(counts[counts >= 0.003 * total].index)
-    assert all(row.total_rows == total and abs(row.estimated_rows - counts[row.product_id]) <= 0.001 * total for row in found)
+    for row in found:
+        assert row.total_rows == total and abs(row.estimated_rows - counts[row.product_id]) <= 0.001 * total
 
 
 def test_the_preview_represents_every_group(spark, data_dir):
@@ -71,7 +72,8 @@ def test_the_preview_represents_every_group(spark, data_dir):
     assert len(found) == len(groups)
     for row in found:
         revenue = groups[row.region, row.category]
-        assert (row.row_count, row.sampled_rows) == (len(revenue), min(len(revenue), max(30, math.ceil(len(revenue) / 100))))
+        assert row.row_count == len(revenue)
+        assert row.sampled_rows == min(len(revenue), max(30, math.ceil(len(revenue) / 100)))
         allowed = 5 * len(revenue) * revenue.std(ddof=0) / math.sqrt(row.sampled_rows)
         if row.sampled_rows == row.row_count:
             assert row.estimated_revenue == pytest.approx(revenue.sum())

@@ -23,8 +23,8 @@ def test_merging_takes_the_newest_valid_message_once(spark, tmp_path):
         return sorted(map(tuple, reopened().read(merging.SALES).select("transaction_id", "quantity").collect()))
 
     store = reopened()
-    merging.seed_sales(store, sales_of(spark, line("twin"), line("twin "), line("untouched")))
-    store.commit()
+    with store.transaction():
+        merging.seed_sales(store, sales_of(spark, line("twin"), line("twin "), line("untouched")))
     messages = [
         message(1, "twin", hours=5, quantity=3),
         message(2, " twin", hours=5, quantity=4),
@@ -94,7 +94,8 @@ def test_a_late_message_falls_between_stored_versions(spark, tmp_path):
         ("b", 1, 3, True),
     ]
     for hours, expected in {-1: [], 4: [1], 5: [4], 10: [2]}.items():
-        assert [row.message_id for row in history.as_of(versions, FEED_START + timedelta(hours=hours)).collect()] == expected
+        held = history.as_of(versions, FEED_START + timedelta(hours=hours))
+        assert [row.message_id for row in held.collect()] == expected
 
 
 EXPORTS = {

@@ -28,7 +28,8 @@ def test_return_risk_is_accurate_and_the_saved_model_ignores_the_status(spark, l
     assert area >= 0.68 and abs(scored.return_probability.mean() - scored.returned.mean()) <= 0.02
     assert classifier.quality(result, "return_probability", "returned").area_under_roc == pytest.approx(area)
 
-    altered = cleaned_sales(spark, large_dir).where("order_date >= '2025-07-01'").withColumn("order_status", F.lit("Returned"))
+    held_out = cleaned_sales(spark, large_dir).where("order_date >= '2025-07-01'")
+    altered = held_out.withColumn("order_status", F.lit("Returned"))
     again = returns.score(PipelineModel.load(str(tmp_path / "model")), altered)
     assert sorted(again.drop("returned").collect()) == sorted(result.drop("returned").collect())
 
@@ -43,7 +44,8 @@ def test_repeat_purchases_are_predicted_from_the_past_alone(spark, medium_dir):
     scored = queries.repeat_purchase_model(spark, medium_dir).toPandas().set_index("customer_id")
     past = sales[sales.order_date < cutoff].groupby("customer_id").transaction_id.nunique()
     assert scored.past_orders.to_dict() == past.to_dict()
-    assert set(scored.index[scored.ordered_again]) == set(sales.customer_id[sales.order_date >= cutoff]) & set(past.index)
+    later_buyers = set(sales.customer_id[sales.order_date >= cutoff])
+    assert set(scored.index[scored.ordered_again]) == later_buyers & set(past.index)
     assert area_under_roc(scored.ordered_again, scored.repeat_probability) >= 0.80
     assert abs(scored.repeat_probability.mean() - scored.ordered_again.mean()) <= 0.08
 
@@ -81,7 +83,8 @@ def test_clusters_are_tight_and_repeatable(spark, request, tmp_path, folder):
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == found.cluster).mean() >= 0.95
     assert distances[np.arange(len(found)), found.cluster].sum() <= 0.42 * (points**2).sum()
-    assert clusters.Clustering.load(spark, output) == clusters.train(activity(cleaned_sales(spark, data_dir)).repartition(3))
+    reshuffled = activity(cleaned_sales(spark, data_dir)).repartition(3)
+    assert clusters.Clustering.load(spark, output) == clusters.train(reshuffled)
 
 
 def test_equal_customers_share_a_cluster(spark, tmp_path):
@@ -95,7 +98,8 @@ def test_recommendations_are_new_complete_and_beat_the_best_sellers(spark, reque
     sales = cleaned_in_pandas(data_dir)
     earlier, later = (sales[(sales.order_date < date(2025, 10, 1)) == side] for side in (True, False))
     owned, wanted = (part.groupby("customer_id").product_id.agg(set).to_dict() for part in (earlier, later))
-    best_sellers = list(earlier.groupby("product_id").customer_id.nunique().sort_values(ascending=False, kind="stable").index)
+    buyers = earlier.groupby("product_id").customer_id.nunique()
+    best_sellers = list(buyers.sort_values(ascending=False, kind="stable").index)
     lists = {customer: [] for customer in owned}
     for customer, rank, product in sorted(queries.product_recommendations(spark, data_dir).collect()):
         lists[customer].append(product)
@@ -113,7 +117,8 @@ def test_hit_rates_count_known_customers_who_bought_something_new(spark):
     def lines(day: str, *pairs: str) -> list[dict]:
         return [line(day + pair, customer_id=pair[0], product_id=pair[1], order_date=day) for pair in pairs]
 
-    earlier, later = lines("2025-01-31", "a1", "b1", "c1", "e2", "f2", "f3"), lines("2025-02-01", "a2", "b3", "c1", "d2")
+    earlier = lines("2025-01-31", "a1", "b1", "c1", "e2", "f2", "f3")
+    later = lines("2025-02-01", "a2", "b3", "c1", "d2")
     bought, new = recommendations.purchases(sales_of(spark, *earlier, *later), date(2025, 2, 1))
     assert recommendations.hit_rates(recommendations.shortlists(bought, length=1), new) == (2, 0.5, 0.5)
 

@@ -21,6 +21,7 @@ from tallyhouse.operators.ranking import mark_least
 from tallyhouse.operators.repeats import split_repeats
 from tallyhouse.operators.running import running
 from tallyhouse.operators.sampling import stratified_sample
+from tallyhouse.session import BROADCAST_BYTES
 from tests.made_up import table
 from tests.support import assert_same_rows, plan_of
 
@@ -39,12 +40,13 @@ def test_a_salted_join_spreads_a_hot_key_and_loses_nothing(spark, as_on_a_cluste
     assert largest_share(joined) < 0.35
 
 
-def test_only_a_table_measured_to_be_small_is_broadcast(spark, as_on_a_cluster, monkeypatch):
-    monkeypatch.setattr("tallyhouse.operators.joins.BROADCAST_BYTES", 10_000)
+def test_only_a_table_measured_to_be_small_is_broadcast(spark, as_on_a_cluster, configure):
+    configure(BROADCAST_BYTES, "10000")
     small, large = (plan_of(lookup_join(spark.range(5), spark.range(size), ["id"])) for size in (10, 100_000))
     assert "BroadcastHashJoin" in small and "SortMergeJoin" not in small
     # All that a salted join broadcasts is its bounded list of hot keys.
-    assert "SortMergeJoin" in large and set(re.findall(r"BroadcastHashJoin\nLeft keys \[1\]: \[(\w+)", large)) == {"_key"}
+    assert "SortMergeJoin" in large
+    assert set(re.findall(r"BroadcastHashJoin\nLeft keys \[1\]: \[(\w+)", large)) == {"_hash"}
 
 
 @pytest.mark.parametrize("by", [[], ["key"]])
@@ -145,11 +147,12 @@ def test_clipping_is_exact_however_coarse_the_bins(spark, bin_bits):
 
 
 def test_a_sample_has_its_exact_size_and_depends_on_the_seed_alone(spark, as_on_a_cluster):
-    rows = spark.range(20_105).selectExpr("id", "CASE WHEN id < 5 THEN 'tiny' WHEN id < 104 THEN 'small' ELSE 'large' END AS g")
+    rows = spark.range(20_105).selectExpr("id", "if(id < 5, 'tiny', if(id < 104, 'small', 'large')) AS g")
 
     def draw(source, seed):
         return sorted(stratified_sample(source, "id", ["g"], Decimal("0.01"), 30, seed).collect())
 
     sample = draw(rows, 1)
-    assert Counter((row.g, row.weight) for row in sample) == {("tiny", 1): 5, ("small", 3.3): 30, ("large", 20_001 / 201): 201}
+    drawn = Counter((row.g, row.weight) for row in sample)
+    assert drawn == {("tiny", 1): 5, ("small", 3.3): 30, ("large", 20_001 / 201): 201}
     assert sample == draw(rows.repartition(3), 1) != draw(rows, 2)

@@ -8,6 +8,7 @@ import pytest
 from tallyhouse.schemas import FLAG, TEXT, WHOLE, layout
 from tallyhouse.sources.store import DELETED, Store
 from tests.made_up import frame
+from tests.support import Stop
 
 
 def rows(spark, **values):
@@ -22,15 +23,33 @@ def content(spark, path, name="table"):
 
 def test_readers_see_nothing_of_a_change_before_its_commit(spark, tmp_path):
     store = Store(spark, str(tmp_path))
-    store.replace("table", rows(spark, a=1))
-    store.commit()
-    store.upsert("table", rows(spark, a=2), ["key"])
-    store.append("log", rows(spark, a=2))
-    assert content(spark, tmp_path) == [("a", 1)] and "log" not in Store(spark, str(tmp_path))
-    store.commit()
+    with store.transaction():
+        store.replace("table", rows(spark, a=1))
+    with store.transaction():
+        store.upsert("table", rows(spark, a=2), ["key"])
+        store.append("log", rows(spark, a=2))
+        assert content(spark, tmp_path) == [("a", 1)] and "log" not in Store(spark, str(tmp_path))
     assert content(spark, tmp_path) == content(spark, tmp_path, "log") == [("a", 2)]
 
 
+def test_the_latest_of_many_commits_is_found_under_any_path(spark, tmp_path):
+    path = str(tmp_path / "store [1] *")
+    for number in range(12):
+        with Store(spark, path).transaction(f"batch {number}"):
+            pass
+    assert (Store(spark, path).version, Store(spark, path).bookmark) == (12, "batch 11")
+
+
+def test_a_failed_transaction_does_not_leak_into_the_next(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    with pytest.raises(Stop), store.transaction():
+        store.append("table", rows(spark, a=1))
+        raise Stop
+    with store.transaction():
+        store.append("table", rows(spark, b=2))
+    assert content(spark, tmp_path) == [("b", 2)] and len(store.unused_folders()) == 1
+
+
 def test_upserts_and_deletions_survive_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("tallyhouse.sources.store.MAX_FOLDERS", 3)
     rng, store = random.Random(1), Store(spark, str(tmp_path))
@@ -38,8 +57,8 @@ def test_upserts_and_deletions_survive_compaction(spark, tmp_path, monkeypatch):
     first_files = store.replace("table", rows(spark, **expected)).inputFiles()
     for step in range(7):
         change = {f"k{rng.randrange(2995, 3003)}": rng.choice([step, None]) for _ in range(4)}
-        store.upsert("table", rows(spark, **change), ["key"])
-        store.commit()
+        with store.transaction():
+            store.upsert("table", rows(spark, **change), ["key"])
         expected = {key: value for key, value in (expected | change).items() if value is not None}
         assert content(spark, tmp_path) == sorted(expected.items())
     in_use = store.read("table").inputFiles()
@@ -49,12 +68,12 @@ def test_upserts_and_deletions_survive_compaction(spark, tmp_path, monkeypatch):
 
 def test_a_replaced_range_may_end_up_empty(spark, tmp_path):
     store = Store(spark, str(tmp_path))
-    store.replace("table", rows(spark, a=1, b=2, c=3), partition_by=["key"])
-    store.replace_where("table", rows(spark, b=20, z=0), "key BETWEEN 'b' AND 'c'")
-    store.commit()
+    with store.transaction():
+        store.replace("table", rows(spark, a=1, b=2, c=3), partition_by=["key"])
+        store.replace_where("table", rows(spark, b=20, z=0), "key BETWEEN 'b' AND 'c'")
     assert content(spark, tmp_path) == [("a", 1), ("b", 20)] and store.unused_folders() == []
-    store.compact("table")
-    store.commit()
+    with store.transaction():
+        store.compact("table")
     assert content(spark, tmp_path) == [("a", 1), ("b", 20)]
     assert [Path(folder).is_dir() for folder in store.unused_folders()] == [True, True]
 
@@ -68,9 +87,9 @@ def test_matching_reads_only_the_current_rows_of_some_keys(spark, tmp_path):
 
 def test_a_second_writer_and_other_columns_are_refused(spark, tmp_path):
     first, second = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
-    first.replace("table", rows(spark, a=1))
-    first.commit()
-    with pytest.raises(FileExistsError):
-        second.commit()
+    with first.transaction():
+        first.replace("table", rows(spark, a=1))
+    with pytest.raises(FileExistsError), second.transaction():
+        second.replace("table", rows(spark, a=2))
     with pytest.raises(ValueError, match="has the columns"):
         first.append("table", rows(spark, b=1).drop("value"))

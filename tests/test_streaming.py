@@ -37,11 +37,12 @@ def test_a_shuffled_feed_in_several_runs_gives_the_same_result(resumed_streams,
 
 
 def test_a_batch_counts_once_whether_the_stop_comes_before_or_after_its_commit(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "store"))
+
     def catch_up():
-        store = Store(spark, str(tmp_path / "store"))
         return feed.catch_up(str(tmp_path / "feed"), store, steps.watch_health, files_per_batch=1)
 
-    def commit_and_stop(store, bookmark, commit=Store.commit):
+    def commit_and_stop(store, bookmark, commit=Store._commit):
         commit(store, bookmark)
         raise Stop
 
@@ -49,7 +50,7 @@ def test_a_batch_counts_once_whether_the_stop_comes_before_or_after_its_commit(s
         write_parquet(tmp_path / "feed" / f"{number}.parquet", [message(0, "a"), message(number, "b")], FEED)
     with stopping_before_commit(StreamingQueryException):
         catch_up()
-    with mock.patch.object(Store, "commit", commit_and_stop), pytest.raises(StreamingQueryException):
+    with mock.patch.object(Store, "_commit", commit_and_stop), pytest.raises(StreamingQueryException):
         catch_up()
     (day,) = catch_up().read(steps.HEALTH).collect()
     assert (day.deliveries, day.messages) == (4, 3)
@@ -72,6 +73,7 @@ def test_invalid_messages_are_quarantined_once_and_as_delivered(spark, tmp_path)
 
 def test_only_a_delay_of_more_than_a_day_is_late(spark, tmp_path):
     write_parquet(tmp_path / "feed.parquet", [message(1, "a", delay=86400), message(2, "a", delay=86400.000001)], FEED)
-    store = feed.catch_up(str(tmp_path / "feed.parquet"), Store(spark, str(tmp_path / "store")), steps.count_hourly_statuses)
+    store = Store(spark, str(tmp_path / "store"))
+    feed.catch_up(str(tmp_path / "feed.parquet"), store, steps.count_hourly_statuses)
     assert [row.message_id for row in store.read(steps.LATE).collect()] == [2]
     assert [row.messages for row in store.read(steps.HOURLY).collect()] == [1]
