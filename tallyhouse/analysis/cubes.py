@@ -10,7 +10,7 @@ from tallyhouse.functions.dates import year_month
 from tallyhouse.functions.money import total
 from tallyhouse.functions.ratios import percent
 from tallyhouse.operators.grouping import aggregate, subsets
-from tallyhouse.plans.measures import RETURN_RATE, totals_by_each
+from tallyhouse.plans.measures import MEASURED_COLUMNS, RETURN_RATE, totals_by_each
 from tallyhouse.schemas import DIMENSIONS
 
 _PLACES = ("region", "state", "city")
@@ -22,6 +22,10 @@ _CHARTS = {
     "status_transactions": ("order_status", "transactions"),
 }
 
+# What the reports read of the cleaned sales. They read it twice: for the sums and for the distinct customers.
+CUBE_INPUT = ("year_month", *DIMENSIONS, "customer_id", *MEASURED_COLUMNS)
+GEOGRAPHY_INPUT = (*_PLACES, "customer_id", *MEASURED_COLUMNS)
+
 
 def filter_cube(sales: DataFrame) -> DataFrame:
     """Exact headline figures for every combination of month and the four filters; null means all."""

@@ -19,6 +19,7 @@ from tallyhouse.sources.scratch import materialize
 
 # The account under which sales to anonymous buyers are booked.
 WALK_IN_ACCOUNT = "C-00000000"
+BASKET_INPUT = ("customer_id", "order_date", "product_id")
 
 
 def market_leaders(sales: DataFrame, limit: int = 5) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analysis import cubes, customers, estimates, products, trends
 from tallyhouse.curation.ledger import price_ledger
-from tallyhouse.curation.sales import cleaned_sales
+from tallyhouse.curation.sales import cleaned_sales, stored_sales
 from tallyhouse.plans.filters import NO_FILTER, SalesFilter
 from tallyhouse.sources.published import write_table
 from tallyhouse.sources.tables import ledger_entries, replaceable_output
@@ -14,17 +14,18 @@ from tallyhouse.sources.tables import ledger_entries, replaceable_output
 
 def sales_cube(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the headline figures for every combination of month and filters as a table."""
-    return write_table(cubes.filter_cube(cleaned_sales(spark, data_dir)), replaceable_output(spark, data_dir, output))
+    cube = cubes.filter_cube(stored_sales(spark, data_dir, cubes.CUBE_INPUT))
+    return write_table(cube, replaceable_output(spark, data_dir, output))
 
 
 def geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drill from the whole business down to region, state and city."""
-    return cubes.geography(cleaned_sales(spark, data_dir))
+    return cubes.geography(stored_sales(spark, data_dir, cubes.GEOGRAPHY_INPUT))
 
 
 def contribution_shares(spark: SparkSession, data_dir: str, filters: SalesFilter = NO_FILTER) -> DataFrame:
     """Each slice's share in the four contribution charts."""
-    return cubes.contributions(filters.apply(cleaned_sales(spark, data_dir)))
+    return cubes.contributions(stored_sales(spark, data_dir, cubes.CUBE_INPUT, filters.condition()))
 
 
 def combine_sales_and_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +61,7 @@ def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products that customers buy on the same day, for cross-selling."""
-    return products.bought_together(cleaned_sales(spark, data_dir))
+    return products.bought_together(stored_sales(spark, data_dir, products.BASKET_INPUT))
 
 
 def price_outlier_bands(spark: SparkSession, data_dir: str) -> DataFrame:

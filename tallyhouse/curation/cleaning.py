@@ -6,8 +6,9 @@ cannot be read becomes null and the line is then rejected by a rule.
 
 from __future__ import annotations
 
-from functools import cache
+from functools import lru_cache, reduce
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,11 +61,7 @@ def valid_lines(lines: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
 
 def assess(lines: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """All lines with tidy text, typed values and computed revenue, and the `reason` to reject them, if any."""
-    before_rules, after_rules = _normalised_columns()
-    revenue = F.expr(money.line_amount("quantity", "unit_price", "1 - discount"))
-    judged = lines.withColumns(before_rules).withColumn("revenue", revenue).withColumn("reason", rules.reason)
-    # A filter stops at a generator. Pushed further down, it would parse each value again for every rule.
-    return judged.withColumn("reason", F.expr("explode(array(reason))")).withColumns(after_rules)
+    return reduce(_with_columns, _assessment(lines.sparkSession.sparkContext, rules), lines)
 
 
 def with_reason(lines: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
@@ -76,8 +73,7 @@ def with_reason(lines: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
 
 def enrich(assessed: DataFrame) -> DataFrame:
     """Add profit, margin, discount amount, the revenue check and calendar parts."""
-    profits = {"profit": money.difference("revenue", "cost"), "profit_margin": money.line_margin("revenue", "cost")}
-    return assessed.withColumns(_derived_columns()).withColumns({name: F.expr(sql) for name, sql in profits.items()})
+    return reduce(_with_columns, _enrichment(assessed.sparkSession.sparkContext), assessed)
 
 
 def clean_text(name: str, value: Column) -> Column:
@@ -92,11 +88,16 @@ def clean_text(name: str, value: Column) -> Column:
     return F.coalesce(text, F.lit(_DEFAULTS[name])) if name in _DEFAULTS else text
 
 
-@cache
-def _normalised_columns() -> tuple[dict[str, Column], dict[str, Column]]:
-    """What the rules need, and what can wait. Spark skips the latter for a job that does not read the column."""
+def _with_columns(lines: DataFrame, step: dict[str, Column]) -> DataFrame:
+    return lines.withColumns(step)
+
+
+# Building these steps takes thousands of calls into Java, so they are kept for the context that they belong to.
+@lru_cache(maxsize=8)
+def _assessment(context: SparkContext, rules: Rules) -> list[dict[str, Column]]:
+    """What the rules need comes before them. The rest follows, and Spark skips it for a job that does not read it."""
     text = {field.name: clean_text(field.name, F.col(field.name)) for field in RAW_SALES if field.dataType == TEXT}
-    before_rules = {
+    typed = {
         **{name: text[name] for name in _CLEAN_SPELLINGS},
         "order_date": strict_date(F.col("order_date")),
         "year_month": F.substring("order_date", 1, len("yyyy-MM")),
@@ -105,18 +106,31 @@ def _normalised_columns() -> tuple[dict[str, Column], dict[str, Column]]:
         "cost": F.expr(money.four_places("cost")),
         "reported_revenue": F.col("revenue"),
     }
-    return before_rules, {name: value for name, value in text.items() if name not in before_rules}
-
-
-@cache
-def _derived_columns() -> dict[str, Column]:
-    cost = f"(({money.ten_thousandths('cost')} + 50) DIV 100) / 100D"
+    return [
+        typed,
+        {"revenue": F.expr(money.line_amount("quantity", "unit_price", "1 - discount"))},
+        {"reason": rules.reason()},
+        # A filter stops at a generator. Pushed further down, it would parse each value again for every rule.
+        {"reason": F.expr("explode(array(reason))")},
+        {name: value for name, value in text.items() if name not in typed},
+    ]
+
+
+@lru_cache(maxsize=1)
+def _enrichment(context: SparkContext) -> list[dict[str, Column]]:
+    """Profit and margin come second, because they are made from the rounded cost."""
     agrees = f"(abs({REVENUE_ERROR}) <= {REVENUE_TOLERANCE}D) IS TRUE"
-    return {
-        "cost": F.expr(cost),
-        "revenue_is_valid": F.expr(f"if(reported_revenue IS NULL, NULL, {agrees})"),
-        "cost_is_valid": F.lit(True),
-        "discount_amount": F.expr(money.line_amount("quantity", "unit_price", "discount")),
-        "year": F.year("order_date"),
-        "month": F.month("order_date"),
-    }
+    return [
+        {
+            "cost": F.expr(f"(({money.ten_thousandths('cost')} + 50) DIV 100) / 100D"),
+            "revenue_is_valid": F.expr(f"if(reported_revenue IS NULL, NULL, {agrees})"),
+            "cost_is_valid": F.lit(True),
+            "discount_amount": F.expr(money.line_amount("quantity", "unit_price", "discount")),
+            "year": F.year("order_date"),
+            "month": F.month("order_date"),
+        },
+        {
+            "profit": F.expr(money.difference("revenue", "cost")),
+            "profit_margin": F.expr(money.line_margin("revenue", "cost")),
+        },
+    ]

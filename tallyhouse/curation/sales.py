@@ -18,7 +18,7 @@ from tallyhouse.curation.rules import STANDARD_RULES, Rules
 from tallyhouse.schemas import CLEANED_SALES, SALES_COLUMNS
 from tallyhouse.sources import files, parquet, published, tables
 from tallyhouse.sources.csv_files import read_sales_csv
-from tallyhouse.sources.scratch import scratch_path
+from tallyhouse.sources.scratch import materialize, scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -86,9 +86,14 @@ def cleaned_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.read(spark) if kept else _clean(spark, data_dir)
 
 
-def is_loaded(spark: SparkSession, data_dir: str) -> bool:
-    """Whether `cleaned_sales` reads a kept table for this folder."""
-    return _current(spark, data_dir) is not None
+def stored_sales(spark: SparkSession, data_dir: str, columns: Sequence[str], where: Column | str = "true") -> DataFrame:
+    """Part of the cleaned sales, for a job that reads it several times and must not clean it as often."""
+    return cleaned_once(cleaned_sales(spark, data_dir).where(where).selectExpr(*columns), data_dir)
+
+
+def cleaned_once(part: DataFrame, data_dir: str) -> DataFrame:
+    """Checkpoint a part of `cleaned_sales`, unless it comes from the kept table and so is cheap to read again."""
+    return part if _current(part.sparkSession, data_dir) else materialize(part)
 
 
 def sales_records(sales: DataFrame, before: Sequence[str] = (), after: Sequence[str] = ()) -> DataFrame:

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analysis.customers import activity
-from tallyhouse.curation.sales import cleaned_sales
+from tallyhouse.curation.sales import cleaned_sales, stored_sales
 from tallyhouse.functions.dates import date_argument
 from tallyhouse.models import classifier, clusters, discounts, forecast, recommendations, repeat_purchase, returns
 from tallyhouse.sources.published import write_table
@@ -25,7 +25,8 @@ def return_risk_model(
     spark: SparkSession, data_dir: str, cutoff: date | str = "2025-07-01", output: str | None = None
 ) -> DataFrame:
     """Learn which lines get returned from those before `cutoff`, and score the others."""
-    sales, before = cleaned_sales(spark, data_dir), f"order_date < DATE'{date_argument(cutoff)}'"
+    before = f"order_date < DATE'{date_argument(cutoff)}'"
+    sales = stored_sales(spark, data_dir, returns.SALES_INPUT)
     model = returns.train(sales.where(before))
     model.save(output or scratch_path(spark, "return-model"))
     scored = materialize(returns.score(model, sales.where(f"NOT {before}")))
@@ -37,7 +38,7 @@ def repeat_purchase_model(
     spark: SparkSession, data_dir: str, cutoff: date | str = "2025-10-01", output: str | None = None
 ) -> DataFrame:
     """Predict which customers order again in the quarter from `cutoff`, knowing only what came before."""
-    sales, cutoff = cleaned_sales(spark, data_dir), date_argument(cutoff)
+    cutoff, sales = date_argument(cutoff), stored_sales(spark, data_dir, repeat_purchase.SALES_INPUT)
     model = repeat_purchase.train(sales, cutoff)
     model.save(output or scratch_path(spark, "repeat-model"))
     scored = materialize(repeat_purchase.score(model, sales, cutoff))

@@ -12,6 +12,7 @@ from tallyhouse.operators.grouping import aggregate
 from tallyhouse.plans.measures import orders_where
 
 QUARTER_DAYS = 92
+SALES_INPUT = ("customer_id", "order_date", "transaction_id", "id_may_repeat")
 
 # A customer's past as aggregates over the age of its lines, in days before the cut-off.
 _HABITS = {

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.models import classifier
 
 _KINDS = ("category", "sales_channel", "payment_method", "customer_segment")
+SALES_INPUT = ("transaction_id", "order_date", "order_status", "discount", *_KINDS)
 
 
 def train(sales: DataFrame) -> PipelineModel:

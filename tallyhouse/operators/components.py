@@ -76,4 +76,5 @@ def _collapse_locally(links: DataFrame, nodes_per_task: int) -> DataFrame:
         if parents:
             yield drain()
 
-    return links.hint("rebalance", "parent").mapInArrow(collapse, "node string, parent string")
+    # The links to a hub are spread by their other ends, and rebalancing splits a node with very many parents.
+    return links.hint("rebalance", "node").mapInArrow(collapse, "node string, parent string")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.curation.sales import cleaned_sales, is_loaded, sales_records
+from tallyhouse.curation.sales import cleaned_once, cleaned_sales, sales_records, stored_sales
 from tallyhouse.operators.grouping import union_by_name
 from tallyhouse.plans import pages, request_log, saved_views, views
 from tallyhouse.plans.filters import NO_FILTER, SalesFilter
@@ -154,31 +154,32 @@ def dashboard_document(
 ) -> DataFrame:
     """Build the whole dashboard, deliver it as the new JSON file `output`, and return it as a page."""
     sales = cleaned_sales(spark, data_dir)
-    page = materialize(pages.dashboard(_cleaned_once(filters.apply(sales), data_dir), sales))
+    chosen = cleaned_once(filters.apply(sales).selectExpr(*pages.SHOWN_COLUMNS), data_dir)
+    page = materialize(pages.dashboard(chosen, sales))
     files.create_text(spark, output or f"{scratch_path(spark, 'dashboard')}.json", pages.page_json(page))
     return page
 
 
 def overview_page(spark: SparkSession, data_dir: str, filters: SalesFilter = OVERVIEW_PRESET) -> DataFrame:
     """The nine views of the overview page and its reporting period."""
-    return pages.overview_page(_cleaned_once(_sales(spark, data_dir, filters), data_dir))
+    return pages.overview_page(_page_sales(spark, data_dir, filters))
 
 
 def products_page(
     spark: SparkSession, data_dir: str, filters: SalesFilter = PRODUCTS_PRESET, sort_by: str = "units_sold"
 ) -> DataFrame:
     """The product page: summary, leaders, categories and the sortable product table."""
-    return pages.products_page(_cleaned_once(_sales(spark, data_dir, filters), data_dir), sort_by)
+    return pages.products_page(_page_sales(spark, data_dir, filters), sort_by)
 
 
 def customers_page(spark: SparkSession, data_dir: str, filters: SalesFilter = CUSTOMERS_PRESET) -> DataFrame:
     """The customer page: summary, twenty best customers and segments."""
-    return pages.customers_page(_cleaned_once(_sales(spark, data_dir, filters), data_dir))
+    return pages.customers_page(_page_sales(spark, data_dir, filters))
 
 
 def regions_page(spark: SparkSession, data_dir: str, filters: SalesFilter = REGIONS_PRESET) -> DataFrame:
     """The region page: overall figures beside those of each region."""
-    return pages.regions_page(_cleaned_once(_sales(spark, data_dir, filters), data_dir))
+    return pages.regions_page(_page_sales(spark, data_dir, filters))
 
 
 def multi_value_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,7 +198,7 @@ def saved_view_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_view_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product ranking of every saved view, under its own filters, measure and length."""
     saved = saved_views.first_choices(read_table(spark, data_dir, "saved_views"))
-    return saved_views.view_top_products(cleaned_sales(spark, data_dir), saved)
+    return saved_views.view_top_products(stored_sales(spark, data_dir, saved_views.RANKING_INPUT), saved)
 
 
 def request_log_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,6 +216,6 @@ def _sales(spark: SparkSession, data_dir: str, filters: SalesFilter) -> DataFram
     return filters.apply(cleaned_sales(spark, data_dir))
 
 
-def _cleaned_once(sales: DataFrame, data_dir: str) -> DataFrame:
-    """The lines of a page. Unless they come from the kept table, they are stored so that no section cleans again."""
-    return sales if is_loaded(sales.sparkSession, data_dir) else materialize(sales.selectExpr(*pages.SHOWN_COLUMNS))
+def _page_sales(spark: SparkSession, data_dir: str, filters: SalesFilter) -> DataFrame:
+    """The lines of a page, cleaned once for all its sections."""
+    return stored_sales(spark, data_dir, pages.SHOWN_COLUMNS, filters.condition())

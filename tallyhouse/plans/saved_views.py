@@ -21,6 +21,8 @@ from tallyhouse.plans.measures import combine_subtotals, subtotals
 from tallyhouse.schemas import DIMENSIONS
 from tallyhouse.sources.scratch import materialize
 
+RANKING_INPUT = ("order_date", *DIMENSIONS, "product_id", "product_name", "revenue", "profit", "quantity")
+
 _LISTS = dict(zip(DIMENSIONS, ("regions", "categories", "customer_segments", "sales_channels")))
 
 
@@ -44,9 +46,8 @@ def view_top_products(sales: DataFrame, saved: DataFrame) -> DataFrame:
     accepted = saved.fillna({"row_limit": views.DEFAULT_RANKING_LENGTH}).where(
         F.col("row_limit").between(1, views.LONGEST_RANKING)
     )
-    lines = sales.select("order_date", *DIMENSIONS, "product_id", "product_name", "revenue", "profit", "quantity")
     products = aggregate(
-        _with_views(lines, accepted, "sort_by", "row_limit"),
+        _with_views(sales.select(*RANKING_INPUT), accepted, "sort_by", "row_limit"),
         ["view_id", "sort_by", "row_limit", *views.PRODUCT_ENTRY],
         revenue=total("revenue"),
         profit=total("profit"),

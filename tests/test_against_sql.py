@@ -1,5 +1,6 @@
 """Every job with an exact result gives what its plain SQL statement gives, on usual, odd and empty tables."""
 
+import re
 from contextlib import nullcontext
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from tallyhouse.catalog import JOBS
 from tallyhouse.plain_sql import statements
 from tests.made_up import odd_tables, write_tables
-from tests.support import compare_with_sql, like_large_data, side_by_side
+from tests.support import compare_with_sql, like_large_data, plan_of, side_by_side
 
 STATEMENTS = statements()
 
@@ -29,6 +30,7 @@ def row_counts(request, spark, tables, tmp_path_factory):
     def check(name: str) -> int:
         data_dir = loaded or write_tables(root / name, **content)
         result = JOBS[name](spark, data_dir)
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
         return compare_with_sql(result, STATEMENTS[name], data_dir) if name in STATEMENTS else len(result.collect())
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
