@@ -46,6 +46,7 @@ _JOB_OPTIONS = {
     "limit": (int, "length of a ranking"),
     "sort_by": (str, "revenue, profit or units_sold"),
     "cutoff": (str, "first day that a model does not learn from"),
+    "as_of": (str, "day at whose start past figures are taken"),
     "seed": (int, "seed of a sample or clustering"),
     "first_month": (str, "first month of a backfill, yyyy-MM"),
     "last_month": (str, "last month of a backfill, yyyy-MM"),

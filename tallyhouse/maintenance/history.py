@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.curation.cleaning import valid_lines
 from tallyhouse.curation.rules import STANDARD_RULES, Rules
+from tallyhouse.functions.dates import year_month
+from tallyhouse.functions.money import total
+from tallyhouse.operators.grouping import aggregate
+from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.operators.running import running
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import Store
@@ -39,4 +43,31 @@ def record_versions(store: Store, feed: DataFrame, rules: Rules = STANDARD_RULES
 
 def as_of(history: DataFrame, instant: datetime) -> DataFrame:
     """The version of each transaction that held at an instant."""
-    return history.where((F.col("valid_from") <= instant) & (F.col("is_current") | (F.col("valid_to") > instant)))
+    return history.where(_held_at(instant))
+
+
+def restatements(sales: DataFrame, history: DataFrame, instant: datetime) -> DataFrame:
+    """Each month's lines and revenue as they stood at an instant and as they stand now.
+
+    A line of the loaded `sales` holds from the beginning until the first message about its transaction.
+    """
+    ends = broadcast_if_small(history.where("version = 1").selectExpr("transaction_id", "valid_from AS valid_to"))
+    loaded = sales.select("transaction_id", "year_month", "revenue").join(ends, "transaction_id", "left")
+    later = history.withColumn("year_month", year_month(F.col("order_date")))
+    versions = loaded.unionByName(later, allowMissingColumns=True).withColumns(
+        {"held": _held_at(instant), "holds": F.col("valid_to").isNull()}
+    )
+    return aggregate(
+        versions.where("held OR holds"),
+        ["year_month"],
+        transactions_then="count_if(held)",
+        transactions_now="count_if(holds)",
+        revenue_then=total("int(held) * revenue"),
+        revenue_now=total("int(holds) * revenue"),
+        revenue_change=total("(int(holds) - int(held)) * revenue"),
+    )
+
+
+def _held_at(instant: datetime) -> Column:
+    start, end = F.col("valid_from"), F.col("valid_to")
+    return (start.isNull() | (start <= instant)) & (end.isNull() | (end > instant))

@@ -7,11 +7,13 @@ Each works on the store at `output`, and first fills it from the cleaned sales i
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.curation.rules import STANDARD_RULES, Rules
 from tallyhouse.curation.sales import cleaned_sales, sales_records
+from tallyhouse.functions.dates import date_argument
 from tallyhouse.functions.money import total
 from tallyhouse.functions.numbers import as_doubles
 from tallyhouse.maintenance import backfill, daily_totals, history, merging
@@ -65,3 +67,11 @@ def transaction_history(spark: SparkSession, data_dir: str, output: str | None =
     store = open_store(spark, output)
     history.record_versions(store, transaction_feed(spark, data_dir))
     return store.read(history.HISTORY)
+
+
+def revenue_restatements(
+    spark: SparkSession, data_dir: str, as_of: date | str = "2026-02-01", output: str | None = None
+) -> DataFrame:
+    """Reproduce the monthly figures as they stood when the UTC day `as_of` began, and show their change since."""
+    instant = datetime.combine(date_argument(as_of), time(), UTC)
+    return history.restatements(cleaned_sales(spark, data_dir), transaction_history(spark, data_dir, output), instant)
