@@ -24,7 +24,7 @@ def geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contribution_shares(spark: SparkSession, data_dir: str, filters: SalesFilter = NO_FILTER) -> DataFrame:
-    """Each slice's share in the four contribution charts."""
+    """The shares of categories and regions in revenue, of segments in customers, and of statuses in lines."""
     return cubes.contributions(stored_sales(spark, data_dir, cubes.CUBE_INPUT, filters.condition()))
 
 
@@ -40,17 +40,17 @@ def monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trailing revenue and active customers for each region and day."""
+    """Revenue of the last 7 and 28 days and active customers for each region and day, free of the weekly cycle."""
     return trends.trailing_figures(cleaned_sales(spark, data_dir))
 
 
 def top_products_per_market(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
-    """The best-selling products of every region and month."""
+    """The best-selling products of every region and month, with their share of that market."""
     return products.market_leaders(cleaned_sales(spark, data_dir), limit)
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole range ranked by revenue and classed A, B or C."""
+    """The whole range ranked by revenue: class A earns the first 80% of it, B the next 15% and C the rest."""
     return products.abc_classes(cleaned_sales(spark, data_dir))
 
 
@@ -70,7 +70,7 @@ def price_outlier_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer's scores for recency, frequency and revenue."""
+    """Every customer's scores from 1 to 5 for recency, frequency and revenue, by which to pick whom to address."""
     return customers.rfm_scores(cleaned_sales(spark, data_dir))
 
 
@@ -85,7 +85,7 @@ def repurchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def link_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the accounts that belong to one buyer."""
+    """Group accounts that used the same name in the same city, so that one buyer counts once."""
     return customers.account_groups(cleaned_sales(spark, data_dir))
 
 
@@ -96,7 +96,7 @@ def approx_customer_cube(spark: SparkSession, data_dir: str, output: str | None
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spread of line revenue and margin in each category."""
+    """Estimated percentiles of line revenue and margin in each category, which show what the means hide."""
     return estimates.line_quantiles(cleaned_sales(spark, data_dir))
 
 

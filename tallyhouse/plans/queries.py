@@ -22,7 +22,7 @@ REGIONS_PRESET = SalesFilter(end_date="2024-12-31", category="clothing")
 
 
 def filter_sales(spark: SparkSession, data_dir: str, filters: SalesFilter = SELECTION_PRESET) -> DataFrame:
-    """The cleaned sales lines that pass a filter."""
+    """The cleaned sales lines behind a view: those that pass its filter."""
     return sales_records(_sales(spark, data_dir, filters))
 
 
@@ -42,37 +42,37 @@ def monthly_sales(spark: SparkSession, data_dir: str, filters: SalesFilter = NO_
 
 
 def monthly_profit(spark: SparkSession, data_dir: str, filters: SalesFilter = NO_FILTER) -> DataFrame:
-    """Profit and mean line margin of each month."""
+    """Profit and mean line margin of each month; every line weighs the same in the mean."""
     return views.monthly_profit(_sales(spark, data_dir, filters))
 
 
 def category_performance(spark: SparkSession, data_dir: str, filters: SalesFilter = NO_FILTER) -> DataFrame:
-    """Compare the product categories."""
+    """Compare the product categories by amounts, orders, customers and margins."""
     return views.performance("category")(_sales(spark, data_dir, filters))
 
 
 def subcategory_performance(spark: SparkSession, data_dir: str, filters: SalesFilter = NO_FILTER) -> DataFrame:
-    """Compare the sub-categories; lines without one form a group of their own."""
+    """Compare the sub-categories likewise; lines without one form a group of their own."""
     return views.performance("sub_category")(_sales(spark, data_dir, filters))
 
 
 def region_performance(spark: SparkSession, data_dir: str, filters: SalesFilter = NO_FILTER) -> DataFrame:
-    """Compare the regions."""
+    """Compare the regions by amounts, orders, customers and margins."""
     return views.performance("region")(_sales(spark, data_dir, filters))
 
 
 def segment_performance(spark: SparkSession, data_dir: str, filters: SalesFilter = NO_FILTER) -> DataFrame:
-    """Compare the customer segments."""
+    """Compare the customer segments likewise; a customer counts in each segment that it bought under."""
     return views.performance("customer_segment")(_sales(spark, data_dir, filters))
 
 
 def channel_performance(spark: SparkSession, data_dir: str, filters: SalesFilter = NO_FILTER) -> DataFrame:
-    """Compare the sales channels."""
+    """Compare the sales channels likewise; a customer counts in each channel that it used."""
     return views.performance("sales_channel")(_sales(spark, data_dir, filters))
 
 
 def payment_performance(spark: SparkSession, data_dir: str, filters: SalesFilter = NO_FILTER) -> DataFrame:
-    """Compare the payment methods."""
+    """Compare the payment methods likewise; lines without one appear as Unknown."""
     return views.performance("payment_method")(_sales(spark, data_dir, filters))
 
 

@@ -112,7 +112,8 @@ class Store:
         folders = self._tables.setdefault(name, blank)["folders"]
         added = {**self._write(name, rows), "replaces": replaces}
         folders.append(added)
-        if len(folders) > MAX_FOLDERS:
+        # A replaced range costs readers only a filter, which is no reason to rewrite the rest of the table.
+        if len(folders) > MAX_FOLDERS and "condition" not in replaces:
             self.compact(name, _compaction_start(folders))
         return self._visible(name, self._open(name, added))
 

@@ -23,7 +23,7 @@ def stream_curate_feed(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def stream_current_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The newest version of each transaction in the feed."""
+    """The newest valid version of each transaction in the feed, in whatever order its versions arrive."""
     current = _follow(data_dir, open_store(spark, output), steps.track_current_sales).read(steps.CURRENT)
     return as_doubles(current.select("transaction_id", "message_id", "changed_at", "versions", *steps.CURRENT_VALUES))
 
@@ -47,7 +47,7 @@ def stream_customer_totals(spark: SparkSession, data_dir: str, output: str | Non
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Replays, invalid messages, wrong revenues and delays of each day."""
+    """Replays, invalid messages, wrong revenues and delays of each day, which show when the feed goes wrong."""
     return _follow(data_dir, open_store(spark, output), steps.watch_health).read(steps.HEALTH)
 
 

@@ -1,6 +1,7 @@
 """The commands from end to end, on made-up files."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -24,6 +25,11 @@ def test_every_job_is_listed_with_its_purpose(run):
     assert [text.split()[0] for text in run("list").splitlines() if text.endswith(".")] == list(JOBS)
 
 
+def test_every_job_is_documented():
+    document = (Path(__file__).parents[1] / "JOBS.md").read_text("utf-8")
+    assert [name for name in JOBS if f"| `{name}` |" not in document] == []
+
+
 def test_from_csv_to_a_page_and_a_live_trend(run, tmp_path):
     source = write_csv(tmp_path / "sales.csv", [line("a"), line("b", region="West"), line("c", quantity=0)])
     sales, store = tmp_path / "sales", tmp_path / "store"

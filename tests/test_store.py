@@ -78,6 +78,17 @@ def test_a_replaced_range_may_end_up_empty(spark, tmp_path):
     assert [Path(folder).is_dir() for folder in store.unused_folders()] == [True, True]
 
 
+def test_replacing_one_range_after_another_never_rewrites_the_rest(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.store.MAX_FOLDERS", 2)
+    store = Store(spark, str(tmp_path))
+    first_files = store.replace("table", rows(spark, a=1, b=2, c=3, d=4), partition_by=["key"]).inputFiles()
+    for key in "abc":
+        with store.transaction():
+            store.replace_where("table", rows(spark, **{key: 0}), f"key = '{key}'")
+    assert content(spark, tmp_path) == [("a", 0), ("b", 0), ("c", 0), ("d", 4)]
+    assert set(first_files) < set(store.read("table").inputFiles())
+
+
 def test_matching_reads_only_the_current_rows_of_some_keys(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     store.replace("table", rows(spark, a=1, b=2, c=3))
