@@ -58,12 +58,14 @@ def shortlists(bought: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     )
     visits = searches.selectExpr("*", f"explode(sequence(0, (taken + {length} - 1) DIV {_PAGE_SIZE})) AS page")
     pages = aggregate(rankings, visit[1:], products="sort_array(collect_list(struct(slot, buyers, product_id)))")
-    new = f"slice(filter(products, product -> getbit(coalesce(owned, 0L), product.slot) = 0), 1, {length})"
-    offers = lookup_join(visits.join(owned, visit, "left"), materialize(pages), visit[1:]).selectExpr(
+    opened = lookup_join(visits.join(owned, visit, "left").fillna({"owned": 0}), materialize(pages), visit[1:])
+    leading = f"slice(products, 1, {length} + bit_count(owned))"
+    new = f"slice(filter({leading}, product -> getbit(owned, product.slot) = 0), 1, {length})"
+    offers = opened.where("bit_count(owned) < size(products)").selectExpr(
         *visit, f"transform({new}, product -> struct(-product.buyers * boost, product.product_id)) AS offers"
     )
     # Each of these pages offers at least one product, so no list can reach beyond them.
-    first_pages = top(offers.where("bit_count(coalesce(owned, 0L)) < size(products)"), ["page"], length, by=visit[:2])
+    first_pages = top(offers, ["page"], length, by=visit[:2])
 
     def best(offered: str) -> str:
         return f"slice(array_distinct(sort_array(flatten(collect_list({offered}))).product_id), 1, {length})"

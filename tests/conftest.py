@@ -25,6 +25,7 @@ def spark():
         .config("spark.buffer.pageSize", "1m")
         .config("spark.default.parallelism", "3")
         .config("spark.sql.shuffle.partitions", "4")
+        .config("spark.stage.maxConsecutiveAttempts", "30")
         .config("spark.sql.session.timeZone", "Asia/Kolkata")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
