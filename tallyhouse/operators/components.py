@@ -1,14 +1,11 @@
 """Connected components in a logarithmic number of passes, however long the chains are.
 
 The passes are the large-star and small-star steps of Kiveris et al., "Connected Components in
-MapReduce and Beyond" (2014). Between them every task collapses the links that it holds.
+MapReduce and Beyond" (2014). Each step is an aggregate and a join that spreads the links of a hub.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyhouse.operators.grouping import aggregate
@@ -16,17 +13,15 @@ from tallyhouse.operators.joins import lookup_join
 from tallyhouse.sources.scratch import materialize
 
 
-def connected_components(edges: DataFrame, nodes_per_task: int = 1_000_000) -> DataFrame:
-    """For edges between text nodes `a` and `b`: each `node` with the least node of its `component`.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For edges between nodes `a` and `b` of any ordered type: each `node` with the least node of its `component`.
 
-    The least nodes themselves get no row. `nodes_per_task` bounds the memory of a task.
+    The least nodes themselves get no row.
     """
-    links = edges.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
-    while True:
-        links = materialize(_collapse_locally(links, nodes_per_task))
-        if _only_stars(links):
-            return links.withColumnRenamed("parent", "component")
-        links = _small_star(materialize(_large_star(links)))
+    links = materialize(edges.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent").distinct())
+    while not _only_stars(links):
+        links = materialize(_small_star(materialize(_large_star(links))))
+    return links.withColumnRenamed("parent", "component")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -49,32 +44,3 @@ def _only_stars(links: DataFrame) -> bool:
     """Whether every node that has a parent takes part in no other link."""
     ends = links.selectExpr("stack(2, node, true, parent, false) AS (node, is_child)")
     return aggregate(ends, ["node"], unsettled="bool_or(is_child) AND count(*) > 1").where("unsettled").isEmpty()
-
-
-def _collapse_locally(links: DataFrame, nodes_per_task: int) -> DataFrame:
-    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents: dict[str, str] = {}
-
-        def root(node: str) -> str:
-            while node in parents:
-                parents[node] = node = parents.get(parents[node], parents[node])
-            return node
-
-        def drain() -> pa.RecordBatch:
-            nodes = list(parents)
-            stars = pa.record_batch({"node": nodes, "parent": [root(node) for node in nodes]})
-            parents.clear()
-            return stars
-
-        for batch in batches:
-            for ends in zip(*batch.to_pydict().values()):
-                lesser, greater = sorted(map(root, ends))
-                if lesser != greater:
-                    parents[greater] = lesser
-                if len(parents) >= nodes_per_task:
-                    yield drain()
-        if parents:
-            yield drain()
-
-    # The links to a hub are spread by their other ends, and rebalancing splits a node with very many parents.
-    return links.hint("rebalance", "node").mapInArrow(collapse, "node string, parent string")
