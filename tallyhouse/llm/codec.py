@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 import os
 import re
-from itertools import filterfalse
+from bisect import bisect_right
+from itertools import accumulate, filterfalse, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -70,7 +71,8 @@ class Codec:
     def check(self) -> None:
         """Refuse a tokenizer whose tokens depend on neighbouring words."""
         whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        if np.frombuffer(self.encode(_PROBE), self.dtype).tolist() != whole:
+        word_by_word = b"".join(map(self.encode, _WORDS.findall(_PROBE)))
+        if np.frombuffer(word_by_word, self.dtype).tolist() != whole:
             raise ValueError("This tokenizer does not encode words independently of their neighbours")
 
     def encode(self, text: str) -> bytes:
@@ -78,10 +80,8 @@ class Codec:
         if len(self._known) > _REMEMBERED_WORDS or self._known_chars > _REMEMBERED_CHARS:
             self._known, self._known_chars = {}, 0
         words = _WORDS.findall(text)
-        if new := list(set(filterfalse(self._known.__contains__, words))):
-            for word, encoding in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self._known[word] = np.array(encoding.ids, self.dtype).tobytes()
-            self._known_chars += sum(map(len, new))
+        if new := dict.fromkeys(filterfalse(self._known.__contains__, words)):
+            self._learn(list(new))
         return b"".join(map(self._known.__getitem__, words))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -95,6 +95,15 @@ class Codec:
             return pc.binary_join(texts, " ")
         return pa.array([None if text is None else decoder.decode(text) for text in texts.to_pylist()], pa.string())
 
+    def _learn(self, words: list[str]) -> None:
+        """Encode words of one text in one call. In the order of the text, they still part where they did."""
+        joined = "".join(words)
+        encoding = self._tokenizer.encode(joined, add_special_tokens=False)
+        ids, ends = np.array(encoding.ids, self.dtype).tobytes(), [end for _, end in encoding.offsets]
+        cuts = [self.dtype.itemsize * bisect_right(ends, end) for end in accumulate(map(len, words))]
+        self._known.update(zip(words, [ids[start:end] for start, end in pairwise([0, *cuts])]))
+        self._known_chars += len(joined)
+
     def __setstate__(self, state: dict) -> None:
         # A task has one core, so the library must not start a thread for every core of the machine.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
