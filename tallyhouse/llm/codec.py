@@ -24,7 +24,7 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 WORD_END = r"\S(?=[ \t-\r])"
 _WORDS = re.compile(r"\s*+\S++(?:[^\S \t-\r]\s*+\S*+)*+|\s+")
 
-_PROBE = "It's  a\ttest:\n\n 12.5 cafés  (here) "
+_PROBE = "It's  a\ttest of the words:\n\n 12 345.6 cafés  (here) ! "
 _REMEMBERED_WORDS = 600_000
 _REMEMBERED_CHARS = 20 * _REMEMBERED_WORDS
 

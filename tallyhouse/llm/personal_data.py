@@ -87,21 +87,21 @@ RECOGNIZERS = (
         "ssn",
         r"(?<![0-9-])[0-9]{3}([ -]?)[0-9]{2}\1[0-9]{4}(?!-?[0-9])",
         checksums.is_issuable_ssn,
-        0.35,
+        0.3,
         "ssn|social security|taxpayer",
     ),
     Recognizer(
         "routing_number",
         r"(?<![0-9-])[0-9]{9}(?!-?[0-9])",
         checksums.passes_routing_check,
-        0.35,
+        0.3,
         "routing|aba|rtn|wire",
     ),
     Recognizer(
         "local_phone",
         r"(?<![0-9+][ .-]?)(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[ .-])[0-9]{3}[ .-][0-9]{4}(?!-?[0-9])",
         lambda value: F.lit(True),
-        0.35,
+        0.3,
         "phone|telephone|tel|mobile|cell|call|fax",
     ),
 )

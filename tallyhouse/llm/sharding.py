@@ -108,5 +108,5 @@ def _deal(rows: DataFrame, matrix: DataFrame, seed: int) -> DataFrame:
         tickets = random.integers(2**63, size=len(held))
         return pa.table({"row": held["row"], "block": blocks[rank].astype(np.int32), "ticket": tickets[rank]})
 
-    layout = rows.select("row").schema.toNullable().add("block", "integer").add("ticket", "long")
+    layout = rows.select("row").schema.add("block", "integer").add("ticket", "long")
     return rows.groupBy("source").cogroup(matrix.groupBy("source")).applyInArrow(deal, layout)
