@@ -101,5 +101,5 @@ def frequent_contexts(docs: DataFrame, depth: int, min_share: float, min_count:
     (total,) = counted.where(F.col("context") == EMPTY).selectExpr("coalesce(sum(count), 0)").first()
     least = max(min_count, min_share * total) - min_share / 2 * total
     found = counted.where((F.col("context") != EMPTY) & (F.col("count") >= least)).toArrow().sort_by("context")
-    hashes, suffixes, counts = (np.append(root, column.to_numpy()) for root, column in zip((EMPTY, EMPTY, total), found))
+    hashes, suffixes, counts = map(np.append, (EMPTY, EMPTY, total), (column.to_numpy() for column in found))
     return Contexts(hashes, pd.Index(hashes).get_indexer(suffixes), counts)

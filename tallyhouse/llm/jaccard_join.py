@@ -74,7 +74,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
 
     _, texts = _signed_and_distinct(docs, similarity)
     links = _tiles(docs, texts, similarity).applyInArrow(list_links, "a long, b long, jaccard double")
-    return links.selectExpr("if(a < b OR b IS NULL, a, b) AS left_id", "if(a < b OR b IS NULL, b, a) AS right_id", "jaccard")
+    ids = F.array_sort(F.array("a", "b"))
+    return links.select(ids[0].alias("left_id"), ids[1].alias("right_id"), "jaccard")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

@@ -22,7 +22,8 @@ UNDETERMINED = "und"
 
 # Up to this rank, Spark picks the leaders of each group in every task before it shuffles.
 _MOST_PER_LANGUAGE = 1000
-_RESULT = "struct<lang_pred: string, score: double, segments: array<struct<lang: string, first_word: long, words: long>>>"
+_SEGMENT = "struct<lang: string, first_word: long, words: long>"
+_RESULT = f"struct<lang_pred: string, score: double, segments: array<{_SEGMENT}>>"
 
 
 def train_language_tagger(labelled: DataFrame, training: Training = Training()) -> WordTagger:

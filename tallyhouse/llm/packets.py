@@ -93,4 +93,4 @@ def sum_runs(columns: dict[str, np.ndarray], keys: Sequence[str]) -> dict[str, n
     opens = np.ones(len(columns[keys[0]]), bool)
     opens[1:] = np.logical_or.reduce([columns[key][1:] != columns[key][:-1] for key in keys])
     starts = np.flatnonzero(opens)
-    return {name: values[starts] if name in keys else np.add.reduceat(values, starts) for name, values in columns.items()}
+    return {name: field[starts] if name in keys else np.add.reduceat(field, starts) for name, field in columns.items()}

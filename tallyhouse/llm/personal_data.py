@@ -124,7 +124,9 @@ def mask_personal_data(
     return with_text(rows, F.when(F.size(spans) > 0, masked).otherwise(text))
 
 
-def personal_spans(text: Column, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = MIN_SCORE) -> Column:
+def personal_spans(
+    text: Column, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = MIN_SCORE
+) -> Column:
     """An array of `start`, `end`, `kind` and `score`, ordered by start and then as the recognizers are."""
     by_hint: dict[str, list[Column]] = {}
     for rank, recognizer in enumerate(recognizers):
@@ -146,13 +148,13 @@ def _spans_of(text: Column, recognizer: Recognizer, rank: int) -> Column:
 
     def located(values: Column, gaps: Column) -> Column:
         def span(end: Column, number: Column) -> Column:
-            near = F.concat_ws("\n", F.right(gaps[number], F.lit(CHARS_BEFORE)), F.left(gaps[number + 1], F.lit(CHARS_AFTER)))
+            before, after = F.right(gaps[number], F.lit(CHARS_BEFORE)), F.left(gaps[number + 1], F.lit(CHARS_AFTER))
             found = F.struct(
                 (end - F.length(values[number])).alias("start"),
                 F.lit(rank).alias("rank"),
                 end.alias("end"),
                 F.lit(recognizer.kind).alias("kind"),
-                _score(near, recognizer).alias("score"),
+                _score(F.concat_ws("\n", before, after), recognizer).alias("score"),
             )
             return F.when(recognizer.confirm(values[number]), found)
 
@@ -170,18 +172,22 @@ def _score(near: Column, recognizer: Recognizer) -> Column:
     def has(words: str) -> Column:
         return near.rlike(rf"(?iu)(?<!\p{{L}})(?:{words})(?!\p{{L}})").cast("int")
 
-    return F.round(F.least(recognizer.score + SUPPORT * has(recognizer.context) - DOUBT * has(DOUBTING_WORDS), F.lit(1.0)), 2)
+    score = recognizer.score + SUPPORT * has(recognizer.context) - DOUBT * has(DOUBTING_WORDS)
+    return F.round(F.least(score, F.lit(1.0)), 2)
 
 
 def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """The running sum or maximum of numbers from 0 up. Going by runs avoids a pass over the array for each element."""
 
     def scan(items: Column, first: Column) -> Column:
-        return F.aggregate(items, F.array(first), lambda seen, item: F.array_append(seen, combine(F.element_at(seen, -1), item)))
+        return F.aggregate(
+            items, F.array(first), lambda seen, item: F.array_append(seen, combine(F.element_at(seen, -1), item))
+        )
 
     def scanned(runs: Column) -> Column:
         carried = scan(F.transform(runs, lambda run: F.aggregate(run, F.lit(0), combine)), F.lit(0))
-        return F.zip_with(runs, F.slice(carried, 1, F.size(runs)), lambda run, first: F.slice(scan(run, first), 2, _RUN))
+        firsts = F.slice(carried, 1, F.size(runs))
+        return F.zip_with(runs, firsts, lambda run, first: F.slice(scan(run, first), 2, _RUN))
 
     starts = F.sequence(F.lit(1), F.size(values), F.lit(_RUN))
     return F.flatten(let(F.transform(starts, lambda start: F.slice(values, start, _RUN)), scanned))
@@ -198,7 +204,8 @@ def _masked(letters: Column, spans: Column) -> Column:
             label = F.concat(F.lit("["), F.upper(span.kind), F.lit("]"))
             return F.when(span.start >= reached[number], F.concat(between(reached[number], span.start), label))
 
-        return F.concat(F.array_join(F.transform(spans, piece), ""), between(F.element_at(reached, -1), F.size(letters)))
+        rest = between(F.element_at(reached, -1), F.size(letters))
+        return F.concat(F.array_join(F.transform(spans, piece), ""), rest)
 
     reached = let(spans.end, lambda ends: _running(ends, lambda most, end: F.greatest(most, end)))
     return let(F.array_prepend(reached, 0), rebuilt)

@@ -31,7 +31,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=7)
     model = train_suffix_tree(docs.where(~held_out))
     train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
-    return score_documents(docs, model).select("doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score")
+    scored = score_documents(docs, model)
+    return scored.select("doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +70,8 @@ def shard_manifest(spark: SparkSession, data_dir: str, shards: int = 24, seed: i
     A record is the text behind a header of eight bytes. Shards are balanced by rows, and adding one deals all
     rows anew, so no `grown_shard` can be named.
     """
-    return shuffle_into_shards(read_table(spark, data_dir, "documents").select("doc_id", "text"), shards, seed).selectExpr(
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return shuffle_into_shards(docs, shards, seed).selectExpr(
         "doc_id",
         "coalesce(octet_length(text), 0) + 8L AS size",
         "crc32(coalesce(text, '')) AS text_crc32",

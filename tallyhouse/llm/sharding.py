@@ -56,15 +56,16 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, block_bytes
     matrix = _communication_matrix(sizes.groupBy(source).count(), targets.where("count > 0"), math.isqrt(blocks), seed)
 
     dealt = _deal(rows.select(source, "hash", "row"), matrix, seed)
-    place = F.row_number().over(Window.partitionBy("block").orderBy("ticket"))
-    placed = F.col("row").withField("shard", F.expr(f"int({shard})")).withField("slot", F.expr(f"{first_slot} + place - 1"))
+    slot = F.expr(first_slot) + F.row_number().over(Window.partitionBy("block").orderBy("ticket")) - 1
+    placed = F.col("row").withField("shard", F.expr(f"int({shard})")).withField("slot", F.col("slot"))
     exchanged = dealt.repartitionById(shuffle_tasks(docs.sparkSession), "block")
-    return exchanged.withColumn("place", place).select(placed.alias("row")).select("row.*")
+    return exchanged.withColumn("slot", slot).select(placed.alias("row")).select("row.*")
 
 
 def write_shards(docs: DataFrame, path: str, shards: int, seed: int = 0) -> None:
     """Write the shuffled documents as Parquet to a new folder, with one folder for each shard."""
-    shuffle_into_shards(docs, shards, seed).sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    in_order = shuffle_into_shards(docs, shards, seed).sortWithinPartitions("shard", "slot")
+    in_order.write.partitionBy("shard").parquet(path)
 
 
 def _communication_matrix(sources: DataFrame, targets: DataFrame, groups: int, seed: int) -> DataFrame:

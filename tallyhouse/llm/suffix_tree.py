@@ -47,7 +47,7 @@ _SUBTOTAL = np.dtype([*_DOCUMENT, ("ends", "i8"), ("tokens", "i8"), ("unknown",
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """A context has up to `depth` tokens, needs `min_count` and `min_share` of all tokens, and `min_divergence` bits."""
+    """A context of up to `depth` tokens needs `min_count`, `min_share` of all tokens, and `min_divergence` bits."""
 
     depth: int = 4
     min_share: float = 1e-5
@@ -81,9 +81,9 @@ def train_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings())
     transitions = stored(_count_transitions(docs, candidates), "transitions")
     sums = F.sum("count"), F.expr("sum(if(token IS NULL, count, 1))")
     counts, variety = _by_state(transitions.groupBy("state").agg(*sums), len(candidates.hashes))
-    states = pa.table({"state": np.arange(len(counts)), "parent": candidates.parents, "seen": counts, "variety": variety})
-    described = F.broadcast(spark.createDataFrame(states.append_column("parent_seen", [counts[candidates.parents]])))
-    (divergence,) = _by_state(_divergences(transitions, described), len(counts))
+    own = {"state": np.arange(len(counts)), "seen": counts, "variety": variety}
+    states = pa.table(own | {"parent": candidates.parents, "parent_seen": counts[candidates.parents]})
+    (divergence,) = _by_state(_divergences(transitions, F.broadcast(spark.createDataFrame(states))), len(counts))
 
     frequent = counts >= max(settings.min_count, settings.min_share * counts[0], 2)
     retained = _with_suffixes(frequent & (divergence >= settings.min_divergence), candidates.parents)

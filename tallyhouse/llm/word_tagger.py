@@ -65,7 +65,8 @@ class WordTagger:
         for number in range(len(languages)):
             own = numbers[passage] == number
             in_passages = np.unique(passage[own] * len(words.vocabulary) + words.codes[own]) % len(words.vocabulary)
-            lexicons.append(words.vocabulary.take(np.flatnonzero(np.bincount(in_passages) >= training.lexicon_passages)))
+            common = np.flatnonzero(np.bincount(in_passages) >= training.lexicon_passages)
+            lexicons.append(words.vocabulary.take(common))
             streams.append(words.codes[own])
         tagger = cls(languages.tolist(), lexicons)
         tagger._learn(streams, words.vocabulary, training)
@@ -98,7 +99,7 @@ class WordTagger:
         return np.concatenate(owners), np.concatenate(features)
 
     def _scores(self, owners: np.ndarray, features: np.ndarray, words: int) -> np.ndarray:
-        return np.stack([np.bincount(owners, weights[features], words) for weights in self.weights], axis=1, dtype=float)
+        return np.stack([np.bincount(owners, weights[features], words) for weights in self.weights], axis=1)
 
     def _learn(self, streams: list[np.ndarray], vocabulary: pa.Array, training: Training) -> None:
         random, one_hot = np.random.default_rng(training.seed), np.eye(len(streams))
@@ -108,7 +109,8 @@ class WordTagger:
             codes, labels = _splice(streams, lengths.sum(), training.stretch_words, random)
             distinct, codes = np.unique(codes, return_inverse=True)
             owners, features = self._features(vocabulary.take(distinct))
-            posterior = forward_backward(self._scores(owners, features, len(distinct))[codes], lengths, self.transitions)
+            scores = self._scores(owners, features, len(distinct))
+            posterior = forward_backward(scores[codes], lengths, self.transitions)
 
             errors = (np.bincount(codes, error) for error in (one_hot[labels] - posterior.labels).T)
             gradient = np.stack([np.bincount(features, error[owners], self.weights.shape[1]) for error in errors])
