@@ -107,5 +107,5 @@ def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_sales_preview(spark: SparkSession, data_dir: str, seed: int = 0, output: str | None = None) -> DataFrame:
     """Store a weighted sample as a table, and estimate each group's revenue from it."""
-    sample = estimates.preview_sample(cleaned_sales(spark, data_dir), seed=seed)
+    sample = estimates.preview_sample(stored_sales(spark, data_dir, ["*"]), seed=seed)
     return estimates.preview_totals(write_table(sample, replaceable_output(spark, data_dir, output)))

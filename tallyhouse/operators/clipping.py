@@ -2,106 +2,80 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
-from functools import partial
-from itertools import accumulate, pairwise
-from math import isqrt
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.operators.grouping import aggregate, map_whole_groups, union_by_name
+from tallyhouse.operators.grouping import aggregate, union_by_name
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.sources.scratch import materialize
 
-_OUTCOME = "key string, seen long, kept long, rounds long, mean double, low long, high long, settled boolean"
+# Squares are summed as two digits to this base, which keeps every sum within 38 decimal digits.
+_BASE = f"{10**16}BD"
 
 
-def sigma_clip(rows: DataFrame, sigmas: int = 3, bin_bits: int = 15) -> DataFrame:
-    """Per text `key`, drop the `value`s beyond `sigmas` standard deviations of the mean until none is left to drop.
+def sigma_clip(rows: DataFrame, sigmas: int = 3) -> DataFrame:
+    """Per `key`, drop the `value`s beyond `sigmas` standard deviations of the mean until none is left to drop.
 
-    Values are positive whole numbers. The result has the counts `kept` and `removed`, the `rounds`
-    that removed any, and `mean`, `low` and `high` of the kept values.
+    Values are whole numbers from 0 to 1e16. The result has the count `removed`, the `rounds` that removed
+    any, and the count `kept`, `mean`, `low` and `high` of the other values.
 
-    Spark sums the values into `2 ** bin_bits` bins for each doubling of size, which bounds what a task
-    sees of any key. The task clips whole bins in exact integers for as long as the limits fall between
-    them. Only keys for which a limit falls inside a bin go through another pass.
+    Equal values are counted once and for all. Each pass is then one aggregate over the keys that are not settled.
     """
-    outcomes = []
+    values, settled = materialize(aggregate(rows, ["key", "value"], copies="count(*)")), []
+    values = values.withColumn("seen", F.lit(None).cast("long"))
     while True:
-        clipped = map_whole_groups(_bins(rows, bin_bits), "key", partial(_clip_keys, sigmas=sigmas), _OUTCOME, "low")
-        outcomes.append(materialize(clipped))
-        limits = outcomes[-1].where("NOT settled").select("key", "low", "high")
+        outcomes = materialize(_with_limits(_moments(values), sigmas))
+        figures = ("seen - kept AS removed", f"{len(settled)} AS rounds", "kept", "mean", "low", "high")
+        settled.append(outcomes.where("settled").selectExpr("key", *figures))
+        limits = outcomes.where("NOT settled").select("key", "seen", "lower_limit", "upper_limit")
         if limits.isEmpty():
-            break
-        inside = lookup_join(rows, limits, ["key"]).where("value BETWEEN low AND high")
-        rows = materialize(inside.drop("low"))
-    return aggregate(
-        union_by_name(outcomes),
-        ["key"],
-        removed="max(seen) - min(kept)",
-        rounds="int(sum(rounds))",
-        **{name: f"max({name}) FILTER (WHERE settled)" for name in ("kept", "mean", "low", "high")},
-    )
+            return union_by_name(settled)
+        inside = lookup_join(values.drop("seen"), limits, ["key"]).where("value BETWEEN lower_limit AND upper_limit")
+        values = materialize(inside.select("key", "value", "copies", "seen"))
 
 
-def _bins(rows: DataFrame, bin_bits: int) -> DataFrame:
-    """Moments are taken from the start of each bin, which keeps their sums within 38 digits."""
-    excess = f"value % shiftleft(1L, greatest(int(log2(value)) - {bin_bits}, 0))"
-    placed = rows.selectExpr("key", "value", f"value - {excess} AS start", f"CAST({excess} AS decimal(18)) AS excess")
-    return aggregate(
-        placed,
-        ["key", "start"],
-        size="count(*)",
+def _moments(values: DataFrame) -> DataFrame:
+    """Per key, the mean as `centre + excess / n` and the mean square as `square + square_excess / n`, all exact."""
+    wide = "CAST(value AS decimal(17))"
+    sums = aggregate(
+        values,
+        ["key"],
+        kept="sum(copies)",
+        seen="coalesce(max(seen), sum(copies))",
         low="min(value)",
         high="max(value)",
-        excess="sum(excess)",
-        squared_excess="sum(excess * excess)",
+        total=f"sum({wide} * copies)",
+        upper=f"sum(CAST({wide} * {wide} DIV {_BASE} AS decimal(17)) * copies)",
+        lower=f"sum({wide} * {wide} % {_BASE} * copies)",
+    )
+    carried = f"(upper % kept * {_BASE} + lower)"
+    return sums.selectExpr(
+        *("key", "kept", "seen", "low", "high"),
+        "total DIV kept AS centre",
+        "total % kept AS excess",
+        f"upper DIV kept * {_BASE} + {carried} DIV kept AS square",
+        f"{carried} % kept AS square_excess",
     )
 
 
-class _Bins:
-    """Bins in the order of key and value, with running moments in Python's unbounded integers."""
-
-    def __init__(self, table: pa.Table):
-        start, size = (table[name].to_numpy().astype(object) for name in ("start", "size"))
-        excess, squared_excess = (
-            np.array([int(digits) for digits in table[name].cast("string").to_numpy()], object)
-            for name in ("excess", "squared_excess")
-        )
-        total = start * size + excess
-        self.lows, self.highs = (table[name].to_numpy().tolist() for name in ("low", "high"))
-        self._running = [
-            list(accumulate(moment, initial=0)) for moment in (size, total, start * (total + excess) + squared_excess)
-        ]
-
-    def moments(self, first: int, end: int) -> list[int]:
-        """The number, the sum and the sum of squares of the values in the bins from `first` up to `end`."""
-        return [running[end] - running[first] for running in self._running]
-
-
-def _clip_keys(table: pa.Table, sigmas: int) -> pa.Table:
-    bins, keys = _Bins(table), pc.run_end_encode(table["key"].combine_chunks())
-    outcomes = [_clip(bins, first, end, sigmas) for first, end in pairwise([0, *keys.run_ends.to_pylist()])]
-    return pa.Table.from_pylist(outcomes).add_column(0, "key", keys.values)
-
-
-def _clip(bins: _Bins, first: int, end: int, sigmas: int) -> dict:
-    """Clip one key's bins. It is not `settled` if the last limits, `low` and `high`, cut through a bin."""
-    size, total, squares = bins.moments(first, end)
-    seen, rounds, settled = size, 0, True
-    while settled:
-        # The limits are mean -/+ sigmas * deviation, multiplied through by the size and rounded inwards.
-        reach = isqrt(sigmas**2 * (size * squares - total**2))
-        low = max(-((reach - total) // size), bins.lows[first])
-        high = min((total + reach) // size, bins.highs[end - 1])
-        if (low, high) == (bins.lows[first], bins.highs[end - 1]):
-            break
-        rounds += 1
-        first, end = bisect_left(bins.highs, low, first, end), bisect_right(bins.lows, high, first, end)
-        size, total, squares = bins.moments(first, end)
-        settled = low <= bins.lows[first] and bins.highs[end - 1] <= high
-    counts = {"seen": seen, "kept": size, "rounds": rounds}
-    return counts | {"mean": total / size, "low": low, "high": high, "settled": settled}
+def _with_limits(moments: DataFrame, sigmas: int) -> DataFrame:
+    """Add the least and greatest whole numbers that stay. Doubles tell where to look, and an exact test decides."""
+    k = sigmas**2
+    whole, part = "(square - CAST(centre AS decimal(17)) * centre)", "(square_excess - 2 * excess * centre)"
+    reach = f"bigint(round({sigmas} * sqrt(greatest({whole} + double({part}) / kept - pow(excess / kept, 2), 0))))"
+    # For the value `centre + d`, this is (value - mean)^2 <= k * variance, multiplied by n and sorted into whole
+    # numbers and fractions. The fractions stay far below the clamp, which only keeps the product within bounds.
+    clamped = f"least(greatest(CAST(d AS decimal(18)) * d - {k} * {whole}, -{10**20}BD), {10**20}BD)"
+    stays = f"{clamped} * kept <= {k} * {part} + 2 * excess * d - ({k + 1} * excess * excess + kept - 1) DIV kept"
+    slack = f"if(high < 1e12, 2, {8 * sigmas})"
+
+    def limit(pick: str, near: str) -> str:
+        return f"centre + {pick}(filter(sequence({near} - {slack}, {near} + {slack}), d -> {stays}))"
+
+    limited = moments.withColumn("reach", F.expr(reach)).selectExpr(
+        *("key", "kept", "seen", "low", "high"),
+        "centre + double(excess) / kept AS mean",
+        f"{limit('array_min', '-reach')} AS lower_limit",
+        f"{limit('array_max', 'reach')} AS upper_limit",
+    )
+    return limited.withColumn("settled", F.expr("lower_limit <= low AND high <= upper_limit"))

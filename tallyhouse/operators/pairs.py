@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.grouping import aggregate, union_by_name
+from tallyhouse.operators.grouping import aggregate
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.session import shuffle_tasks
 from tallyhouse.sources.scratch import materialize
@@ -17,32 +17,44 @@ def frequent_pairs(lines: DataFrame, min_baskets: int, block_size: int = 64) ->
     """The pairs `a` < `b` in at least `min_baskets` `baskets`, with `baskets_a`, `baskets_b` and their `lift`.
 
     Lines have a `basket` and an `item`, and may repeat. A basket of up to `block_size` lines lists its
-    pairs, a bounded number per line. A larger one is cut into blocks that meet in different tasks.
-    The `min_baskets - 1` very largest, the giants, list no pairs at all: a frequent pair has to meet
-    in some other basket too, and is then credited with the giants that hold both its items.
+    pairs, a bounded number per line. A larger one first loses the items that are too rare for any pair, and
+    is then cut into blocks that meet in different tasks. The `min_baskets - 1` very largest, the giants, list no
+    pairs at all: a frequent pair has to meet in some other basket too, and is then credited with the giants
+    that hold both its items.
     """
     # Baskets are sized by their hash. Two that share one merely look larger than they are.
     lines = lines.withColumn("hash", F.xxhash64("basket"))
     sizes = materialize(aggregate(lines, ["hash"], size="count(*)").where(F.col("size") > block_size))
     if sizes.isEmpty():
-        return _count(*_small_baskets(lines), min_baskets, giants=0)
+        count, members, pairs = _small_baskets(lines)
+        items = _frequent_items(members, min_baskets).withColumn("giants", F.lit(0))
+        return _count(pairs, items, count, min_baskets, giants=0)
+
     sized, giants = lookup_join(lines, sizes, ["hash"], "left"), min(min_baskets - 1, _BITS)
-    small = _small_baskets(sized.where("size IS NULL"))
-    large = _large_baskets(sized.where("size IS NOT NULL"), giants, block_size)
-    return _count(*map(union_by_name, zip(small, large, strict=True)), min_baskets, giants)
+    count, members, pairs = _small_baskets(sized.where("size IS NULL"))
+    large = materialize(sized.where("size IS NOT NULL").select("basket", "item").distinct())
+    items = _frequent_items(members.union(large.select("item")), min_baskets)
+    in_giants, more = _large_baskets(lookup_join(large, items.select("item"), ["item"]), giants, block_size)
+    items = materialize(items.join(in_giants, "item", "left").fillna({"giants": 0}))
+    return _count(pairs.union(more), items, count + large.select("basket").distinct().count(), min_baskets, giants)
+
+
+def _frequent_items(members: DataFrame, min_baskets: int) -> DataFrame:
+    """No item is in fewer baskets than its pairs, so only these matter."""
+    return materialize(aggregate(members, ["item"], baskets="count(*)").where(F.col("baskets") >= min_baskets))
 
 
-def _small_baskets(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """A row for each basket, for each of its items and for each of its pairs."""
+def _small_baskets(lines: DataFrame) -> tuple[int, DataFrame, DataFrame]:
+    """The number of baskets, a row for each of their items and a row for each of their pairs."""
     baskets = materialize(aggregate(lines, ["hash", "basket"], items="collect_set(item)").select("items"))
     firsts = baskets.where("size(items) > 1").selectExpr("items", "explode(items) AS a")
     pairs = firsts.selectExpr("a", "explode(items) AS b").where("a < b")
-    return baskets, baskets.selectExpr("explode(items) AS item", "0L AS giant"), pairs
+    return baskets.count(), baskets.selectExpr("explode(items) AS item"), pairs
 
 
-def _large_baskets(lines: DataFrame, giants: int, block_size: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Like `_small_baskets`, but no row ever holds a whole basket, and each `giant` is a bit instead of pairs."""
-    contents = materialize(lines.select("basket", "item").distinct())
+def _large_baskets(contents: DataFrame, giants: int, block_size: int) -> tuple[DataFrame, DataFrame]:
+    """The `giants` that hold each `item`, as bits, and the pairs of all other baskets. No row holds a whole basket."""
+    contents = materialize(contents)
     baskets = materialize(aggregate(contents, ["basket"], blocks=f"ceil(count(*) / {block_size})"))
     largest = [row.basket for row in baskets.orderBy(F.desc("blocks"), "basket").take(giants)]
     giant = F.lit(0).cast("long")
@@ -53,7 +65,8 @@ def _large_baskets(lines: DataFrame, giants: int, block_size: int) -> tuple[Data
     placed = lookup_join(members.where("giant = 0"), baskets, ["basket"])
     placed = placed.selectExpr("*", "pmod(xxhash64(item), blocks) AS block")
     blocks = aggregate(placed, ["basket", "blocks", "block"], items="collect_list(item)")
-    return baskets, members, _pairs_of_blocks(blocks.repartition(shuffle_tasks(lines.sparkSession), "basket", "block"))
+    pairs = _pairs_of_blocks(blocks.repartition(shuffle_tasks(contents.sparkSession), "basket", "block"))
+    return aggregate(members.where("giant > 0"), ["item"], giants="bit_or(giant)"), pairs
 
 
 def _pairs_of_blocks(blocks: DataFrame) -> DataFrame:
@@ -71,13 +84,10 @@ def _pairs_of_blocks(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _count(baskets: DataFrame, members: DataFrame, pairs: DataFrame, min_baskets: int, giants: int) -> DataFrame:
-    # No item is in fewer baskets than its pairs, so the rare ones need not be looked up.
-    items = aggregate(members, ["item"], baskets="count(*)", giants="bit_or(giant)")
-    items = materialize(items.where(F.col("baskets") >= min_baskets))
+def _count(pairs: DataFrame, items: DataFrame, all_baskets: int, min_baskets: int, giants: int) -> DataFrame:
     met = aggregate(pairs, ["a", "b"], listed="count(*)").where(F.col("listed") >= min_baskets - giants)
     for side in ("a", "b"):
         met = lookup_join(met, items.toDF(side, f"baskets_{side}", f"giants_{side}"), [side])
     counted = met.selectExpr("a", "b", "listed + bit_count(giants_a & giants_b) AS baskets", "baskets_a", "baskets_b")
-    lift = f"double(baskets) * {baskets.count()} / (double(baskets_a) * baskets_b)"
+    lift = f"double(baskets) * {all_baskets} / (double(baskets_a) * baskets_b)"
     return counted.where(F.col("baskets") >= min_baskets).selectExpr("*", f"{lift} AS lift")

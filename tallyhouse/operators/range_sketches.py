@@ -1,26 +1,26 @@
-"""Estimated distinct counts for a great many ranges of days, from HyperLogLog sketches.
+"""Estimated distinct counts for a great many ranges of days, from Spark's HyperLogLog sketches.
 
-Spark's own sketches can only be merged by an aggregate, which would shuffle a copy of a sketch for
-every range that needs it. Here Spark computes the sketches' registers as plain rows instead. The
-daily registers of a slice then meet all of its ranges in one task, and are sent there only once.
+Days are grouped into blocks of 1, 2, 4 and more. At the level where the two ends of a range fall into
+neighbouring blocks, the range is the end of one block and the start of the next. Ranges share such halves, and a
+running union from each boundary between blocks gives all that are asked for. So a range costs one union of two
+sketches, however long it is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.operators.grouping import aggregate, group_numbers, map_whole_groups, subsets
+from tallyhouse.operators.grouping import aggregate, subsets
+from tallyhouse.operators.joins import lookup_join
+from tallyhouse.sources.scratch import materialize
 
-# 8,192 registers of one byte give a standard error of 1.15%.
+# 8,192 registers give a standard error of 1.15%.
 REGISTER_BITS = 13
-_REGISTERS = 2**REGISTER_BITS
-_ENTRY = np.dtype([("day", "<i4"), ("register", "<i2"), ("rank", "u1")])
-_RANGES_AT_ONCE = 8
+
+_BLOCK = ("slice", "level", "block")
 
 
 def distinct_in_ranges(events: DataFrame, ranges: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -28,72 +28,54 @@ def distinct_in_ranges(events: DataFrame, ranges: DataFrame, by: Sequence[str])
 
     Events have an `item`, an integer `day` and non-null text in the columns `by`. A range runs from
     `first_day` to `last_day` and names a slice: a value, or null for any, in each of those columns.
-    Whatever the number of events, a task sees at most one sketch per day of a slice.
+    The ranges of a slice find their halves by a join, so a slice that is often asked for is spread over tasks.
     """
-    # The low bits of an item's hash choose a register. Its rank is one more than the zeros that follow them.
-    rest = f"shiftrightunsigned(xxhash64(item), {REGISTER_BITS})"
-    hashed = events.selectExpr(
-        *by,
-        "day",
-        f"smallint(xxhash64(item) & {_REGISTERS - 1}) AS register",
-        f"tinyint(bit_count({rest} ^ ({rest} - 1))) AS rank",
+    cells = materialize(aggregate(events, [*by, "day"], sketch=f"hll_sketch_agg(item, {REGISTER_BITS})"))
+    start, end = cells.selectExpr("coalesce(min(day), 0)", "coalesce(max(day), 0)").first()
+    question = [*by, "first_day", "last_day"]
+    clipped = f"greatest(first_day, {start}) - {start} AS first", f"least(last_day, {end}) - {start} AS last"
+    asked = ranges.select(*question).distinct().select("*", _slice(by, by), *map(F.expr, clipped))
+    ends = asked.where("first <= last").selectExpr(
+        "*", "length(bin(first ^ last)) - 1 AS level", "explode(array(first, last)) AS day"
     )
-    cells = aggregate(hashed, [*by, "day", "register"], rank="max(rank)")
-
-    keys = ", ".join(f"{name} string" for name in by)
-    slices = map_whole_groups(cells, "register", partial(_merge_into_slices, by=by), f"{keys}, entries binary")
-    asked = ranges.selectExpr(*by, "bigint(first_day)", "bigint(last_day)").where("first_day <= last_day").distinct()
-    answers = f"{keys}, first_day long, last_day long, estimate long"
-    return asked.groupBy(*by).cogroup(slices.groupBy(*by)).applyInArrow(_answer_ranges, answers)
-
-
-def _merge_into_slices(cells: pa.Table, by: Sequence[str]) -> pa.Table:
-    """The highest rank per day and register of each slice that includes these cells, packed as one row per slice."""
-    cells = cells.sort_by([("day", "ascending"), ("register", "ascending"), ("rank", "descending")])
-    entries = np.rec.fromarrays([cells[name].to_numpy() for name in _ENTRY.names], _ENTRY).view(f"V{_ENTRY.itemsize}")
-    numbers = group_numbers(cells)
-    spots, slices = numbers(("day", "register")), []
-    for named in subsets(by):
-        rows = np.argsort(numbers(named), kind="stable")
-        opens_slice = np.diff(numbers(named)[rows], prepend=-1) != 0
-        is_highest = opens_slice | (np.diff(spots[rows], prepend=-1) != 0)
-        packed = np.split(entries[rows[is_highest]], np.flatnonzero(opens_slice[is_highest])[1:])
-        firsts = cells.take(rows[opens_slice])
-        keys = {name: firsts[name] if name in named else pa.nulls(len(firsts), firsts[name].type) for name in by}
-        slices.append(pa.table({**keys, "entries": [part.tobytes() for part in packed]}))
-    return pa.concat_tables(slices).combine_chunks()
-
-
-def _answer_ranges(ranges: pa.Table, parts: pa.Table) -> pa.Table:
-    """Estimate all ranges of one slice, and keep those that are not empty.
-
-    Days are merged into the stretches between the ends of ranges. Sketches are then widened to 2, 4, 8
-    and more stretches, so that any range is the union of two that overlap.
-    """
-    estimates = np.zeros(len(ranges), np.int64)
-    if len(ranges) and len(parts):
-        entries = np.frombuffer(b"".join(parts["entries"].to_pylist()), _ENTRY)
-        day, register, rank = (entries[name].copy() for name in _ENTRY.names)
-        limits = np.clip([ranges["first_day"].to_numpy(), ranges["last_day"].to_numpy() + 1], day.min(), day.max() + 1)
-        cuts = np.unique(limits)
-        sketches = np.zeros((len(cuts) + 1, _REGISTERS), np.uint8)
-        np.maximum.at(sketches.reshape(-1), cuts.searchsorted(day, "right") * _REGISTERS + register, rank)
-        starts, ends = cuts.searchsorted(limits, "right")
-        for width in 2 ** np.arange(int((ends - starts).max()).bit_length()):
-            due = np.flatnonzero((ends - starts) // width == 1)
-            for some in np.split(due, range(_RANGES_AT_ONCE, len(due), _RANGES_AT_ONCE)):
-                estimates[some] = _estimates(np.maximum(sketches[starts[some]], sketches[ends[some] - width]))
-            sketches = np.maximum(sketches[:-width], sketches[width:])
-    return ranges.append_column("estimate", pa.array(estimates)).filter(pa.array(estimates > 0))
-
-
-def _estimates(sketches: np.ndarray) -> np.ndarray:
-    """The sizes of the sets, as in Ertl, "New cardinality estimation algorithms for HyperLogLog sketches" (2017).
-
-    That estimator needs no tables of corrections: a short series stands in for the empty registers.
-    """
-    empty = 1 - np.count_nonzero(sketches, axis=1) / _REGISTERS
-    powers = 2.0 ** np.arange(1, 2 * REGISTER_BITS)
-    weights = np.append(0, 0.5 ** np.arange(1, 65))
-    mean = weights.take(sketches).sum(axis=1) / _REGISTERS + empty + empty[:, None] ** powers @ powers / 2
-    return np.rint(_REGISTERS / (2 * np.log(2) * mean))
+    wanted = materialize(_placed(ends).select(*question, *_BLOCK, "reach"))
+
+    in_slices = F.explode(F.array(*(_slice(by, named) for named in subsets(by)))).alias("slice")
+    days = cells.select(in_slices, (F.col("day") - start).alias("day"), "sketch")
+    halves = materialize(_halves(days, wanted, levels=max((end - start).bit_length(), 1)))
+    answered = lookup_join(wanted, halves, [*_BLOCK, "reach"])
+    return aggregate(answered, question, estimate="hll_sketch_estimate(hll_union_agg(sketch))")
+
+
+def _slice(by: Sequence[str], named: Sequence[str]) -> Column:
+    """The hash of a slice with values in the columns `named` and null in the others."""
+    values = [F.col(name) if name in named else F.lit(None).cast("string") for name in by]
+    return F.xxhash64(*(part for value in values for part in (value.isNull(), value))).alias("slice")
+
+
+def _placed(days: DataFrame) -> DataFrame:
+    """Add the `block` of each `day` at its `level`, and the day's `reach` from the boundary with the sibling block."""
+    last = "(shiftleft(1L, level) - 1)"
+    reach = f"if(getbit(day, level) = 1, day & {last}, {last} - (day & {last})) AS reach"
+    return days.selectExpr("*", "shiftright(bigint(day), level) AS block", reach)
+
+
+def _halves(days: DataFrame, wanted: DataFrame, levels: int) -> DataFrame:
+    """The `sketch` of each wanted half that is not empty. The calendar bounds a block's list and its window."""
+    blocks = materialize(aggregate(wanted, _BLOCK, reaches="sort_array(collect_set(reach))"))
+    of_interest = lookup_join(days, materialize(blocks.select("slice").distinct()), ["slice"])
+    daily = aggregate(of_interest, ["slice", "day"], sketch="hll_union_agg(sketch)")
+    on_each_level = daily.selectExpr("*", f"explode(sequence(0, {levels - 1})) AS level")
+    placed = lookup_join(_placed(on_each_level), blocks, _BLOCK)
+    # A day goes into the shortest half that includes it, and the running union hands it on to the longer ones.
+    included = placed.where("reach <= element_at(reaches, -1)")
+    entered = included.selectExpr(*_BLOCK, "filter(reaches, other -> other >= reach)[0] AS reach", "sketch")
+    marks = blocks.selectExpr(*_BLOCK, "explode(reaches) AS reach", "binary(NULL) AS sketch")
+    stretches = aggregate(entered.union(marks), [*_BLOCK, "reach"], sketch=_union())
+    so_far = f"OVER (PARTITION BY {', '.join(_BLOCK)} ORDER BY reach)"
+    return stretches.withColumn("sketch", F.expr(_union(so_far))).where("sketch IS NOT NULL")
+
+
+def _union(clause: str = "") -> str:
+    """The union of sketches, or null if there are none. Spark would give an empty sketch of its default size."""
+    return f"if(count(sketch) {clause} > 0, hll_union_agg(sketch) {clause}, NULL)"

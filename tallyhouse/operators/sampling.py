@@ -22,9 +22,10 @@ def stratified_sample(
     A row's lot is a hash of its `key`, so the sample does not depend on partitioning or retries.
     The lowest lots win. As in Meng, "Scalable Simple Random Sampling and Stratified Sampling" (2013),
     lots too high to win are left out before sorting; the chance that too few remain is below 1e-20.
+    `rows` is read twice, so it should be stored or checkpointed.
     """
     quota = f"least(count(*), greatest(bigint(ceil(count(*) * {share:f})), {minimum}))"
-    groups = aggregate(rows, by, _size="count(*)", _quota=quota)
+    groups = materialize(aggregate(rows, by, _size="count(*)", _quota=quota))
     entered = rows.withColumn("_lot", F.xxhash64(F.lit(seed), F.expr(key)))
     hopeful = lookup_join(entered, groups, by).where(
         "_lot / pow(2, 64) + 0.5 <= (_quota + 10 * sqrt(_quota) + 100) / _size"

@@ -20,6 +20,8 @@ from tallyhouse.plain_sql import statements
 from tallyhouse.session import BROADCAST_BYTES, WINDOW_ROWS
 from tallyhouse.sources.store import Store
 
+PYTHON_STEPS = "Python|Arrow|Pandas"
+
 
 class Stop(Exception):
     """Stands for a job being killed."""
@@ -105,6 +107,22 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def executed_plans(spark: SparkSession):
+    """A list that, after the block, holds the plans of everything that ran in it, writes and checkpoints included."""
+    history, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def finished() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = history.executionsList()
+        return [executions.apply(number) for number in range(executions.size())]
+
+    latest = max((execution.executionId() for execution in finished()[-1:]), default=-1)
+    yield plans
+    plans += [execution.physicalPlanDescription() for execution in finished() if execution.executionId() > latest]
+    assert plans
+
+
 def _plain(value):
     return round(value.timestamp() * 1e6) if isinstance(value, datetime) else value
 

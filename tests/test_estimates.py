@@ -1,6 +1,7 @@
 """Results that SQL cannot state, held against brute force in pandas."""
 
 import math
+import re
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from tallyhouse.catalog import JOBS
 from tallyhouse.operators.grouping import subsets
 from tallyhouse.plain_sql import statements
 from tests.made_up import line, sales_of
-from tests.support import assert_same_rows, cleaned_in_pandas, run_sql
+from tests.support import PYTHON_STEPS, assert_same_rows, cleaned_in_pandas, executed_plans, run_sql
 
 
 def share_within(estimates, truths, relative: float, absolute: int) -> float:
@@ -40,7 +41,9 @@ def test_request_customers_are_close_and_zero_only_without_matches(spark, reques
     data_dir = request.getfixturevalue(folder)
     sql = f"SELECT request_id, count(DISTINCT customer_id) FROM ({statements()['request_matches']}) GROUP BY ALL"
     truth = dict(zip(*run_sql(sql, data_dir).to_pydict().values()))
-    found = JOBS["approx_request_customers"](spark, data_dir).collect()
+    with executed_plans(spark) as plans:
+        found = JOBS["approx_request_customers"](spark, data_dir).collect()
+    assert not re.search(PYTHON_STEPS, "".join(plans))
     assert len(found) == len(run_sql("FROM filter_requests", data_dir))
     assert {row.request_id for row in found if row.customers} == set(truth)
     assert share_within(map(dict(found).get, truth), truth.values(), 0.05, 2) == 1

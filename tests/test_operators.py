@@ -23,7 +23,7 @@ from tallyhouse.operators.running import running
 from tallyhouse.operators.sampling import stratified_sample
 from tallyhouse.session import BROADCAST_BYTES
 from tests.made_up import table
-from tests.support import assert_same_rows, plan_of
+from tests.support import PYTHON_STEPS, assert_same_rows, executed_plans, plan_of
 
 
 def largest_share(rows) -> float:
@@ -92,7 +92,7 @@ def test_components_follow_long_chains_hubs_and_cycles(spark, as_on_a_cluster):
     names = [f"{rng.choice('aZé')}{number}" for number in rng.sample(range(10_000), 700)]
     chain, hub, cycle = names[:400], names[400:690], names[690:]
     edges = [*zip(chain, chain[1:]), *((hub[0], other) for other in hub), *zip(cycle, cycle[1:] + cycle[:1])]
-    found = connected_components(table(spark, edges + edges[:50], "a", "b"), nodes_per_task=40)
+    found = connected_components(table(spark, edges + edges[:50], "a", "b"))
     expected = [(node, min(group)) for group in (chain, hub, cycle) for node in group if node != min(group)]
     assert_same_rows(found.collect(), expected)
 
@@ -119,6 +119,12 @@ def test_a_giant_basket_counts_without_listing_its_pairs(spark):
     assert frequent_pairs(giant.union(others), 3).collect() == [(5, 6, 3, 3, 3, 1.0)]
 
 
+def test_large_baskets_of_rare_items_list_no_pairs(spark):
+    rare = spark.range(600_000).selectExpr("id % 3 AS basket", "id AS item")
+    common = table(spark, [(basket, item) for basket in range(3) for item in (-1, -2)] + [(3, -1)], "basket", "item")
+    assert frequent_pairs(rare.union(common), 3).collect() == [(-2, -1, 3, 3, 4, 1.0)]
+
+
 def clipped(values: list[int]) -> tuple:
     kept, rounds = values, 0
     while True:
@@ -130,8 +136,7 @@ def clipped(values: list[int]) -> tuple:
         kept, rounds = inside, rounds + 1
 
 
-@pytest.mark.parametrize("bin_bits", [13, 3])
-def test_clipping_is_exact_however_coarse_the_bins(spark, bin_bits):
+def test_clipping_is_exact_at_any_size_and_needs_no_python(spark):
     rng = random.Random(4)
     groups = {
         "single": [5],
@@ -140,10 +145,19 @@ def test_clipping_is_exact_however_coarse_the_bins(spark, bin_bits):
         "just beyond": [100] * 10 + [200],
         "vast": [10**16] * 30 + [10**16 - 1],
         "layered": [round(rng.gauss(10**6, 10**4)) for _ in range(500)] + [10**5, 10**7, 10**9, 10**11],
+        "vast and exactly three deviations": [1] * 90 + [10**16] * 10,
+        "vast and just within": [2] + [1] * 8 + [10**16],
     }
+    for number in range(300):
+        offset, step = rng.choice([0, 10**11, 9 * 10**15]), rng.choice([1, 7, 10**12])
+        groups[str(number)] = [
+            offset + step * int(rng.paretovariate(1.5) % 1000) for _ in range(rng.choice([10, 19, 40]))
+        ]
     rows = table(spark, [(key, value) for key, values in groups.items() for value in values], "key", "value")
     expected = [(key, *clipped(values)) for key, values in groups.items()]
-    assert_same_rows(sigma_clip(rows, bin_bits=bin_bits).collect(), expected)
+    with executed_plans(spark) as plans:
+        assert_same_rows(sigma_clip(rows).collect(), expected)
+    assert not re.search(PYTHON_STEPS, "".join(plans))
 
 
 def test_a_sample_has_its_exact_size_and_depends_on_the_seed_alone(spark, as_on_a_cluster):
