@@ -11,7 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import money
+from tallyhouse.functions import money, wide
 from tallyhouse.functions.dates import lenient_date, strict_date, year_month
 from tallyhouse.functions.numbers import number_text, parse_int
 from tallyhouse.functions.text import empty_to_null
@@ -33,7 +33,8 @@ _SHORT_CELL = 15
 def price_ledger(cells: DataFrame) -> DataFrame:
     """Type the cells of the entries that have an order id and a real date, and add revenue and profit.
 
-    Both are exact before they are rounded, and null if any operand is.
+    Both are exact before they are rounded, and null if any operand is. Cells are read to 18 places. Only for
+    amounts from 1e20 on, or a discount from 1e9 on, is the result that of doubles.
     """
     numerals = {name: number_text(F.trim(name)) for name in _AMOUNTS}
     typed = conform(cells, LEDGER_CELLS).withColumns(
@@ -46,7 +47,12 @@ def price_ledger(cells: DataFrame) -> DataFrame:
         }
     )
     dated = typed.where("order_id IS NOT NULL AND order_date IS NOT NULL")
-    return dated.selectExpr("*", f"{_revenue()} AS revenue").selectExpr(*LEDGER.names[:-1], f"{_profit()} AS profit")
+    return (
+        dated.selectExpr("*", f"{_usual_revenue()} AS usual_revenue")
+        .selectExpr("*", f"{_fine_revenue()} AS fine_revenue")
+        .selectExpr("*", f"{_revenue()} AS revenue")
+        .selectExpr(*LEDGER.names[:-1], f"{_profit()} AS profit")
+    )
 
 
 def publish_ledger(cells: DataFrame, output: str) -> int:
@@ -105,29 +111,33 @@ def infer_types(cells: DataFrame) -> DataFrame:
     )
 
 
+def _usual_revenue() -> str:
+    """Revenue by the quick arithmetic of `money`, if the cells allow it; else null."""
+    amount = money.line_amount("abs(bigint(quantity))", _if_usual("unit_price"), f"1 - {_if_usual('discount')}")
+    return f"if(abs(unit_price * quantity) < 1e13, signum(quantity) * {amount}, NULL)"
+
+
+def _fine_revenue() -> str:
+    """Any other revenue, rounded to the cent, in the units of `wide`."""
+    charged = "(try_cast(1 - try_cast(discount_cell AS decimal(36, 18)) AS decimal(27, 18)) * quantity)"
+    return f"if(usual_revenue IS NULL, {wide.to_cents(wide.product(wide.parse('unit_price_cell'), charged))}, NULL)"
+
+
 def _revenue() -> str:
-    """In whole numbers for usual cells, else in decimals of 18 places, else, if too large for those, in doubles."""
-    usual = money.line_amount("abs(bigint(quantity))", _if_usual("unit_price"), f"1 - {_if_usual('discount')}")
-    gross = f"try_cast({_decimal('unit_price')} * quantity AS decimal(32, 18))"
-    share = f"try_cast(1 - {_decimal('discount')} AS decimal(21, 18))"
-    rough = "unit_price * quantity * (1 - discount)"
-    return f"coalesce(signum(quantity) * {usual}, double(round({gross} * {share}, 2)), round({rough}, 2)) + 0D"
+    vast = "round(unit_price * quantity * (1 - discount), 2)"
+    return f"coalesce(usual_revenue, {wide.amount('fine_revenue')}, {vast}) + 0D"
 
 
 def _profit() -> str:
-    """Revenue less the cost of all units, by the same three ways as `_revenue`."""
-    earned, spent = f"100 * {money.cents('revenue')}", f"rint(1e4 * {_if_usual('unit_cost')}) * quantity"
+    earned, spent = f"100 * {money.cents('usual_revenue')}", f"rint(1e4 * {_if_usual('unit_cost')}) * quantity"
     rounded = f"signum({earned} - {spent}) * (bigint(abs({earned} - {spent}) + 50) DIV 100) / 100D"
     usual = f"if(abs({earned}) + abs({spent}) < 1e15, {rounded}, NULL)"
-    exact = f"try_cast(revenue AS decimal(21, 2)) - try_cast({_decimal('unit_cost')} * quantity AS decimal(37, 18))"
-    return f"coalesce({usual}, double(round({exact}, 2)), round(revenue - unit_cost * quantity, 2)) + 0D"
+    revenue = f"coalesce(fine_revenue, {wide.units(wide.parse('usual_revenue'))})"
+    fine = f"try_subtract({revenue}, try_multiply({wide.units(wide.parse('unit_cost_cell'))}, quantity))"
+    return f"coalesce({usual}, {wide.amount(wide.to_cents(fine))}, round(revenue - unit_cost * quantity, 2)) + 0D"
 
 
 def _if_usual(name: str) -> str:
     """An amount if it has at most four places and the size of a price, else null."""
     is_exact = f"length({name}_cell) <= {_SHORT_CELL} AND rint({name} * 1e4) / 1e4 = {name}"
     return f"if({is_exact} AND {name} >= 0 AND {name} < 1e11, {name}, NULL)"
-
-
-def _decimal(name: str) -> str:
-    return f"try_cast({name}_cell AS decimal(27, 18))"

@@ -72,11 +72,12 @@ def test_totals_keep_their_cents_while_huge_amounts_come_and_go(spark):
     assert evaluate(spark, money.decimal_total("a"), cases[:-100]) == [sum(usual) + 10**16]
 
 
-def test_ledger_amounts_are_exact_with_any_number_of_places(spark):
+def test_ledger_amounts_are_exact_with_any_size_and_number_of_places(spark):
     rng = random.Random(6)
     entries, expected = [], []
     for number in range(5000):
-        price, cost = (amounts(rng, rng.choice([2, 3, 4, 7]), 10) * rng.choice([1, 1, 1, -1]) for _ in range(2))
+        places = rng.choice([2, 3, 4, 7, 18])
+        price, cost = (amounts(rng, places, places + 16) * rng.choice([1, 1, 1, -1]) for _ in range(2))
         discount = rng.choice([*map(Decimal, ["0", "0.5", "1.5", "-0.1", "0.15000000000000002"]), amounts(rng, 4, 4)])
         quantity = rng.randint(-50, 500)
         cells = {"quantity": quantity, "unit_price": price, "unit_cost": cost, "discount": discount}
