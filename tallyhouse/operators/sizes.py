@@ -24,6 +24,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return size <= broadcast_bytes(table.sparkSession)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """What Catalyst expects a table to weigh, without running a job. For files this is their size."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def frequent_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The `hash`, estimated `count` and `share` of the `MOST_FREQUENT_KEYS`, from a sketch of bounded size."""
     leaders = f"approx_top_k(xxhash64({', '.join(key)}), {MOST_FREQUENT_KEYS}) AS leaders"

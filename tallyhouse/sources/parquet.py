@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
@@ -31,6 +33,11 @@ def read(spark: SparkSession, path: str, schema: StructType | None = None) -> Da
     return reader.parquet(files.literal(path))
 
 
+def read_files(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+    """Read exactly these files, which may be none."""
+    return spark.read.schema(schema).parquet(*map(files.literal, paths))
+
+
 def writer(frame: DataFrame) -> DataFrameWriter:
     """`frame.write`, set up for sales data."""
     varied = [name for name in frame.columns if name in _VARIED_COLUMNS]

@@ -3,6 +3,9 @@
 Every change is written to a new folder, so its cost follows the change and not the table. A small
 numbered commit file then lists the folders of each table. Readers go by the latest commit: they
 never see half a change, and a run that stops early has changed nothing. One job writes at a time.
+
+A large folder of a table with a key is written in ranges of that key. Looking up the keys of a change then opens
+only the files whose ranges hold them.
 """
 
 from __future__ import annotations
@@ -16,8 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.joins import broadcast_if_small, key_set
-from tallyhouse.sources import files, parquet
+from tallyhouse.operators.grouping import union_by_name
+from tallyhouse.operators.joins import key_set
+from tallyhouse.operators.sizes import estimated_bytes, fits_broadcast
+from tallyhouse.session import broadcast_bytes
+from tallyhouse.sources import files, key_ranges, parquet
 from tallyhouse.sources.scratch import scratch_path
 
 MAX_FOLDERS = 6
@@ -42,26 +48,34 @@ class Store:
     def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
         """A table's rows, or only those whose key, or part of it, is found in `matching`.
 
-        Matching happens in the scan of each folder, before the folders are combined.
+        Matching picks the files of each folder and happens in their scan, before the folders are combined.
         """
         rows = self._combine(name, self._table(name)["folders"], matching)
         return self._visible(name, rows.where(f"NOT {DELETED}"))
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make `rows` the whole table. Like all changes, this returns the rows as written."""
+    def replace(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), range_by: str | None = None
+    ) -> DataFrame:
+        """Make `rows` the whole table. Like all changes, this returns the rows as written.
+
+        The table is filed in folders by the columns `partition_by`, or else in ranges of the text column `range_by`.
+        """
         self._tables.pop(name, None)
-        return self._add(name, rows, partition_by=partition_by)
+        return self._add(name, rows, partition_by, range_by)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows."""
-        return self._add(name, rows)
+    def append(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), range_by: str | None = None
+    ) -> DataFrame:
+        """Add rows. A new table is filed as by `replace`."""
+        return self._add(name, rows, partition_by, range_by)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Put each row in place of all stored rows with its key. Keys are unique within `rows` and never null.
 
-        A row that is true in the optional column `DELETED` only takes the stored rows away.
+        A row that is true in the optional column `DELETED` only takes the stored rows away. A new table is filed in
+        ranges of the key's first column, if that is text.
         """
-        return self._add(name, rows, key=list(key))
+        return self._add(name, rows, range_by=key[0] if (key[0], "string") in rows.dtypes else None, key=list(key))
 
     def replace_where(self, name: str, rows: DataFrame, condition: str) -> DataFrame:
         """Put `rows` in place of the stored rows that meet a SQL condition, even if there are none."""
@@ -105,11 +119,13 @@ class Store:
         files.create_text(self.spark, f"{self.path}/_commits/{state['version']:010d}.json", json.dumps(state))
         self.version, self.bookmark = state["version"], state["bookmark"]
 
-    def _add(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **replaces) -> DataFrame:
+    def _add(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), range_by: str | None = None, **replaces
+    ) -> DataFrame:
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
-        blank = {"schema": rows.schema.jsonValue(), "partition_by": list(partition_by), "folders": []}
-        folders = self._tables.setdefault(name, blank)["folders"]
+        filing = {"schema": rows.schema.jsonValue(), "partition_by": list(partition_by), "range_by": range_by}
+        folders = self._tables.setdefault(name, filing | {"folders": []})["folders"]
         added = {**self._write(name, rows), "replaces": replaces}
         folders.append(added)
         # A replaced range costs readers only a filter, which is no reason to rewrite the rest of the table.
@@ -126,34 +142,50 @@ class Store:
         return StructType.fromJson(self._table(name)["schema"]).toNullable()
 
     def _write(self, name: str, rows: DataFrame) -> dict:
-        schema, partition_by = self._schema(name), self._tables[name]["partition_by"]
+        schema, table = self._schema(name), self._tables[name]
         if set(rows.columns) != set(schema.names):
             raise ValueError(f"The table {name} has the columns {schema.names}, not {rows.columns}")
         path = f"{name}/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
-        parquet.writer(rows.to(schema)).parquet(f"{self.path}/{path}", partitionBy=partition_by)
-        return {"path": path, "bytes": files.size(self.spark, f"{self.path}/{path}")}
+        rows, folder = rows.to(schema), f"{self.path}/{path}"
+        in_ranges = bool(table.get("range_by")) and estimated_bytes(rows) > broadcast_bytes(self.spark)
+        if in_ranges:
+            key_ranges.write_by_range(rows, folder, table["range_by"])
+        elif partition_by := table["partition_by"]:
+            parquet.writer(rows.hint("rebalance", *partition_by)).parquet(folder, partitionBy=partition_by)
+        else:
+            parquet.writer(rows).parquet(folder)
+        return {"path": path, "bytes": files.size(self.spark, folder), "in_ranges": in_ranges}
 
     def _open(self, name: str, folder: dict) -> DataFrame:
         return parquet.read(self.spark, f"{self.path}/{folder['path']}", self._schema(name))
 
+    def _split(self, name: str, folder: dict, keys: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The rows of a folder's files that can hold any of `keys`, and the paths of its other files."""
+        column = self._tables[name].get("range_by")
+        if not folder.get("in_ranges") or column not in keys.columns:
+            return self._open(name, folder), []
+        hit, others = key_ranges.split_files(self.spark, f"{self.path}/{folder['path']}", keys.select(column))
+        return parquet.read_files(self.spark, hit, self._schema(name)), others
+
     def _visible(self, name: str, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*self.columns(name))
 
     def _combine(self, name: str, folders: list[dict], matching: DataFrame | None = None) -> DataFrame:
+        if matching is None:
+            return self._combine_whole(name, folders)
+        keys = key_set(matching)
+        parts = [self._split(name, folder, matching)[0].join(keys, keys.columns, "left_semi") for folder in folders]
+        return _overlay(folders, parts, _replaced_keys(folders, parts))
+
+    def _combine_whole(self, name: str, folders: list[dict]) -> DataFrame:
+        """Replaced keys are broadcast if they fit. Otherwise only the files that they fall into are shuffled."""
         parts = [self._open(name, folder) for folder in folders]
-        if matching is not None:
-            keys = key_set(matching)
-            parts = [part.join(keys, keys.columns, "left_semi") for part in parts]
-        rows = parts[0]
-        for folder, part in zip(folders[1:], parts[1:]):
-            if key := folder["replaces"].get("key"):
-                # Measuring the keys pays off only where it can spare the whole table a shuffle.
-                replaced = broadcast_if_small(part.select(*key)) if matching is None else part.select(*key)
-                rows = rows.join(replaced, key, "left_anti")
-            if condition := folder["replaces"].get("condition"):
-                rows = rows.where(f"({condition}) IS NOT TRUE")
-            rows = part.unionByName(rows)
-        return rows
+        replaced, untouched = _replaced_keys(folders, parts), []
+        small = {number: F.broadcast(keys) for number, keys in replaced.items() if fits_broadcast(keys)}
+        if len(small) < len(replaced) == len(folders) - 1:
+            parts[0], untouched = self._split(name, folders[0], union_by_name(replaced.values()))
+        rows = _overlay(folders, parts, replaced | small)
+        return rows.unionByName(parquet.read_files(self.spark, untouched, self._schema(name))) if untouched else rows
 
 
 def open_store(spark: SparkSession, path: str | None) -> Store:
@@ -161,6 +193,24 @@ def open_store(spark: SparkSession, path: str | None) -> Store:
     return Store(spark, path or scratch_path(spark, "store"))
 
 
+def _replaced_keys(folders: list[dict], parts: list[DataFrame]) -> dict[int, DataFrame]:
+    """The keys of each folder that is an upsert into those before it, by the folder's position."""
+    keys = {number: folder["replaces"].get("key") for number, folder in enumerate(folders) if number}
+    return {number: parts[number].select(*key) for number, key in keys.items() if key}
+
+
+def _overlay(folders: list[dict], parts: list[DataFrame], replaced: dict[int, DataFrame]) -> DataFrame:
+    """The rows of all folders, without those that a later one replaces."""
+    rows = parts[0]
+    for number in range(1, len(folders)):
+        if number in replaced:
+            rows = rows.join(replaced[number], replaced[number].columns, "left_anti")
+        if condition := folders[number]["replaces"].get("condition"):
+            rows = rows.where(f"({condition}) IS NOT TRUE")
+        rows = parts[number].unionByName(rows)
+    return rows
+
+
 def _compaction_start(folders: list[dict]) -> int:
     """The first folder that the later ones together outweigh, so that large folders are seldom rewritten.
 

@@ -2,10 +2,12 @@
 
 import random
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from tallyhouse.schemas import FLAG, TEXT, WHOLE, layout
+from tallyhouse.sources import parquet
 from tallyhouse.sources.store import DELETED, Store
 from tests.made_up import frame
 from tests.support import Stop
@@ -96,6 +98,40 @@ def test_matching_reads_only_the_current_rows_of_some_keys(spark, tmp_path):
     assert store.read("table", matching=rows(spark, a=0, b=0).select("key")).collect() == [("a", 10)]
 
 
+@pytest.fixture
+def many_files(spark, tmp_path, as_on_a_cluster, monkeypatch):
+    """A table of forty files, written in no particular order. The key k0500 alone fills ten of them."""
+    monkeypatch.setattr("tallyhouse.sources.key_ranges.ROWS_PER_FILE", 100)
+    stored = spark.range(4000).selectExpr(
+        "format_string('k%04d', if(id < 3000, id * 7 % 3000, 500)) AS key", "0 AS value"
+    )
+    store = Store(spark, str(tmp_path))
+    assert len(store.replace("table", stored, range_by="key").inputFiles()) >= 40
+    return store
+
+
+def test_a_few_keys_open_only_the_files_that_hold_them(spark, many_files):
+    recent = many_files.read("table", matching=rows(spark, k2990=0, k2999=0, k3000=0, a=0).select("key"))
+    assert sorted(recent.collect()) == [("k2990", 0), ("k2999", 0)] and len(recent.inputFiles()) <= 2
+    hot = many_files.read("table", matching=rows(spark, k0500=0).select("key"))
+    assert hot.count() == 1001 and len(hot.inputFiles()) <= 13
+    assert many_files.read("table", matching=rows(spark, z=0).select("key")).collect() == []
+
+
+def test_a_change_too_large_to_broadcast_shuffles_only_the_files_that_it_touches(spark, many_files):
+    many_files.upsert("table", rows(spark, k0001=None, k2999=5, k3000=6), ["key"])
+    with mock.patch("tallyhouse.sources.parquet.read_files", wraps=parquet.read_files) as read_files:
+        table = many_files.read("table")
+    joined, passed_by = (len(call.args[1]) for call in read_files.call_args_list)
+    assert joined == 2 and passed_by >= 38
+    assert table.count() == 4000 and sorted(table.where("value > 0").collect()) == [("k2999", 5), ("k3000", 6)]
+
+
+def test_a_partitioned_table_gets_one_file_for_each_small_folder(spark, tmp_path):
+    months = spark.range(0, 1000, 1, 8).selectExpr("string(id % 5) AS month", "id")
+    assert len(Store(spark, str(tmp_path)).replace("table", months, partition_by=["month"]).inputFiles()) == 5
+
+
 def test_a_second_writer_and_other_columns_are_refused(spark, tmp_path):
     first, second = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
     with first.transaction():
