@@ -15,22 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.catalog import JOBS
 from tallyhouse.curation import ledger, sales
 from tallyhouse.curation.rules import Rules
-from tallyhouse.maintenance import landing
+from tallyhouse.maintenance import landing, merging
 from tallyhouse.plans import pages
 from tallyhouse.plans.filters import SalesFilter
-from tallyhouse.schemas import DIMENSIONS
+from tallyhouse.plans.serving import PAGES, VIEWS, ServedSales
+from tallyhouse.schemas import DIMENSIONS, FEED, conform
 from tallyhouse.session import session_builder
-from tallyhouse.sources.published import json_text
+from tallyhouse.sources import parquet
+from tallyhouse.sources.published import json_pieces, refuse_overlap
 from tallyhouse.sources.store import Store
+from tallyhouse.sources.tables import raw_transactions
 from tallyhouse.streaming import feed, steps
 
-PAGES = {
-    "dashboard": pages.dashboard,
-    "overview": pages.overview_page,
-    "products": pages.products_page,
-    "customers": pages.customers_page,
-    "regions": pages.regions_page,
-}
 STREAMS = {
     "curate": steps.curate_messages,
     "current": steps.track_current_sales,
@@ -40,6 +36,7 @@ STREAMS = {
     "health": steps.watch_health,
     "returns": steps.match_returns,
 }
+_TABLE_ROWS = 100
 # Options that are handed to a job's parameter of the same name.
 _JOB_OPTIONS = {
     "output": (str, "where the job keeps its table or model"),
@@ -47,7 +44,8 @@ _JOB_OPTIONS = {
     "sort_by": (str, "revenue, profit or units_sold"),
     "cutoff": (str, "first day that a model does not learn from"),
     "as_of": (str, "day at whose start past figures are taken"),
-    "seed": (int, "seed of a sample or clustering"),
+    "seed": (int, "seed of a sample, clustering or trial export"),
+    "lines": (int, "length of a trial export"),
     "first_month": (str, "first month of a backfill, yyyy-MM"),
     "last_month": (str, "last month of a backfill, yyyy-MM"),
     "ledger_region": (str, "region of the ledger report, spelt exactly"),
@@ -80,23 +78,46 @@ def _run(arguments: argparse.Namespace) -> None:
     for name, kind in {"filters": SalesFilter, "rules": Rules}.items():
         if _given(arguments, [field.name for field in fields(kind)]):
             options[name] = _build(kind, arguments)
-    _refuse_unknown(job, options)
+    _refuse_unknown(arguments.job, job, options)
     _deliver(job(_session(), arguments.data, **options), arguments)
 
 
 def _load(arguments: argparse.Namespace) -> None:
-    """Clean CSV exports and publish the sales as Parquet by region and category."""
-    count = sales.publish_exports(_session(), arguments.source, arguments.output, _build(Rules, arguments))
-    print(f"Published {count} sales lines")
+    """Clean CSV exports, and publish the sales as Parquet by region and category or start a store with them."""
+    spark, rules = _session(), _build(Rules, arguments)
+    also = raw_transactions(spark, arguments.data, every_line=False) if arguments.data else None
+    cleaned = sales.clean_exports(spark, arguments.source, rules, also)
+    if arguments.store:
+        print(f"Stored {merging.store_sales(Store(spark, arguments.store), cleaned)} sales lines")
+        return
+    for source in filter(None, (arguments.source, arguments.data)):
+        refuse_overlap(spark, source, arguments.output)
+    print(f"Published {sales.publish_sales(cleaned, arguments.output)} sales lines")
+
+
+def _merge(arguments: argparse.Namespace) -> None:
+    """Merge the new and corrected transactions of feed messages into the sales of a store."""
+    store = Store(_session(), arguments.store)
+    if not merging.has_sales(store):
+        raise FileNotFoundError(f"No sales are stored in {store.path}")
+    messages = conform(parquet.read(store.spark, arguments.source), FEED)
+    counts = merging.merge_feed(store, messages, _build(Rules, arguments))
+    print(f"Inserted {counts.inserted} transactions and updated {counts.updated}")
+
+
+def _view(arguments: argparse.Namespace) -> None:
+    """Serve one view from published sales or a store, without cleaning again."""
+    options = _given(arguments, ["limit", "sort_by"])
+    _refuse_unknown(arguments.view, VIEWS[arguments.view], options)
+    _deliver(_served(arguments).view(arguments.view, _build(SalesFilter, arguments), **options), arguments)
 
 
 def _page(arguments: argparse.Namespace) -> None:
-    """Print a dashboard page as JSON, from published sales."""
-    page, filters, options = PAGES[arguments.page], _build(SalesFilter, arguments), _given(arguments, ["sort_by"])
-    _refuse_unknown(page, options)
-    if page is pages.dashboard:
-        options["all_sales"] = sales.read_published_sales(_session(), arguments.sales)
-    print(pages.page_json(page(filters.read_published(_session(), arguments.sales), **options)))
+    """Print a dashboard page as JSON, from published sales or a store."""
+    options = _given(arguments, ["sort_by"])
+    _refuse_unknown(arguments.page, PAGES[arguments.page], options)
+    page = _served(arguments).page(arguments.page, _build(SalesFilter, arguments), **options)
+    print(pages.dashboard_json(page) if arguments.page == "dashboard" else pages.page_json(page))
 
 
 def _publish_ledger(arguments: argparse.Namespace) -> None:
@@ -145,7 +166,7 @@ def _parser() -> argparse.ArgumentParser:
     for name in ("max_discount", "max_cost_ratio"):
         rules.add_argument(_flag(name), type=Decimal, help="limit of a valid line")
     delivery.add_argument("--save", help="write the whole result to this new Parquet folder")
-    delivery.add_argument("--rows", type=int, default=100, help="rows to show when the result is not saved")
+    delivery.add_argument("--rows", type=int, help=f"rows to show; without it all as JSON, or {_TABLE_ROWS} as a table")
     delivery.add_argument("--json", action="store_true", help="show them as JSON, with amounts to two places")
 
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
@@ -163,8 +184,14 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="JOB")
     for name, (kind, meaning) in _JOB_OPTIONS.items():
         run.add_argument(_flag(name), type=kind, help=meaning)
-    add("load", _load, "source", "output", parents=[rules])
-    page = add("page", _page, "sales", parents=[filters])
+    load = add("load", _load, "source", parents=[rules, _either("output", "store")])
+    load.add_argument("--data", metavar="PATH", help="a data folder whose raw lines are cleaned with the exports")
+    add("merge", _merge, "source", "store", parents=[rules])
+    view = add("view", _view, parents=[_either("sales", "store"), filters, delivery])
+    view.add_argument("view", choices=VIEWS, metavar="VIEW", help=", ".join(VIEWS))
+    for name in ("limit", "sort_by"):
+        view.add_argument(_flag(name), type=_JOB_OPTIONS[name][0], help=_JOB_OPTIONS[name][1])
+    page = add("page", _page, parents=[_either("sales", "store"), filters])
     page.add_argument("page", choices=PAGES)
     page.add_argument("--sort-by", help="measure of the product table")
     publish_ledger = add("publish-ledger", _publish_ledger, "source", "output")
@@ -179,6 +206,20 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _either(*paths: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(add_help=False)
+    choice = parser.add_mutually_exclusive_group(required=True)
+    for path in paths:
+        choice.add_argument(_flag(path), metavar="PATH")
+    return parser
+
+
+def _served(arguments: argparse.Namespace) -> ServedSales:
+    if arguments.store:
+        return ServedSales.stored(Store(_session(), arguments.store))
+    return ServedSales.published(_session(), arguments.sales)
+
+
 def _session() -> SparkSession:
     return SparkSession.getActiveSession() or session_builder().getOrCreate()
 
@@ -196,15 +237,16 @@ def _build(kind: type, arguments: argparse.Namespace):
     return kind(**_given(arguments, [field.name for field in fields(kind)]))
 
 
-def _refuse_unknown(function: Callable, options: dict) -> None:
+def _refuse_unknown(name: str, function: Callable, options: dict) -> None:
     if unknown := sorted(options.keys() - inspect.signature(function).parameters.keys()):
-        raise ValueError(f"{function.__name__} takes no {' or '.join(unknown)}")
+        raise ValueError(f"{name} takes no {' or '.join(unknown)}")
 
 
 def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.save:
         result.write.parquet(arguments.save)
     elif arguments.json:
-        print(json_text(result.limit(arguments.rows)))
+        sys.stdout.writelines(json_pieces(result if arguments.rows is None else result.limit(arguments.rows)))
+        print()
     else:
-        result.show(arguments.rows, truncate=False)
+        result.show(_TABLE_ROWS if arguments.rows is None else arguments.rows, truncate=False)

@@ -25,10 +25,21 @@ from tallyhouse.sources.scratch import materialize
 
 def rejected_lines(raw: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Every raw line that cleaning drops, unchanged, with the first `reason` that applies."""
+    return _blame_losers(with_reason(_with_winners(raw), rules)).where("reason IS NOT NULL")
+
+
+def dry_run(raw: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """Every raw line as cleaning would spell it, with the first `reason` to drop it, if any."""
+    return _blame_losers(assess(_with_winners(raw), rules))
+
+
+def _with_winners(raw: DataFrame) -> DataFrame:
     unique, others = split_by_id(raw)
-    contested = with_reason(mark_least(others, "transaction_id", "wins"), rules)
-    contested = contested.selectExpr(*raw.columns, f"if(wins, reason, '{DUPLICATE}') AS reason")
-    return with_reason(unique, rules).unionByName(contested).where("reason IS NOT NULL")
+    return unique.withColumn("wins", F.lit(True)).unionByName(mark_least(others, "transaction_id", "wins"))
+
+
+def _blame_losers(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("reason", F.expr(f"if(wins, reason, '{DUPLICATE}')")).drop("wins")
 
 
 def rule_counts(raw: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:

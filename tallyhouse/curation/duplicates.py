@@ -2,8 +2,8 @@
 
 The winner is the line that is least by its raw columns from left to right, nulls first, so the choice
 does not depend on the order of the input. Ids compare as delivered: two that differ only in padding
-both win, and are equal once trimmed. Such lines are marked in `id_may_repeat`, which lets every
-view count orders without shuffling ids.
+both win, and are equal once trimmed. `id_may_repeat` marks the lines whose id was delivered with
+padding, on that line or on another. This lets every view count orders without shuffling ids.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.grouping import hash_first
 from tallyhouse.operators.repeats import Repeats, split_repeats
 
+_PADDED = "NOT transaction_id <=> trim(transaction_id)"
+
 
 def deduplicate(raw: DataFrame, *, single_scan: bool = False) -> DataFrame:
     """The winning line of every id, with `id_may_repeat`.
@@ -24,7 +26,7 @@ def deduplicate(raw: DataFrame, *, single_scan: bool = False) -> DataFrame:
     if single_scan:
         return winning_lines(pick_winners(as_candidates(raw)))
     unique, others = split_by_id(raw)
-    return unique.withColumn("id_may_repeat", F.lit(False)).unionByName(deduplicate(others, single_scan=True))
+    return unique.withColumn("id_may_repeat", F.expr(_PADDED)).unionByName(deduplicate(others, single_scan=True))
 
 
 def split_by_id(raw: DataFrame) -> Repeats:
@@ -38,12 +40,11 @@ def as_candidates(raw: DataFrame) -> DataFrame:
     A padded id also sends a row without a line to its trimmed form, which marks that id's winner
     in the same shuffle.
     """
-    padded = "NOT transaction_id <=> trim(transaction_id)"
-    raw_ids = f"explode(if({padded}, array(transaction_id, trim(transaction_id)), array(transaction_id))) AS raw_id"
+    raw_ids = f"explode(if({_PADDED}, array(transaction_id, trim(transaction_id)), array(transaction_id))) AS raw_id"
     return raw.selectExpr("*", raw_ids).selectExpr(
         "raw_id",
         f"if(raw_id <=> transaction_id, struct({', '.join(raw.columns)}), NULL) AS line",
-        f"{padded} AS id_may_repeat",
+        f"{_PADDED} AS id_may_repeat",
     )
 
 

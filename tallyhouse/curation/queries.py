@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.curation import audits, ledger
-from tallyhouse.curation.cleaning import assess
+from tallyhouse.curation import audits, ledger, trial_export
 from tallyhouse.curation.duplicates import deduplicate
 from tallyhouse.curation.sales import (
     cleaned_sales,
@@ -14,9 +13,11 @@ from tallyhouse.curation.sales import (
     publish_sales,
     read_published_sales,
     sales_records,
+    stored_sales,
 )
 from tallyhouse.functions.money import total
 from tallyhouse.operators.grouping import aggregate
+from tallyhouse.plans import views
 from tallyhouse.schemas import RAW_SALES, TEXT
 from tallyhouse.sources.published import write_table
 from tallyhouse.sources.tables import ledger_entries, raw_transactions, replaceable_output
@@ -29,7 +30,7 @@ def curate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confirm that the cleaned table can be served, and count its records. A bad source raises instead."""
-    return cleaned_sales(spark, data_dir).selectExpr("'healthy' AS status", "count(*) AS records_processed")
+    return views.load_status(cleaned_sales(spark, data_dir))
 
 
 def dedup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +41,7 @@ def dedup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of cleaning: every raw line's text and date as they would be stored, and the first rule it breaks."""
     described = [field.name for field in RAW_SALES if field.dataType == TEXT]
-    return assess(raw_transactions(spark, data_dir)).selectExpr(*described, "reason")
+    return audits.dry_run(raw_transactions(spark, data_dir)).selectExpr(*described, "reason")
 
 
 def quarantine_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -100,6 +101,17 @@ def publish_curated_sales(spark: SparkSession, data_dir: str, output: str | None
     )
 
 
+def generate_sales_export(
+    spark: SparkSession, data_dir: str, lines: int | None = None, seed: int = 0, output: str | None = None
+) -> DataFrame:
+    """Write a reproducible, slightly faulty CSV export for trials, by default with as many lines as the sales have."""
+    output = replaceable_output(spark, data_dir, output)
+    sales = stored_sales(spark, data_dir, trial_export.DRAWN_COLUMNS)
+    generated = trial_export.generate_lines(sales, sales.count() if lines is None else lines, seed)
+    trial_export.write_export(generated, output)
+    return generated
+
+
 def ledger_folder_report(
     spark: SparkSession, data_dir: str, ledger_region: str = "South", output: str | None = None
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyhouse.curation.cleaning import curate
 from tallyhouse.curation.rules import STANDARD_RULES, Rules
-from tallyhouse.schemas import CLEANED_SALES, SALES_COLUMNS
+from tallyhouse.schemas import CLEANED_SALES, RAW_SALES, SALES_COLUMNS, conform
 from tallyhouse.sources import files, parquet, published, tables
 from tallyhouse.sources.csv_files import read_sales_csv
 from tallyhouse.sources.scratch import materialize, scratch_path
@@ -46,10 +46,11 @@ class KeptSales:
 
     path: str
     records: int
+    listed: DataFrame
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table as a plain Parquet scan, into which views push their filters and column lists."""
-        return parquet.read(spark, self.path, CLEANED_SALES)
+        return self.listed if spark is self.listed.sparkSession else _read_months(spark, self.path)
 
 
 # For each application and source: the source's fingerprint when it was loaded, and the table made of it.
@@ -57,18 +58,27 @@ _loaded: dict[tuple[str, str], tuple[tuple, KeptSales]] = {}
 
 
 def keep_sales(sales: DataFrame) -> KeptSales:
-    """Store cleaned sales for reuse, and prove the stored table readable by counting it."""
+    """Store cleaned sales for reuse, in folders by month, and prove the stored table readable by counting it."""
     spark = sales.sparkSession
     path = scratch_path(spark, "sales")
-    parquet.writer(sales).parquet(path)
-    kept = KeptSales(path, parquet.read(spark, path, CLEANED_SALES).count())
+    parquet.writer(sales.hint("rebalance", "year_month")).parquet(path, partitionBy="year_month")
+    listed = _read_months(spark, path)
+    kept = KeptSales(path, listed.count(), listed)
     log.info("Cleaned sales are ready: %d records processed", kept.records)
     return kept
 
 
+def clean_exports(
+    spark: SparkSession, source: str, rules: Rules = STANDARD_RULES, also: DataFrame | None = None
+) -> DataFrame:
+    """The cleaned sales of CSV exports and of the raw lines `also`. A repeated id is resolved across all of them."""
+    lines = read_sales_csv(spark, source, every_line=False)
+    return curate(lines if also is None else lines.unionByName(conform(also, RAW_SALES)), rules, single_scan=True)
+
+
 def load_exports(spark: SparkSession, source: str, rules: Rules = STANDARD_RULES) -> KeptSales:
     """The start-up load from CSV: exports in, cleaned table ready to serve. A missing source fails before any work."""
-    return keep_sales(curate(read_sales_csv(spark, source), rules, single_scan=True))
+    return keep_sales(clean_exports(spark, source, rules))
 
 
 def load_sales(spark: SparkSession, data_dir: str) -> KeptSales:
@@ -108,12 +118,6 @@ def publish_sales(sales: DataFrame, output: str) -> int:
     return count
 
 
-def publish_exports(spark: SparkSession, source: str, output: str, rules: Rules = STANDARD_RULES) -> int:
-    """The batch job of the sales: CSV exports in, cleaned Parquet folders out."""
-    published.refuse_overlap(spark, source, output)
-    return publish_sales(curate(read_sales_csv(spark, source), rules, single_scan=True), output)
-
-
 def read_published_sales(spark: SparkSession, path: str, **only: str | list[Column]) -> DataFrame:
     """Published sales, ready for any view. `region=` or `category=` reads just those folders."""
     return published.read_folders(spark, path, CLEANED_SALES, FOLDERS, **only)
@@ -124,9 +128,13 @@ def export_sales(sales: DataFrame, output: str) -> DataFrame:
     return published.write_json(sales.select(*_EXPORTED_COLUMNS), output)
 
 
+def _read_months(spark: SparkSession, path: str) -> DataFrame:
+    return parquet.read(spark, path, CLEANED_SALES).select(*CLEANED_SALES.names)
+
+
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     is_csv = tables.csv_path(spark, data_dir, "raw_transactions") is not None
-    return curate(tables.raw_transactions(spark, data_dir), single_scan=is_csv)
+    return curate(tables.raw_transactions(spark, data_dir, every_line=False), single_scan=is_csv)
 
 
 def _key(spark: SparkSession, data_dir: str) -> tuple[str, str]:

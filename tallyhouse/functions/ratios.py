@@ -15,6 +15,12 @@ def percent(part: str, whole: str) -> str:
     return f"try_divide(100D * {cents(part)}, {cents(whole)})"
 
 
+def mean_ratio(amount: str, count: str) -> str:
+    """The aggregate mean of amounts per count. A mean that ends on half a cent still does when it is shown."""
+    # Each quotient is good to 12 places of a cent, so rounding their mean to 10 takes that error out again.
+    return f"double(round(sum(CAST({cents(amount)} AS decimal(26)) / {count}) / count(*), 10)) / 100D"
+
+
 def rounded_ratio(dividend: str, divisor: str) -> str:
     """The exact quotient by a positive divisor, rounded to two places with halves away from zero."""
     return _rounded(dividend, divisor, factor=1)

@@ -13,6 +13,7 @@ from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import Store
 
 DAILY_TOTALS = "daily_totals"
+DAILY_LINES = "daily_lines"
 
 _GROUP = ["order_date", "region", "category"]
 # What has to be known of a line to take it out of the totals again.
@@ -24,14 +25,14 @@ def build(store: Store, sales: DataFrame) -> None:
     if DAILY_TOTALS in store:
         raise ValueError(f"{store.path} already holds daily totals")
     with store.transaction():
-        seeded = seed_sales(store, sales.select("transaction_id", *_LINE))
+        seeded = seed_sales(store, sales.select("transaction_id", *_LINE), DAILY_LINES)
         add_to_totals(store, DAILY_TOTALS, _changes(seeded), _GROUP, size="transactions")
 
 
 def refresh(store: Store, feed: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Apply the feed to the groups that it touches, and return all totals with this run's `revenue_change`."""
     with store.transaction():
-        changes = materialize(_changes(merge_messages(store, valid_lines(feed, rules), recall=_LINE)))
+        changes = materialize(_changes(merge_messages(store, DAILY_LINES, valid_lines(feed, rules), recall=_LINE)))
         add_to_totals(store, DAILY_TOTALS, changes, _GROUP, size="transactions")
     moves = changes.selectExpr(*_GROUP, "revenue AS revenue_change")
     return store.read(DAILY_TOTALS).join(moves, _GROUP, "left").fillna({"revenue_change": 0})

@@ -37,8 +37,9 @@ def record_versions(store: Store, feed: DataFrame, rules: Rules = STANDARD_RULES
         messages, ["valid_from", "message_id"], {"version": "1"}, ["transaction_id"], {"valid_to": "valid_from"}
     )
     periods = ("int(version) AS version", "message_id", "valid_from", "valid_to", "valid_to IS NULL AS is_current")
+    numbered = versions.selectExpr("transaction_id", *periods, *_VALUES)
     with store.transaction():
-        store.upsert(HISTORY, versions.selectExpr("transaction_id", *periods, *_VALUES), ["message_id"])
+        store.upsert(HISTORY, numbered, ["transaction_id", "message_id"])
 
 
 def as_of(history: DataFrame, instant: datetime) -> DataFrame:

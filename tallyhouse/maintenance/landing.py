@@ -1,8 +1,8 @@
 """Loading the CSV exports that are new in a landing folder.
 
 The store holds three tables that change in one commit: `files`, the record of what was loaded;
-`winners`, the raw line that holds each id so far, valid or not; and `sales`, the cleaned lines.
-Whatever the order in which files arrive, `sales` ends up as if all had been cleaned together.
+`winners`, the raw line that holds each id so far, valid or not; and `landed_sales`, the cleaned lines.
+Whatever the order in which files arrive, those end up as if all had been cleaned together.
 Files are taken to be complete when they appear, and not to change afterwards.
 """
 
@@ -18,10 +18,11 @@ from tallyhouse.curation.cleaning import assess, enrich
 from tallyhouse.curation.duplicates import as_candidates, pick_winners, winning_lines
 from tallyhouse.curation.rules import STANDARD_RULES, Rules
 from tallyhouse.functions.money import total
+from tallyhouse.maintenance.merging import LANDED_SALES, SALES
 from tallyhouse.operators.grouping import aggregate
 from tallyhouse.schemas import CLEANED_SALES
 from tallyhouse.sources import files
-from tallyhouse.sources.csv_files import read_sales_files
+from tallyhouse.sources.csv_files import read_sales_files, require_csv
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import DELETED, Store
 
@@ -29,13 +30,14 @@ log = logging.getLogger(__name__)
 
 FILES = "files"
 WINNERS = "winners"
-SALES = "sales"
 
 
 def load_new_files(store: Store, folder: str, rules: Rules = STANDARD_RULES, files_per_commit: int = 20_000) -> int:
     """Merge the files not yet loaded into the store and return their number. Without any, nothing is written."""
     spark = store.spark
-    files.require(spark, folder)
+    if SALES in store and FILES not in store:
+        raise ValueError(f"{store.path} holds sales that were not loaded file by file")
+    require_csv(spark, folder)
     root = f"{files.qualified(spark, folder).rstrip('/')}/"
     landed = _named(files.listing(spark, folder), root).select("file_name")
     loaded = 0
@@ -60,7 +62,7 @@ def file_report(store: Store) -> DataFrame:
     """
     if FILES not in store:
         return store.spark.createDataFrame([], "file_name string, data_rows long, kept_rows long, revenue double")
-    kept = aggregate(store.read(SALES), ["file_name"], kept_rows="count(*)", revenue=total("revenue"))
+    kept = aggregate(store.read(LANDED_SALES), ["file_name"], kept_rows="count(*)", revenue=total("revenue"))
     return store.read(FILES).join(kept, "file_name", "left").fillna(0)
 
 
@@ -77,10 +79,10 @@ def _record_files(store: Store, lines: DataFrame, names: list[str]) -> None:
 
 def _merge_lines(store: Store, lines: DataFrame, rules: Rules) -> None:
     # A line without an id can never become valid, so it need not be remembered.
-    competing = as_candidates(lines.where("transaction_id IS NOT NULL"))
+    competing = as_candidates(lines.where("trim(transaction_id) <> ''"))
     if WINNERS in store:
         competing = competing.unionByName(store.read(WINNERS, matching=competing.select("raw_id")))
     winners = winning_lines(store.upsert(WINNERS, pick_winners(competing), ["raw_id"]))
     cleaned = enrich(assess(winners.withColumn("raw_id", F.col("transaction_id")), rules))
     cleaned = cleaned.selectExpr("raw_id", *CLEANED_SALES.names, "file_name", f"reason IS NOT NULL AS {DELETED}")
-    store.upsert(SALES, cleaned, ["raw_id"])
+    store.upsert(LANDED_SALES, cleaned, ["transaction_id", "raw_id"])

@@ -1,4 +1,9 @@
-"""Applying the feed's new and corrected transactions to stored sales."""
+"""Applying the feed's new and corrected transactions to stored sales.
+
+A store's sales are either seeded once into the table `sales`, which messages are then merged into. Or they
+arrive file by file in `landed_sales`; `sales` then holds only messages, which override those lines whenever they
+arrive. Jobs that keep totals merge messages into narrow tables of their own and leave both alone.
+"""
 
 from __future__ import annotations
 
@@ -11,14 +16,16 @@ from pyspark.sql import functions as F
 
 from tallyhouse.curation.cleaning import valid_lines
 from tallyhouse.curation.rules import STANDARD_RULES, Rules
-from tallyhouse.operators.joins import broadcast_if_small
+from tallyhouse.operators.joins import broadcast_if_small, key_set
 from tallyhouse.operators.ranking import greatest_per_key
+from tallyhouse.schemas import CLEANED_SALES
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import Store
 
 log = logging.getLogger(__name__)
 
 SALES = "sales"
+LANDED_SALES = "landed_sales"
 # The greater of these makes the newer version of a transaction. Both are null on a line from the export.
 VERSION = ("changed_at", "message_id")
 
@@ -42,15 +49,46 @@ class MergeCounts(NamedTuple):
     updated: int
 
 
-def seed_sales(store: Store, sales: DataFrame) -> Merge:
-    """Make cleaned lines, or some of their columns, the table that messages are merged into."""
-    return _fill(store, sales.selectExpr("*", "timestamp(NULL) AS changed_at", "bigint(NULL) AS message_id"))
+def has_sales(store: Store) -> bool:
+    """Whether a store has been given sales in either way."""
+    return SALES in store or LANDED_SALES in store
+
+
+def current_sales(store: Store) -> DataFrame:
+    """The cleaned lines that hold now, with their `VERSION`. A store without sales is an error."""
+    if LANDED_SALES not in store:
+        return store.read(SALES)
+    landed = _unversioned(store.read(LANDED_SALES).select(*CLEANED_SALES.names))
+    if SALES not in store:
+        return landed
+    merged = store.read(SALES)
+    return landed.join(key_set(merged.select("transaction_id")), "transaction_id", "left_anti").unionByName(merged)
+
+
+def store_sales(store: Store, sales: DataFrame) -> int:
+    """Start a store with cleaned sales, commit, and return their number. A store that has sales is refused."""
+    if has_sales(store):
+        raise ValueError(f"{store.path} already holds sales")
+    with store.transaction():
+        return seed_sales(store, sales).added.count()
+
+
+def seed_sales(store: Store, sales: DataFrame, table: str = SALES) -> Merge:
+    """Make cleaned lines, or some of their columns, a new table that messages can be merged into."""
+    if table in store:
+        raise ValueError(f"{store.path} already holds a table {table}")
+    return _fill(store, table, _unversioned(sales))
 
 
 def merge_feed(store: Store, feed: DataFrame, rules: Rules = STANDARD_RULES) -> MergeCounts:
     """Upsert the feed into the stored sales and commit. Merging the same messages again changes nothing."""
+    messages = valid_lines(feed, rules).withColumn("id_may_repeat", F.lit(False)).select(*CLEANED_SALES.names, *VERSION)
     with store.transaction():
-        lines = merge_messages(store, valid_lines(feed, rules)).signed()
+        merge = merge_messages(store, SALES, messages)
+    lines = merge.signed().select("transaction_id", "sign")
+    if LANDED_SALES in store:
+        overridden = store.read(LANDED_SALES, matching=merge.added.select("transaction_id"))
+        lines = lines.union(overridden.selectExpr("transaction_id", "-1"))
     displaced_ids = "count(DISTINCT if(sign < 0, transaction_id, NULL))"
     changed, updated = lines.selectExpr("count_if(sign > 0)", displaced_ids).first()
     counts = MergeCounts(changed - updated, updated)
@@ -58,22 +96,22 @@ def merge_feed(store: Store, feed: DataFrame, rules: Rules = STANDARD_RULES) ->
     return counts
 
 
-def merge_messages(store: Store, messages: DataFrame, recall: Sequence[str] = ()) -> Merge:
+def merge_messages(store: Store, table: str, messages: DataFrame, recall: Sequence[str] = ()) -> Merge:
     """Let each transaction's newest valid message replace all its stored lines, unless those are newer still.
 
-    The stored table is scanned once, for the ids in the messages, and none of it is rewritten. Of the
-    displaced lines only the id and the columns `recall` are read. A store that was not seeded takes
+    Only the files that can hold the ids in the messages are scanned, and none is rewritten. Of the
+    displaced lines only the id and the columns `recall` are read. A table that was not seeded takes
     the columns of the messages.
     """
-    columns = store.columns(SALES) if SALES in store else messages.columns
+    columns = store.columns(table) if table in store else messages.columns
     payload = [name for name in columns if name not in VERSION]
     versions = messages.withColumn("id_may_repeat", F.lit(False)).selectExpr(*VERSION, *payload)
     newest = greatest_per_key(versions, "transaction_id")
-    if SALES not in store:
-        return _fill(store, newest)
+    if table not in store:
+        return _fill(store, table, newest)
 
     newest = materialize(newest)
-    stored = store.read(SALES, matching=newest.select("transaction_id"))
+    stored = store.read(table, matching=newest.select("transaction_id"))
     stored = materialize(stored.selectExpr("transaction_id", *VERSION, *recall))
     rivals = broadcast_if_small(stored.where("message_id IS NOT NULL").drop(*recall))
     outdated = F.expr(
@@ -81,10 +119,14 @@ def merge_messages(store: Store, messages: DataFrame, recall: Sequence[str] = ()
         AND (new.changed_at, new.message_id) <= (old.changed_at, old.message_id)"""
     )
     news = newest.alias("new").join(rivals.alias("old"), outdated, "left_anti")
-    added = store.upsert(SALES, news, ["transaction_id"])
+    added = store.upsert(table, news, ["transaction_id"])
     return Merge(added, stored.drop(*VERSION).join(added, "transaction_id", "left_semi"))
 
 
-def _fill(store: Store, lines: DataFrame) -> Merge:
-    added = store.replace(SALES, lines)
+def _unversioned(sales: DataFrame) -> DataFrame:
+    return sales.selectExpr("*", "timestamp(NULL) AS changed_at", "bigint(NULL) AS message_id")
+
+
+def _fill(store: Store, table: str, lines: DataFrame) -> Merge:
+    added = store.replace(table, lines, range_by="transaction_id")
     return Merge(added, added.where("false"))

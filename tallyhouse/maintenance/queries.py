@@ -27,11 +27,10 @@ RULES_WITH_GOVERNMENT = replace(STANDARD_RULES, segments=(*STANDARD_RULES.segmen
 def merge_feed_into_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Upsert the feed into the stored sales and return them all; `message_id` is null on untouched lines."""
     store = open_store(spark, output)
-    if merging.SALES not in store:
-        with store.transaction():
-            merging.seed_sales(store, cleaned_sales(spark, data_dir))
+    if not merging.has_sales(store):
+        merging.store_sales(store, cleaned_sales(spark, data_dir))
     merging.merge_feed(store, transaction_feed(spark, data_dir))
-    return sales_records(store.read(merging.SALES), after=("message_id",))
+    return sales_records(merging.current_sales(store), after=("message_id",))
 
 
 def refresh_daily_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

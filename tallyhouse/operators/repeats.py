@@ -7,9 +7,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.sizes import fits_broadcast
+from tallyhouse.operators.sizes import estimated_bytes, fits_broadcast
+from tallyhouse.session import broadcast_bytes
 from tallyhouse.sources.scratch import materialize
 
+# With one key in a hundred repeated, the repeats of a source this many times the broadcast limit exceed that limit.
+_SOURCE_PER_BROADCAST = 100
+
 
 class Repeats(NamedTuple):
     """Rows whose key is known to be `unique`, and all `others`. The rows of a key are never parted."""
@@ -22,8 +26,11 @@ def split_repeats(rows: DataFrame, key: str) -> Repeats:
     """Part the rows of a columnar table by whether their `key`, a SQL expression, may repeat.
 
     Repeats are found by shuffling eight bytes of hash per row. If they are few enough to broadcast,
-    both parts are filtered scans. Otherwise all rows count as `others`.
+    both parts are filtered scans. Otherwise all rows count as `others`, and a source too large to hope for
+    that is not searched at all.
     """
+    if estimated_bytes(rows) > _SOURCE_PER_BROADCAST * broadcast_bytes(rows.sparkSession):
+        return Repeats(rows.where("false"), rows)
     hashed = rows.selectExpr("*", f"xxhash64({key}) AS _hash")
     repeated = materialize(hashed.groupBy("_hash").count().where("count > 1").drop("count"))
     if not fits_broadcast(repeated):

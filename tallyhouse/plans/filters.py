@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import reduce
 from operator import and_
@@ -53,16 +53,20 @@ class SalesFilter:
         sales_channels: Sequence[str] = (),
     ) -> SalesFilter:
         """The filter of a dashboard request, in which only the first entry of each list counts."""
-        lists = (regions, categories, customer_segments, sales_channels)
-        return cls(start_date, end_date, *(chosen[0] if chosen else None for chosen in lists))
+        return cls(start_date, end_date, regions, categories, customer_segments, sales_channels).first_choices()
+
+    def first_choices(self) -> SalesFilter:
+        """This filter as the dashboard applies it: with only the first entry of each list."""
+        lists = {name: getattr(self, name) for name in DIMENSIONS if not isinstance(getattr(self, name), str)}
+        return replace(self, **{name: chosen[0] if chosen else None for name, chosen in lists.items()})
 
     def condition(self) -> Column:
-        """Whether a cleaned line passes."""
+        """Whether a cleaned line passes. Dates are also stated as months, by which stored sales are filed."""
         tests = [_matches(name, self._chosen(name)) for name in DIMENSIONS if self._chosen(name)]
         if self.start_date:
-            tests.append(F.col("order_date") >= _day(self.start_date))
+            tests += [F.col("order_date") >= _day(self.start_date), F.col("year_month") >= _month(self.start_date)]
         if self.end_date:
-            tests.append(F.col("order_date") <= _day(self.end_date))
+            tests += [F.col("order_date") <= _day(self.end_date), F.col("year_month") <= _month(self.end_date)]
         return reduce(and_, tests, F.lit(True))
 
     def apply(self, sales: DataFrame) -> DataFrame:
@@ -87,6 +91,10 @@ def _day(value: date) -> Column:
     return F.lit(value.isoformat()).cast("date")
 
 
+def _month(value: date) -> str:
+    return value.isoformat()[: len("yyyy-MM")]
+
+
 def _are_ascii(values: list[str]) -> bool:
     return all(value.isascii() for value in values)
 

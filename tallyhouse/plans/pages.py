@@ -19,7 +19,7 @@ from tallyhouse.operators.ranking import sort_keys
 from tallyhouse.plans import views
 from tallyhouse.plans.measures import MEASURED_COLUMNS, totals_by_each
 from tallyhouse.plans.views import Breakdown
-from tallyhouse.schemas import DIMENSIONS
+from tallyhouse.schemas import DIMENSION_LISTS, DIMENSIONS
 from tallyhouse.sources.scratch import materialize
 
 # The columns of the cleaned sales that pages read.
@@ -30,7 +30,9 @@ SHOWN_COLUMNS = (
     *("customer_id", "customer_name", "product_id", "product_name"),
 )
 
-_TRANSACTION_LABELS = {"transaction_id": "order_id", "product_name": "product", "customer_name": "customer"}
+DASHBOARD_LISTS = ("revenue_trend", "category_performance", "regional_performance", "top_products", "transactions")
+DASHBOARD_PRODUCTS = 6
+TRANSACTION_LABELS = {"transaction_id": "order_id", "product_name": "product", "customer_name": "customer"}
 
 
 class Section(NamedTuple):
@@ -50,10 +52,11 @@ def dashboard(sales: DataFrame, all_sales: DataFrame) -> DataFrame:
         regional_performance=views.chart("region"),
     )
     bars = ("rank AS _rank", "product_name AS name", *views.CHART_MEASURES)
-    sections["top_products"] = Section(views.top_products(sales, limit=6).selectExpr(*bars), ("_rank",))
+    leaders = views.top_products(sales, limit=DASHBOARD_PRODUCTS)
+    sections["top_products"] = Section(leaders.selectExpr(*bars), ("_rank",))
     sections["transactions"] = Section(
-        views.recent_transactions(sales).withColumnsRenamed(_TRANSACTION_LABELS),
-        tuple(_TRANSACTION_LABELS.get(name, name) for name in views.RECENT_ORDER),
+        views.recent_transactions(sales).withColumnsRenamed(TRANSACTION_LABELS),
+        tuple(TRANSACTION_LABELS.get(name, name) for name in views.RECENT_ORDER),
     )
     sections["filters"] = Section(views.filter_options(all_sales), ("dimension", "value"))
     return _flatten(sections)
@@ -81,12 +84,13 @@ def overview_page(sales: DataFrame) -> DataFrame:
 
 def products_page(sales: DataFrame, sort_by: str = "units_sold") -> DataFrame:
     """Product summary, leaders by revenue and by profit, categories, and a table of 50 products by `sort_by`."""
+    products = materialize(views.product_margins(sales))
     return _flatten(
         {
-            "product_summary": Section(views.product_summary(sales)),
-            "top_revenue": _ranking(views.top_products(sales, "revenue")),
-            "top_profit": _ranking(views.top_products(sales, "profit")),
-            "product_table": _ranking(views.top_products(sales, sort_by, views.LONGEST_RANKING)),
+            "product_summary": _product_summary(products),
+            "top_revenue": _ranking(views.rank_products(products, "revenue")),
+            "top_profit": _ranking(views.rank_products(products, "profit")),
+            "product_table": _ranking(views.rank_products(products, sort_by, views.LONGEST_RANKING)),
             "category_performance": _breakdown(sales, views.performance("category")),
         }
     )
@@ -113,8 +117,52 @@ def regions_page(sales: DataFrame) -> DataFrame:
     )
 
 
+def all_views(sales: DataFrame, all_sales: DataFrame) -> DataFrame:
+    """Every view of the dashboard as a section. The status and the filter options are those of `all_sales`."""
+    performances = {name: views.performance(dimension) for name, dimension in views.PERFORMANCE_VIEWS.items()}
+    sections = _breakdowns(
+        sales,
+        overview_kpis=views.overview,
+        monthly_sales=views.monthly_sales,
+        monthly_profit=views.monthly_profit,
+        order_status_distribution=views.order_statuses,
+        **performances,
+    )
+    products = materialize(views.product_margins(sales))
+    rankings = union_by_name(views.rank_products(products, measure) for measure in views.PRODUCT_MEASURES)
+    sections |= {
+        "load_status": Section(views.load_status(all_sales)),
+        "filter_options": Section(views.filter_options(all_sales), ("dimension", "value")),
+        "top_products": Section(rankings, ("sort_by", "rank")),
+        "product_summary": _product_summary(products),
+        "top_customers": _ranking(views.top_customers(sales)),
+        "customer_summary": Section(views.customer_summary(sales)),
+        "discount_bands": Section(views.discount_bands(sales), ("-discount_amount", "discount_band")),
+        "margin_analysis": Section(views.category_margins(sales), ("-average_profit_margin", "category")),
+        "recent_transactions": Section(views.recent_transactions(sales), views.RECENT_ORDER),
+    }
+    return _flatten(sections)
+
+
 def page_json(page: DataFrame) -> str:
     """A page as one JSON document: an object that holds a list of records for each section."""
+    return json.dumps(_records(page), ensure_ascii=False, allow_nan=False)
+
+
+def dashboard_json(page: DataFrame) -> str:
+    """The dashboard as its clients read it: `kpis` and `filters` are objects, and the five lists are always there."""
+    records = _records(page)
+
+    def options(dimension: str) -> list[str]:
+        return [option["value"] for option in records["filters"] if option["dimension"] == dimension]
+
+    filters = {name: options(name)[0] for name in ("min_date", "max_date")}
+    filters |= {plural: options(dimension) for dimension, plural in DIMENSION_LISTS.items()}
+    lists = {name: records.get(name, []) for name in DASHBOARD_LISTS}
+    return json.dumps({"kpis": records["kpis"][0], **lists, "filters": filters}, ensure_ascii=False, allow_nan=False)
+
+
+def _records(page: DataFrame) -> dict[str, list[dict]]:
     document: dict[str, list[dict]] = {}
     for cell in sorted(page.collect(), key=lambda cell: (cell.section, cell.position, cell.field)):
         records = document.setdefault(cell.section, [])
@@ -122,7 +170,11 @@ def page_json(page: DataFrame) -> str:
             records.append({})
         number = cell.number_value
         records[-1][cell.field] = cell.text_value if number is None else int(number) if number.is_integer() else number
-    return json.dumps(document, ensure_ascii=False, allow_nan=False)
+    return document
+
+
+def _product_summary(products: DataFrame) -> Section:
+    return Section(views.product_summary(products.withColumnRenamed("units_sold", "quantity")))
 
 
 def _ranking(records: DataFrame) -> Section:

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.curation.sales import cleaned_once, cleaned_sales, sales_records, stored_sales
-from tallyhouse.operators.grouping import union_by_name
-from tallyhouse.plans import pages, request_log, saved_views, views
+from tallyhouse.plans import pages, request_log, saved_dashboards, saved_views, views
 from tallyhouse.plans.filters import NO_FILTER, SalesFilter
-from tallyhouse.sources import files
+from tallyhouse.sources import files, published
 from tallyhouse.sources.scratch import materialize, scratch_path
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.tables import read_table, replaceable_output
 
 # What the selection and the pages show when they are given no filter of their own.
 SELECTION_PRESET = SalesFilter("2024-01-01", "2025-06-30", " south ", "ELECTRONICS", "consumer", "Online")
@@ -84,10 +83,7 @@ def top_products(
     limit: int = views.DEFAULT_RANKING_LENGTH,
 ) -> DataFrame:
     """The best products by one measure or, without `sort_by`, by each of the three."""
-    sales = _sales(spark, data_dir, filters)
-    measures = views.PRODUCT_MEASURES if sort_by is None else [sort_by]
-    rankings = [views.top_products(sales, measure, limit) for measure in measures]
-    return union_by_name(rankings).orderBy("sort_by", "rank")
+    return views.product_rankings(_sales(spark, data_dir, filters), sort_by, limit)
 
 
 def product_summary(spark: SparkSession, data_dir: str, filters: SalesFilter = NO_FILTER) -> DataFrame:
@@ -123,7 +119,7 @@ def margin_analysis(spark: SparkSession, data_dir: str, filters: SalesFilter = N
 
 
 def recent_transactions(
-    spark: SparkSession, data_dir: str, filters: SalesFilter = NO_FILTER, limit: int = 12
+    spark: SparkSession, data_dir: str, filters: SalesFilter = NO_FILTER, limit: int = views.RECENT_LINES
 ) -> DataFrame:
     """The latest sales lines, the largest first within a day."""
     return views.recent_transactions(_sales(spark, data_dir, filters), limit)
@@ -152,11 +148,14 @@ def revenue_trend(spark: SparkSession, data_dir: str, filters: SalesFilter = NO_
 def dashboard_document(
     spark: SparkSession, data_dir: str, filters: SalesFilter = DASHBOARD_PRESET, output: str | None = None
 ) -> DataFrame:
-    """Build the whole dashboard, deliver it as the new JSON file `output`, and return it as a page."""
+    """Build the whole dashboard, deliver it as the new JSON file `output`, and return it as a page.
+
+    Of each list of values in `filters` only the first counts.
+    """
     sales = cleaned_sales(spark, data_dir)
-    chosen = cleaned_once(filters.apply(sales).selectExpr(*pages.SHOWN_COLUMNS), data_dir)
+    chosen = cleaned_once(filters.first_choices().apply(sales).selectExpr(*pages.SHOWN_COLUMNS), data_dir)
     page = materialize(pages.dashboard(chosen, sales))
-    files.create_text(spark, output or f"{scratch_path(spark, 'dashboard')}.json", pages.page_json(page))
+    files.create_text(spark, output or f"{scratch_path(spark, 'dashboard')}.json", pages.dashboard_json(page))
     return page
 
 
@@ -201,6 +200,14 @@ def saved_view_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved_views.view_top_products(stored_sales(spark, data_dir, saved_views.RANKING_INPUT), saved)
 
 
+def export_saved_dashboards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Export the whole dashboard of every saved view as a JSON document, and list all values as read back."""
+    output = replaceable_output(spark, data_dir, output)
+    sales, saved = _page_sales(spark, data_dir, NO_FILTER), read_table(spark, data_dir, "saved_views")
+    documents = published.write_documents(saved_dashboards.dashboards(sales, saved), output, "view_id")
+    return saved_dashboards.leaves(documents, "view_id")
+
+
 def request_log_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact figures for every logged filter request."""
     requests = read_table(spark, data_dir, "filter_requests")

@@ -18,17 +18,15 @@ from tallyhouse.operators.ranking import top
 from tallyhouse.plans import views
 from tallyhouse.plans.filters import ANY_VALUE
 from tallyhouse.plans.measures import combine_subtotals, subtotals
-from tallyhouse.schemas import DIMENSIONS
+from tallyhouse.schemas import DIMENSION_LISTS, DIMENSIONS
 from tallyhouse.sources.scratch import materialize
 
 RANKING_INPUT = ("order_date", *DIMENSIONS, "product_id", "product_name", "revenue", "profit", "quantity")
 
-_LISTS = dict(zip(DIMENSIONS, ("regions", "categories", "customer_segments", "sales_channels")))
-
 
 def first_choices(saved: DataFrame) -> DataFrame:
     """Saved views as the dashboard applies them: only the first entry of each list counts."""
-    return saved.withColumns({name: F.slice(name, 1, 1) for name in _LISTS.values()})
+    return saved.withColumns({name: F.slice(name, 1, 1) for name in DIMENSION_LISTS.values()})
 
 
 def view_totals(sales: DataFrame, saved: DataFrame) -> DataFrame:
@@ -37,7 +35,7 @@ def view_totals(sales: DataFrame, saved: DataFrame) -> DataFrame:
     Null and empty entries are ignored, and a list without others passes every line. A view that
     matches nothing keeps its row.
     """
-    matched = _with_views(materialize(subtotals(sales, *DIMENSIONS, "order_date")), saved)
+    matched = with_views(materialize(subtotals(sales, *DIMENSIONS, "order_date")), saved)
     return combine_subtotals(matched.unionByName(saved.select("view_id"), allowMissingColumns=True), "view_id")
 
 
@@ -47,7 +45,7 @@ def view_top_products(sales: DataFrame, saved: DataFrame) -> DataFrame:
         F.col("row_limit").between(1, views.LONGEST_RANKING)
     )
     products = aggregate(
-        _with_views(sales.select(*RANKING_INPUT), accepted, "sort_by", "row_limit"),
+        with_views(sales.select(*RANKING_INPUT), accepted, "sort_by", "row_limit"),
         ["view_id", "sort_by", "row_limit", *views.PRODUCT_ENTRY],
         revenue=total("revenue"),
         profit=total("profit"),
@@ -62,14 +60,18 @@ def view_top_products(sales: DataFrame, saved: DataFrame) -> DataFrame:
     )
 
 
-def _with_views(rows: DataFrame, saved: DataFrame, *settings: str) -> DataFrame:
-    """Each row once for every view that it matches, with that view's id and `settings`."""
-    wishes = saved.withColumns({name: _terms(name) for name in _LISTS.values()})
+def with_views(rows: DataFrame, saved: DataFrame, *settings: str, slices: DataFrame | None = None) -> DataFrame:
+    """Each row once for every view that it matches, with that view's id and `settings`.
+
+    `slices` may name a smaller table with the same combinations of dimension values as the rows.
+    """
+    wishes = saved.withColumns({name: _terms(name) for name in DIMENSION_LISTS.values()})
     wishes = wishes.withColumn("region_term", F.explode("regions"))
-    slices = rows.select(*DIMENSIONS).distinct()
+    slices = (rows if slices is None else slices).select(*DIMENSIONS).distinct()
     slices = slices.withColumn("region_term", F.explode(F.array(F.lower("region"), F.lit(ANY_VALUE))))
     passes = " AND ".join(
-        f"arrays_overlap({chosen}, array(lower({dimension}), '{ANY_VALUE}'))" for dimension, chosen in _LISTS.items()
+        f"arrays_overlap({chosen}, array(lower({dimension}), '{ANY_VALUE}'))"
+        for dimension, chosen in DIMENSION_LISTS.items()
     )
     matches = slices.join(wishes, "region_term").where(passes)
     matches = materialize(matches.select(*DIMENSIONS, "view_id", "start_date", "end_date", *settings))

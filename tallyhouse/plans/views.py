@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import year_month
 from tallyhouse.functions.money import ten_thousandths, total
-from tallyhouse.functions.ratios import percent, ratio, rounded_percent
-from tallyhouse.operators.grouping import aggregate
+from tallyhouse.functions.ratios import mean_ratio, percent, ratio, rounded_percent
+from tallyhouse.operators.grouping import aggregate, union_by_name
 from tallyhouse.operators.ranking import sort_keys, top
 from tallyhouse.plans import measures
 from tallyhouse.plans.measures import totals, totals_with_customers
@@ -27,9 +27,20 @@ PRODUCT_MEASURES = ("revenue", "profit", "units_sold")
 PRODUCT_ENTRY = ("product_name", "product_id", "category")
 CUSTOMER_ENTRY = ("customer_id", "customer_name", "customer_segment")
 
+# The name of the view that compares the values of each dimension.
+PERFORMANCE_VIEWS = {
+    "category_performance": "category",
+    "subcategory_performance": "sub_category",
+    "region_performance": "region",
+    "segment_performance": "customer_segment",
+    "channel_performance": "sales_channel",
+    "payment_performance": "payment_method",
+}
+
 # Each band's label and the deepest discount that it takes.
 DISCOUNT_BANDS = {"No discount": "0", "1-5%": "0.05", "6-10%": "0.10", "11-15%": "0.15", "16%+": "1"}
 
+RECENT_LINES = 12
 RECENT_COLUMNS = (
     "transaction_id",
     "order_date",
@@ -131,6 +142,11 @@ order_statuses = Breakdown(
 )
 
 
+def load_status(sales: DataFrame) -> DataFrame:
+    """That the sales can be served, and the number of their lines."""
+    return sales.selectExpr("'healthy' AS status", "count(*) AS records_processed")
+
+
 def filter_options(sales: DataFrame) -> DataFrame:
     """The values of each dimension, and the first and last date, that users can filter by."""
     cells = aggregate(sales, DIMENSIONS, min_date="string(min(order_date))", max_date="string(max(order_date))")
@@ -167,8 +183,18 @@ def product_margins(sales: DataFrame) -> DataFrame:
 
 def top_products(sales: DataFrame, sort_by: str = "revenue", limit: int = DEFAULT_RANKING_LENGTH) -> DataFrame:
     """The best products by revenue, profit or units sold. An unknown measure means revenue."""
+    return rank_products(product_margins(sales), sort_by, limit)
+
+
+def product_rankings(sales: DataFrame, sort_by: str | None = None, limit: int = DEFAULT_RANKING_LENGTH) -> DataFrame:
+    """The best products by one measure or, without `sort_by`, by each of the three."""
+    chosen = PRODUCT_MEASURES if sort_by is None else [sort_by]
+    return union_by_name(top_products(sales, measure, limit) for measure in chosen).orderBy("sort_by", "rank")
+
+
+def rank_products(products: DataFrame, sort_by: str, limit: int = DEFAULT_RANKING_LENGTH) -> DataFrame:
+    """`top_products` from the rows of `product_margins`."""
     measure = sort_by if sort_by in PRODUCT_MEASURES else "revenue"
-    products = product_margins(sales)
     leaders = top(products, [f"-{measure}", *PRODUCT_ENTRY], ranking_length(limit))
     return leaders.selectExpr(f"'{measure}' AS sort_by", "rank", *products.columns)
 
@@ -210,7 +236,7 @@ def customer_summary(sales: DataFrame) -> DataFrame:
         [],
         total_customers="count(*)",
         average_revenue_per_customer=f"coalesce({ratio(total('revenue'), 'count(*)')}, 0)",
-        average_order_value="coalesce(avg(revenue / orders), 0)",
+        average_order_value=f"coalesce({mean_ratio('revenue', 'orders')}, 0)",
         returning_customer_rate=f"coalesce({percent('count_if(orders > 1)', 'count(*)')}, 0)",
     )
 
@@ -236,7 +262,7 @@ def category_margins(sales: DataFrame) -> DataFrame:
     return records.orderBy(F.desc("average_profit_margin"), "category")
 
 
-def recent_transactions(sales: DataFrame, limit: int = 12) -> DataFrame:
+def recent_transactions(sales: DataFrame, limit: int = RECENT_LINES) -> DataFrame:
     """The latest sales lines, the largest first within a day."""
     return sales.select(*RECENT_COLUMNS).orderBy(*sort_keys(RECENT_ORDER)).limit(limit)
 

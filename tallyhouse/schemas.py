@@ -78,6 +78,8 @@ LEDGER_CELLS = layout(**dict.fromkeys(LEDGER.names[:-2], TEXT))
 
 # The columns that dashboard users can filter by.
 DIMENSIONS = ("region", "category", "customer_segment", "sales_channel")
+# What saved views and dashboard documents call a list of values of each.
+DIMENSION_LISTS = dict(zip(DIMENSIONS, ("regions", "categories", "customer_segments", "sales_channels")))
 
 
 class SchemaMismatch(ValueError):

@@ -14,27 +14,45 @@ from tallyhouse.sources import files
 _DIALECT = {"header": True, "escape": '"', "mode": "PERMISSIVE", "recursiveFileLookup": True}
 _CELLS = layout(**dict.fromkeys(RAW_COLUMNS, TEXT))
 _PARSERS = {WHOLE: parse_int, NUMBER: parse_double}
+_CSV_NAMES = ".[cC][sS][vV]{,.gz,.bz2,.zst}"
+# Spark's reader skips these lines as blank: white space and control characters, but not only spaces.
+_UNPRINTABLE_LINE = r"\A *+[\x00-\x1F][\x00-\x20]*+\z"
 
 
-def read_sales_csv(spark: SparkSession, source: str) -> DataFrame:
+def require_csv(spark: SparkSession, source: str) -> None:
+    """Fail, before any work is done, if a source is missing or holds a CSV file that Spark would leave out."""
+    files.require(spark, source)
+    files.refuse_hidden(spark, source, _CSV_NAMES)
+
+
+def read_sales_csv(spark: SparkSession, source: str, *, every_line: bool = True) -> DataFrame:
     """Read a sales export, or a folder of them, into the 21 raw columns.
 
-    Cells fill the columns by position. Each file's header and blank lines are skipped; every
+    Cells fill the columns by position. Each file's header and the lines of only spaces are skipped; every
     other line gives a row. A missing, empty or malformed cell is null and spoils no other cell.
+
+    Lines of only tabs and the like take a second, plain scan. They hold no sale, so a job that reads only to
+    clean can spare that scan by turning `every_line` off.
     """
-    files.require(spark, source)
-    return read_sales_files(spark, [source]).drop("path")
+    require_csv(spark, source)
+    return read_sales_files(spark, [source], every_line=every_line).drop("path")
 
 
-def read_sales_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def read_sales_files(spark: SparkSession, paths: Sequence[str], *, every_line: bool = True) -> DataFrame:
     """Read the given exports like `read_sales_csv`, with the `path` of the file that each row came from."""
-    cells = spark.read.schema(_CELLS).options(**_DIALECT).csv([files.literal(path) for path in paths])
+    patterns = [files.literal(path) for path in paths]
+    cells = spark.read.schema(_CELLS).options(**_DIALECT).csv(patterns)
     numbers = {
         field.name: _PARSERS[field.dataType](F.trim(field.name)) for field in RAW_SALES if field.dataType != TEXT
     }
     # The file's path comes as a URI, in which a plus sign stands for itself.
     path = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
-    return cells.withColumns({**numbers, "path": path})
+    lines = cells.withColumns({**numbers, "path": path})
+    if not every_line:
+        return lines
+    skipped = spark.read.text(patterns, recursiveFileLookup=True).where(F.col("value").rlike(_UNPRINTABLE_LINE))
+    first_cells = skipped.select(F.col("value").alias(RAW_COLUMNS[0]), path.alias("path"))
+    return lines.unionByName(first_cells, allowMissingColumns=True)
 
 
 def read_csv_cells(spark: SparkSession, source: str, *, multiline: bool = False) -> DataFrame:
@@ -42,5 +60,5 @@ def read_csv_cells(spark: SparkSession, source: str, *, multiline: bool = False)
 
     `multiline` allows line breaks in quoted cells, at the price that a file is read by one task.
     """
-    files.require(spark, source)
+    require_csv(spark, source)
     return spark.read.options(**_DIALECT, multiLine=multiline).csv(files.literal(source))

@@ -63,6 +63,23 @@ def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
     return in_order[-1].getPath().getName() if in_order else None
 
 
+def refuse_hidden(spark: SparkSession, path: str, suffix: str) -> None:
+    """Fail if a file at or below `path` has the suffix but a name that makes Spark skip it without a word."""
+    system, location = _locate(spark, path)
+    name = location.getName()
+    hidden = [path] if name.startswith(("_", ".")) and is_file(spark, path) else []
+
+    def matches(pattern: str):
+        return system.globStatus(_locate(spark, pattern)[1]) or ()
+
+    folders = literal(path)
+    while not hidden and matches(f"{folders}/*"):
+        hidden = [status.getPath().toString() for status in matches(f"{folders}/[_.]*{suffix}")]
+        folders += "/[^_.]*"
+    if hidden:
+        raise ValueError(f"{hidden[0]} cannot be read, because its name starts with _ or a dot; rename it")
+
+
 def listing(spark: SparkSession, folder: str) -> DataFrame:
     """`path`, `length` and `modificationTime` of the non-empty data files at any depth below a folder."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)

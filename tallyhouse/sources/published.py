@@ -1,4 +1,4 @@
-"""Outputs for other systems to read: Parquet, whole or in folders by column value, and JSON records.
+"""Outputs for other systems to read: Parquet, whole or in folders by column value, JSON and CSV.
 
 Each write replaces the whole output through Spark's overwrite mode, so running a job again, also
 after it stopped halfway, leaves exactly one copy of the current data. A folder that holds anything
@@ -8,7 +8,7 @@ but Spark's output is refused, so a mistyped path costs nobody their files.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +18,9 @@ from tallyhouse.functions.numbers import is_finite
 from tallyhouse.schemas import TEXT, layout
 from tallyhouse.sources import files, parquet
 
-# Escaping can triple a value's length, and file systems allow 255 bytes for a name.
-_LONGEST_FOLDER_VALUE = 72
+_LONGEST_FOLDER_NAME = 255
+# The characters that Spark writes as three in a folder name.
+_ESCAPED = r"""[\x01-\x1F\x7F"#%'*/:=?\\{\[\]^]"""
 _NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 # Markers and checksums, data files, and folders by column value.
 _SPARK_OUTPUT = re.compile(r"_.*|\..*\.crc|\.spark-staging.*|part-.*|\w+=.*", re.DOTALL)
@@ -42,12 +43,13 @@ def write_table(rows: DataFrame, output: str) -> DataFrame:
 def write_folders(frame: DataFrame, output: str, by: Sequence[str]) -> int:
     """Publish Parquet in folders by text columns and return the number of rows that arrived there.
 
-    Rebalancing gives a small folder one file and spreads a large one over many tasks. A value that
-    cannot be a folder name is filed under its digest and kept in the column `<name>_in_full`.
+    Rebalancing gives a small folder one file and spreads a large one over many tasks. A value that no file
+    system takes as a folder name, above all one of over 255 bytes with its column's name and its escapes, is filed
+    under its SHA-384. The column `<name>_in_full` then holds it, and is null for all other values.
     """
     _refuse_other_files(frame.sparkSession, output)
-    in_full = {f"{name}_in_full": F.when(~_fits_folder(F.col(name)), F.col(name)) for name in by}
-    filed = frame.withColumns({**in_full, **{name: _folder_value(F.col(name)) for name in by}})
+    in_full = {f"{name}_in_full": F.when(~_fits_folder(name, F.col(name)), F.col(name)) for name in by}
+    filed = frame.withColumns({**in_full, **{name: _folder_value(name, F.col(name)) for name in by}})
     writer = parquet.writer(filed.hint("rebalance", *by)).option("partitionOverwriteMode", "static")
     writer.parquet(output, mode="overwrite", partitionBy=list(by))
     return parquet.read(frame.sparkSession, output, filed.schema).count()
@@ -64,7 +66,7 @@ def read_folders(
     rows = parquet.read(spark, path, stored)
     for name, chosen in only.items():
         values = [F.lit(chosen)] if isinstance(chosen, str) else chosen
-        rows = rows.where(F.col(name).isin([_folder_value(value) for value in values]))
+        rows = rows.where(F.col(name).isin([_folder_value(name, value) for value in values]))
     return rows.selectExpr(
         *(f"coalesce({name}_in_full, {name}) AS {name}" if name in by else name for name in schema.names)
     )
@@ -72,7 +74,17 @@ def read_folders(
 
 def portable(records: DataFrame) -> DataFrame:
     """Records in a form that any client can parse: yyyy-MM-dd dates, two places, and 0 for NaN and infinities."""
-    return records.select(*(_portable(F.col(name), kind).alias(name) for name, kind in records.dtypes))
+    return records.select(*(portable_value(F.col(name), kind).alias(name) for name, kind in records.dtypes))
+
+
+def portable_value(value: Column, kind: str) -> Column:
+    """A value of a SQL type as `portable` gives it."""
+    if kind == "date":
+        return F.date_format(value, "yyyy-MM-dd")
+    if kind == "double":
+        has_two_places = F.rint(100 * value) / 100 == value
+        return F.when(~is_finite(value), 0.0).when(has_two_places, value + 0.0).otherwise(F.round(value, 2))
+    return value
 
 
 def write_json(records: DataFrame, output: str) -> DataFrame:
@@ -83,10 +95,28 @@ def write_json(records: DataFrame, output: str) -> DataFrame:
     return records.sparkSession.read.schema(records.schema).json(files.literal(output), mode="FAILFAST")
 
 
-def json_text(records: DataFrame) -> str:
-    """A view's few records as one JSON list of objects like those of `write_json`."""
+def json_pieces(records: DataFrame) -> Iterator[str]:
+    """All records as one JSON list of objects like those of `write_json`, fetched one partition at a time."""
     objects = portable(records).select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
-    return f"[{', '.join(text for (text,) in objects.collect())}]"
+    yield "["
+    for number, (text,) in enumerate(objects.toLocalIterator()):
+        yield f", {text}" if number else text
+    yield "]"
+
+
+def write_documents(documents: DataFrame, output: str, key: str) -> DataFrame:
+    """Export each row as a JSON file in a folder named by its unique `key`, and read the rows back."""
+    _refuse_other_files(documents.sparkSession, output)
+    writer = documents.write.partitionBy(key).option("partitionOverwriteMode", "static")
+    writer.json(output, mode="overwrite", ignoreNullFields=False)
+    return documents.sparkSession.read.schema(documents.schema).json(files.literal(output), mode="FAILFAST")
+
+
+def write_csv(rows: DataFrame, output: str) -> None:
+    """Export rows unchanged as CSV files with a header, in the form that the CSV readers take."""
+    _refuse_other_files(rows.sparkSession, output)
+    verbatim = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    rows.write.csv(output, mode="overwrite", header=True, escape='"', **verbatim)
 
 
 def _refuse_other_files(spark: SparkSession, output: str) -> None:
@@ -94,18 +124,11 @@ def _refuse_other_files(spark: SparkSession, output: str) -> None:
         raise FileExistsError(f"{output} is not replaced, because it holds {others[0]}, which is no earlier output")
 
 
-def _fits_folder(value: Column) -> Column:
-    return (F.octet_length(value) <= _LONGEST_FOLDER_VALUE) & (value != _NULL_FOLDER_VALUE)
-
+def _fits_folder(name: str, value: Column) -> Column:
+    length = len(f"{name}=") + F.octet_length(value) + 2 * F.regexp_count(value, F.lit(_ESCAPED))
+    surely_short = 3 * F.octet_length(value) < _LONGEST_FOLDER_NAME - len(name)
+    return (surely_short | (length <= _LONGEST_FOLDER_NAME)) & (value != _NULL_FOLDER_VALUE) & ~value.contains("\0")
 
-def _folder_value(value: Column) -> Column:
-    return F.when(_fits_folder(value), value).otherwise(F.sha2(value, 384))
 
-
-def _portable(value: Column, kind: str) -> Column:
-    if kind == "date":
-        return F.date_format(value, "yyyy-MM-dd")
-    if kind == "double":
-        has_two_places = F.rint(100 * value) / 100 == value
-        return F.when(~is_finite(value), 0.0).when(has_two_places, value + 0.0).otherwise(F.round(value, 2))
-    return value
+def _folder_value(name: str, value: Column) -> Column:
+    return F.when(_fits_folder(name, value), value).otherwise(F.sha2(value, 384))

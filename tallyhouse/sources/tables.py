@@ -30,10 +30,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return parquet.read(spark, table_path(data_dir, name))
 
 
-def raw_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales export before any cleaning, checked against its 21 columns."""
-    csv = csv_path(spark, data_dir, "raw_transactions")
-    return read_sales_csv(spark, csv) if csv else conform(read_table(spark, data_dir, "raw_transactions"), RAW_SALES)
+def raw_transactions(spark: SparkSession, data_dir: str, *, every_line: bool = True) -> DataFrame:
+    """The sales export before any cleaning, checked against its 21 columns. See `read_sales_csv` for the option."""
+    if csv := csv_path(spark, data_dir, "raw_transactions"):
+        return read_sales_csv(spark, csv, every_line=every_line)
+    return conform(read_table(spark, data_dir, "raw_transactions"), RAW_SALES)
 
 
 def transaction_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,8 @@ from tallyhouse.sources.store import Store
 Step = Callable[[Store, DataFrame], None]
 
 FILES_PER_BATCH = 10_000
+# Logs of messages are filed by their day of first arrival.
+LOG_FOLDERS = ("received_date",)
 
 
 def read_feed(spark: SparkSession, source: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -42,7 +44,9 @@ def start(messages: DataFrame, store: Store, step: Step, interval: str | None =
 
     The stream's checkpoint lies inside the store. A batch's tables and its number are committed
     together, so a batch that Spark delivers again after a stop is recognised and skipped.
+    A store follows one stream: another step would miss the batches that the first has taken, and is refused.
     """
+    _claim(store, step.__name__)
     stream_id: Future[str] = Future()
 
     def apply_once(batch: DataFrame, number: int) -> None:
@@ -67,6 +71,14 @@ def catch_up(source: str, store: Store, step: Step, files_per_batch: int = FILES
     return store
 
 
+def _claim(store: Store, step: str) -> None:
+    marker = f"{store.path}/_stream_step"
+    if not files.exists(store.spark, marker):
+        files.create_text(store.spark, marker, step)
+    elif (claimed := files.read_text(store.spark, marker)) != step:
+        raise ValueError(f"{store.path} already follows the feed with {claimed}; {step} needs another store")
+
+
 def first_deliveries(store: Store, messages: DataFrame, *logs: str) -> DataFrame:
     """One row, with its `received_date`, for each of the messages that is in none of the tables `logs`.
 
@@ -85,4 +97,4 @@ def first_deliveries(store: Store, messages: DataFrame, *logs: str) -> DataFrame
 
 def log_new(store: Store, log: str, messages: DataFrame) -> DataFrame:
     """Append the messages that the table `log` does not hold yet, and return them."""
-    return store.append(log, first_deliveries(store, messages, log))
+    return store.append(log, first_deliveries(store, messages, log), LOG_FOLDERS)

@@ -1,7 +1,8 @@
 """What each streaming job does with a micro-batch.
 
 A step writes only the rows that its batch changes. Its tables come out the same whatever the order
-of the messages and however they are cut into batches. Each job needs a store of its own.
+of the messages and however they are cut into batches. Each stream needs a store of its own, which
+it may share with batch jobs.
 """
 
 from __future__ import annotations
@@ -20,18 +21,21 @@ from tallyhouse.operators.ranking import greatest_per_key, least_per_key
 from tallyhouse.schemas import ENVELOPE
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import DELETED, Store
-from tallyhouse.streaming.feed import first_deliveries, log_new
+from tallyhouse.streaming.feed import LOG_FOLDERS, first_deliveries, log_new
 
 # The tables that the jobs keep.
 MESSAGES = "messages"
 QUARANTINE = "quarantine"
 LATE = "late_messages"
 CURRENT = "current_sales"
+TREND_LINES = "trend_lines"
 TREND = "trend"
 HOURLY = "hourly_status"
+CUSTOMER_LINES = "customer_lines"
 CUSTOMER_DAYS = "customer_days"
 CUSTOMERS = "customers"
 HEALTH = "feed_health"
+RETURN_EVENTS = "return_events"
 RETURNS = "returns"
 
 LATE_AFTER_HOURS = 24
@@ -42,8 +46,8 @@ CURRENT_VALUES = ("order_date", "customer_id", "product_id", "order_status", "qu
 def curate_messages(store: Store, batch: DataFrame) -> None:
     """Append each new message to `messages`, cleaned, or to `quarantine`, as delivered and with the reason."""
     new = materialize(first_deliveries(store, batch, MESSAGES, QUARANTINE))
-    store.append(MESSAGES, valid_lines(new))
-    store.append(QUARANTINE, with_reason(new).where("reason IS NOT NULL"))
+    store.append(MESSAGES, valid_lines(new), LOG_FOLDERS)
+    store.append(QUARANTINE, with_reason(new).where("reason IS NOT NULL"), LOG_FOLDERS)
 
 
 def track_current_sales(store: Store, batch: DataFrame) -> None:
@@ -62,12 +66,13 @@ def seed_trend(store: Store, sales: DataFrame) -> None:
     single = sales.where("NOT id_may_repeat").select(*order, "revenue", "profit")
     merged = aggregate(sales.where("id_may_repeat"), order, revenue=total("revenue"), profit=total("profit"))
     with store.transaction():
-        _add_to_trend(store, seed_sales(store, single.union(merged)))
+        _add_to_trend(store, seed_sales(store, single.union(merged), TREND_LINES))
 
 
 def track_trend(store: Store, batch: DataFrame) -> None:
     """Move the seeded `trend` by what new sales add and corrections change, in whichever month."""
-    _add_to_trend(store, merge_messages(store, valid_lines(batch), recall=("year_month", *AMOUNT_CHANGES)))
+    merge = merge_messages(store, TREND_LINES, valid_lines(batch), recall=("year_month", *AMOUNT_CHANGES))
+    _add_to_trend(store, merge)
 
 
 def count_hourly_statuses(store: Store, batch: DataFrame) -> None:
@@ -91,7 +96,8 @@ def track_customers(store: Store, batch: DataFrame) -> None:
     """
     day = ["customer_id", "order_date"]
     line = (*day, *AMOUNT_CHANGES)
-    merge = merge_messages(store, valid_lines(batch).select("transaction_id", *VERSION, *line), recall=line)
+    messages = valid_lines(batch).select("transaction_id", *VERSION, *line)
+    merge = merge_messages(store, CUSTOMER_LINES, messages, recall=line)
     changes = aggregate(merge.signed(), day, **AMOUNT_CHANGES, orders="sum(sign)")
     days = add_to_totals(store, CUSTOMER_DAYS, changes, day, size="orders")
     if CUSTOMERS in store:
@@ -134,9 +140,11 @@ def match_returns(store: Store, batch: DataFrame) -> None:
     Transactions are matched again whenever they get a message, so a sale may arrive after its return.
     """
     key = ["transaction_id"]
-    events = log_new(store, MESSAGES, _valid(batch, *key, "order_status", "customer_id", "revenue"))
+    new = _valid(batch, *key, "order_status", "customer_id", "revenue").drop("received_at").distinct()
+    # Only the earliest events count, so a replay that is stored again changes nothing.
+    events = store.append(RETURN_EVENTS, new.where("order_status IN ('Returned', 'Completed')"), range_by=key[0])
     if RETURNS in store:
-        events = materialize(store.read(MESSAGES, matching=events.select(*key)))
+        events = materialize(store.read(RETURN_EVENTS, matching=events.select(*key)))
 
     returns = events.where("order_status = 'Returned'").selectExpr(
         *key, "changed_at AS returned_at", "message_id", "customer_id", "revenue AS returned_revenue"

@@ -6,12 +6,15 @@ from decimal import Decimal
 
 import pytest
 
+from tallyhouse.curation import queries
 from tallyhouse.curation.audits import rejected_lines, rule_counts
 from tallyhouse.curation.cleaning import curate
 from tallyhouse.curation.rules import STANDARD_RULES
 from tallyhouse.curation.sales import cleaned_sales, load_sales
 from tallyhouse.schemas import CLEANED_SALES, RAW_COLUMNS, RAW_SALES, SchemaMismatch
+from tallyhouse.sources.tables import raw_transactions
 from tests.made_up import INFINITY, NAN, frame, line, write_parquet, write_tables
+from tests.support import assert_same_rows
 
 REASONS = [
     ({}, None),
@@ -102,8 +105,18 @@ def test_the_least_line_wins_its_id_even_if_it_is_invalid(spark, single_scan):
 def test_ids_that_differ_in_padding_both_stay_and_are_marked(spark, single_scan):
     rows = curate(frame(spark, [line("a"), line("a "), line(" b"), line("c")]), single_scan=single_scan).collect()
     marks = sorted((row.transaction_id, row.id_may_repeat) for row in rows)
-    # A single scan cannot tell that a padded id has no twin, so it marks that one too.
-    assert marks == [("a", True), ("a", True), ("b", single_scan), ("c", False)]
+    assert marks == [("a", True), ("a", True), ("b", True), ("c", False)]
+
+
+def test_both_ways_to_deduplicate_store_equal_rows(spark, odd_dir):
+    raw = raw_transactions(spark, odd_dir)
+    assert_same_rows(curate(raw).collect(), curate(raw, single_scan=True).collect())
+
+
+def test_the_dry_run_blames_what_the_quality_report_blames(spark, odd_dir):
+    reasons = dict(queries.validate_sales(spark, odd_dir).groupBy("reason").count().collect())
+    funnel = queries.quality_report(spark, odd_dir).collect()
+    assert reasons == {None: funnel[-1].rows_left} | {step.rule: step.rejected_rows for step in funnel}
 
 
 def test_rules_are_parameters(spark):

@@ -7,8 +7,11 @@ import pytest
 
 from tallyhouse.catalog import JOBS
 from tallyhouse.cli import main
+from tallyhouse.curation.sales import load_sales
+from tallyhouse.plans.serving import VIEWS, ServedSales
 from tallyhouse.schemas import FEED, LEDGER_CELLS
 from tests.made_up import entry, line, message, write_csv, write_parquet
+from tests.support import assert_same_rows, side_by_side
 
 
 @pytest.fixture
@@ -43,6 +46,42 @@ def test_from_csv_to_a_page_and_a_live_trend(run, tmp_path):
     assert "|2025-03|540.00" in run("show", "trend", "--store", store)
 
 
+@pytest.mark.parametrize("load", ["load", "load-new"])
+def test_corrections_reach_pages_and_views_without_cleaning_again(run, tmp_path, load):
+    store, export = tmp_path / "store", tmp_path / "exports" / "sales.csv"
+    write_csv(export, [line("a"), line("b", region="West", payment_method="upi")])
+    run(load, "--source", export.parent, "--store", store)
+    write_csv(export, [])
+    write_parquet(tmp_path / "feed.parquet", [message(1, "a", quantity=4)], FEED)
+    assert "updated 1" in run("merge", "--source", tmp_path / "feed.parquet", "--store", store)
+
+    assert json.loads(run("page", "dashboard", "--store", store, "--region", "south", "West"))["kpis"]["revenue"] == 360
+    records = json.loads(run("view", "payment_performance", "--store", store, "--json"))
+    assert [(record["payment_method"], record["revenue"]) for record in records] == [("Card", 360), ("UPI", 180)]
+    assert "No table sales" in run("view", "discount_bands", "--store", tmp_path / "absent", status=2)
+
+
+def test_every_view_is_served_from_published_sales_as_its_job_gives_it(run, spark, tmp_path):
+    write_csv(tmp_path / "data" / "raw_transactions.csv", [line("a"), line("b", region="West", product_id="P-2")])
+    run("load", "--source", tmp_path / "data", "--output", tmp_path / "sales")
+    served = ServedSales.published(spark, str(tmp_path / "sales"))
+    load_sales(spark, str(tmp_path / "data"))
+
+    def check(name: str) -> None:
+        assert_same_rows(served.view(name).collect(), JOBS[name](spark, str(tmp_path / "data")).collect())
+
+    for outcome in side_by_side(check, VIEWS).values():
+        outcome.result()
+    options = ["--sales", tmp_path / "sales", "--region", "west", "--sort-by", "profit", "--json"]
+    assert [record["product_id"] for record in json.loads(run("view", "top_products", *options))] == ["P-2"]
+    assert "takes no sort_by" in run("view", "monthly_sales", *options, status=2)
+
+
+def test_json_holds_every_row_unless_fewer_are_asked_for(run, small_dir):
+    assert len(json.loads(run("run", "dashboard_document", "--data", small_dir, "--json"))) == 268
+    assert len(json.loads(run("run", "monthly_sales", "--data", small_dir, "--json", "--rows", 3))) == 3
+
+
 def test_ledger_and_incremental_loads_report_their_counts(run, tmp_path):
     ledger = write_csv(tmp_path / "ledger.csv", [entry("a"), entry("")], LEDGER_CELLS.names)
     assert "1 ledger entries" in run("publish-ledger", "--source", ledger, "--output", tmp_path / "out")

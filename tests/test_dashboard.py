@@ -7,7 +7,7 @@ import pytest
 
 from tallyhouse.plans import pages, queries, views
 from tallyhouse.plans.filters import SalesFilter
-from tests.made_up import line, sales_of
+from tests.made_up import line, sales_of, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -70,9 +70,26 @@ def test_a_limit_out_of_range_is_refused(sales, ranking, limit):
 
 
 def test_a_dashboard_that_matches_nothing_still_offers_all_filters(sales):
-    document = json.loads(pages.page_json(pages.dashboard(SalesFilter(region="Nowhere").apply(sales), sales)))
-    assert set(document["kpis"][0].values()) == {0}
-    assert {"dimension": "region", "value": "Ñorth"} in document["filters"]
+    document = json.loads(pages.dashboard_json(pages.dashboard(SalesFilter(region="Nowhere").apply(sales), sales)))
+    assert set(document.pop("kpis").values()) == {0}
+    assert document.pop("filters") == {
+        "min_date": "2025-03-10",
+        "max_date": "2025-04-01",
+        "regions": ["South", "West\t", "Ñorth"],
+        "categories": ["Furniture", "Toys"],
+        "customer_segments": ["Consumer"],
+        "sales_channels": ["Online"],
+    }
+    assert document == dict.fromkeys(pages.DASHBOARD_LISTS, [])
+
+
+def test_an_order_value_on_half_a_cent_is_rounded_alike_in_every_section(spark):
+    prices = [10.01, 10.1, 10.1, 10.1, 10.1, 10.1]
+    sales = sales_of(
+        spark, *(line(str(n), quantity=1, unit_price=p, discount=0.0, cost=0.0) for n, p in enumerate(prices))
+    )
+    cells = pages.customers_page(sales).where("field = 'average_order_value'").collect()
+    assert [cell.number_value for cell in cells] == [10.09] * 3
 
 
 def test_the_dashboard_is_delivered_as_one_json_document(spark, small_dir, tmp_path):
@@ -80,6 +97,25 @@ def test_the_dashboard_is_delivered_as_one_json_document(spark, small_dir, tmp_p
     cells = queries.dashboard_document(spark, small_dir, output=str(output)).collect()
     document = json.loads(output.read_text("utf-8"))
     assert len(document) == 7 and len(document["transactions"]) == 12
-    for cell in cells:
+    records = document | {"kpis": [document["kpis"]]}
+    for cell in (cell for cell in cells if cell.section != "filters"):
         expected = cell.text_value if cell.number_value is None else cell.number_value
-        assert document[cell.section][cell.position - 1][cell.field] == expected
+        assert records[cell.section][cell.position - 1][cell.field] == expected
+
+
+def test_a_saved_view_is_exported_as_the_document_of_its_first_choices(spark, tmp_path):
+    lines = [
+        line(str(n), order_date=f"2025-03-{n % 9 + 1:02}", product_id=f"P-{n % 8}", quantity=n) for n in range(2, 30)
+    ]
+    saved = [{"view_id": 7, "regions": ["south", "West"]}, {"view_id": 8, "categories": ["Toys"]}]
+    data = write_tables(tmp_path / "data", raw_transactions=[*lines, line("w", region="West")], saved_views=saved)
+    (tmp_path / "export" / "view_id=1").mkdir(parents=True)
+    leaves = queries.export_saved_dashboards(spark, data, str(tmp_path / "export"))
+    queries.dashboard_document(spark, data, SalesFilter(region=["south", "West"]), str(tmp_path / "single.json"))
+
+    south, _ = (json.loads(file.read_text()) for file in sorted(tmp_path.glob("export/view_id=*/*.json")))
+    assert south == json.loads((tmp_path / "single.json").read_text()) and not (tmp_path / "export/view_id=1").exists()
+    assert [bar["name"] for bar in south["regional_performance"]] == ["South"] and type(south["kpis"]["orders"]) is int
+    assert {
+        leaf.path for leaf in leaves.where("kind = 'empty_list' AND view_id = 8").collect()
+    } == {*pages.DASHBOARD_LISTS}

@@ -5,13 +5,14 @@ from datetime import timedelta
 
 import pytest
 
+from tallyhouse.catalog import JOBS
 from tallyhouse.curation.cleaning import curate
 from tallyhouse.curation.rules import STANDARD_RULES
 from tallyhouse.maintenance import backfill, daily_totals, history, landing, merging
 from tallyhouse.schemas import CLEANED_SALES, FEED
 from tallyhouse.sources.csv_files import read_sales_csv
 from tallyhouse.sources.store import Store
-from tests.made_up import FEED_START, frame, line, message, sales_of, write_csv
+from tests.made_up import FEED_START, frame, line, message, sales_of, write_csv, write_tables
 from tests.support import assert_same_rows, stopping_before_commit
 
 
@@ -41,6 +42,34 @@ def test_merging_takes_the_newest_valid_message_once(spark, tmp_path):
     assert stored() == [("new", 5), ("twin", 4), ("untouched", 2)]
 
 
+def test_jobs_that_share_a_store_leave_its_sales_whole(spark, tmp_path):
+    tables = {"raw_transactions": [line("a"), line("b")], "transaction_feed": [message(1, "a", quantity=4)]}
+    data, path = write_tables(tmp_path / "data", **tables), str(tmp_path / "store")
+    merged = JOBS["merge_feed_into_sales"](spark, data, output=path).collect()
+    for job in ("refresh_daily_totals", "stream_revenue_trend"):
+        assert [row.revenue for row in JOBS[job](spark, data, output=path).collect()] == [540]
+    assert_same_rows(JOBS["merge_feed_into_sales"](spark, data, output=path).collect(), merged)
+
+    with pytest.raises(ValueError, match="already holds"):
+        merging.seed_sales(Store(spark, path), sales_of(spark, line("c")))
+    with pytest.raises(ValueError, match="not loaded file by file"):
+        landing.load_new_files(Store(spark, path), data)
+    with pytest.raises(ValueError, match="needs another store"):
+        JOBS["stream_feed_health"](spark, data, output=path)
+
+
+def test_a_message_overrides_a_landed_line_whichever_arrives_first(spark, tmp_path):
+    store, folder = Store(spark, str(tmp_path / "store")), tmp_path / "landing"
+    write_csv(folder / "1.csv", [line("early"), line("untouched")])
+    landing.load_new_files(store, str(folder))
+    feed = frame(spark, [message(1, "early", quantity=3), message(2, "late", quantity=4)], FEED)
+    assert merging.merge_feed(store, feed) == (1, 1)
+    write_csv(folder / "2.csv", [line("late ")])
+    landing.load_new_files(store, str(folder))
+    current = merging.current_sales(store).select("transaction_id", "quantity")
+    assert sorted(current.collect()) == [("early", 3), ("late", 4), ("untouched", 2)]
+
+
 def test_a_correction_moves_a_sale_between_daily_totals_and_touches_no_other(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     daily_totals.build(store, sales_of(spark, line("moves"), line("stays", order_date="2025-01-01")))
@@ -113,7 +142,7 @@ def test_files_loaded_one_by_one_give_the_table_of_one_full_load(spark, tmp_path
         assert landing.load_new_files(Store(spark, path), str(folder)) == 1
     store = Store(spark, path)
     everything = curate(read_sales_csv(spark, str(folder)))
-    assert_same_rows(store.read(landing.SALES).select(*CLEANED_SALES.names).collect(), everything.collect())
+    assert_same_rows(store.read(merging.LANDED_SALES).select(*CLEANED_SALES.names).collect(), everything.collect())
     assert_same_rows(
         landing.file_report(store).drop("revenue").collect(), zip(EXPORTS, [4, 4, 0], [2, 2, 0], strict=True)
     )
@@ -131,4 +160,6 @@ def test_a_stopped_load_resumes_and_loaded_files_are_not_read_again(spark, tmp_p
     before = sorted(path.rglob("*"))
     assert landing.load_new_files(Store(spark, str(path)), str(folder)) == 0
     assert sorted(path.rglob("*")) == before
-    assert sorted(row.transaction_id for row in Store(spark, str(path)).read(landing.SALES).collect()) == ["a", "b"]
+    assert sorted(
+        row.transaction_id for row in Store(spark, str(path)).read(merging.LANDED_SALES).collect()
+    ) == ["a", "b"]

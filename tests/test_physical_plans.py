@@ -6,11 +6,11 @@ import pytest
 
 from tallyhouse.analysis import products
 from tallyhouse.curation.cleaning import RECASED_COLUMNS, curate
-from tallyhouse.curation.sales import cleaned_sales, publish_sales
+from tallyhouse.curation.sales import cleaned_sales, keep_sales, publish_sales
 from tallyhouse.plans import views
 from tallyhouse.plans.filters import SalesFilter
 from tallyhouse.sources.tables import raw_transactions
-from tests.support import plan_of
+from tests.support import executed_plans, plan_of
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +44,18 @@ def test_filters_and_columns_reach_the_scan(sales):
     plan = plan_of(views.monthly_profit(SalesFilter("2024-01-01", sales_channel=" retail STORE").apply(sales)))
     assert "EqualTo(sales_channel,Retail Store)" in plan and "GreaterThanOrEqual(order_date,2024-01-01)" in plan
     read = set(re.findall(r"(\w+):", plan.partition("ReadSchema:")[2].splitlines()[0]))
-    assert read == {"order_date", "sales_channel", "profit", "profit_margin", "year", "month", "year_month"}
+    assert read == {"order_date", "sales_channel", "profit", "profit_margin", "year", "month"}
+
+
+def test_a_large_source_is_cleaned_without_a_pass_over_its_ids_and_kept_by_month(spark, small_dir, as_on_a_cluster):
+    with executed_plans(spark) as plans:
+        kept = keep_sales(curate(raw_transactions(spark, small_dir))).read(spark)
+    assert sum("raw_transactions" in plan for plan in plans) == 1
+    june = SalesFilter("2025-06-01", "2025-06-30").apply(kept)
+    assert "= 2025-06" in plan_of(june).partition("PartitionFilters")[2].splitlines()[0]
+    assert june.collect() and len(kept.inputFiles()) > 20
+    scan = june._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numFiles").value() == 1
 
 
 def test_filters_skip_the_folders_of_published_sales(spark, sales, tmp_path):

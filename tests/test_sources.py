@@ -1,5 +1,6 @@
 """Reading CSV, publishing Parquet and JSON, and scratch space. All files, the broken ones too, are made up."""
 
+import hashlib
 import json
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,9 +10,11 @@ import pytest
 
 from tallyhouse.curation import ledger
 from tallyhouse.curation.sales import export_sales, load_exports, publish_sales, read_published_sales
+from tallyhouse.maintenance.landing import load_new_files
 from tallyhouse.schemas import LEDGER_CELLS, RAW_COLUMNS
 from tallyhouse.sources.csv_files import read_csv_cells, read_sales_csv
 from tallyhouse.sources.scratch import materialize, scratch_path, shared_folder
+from tallyhouse.sources.store import Store
 from tests.made_up import NAN, entry, frame, line, sales_of, write_csv
 from tests.support import assert_same_rows, plan_of
 
@@ -28,6 +31,7 @@ def test_malformed_cells_become_null_and_no_line_is_lost(spark, tmp_path):
         csv_line("large", quantity="2147483648"),
         "",
         "   ",
+        " \t",
         "short,2025-01-01",
         csv_line("surplus") + ",x,y",
         header,
@@ -40,6 +44,7 @@ def test_malformed_cells_become_null_and_no_line_is_lost(spark, tmp_path):
     assert rows.pop("large") == line("large", quantity=None)
     assert rows.pop("surplus") == line("surplus")
     assert list(rows.pop("short").values()) == ["short", "2025-01-01", *[None] * 19]
+    assert list(rows.pop(" \t").values()) == [" \t", *[None] * 20]
     assert list(rows) == ["transaction_id"]
     assert load_exports(spark, str(tmp_path)).records == 1
 
@@ -50,6 +55,27 @@ def test_a_missing_source_fails_clearly(spark, tmp_path, read):
         read(spark, str(tmp_path / "absent"))
 
 
+@pytest.mark.parametrize("name", ["_b.csv", "day 2/.b.CSV"])
+def test_an_export_that_spark_would_skip_is_refused_by_name(spark, tmp_path, name):
+    for harmless in ("a.csv", "_SUCCESS", "_temporary/_part.csv"):
+        write_csv(tmp_path / "in" / harmless, [line("a")])
+    assert read_sales_csv(spark, str(tmp_path / "in")).count() == 1
+    hidden = write_csv(tmp_path / "in" / name, [line("b")])
+    store = Store(spark, str(tmp_path / "store"))
+    for read in (read_sales_csv, read_csv_cells, lambda _, path: load_new_files(store, path)):
+        for source in (str(tmp_path / "in"), hidden):
+            with pytest.raises(ValueError, match=f"{name} cannot be read"):
+                read(spark, source)
+
+
+def test_every_value_that_fits_a_folder_name_is_read_plainly_by_others(spark, tmp_path):
+    longest = 255 - len("category=")
+    fitting, too_long = ["A" + "a" * 72, "B" + "b" * (longest - 1), "/" * (longest // 3)], "C" + "/" * (longest // 3)
+    publish_sales(sales_of(spark, *(line(name, category=name) for name in [*fitting, too_long])), str(tmp_path))
+    read = spark.read.parquet(str(tmp_path)).select("category", "category_in_full").collect()
+    assert dict(read) == dict.fromkeys(fitting) | {hashlib.sha384(too_long.encode()).hexdigest(): too_long}
+
+
 def test_published_sales_come_back_unchanged_and_replace_everything_earlier(spark, configure, tmp_path):
     configure("spark.sql.sources.partitionOverwriteMode", "dynamic")
     output = tmp_path / "sales [1]"
@@ -89,6 +115,10 @@ def test_ledger_amounts_are_exact(spark):
         entry("no discount", discount=""),
         entry("no cost", unit_cost="n/a"),
         entry("vast", unit_price="1e15", discount="0", unit_cost="0"),
+        entry("large tie", unit_price="100000000000.01", discount="0.5", unit_cost="0.005"),
+        entry("large credit", unit_price="-1000000000.05", unit_cost="0"),
+        entry("thin margin", unit_price="1000000000000000000.01", discount="0", unit_cost="1e18"),
+        entry("absurd", unit_price="1e30", discount="0", unit_cost="0", quantity="2"),
     ]
     priced = ledger.price_ledger(frame(spark, entries, LEDGER_CELLS))
     assert {row.order_id: (row.revenue, row.profit) for row in priced.collect()} == {
@@ -98,6 +128,10 @@ def test_ledger_amounts_are_exact(spark):
         "no discount": (None, None),
         "no cost": (27, None),
         "vast": (3 * 10**15, 3 * 10**15),
+        "large tie": (150000000000.02, 150000000000.01),
+        "large credit": (-2700000000.14, -2700000000.14),
+        "thin margin": (3e18, 0.03),
+        "absurd": (2e30, 2e30),
     }
 
 
