@@ -26,13 +26,17 @@ def best_windows(texts: list[str], items: list[str]) -> list[tuple]:
     spread = Counter(shingle for shingles in bags for shingle in set(shingles))
 
     def weight(shingles: Counter) -> int:
-        return sum(count * round(100 * math.log1p(len(items) / (spread[shingle] or 1))) for shingle, count in shingles.items())
+        return sum(
+            count * round(100 * math.log1p(len(items) / (spread[shingle] or 1))) for shingle, count in shingles.items()
+        )
 
     found = []
     for doc_id, shingles in enumerate(map(bag, texts)):
         for item_id, item in enumerate(map(Counter, bags)):
             openers = {shingle for other in bags if len(other) == item.total() for shingle in other}
-            windows = [Counter(shingles[at : at + item.total()]) for at, shingle in enumerate(shingles) if shingle in openers]
+            windows = [
+                Counter(shingles[at : at + item.total()]) for at, shingle in enumerate(shingles) if shingle in openers
+            ]
             best = max((weight(item & window) / weight(item | window) for window in windows), default=0)
             found += [(doc_id, item_id, best)] * (best >= 0.5)
     return found
@@ -65,7 +69,9 @@ def texts(items) -> list[str]:
 
 def test_copies_are_found_through_changes_of_form_and_of_a_few_words(spark, texts, items):
     with executed_plans(spark) as plans:
-        found = {row[:2]: row for row in find_benchmark_items(numbered(spark, texts), benchmark_of(spark, items)).collect()}
+        found = {
+            row[:2]: row for row in find_benchmark_items(numbered(spark, texts), benchmark_of(spark, items)).collect()
+        }
     assert set(found) == {(0, 0), (1, 0), (2, 0), (2, 1), (3, 2), (3, 4), (4, 0)}
     assert found[1, 0][2:] == (1.0, 0, 1010) and 0 < found[2, 0].distance <= Matching().radius
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join(plans))
@@ -80,7 +86,9 @@ def test_similarities_are_exact(spark, as_on_a_cluster, texts, items):
 def test_the_index_finds_every_fingerprint_within_the_radius_once(spark, matching):
     rng = random.Random(1)
     prints = [rng.getrandbits(64) for _ in range(20)]
-    probes = [rng.choice(prints) ^ sum(1 << bit for bit in rng.sample(range(64), rng.randrange(18))) for _ in range(2000)]
+    probes = [
+        rng.choice(prints) ^ sum(1 << bit for bit in rng.sample(range(64), rng.randrange(18))) for _ in range(2000)
+    ]
     items = table(spark, [(n, 9, bits - 2**63) for n, bits in enumerate(prints)], "item", "size", "fingerprint")
     windows = table(spark, [(n, 9, bits - 2**63) for n, bits in enumerate(probes)], "window", "size", "fingerprint")
     distances = [(w, i, (probe ^ bits).bit_count()) for w, probe in enumerate(probes) for i, bits in enumerate(prints)]
@@ -100,7 +108,9 @@ def test_every_item_that_stands_in_the_corpus_is_found(spark, corpus_dir, corpus
 
 def test_only_the_contaminated_among_odd_rows_go(spark, odd_docs):
     leaked = [prose(5, 40), prose(7, 40)]
-    benchmark = benchmark_of(spark, [*leaked, leaked[0], None, "", "12345"]).selectExpr("bigint(NULL) AS item_id", "text")
+    benchmark = benchmark_of(spark, [*leaked, leaked[0], None, "", "12345"]).selectExpr(
+        "bigint(NULL) AS item_id", "text"
+    )
     result = drop_contaminated(odd_docs, benchmark)
     rows = result.collect()
     assert ids_and_texts(rows) == ids_and_texts(row for row in ODD_ROWS if row["text"] not in leaked)

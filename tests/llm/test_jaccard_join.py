@@ -21,7 +21,11 @@ def shingles(text: str) -> frozenset:
 
 def all_links(texts: list[str]) -> dict[tuple[int, int], float]:
     sets = list(map(shingles, texts))
-    common = {(a, b): len(sets[a] & sets[b]) for a, b in combinations(range(len(texts)), 2) if 0.7 < len(sets[a]) / len(sets[b]) < 1.3}
+    common = {
+        (a, b): len(sets[a] & sets[b])
+        for a, b in combinations(range(len(texts)), 2)
+        if 0.7 < len(sets[a]) / len(sets[b]) < 1.3
+    }
     similar = {(a, b): count / (len(sets[a]) + len(sets[b]) - count) for (a, b), count in common.items()}
     return {ends: jaccard for ends, jaccard in similar.items() if jaccard >= 0.8}
 
@@ -41,7 +45,13 @@ def crowd() -> list[str]:
     rng, base, chained, short = random.Random(1), prose(1, 150), prose(2, 100), prose(3, 104)
     texts = [edited(base, *rng.sample(range(150), rng.randint(1, 4))) for _ in range(60)]
     texts += [edited(chained, *range(5, 5 + 10 * edits, 10)) for edits in range(10)]
-    texts += [texts[0]] * 40 + [prose(4, 30), prose(4, 30).upper().replace(" ", "\n "), "two words", "Two  words", "two"]
+    texts += [texts[0]] * 40 + [
+        prose(4, 30),
+        prose(4, 30).upper().replace(" ", "\n "),
+        "two words",
+        "Two  words",
+        "two",
+    ]
     texts += [short, " ".join(short.split()[:84]), " ".join(short.split()[21:])]
     return rng.sample(texts, len(texts))
 
@@ -62,7 +72,9 @@ def test_bands_agree_as_often_as_the_theory_says():
 
 
 def test_classes_and_links_are_those_of_all_pairs(spark, corpus_dir, corpus):
-    assert sorted(queries.near_duplicate_classes(spark, corpus_dir).collect()) == classes([row["text"] for row in corpus])
+    assert sorted(queries.near_duplicate_classes(spark, corpus_dir).collect()) == classes(
+        [row["text"] for row in corpus]
+    )
 
 
 def test_a_hot_bucket_is_cut_into_tiles_without_losing_or_repeating_a_link(spark, crowd):
@@ -79,14 +91,22 @@ def test_pairs_join_different_texts_with_their_exact_similarity(spark, as_on_a_c
 def test_one_row_of_each_class_stays_among_odd_rows(odd_docs):
     result = drop_near_duplicates(odd_docs)
     rows = result.collect()
-    assert ids_and_texts(rows) == Counter({(row["doc_id"], row["text"]) for row in ODD_ROWS if words_of(row["text"]) or row["doc_id"] == 1})
+    assert ids_and_texts(rows) == Counter(
+        {(row["doc_id"], row["text"]) for row in ODD_ROWS if words_of(row["text"]) or row["doc_id"] == 1}
+    )
     assert_columns_survive(result, odd_docs, rows)
 
 
 def test_every_odd_row_gets_a_class(odd_docs):
     linked = Counter(row[:3] for row in link_documents(odd_docs).collect())
     assert linked.total() == len(ODD_ROWS)
-    assert {row: count for row, count in linked.items() if row[2]} == {(1, 1, 3): 1, (2, 1, 3): 1, (3, 1, 3): 1, (None, 1, 3): 1, (7, 7, 1): 2}
+    assert {row: count for row, count in linked.items() if row[2]} == {
+        (1, 1, 3): 1,
+        (2, 1, 3): 1,
+        (3, 1, 3): 1,
+        (None, 1, 3): 1,
+        (7, 7, 1): 2,
+    }
 
 
 def test_no_documents_give_no_rows(no_docs):

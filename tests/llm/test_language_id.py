@@ -43,9 +43,15 @@ def test_held_out_documents_get_their_language(spark, corpus_dir, corpus):
 
 def test_words_are_labelled_where_a_text_switches_language(spark, corpus_dir, corpus):
     tagger = train_language_tagger(read_table(spark, corpus_dir, "documents").where("doc_id < 500"), Training(steps=60))
-    unseen = {row["lang"]: words[-40:-15] for row in corpus[500:] if len(words := words_of(row["text"])) > 300 and "|" not in words}
+    unseen = {
+        row["lang"]: words[-40:-15]
+        for row in corpus[500:]
+        if len(words := words_of(row["text"])) > 300 and "|" not in words
+    }
     order = ["de", "en", "fr", "es", "de"]
-    (row,) = identify_languages(numbered(spark, [" ".join(word for lang in order for word in unseen[lang])]), tagger).collect()
+    (row,) = identify_languages(
+        numbered(spark, [" ".join(word for lang in order for word in unseen[lang])]), tagger
+    ).collect()
     assert [segment.lang for segment in row.segments] == order
     assert [segment.first_word for segment in row.segments] == pytest.approx([0, 25, 50, 75, 100], abs=2)
     assert (row.lang_pred, row.score) == ("de", pytest.approx(0.4, abs=0.03))
@@ -54,7 +60,9 @@ def test_words_are_labelled_where_a_text_switches_language(spark, corpus_dir, co
 
 def test_odd_rows_without_a_letter_are_undetermined(odd_docs):
     rows = identify_languages(odd_docs, train_language_tagger(odd_docs, Training(steps=3))).collect()
-    expected = [(row["doc_id"], *(("en", 1) if any(map(str.isalpha, row["text"] or "")) else ("und", 0))) for row in ODD_ROWS]
+    expected = [
+        (row["doc_id"], *(("en", 1) if any(map(str.isalpha, row["text"] or "")) else ("und", 0))) for row in ODD_ROWS
+    ]
     assert Counter((row.doc_id, row.lang_pred, round(row.score, 9)) for row in rows) == Counter(expected)
 
 

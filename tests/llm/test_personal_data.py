@@ -45,12 +45,18 @@ PLAIN = {
 
 
 def plain_spans(text: str) -> list[str]:
-    spans = [(kind, found) for kind, (pattern, valid) in PLAIN.items() for found in re.finditer(pattern, text) if valid(found[0])]
+    spans = [
+        (kind, found)
+        for kind, (pattern, valid) in PLAIN.items()
+        for found in re.finditer(pattern, text)
+        if valid(found[0])
+    ]
     return [f"{kind}:{found.start()}:{found.end()}" for kind, found in sorted(spans, key=lambda span: span[1].start())]
 
 
 def test_the_report_lists_the_spans_of_plain_patterns(spark, tmp_path, corpus):
-    rng, pieces = random.Random(1), [*"..@@-_+ (é\n\U0001f600", "a", "a@b.c", "0", "0000", "18", "255", "256", "1.2", "+49 "]
+    rng = random.Random(1)
+    pieces = [*"..@@-_+ (é\n\U0001f600", "a", "a@b.c", "0", "0000", "18", "255", "256", "1.2", "+49 "]
     texts = [*(row["text"] for row in corpus), *MASKED, None, "é 1.2.3.4, 1.2.3.400; " * 700]
     texts += ["".join(rng.choices(pieces, k=60)) for _ in range(1500)]
     write_parquet(tmp_path / "documents.parquet", [doc(number, text) for number, text in enumerate(texts)], DOCUMENTS)

@@ -7,7 +7,17 @@ import pytest
 from tallyhouse.llm import queries
 from tallyhouse.llm.quality import MEASURES, QualityLimits, assess_documents, clean_documents
 from tallyhouse.plain_sql import statements
-from tests.llm.made_up import ODD_ROWS, assert_columns_survive, by_id, doc, documents, ids_and_texts, numbered, prose, words_of
+from tests.llm.made_up import (
+    ODD_ROWS,
+    assert_columns_survive,
+    by_id,
+    doc,
+    documents,
+    ids_and_texts,
+    numbered,
+    prose,
+    words_of,
+)
 from tests.support import compare_with_sql
 
 FOOTER = prose(0, 70)
@@ -16,7 +26,10 @@ FOOTER = prose(0, 70)
 @pytest.fixture(scope="module")
 def sites(spark):
     """A footer in six documents of one host, in five of another, and in many copies of one document of a third."""
-    rows = [doc(n, f"{prose(n, words)}\n\n{FOOTER} {n}\n---", source="six") for n, words in enumerate([30, 29, 80, 80, 80], 1)]
+    rows = [
+        doc(n, f"{prose(n, words)}\n\n{FOOTER} {n}\n---", source="six")
+        for n, words in enumerate([30, 29, 80, 80, 80], 1)
+    ]
     rows += [doc(6, f"* {FOOTER.upper()},  2024\r\n{prose(6, 80)}", source="six")]
     rows += [doc(n, f"{prose(n, 30)}\n{FOOTER} 1", source="five") for n in range(11, 16)]
     rows += [doc(n, f"{prose(20, 30)}\n{FOOTER} 1", source="copies") for n in range(21, 41)]
@@ -58,7 +71,12 @@ def test_a_line_must_also_be_frequent_for_the_size_of_its_host(spark, sites):
     larger = sites.union(documents(spark, [doc(n, prose(n, 30), source="six") for n in range(100, 106)]))
     rows = by_id(assess_documents(larger, QualityLimits(line_share=0.5)))
     assert (rows[2].removed_lines, rows[2].kept) == ([], True)
-    assert (rows[51].removed_lines, rows[51].n_left_words, rows[51].base_failed, rows[51].kept) == ([0, 2], 19, False, False)
+    assert (
+        rows[51].removed_lines,
+        rows[51].n_left_words,
+        rows[51].base_failed,
+        rows[51].kept,
+    ) == ([0, 2], 19, False, False)
 
 
 def test_every_odd_row_is_judged_on_its_own(odd_docs):

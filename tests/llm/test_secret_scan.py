@@ -43,7 +43,9 @@ HARMLESS = [
 
 
 def shaped_spans(text: str) -> list[str]:
-    assigned = re.finditer(r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", text, re.I | re.A)
+    assigned = re.finditer(
+        r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", text, re.I | re.A
+    )
     spans = [("assign", found) for found in assigned if len(found[2]) >= 12]
     spans += [("access", found) for found in re.finditer("AKIA[A-Z0-9]+", text) if len(found[0]) >= 18]
     spans += [("hex", found) for found in re.finditer("[0-9a-f]+", text) if len(found[0]) >= 16]
@@ -68,7 +70,11 @@ def test_values_fall_into_their_patterns(value, patterns):
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.sampled_from([*WORDS, "1999", "3.4.", "qwer", "aaa", "Z", "7", "#", "P@ss"]), min_size=1, max_size=5).map("".join))
+@given(
+    st.lists(
+        st.sampled_from([*WORDS, "1999", "3.4.", "qwer", "aaa", "Z", "7", "#", "P@ss"]), min_size=1, max_size=5
+    ).map("".join)
+)
 def test_no_segmentation_is_cheaper(value):
     patterns = list(GUESSER.patterns(value))
 

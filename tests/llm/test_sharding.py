@@ -42,14 +42,18 @@ def test_the_manifest_has_every_document_in_a_slot_of_its_own(spark, corpus_dir,
     rows = sorted(queries.shard_manifest(spark, corpus_dir).collect())
     assert sorted((row.shard, row.slot) for row in rows) == all_places(len(corpus), 24)
     contents = [(row["doc_id"], row["text"].encode()) for row in corpus]
-    assert [(*row[:4], row.grown_shard) for row in rows] == [(n, len(text) + 8, zlib.crc32(text), "rows", None) for n, text in contents]
+    assert [(*row[:4], row.grown_shard) for row in rows] == [
+        (n, len(text) + 8, zlib.crc32(text), "rows", None) for n, text in contents
+    ]
 
 
 def test_many_blocks_give_one_even_shuffle_that_depends_on_the_seed_alone(spark, as_on_a_cluster):
     docs = spark.range(9001).selectExpr("id AS doc_id", "if(id % 3 = 0, 'copy', string(id)) AS text")
 
     def places(source, seed: int) -> list[tuple]:
-        return [(row.shard, row.slot) for row in sorted(shuffle_into_shards(source, 3, seed, block_bytes=40_000).collect())]
+        return [
+            (row.shard, row.slot) for row in sorted(shuffle_into_shards(source, 3, seed, block_bytes=40_000).collect())
+        ]
 
     first = places(docs, 1)
     assert sorted(first) == all_places(9001, 3)

@@ -27,7 +27,9 @@ class PlainTree:
                 self.following[history[start:]][token] += 1
         self.seen = Counter({context: counts.total() for context, counts in self.following.items()})
         least = max(settings.min_count, settings.min_share * self.seen[()])
-        chosen = [c for c, seen in self.seen.items() if c and seen >= least and self.divergence(c) >= settings.min_divergence]
+        chosen = [
+            c for c, seen in self.seen.items() if c and seen >= least and self.divergence(c) >= settings.min_divergence
+        ]
         self.retained = {(), *(context[start:] for context in chosen for start in range(len(context)))}
 
     def events(self, text: str | None) -> list[tuple]:
@@ -41,7 +43,9 @@ class PlainTree:
         for token, count in self.following[context].items():
             others = self.following[context] - Counter([token])
             in_suffix = max(self.following[context[1:]][token] - 1, 1) / (self.seen[context[1:]] - 1)
-            gain += count * math.log2((max(others[token] - 1, 0) + len(others) * in_suffix) / others.total() / in_suffix)
+            gain += count * math.log2(
+                (max(others[token] - 1, 0) + len(others) * in_suffix) / others.total() / in_suffix
+            )
         return gain / self.seen[context]
 
     def probability(self, context: tuple, token: str) -> float:
@@ -49,7 +53,9 @@ class PlainTree:
         if not context:
             return (counts[token] + 1) / (self.seen[()] + len(counts) + 1)
         shorter = self.probability(context[1:], token)
-        return (max(counts[token] - 1, 0) + len(counts) * shorter) / self.seen[context] if context in self.retained else shorter
+        if context not in self.retained:
+            return shorter
+        return (max(counts[token] - 1, 0) + len(counts) * shorter) / self.seen[context]
 
     def figures(self, text: str | None) -> tuple:
         events = self.events(text)
@@ -95,7 +101,9 @@ def test_packets_deliver_and_sum_every_record(monkeypatch):
     monkeypatch.setattr(packets, "RECORDS_PER_SHARD", 30)
     monkeypatch.setattr(packets, "_RECORDS_AT_ONCE", 20)
     layout, keys = np.dtype([("key", "i8"), ("value", "i4")]), np.random.default_rng(1).integers(-20, 20, 900)
-    sent = [row for part in np.split(keys, 9) for row in packets.pack([part, part * 0 + 1], layout, part % 2).to_pylist()]
+    sent = [
+        row for part in np.split(keys, 9) for row in packets.pack([part, part * 0 + 1], layout, part % 2).to_pylist()
+    ]
     summed = packets.sum_records([packet for packet in sent if packet["shard"] == 1], layout, ["key"])
     assert dict(zip(*summed.values())) == Counter(keys[keys % 2 == 1])
 

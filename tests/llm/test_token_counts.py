@@ -31,7 +31,11 @@ def test_every_limit_and_percentile_is_answered_exactly(spark, corpus_dir, corpu
 def test_histograms_of_vast_corpora_add_up(spark, as_on_a_cluster):
     histograms = table(spark, [(10, 3 * 10**10), (10, 10**10), (5000, 10**10)], "length", "documents")
     rows = length_profile(histograms, [100]).select("length", "truncated_tokens", "percentiles").collect()
-    assert rows == [(10, 5 * 10**11, list(range(1, 81))), (100, 14 * 10**11, []), (5000, 504 * 10**11, list(range(81, 101)))]
+    assert rows == [
+        (10, 5 * 10**11, list(range(1, 81))),
+        (100, 14 * 10**11, []),
+        (5000, 504 * 10**11, list(range(81, 101))),
+    ]
 
 
 def test_every_odd_row_is_counted(odd_docs):
