@@ -7,6 +7,8 @@
 4. A candidate pair is verified on its full shingle sets, in the tile of the first band that it shares.
 
 Classes and link counts are reduced inside the tiles, so a large group of near copies never becomes a list of pairs.
+Counting its links takes all of its tiles. Deduplication needs only the classes, and skips the tiles that add
+nothing to them.
 
 Words are split at white space and lower-cased. A null text is empty, and all texts without words are alike.
 Every row is a document, also if its id is null or repeated. An empty table gives an empty result.
@@ -26,8 +28,11 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import arrays, minhash
 from tallyhouse.llm.frames import stored, text_or_empty, whole_row
 from tallyhouse.operators.components import connected_components
+from tallyhouse.operators.grouping import aggregate
 from tallyhouse.operators.joins import broadcast_if_small, lookup_join
 
+_ANY_BLOCK = "pmod(xxhash64(node, leader), blocks)"
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -56,7 +61,8 @@ def link_documents(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     documents that are similar enough, exact copies included. `copy_of` is the least id with the same text.
     """
     signed, texts = _signed_and_distinct(docs, similarity)
-    classes = _classes(docs, texts, similarity)
+    neighbourhoods = _Neighbourhoods(docs, texts, similarity)
+    classes = _classes(texts, neighbourhoods.stars(neighbourhoods.all_tiles()))
     return lookup_join(signed.select("key.*"), classes, ["digest"], "left").selectExpr(
         "doc_id",
         "coalesce(survivor.doc_id, doc_id) AS class_id",
@@ -73,7 +79,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
         return pa.table({"a": tile["doc_id"].take(left), "b": tile["doc_id"].take(right), "jaccard": jaccard})
 
     _, texts = _signed_and_distinct(docs, similarity)
-    links = _tiles(docs, texts, similarity).applyInArrow(list_links, "a long, b long, jaccard double")
+    tiles = _Neighbourhoods(docs, texts, similarity).all_tiles()
+    links = tiles.applyInArrow(list_links, "a long, b long, jaccard double")
     ids = F.array_sort(F.array("a", "b"))
     return links.select(ids[0].alias("left_id"), ids[1].alias("right_id"), "jaccard")
 
@@ -81,7 +88,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The documents with all their columns, exactly one of each class: that with the least id, null ids last."""
     signed, texts = _signed_and_distinct(docs, similarity)
-    classes = _classes(docs, texts, similarity).select("digest", "survivor")
+    classes = _classes(texts, _Neighbourhoods(docs, texts, similarity).connecting_stars()).select("digest", "survivor")
     members = lookup_join(signed.select("key", "key.digest"), classes, ["digest"])
     counted = members.groupBy("key", F.expr("key = survivor AS survives")).count()
     surplus = stored(counted.where("NOT survives OR count > 1"), "surplus-documents")
@@ -138,24 +145,71 @@ def _candidates(texts: DataFrame, bands: int) -> DataFrame:
     return stored(described, "candidates")
 
 
-def _tiles(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> GroupedData:
-    """The candidates with their texts, grouped by `leader` and by a `low` and a `high` block of its neighbourhood."""
-    candidates = _candidates(texts, similarity.banding.bands)
-    leader = F.explode("neighbourhoods").alias("leader")
-    load = F.greatest(F.col("size") / similarity.block_shingles, F.lit(1 / similarity.block_texts))
-    blocks = candidates.select("size", leader).groupBy("leader").agg(F.ceil(F.sum(load)).alias("blocks"))
-    large = stored(blocks.where("blocks > 1"), "large-neighbourhoods")
-
-    fetched = docs.select(_key(), text_or_empty()).join(broadcast_if_small(candidates), "key").distinct()
-    members = fetched.select("node", "key.doc_id", "copies", "leaders", "text", leader)
-    return (
-        members.join(broadcast_if_small(large), "leader", "left")
-        .fillna({"blocks": 1})
-        .withColumn("block", F.expr("pmod(xxhash64(node), blocks)"))
-        .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .groupBy("leader", "low", "high")
-    )
+class _Neighbourhoods:
+    """The candidates of a corpus around their leaders, and the ways to compare them."""
+
+    def __init__(self, docs: DataFrame, texts: DataFrame, similarity: Similarity):
+        self._similarity = similarity
+        candidates, leader = _candidates(texts, similarity.banding.bands), F.explode("neighbourhoods").alias("leader")
+        self._memberships = candidates.select("node", "size", leader)
+        load = F.greatest(F.col("size") / similarity.block_shingles, F.lit(1 / similarity.block_texts))
+        blocks = self._memberships.groupBy("leader").agg(F.ceil(F.sum(load)).alias("blocks"))
+        self._large = stored(blocks.where("blocks > 1"), "large-neighbourhoods")
+        fetched = docs.select(_key(), text_or_empty()).join(broadcast_if_small(candidates), "key").distinct()
+        members = fetched.select("node", "key.doc_id", "copies", "leaders", "text", leader)
+        self._members = lookup_join(members, self._large, ["leader"], "left").fillna({"blocks": 1})
+
+    def all_tiles(self) -> GroupedData:
+        """Every block with every block of its neighbourhood."""
+        return _tiles(self._members, _ANY_BLOCK, "sequence(0, blocks - 1)")
+
+    def stars(self, tiles: GroupedData) -> DataFrame:
+        """Each `node` with links in a tile: how many documents they lead to, and its connected group's `root` there."""
+        similarity = self._similarity
+
+        def reduce_links(key, tile):
+            tile = tile.sort_by("node")
+            left, right, _ = _verify(key, tile, similarity)
+            ends, partners = np.concatenate([left, right]), np.concatenate([right, left])
+            links = np.bincount(ends, tile["copies"].to_numpy()[partners], len(tile)).astype(np.int64)
+            roots = tile["node"].take(_least_connected(len(tile), ends, partners))
+            return pa.table({"node": tile["node"], "root": roots, "links": links}).filter(links > 0)
+
+        return stored(tiles.applyInArrow(reduce_links, "node long, root long, links long"), "tile-links")
+
+    def connecting_stars(self) -> DataFrame:
+        """Stars that connect what those of all tiles connect, though they count fewer links.
+
+        Each block first meets only itself and the two beside it. That joins most of a crowd of near copies into one
+        group, within which nothing is left to find. Only the texts outside that group then meet all others.
+        """
+        beside = "array_distinct(array(block, pmod(block - 1, blocks), pmod(block + 1, blocks)))"
+        stars, crowds = self.stars(_tiles(self._members, _ANY_BLOCK, beside)), self._large.where("blocks > 3")
+        if crowds.isEmpty():
+            return stars
+        components = _components(stars)
+
+        def with_group(rows: DataFrame) -> DataFrame:
+            return lookup_join(rows, components, ["node"], "left").withColumn("group", F.coalesce("component", "node"))
+
+        groups = with_group(lookup_join(self._memberships, crowds, ["leader"])).groupBy("leader", "blocks", "group")
+        outer = "ceil(blocks * (1 - max(count) / sum(count)))"
+        split = aggregate(groups.count(), ["leader", "blocks"], main="max_by(group, count)", outer_blocks=outer)
+        unsettled = stored(split.where("outer_blocks > 0").drop("blocks"), "unsettled-crowds")
+        tiles = _tiles(
+            with_group(lookup_join(self._members, unsettled, ["leader"])),
+            f"if(group = main, outer_blocks + {_ANY_BLOCK}, pmod(xxhash64(node), outer_blocks))",
+            "sequence(0, outer_blocks + if(group = main, 0, blocks) - 1)",
+        )
+        return stars.union(self.stars(tiles))
+
+
+def _tiles(members: DataFrame, block: str, others: str) -> GroupedData:
+    """Members grouped by `leader` and a `low` and `high` block, given SQL for their block and the blocks it meets."""
+    placed = members.selectExpr("*", f"{block} AS block").selectExpr("*", f"explode({others}) AS other")
+    tile = "leader", "least(block, other) AS low", "greatest(block, other) AS high"
+    carried = "block", "node", "doc_id", "copies", "leaders", "text"
+    return placed.selectExpr(*tile, *carried).groupBy("leader", "low", "high")
 
 
 def _verify(key: tuple, tile: pa.Table, similarity: Similarity) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -184,21 +238,13 @@ def _least_connected(size: int, ends: np.ndarray, partners: np.ndarray) -> np.nd
     return least
 
 
-def _classes(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The texts with links or copies: `digest`, `key`, `n_links` and the least key of their class, its `survivor`."""
+def _components(stars: DataFrame) -> DataFrame:
+    return connected_components(stars.selectExpr("node AS a", "root AS b"))
 
-    def reduce_links(key, tile):
-        tile = tile.sort_by("node")
-        left, right, _ = _verify(key, tile, similarity)
-        ends, partners = np.concatenate([left, right]), np.concatenate([right, left])
-        links = np.bincount(ends, tile["copies"].to_numpy()[partners], len(tile)).astype(np.int64)
-        roots = tile["node"].take(_least_connected(len(tile), ends, partners))
-        return pa.table({"node": tile["node"], "root": roots, "links": links}).filter(links > 0)
-
-    tiles = _tiles(docs, texts, similarity)
-    stars = stored(tiles.applyInArrow(reduce_links, "node long, root long, links long"), "tile-links")
-    components = connected_components(stars.selectExpr("node AS a", "root AS b"))
-    links = stars.groupBy("node").agg(F.sum("links").alias("links")).join(components, "node", "left")
+
+def _classes(texts: DataFrame, stars: DataFrame) -> DataFrame:
+    """The texts with links or copies: `digest`, `key`, `n_links` and the least key of their class, its `survivor`."""
+    links = stars.groupBy("node").agg(F.sum("links").alias("links")).join(_components(stars), "node", "left")
     linked = texts.join(links, "node", "left").selectExpr(
         "digest", "key", "coalesce(component, node) AS component", "coalesce(links, 0) + copies - 1 AS n_links"
     )

@@ -81,6 +81,11 @@ def test_a_hot_bucket_is_cut_into_tiles_without_losing_or_repeating_a_link(spark
     assert sorted(link_documents(numbered(spark, crowd), Similarity(block_texts=8)).collect()) == classes(crowd)
 
 
+def test_deduplication_skips_tiles_and_still_finds_every_class(spark, crowd):
+    kept = drop_near_duplicates(numbered(spark, crowd), Similarity(block_texts=2)).select("doc_id").collect()
+    assert sorted(kept) == sorted({(least,) for _, least, _, _ in classes(crowd)})
+
+
 def test_pairs_join_different_texts_with_their_exact_similarity(spark, as_on_a_cluster, crowd):
     firsts = set(map(crowd.index, crowd))
     expected = [(*ends, jaccard) for ends, jaccard in all_links(crowd).items() if firsts.issuperset(ends)]
