@@ -48,3 +48,39 @@ def forward_backward(scores: np.ndarray, lengths: np.ndarray, transitions: np.nd
         np.multiply(scaled, backward, out=forward[before])
         weights[before] *= backward / (backward @ total)
     return Posterior(forward[places], expected * moves)
+
+
+def label_probabilities(
+    scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray, piece: int = 1024
+) -> np.ndarray:
+    """The `labels` of `forward_backward`, in a number of steps that hardly grows with the longest sequence.
+
+    Long sequences are cut into pieces that run side by side. The exact messages that a piece would get from the
+    rest of its sequence are added to the scores at its two ends.
+    """
+    counts = -(-lengths // piece)
+    before = arrays.ranges(0, counts) * piece
+    starts, left = np.repeat(arrays.offsets(lengths)[:-1], counts) + before, np.repeat(lengths, counts) - before
+    sizes, cut = np.minimum(left, piece), np.flatnonzero(before + left > piece)
+    moves, informed = np.exp(transitions), scores.copy()
+    through = dict(zip(cut, _transfers(scores, starts[cut], sizes[cut], moves)))
+    message = uniform = np.ones(len(moves))
+    for number in cut:
+        message = message / message.sum() @ through[number - 1] @ moves if before[number] else uniform
+        informed[starts[number]] += np.log(message)
+    for number in cut[::-1]:
+        message = moves @ through[number + 1] @ message / message.sum() if left[number] > piece else uniform
+        informed[starts[number] + sizes[number] - 1] += np.log(message)
+    return forward_backward(informed, sizes, transitions).labels
+
+
+def _transfers(scores: np.ndarray, starts: np.ndarray, sizes: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """For each piece, the relative weight of its labellings by their first and their last label."""
+    transfers = np.tile(np.eye(len(moves)), (len(starts), 1, 1))
+    for position in range(sizes.max(initial=0)):
+        going = sizes > position
+        here = scores[starts[going] + position, None, :]
+        reached = np.tensordot(transfers[going], moves, 1) if position else transfers
+        reached = reached * np.exp(here - here.max(axis=2, keepdims=True))
+        transfers[going] = reached / reached.sum(axis=(1, 2), keepdims=True)
+    return transfers

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tallyhouse.llm import arrays
-from tallyhouse.llm.crf import forward_backward
+from tallyhouse.llm.crf import forward_backward, label_probabilities
 
 _HASHED_FEATURES = 2**17
 _LONGEST_GRAM, _LONGEST_AFFIX = 3, 4
@@ -75,7 +75,7 @@ class WordTagger:
     def probabilities(self, words: arrays.Words) -> np.ndarray:
         """For each word the probability of each language, given its whole text."""
         scores = self._scores(*self._features(words.vocabulary), len(words.vocabulary))
-        return forward_backward(scores[words.codes], words.counts, self.transitions).labels
+        return label_probabilities(scores[words.codes], words.counts, self.transitions)
 
     def _features(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of the word and of the feature, for each feature that a word has."""

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.crf import forward_backward
+from tallyhouse.llm.crf import forward_backward, label_probabilities
 from tallyhouse.llm.language_id import identify_languages, train_language_tagger
 from tallyhouse.llm.word_tagger import Training
 from tallyhouse.sources.tables import read_table
@@ -29,9 +29,17 @@ def test_forward_backward_gives_the_sums_over_all_labellings():
     assert np.allclose(posterior.labels, labels) and np.allclose(posterior.transitions, transitions)
 
 
+@pytest.mark.parametrize("piece", [1, 3, 4])
+def test_cutting_sequences_into_pieces_changes_no_probability(piece):
+    random, lengths = np.random.default_rng(2), np.array([12, 0, 3, 4, 1, 29])
+    scores, moves = random.normal(size=(lengths.sum(), 3)), 3 * random.normal(size=(3, 3))
+    whole = forward_backward(scores, lengths, moves).labels
+    assert np.allclose(label_probabilities(scores, lengths, moves, piece), whole)
+
+
 def test_a_very_long_sequence_with_extreme_scores_does_not_underflow():
-    scores = np.tile([[900.0, 0.0], [0.0, 900.0]], (10_000, 1))
-    assert np.allclose(forward_backward(scores, np.array([20_000]), 5 * np.eye(2)).labels, scores / 900)
+    scores = np.tile([[900.0, 0.0], [0.0, 900.0]], (500_000, 1))
+    assert np.allclose(label_probabilities(scores, np.array([1_000_000]), 5 * np.eye(2)), scores / 900)
 
 
 def test_held_out_documents_get_their_language(spark, corpus_dir, corpus):
