@@ -153,7 +153,7 @@ class _Neighbourhoods:
         candidates, leader = _candidates(texts, similarity.banding.bands), F.explode("neighbourhoods").alias("leader")
         self._memberships = candidates.select("node", "size", leader)
         load = F.greatest(F.col("size") / similarity.block_shingles, F.lit(1 / similarity.block_texts))
-        blocks = self._memberships.groupBy("leader").agg(F.ceil(F.sum(load)).alias("blocks"))
+        blocks = self._memberships.groupBy("leader").agg(F.ceil(F.sum(F.least(load, F.lit(1)))).alias("blocks"))
         self._large = stored(blocks.where("blocks > 1"), "large-neighbourhoods")
         fetched = docs.select(_key(), text_or_empty()).join(broadcast_if_small(candidates), "key").distinct()
         members = fetched.select("node", "key.doc_id", "copies", "leaders", "text", leader)

@@ -55,7 +55,9 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, block_bytes
     targets = targets.selectExpr("block", f"{shard} AS shard", f"least({shard_size} - {first_slot}, {slots}) AS count")
     matrix = _communication_matrix(sizes.groupBy(source).count(), targets.where("count > 0"), math.isqrt(blocks), seed)
 
-    dealt = _deal(rows.select(source, "hash", "row"), matrix, seed)
+    # Rows that agree in id and text are put in order by their other columns.
+    content = F.xxhash64("hash", F.col("row").dropFields("text").cast("string")).alias("content")
+    dealt = _deal(rows.select(source, content, "row"), matrix, seed)
     slot = F.expr(first_slot) + F.row_number().over(Window.partitionBy("block").orderBy("ticket")) - 1
     placed = F.col("row").withField("shard", F.expr(f"int({shard})")).withField("slot", F.col("slot"))
     exchanged = dealt.repartitionById(shuffle_tasks(docs.sparkSession), "block")
@@ -105,7 +107,7 @@ def _deal(rows: DataFrame, matrix: DataFrame, seed: int) -> DataFrame:
         blocks = random.permutation(np.repeat(counts["block"].to_numpy(), counts["count"].to_numpy()))
         if len(blocks) != len(held):
             raise ValueError("The documents changed while they were shuffled")
-        rank = np.argsort(np.argsort(held["hash"].to_numpy()))
+        rank = np.argsort(np.argsort(held["content"].to_numpy()))
         tickets = random.integers(2**63, size=len(held))
         return pa.table({"row": held["row"], "block": blocks[rank].astype(np.int32), "ticket": tickets[rank]})
 
