@@ -27,6 +27,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.stage.maxConsecutiveAttempts", "30")
         .config("spark.sql.session.timeZone", "Asia/Kolkata")
+        .config("spark.sql.ui.retainedExecutions", "3000")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )

@@ -8,7 +8,7 @@ import pytest
 from tallyhouse.catalog import JOBS
 from tallyhouse.plain_sql import statements
 from tests.made_up import odd_tables, write_tables
-from tests.support import compare_with_sql, like_large_data, plan_of, side_by_side
+from tests.support import compare_with_sql, executed_plans, like_large_data, side_by_side
 
 STATEMENTS = statements()
 
@@ -30,12 +30,13 @@ def row_counts(request, spark, tables, tmp_path_factory):
     def check(name: str) -> int:
         data_dir = loaded or write_tables(root / name, **content)
         result = JOBS[name](spark, data_dir)
-        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
         return compare_with_sql(result, STATEMENTS[name], data_dir) if name in STATEMENTS else len(result.collect())
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    with like_large_data(spark) if tables == "odd-as-if-large" else nullcontext():
-        return side_by_side(check, [case["name"] for case in selected if case["tables"] == tables])
+    with like_large_data(spark) if tables == "odd-as-if-large" else nullcontext(), executed_plans(spark) as plans:
+        counts = side_by_side(check, [case["name"] for case in selected if case["tables"] == tables])
+    assert [plan for plan in plans if re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)] == []
+    return counts
 
 
 @pytest.mark.parametrize("name", JOBS)
