@@ -51,8 +51,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, matching: Matchi
     Columns: `doc_id`, `item_id`, and of the best window its `similarity`, the Hamming `distance` of the
     fingerprints and its `first_word`, counted from 0.
     """
-    best = F.max_by(F.struct("similarity", "distance", "first_word"), F.struct("similarity", -F.col("first_word"), "item"))
-    matches = _matches(docs, benchmark, matching).groupBy("key", "item.item_id").agg(best.alias("best"))
+    best = F.expr("max_by(struct(similarity, distance, first_word), struct(similarity, -first_word, item)) AS best")
+    matches = _matches(docs, benchmark, matching).groupBy("key", "item.item_id").agg(best)
     return matches.select("key.doc_id", "item_id", "best.*")
 
 
@@ -62,17 +62,6 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
     return docs.select(row_key(), whole_row()).join(key_set(contaminated), "key", "anti").select("row.*")
 
 
-def simhash(shingles: Column) -> Column:
-    """The fingerprint of an array of `shingle` hashes with `weight`s: each bit is their weighted majority."""
-
-    def majority(bit: Column) -> Column:
-        votes = F.aggregate(shingles, _zero(), lambda total, s: total + (2 * F.getbit(s.shingle, bit) - 1) * s.weight)
-        return (votes > 0).cast("long")
-
-    bits = F.sequence(F.lit(_BITS - 1), F.lit(0))
-    return F.aggregate(bits, _zero(), lambda higher, bit: F.shiftleft(higher, 1).bitwiseOR(majority(bit)))
-
-
 def within_radius(windows: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
     """Each of `windows` once with each `item` of its `size` whose `fingerprint` is near, and their `distance`.
 
@@ -139,7 +128,7 @@ def _shingles(texts: DataFrame, matching: Matching) -> DataFrame:
 def _items(item_shingles: DataFrame, weights: DataFrame) -> DataFrame:
     weighted = lookup_join(item_shingles, weights.drop("sizes"), ["shingle"]).withColumnRenamed("key", "item")
     bags = weighted.groupBy("item", "size").agg(F.collect_list(F.struct("shingle", "weight")).alias("shingles"))
-    return bags.withColumns({"total": _weight_of(F.col("shingles")), "fingerprint": simhash(F.col("shingles"))})
+    return _with_fingerprints(bags.withColumn("total", _weight_of(F.col("shingles"))))
 
 
 def _windows(hits: DataFrame, longest: int, unknown_weight: Column, threshold: float) -> DataFrame:
@@ -161,15 +150,24 @@ def _windows(hits: DataFrame, longest: int, unknown_weight: Column, threshold: f
     needed = F.greatest((threshold * F.col("span")).cast("int"), F.lit(1))
     dense = opened.where(F.get("hits", F.col("number") + needed - 1).position < F.expr("first_word + size"))
     inside = F.expr("filter(slice(hits, number + 1, size), hit -> hit.position < first_word + size)")
-    shingles = F.transform(inside, lambda hit: hit.dropFields("position", "sizes")).alias("shingles")
+    # A filter stops at a generator. Pushed further down, it would cut the window out again for each use.
+    shingles = F.explode(F.array(F.transform(inside, lambda hit: hit.dropFields("position", "sizes"))))
     known = _weight_of(F.col("shingles"))
-    return (
-        dense.select("key", "first_word", "size", "span", shingles)
-        .withColumn("total", known + (F.col("span") - F.size("shingles")) * unknown_weight)
-        .where(known / F.col("total") >= threshold)
-        .withColumn("fingerprint", simhash(F.col("shingles")))
-        .drop("span")
-    )
+    windows = dense.select("key", "text_size", "stretch", "first_word", "size", "span", shingles.alias("shingles"))
+    weighed = windows.withColumn("total", known + (F.col("span") - F.size("shingles")) * unknown_weight)
+    return _with_fingerprints(weighed.where(known / F.col("total") >= threshold)).drop("text_size", "stretch", "span")
+
+
+def _with_fingerprints(bags: DataFrame) -> DataFrame:
+    """Add to distinct rows the SimHash of their `shingles`: each bit is the weighted majority of that bit of theirs.
+
+    The votes are summed by an aggregate, which is compiled where functions over arrays are interpreted. It needs
+    no shuffle as long as the rows still have the columns by which they were last grouped.
+    """
+    votes = (f"sum(if(getbit(shingle, {bit}) = 1, weight, -weight))" for bit in range(_BITS))
+    bits = ", ".join(f"if({vote} > 0, shiftleft(1L, {bit}), 0L)" for bit, vote in enumerate(votes))
+    fingerprint = F.expr(f"aggregate(array({bits}), 0L, (others, bit) -> others | bit) AS fingerprint")
+    return bags.select("*", F.inline("shingles")).groupBy(*bags.columns).agg(fingerprint)
 
 
 def _shared_weight(left: Column, right: Column) -> Column:
