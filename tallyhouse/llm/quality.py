@@ -61,7 +61,7 @@ def assess_documents(docs: DataFrame, limits: QualityLimits = QualityLimits()) -
 def clean_documents(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
     """The kept documents with all their columns, without the removed lines."""
     verdicts = _verdicts(docs, limits).select("key", "kept", "removed_lines")
-    changes = stored(verdicts.where("NOT kept OR size(removed_lines) > 0"), "changed-documents")
+    changes = stored(verdicts.where("NOT kept OR size(removed_lines) > 0").distinct(), "changed-documents")
     rows = docs.select(row_key("source"), whole_row()).join(broadcast_if_small(changes), "key", "left")
     lined = rows.where("kept IS NOT FALSE").withColumn("lines", F.when(F.col("kept"), F.split("row.text", "\n")))
     left = F.expr("transform(array_except(sequence(0, size(lines) - 1), removed_lines), number -> lines[number])")

@@ -67,6 +67,11 @@ def test_lines_go_where_their_host_repeats_them_and_depleted_documents_with_them
     assert all(after[n] == row for n, row in before.items() if row.source in ("five", "copies"))
 
 
+def test_repeated_rows_lose_their_lines_and_stay_as_many(sites):
+    cleaned = clean_documents(sites.union(sites)).where("doc_id = 52")
+    assert ids_and_texts(cleaned.collect()) == {(52, prose(52, 20)): 2}
+
+
 def test_a_line_must_also_be_frequent_for_the_size_of_its_host(spark, sites):
     larger = sites.union(documents(spark, [doc(n, prose(n, 30), source="six") for n in range(100, 106)]))
     rows = by_id(assess_documents(larger, QualityLimits(line_share=0.5)))
