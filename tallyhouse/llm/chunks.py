@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from collections.abc import Iterator
+from itertools import accumulate, pairwise
+from typing import NamedTuple
 
 import numpy as np
 
@@ -47,41 +48,67 @@ def shareable_chunks(texts: list[bytes], mean_bytes: int) -> Iterator[tuple[int,
                 yield number, start, chunk
 
 
-def encode_around(codec: Codec, content: bytes, reused: Iterable[tuple[int, int, bytes]]) -> bytes:
-    """The ids of a UTF-8 text, given the start, end and ids of some of its chunks, in order."""
-    parts, position = [], 0
-    for start, end, ids in [*reused, (len(content), len(content), b"")]:
-        between = content[position:start].decode()
-        parts += [(between, codec.encode(between)), (content[start:end].decode(), ids)]
-        position = end
-    return stitch(codec, [part for part in parts if part[0]])
-
-
-def stitch(codec: Codec, parts: list[tuple[str, bytes]]) -> bytes:
-    """The ids of a whole text, from its parts and the ids that each has on its own."""
-    text, ids, join = "".join(part for part, _ in parts), bytearray(), 0
-    for part, following in parts:
-        tail, head, seam = _repair(codec, text, join, join + len(part)) if join else (b"", b"", b"")
-        if not (ids.endswith(tail) and following.startswith(head)):
-            raise ValueError("The ids of a chunk are not those that this tokenizer gives it")
-        ids[len(ids) - len(tail) :] = seam + following[len(head) :]
-        join += len(part)
-    return bytes(ids)
-
-
-def _repair(codec: Codec, text: str, join: int, end: int) -> tuple[bytes, bytes, bytes]:
-    """The ids just before a join, those just after it, and those that replace both.
-
-    A window of whole words around the join is encoded again, and widened until its outermost tokens agree with
-    those of the two sides.
+def encode_around(codec: Codec, texts: list[bytes], reused: list[list[tuple[int, int, bytes]]]) -> list[bytes]:
+    """The ids of UTF-8 texts, given for each the start, end and ids of some of its chunks, in order."""
+    documents = []
+    for content, chunks in zip(texts, reused, strict=True):
+        parts, position = [], 0
+        for start, end, ids in chunks:
+            parts += [(content[position:start].decode(), None), (content[start:end].decode(), ids)]
+            position = end
+        documents.append([part for part in [*parts, (content[position:].decode(), None)] if part[0]])
+    fresh = iter(codec.encode([part for parts in documents for part, ids in parts if ids is None]))
+    return stitch(codec, [[(part, next(fresh) if ids is None else ids) for part, ids in parts] for parts in documents])
+
+
+def stitch(codec: Codec, documents: list[list[tuple[str, bytes]]]) -> list[bytes]:
+    """The ids of whole texts, from their parts and the ids that each part has on its own."""
+    joins = []
+    for parts in documents:
+        text, ends = "".join(part for part, _ in parts), accumulate(len(part) for part, _ in parts)
+        joins += [_Join(text, position, end) for position, end in pairwise(ends)]
+    repairs, stitched = iter(_repair(codec, joins)), []
+    for parts in documents:
+        ids = bytearray(parts[0][1] if parts else b"")
+        for (_, following), (tail, head, seam) in zip(parts[1:], repairs):
+            if not (ids.endswith(tail) and following.startswith(head)):
+                raise ValueError("The ids of a chunk are not those that this tokenizer gives it")
+            ids[len(ids) - len(tail) :] = seam + following[len(head) :]
+        stitched.append(bytes(ids))
+    return stitched
+
+
+class _Join(NamedTuple):
+    """The `position` in a text at which a part begins, and the `end` of that part."""
+
+    text: str
+    position: int
+    end: int
+
+    def window(self, margin: int) -> tuple[str, str]:
+        """The whole words that cover `margin` characters before the join, and those that do so after it."""
+        before = _LAST_WORD_END.match(self.text, 0, max(self.position - margin + 1, 0))
+        after = _NEXT_WORD_END.search(self.text, self.position + margin - 1, self.end)
+        low, high = before.end() if before else 0, after.end() if after else self.end
+        return self.text[low : self.position], self.text[self.position : high]
+
+
+def _repair(codec: Codec, joins: list[_Join]) -> list[tuple[bytes, bytes, bytes]]:
+    """For each join the ids just before it, those just after it, and those that replace both.
+
+    A window around the join is encoded again, and widened until its outermost tokens agree with those of the two sides.
     """
     token, margin = codec.dtype.itemsize, 0
-    while True:
-        before = _LAST_WORD_END.match(text, 0, max(join - margin + 1, 0))
-        after = _NEXT_WORD_END.search(text, join + margin - 1, end)
-        low, high = before.end() if before else 0, after.end() if after else end
-        tail, head, seam = map(codec.encode, (text[low:join], text[join:high], text[low:high]))
-        agrees_left, agrees_right = low == 0 or seam[:token] == tail[:token], high == end or seam[-token:] == head[-token:]
-        if seam == tail + head or agrees_left and agrees_right:
-            return tail, head, seam
+    repairs, pending = {}, dict(enumerate(joins))
+    while pending:
+        windows = {number: join.window(margin) for number, join in pending.items()}
+        encoded = iter(codec.encode([text for left, right in windows.values() for text in (left, right, left + right)]))
+        for (number, (left, right)), tail, head, seam in zip(windows.items(), encoded, encoded, encoded):
+            _, position, end = joins[number]
+            agrees_left = len(left) == position or seam[:token] == tail[:token]
+            agrees_right = len(right) == end - position or seam[-token:] == head[-token:]
+            if seam == tail + head or agrees_left and agrees_right:
+                repairs[number] = tail, head, seam
+                del pending[number]
         margin = 2 * margin + 8
+    return [repairs[number] for number in range(len(joins))]

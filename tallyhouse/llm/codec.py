@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import json
 import os
-import re
-from bisect import bisect_right
-from itertools import accumulate, filterfalse, pairwise
+from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from tallyhouse.llm import arrays
 from tallyhouse.llm.frames import share
 from tallyhouse.sources import files
 
@@ -22,11 +23,11 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 # A word ends where ASCII white space follows something else than white space, and takes the white space before it.
 WORD_END = r"\S(?=[ \t-\r])"
-_WORDS = re.compile(r"\s*+\S++(?:[^\S \t-\r]\s*+\S*+)*+|\s+")
 
 _PROBE = "It's  a\ttest of the words:\n\n 12 345.6 cafés  (here) ! "
-_REMEMBERED_WORDS = 600_000
-_REMEMBERED_CHARS = 20 * _REMEMBERED_WORDS
+# The memory has a fixed size: each word has one slot, which holds the last word that was encoded for it.
+_SLOTS, _IDS_PER_SLOT = 2**21, 8
+_WORDS_PER_CALL = 1000
 
 
 def tokenizer_file(name: str = DEFAULT_TOKENIZER, folder: str | None = None) -> str:
@@ -59,30 +60,34 @@ class Codec:
     """
 
     def __init__(self, definition: str):
+        self._definition = definition
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         size = max(self._tokenizer.get_vocab().values()) + 1
         self.dtype = np.dtype("<u2" if size <= 2**16 else "<u4")
         self._tokens = pa.array(map(self._tokenizer.id_to_token, range(size)), pa.string())
-        self._known: dict[str, bytes] = {}
-        self._known_chars = 0
+        self._memory = np.zeros(_SLOTS, [("check", "u8"), ("length", "u1"), ("ids", self.dtype, _IDS_PER_SLOT)])
+
+    def __reduce__(self):
+        return type(self), (self._definition,)
 
     def check(self) -> None:
         """Refuse a tokenizer whose tokens depend on neighbouring words."""
+        word_by_word = b"".join(self.encode([word])[0] for word in _split([_PROBE])[0].to_pylist())
         whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        word_by_word = b"".join(map(self.encode, _WORDS.findall(_PROBE)))
         if np.frombuffer(word_by_word, self.dtype).tolist() != whole:
             raise ValueError("This tokenizer does not encode words independently of their neighbours")
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a text."""
-        if len(self._known) > _REMEMBERED_WORDS or self._known_chars > _REMEMBERED_CHARS:
-            self._known, self._known_chars = {}, 0
-        words = _WORDS.findall(text)
-        if new := dict.fromkeys(filterfalse(self._known.__contains__, words)):
-            self._learn(list(new))
-        return b"".join(map(self._known.__getitem__, words))
+    def encode(self, texts: Sequence[str]) -> list[bytes]:
+        """The ids of each text."""
+        words, counts = _split(texts)
+        coded = words.dictionary_encode()
+        ids, starts, lengths = self._recall(coded.dictionary)
+        codes = coded.indices.to_numpy()
+        flat = ids[arrays.ranges(starts[codes], lengths[codes])].tobytes()
+        ends = self.dtype.itemsize * arrays.offsets(arrays.sums(lengths[codes], counts))
+        return [flat[start:end] for start, end in pairwise(ends.tolist())]
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids, special tokens included. Null lists stay null, and unknown ids are skipped."""
@@ -95,16 +100,51 @@ class Codec:
             return pc.binary_join(texts, " ")
         return pa.array([None if text is None else decoder.decode(text) for text in texts.to_pylist()], pa.string())
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode words of one text in one call. In the order of the text, they still part where they did."""
-        joined = "".join(words)
-        encoding = self._tokenizer.encode(joined, add_special_tokens=False)
-        ids, ends = np.array(encoding.ids, self.dtype).tobytes(), [end for _, end in encoding.offsets]
-        cuts = [self.dtype.itemsize * bisect_right(ends, end) for end in accumulate(map(len, words))]
-        self._known.update(zip(words, [ids[start:end] for start, end in pairwise([0, *cuts])]))
-        self._known_chars += len(joined)
-
-    def __setstate__(self, state: dict) -> None:
-        # A task has one core, so the library must not start a thread for every core of the machine.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        vars(self).update(state)
+    def _recall(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """An array of ids, and where those of each distinct word start in it and how many they are."""
+        digests = b"".join(map(xxhash.xxh3_128_digest, words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)))
+        slots, checks = np.frombuffer(digests, np.uint64).reshape(-1, 2).T
+        slots = slots % np.uint64(_SLOTS)
+        entries = self._memory[slots]
+        starts, lengths = np.arange(len(words)) * _IDS_PER_SLOT, entries["length"].astype(np.int64)
+        new = np.flatnonzero(entries["check"] != checks)
+        new_ids, lengths[new] = self._tokenize(words.take(new).to_numpy(zero_copy_only=False).tolist())
+        starts[new] = len(words) * _IDS_PER_SLOT + arrays.offsets(lengths[new])[:-1]
+        ids = np.concatenate([entries["ids"].ravel(), new_ids, np.zeros(_IDS_PER_SLOT, self.dtype)])
+
+        short = new[lengths[new] <= _IDS_PER_SLOT]
+        fields = checks[short], lengths[short], ids[starts[short, None] + np.arange(_IDS_PER_SLOT)]
+        self._memory[slots[short]] = np.rec.fromarrays(fields, self._memory.dtype)
+        return ids, starts, lengths
+
+    def _tokenize(self, words: list[str]) -> tuple[np.ndarray, list[int]]:
+        """The ids of words in a row, and how many each has. Words are joined into one call where they part again."""
+        opens = [
+            number
+            for number, word in enumerate(words)
+            if number % _WORDS_PER_CALL == 0 or word[0] not in " \t\n\v\f\r" or words[number - 1][-1].isspace()
+        ]
+        ids, lengths = [], []
+        for start, end in pairwise([*opens, len(words)]):
+            encoding = self._tokenizer.encode("".join(words[start:end]), add_special_tokens=False)
+            word_ends = np.cumsum(list(map(len, words[start:end])))
+            cuts = np.searchsorted([token_end for _, token_end in encoding.offsets], word_ends, "right")
+            ids += encoding.ids
+            lengths += np.diff(cuts, prepend=0).tolist()
+        return np.array(ids, self.dtype), lengths
+
+
+def _split(texts: Sequence[str]) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut at the ends of words, and the number of pieces of each."""
+    encoded = [text.encode() for text in texts]
+    content, bounds = b"".join(encoded), arrays.offsets(np.array(list(map(len, encoded)), np.int64))
+    data = np.frombuffer(content, np.uint8)
+    spaces = np.flatnonzero((data == 32) | (data >= 9) & (data <= 13))
+    last, second, third = (data.take(spaces - back, mode="clip") for back in (1, 2, 3))
+    # All white space beyond ASCII starts with one of these bytes or pairs. An end that is missed does no harm.
+    doubtful = (second == 0xC2) | np.isin(third, (0xE1, 0xE2, 0xE3)) & np.isin(second, (0x80, 0x81, 0x9A))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[bounds] = is_cut[spaces[(last > 32) & ~doubtful]] = True
+    cuts = np.flatnonzero(is_cut)
+    pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
+    return pieces, np.diff(cuts.searchsorted(bounds))

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import arrays, chunks
 from tallyhouse.llm.codec import shared_codec
 from tallyhouse.llm.frames import row_key, stored, text_or_empty
-from tallyhouse.operators.joins import broadcast_if_small, salted_join
+from tallyhouse.operators.grouping import aggregate
+from tallyhouse.operators.joins import broadcast_if_small, lookup_join, salted_join
 from tallyhouse.operators.sizes import fits_broadcast
 
 CHUNK_BYTES = 512
@@ -41,8 +42,8 @@ def encode_documents(
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = shared.value
         for batch in arrays.slices(batches):
-            texts = zip(batch["text"].to_pylist(), batch["reused"].to_pylist())
-            encoded = [chunks.encode_around(codec, text, (c.values() for c in reused or ())) for text, reused in texts]
+            reused = [[tuple(chunk.values()) for chunk in listed or ()] for listed in batch["reused"].to_pylist()]
+            encoded = chunks.encode_around(codec, batch["text"].to_pylist(), reused)
             counts = np.array(list(map(len, encoded))) // codec.dtype.itemsize
             flat = np.frombuffer(b"".join(encoded), codec.dtype).astype("<i4")
             ids = arrays.lists(flat, counts)
@@ -72,12 +73,13 @@ def decode(spark: SparkSession, ids: Column, tokenizer: str) -> Column:
 def _with_reused_chunks(texts: DataFrame, shared: Broadcast, chunk_bytes: int) -> DataFrame:
     """The texts with the `start`, `end` and `ids` of their `reused` chunks, which is null if they have none."""
     occurrences = stored(_chunk_occurrences(texts, chunk_bytes), "chunks")
-    counted = occurrences.groupBy("digest").agg(F.count("*").alias("count"), F.expr("min(struct(key, start, end)) AS first"))
+    counted = aggregate(occurrences, ["digest"], count="count(*)", first="min(struct(key, start, end))")
     repeated = stored(counted.where("count > 1").select("digest", "first.*"), "repeated-chunks")
     uses = salted_join(occurrences, _encoded_chunks(texts, repeated, shared), ["digest"])
     reuse = uses.groupBy("key").agg(F.expr("sort_array(collect_set(struct(start, end, ids))) AS reused"))
 
-    sharing = stored(salted_join(occurrences, repeated.select("digest"), ["digest"]).select("key").distinct(), "sharing")
+    sharing = lookup_join(occurrences, repeated.select("digest"), ["digest"])
+    sharing = stored(sharing.select("key").distinct(), "sharing-documents")
     if not fits_broadcast(sharing):
         return texts.join(reuse, "key", "left")
     # Documents that share nothing need not be shuffled.
@@ -94,7 +96,8 @@ def _chunk_occurrences(texts: DataFrame, chunk_bytes: int) -> DataFrame:
             ]
             if found:
                 numbers, starts, ends, digests = map(pa.array, zip(*found))
-                yield pa.record_batch({"key": batch["key"].take(numbers), "start": starts, "end": ends, "digest": digests})
+                keys = batch["key"].take(numbers)
+                yield pa.record_batch({"key": keys, "start": starts, "end": ends, "digest": digests})
 
     return texts.mapInArrow(cut, f"{texts.select('key').schema.toDDL()}, start long, end long, digest binary")
 
@@ -102,9 +105,11 @@ def _chunk_occurrences(texts: DataFrame, chunk_bytes: int) -> DataFrame:
 def _encoded_chunks(texts: DataFrame, repeated: DataFrame, shared: Broadcast) -> DataFrame:
     """The `digest` and `ids` of each repeated chunk, encoded where the text of its first occurrence is read."""
 
-    def encode(contents: pa.Array) -> pa.Array:
-        return pa.array([shared.value.encode(content.decode()) for content in contents.to_pylist()], pa.binary())
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.slices(batches):
+            ids = shared.value.encode([content.decode() for content in batch["text"].to_pylist()])
+            yield pa.record_batch({"digest": batch["digest"], "ids": ids})
 
-    fetched = texts.join(broadcast_if_small(repeated), "key")
-    ids = arrays.text_function(encode, "binary")(F.expr("substring(text, start + 1, end - start)"))
-    return fetched.select("digest", ids.alias("ids")).distinct()
+    owners = texts.join(broadcast_if_small(repeated), "key")
+    fetched = owners.selectExpr("digest", "substring(text, start + 1, end - start) AS text")
+    return fetched.mapInArrow(encode, "digest binary, ids binary").distinct()

@@ -28,7 +28,7 @@ def length_histogram(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     def lengths(texts: pa.Array) -> pa.Array:
         codec = shared.value
-        return pa.array([len(codec.encode(text)) // codec.dtype.itemsize for text in texts.to_pylist()], pa.int64())
+        return pa.array([len(ids) // codec.dtype.itemsize for ids in codec.encode(texts.to_pylist())], pa.int64())
 
     measured = docs.select(arrays.text_function(lengths, "long")(text_or_empty()).alias("length"))
     return measured.groupBy("length").agg(F.count("*").alias("documents"))
@@ -50,14 +50,15 @@ def length_profile(histogram: DataFrame, limits: Sequence[int] = CONTEXT_LIMITS)
     counts = stored(rows.groupBy("length").agg(F.sum("documents").alias("documents")), "lengths")
     documents, tokens = counts.selectExpr("coalesce(sum(documents), 0)", "coalesce(sum(documents * length), 0)").first()
     suffixes = running(counts, ["-length"], {"documents_from": "documents", "tokens_from": "documents * length"})
-    shorter, up_to = f"({documents} - documents_from)", f"({documents} - documents_from + documents)"
+    # Counted from the longest document, the one at percentile p has this many before it.
+    ahead = f"(100 - p) * {documents}L DIV 100"
     return suffixes.selectExpr(
         "length",
         "documents",
         "documents_from - documents AS longer_documents",
         f"{tokens} - tokens_from + documents_from * length AS truncated_tokens",
         "tokens_from - documents_from * length AS lost_tokens",
-        f"filter(sequence(1, 100), p -> 100 * {shorter} < p * {documents}L AND p * {documents}L <= 100 * {up_to}) AS percentiles",
+        f"filter(sequence(1, 100), p -> documents_from - {ahead} BETWEEN 1 AND documents) AS percentiles",
         f"{documents}L AS total_documents",
         f"{tokens}L AS total_tokens",
     ).orderBy("length")

@@ -23,7 +23,8 @@ TOKENIZERS = [DEFAULT_TOKENIZER, "byte_bpe_50k.json"]
 # Pieces that normalising, splitting or merging treats differently when a cut parts them from their neighbours.
 TRICKY = [
     *(" ", "  ", "\n", "\t", "\r\n", "\u00a0", "\u2003", "\x1c", "\x85", "\x00"),
-    *("the", "ing", "e", "l", "s", "'", "'ll", "!", "..", "12", "Σ", "İ", "\u0301", "\u1100", "\u1161", "漢", "\U0001f600"),
+    *("the", "ing", "e", "l", "s", "'", "'ll", "!", "..", "12"),
+    *("Σ", "İ", "\u0301", "\u1100", "\u1161", "漢", "\U0001f600"),
     *("<|endoftext|>", "<|start", "oftext|>"),
 ]
 tricky_texts = st.lists(st.sampled_from(TRICKY), max_size=40).map("".join)
@@ -44,9 +45,11 @@ def whole(name: str, text: str | None) -> list[int]:
 @given(text=tricky_texts | st.text(max_size=40), cuts=st.sets(st.integers(1, 80), max_size=8))
 def test_repaired_joins_give_the_ids_of_the_whole_text_wherever_it_is_cut(name, text, cuts):
     codec, tokenizer = pair(name)
-    parts = [text[start:end] for start, end in pairwise([0, *sorted(cuts), None])]
-    ids = np.frombuffer(chunks.stitch(codec, [(part, codec.encode(part)) for part in parts if part]), codec.dtype).tolist()
-    assert ids == whole(name, text)
+    parts = [text[start:end] for start, end in pairwise([0, *sorted(cuts), None]) if text[start:end]]
+    encoded = list(zip(parts, codec.encode(parts)))
+    stitched = chunks.stitch(codec, [encoded, [], encoded[::-1]])
+    ids, nothing, reversed_ids = (np.frombuffer(each, codec.dtype).tolist() for each in stitched)
+    assert (ids, nothing, reversed_ids) == (whole(name, text), [], whole(name, "".join(parts[::-1])))
     assert codec.decode(pa.array([ids], pa.list_(pa.int32()))).to_pylist() == [tokenizer.decode(ids, False)]
 
 
@@ -62,8 +65,17 @@ def test_a_passage_is_cut_alike_wherever_it_stands():
 def test_the_inside_of_a_reused_chunk_is_not_encoded_again():
     codec, _ = pair(DEFAULT_TOKENIZER)
     text = "one two three four five six seven eight nine ten eleven twelve"
-    marked = codec.encode(text[5:-8].replace("six", "zebra"))
-    assert chunks.encode_around(codec, text.encode(), [(5, len(text) - 8, marked)]) == codec.encode(text.replace("six", "zebra"))
+    marked, expected = codec.encode([text[5:-8].replace("six", "zebra"), text.replace("six", "zebra")])
+    assert chunks.encode_around(codec, [text.encode()], [[(5, len(text) - 8, marked)]]) == [expected]
+
+
+@pytest.mark.parametrize("name", TOKENIZERS)
+def test_no_kind_of_white_space_is_taken_for_the_end_of_a_word(name):
+    codec, _ = pair(name)
+    texts = [f"a{space * 3}  b{space} {space}\n" for space in filter(str.isspace, map(chr, range(0x3001)))]
+    assert [np.frombuffer(ids, codec.dtype).tolist() for ids in codec.encode(texts)] == [
+        whole(name, text) for text in texts
+    ]
 
 
 def test_a_tokenizer_that_looks_across_words_is_refused():
@@ -79,7 +91,9 @@ def test_digests_are_those_of_the_library(spark, corpus_dir, corpus):
         contents = np.array(ids, "<u4").tobytes(), pair(DEFAULT_TOKENIZER)[1].decode(ids, False).encode()
         return len(ids), *(hashlib.sha256(content).hexdigest() for content in contents)
 
-    assert sorted(queries.encoding_digests(spark, corpus_dir).collect()) == [(d["doc_id"], *digests(d["text"])) for d in corpus]
+    assert sorted(queries.encoding_digests(spark, corpus_dir).collect()) == [
+        (d["doc_id"], *digests(d["text"])) for d in corpus
+    ]
 
 
 def test_bytes_make_an_exact_trip_there_and_back_with_a_passage_in_most_documents(spark, as_on_a_cluster):
@@ -87,7 +101,9 @@ def test_bytes_make_an_exact_trip_there_and_back_with_a_passage_in_most_document
     texts = [f"{prose(number, number % 7)}\n {passage}{TRICKY[number % len(TRICKY)]}" for number in range(90)]
     encoded = encode_documents(numbered(spark, [*texts, "alone"]), tokenizer_file(name), chunk_bytes=64)
     rows = by_id(encoded.withColumn("text", decode(spark, F.col("token_ids"), tokenizer_file(name))))
-    assert [(rows[n].token_ids, rows[n].text) for n in range(91)] == [(whole(name, text), text) for text in [*texts, "alone"]]
+    assert [(rows[n].token_ids, rows[n].text) for n in range(91)] == [
+        (whole(name, text), text) for text in [*texts, "alone"]
+    ]
 
 
 def test_null_and_unknown_ids_are_skipped_in_decoding():
