@@ -27,13 +27,14 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays
 from tallyhouse.llm.contexts import END, Contexts, Tokens, frequent_contexts
 from tallyhouse.llm.frames import share, stored, text_or_empty
 from tallyhouse.llm.packets import PACKETS, by_shard, deliver, pack, shard_count, sum_records, sum_runs, unpack
+from tallyhouse.sources import parquet
 
 _HOT_SHARE = 1e-5
 
@@ -73,6 +74,20 @@ class SuffixTreeModel:
     def train_tokens(self) -> int:
         return int(self.tree.contexts.counts[0])
 
+    def save(self, path: str) -> None:
+        """Write the model to a new folder, so that it outlasts the application."""
+        contexts, variety = self.tree
+        states = pa.table({"state": np.arange(len(variety)), **contexts._asdict(), "variety": variety})
+        self.transitions.sparkSession.createDataFrame(states).write.parquet(f"{path}/states")
+        self.transitions.write.parquet(f"{path}/transitions")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> SuffixTreeModel:
+        """Read a model that `save` wrote."""
+        states = parquet.read(spark, f"{path}/states").toArrow().sort_by("state")
+        contexts = Contexts(*(states[name].to_numpy() for name in Contexts._fields))
+        return cls(Tree(contexts, states["variety"].to_numpy()), parquet.read(spark, f"{path}/transitions"))
+
 
 def train_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTreeModel:
     """Learn a model from all tokens of `docs`."""

@@ -11,7 +11,7 @@ import pytest
 
 from tallyhouse.llm import packets, queries
 from tallyhouse.llm.contexts import frequent_contexts
-from tallyhouse.llm.suffix_tree import TreeSettings, score_documents, train_suffix_tree
+from tallyhouse.llm.suffix_tree import SuffixTreeModel, TreeSettings, score_documents, train_suffix_tree
 from tallyhouse.plain_sql import statements
 from tests.llm.made_up import ODD_ROWS, numbered, words_of
 from tests.support import assert_same_rows, run_sql
@@ -71,7 +71,7 @@ def phrases(seed: int) -> str:
     return " ".join(rng.choice([*parts, f"w{rng.randrange(400)}"]) for _ in range(rng.randrange(60)))
 
 
-def test_scores_are_those_of_the_plain_model(spark, as_on_a_cluster):
+def test_scores_are_those_of_the_plain_model(spark, as_on_a_cluster, tmp_path):
     texts, settings = [phrases(seed) for seed in range(260)], TreeSettings(min_share=0.002)
     model, plain = train_suffix_tree(numbered(spark, texts[:200]), settings), PlainTree(texts[:200], settings)
     assert ("red", "fox", "jumps") in plain.retained and ("the", "red", "fox", "jumps") not in plain.retained
@@ -79,7 +79,9 @@ def test_scores_are_those_of_the_plain_model(spark, as_on_a_cluster):
     for context in plain.retained:
         assert sum(plain.probability(context, token) for token in [*plain.following[()], "unknown"]) == pytest.approx(1)
     expected = [(number, *plain.figures(text)) for number, text in enumerate(texts)]
-    assert_same_rows(score_documents(numbered(spark, texts), model).collect(), expected)
+    model.save(str(tmp_path))
+    for scorer in (model, SuffixTreeModel.load(spark, str(tmp_path))):
+        assert_same_rows(score_documents(numbered(spark, texts), scorer).collect(), expected)
 
 
 def test_the_tree_beats_its_empty_context_on_held_out_documents(spark, data_root):
