@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays
@@ -20,8 +20,6 @@ from tallyhouse.llm.word_tagger import Training, WordTagger, letter_words
 
 UNDETERMINED = "und"
 
-# Up to this rank, Spark picks the leaders of each group in every task before it shuffles.
-_MOST_PER_LANGUAGE = 1000
 _SEGMENT = "struct<lang: string, first_word: long, words: long>"
 _RESULT = f"struct<lang_pred: string, score: double, segments: array<{_SEGMENT}>>"
 
@@ -31,9 +29,9 @@ def train_language_tagger(labelled: DataFrame, training: Training = Training())
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     drawn = usable.select("lang", "text", F.xxhash64("text", F.lit(training.seed)).alias("lot"))
     languages = labelled.select("lang").dropna().distinct().count()
-    quota = min(max(training.sample_documents // max(languages, 1), 1), _MOST_PER_LANGUAGE)
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
-    chosen = drawn.select("lang", "lot").distinct().withColumn("rank", rank).where(F.col("rank") <= quota)
+    quota = max(training.sample_documents // max(languages, 1), 1)
+    # Each place in a language's quota goes to the lowest of the lots that fall on it, which tasks can work out apart.
+    chosen = drawn.groupBy("lang", F.pmod("lot", F.lit(quota))).agg(F.min("lot").alias("lot"))
 
     start = F.pmod("lot", F.greatest(F.length("text") - training.passage_chars + 1, F.lit(1))).cast("int") + 1
     passage = F.substring("text", start, training.passage_chars)
