@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyhouse.curation.cleaning import curate
 from tallyhouse.curation.rules import STANDARD_RULES, Rules
+from tallyhouse.operators.sizes import estimated_bytes
 from tallyhouse.schemas import CLEANED_SALES, RAW_SALES, SALES_COLUMNS, conform
+from tallyhouse.session import broadcast_bytes
 from tallyhouse.sources import files, parquet, published, tables
 from tallyhouse.sources.csv_files import read_sales_csv
 from tallyhouse.sources.scratch import materialize, scratch_path
@@ -50,7 +52,7 @@ class KeptSales:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table as a plain Parquet scan, into which views push their filters and column lists."""
-        return self.listed if spark is self.listed.sparkSession else _read_months(spark, self.path)
+        return self.listed if spark is self.listed.sparkSession else _read_kept(spark, self.path)
 
 
 # For each application and source: the source's fingerprint when it was loaded, and the table made of it.
@@ -58,11 +60,17 @@ _loaded: dict[tuple[str, str], tuple[tuple, KeptSales]] = {}
 
 
 def keep_sales(sales: DataFrame) -> KeptSales:
-    """Store cleaned sales for reuse, in folders by month, and prove the stored table readable by counting it."""
+    """Store cleaned sales for reuse, and prove the stored table readable by counting it.
+
+    They are filed in folders by month, unless they are so few that this would only make a shuffle and tiny files.
+    """
     spark = sales.sparkSession
     path = scratch_path(spark, "sales")
-    parquet.writer(sales.hint("rebalance", "year_month")).parquet(path, partitionBy="year_month")
-    listed = _read_months(spark, path)
+    if estimated_bytes(sales) > broadcast_bytes(spark):
+        parquet.writer(sales.hint("rebalance", "year_month")).parquet(path, partitionBy="year_month")
+    else:
+        parquet.writer(sales).parquet(path)
+    listed = _read_kept(spark, path)
     kept = KeptSales(path, listed.count(), listed)
     log.info("Cleaned sales are ready: %d records processed", kept.records)
     return kept
@@ -128,7 +136,7 @@ def export_sales(sales: DataFrame, output: str) -> DataFrame:
     return published.write_json(sales.select(*_EXPORTED_COLUMNS), output)
 
 
-def _read_months(spark: SparkSession, path: str) -> DataFrame:
+def _read_kept(spark: SparkSession, path: str) -> DataFrame:
     return parquet.read(spark, path, CLEANED_SALES).select(*CLEANED_SALES.names)
 
 

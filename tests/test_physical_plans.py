@@ -1,6 +1,7 @@
 """Properties of the plans that decide whether a job scales."""
 
 import re
+from collections import Counter
 
 import pytest
 
@@ -10,7 +11,7 @@ from tallyhouse.curation.sales import cleaned_sales, keep_sales, publish_sales
 from tallyhouse.plans import views
 from tallyhouse.plans.filters import SalesFilter
 from tallyhouse.sources.tables import raw_transactions
-from tests.support import executed_plans, plan_of
+from tests.support import executed_plans, like_large_data, plan_of
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +45,7 @@ def test_filters_and_columns_reach_the_scan(sales):
     plan = plan_of(views.monthly_profit(SalesFilter("2024-01-01", sales_channel=" retail STORE").apply(sales)))
     assert "EqualTo(sales_channel,Retail Store)" in plan and "GreaterThanOrEqual(order_date,2024-01-01)" in plan
     read = set(re.findall(r"(\w+):", plan.partition("ReadSchema:")[2].splitlines()[0]))
-    assert read == {"order_date", "sales_channel", "profit", "profit_margin", "year", "month"}
+    assert read == {"order_date", "sales_channel", "profit", "profit_margin", "year", "month", "year_month"}
 
 
 def test_a_large_source_is_cleaned_without_a_pass_over_its_ids_and_kept_by_month(spark, small_dir, as_on_a_cluster):
@@ -58,6 +59,16 @@ def test_a_large_source_is_cleaned_without_a_pass_over_its_ids_and_kept_by_month
     assert scan.metrics().apply("numFiles").value() == 1
 
 
+def test_few_sales_are_kept_in_plain_files_that_read_like_the_folders_by_month(spark, small_dir):
+    cleaned = curate(raw_transactions(spark, small_dir))
+    plain = keep_sales(cleaned).read(spark)
+    with like_large_data(spark):
+        by_month = keep_sales(cleaned).read(spark)
+    assert not any("year_month=" in path for path in plain.inputFiles())
+    assert all("year_month=" in path for path in by_month.inputFiles())
+    assert plain.schema == by_month.schema and Counter(plain.collect()) == Counter(by_month.collect())
+
+
 def test_filters_skip_the_folders_of_published_sales(spark, sales, tmp_path):
     publish_sales(sales, str(tmp_path))
     filters = SalesFilter(region=" south", category="FURNITURE", sales_channel="online")
