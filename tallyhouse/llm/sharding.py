@@ -10,7 +10,7 @@ The method is that of Gustedt, "Efficient sampling of random permutations" (2008
 A target is a block of consecutive slots of a shard, so no task holds a whole shard. The matrix is drawn in three
 levels, each in tasks, so nothing holds all of it either. Sources are defined by a hash of the rows and every
 draw has a seed of its own: the result depends only on the rows, the seed and the sizes, and a retried task
-repeats what it did.
+repeats what it did. A crowd of rows that agree in id and text is numbered first, which spreads it over the sources.
 
 Every row gets a slot, also if its id or text is null or repeated. An empty table gives an empty result.
 """
@@ -23,16 +23,21 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import stored, whole_row
 from tallyhouse.llm.hypergeometric import draw_matrix
+from tallyhouse.operators.grouping import aggregate
+from tallyhouse.operators.joins import broadcast_if_small
+from tallyhouse.operators.running import running
 from tallyhouse.session import shuffle_tasks
 
 BLOCK_BYTES = 16 * 2**20
 
 _BYTES_PER_ROW = 100
+# Equal rows are a crowd if they weigh more than this share of a block.
+_CROWD_SHARE = 1 / 8
 
 
 def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -42,9 +47,8 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, block_bytes
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
-    rows = docs.select(F.xxhash64("doc_id", "text").alias("hash"), F.octet_length("text").alias("bytes"), whole_row())
-    sizes = stored(rows.drop("row"), "row-sizes")
-    total, size = sizes.selectExpr("count(*)", f"coalesce(sum(bytes), 0) + {_BYTES_PER_ROW} * count(*)").first()
+    rows, sizes = hashed_rows(docs, _CROWD_SHARE * block_bytes)
+    total, size = sizes.selectExpr("count(*)", "coalesce(sum(bytes), 0)").first()
     per_shard = max(math.ceil(size / shards / block_bytes), 1)
     blocks, slots = shards * per_shard, math.ceil(total / shards / per_shard)
 
@@ -55,9 +59,7 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, block_bytes
     targets = targets.selectExpr("block", f"{shard} AS shard", f"least({shard_size} - {first_slot}, {slots}) AS count")
     matrix = _communication_matrix(sizes.groupBy(source).count(), targets.where("count > 0"), math.isqrt(blocks), seed)
 
-    # Rows that agree in id and text are put in order by their other columns.
-    content = F.xxhash64("hash", F.col("row").dropFields("text").cast("string")).alias("content")
-    dealt = _deal(rows.select(source, content, "row"), matrix, seed)
+    dealt = _deal(rows.select(source, _content(), "row"), matrix, seed)
     slot = F.expr(first_slot) + F.row_number().over(Window.partitionBy("block").orderBy("ticket")) - 1
     placed = F.col("row").withField("shard", F.expr(f"int({shard})")).withField("slot", F.col("slot"))
     exchanged = dealt.repartitionById(shuffle_tasks(docs.sparkSession), "block")
@@ -70,6 +72,31 @@ def write_shards(docs: DataFrame, path: str, shards: int, seed: int = 0) -> None
     in_order.write.partitionBy("shard").parquet(path)
 
 
+def hashed_rows(docs: DataFrame, crowd_bytes: float) -> tuple[DataFrame, DataFrame]:
+    """Each document's `hash`, `bytes` and `row`; and the first two alone, as a table that is cheap to read again.
+
+    Rows share a hash if they agree in id and text, unless together they weigh more than `crowd_bytes`.
+    """
+    weight = F.expr(f"coalesce(octet_length(text), 0) + {_BYTES_PER_ROW}L AS bytes")
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("hash"), weight, whole_row())
+    sizes = stored(rows.drop("row"), "row-sizes")
+    weighed = aggregate(sizes, ["hash"], crowded=f"count(*) > 1 AND sum(bytes) > {crowd_bytes}")
+    crowds = stored(weighed.where("crowded").select("hash"), "crowds")
+    if crowds.isEmpty():
+        return rows, sizes
+
+    crowds = broadcast_if_small(crowds)
+    members = rows.join(crowds, "hash", "semi").select("*", _content(), F.monotonically_increasing_id().alias("copy"))
+    numbered = running(stored(members, "crowd-members"), ["content", "copy"], {"number": "1"})
+    parted = numbered.select(F.xxhash64("hash", "number").alias("hash"), "bytes", "row")
+    return rows.join(crowds, "hash", "anti").union(parted), sizes.join(crowds, "hash", "anti").union(parted.drop("row"))
+
+
+def _content() -> Column:
+    """An order of the rows in which those that agree in id and text go by their other columns."""
+    return F.xxhash64("hash", F.col("row").dropFields("text").cast("string")).alias("content")
+
+
 def _communication_matrix(sources: DataFrame, targets: DataFrame, groups: int, seed: int) -> DataFrame:
     """The `count` of rows from each `source` to each `block`: for groups of sources and shards, then ever finer."""
     grouped = stored(sources.selectExpr(f"source % {groups} AS group", "source", "count"), "sources")

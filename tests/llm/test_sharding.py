@@ -9,7 +9,7 @@ import pytest
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.hypergeometric import draw, draw_matrix
-from tallyhouse.llm.sharding import shuffle_into_shards, write_shards
+from tallyhouse.llm.sharding import hashed_rows, shuffle_into_shards, write_shards
 from tests.llm.made_up import ODD_ROWS, assert_columns_survive, ids_and_texts
 
 
@@ -62,6 +62,19 @@ def test_many_blocks_give_one_even_shuffle_that_depends_on_the_seed_alone(spark,
     assert len(cells) == 27 and all(abs(count - 333) < 75 for count in cells.values())
 
 
+def test_a_third_of_the_rows_with_one_id_and_text_is_spread_and_shuffled_repeatably(spark):
+    docs = spark.range(3000).selectExpr(
+        "if(id % 3 = 0, NULL, id) AS doc_id", "if(id % 3 = 0, 'copy', string(id)) AS text", "string(id % 2) AS source"
+    )
+    _, sizes = hashed_rows(docs, crowd_bytes=5000)
+    assert len({row.hash for row in sizes.collect()}) == 3000
+
+    first, again = (shuffle_into_shards(rows, 3, block_bytes=40_000).collect() for rows in (docs, docs.repartition(5)))
+    assert Counter(first) == Counter(again)
+    assert Counter(row[:3] for row in first) == Counter(map(tuple, docs.collect()))
+    assert sorted((row.shard, row.slot) for row in first) == all_places(3000, 3)
+
+
 def test_odd_rows_are_written_whole_into_more_shards_than_they_fill(spark, odd_docs, tmp_path):
     write_shards(odd_docs.withColumn("slot", odd_docs.text), str(tmp_path / "shards"), 20)
     written = spark.read.parquet(str(tmp_path / "shards"))
