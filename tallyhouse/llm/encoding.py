@@ -27,6 +27,8 @@ from tallyhouse.operators.joins import broadcast_if_small, lookup_join, salted_j
 from tallyhouse.operators.sizes import fits_broadcast
 
 CHUNK_BYTES = 512
+# Repeated rows that weigh more than this together are spread over tasks.
+CROWD_BYTES = 64 * 2**20
 
 
 def encode_documents(
@@ -79,11 +81,12 @@ def _with_reused_chunks(texts: DataFrame, shared: Broadcast, chunk_bytes: int) -
     reuse = uses.groupBy("key").agg(F.expr("sort_array(collect_set(struct(start, end, ids))) AS reused"))
 
     sharing = lookup_join(occurrences, repeated.select("digest"), ["digest"])
-    sharing = stored(sharing.select("key").distinct(), "sharing-documents")
-    if not fits_broadcast(sharing):
-        return texts.join(reuse, "key", "left")
+    sharing = stored(aggregate(sharing, ["key"], crowded=f"sum(end - start) > {CROWD_BYTES}"), "sharing-documents")
+    keys = sharing.select("key")
+    if not (fits_broadcast(keys) and sharing.where("crowded").isEmpty()):
+        return salted_join(texts, reuse, ["key"], "left")
     # Documents that share nothing need not be shuffled.
-    sharers, others = (texts.join(F.broadcast(sharing), "key", how) for how in ("semi", "anti"))
+    sharers, others = (texts.join(F.broadcast(keys), "key", how) for how in ("semi", "anti"))
     return sharers.join(reuse, "key").unionByName(others, allowMissingColumns=True)
 
 

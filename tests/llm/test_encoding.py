@@ -14,9 +14,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, normalizers
 
-from tallyhouse.llm import chunks, queries
+from tallyhouse.llm import chunks, encoding, queries
 from tallyhouse.llm.codec import DEFAULT_TOKENIZER, Codec, tokenizer_file
 from tallyhouse.llm.encoding import decode, encode_documents
+from tallyhouse.sources.scratch import materialize
 from tests.llm.made_up import ODD_ROWS, by_id, numbered, prose
 
 TOKENIZERS = [DEFAULT_TOKENIZER, "byte_bpe_50k.json"]
@@ -106,6 +107,18 @@ def test_bytes_make_an_exact_trip_there_and_back_with_a_passage_in_most_document
     ]
 
 
+def test_a_crowd_of_repeated_rows_is_encoded_by_several_tasks(spark, configure, monkeypatch):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(encoding, "CROWD_BYTES", 10_000)
+    text = prose(1, 100)
+    docs = spark.range(0, 240, 1, 12).select(F.lit(7).cast("long").alias("doc_id"), F.lit(text).alias("text"))
+    encoded = encode_documents(materialize(docs), tokenizer_file(), chunk_bytes=64)
+    rows = encoded.withColumn("task", F.spark_partition_id()).collect()
+    assert [row.token_ids for row in rows] == [whole(DEFAULT_TOKENIZER, text)] * 240
+    assert max(Counter(row.task for row in rows).values()) <= 160
+
+
 def test_null_and_unknown_ids_are_skipped_in_decoding():
     codec, _ = pair(DEFAULT_TOKENIZER)
     ids = pa.array([None, [], [None, -1, 10**6, *whole(DEFAULT_TOKENIZER, "a b")]], pa.list_(pa.int32()))
