@@ -79,7 +79,8 @@ def _verdicts(docs: DataFrame, limits: QualityLimits) -> DataFrame:
     )
     failed = f"n_words < {limits.min_words} OR 100 * n_repeat_words > {limits.max_repeat_percent} * n_words"
     depleted = f"n_left_words < {limits.min_words} OR 100 * n_left_words < {limits.min_left_percent} * n_words"
-    return measured.join(removals, "key", "left").withColumns(
+    judged = lookup_join(measured.select("key", *MEASURES), stored(removals, "removed-lines"), ["key"], "left")
+    return judged.withColumns(
         {"base_failed": F.expr(failed), "n_left_words": F.expr("n_words - coalesce(removed_words, 0)")}
     ).selectExpr(
         "key",
