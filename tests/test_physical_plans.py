@@ -1,7 +1,6 @@
 """Properties of the plans that decide whether a job scales."""
 
 import re
-from collections import Counter
 
 import pytest
 
@@ -41,11 +40,16 @@ def test_orders_and_customers_are_counted_in_one_scan_without_copying_lines(sale
     assert (steps(plan, "Scan"), steps(plan, "Expand")) == (1, 0)
 
 
-def test_filters_and_columns_reach_the_scan(sales):
-    plan = plan_of(views.monthly_profit(SalesFilter("2024-01-01", sales_channel=" retail STORE").apply(sales)))
-    assert "EqualTo(sales_channel,Retail Store)" in plan and "GreaterThanOrEqual(order_date,2024-01-01)" in plan
-    read = set(re.findall(r"(\w+):", plan.partition("ReadSchema:")[2].splitlines()[0]))
-    assert read == {"order_date", "sales_channel", "profit", "profit_margin", "year", "month", "year_month"}
+def test_filters_and_columns_reach_the_scan(spark, sales):
+    def columns_read(kept) -> set[str]:
+        plan = plan_of(views.monthly_profit(SalesFilter("2024-01-01", sales_channel=" retail STORE").apply(kept)))
+        assert "EqualTo(sales_channel,Retail Store)" in plan and "GreaterThanOrEqual(order_date,2024-01-01)" in plan
+        return set(re.findall(r"(\w+):", plan.partition("ReadSchema:")[2].splitlines()[0]))
+
+    with like_large_data(spark):
+        by_month = keep_sales(sales).read(spark)
+    needed = {"order_date", "sales_channel", "profit", "profit_margin", "year", "month"}
+    assert (columns_read(by_month), columns_read(sales)) == (needed, needed | {"year_month"})
 
 
 def test_a_large_source_is_cleaned_without_a_pass_over_its_ids_and_kept_by_month(spark, small_dir, as_on_a_cluster):
@@ -66,7 +70,9 @@ def test_few_sales_are_kept_in_plain_files_that_read_like_the_folders_by_month(s
         by_month = keep_sales(cleaned).read(spark)
     assert not any("year_month=" in path for path in plain.inputFiles())
     assert all("year_month=" in path for path in by_month.inputFiles())
-    assert plain.schema == by_month.schema and Counter(plain.collect()) == Counter(by_month.collect())
+    assert plain.schema == by_month.schema
+    # Rows are compared as text, since a reported revenue of NaN does not equal itself.
+    assert sorted(map(str, plain.collect())) == sorted(map(str, by_month.collect()))
 
 
 def test_filters_skip_the_folders_of_published_sales(spark, sales, tmp_path):
