@@ -25,6 +25,11 @@ from tallyhouse.llm.frames import stored, text_or_empty
 EMPTY, END = 0, -1
 
 
+def lengthened(contexts: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+    """The hashes of contexts with one more token before each."""
+    return arrays.mix(contexts).view(np.int64) + earlier
+
+
 class Tokens:
     """The tokens of several texts in a row: `codes` into the hashes of a `vocabulary`, and `counts` by text."""
 
@@ -38,8 +43,11 @@ class Tokens:
 
     def lengthen(self, contexts: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
         """The contexts of that length before the tokens `at`, given those that are one shorter."""
-        earlier = np.where(self._positions[at] >= length, self.symbols.take(at - length, mode="clip"), END)
-        return arrays.mix(contexts).view(np.int64) + earlier
+        return lengthened(contexts, self.earlier(at, length))
+
+    def earlier(self, at: np.ndarray, back: np.ndarray | int) -> np.ndarray:
+        """The tokens that stand so many places before the tokens `at`."""
+        return np.where(self._positions[at] >= back, self.symbols.take(at - back, mode="clip"), END)
 
 
 class Contexts(NamedTuple):
@@ -62,15 +70,20 @@ class Contexts(NamedTuple):
             states = index.get_indexer(tokens.lengthen(self.hashes[states], at, length))
             at, states = at[states > 0], states[states > 0]
 
-    def longest(self, tokens: Tokens) -> np.ndarray:
-        """For each token, the state of the longest context that is in the tree."""
-        longest = np.zeros(len(tokens.codes), np.int32)
-        for at, states in self.descend(tokens):
-            longest[at] = states
-        return longest
+    def longest(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each token: the state and length of its longest context in the tree, and the hash of the next longer."""
+        index, at, length = pd.Index(self.hashes), np.arange(len(tokens.codes)), 0
+        longest, lengths, beyond = np.zeros(len(at), np.int32), np.zeros(len(at), np.int16), np.full(len(at), EMPTY)
+        while len(at):
+            length += 1
+            beyond[at] = hashes = tokens.lengthen(beyond[at], at, length)
+            states = index.get_indexer(hashes)
+            at, states = at[states > 0], states[states > 0]
+            longest[at], lengths[at] = states, length
+        return longest, lengths, beyond
 
     def fan_out(self, symbols: np.ndarray, shards: int) -> np.ndarray:
-        """Over how many shards each token must be spread to fill no more than half of any."""
+        """Over how many shards each token, or context, must be spread to fill no more than half of any."""
         states = pd.Index(self.hashes).get_indexer(symbols)
         shares = np.where(states > 0, self.counts[states], 0) / max(self.counts[0], 1)
         return np.clip(np.ceil(2 * shares * shards), 1, shards).astype(np.int64)

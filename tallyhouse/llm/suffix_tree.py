@@ -9,9 +9,10 @@ predicts each token from the longest retained context before it. A context `s` t
 
 The empty context adds one to the count of every known token and of one unknown: (c + 1) / (N + V + 1).
 
-Only the contexts are broadcast, and their least share bounds their number. The vocabulary and the next-token
-counts grow with the corpus and stay in a table. They meet the tokens to score in shards by token, where a
-frequent token is spread over as many shards as its share needs.
+Only the head of the tree is broadcast: the contexts with a least share of all tokens, which bounds their number. All
+other contexts stay in a table of `branches`, which the tokens to score visit first, in shards by context. The
+vocabulary and the head's next-token counts grow with the corpus too and stay in a table. They meet the tokens in
+shards by token. A frequent token or context is spread over as many shards as its share needs.
 
 `contexts` defines the tokens, also of null and empty texts. Every row gets a score, also if its id is null or
 repeated. A model of no texts knows only the unknown token and scores every text 0.
@@ -31,33 +32,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays
-from tallyhouse.llm.contexts import END, Contexts, Tokens, frequent_contexts
+from tallyhouse.llm.branches import BRANCH_ROW, Branches, Exits, Sieve, grow_branches, history_fields
+from tallyhouse.llm.contexts import EMPTY, END, Contexts, Tokens, frequent_contexts
 from tallyhouse.llm.frames import share, stored, text_or_empty
 from tallyhouse.llm.packets import PACKETS, by_shard, deliver, pack, shard_count, sum_records, sum_runs, unpack
+from tallyhouse.operators.joins import key_set
 from tallyhouse.sources import parquet
 
-_HOT_SHARE = 1e-5
+# Tokens and contexts that fill less than this part of a shard need no spreading.
+_HOT_PART = 0.1
 
 # A document goes by its id and a hash of its text, or by two hashes if it has no id.
 _DOCUMENT = [("id", "i8"), ("check", "i4"), ("has_id", "?")]
 _DOCUMENT_KEYS = [name for name, _ in _DOCUMENT]
 _TRANSITION = np.dtype([("token", "i8"), ("state", "i4"), ("count", "i8")])
-_OCCURRENCE = np.dtype([*_DOCUMENT, ("token", "i8"), ("state", "i4")])
+_OCCURRENCE = np.dtype([*_DOCUMENT, ("token", "i8"), ("state", "i4"), ("direct", "f8"), ("passed_on", "f8")])
 _SUBTOTAL = np.dtype([*_DOCUMENT, ("ends", "i8"), ("tokens", "i8"), ("unknown", "i8"), ("base", "f8"), ("score", "f8")])
 
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """A context of up to `depth` tokens needs `min_count`, `min_share` of all tokens, and `min_divergence` bits."""
+    """A context of up to `depth` tokens needs `min_count` occurrences and `min_divergence` bits.
+
+    Those with about `head_share` of all tokens or more are broadcast, which changes no score.
+    """
 
     depth: int = 4
-    min_share: float = 1e-5
+    head_share: float = 1e-5
     min_count: int = 10
     min_divergence: float = 0.02
 
 
 class Tree(NamedTuple):
-    """The retained `contexts` with their exact counts, and the `variety` of different tokens after each."""
+    """The head's retained `contexts` with their exact counts, and the `variety` of different tokens after each."""
 
     contexts: Contexts
     variety: np.ndarray
@@ -65,10 +72,14 @@ class Tree(NamedTuple):
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A `tree` and its `transitions`: the `count` of each `token` after each `state`, if it carries weight."""
+    """The head of a `tree`, its `transitions`, and the `branches` with all other retained contexts.
+
+    The transitions are the `count` of each `token` after each `state`, if it carries weight.
+    """
 
     tree: Tree
     transitions: DataFrame
+    branches: DataFrame
 
     @property
     def train_tokens(self) -> int:
@@ -80,33 +91,41 @@ class SuffixTreeModel:
         states = pa.table({"state": np.arange(len(variety)), **contexts._asdict(), "variety": variety})
         self.transitions.sparkSession.createDataFrame(states).write.parquet(f"{path}/states")
         self.transitions.write.parquet(f"{path}/transitions")
+        self.branches.write.parquet(f"{path}/branches")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> SuffixTreeModel:
         """Read a model that `save` wrote."""
         states = parquet.read(spark, f"{path}/states").toArrow().sort_by("state")
         contexts = Contexts(*(states[name].to_numpy() for name in Contexts._fields))
-        return cls(Tree(contexts, states["variety"].to_numpy()), parquet.read(spark, f"{path}/transitions"))
+        tables = (parquet.read(spark, f"{path}/{name}") for name in ("transitions", "branches"))
+        return cls(Tree(contexts, states["variety"].to_numpy()), *tables)
 
 
 def train_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTreeModel:
     """Learn a model from all tokens of `docs`."""
-    spark = docs.sparkSession
-    candidates = frequent_contexts(docs, settings.depth, settings.min_share, settings.min_count)
+    spark, least = docs.sparkSession, max(settings.min_count, 2)
+    candidates = frequent_contexts(docs, settings.depth, settings.head_share, settings.min_count)
     transitions = stored(_count_transitions(docs, candidates), "transitions")
     sums = F.sum("count"), F.expr("sum(if(token IS NULL, count, 1))")
     counts, variety = _by_state(transitions.groupBy("state").agg(*sums), len(candidates.hashes))
     own = {"state": np.arange(len(counts)), "seen": counts, "variety": variety}
     states = pa.table(own | {"parent": candidates.parents, "parent_seen": counts[candidates.parents]})
-    (divergence,) = _by_state(_divergences(transitions, F.broadcast(spark.createDataFrame(states))), len(counts))
+    in_head = transitions.join(F.broadcast(spark.createDataFrame(states)), "state").where("state > 0 AND seen > 1")
+    (divergence,) = _by_state(_divergences(in_head, transitions), len(counts))
+
+    grown = stored(grow_branches(docs, candidates, settings.depth, least, settings.min_divergence), "grown-branches")
+    branches = stored(_retained_branches(grown, transitions, counts, settings.min_divergence), "branches")
+    (branch_rows,) = _by_state(branches.groupBy(F.col("parent").alias("state")).count(), len(counts))
 
-    frequent = counts >= max(settings.min_count, settings.min_share * counts[0], 2)
-    retained = _with_suffixes(frequent & (divergence >= settings.min_divergence), candidates.parents)
+    chosen = (counts >= least) & (divergence >= settings.min_divergence)
+    retained = _with_suffixes(chosen | (branch_rows > 0), candidates.parents)
     renumbered = np.cumsum(retained) - 1
     contexts = Contexts(candidates.hashes[retained], renumbered[candidates.parents[retained]], counts[retained])
     numbers = spark.createDataFrame(pa.table({"state": np.flatnonzero(retained), "number": renumbered[retained]}))
     kept = transitions.where("token IS NOT NULL").join(F.broadcast(numbers), "state")
-    return SuffixTreeModel(Tree(contexts, variety[retained]), kept.selectExpr("token", "number AS state", "count"))
+    tree = Tree(contexts, variety[retained])
+    return SuffixTreeModel(tree, kept.selectExpr("token", "number AS state", "count"), branches)
 
 
 def score_documents(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
@@ -115,8 +134,39 @@ def score_documents(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     `score` is the log10 probability of the text, and `base_score` what the empty context alone gives.
     """
     spark = docs.sparkSession
-    shards = shard_count(spark, model.transitions.count())
-    shared = share(spark, (model.tree, frequent_contexts(docs, 1, _HOT_SHARE, 1)))
+    branch_rows, depth = model.branches.selectExpr("count(*)", "coalesce(max(length), 1)").first()
+    shards = shard_count(spark, max(model.transitions.count(), branch_rows))
+    shared = share(spark, (model.tree, frequent_contexts(docs, depth, _HOT_PART / shards, 1)))
+    sieve, history = share(spark, Sieve(model.branches)), np.dtype([*_DOCUMENT, *history_fields(depth)])
+
+    def send_branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, hot = shared.value
+        for batch in batches:
+            fan_out = hot.fan_out(batch["branch"].to_numpy(), shards)
+            keys, *fields = (np.repeat(column.to_numpy(), fan_out) for column in batch)
+            yield pack(fields, BRANCH_ROW, _shard(keys, arrays.ranges(0, fan_out), shards))
+
+    def send_histories(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree, hot = shared.value
+        for batch in arrays.slices(batches):
+            tokens = Tokens(batch["text"])
+            exits = Exits(tree.contexts, tokens, depth)
+            at = np.flatnonzero(exits.through(sieve.value))
+            document = _documents_of(batch, tokens, at)
+            yield pack([*document, *exits.histories(at)], history, _spread(exits.branches[at], document, hot, shards))
+
+    def visit_branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree, hot = shared.value
+        for shard in by_shard(batches):
+            branches = Branches(np.empty(0, BRANCH_ROW))
+            for is_text, group in groupby(shard, lambda packet: packet["is_text"]):
+                if not is_text:
+                    branches = Branches(np.concatenate(list(unpack(group, BRANCH_ROW))))
+                    continue
+                for met in unpack(group, history):
+                    document = [met[name] for name in _DOCUMENT_KEYS]
+                    fields = [*document, met["token"], met["state"], *branches.predict(met, tree.contexts, depth)]
+                    yield pack(fields, _OCCURRENCE, _spread(met["token"], document, hot, shards))
 
     def send_transitions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, hot = shared.value
@@ -129,10 +179,11 @@ def score_documents(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
         tree, hot = shared.value
         for batch in arrays.slices(batches):
             tokens = Tokens(batch["text"])
-            document = [np.repeat(batch[name].to_numpy(zero_copy_only=False), tokens.counts) for name in _DOCUMENT_KEYS]
-            salts = arrays.mix(document[0]).view(np.int64) % hot.fan_out(tokens.vocabulary, shards)[tokens.codes]
-            fields = [*document, tokens.symbols, tree.contexts.longest(tokens)]
-            yield pack(fields, _OCCURRENCE, _shard(tokens.symbols, salts, shards))
+            exits = Exits(tree.contexts, tokens, depth)
+            at = np.flatnonzero(~exits.through(sieve.value))
+            document, symbols = _documents_of(batch, tokens, at), tokens.symbols[at]
+            fields = [*document, symbols, exits.states[at], np.zeros(len(at)), np.ones(len(at))]
+            yield pack(fields, _OCCURRENCE, _spread(symbols, document, hot, shards))
 
     def score_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree, _ = shared.value
@@ -150,10 +201,13 @@ def score_documents(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
             yield pa.record_batch(sum_records(shard, _SUBTOTAL, _DOCUMENT_KEYS))
 
     key = "coalesce(doc_id, xxhash64(text)) AS id", "hash(text) AS check", "doc_id IS NOT NULL AS has_id"
-    occurrences = docs.select(*map(F.expr, key), text_or_empty()).mapInArrow(send_tokens, PACKETS)
+    texts = docs.select(*map(F.expr, key), text_or_empty())
+    weighty = model.branches.withColumn("count", F.expr("if(token IS NULL, 0, count)")).fillna({"token": EMPTY})
+    branch_packets = weighty.select("branch", *BRANCH_ROW.names).mapInArrow(send_branches, PACKETS)
+    visitors = _meet(branch_packets, texts.mapInArrow(send_histories, PACKETS)).mapInArrow(visit_branches, PACKETS)
+    occurrences = texts.mapInArrow(send_tokens, PACKETS).union(visitors)
     transitions = model.transitions.mapInArrow(send_transitions, PACKETS)
-    both = transitions.withColumn("is_text", F.lit(False)).union(occurrences.withColumn("is_text", F.lit(True)))
-    subtotals = deliver(both, "is_text").mapInArrow(score_shards, PACKETS)
+    subtotals = _meet(transitions, occurrences).mapInArrow(score_shards, PACKETS)
     layout = "id long, check int, has_id boolean, ends long, tokens long, unknown long, base double, score double"
     # Repeated rows have been summed together, and each has contributed one end.
     repeated = deliver(subtotals).mapInArrow(add_up, layout).selectExpr("*", "explode(sequence(1, ends))")
@@ -166,6 +220,23 @@ def score_documents(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     )
 
 
+def _meet(model: DataFrame, texts: DataFrame) -> DataFrame:
+    """Deliver the packets of both, in each shard those of the model first."""
+    both = model.withColumn("is_text", F.lit(False)).union(texts.withColumn("is_text", F.lit(True)))
+    return deliver(both, "is_text")
+
+
+def _documents_of(batch: pa.RecordBatch, tokens: Tokens, at: np.ndarray) -> list[np.ndarray]:
+    """The fields of `_DOCUMENT` for the tokens `at`."""
+    rows = arrays.owners(tokens.counts)[at]
+    return [batch[name].to_numpy(zero_copy_only=False)[rows] for name in _DOCUMENT_KEYS]
+
+
+def _spread(keys: np.ndarray, document: list[np.ndarray], hot: Contexts, shards: int) -> np.ndarray:
+    """The shard of each token or context. Among those of a frequent one, the document picks."""
+    return _shard(keys, arrays.mix(document[0]).view(np.int64) % hot.fan_out(keys, shards), shards)
+
+
 def _shard(tokens: np.ndarray, salts: np.ndarray, shards: int) -> np.ndarray:
     return (tokens % shards + salts) % shards
 
@@ -200,13 +271,21 @@ def _count_transitions(docs: DataFrame, candidates: Contexts) -> DataFrame:
     return deliver(sent).mapInArrow(add_up, "token long, state int, count long")
 
 
-def _divergences(transitions: DataFrame, states: DataFrame) -> DataFrame:
-    """For each state, the Kullback-Leibler divergence of its distribution from that of its parent, in bits.
+def _retained_branches(grown: DataFrame, transitions: DataFrame, seen: np.ndarray, min_divergence: float) -> DataFrame:
+    """The branches whose first context diverges from its suffix in the head, or that retain a longer one."""
+    parents = grown.sparkSession.createDataFrame(pa.table({"parent": np.arange(len(seen)), "parent_seen": seen}))
+    firsts = grown.where("context = branch").withColumnRenamed("branch", "state").join(F.broadcast(parents), "parent")
+    diverging = _divergences(firsts, transitions).where(F.col("divergence") >= min_divergence)
+    retained = grown.where("context != branch").select("branch").union(diverging.select("state"))
+    return grown.join(key_set(stored(retained.distinct(), "retained-branches")), "branch", "semi")
+
+
+def _divergences(own: DataFrame, transitions: DataFrame) -> DataFrame:
+    """For each state of `own`, the Kullback-Leibler `divergence` from its parent in `transitions`, in bits.
 
     With a large vocabulary any sample diverges by chance. So each occurrence is judged by the counts of all
     others, and the estimate is positive only if the context helps to predict tokens that it has not seen.
     """
-    own = transitions.join(states, "state").where("state > 0 AND seen > 1")
     in_parent = transitions.where("count > 2").selectExpr("token", "state AS parent", "count AS parent_count")
     direct = own.where("count > 2").join(in_parent, ["token", "parent"])
     ratios = direct.selectExpr(
@@ -214,7 +293,7 @@ def _divergences(transitions: DataFrame, states: DataFrame) -> DataFrame:
     ).union(
         own.where("token IS NULL OR count = 2").selectExpr("state", "count", "seen", "variety - int(token IS NULL)")
     )
-    return ratios.groupBy("state").agg(F.expr("sum(count / seen * log2(mass / (seen - 1)))"))
+    return ratios.groupBy("state").agg(F.expr("sum(count / seen * log2(mass / (seen - 1))) AS divergence"))
 
 
 def _by_state(figures: DataFrame, size: int) -> list[np.ndarray]:
@@ -246,7 +325,7 @@ class _Scorer:
         (_, parents, seen), variety = self._tree
         codes = self._tokens.get_indexer(occurrences["token"])
         base = (self._count(codes, 0) + 1) / (seen[0] + variety[0] + 1)
-        direct, passed_on = np.zeros(len(codes)), np.ones(len(codes))
+        direct, passed_on = occurrences["direct"].copy(), occurrences["passed_on"].copy()
         at = np.flatnonzero(occurrences["state"])
         states = occurrences["state"][at]
         while len(at):

@@ -26,7 +26,7 @@ class PlainTree:
             for start in range(self.depth + 1):
                 self.following[history[start:]][token] += 1
         self.seen = Counter({context: counts.total() for context, counts in self.following.items()})
-        least = max(settings.min_count, settings.min_share * self.seen[()])
+        least = settings.min_count
         chosen = [
             c for c, seen in self.seen.items() if c and seen >= least and self.divergence(c) >= settings.min_divergence
         ]
@@ -71,11 +71,16 @@ def phrases(seed: int) -> str:
     return " ".join(rng.choice([*parts, f"w{rng.randrange(400)}"]) for _ in range(rng.randrange(60)))
 
 
-def test_scores_are_those_of_the_plain_model(spark, as_on_a_cluster, tmp_path):
-    texts, settings = [phrases(seed) for seed in range(260)], TreeSettings(min_share=0.002)
+def context_count(model: SuffixTreeModel) -> int:
+    return len(model.tree.contexts.hashes) + model.branches.select("context").distinct().count()
+
+
+@pytest.mark.parametrize("head_share", [0.002, 0.3])
+def test_scores_are_those_of_the_plain_model(spark, as_on_a_cluster, tmp_path, head_share):
+    texts, settings = [phrases(seed) for seed in range(260)], TreeSettings(head_share=head_share)
     model, plain = train_suffix_tree(numbered(spark, texts[:200]), settings), PlainTree(texts[:200], settings)
     assert ("red", "fox", "jumps") in plain.retained and ("the", "red", "fox", "jumps") not in plain.retained
-    assert len(model.tree.contexts.hashes) == len(plain.retained)
+    assert context_count(model) == len(plain.retained)
     for context in plain.retained:
         assert sum(plain.probability(context, token) for token in [*plain.following[()], "unknown"]) == pytest.approx(1)
     expected = [(number, *plain.figures(text)) for number, text in enumerate(texts)]
@@ -84,6 +89,12 @@ def test_scores_are_those_of_the_plain_model(spark, as_on_a_cluster, tmp_path):
         assert_same_rows(score_documents(numbered(spark, texts), scorer).collect(), expected)
 
 
+def test_a_rare_context_is_retained_however_large_the_corpus(spark):
+    model = train_suffix_tree(numbered(spark, ["filler " * 30_000] * 100 + ["quick fox"] * 10))
+    (row,) = score_documents(numbered(spark, ["quick fox"]), model).collect()
+    assert row.score > -2 and row.base_score < -15
+
+
 def test_the_tree_beats_its_empty_context_on_held_out_documents(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     rows = queries.language_model_scores(spark, data_dir).collect()
