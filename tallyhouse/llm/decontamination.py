@@ -16,8 +16,9 @@ that agree in id and text are reported once. If either table is empty, nothing m
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
-from itertools import combinations, pairwise
+from itertools import accumulate, combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ from tallyhouse.operators.joins import key_set, lookup_join
 WORD = r"[\p{L}\p{M}\p{N}]+"
 
 _BITS = 64
+_LEAST_BLOCKS = 5
 # Long texts are handled in overlapping stretches of this many shingles, so that no row grows with a text.
 _STRETCH = 1024
 
@@ -36,13 +38,29 @@ _STRETCH = 1024
 class Matching:
     """A window matches an item if their fingerprints are within `radius` bits and they are `threshold` similar.
 
-    More `blocks` make the index smaller and the candidates more, and do not change the result.
+    Unless given, the radius is the least that finds a window right at the threshold with the chance `recall`.
+    More `blocks` make the index smaller and the candidates more, and do not change the result. Unless given, they
+    are so many that the index flips two bits of a block at most.
     """
 
     shingle_words: int = 3
     threshold: float = 0.5
-    radius: int = 14
-    blocks: int = 5
+    radius: int | None = None
+    blocks: int | None = None
+    recall: float = 0.9999
+
+    def __post_init__(self):
+        if self.radius is None:
+            object.__setattr__(self, "radius", _radius_for(self.threshold, self.recall))
+        if self.blocks is None:
+            object.__setattr__(self, "blocks", max(self.radius // 3 + 1, _LEAST_BLOCKS))
+
+
+def _radius_for(threshold: float, recall: float) -> int:
+    """A bit differs with the chance angle / pi. At equal weights and similarity J, the cosine is >= 2J / (1 + J)."""
+    flip = math.acos(2 * threshold / (1 + threshold)) / math.pi
+    chances = (math.comb(_BITS, bits) * flip**bits * (1 - flip) ** (_BITS - bits) for bits in range(_BITS))
+    return next((radius for radius, found in enumerate(accumulate(chances)) if found >= recall), _BITS)
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:

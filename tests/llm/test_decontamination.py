@@ -77,17 +77,27 @@ def test_copies_are_found_through_changes_of_form_and_of_a_few_words(spark, text
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join(plans))
 
 
-def test_similarities_are_exact(spark, as_on_a_cluster, texts, items):
-    found = find_benchmark_items(numbered(spark, texts), benchmark_of(spark, items), Matching(radius=63, blocks=16))
+@pytest.mark.parametrize("matching", [Matching(), Matching(radius=63, blocks=16)])
+def test_similarities_are_exact(spark, as_on_a_cluster, texts, items, matching):
+    found = find_benchmark_items(numbered(spark, texts), benchmark_of(spark, items), matching)
     assert_same_rows([row[:3] for row in found.collect()], best_windows(texts, items))
 
 
+def test_items_edited_down_to_the_threshold_are_all_found(spark):
+    items = [prose(seed, 15) for seed in range(60)] + [prose(seed, 30) for seed in range(60, 120)]
+    texts = [edited(item, 7, 16, 25) for item in items]
+    expected = best_windows(texts, items)
+    assert len(expected) == len(items)
+    found = find_benchmark_items(numbered(spark, texts), benchmark_of(spark, items))
+    assert_same_rows([row[:3] for row in found.collect()], expected)
+
+
 @pytest.mark.parametrize("matching", [Matching(), Matching(radius=3, blocks=4)])
 def test_the_index_finds_every_fingerprint_within_the_radius_once(spark, matching):
     rng = random.Random(1)
-    prints = [rng.getrandbits(64) for _ in range(20)]
+    prints, most = [rng.getrandbits(64) for _ in range(20)], max(18, matching.radius + 4)
     probes = [
-        rng.choice(prints) ^ sum(1 << bit for bit in rng.sample(range(64), rng.randrange(18))) for _ in range(2000)
+        rng.choice(prints) ^ sum(1 << bit for bit in rng.sample(range(64), rng.randrange(most))) for _ in range(2000)
     ]
     items = table(spark, [(n, 9, bits - 2**63) for n, bits in enumerate(prints)], "item", "size", "fingerprint")
     windows = table(spark, [(n, 9, bits - 2**63) for n, bits in enumerate(probes)], "window", "size", "fingerprint")
