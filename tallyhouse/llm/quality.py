@@ -36,7 +36,8 @@ REPEAT_WINDOW = 8
 class QualityLimits:
     """The limits of the rules.
 
-    A line is removed if it is in more than `line_documents` documents of a host and in more than `line_share`
+    A line is removed if it is in more than `line_documents` documents of a host. Short lines recur by chance in a
+    large host, so one of fewer than `long_line_chars` letters and numbers must also be in more than `line_share`
     of them. A document fails on its own with fewer than `min_words` words or more than `max_repeat_percent` of
     them in repeated windows. It is depleted if fewer than `min_words` or `min_left_percent` of its words are left.
     """
@@ -46,6 +47,7 @@ class QualityLimits:
     min_words: int = 20
     max_repeat_percent: int = 30
     min_left_percent: int = 30
+    long_line_chars: int = 40
 
 
 def assess_documents(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
@@ -72,7 +74,7 @@ def _verdicts(docs: DataFrame, limits: QualityLimits) -> DataFrame:
     measured = stored(_measure(docs), "measured-documents")
     lines = measured.select("key", "host", "text_hash", F.inline("lines"))
     removals = (
-        lookup_join(lines.drop("text_hash"), _frequent_lines(measured, lines, limits), ["host", "line"])
+        lookup_join(lines.drop("text_hash", "chars"), _frequent_lines(measured, lines, limits), ["host", "line"])
         .distinct()
         .groupBy("key")
         .agg(F.sort_array(F.collect_list("number")).alias("removed_lines"), F.sum("words").alias("removed_words"))
@@ -93,13 +95,14 @@ def _verdicts(docs: DataFrame, limits: QualityLimits) -> DataFrame:
 
 
 def _frequent_lines(measured: DataFrame, lines: DataFrame, limits: QualityLimits) -> DataFrame:
-    """The `host` and hash of each `line` that is above both limits."""
+    """The `host` and hash of each `line` that is above the limits for its length."""
     hosts = measured.groupBy("host").agg(F.count_distinct("text_hash").alias("host_documents"))
     hosts = stored(hosts.where(F.col("host_documents") > limits.line_documents), "hosts")
-    counts = lines.groupBy("host", "line").agg(F.count_distinct("text_hash").alias("documents"))
+    counts = lines.groupBy("host", "line", "chars").agg(F.count_distinct("text_hash").alias("documents"))
     common = stored(counts.where(F.col("documents") > limits.line_documents), "common-lines")
     above_share = F.col("documents") > limits.line_share * F.col("host_documents")
-    return lookup_join(common, hosts, ["host"]).where(above_share).select("host", "line")
+    is_long = F.col("chars") >= limits.long_line_chars
+    return lookup_join(common, hosts, ["host"]).where(is_long | above_share).select("host", "line")
 
 
 def _measure(docs: DataFrame) -> DataFrame:
@@ -110,7 +113,8 @@ def _measure(docs: DataFrame) -> DataFrame:
 
     hashes = F.xxhash64("source").alias("host"), F.xxhash64("text").alias("text_hash")
     texts = docs.select(row_key("source"), *hashes, text_or_empty())
-    added = [*(f"{name} long" for name in MEASURES), "lines array<struct<number: long, line: long, words: long>>"]
+    lines = "lines array<struct<number: long, line: long, words: long, chars: long>>"
+    added = [*(f"{name} long" for name in MEASURES), lines]
     return texts.mapInArrow(measure, ", ".join([texts.drop("text").schema.toDDL(), *added]))
 
 
@@ -146,11 +150,12 @@ def _repeated_words(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def _hashed_lines(words: arrays.Words, line_counts: np.ndarray) -> pa.Array:
-    """For each text, the `number`, hash and count of `words` of each `line` that has letters or digits."""
+    """For each text, the `number`, hash, `words` and compared `chars` of each `line` that has letters or digits."""
     plain = pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), r"[^\pL\pM\pN]+", "")
     joined = pc.binary_join(arrays.lists(plain.take(words.codes), words.counts), pa.scalar("", plain.type))
     normal = pc.replace_substring_regex(joined, "[0-9]+", "0")
-    fields = arrays.ranges(0, line_counts), arrays.hash_strings(normal).view(np.int64), words.counts
-    filled = pc.binary_length(normal).to_numpy() > 0
-    entries = pa.StructArray.from_arrays(fields, ["number", "line", "words"]).filter(filled)
+    chars = pc.utf8_length(normal).to_numpy().astype(np.int64)
+    fields = arrays.ranges(0, line_counts), arrays.hash_strings(normal).view(np.int64), words.counts, chars
+    filled = chars > 0
+    entries = pa.StructArray.from_arrays(fields, ["number", "line", "words", "chars"]).filter(filled)
     return arrays.lists(entries, arrays.sums(filled, line_counts))

@@ -72,10 +72,17 @@ def test_repeated_rows_lose_their_lines_and_stay_as_many(sites):
     assert ids_and_texts(cleaned.collect()) == {(52, prose(52, 20)): 2}
 
 
-def test_a_line_must_also_be_frequent_for_the_size_of_its_host(spark, sites):
-    larger = sites.union(documents(spark, [doc(n, prose(n, 30), source="six") for n in range(100, 106)]))
-    rows = by_id(assess_documents(larger, QualityLimits(line_share=0.5)))
-    assert (rows[2].removed_lines, rows[2].kept) == ([], True)
+def test_a_long_line_goes_whatever_the_size_of_its_host(spark, sites):
+    larger = sites.union(documents(spark, [doc(n, prose(n, 3), source="six") for n in range(100, 7100)]))
+    rows = by_id(assess_documents(larger))
+    assert (rows[2].removed_lines, rows[2].kept) == ([2], False)
+    assert (rows[11].removed_lines, rows[11].kept) == ([], True)
+
+
+def test_a_short_line_must_also_be_frequent_for_the_size_of_its_host(spark, sites):
+    twelve = [doc(n, prose(n, 19) + "\nMenu" * (n < 106), source="twelve") for n in range(100, 112)]
+    rows = by_id(assess_documents(sites.union(documents(spark, twelve)), QualityLimits(line_share=0.5)))
+    assert (rows[100].removed_lines, rows[100].kept) == ([], True)
     assert (
         rows[51].removed_lines,
         rows[51].n_left_words,
