@@ -1,16 +1,17 @@
 """The contexts of a suffix tree that lie beyond its broadcast head. Their number grows with the corpus.
 
 A branch is a context that is one token longer than the head reaches, together with all longer ones that end in it.
-It goes by the hash of that first context, and is counted and looked up in one shard. As the head has all frequent
-contexts, no branch holds more than a small share of the training tokens.
+It goes by the hash of that first context, and is counted in one shard. As the head has all frequent contexts,
+no branch holds more than a small share of the training tokens.
 
 A table of branches has the `count` of each `token` after each `context`; tokens that follow it only once are counted
 together as null. Every row also has the context's `length`, how often it was `seen`, the `variety` of tokens after
-it, its `branch`, and as `parent` the state of the head from which that grows.
+it, its longest `suffix`, its `branch`, and as `parent` the state of the head from which that grows.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,49 +20,50 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import arrays
-from tallyhouse.llm.contexts import EMPTY, Contexts, Tokens, lengthened
-from tallyhouse.llm.frames import share, text_or_empty
-from tallyhouse.llm.packets import PACKETS, by_shard, deliver, pack, shard_count, unpack
+from tallyhouse.llm.contexts import EMPTY, Contexts, Tokens, lanes, lengthened, read_blocks
+from tallyhouse.llm.frames import share, stored_at
+from tallyhouse.llm.packets import PACKETS, by_shard, deliver, pack, shard_count, unpack, wave_count
+from tallyhouse.operators.grouping import union_by_name
 
-BRANCH_ROW = np.dtype([(name, "i8") for name in ("context", "seen", "variety", "token", "count")])
-
-_COLUMNS = ("branch", "parent", "length", *BRANCH_ROW.names)
+_COLUMNS = ("branch", "parent", "length", "suffix", "context", "seen", "variety", "token", "count")
 _TALLY = np.dtype([("branch", "u4"), ("count", "i4")])
 _SIEVE_WORDS = 2**21
 
 
 class Sieve:
-    """A fixed number of bits that pass every `branch` of a table. Others that pass cost work but change no result."""
+    """A bounded number of bits that pass every hash in a table of one column and at most `rows` rows.
+
+    Others that pass cost work but change no result.
+    """
 
-    def __init__(self, table: DataFrame):
-        word = F.expr(f"shiftright(branch, 6) & {_SIEVE_WORDS - 1} AS word")
-        filled = table.groupBy(word).agg(F.expr("bit_or(shiftleft(1L, int(branch & 63))) AS bits")).toArrow()
-        self._words = np.zeros(_SIEVE_WORDS, np.int64)
+    def __init__(self, table: DataFrame, rows: int):
+        self._words = np.zeros(min(1 << (rows // 8).bit_length(), _SIEVE_WORDS), np.int64)
+        word = F.expr(f"int(shiftright(hash, 6) & {len(self._words) - 1}) AS word")
+        filled = table.toDF("hash").groupBy(word).agg(F.expr("bit_or(shiftleft(1L, int(hash & 63))) AS bits")).toArrow()
         self._words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
 
-    def passes(self, branches: np.ndarray) -> np.ndarray:
-        return (self._words[(branches >> 6) & (len(self._words) - 1)] >> (branches & 63)) & 1 == 1
+    def passes(self, hashes: np.ndarray) -> np.ndarray:
+        return (self._words[(hashes >> 6) & (len(self._words) - 1)] >> (hashes & 63)) & 1 == 1
 
 
 class Exits:
-    """Where the contexts of tokens leave the head: the last of its `states`, and the `branches` that they enter."""
+    """Where the contexts of the tokens `at` leave the head: the last of its `states`, and the `branches` they enter."""
 
-    def __init__(self, head: Contexts, tokens: Tokens, depth: int):
-        self._tokens, self._depth = tokens, depth
-        self.states, self._lengths, self.branches = head.longest(tokens)
+    def __init__(self, head: Contexts, tokens: Tokens, at: np.ndarray, depth: int):
+        self._tokens, self._at, self._depth = tokens, at, depth
+        self.states, self._lengths, self.branches = head.longest(tokens, at)
         self.open = self._lengths < depth
 
     def through(self, sieve: Sieve) -> np.ndarray:
         """For each token, whether it may have a context in one of the sieve's branches."""
         return self.open & sieve.passes(self.branches)
 
-    def histories(self, at: np.ndarray) -> list[np.ndarray]:
-        """The `history_fields` of the tokens `at`."""
-        lengths = self._lengths[at]
+    def histories(self, chosen: np.ndarray) -> list[np.ndarray]:
+        """The `history_fields` of the chosen ones among the tokens."""
+        at, lengths = self._at[chosen], self._lengths[chosen]
         backs = (lengths + step + 1 for step in range(self._depth))
         earlier = [np.where(back <= self._depth, self._tokens.earlier(at, back), EMPTY) for back in backs]
-        return [self._tokens.symbols[at], self.states[at], lengths, *earlier]
+        return [self._tokens.symbols[at], self.states[chosen], lengths, *earlier]
 
 
 def history_fields(depth: int) -> list[tuple[str, str]]:
@@ -69,39 +71,58 @@ def history_fields(depth: int) -> list[tuple[str, str]]:
     return [("token", "i8"), ("state", "i4"), ("length", "i2"), *((f"earlier{step}", "i8") for step in range(depth))]
 
 
-def grow_branches(docs: DataFrame, head: Contexts, depth: int, min_count: int, min_divergence: float) -> DataFrame:
+def grow_branches(
+    blocks: DataFrame, head: Contexts, depth: int, min_count: int, min_divergence: float, folder: str
+) -> DataFrame:
     """The branches that have `min_count`, with the longer contexts that have it too and diverge, and their suffixes.
 
-    The first context of a branch is not judged here, since the counts of its suffix belong to the head.
+    They are grown in waves and stored below `folder`. The first context of a branch is not judged here, since the
+    counts of its suffix belong to the head.
     """
-    shards, layout = shard_count(docs.sparkSession, int(head.counts[0])), np.dtype(history_fields(depth))
-    shared = share(docs.sparkSession, (head, Sieve(_frequent_branches(docs, head, depth, min_count, shards))))
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        contexts, sieve = shared.value
-        for batch in arrays.slices(batches):
-            exits = Exits(contexts, Tokens(batch["text"]), depth)
-            at = np.flatnonzero(exits.through(sieve))
-            # Like records in a row compress better.
-            at = at[np.argsort(exits.branches[at])]
-            yield pack(exits.histories(at), layout, exits.branches[at] % shards)
+    spark, total, layout = blocks.sparkSession, int(head.counts[0]), np.dtype(history_fields(depth))
+    all_shards, waves = shard_count(spark, total), wave_count(spark, total)
+    frequent = _frequent_branches(blocks, head, depth, min_count, all_shards)
+    shared = share(spark, (head, Sieve(frequent, total // min_count)))
+
+    def grow_wave(wave: int, shards: int) -> DataFrame:
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            contexts, sieve = shared.value
+            for _, tokens in read_blocks(batches):
+                # A block closes with an end, as does the context of its first token.
+                exits = Exits(contexts, tokens, np.flatnonzero(np.roll(tokens.in_wave(wave, waves), 1)), depth)
+                chosen = np.flatnonzero(exits.through(sieve))
+                # Like records in a row compress better.
+                chosen = chosen[np.argsort(exits.branches[chosen])]
+                yield pack(exits.histories(chosen), layout, exits.branches[chosen] % shards)
+
+        sent, columns = blocks.mapInArrow(send, PACKETS), ", ".join(f"{name} long" for name in _COLUMNS)
+        return stored_at(deliver(sent, shards).mapInArrow(grow, columns), f"{folder}/{wave}")
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         contexts, _ = shared.value
         for shard in by_shard(batches):
             yield from _grow(np.concatenate(list(unpack(shard, layout))), contexts, depth, min_count, min_divergence)
 
-    sent = docs.select(text_or_empty()).mapInArrow(send, PACKETS)
-    return deliver(sent).mapInArrow(grow, ", ".join(f"{name} long" for name in _COLUMNS))
+    parts = enumerate(_wave_shares(head, waves))
+    grown = union_by_name([grow_wave(wave, max(math.ceil(part * all_shards), 1)) for wave, part in parts])
+    shared.destroy()
+    return grown
+
+
+def _wave_shares(head: Contexts, waves: int) -> np.ndarray:
+    """The part of all tokens that each wave takes. Those that the head does not know are spread evenly."""
+    words, total = head.outline()[0] == 1, head.counts[0]
+    known = np.bincount(lanes(head.hashes[words]) % waves, head.counts[words], waves)
+    return (known + (total - known.sum()) / waves) / max(total, 1)
 
 
-def _frequent_branches(docs: DataFrame, head: Contexts, depth: int, min_count: int, shards: int) -> DataFrame:
+def _frequent_branches(blocks: DataFrame, head: Contexts, depth: int, min_count: int, shards: int) -> DataFrame:
     """The lower 32 bits of every `branch` that has `min_count`. Branches that share them only raise a count."""
-    shared = share(docs.sparkSession, head)
+    shared = share(blocks.sparkSession, head)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.slices(batches):
-            exits = Exits(shared.value, Tokens(batch["text"]), depth)
+        for _, tokens in read_blocks(batches):
+            exits = Exits(shared.value, tokens, np.arange(len(tokens.codes)), depth)
             branches, counts = np.unique(exits.branches[exits.open], return_counts=True)
             yield pack([branches, counts], _TALLY, (branches >> 32) % shards)
 
@@ -111,7 +132,7 @@ def _frequent_branches(docs: DataFrame, head: Contexts, depth: int, min_count: i
             codes, branches = pd.factorize(tallies["branch"])
             yield pa.record_batch({"branch": branches[np.bincount(codes, tallies["count"]) >= min_count].astype("i8")})
 
-    return deliver(docs.select(text_or_empty()).mapInArrow(send, PACKETS)).mapInArrow(add_up, "branch long")
+    return deliver(blocks.mapInArrow(send, PACKETS), shards).mapInArrow(add_up, "branch long")
 
 
 def _grow(
@@ -119,16 +140,17 @@ def _grow(
 ) -> Iterator[pa.RecordBatch]:
     """The rows of one shard's branches. Each occurrence is judged by the counts of all others, as in the head."""
     tokens, vocabulary = pd.factorize(histories["token"])
-    branches = lengthened(head.hashes[histories["state"]], histories["earlier0"])
+    branches = lengthened(head.hashes[histories["state"]], histories["length"], histories["earlier0"])
     at, hashes, suffixes, in_suffix = np.arange(len(tokens)), head.hashes, histories["state"], np.ones(len(tokens))
     levels = []
     for step in range(depth):
-        codes, hashes = pd.factorize(lengthened(hashes[suffixes], histories[f"earlier{step}"][at]))
+        shorter, lengths = hashes, histories["length"][at] + step
+        codes, hashes = pd.factorize(lengthened(shorter[suffixes], lengths, histories[f"earlier{step}"][at]))
         seen = np.bincount(codes)
         frequent = seen[codes] >= min_count
         at, codes, suffixes, in_suffix = at[frequent], codes[frequent], suffixes[frequent], in_suffix[frequent]
 
-        pairs, distinct = pd.factorize(codes * len(vocabulary) + tokens[at], sort=True)
+        distinct, pairs = np.unique(codes * len(vocabulary) + tokens[at], return_inverse=True)
         counts, examples = np.bincount(pairs), np.empty_like(distinct)
         examples[pairs] = np.arange(len(pairs))
         owners, once = codes[examples], counts == 1
@@ -139,11 +161,12 @@ def _grow(
         _, first, singles = np.unique(owners[once], return_index=True, return_counts=True)
         totals = np.where(once, 0, counts)
         totals[np.flatnonzero(once)[first]] = singles
-        source = at[examples]
-        place = branches[source], histories["state"][source], histories["length"][source] + step + 1
-        figures = hashes[owners], seen[owners], variety[owners], pa.array(histories["token"][source], mask=once), totals
+        examples, listed, once, totals = (column[totals > 0] for column in (examples, owners, once, totals))
+        source, suffix = at[examples], shorter[suffixes[examples]]
+        place = branches[source], histories["state"][source], histories["length"][source] + step + 1, suffix
+        figures = hashes[listed], seen[listed], variety[listed], pa.array(histories["token"][source], mask=once), totals
         rows = pa.record_batch([*(column.astype(np.int64) for column in place), *figures], names=_COLUMNS)
-        levels.append((rows, owners, suffixes[examples], (divergence >= min_divergence) | (step == 0)))
+        levels.append((rows, listed, suffixes[examples], (divergence >= min_divergence) | (step == 0)))
 
         deeper = histories["length"][at] + step + 1 < depth
         in_suffix = (np.maximum(counts - 1, 1) / (seen[owners] - 1))[pairs[deeper]]
@@ -153,33 +176,4 @@ def _grow(
     for rows, owners, suffixes, retained in reversed(levels):
         retained[needed] = True
         needed = suffixes[retained[owners]]
-        yield rows.filter(retained[owners] & (rows["count"].to_numpy() > 0))
-
-
-class Branches:
-    """The branches of one shard, from records of `BRANCH_ROW`."""
-
-    def __init__(self, rows: np.ndarray):
-        contexts, hashes = pd.factorize(rows["context"])
-        tokens, vocabulary = pd.factorize(rows["token"])
-        self._contexts, self._tokens = pd.Index(hashes), pd.Index(vocabulary)
-        self._pairs = pd.Index(tokens * len(hashes) + contexts)
-        # A pair that is not found has the position -1, and so the count 0.
-        self._counts = np.append(rows["count"], 0)
-        self._seen, self._variety = np.empty_like(hashes), np.empty_like(hashes)
-        self._seen[contexts], self._variety[contexts] = rows["seen"], rows["variety"]
-
-    def predict(self, histories: np.ndarray, head: Contexts, depth: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each token, the probability that its contexts here give it, and the share that they leave to the head."""
-        direct, passed_on = np.zeros(len(histories)), np.ones(len(histories))
-        tokens = self._tokens.get_indexer(histories["token"])
-        at, hashes = np.arange(len(histories)), head.hashes[histories["state"]]
-        for step in range(depth):
-            hashes = lengthened(hashes, histories[f"earlier{step}"][at])
-            contexts = self._contexts.get_indexer(hashes)
-            found = (contexts >= 0) & (histories["length"][at] + step < depth)
-            at, hashes, contexts = at[found], hashes[found], contexts[found]
-            counts = self._counts[self._pairs.get_indexer(tokens[at] * len(self._seen) + contexts)]
-            direct[at] = (np.maximum(counts - 1, 0) + self._variety[contexts] * direct[at]) / self._seen[contexts]
-            passed_on[at] *= self._variety[contexts] / self._seen[contexts]
-        return direct, passed_on
+        yield rows.filter(retained[owners])

@@ -3,7 +3,9 @@
 Tokens are the words between ASCII white space, with A to Z in lower case, and one end for each text. A null
 text is empty, so it has only its end. The context of a token is the tokens before it, read backwards; before
 the start of a text stand ends. Tokens and contexts go by 64-bit hashes, and a context of one token has the
-hash of that token.
+hash of that token. A gram is a token together with a context of it, and has the hash of the context that both make.
+
+Texts are split and hashed once, into a stored table of blocks that all further passes read.
 """
 
 from __future__ import annotations
@@ -19,36 +21,104 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays
-from tallyhouse.llm.frames import stored, text_or_empty
+from tallyhouse.llm.frames import stored, stored_at, text_or_empty
 
 # The hashes of the empty context and of the end of a text.
 EMPTY, END = 0, -1
 
+_FACTOR = np.int64(0x2545F4914F6CDD1D)
+_BLOCKS = "first_row long, doc_id array<long>, n_tokens array<long>, vocabulary binary, codes binary"
+# A block is large and already compressed, so only a few may be held at once by the writer or a reader.
+_BLOCK_FILES = {
+    "compression": "none",
+    "parquet.enable.dictionary": False,
+    "parquet.column.statistics.enabled": False,
+    "parquet.block.size": 4 * 2**20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+}
+
+
+def lengthened(contexts: np.ndarray, lengths: np.ndarray | int, earlier: np.ndarray | int) -> np.ndarray:
+    """The hashes of contexts of these lengths with one more token before each."""
+    return contexts + np.multiply(np.power(_FACTOR, lengths), earlier)
+
+
+def followed(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """The hashes of the grams that contexts make with a token after each."""
+    return contexts * _FACTOR + tokens
+
 
-def lengthened(contexts: np.ndarray, earlier: np.ndarray) -> np.ndarray:
-    """The hashes of contexts with one more token before each."""
-    return arrays.mix(contexts).view(np.int64) + earlier
+def openings(depth: int) -> np.ndarray:
+    """The hashes of the contexts of every text's first token."""
+    return np.cumsum(lengthened(np.full(depth, EMPTY), np.arange(depth), END))
+
+
+def lanes(symbols: np.ndarray) -> np.ndarray:
+    """A byte of each token's hash. It decides the wave of all contexts and grams that end in that token."""
+    return (symbols >> 56) & 255
 
 
 class Tokens:
     """The tokens of several texts in a row: `codes` into the hashes of a `vocabulary`, and `counts` by text."""
 
-    def __init__(self, texts: pa.Array):
-        words = arrays.split_words(pc.ascii_lower(texts))
-        self.vocabulary = np.append(arrays.hash_strings(words.vocabulary).view(np.int64), END)
-        self.codes = np.insert(words.codes, np.cumsum(words.counts), len(words.vocabulary))
-        self.counts = words.counts + 1
-        self.symbols = self.vocabulary[self.codes]
-        self._positions = arrays.ranges(0, self.counts)
+    def __init__(self, vocabulary: np.ndarray, codes: np.ndarray, counts: np.ndarray):
+        self.vocabulary, self.codes, self.counts = vocabulary, codes, counts
+        self.symbols = vocabulary[codes]
+        self._positions = arrays.ranges(0, counts).astype(np.int32)
 
-    def lengthen(self, contexts: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
-        """The contexts of that length before the tokens `at`, given those that are one shorter."""
-        return lengthened(contexts, self.earlier(at, length))
+    def lengthen(self, contexts: np.ndarray, at: np.ndarray, length: int, grams: bool = False) -> np.ndarray:
+        """The contexts of that length before the tokens `at`, or their `grams`, given those that are one shorter."""
+        return lengthened(contexts, length - 1, self.earlier(at, length - grams))
 
     def earlier(self, at: np.ndarray, back: np.ndarray | int) -> np.ndarray:
         """The tokens that stand so many places before the tokens `at`."""
         return np.where(self._positions[at] >= back, self.symbols.take(at - back, mode="clip"), END)
 
+    def in_wave(self, wave: int, waves: int) -> np.ndarray:
+        """For each token, whether its lane belongs to that wave."""
+        return (lanes(self.vocabulary) % waves == wave)[self.codes]
+
+
+def store_blocks(docs: DataFrame, path: str) -> DataFrame:
+    """Write the tokens of all texts to a new folder. The rows of a block are numbered from its `first_row` on."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.slices(batches):
+            vocabulary, codes, counts = _split(batch["text"])
+            # The bytes of one rank in a row compress better.
+            planes = codes.astype("<u4").view(np.uint8).reshape(-1, 4).T
+            yield pa.record_batch(
+                {
+                    "first_row": batch["row"][:1],
+                    "doc_id": arrays.lists(batch["doc_id"], [len(batch)]),
+                    "n_tokens": arrays.lists(counts, [len(batch)]),
+                    "vocabulary": [vocabulary.tobytes()],
+                    "codes": [pa.compress(np.concatenate(planes), "zstd", asbytes=True)],
+                }
+            )
+
+    ids = (F.col("doc_id") if "doc_id" in docs.columns else F.lit(None)).cast("long").alias("doc_id")
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), ids, text_or_empty())
+    return stored_at(texts.mapInArrow(split, _BLOCKS), path, **_BLOCK_FILES)
+
+
+def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Tokens]]:
+    """The number of the first row of each block, and its tokens."""
+    for batch in batches:
+        for first_row, _, n_tokens, vocabulary, packed in zip(*batch.columns):
+            counts = n_tokens.values.to_numpy()
+            planes = np.frombuffer(pa.decompress(packed.as_buffer(), 4 * counts.sum(), "zstd"), np.uint8)
+            codes = np.stack(planes.reshape(4, -1), axis=1).view("<u4").ravel().astype(np.int64)
+            yield first_row.as_py(), Tokens(np.frombuffer(vocabulary.as_py(), np.int64), codes, counts)
+
+
+def _split(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The vocabulary, codes and counts of `Tokens`."""
+    words = arrays.split_words(pc.ascii_lower(texts))
+    vocabulary = np.append(arrays.hash_strings(words.vocabulary).view(np.int64), END)
+    return vocabulary, np.insert(words.codes, np.cumsum(words.counts), len(words.vocabulary)), words.counts + 1
+
 
 class Contexts(NamedTuple):
     """A suffix tree. Each state has a context's `hashes`, its `counts`, and as `parents` that of its longest suffix.
@@ -70,18 +140,28 @@ class Contexts(NamedTuple):
             states = index.get_indexer(tokens.lengthen(self.hashes[states], at, length))
             at, states = at[states > 0], states[states > 0]
 
-    def longest(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each token: the state and length of its longest context in the tree, and the hash of the next longer."""
-        index, at, length = pd.Index(self.hashes), np.arange(len(tokens.codes)), 0
+    def longest(self, tokens: Tokens, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For the tokens `at`: the state and length of the longest context in the tree, and the hash of the next."""
+        index, inside, length = pd.Index(self.hashes), np.arange(len(at)), 0
         longest, lengths, beyond = np.zeros(len(at), np.int32), np.zeros(len(at), np.int16), np.full(len(at), EMPTY)
-        while len(at):
+        while len(inside):
             length += 1
-            beyond[at] = hashes = tokens.lengthen(beyond[at], at, length)
+            beyond[inside] = hashes = tokens.lengthen(beyond[inside], at[inside], length)
             states = index.get_indexer(hashes)
-            at, states = at[states > 0], states[states > 0]
-            longest[at], lengths[at] = states, length
+            inside, states = inside[states > 0], states[states > 0]
+            longest[inside], lengths[inside] = states, length
         return longest, lengths, beyond
 
+    def outline(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each state, the length of its context and the last token of that."""
+        lengths, last = np.zeros_like(self.hashes), np.full_like(self.hashes, EMPTY)
+        at = states = np.arange(1, len(self.hashes))
+        while len(at):
+            lengths[at] += 1
+            last[at], states = self.hashes[states], self.parents[states]
+            at, states = at[states > 0], states[states > 0]
+        return lengths, last
+
     def fan_out(self, symbols: np.ndarray, shards: int) -> np.ndarray:
         """Over how many shards each token, or context, must be spread to fill no more than half of any."""
         states = pd.Index(self.hashes).get_indexer(symbols)
@@ -89,27 +169,35 @@ class Contexts(NamedTuple):
         return np.clip(np.ceil(2 * shares * shards), 1, shards).astype(np.int64)
 
 
-def frequent_contexts(docs: DataFrame, depth: int, min_share: float, min_count: int) -> Contexts:
+def frequent_contexts(docs: DataFrame, depth: int, min_share: float, min_count: int, grams: bool = False) -> Contexts:
     """A tree with every context of up to `depth` tokens that has `min_count` and `min_share` of all tokens.
 
+    `docs` are documents or their blocks. With `grams`, the tree has the grams that end in each token instead.
+
     Each slice of the corpus reports only the contexts above half that share in it, so a count falls short by at
     most half the share. The tree therefore also has some rarer contexts, but never over 2 / `min_share` of a length.
     """
+    has_text = "text" in docs.columns
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Tokens]:
+        if has_text:
+            return (Tokens(*_split(batch["text"])) for batch in arrays.slices(batches))
+        return (tokens for _, tokens in read_blocks(batches))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.slices(batches):
-            tokens = Tokens(batch["text"])
+        for tokens in read(batches):
             at, contexts = np.arange(len(tokens.codes)), np.full(len(tokens.codes), EMPTY)
             yield pa.record_batch({"context": [EMPTY], "suffix": [EMPTY], "count": [len(at)]})
             for length in range(1, depth + 1):
-                codes, longer = pd.factorize(tokens.lengthen(contexts, at, length))
+                codes, longer = pd.factorize(tokens.lengthen(contexts, at, length, grams))
                 counts, suffixes = np.bincount(codes), np.empty_like(longer)
                 suffixes[codes] = contexts
                 frequent = counts > min_share / 2 * len(tokens.codes)
                 yield pa.record_batch({"context": longer, "suffix": suffixes, "count": counts}).filter(frequent)
                 at, contexts = at[frequent[codes]], longer[codes[frequent[codes]]]
 
-    reports = docs.select(text_or_empty()).mapInArrow(count, "context long, suffix long, count long")
+    source = docs.select(text_or_empty()) if has_text else docs
+    reports = source.mapInArrow(count, "context long, suffix long, count long")
     counted = stored(reports.groupBy("context", "suffix").agg(F.sum("count").alias("count")), "contexts")
     (total,) = counted.where(F.col("context") == EMPTY).selectExpr("coalesce(sum(count), 0)").first()
     least = max(min_count, min_share * total) - min_share / 2 * total

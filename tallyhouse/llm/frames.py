@@ -15,8 +15,12 @@ from tallyhouse.sources.scratch import scratch_path
 
 def stored(frame: DataFrame, label: str) -> DataFrame:
     """Write `frame` to the cluster's shared folder and read it back, so that it outlives any executor."""
-    path = scratch_path(frame.sparkSession, label)
-    frame.write.parquet(path)
+    return stored_at(frame, scratch_path(frame.sparkSession, label))
+
+
+def stored_at(frame: DataFrame, path: str, **options: object) -> DataFrame:
+    """Write `frame` to a new folder, with options for the Parquet writer, and read it back."""
+    frame.write.options(**options).parquet(path)
     return parquet.read(frame.sparkSession, path, frame.schema)
 
 

@@ -3,6 +3,8 @@
 A shuffled row costs tens of bytes, several times the word that it would describe. So a task packs all its
 records for one shard into one row. A record's shard follows from its own fields and never from the task or
 packet that carries it, so a retried task sends every shard the same records again.
+
+A shuffle of several times the corpus goes in waves, each of which is freed before the next begins.
 """
 
 from __future__ import annotations
@@ -12,15 +14,18 @@ from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.session import shuffle_tasks
+from tallyhouse.session import broadcast_bytes, shuffle_tasks
 
 PACKETS = "shard int, records int, packet binary"
 RECORDS_PER_SHARD = 3_000_000
+WAVES = 4
 
 _RECORDS_AT_ONCE = 500_000
+_BYTES_PER_RECORD = 8
 
 
 def shard_count(spark: SparkSession, records: int) -> int:
@@ -29,6 +34,28 @@ def shard_count(spark: SparkSession, records: int) -> int:
     return tasks * max(math.ceil(records / RECORDS_PER_SHARD / tasks), 1)
 
 
+def wave_count(spark: SparkSession, records: int) -> int:
+    """In how many waves so many records are sent. Few enough to broadcast need only one."""
+    return WAVES if records * _BYTES_PER_RECORD > broadcast_bytes(spark) else 1
+
+
+def salted_shard(keys: np.ndarray, salts: np.ndarray, shards: int) -> np.ndarray:
+    """The shard that lies as many places after each key's own as its salt says."""
+    return (keys % shards + salts) % shards
+
+
+def gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of small records, joined so that they fill the packets of many shards."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= _RECORDS_AT_ONCE // 2:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def pack(fields: Sequence[np.ndarray], layout: np.dtype, shards: np.ndarray) -> pa.RecordBatch:
     """One row of `PACKETS` for each shard, with its records in their order. `fields` are the columns of the records."""
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
@@ -43,9 +70,10 @@ def pack(fields: Sequence[np.ndarray], layout: np.dtype, shards: np.ndarray) ->
     return pa.record_batch({"shard": shards[starts], "records": sizes, "packet": pa.array(packets, pa.binary())})
 
 
-def deliver(packets: DataFrame, *order: str) -> DataFrame:
-    """Bring the packets of each shard together."""
-    return packets.repartitionById(shuffle_tasks(packets.sparkSession), "shard").sortWithinPartitions("shard", *order)
+def deliver(packets: DataFrame, shards: int, *order: str) -> DataFrame:
+    """Bring the packets of each of so many shards together."""
+    tasks = min(shuffle_tasks(packets.sparkSession), shards)
+    return packets.repartitionById(tasks, "shard").sortWithinPartitions("shard", *order)
 
 
 def by_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[Iterator[dict]]:
@@ -56,19 +84,23 @@ def by_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[Iterator[dict]]:
 
 def unpack(packets: Iterable[dict], layout: np.dtype) -> Iterator[np.ndarray]:
     """The records of packets, in arrays of a handy size."""
+
+    def joined(contents: list[tuple[bytes, int]]) -> np.ndarray:
+        records = np.empty(sum(size for _, size in contents), layout)
+        for name, (kind, offset) in layout.fields.items():
+            records[name] = np.concatenate([np.frombuffer(data, kind, size, offset * size) for data, size in contents])
+        return records
+
     held, count = [], 0
     for packet in packets:
-        records = np.empty(packet["records"], layout)
-        content = pa.decompress(packet["packet"], records.nbytes, "zstd")
-        for name, (kind, offset) in layout.fields.items():
-            records[name] = np.frombuffer(content, kind, len(records), offset * len(records))
-        held.append(records)
-        count += len(records)
+        size = packet["records"]
+        held.append((pa.decompress(packet["packet"], size * layout.itemsize, "zstd", asbytes=True), size))
+        count += size
         if count >= _RECORDS_AT_ONCE:
-            yield np.concatenate(held)
+            yield joined(held)
             held, count = [], 0
     if held:
-        yield np.concatenate(held)
+        yield joined(held)
 
 
 def sum_records(packets: Iterable[dict], layout: np.dtype, keys: Sequence[str]) -> dict[str, np.ndarray]:
@@ -76,7 +108,8 @@ def sum_records(packets: Iterable[dict], layout: np.dtype, keys: Sequence[str])
 
     def merged(parts: list[np.ndarray]) -> np.ndarray:
         records = np.concatenate(parts)
-        order = np.lexsort([records[key] for key in reversed(keys)])
+        codes, values = zip(*(pd.factorize(records[key]) for key in keys))
+        order = np.argsort(np.ravel_multi_index(codes, [max(len(distinct), 1) for distinct in values]))
         return np.rec.fromarrays(sum_runs({name: records[name][order] for name in layout.names}, keys).values(), layout)
 
     parts = [np.empty(0, layout)]

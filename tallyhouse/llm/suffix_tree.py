@@ -10,9 +10,8 @@ predicts each token from the longest retained context before it. A context `s` t
 The empty context adds one to the count of every known token and of one unknown: (c + 1) / (N + V + 1).
 
 Only the head of the tree is broadcast: the contexts with a least share of all tokens, which bounds their number. All
-other contexts stay in a table of `branches`, which the tokens to score visit first, in shards by context. The
-vocabulary and the head's next-token counts grow with the corpus too and stay in a table. They meet the tokens in
-shards by token. A frequent token or context is spread over as many shards as its share needs.
+other contexts stay in a table of `branches`. The vocabulary and the head's next-token counts grow with the corpus too
+and stay in a table. Training ends by turning both tables into `weights`, which scoring adds up.
 
 `contexts` defines the tokens, also of null and empty texts. Every row gets a score, also if its id is null or
 repeated. A model of no texts knows only the unknown token and scores every text 0.
@@ -20,34 +19,28 @@ repeated. A model of no texts knows only the unknown token and scores every text
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import arrays
-from tallyhouse.llm.branches import BRANCH_ROW, Branches, Exits, Sieve, grow_branches, history_fields
-from tallyhouse.llm.contexts import EMPTY, END, Contexts, Tokens, frequent_contexts
-from tallyhouse.llm.frames import share, stored, text_or_empty
-from tallyhouse.llm.packets import PACKETS, by_shard, deliver, pack, shard_count, sum_records, sum_runs, unpack
+from tallyhouse.llm.branches import grow_branches
+from tallyhouse.llm.contexts import Contexts, frequent_contexts, read_blocks, store_blocks
+from tallyhouse.llm.frames import share, stored
+from tallyhouse.llm.packets import PACKETS, by_shard, deliver, pack, salted_shard, shard_count, sum_records
+from tallyhouse.llm.weights import gram_weights, sum_weights
+from tallyhouse.operators.grouping import aggregate, union_by_name
 from tallyhouse.operators.joins import key_set
+from tallyhouse.session import freeing_shuffles
 from tallyhouse.sources import parquet
+from tallyhouse.sources.scratch import scratch_folder
 
-# Tokens and contexts that fill less than this part of a shard need no spreading.
-_HOT_PART = 0.1
-
-# A document goes by its id and a hash of its text, or by two hashes if it has no id.
-_DOCUMENT = [("id", "i8"), ("check", "i4"), ("has_id", "?")]
-_DOCUMENT_KEYS = [name for name, _ in _DOCUMENT]
 _TRANSITION = np.dtype([("token", "i8"), ("state", "i4"), ("count", "i8")])
-_OCCURRENCE = np.dtype([*_DOCUMENT, ("token", "i8"), ("state", "i4"), ("direct", "f8"), ("passed_on", "f8")])
-_SUBTOTAL = np.dtype([*_DOCUMENT, ("ends", "i8"), ("tokens", "i8"), ("unknown", "i8"), ("base", "f8"), ("score", "f8")])
 
 
 @dataclass(frozen=True)
@@ -74,12 +67,14 @@ class Tree(NamedTuple):
 class SuffixTreeModel:
     """The head of a `tree`, its `transitions`, and the `branches` with all other retained contexts.
 
-    The transitions are the `count` of each `token` after each `state`, if it carries weight.
+    The transitions are the `count` of each `token` after each `state`, if it carries weight. The `weights` say
+    the same as the transitions and the branches, in the form that scoring reads.
     """
 
     tree: Tree
     transitions: DataFrame
     branches: DataFrame
+    weights: DataFrame
 
     @property
     def train_tokens(self) -> int:
@@ -92,21 +87,51 @@ class SuffixTreeModel:
         self.transitions.sparkSession.createDataFrame(states).write.parquet(f"{path}/states")
         self.transitions.write.parquet(f"{path}/transitions")
         self.branches.write.parquet(f"{path}/branches")
+        self.weights.write.parquet(f"{path}/weights")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> SuffixTreeModel:
         """Read a model that `save` wrote."""
         states = parquet.read(spark, f"{path}/states").toArrow().sort_by("state")
         contexts = Contexts(*(states[name].to_numpy() for name in Contexts._fields))
-        tables = (parquet.read(spark, f"{path}/{name}") for name in ("transitions", "branches"))
+        tables = (parquet.read(spark, f"{path}/{name}") for name in ("transitions", "branches", "weights"))
         return cls(Tree(contexts, states["variety"].to_numpy()), *tables)
 
 
 def train_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTreeModel:
     """Learn a model from all tokens of `docs`."""
-    spark, least = docs.sparkSession, max(settings.min_count, 2)
-    candidates = frequent_contexts(docs, settings.depth, settings.head_share, settings.min_count)
-    transitions = stored(_count_transitions(docs, candidates), "transitions")
+    with freeing_shuffles(docs.sparkSession), scratch_folder(docs.sparkSession) as folder:
+        return _train(store_blocks(docs.select("text"), f"{folder}/blocks"), settings, folder)
+
+
+def score_documents(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
+    """One row per document: `doc_id`, `n_tokens`, `n_known`, `base_score` and `score`.
+
+    `score` is the log10 probability of the text, and `base_score` what the empty context alone gives.
+    """
+    divisor = math.log10(model.train_tokens + model.tree.variety[0] + 1)
+    base = f"coalesce(sum(base), 0) - max(n_tokens) * {divisor}D"
+    with freeing_shuffles(docs.sparkSession), scratch_folder(docs.sparkSession) as folder:
+        blocks = store_blocks(docs.select("doc_id", "text"), f"{folder}/blocks")
+        listed = blocks.selectExpr("first_row", "posexplode(arrays_zip(doc_id, n_tokens))")
+        rows = listed.selectExpr("first_row + pos AS row", "col.*")
+        scores = aggregate(
+            union_by_name([rows, sum_weights(blocks, model.weights, f"{folder}/sums")]),
+            ["row"],
+            doc_id="max(doc_id)",
+            n_tokens="max(n_tokens)",
+            n_known="coalesce(sum(known), 0)",
+            base_score=base,
+            score=f"{base} + coalesce(sum(gain), 0)",
+        )
+        return stored(scores.drop("row"), "scores")
+
+
+def _train(blocks: DataFrame, settings: TreeSettings, folder: str) -> SuffixTreeModel:
+    """Learn from blocks of tokens. What the model does not need in the end is written below `folder`."""
+    spark, least = blocks.sparkSession, max(settings.min_count, 2)
+    candidates = frequent_contexts(blocks, settings.depth, settings.head_share, settings.min_count)
+    transitions = stored(_count_transitions(blocks, candidates), "transitions")
     sums = F.sum("count"), F.expr("sum(if(token IS NULL, count, 1))")
     counts, variety = _by_state(transitions.groupBy("state").agg(*sums), len(candidates.hashes))
     own = {"state": np.arange(len(counts)), "seen": counts, "variety": variety}
@@ -114,7 +139,7 @@ def train_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings())
     in_head = transitions.join(F.broadcast(spark.createDataFrame(states)), "state").where("state > 0 AND seen > 1")
     (divergence,) = _by_state(_divergences(in_head, transitions), len(counts))
 
-    grown = stored(grow_branches(docs, candidates, settings.depth, least, settings.min_divergence), "grown-branches")
+    grown = grow_branches(blocks, candidates, settings.depth, least, settings.min_divergence, f"{folder}/grown")
     branches = stored(_retained_branches(grown, transitions, counts, settings.min_divergence), "branches")
     (branch_rows,) = _by_state(branches.groupBy(F.col("parent").alias("state")).count(), len(counts))
 
@@ -124,140 +149,44 @@ def train_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings())
     contexts = Contexts(candidates.hashes[retained], renumbered[candidates.parents[retained]], counts[retained])
     numbers = spark.createDataFrame(pa.table({"state": np.flatnonzero(retained), "number": renumbered[retained]}))
     kept = transitions.where("token IS NOT NULL").join(F.broadcast(numbers), "state")
-    tree = Tree(contexts, variety[retained])
-    return SuffixTreeModel(tree, kept.selectExpr("token", "number AS state", "count"), branches)
-
-
-def score_documents(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
-    """One row per document: `doc_id`, `n_tokens`, `n_known`, `base_score` and `score`.
-
-    `score` is the log10 probability of the text, and `base_score` what the empty context alone gives.
-    """
-    spark = docs.sparkSession
-    branch_rows, depth = model.branches.selectExpr("count(*)", "coalesce(max(length), 1)").first()
-    shards = shard_count(spark, max(model.transitions.count(), branch_rows))
-    shared = share(spark, (model.tree, frequent_contexts(docs, depth, _HOT_PART / shards, 1)))
-    sieve, history = share(spark, Sieve(model.branches)), np.dtype([*_DOCUMENT, *history_fields(depth)])
-
-    def send_branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, hot = shared.value
-        for batch in batches:
-            fan_out = hot.fan_out(batch["branch"].to_numpy(), shards)
-            keys, *fields = (np.repeat(column.to_numpy(), fan_out) for column in batch)
-            yield pack(fields, BRANCH_ROW, _shard(keys, arrays.ranges(0, fan_out), shards))
-
-    def send_histories(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, hot = shared.value
-        for batch in arrays.slices(batches):
-            tokens = Tokens(batch["text"])
-            exits = Exits(tree.contexts, tokens, depth)
-            at = np.flatnonzero(exits.through(sieve.value))
-            document = _documents_of(batch, tokens, at)
-            yield pack([*document, *exits.histories(at)], history, _spread(exits.branches[at], document, hot, shards))
-
-    def visit_branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, hot = shared.value
-        for shard in by_shard(batches):
-            branches = Branches(np.empty(0, BRANCH_ROW))
-            for is_text, group in groupby(shard, lambda packet: packet["is_text"]):
-                if not is_text:
-                    branches = Branches(np.concatenate(list(unpack(group, BRANCH_ROW))))
-                    continue
-                for met in unpack(group, history):
-                    document = [met[name] for name in _DOCUMENT_KEYS]
-                    fields = [*document, met["token"], met["state"], *branches.predict(met, tree.contexts, depth)]
-                    yield pack(fields, _OCCURRENCE, _spread(met["token"], document, hot, shards))
-
-    def send_transitions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, hot = shared.value
-        for batch in batches:
-            fan_out = hot.fan_out(batch["token"].to_numpy(), shards)
-            fields = [np.repeat(column.to_numpy(), fan_out) for column in batch]
-            yield pack(fields, _TRANSITION, _shard(fields[0], arrays.ranges(0, fan_out), shards))
-
-    def send_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, hot = shared.value
-        for batch in arrays.slices(batches):
-            tokens = Tokens(batch["text"])
-            exits = Exits(tree.contexts, tokens, depth)
-            at = np.flatnonzero(~exits.through(sieve.value))
-            document, symbols = _documents_of(batch, tokens, at), tokens.symbols[at]
-            fields = [*document, symbols, exits.states[at], np.zeros(len(at)), np.ones(len(at))]
-            yield pack(fields, _OCCURRENCE, _spread(symbols, document, hot, shards))
-
-    def score_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, _ = shared.value
-        for shard in by_shard(batches):
-            scorer = _Scorer(tree, np.empty(0, _TRANSITION))
-            for is_text, group in groupby(shard, lambda packet: packet["is_text"]):
-                if not is_text:
-                    scorer = _Scorer(tree, np.concatenate(list(unpack(group, _TRANSITION))))
-                    continue
-                for subtotals in map(scorer.subtotals, unpack(group, _OCCURRENCE)):
-                    yield pack(list(subtotals.values()), _SUBTOTAL, arrays.mix(subtotals["id"]) % shards)
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in by_shard(batches):
-            yield pa.record_batch(sum_records(shard, _SUBTOTAL, _DOCUMENT_KEYS))
-
-    key = "coalesce(doc_id, xxhash64(text)) AS id", "hash(text) AS check", "doc_id IS NOT NULL AS has_id"
-    texts = docs.select(*map(F.expr, key), text_or_empty())
-    weighty = model.branches.withColumn("count", F.expr("if(token IS NULL, 0, count)")).fillna({"token": EMPTY})
-    branch_packets = weighty.select("branch", *BRANCH_ROW.names).mapInArrow(send_branches, PACKETS)
-    visitors = _meet(branch_packets, texts.mapInArrow(send_histories, PACKETS)).mapInArrow(visit_branches, PACKETS)
-    occurrences = texts.mapInArrow(send_tokens, PACKETS).union(visitors)
-    transitions = model.transitions.mapInArrow(send_transitions, PACKETS)
-    subtotals = _meet(transitions, occurrences).mapInArrow(score_shards, PACKETS)
-    layout = "id long, check int, has_id boolean, ends long, tokens long, unknown long, base double, score double"
-    # Repeated rows have been summed together, and each has contributed one end.
-    repeated = deliver(subtotals).mapInArrow(add_up, layout).selectExpr("*", "explode(sequence(1, ends))")
-    return repeated.selectExpr(
-        "if(has_id, id, NULL) AS doc_id",
-        "tokens div ends AS n_tokens",
-        "(tokens - unknown) div ends AS n_known",
-        "base / ends AS base_score",
-        "score / ends AS score",
-    )
-
-
-def _meet(model: DataFrame, texts: DataFrame) -> DataFrame:
-    """Deliver the packets of both, in each shard those of the model first."""
-    both = model.withColumn("is_text", F.lit(False)).union(texts.withColumn("is_text", F.lit(True)))
-    return deliver(both, "is_text")
-
-
-def _documents_of(batch: pa.RecordBatch, tokens: Tokens, at: np.ndarray) -> list[np.ndarray]:
-    """The fields of `_DOCUMENT` for the tokens `at`."""
-    rows = arrays.owners(tokens.counts)[at]
-    return [batch[name].to_numpy(zero_copy_only=False)[rows] for name in _DOCUMENT_KEYS]
-
-
-def _spread(keys: np.ndarray, document: list[np.ndarray], hot: Contexts, shards: int) -> np.ndarray:
-    """The shard of each token or context. Among those of a frequent one, the document picks."""
-    return _shard(keys, arrays.mix(document[0]).view(np.int64) % hot.fan_out(keys, shards), shards)
-
-
-def _shard(tokens: np.ndarray, salts: np.ndarray, shards: int) -> np.ndarray:
-    return (tokens % shards + salts) % shards
-
-
-def _count_transitions(docs: DataFrame, candidates: Contexts) -> DataFrame:
+    kept, tree = kept.selectExpr("token", "number AS state", "count"), Tree(contexts, variety[retained])
+    weights = gram_weights(*_contexts_and_counts(tree, kept, branches, candidates), candidates, settings.depth)
+    return SuffixTreeModel(tree, kept, branches, stored(weights, "weights"))
+
+
+def _contexts_and_counts(
+    tree: Tree, transitions: DataFrame, branches: DataFrame, candidates: Contexts
+) -> tuple[DataFrame, DataFrame]:
+    """The head, and the branches that grew from the states of `candidates`, as `gram_weights` takes them."""
+    spark = transitions.sparkSession
+    (hashes, parents, seen), (lengths, last) = tree.contexts, tree.contexts.outline()
+    described = {"context": hashes, "suffix": hashes[parents], "last": last, "length": lengths}
+    described |= {"seen": seen, "variety": tree.variety}
+    states = spark.createDataFrame(pa.table(described | {"state": np.arange(len(hashes))}))
+    origins = pa.table({"parent": np.arange(len(candidates.hashes)), "last": candidates.outline()[1]})
+    beyond = branches.join(F.broadcast(spark.createDataFrame(origins)), "parent")
+    beyond = beyond.withColumn("last", F.expr("if(parent = 0, branch, last)")).select(*described, "token", "count")
+    counts = transitions.join(F.broadcast(states), "state").select(*beyond.columns).union(beyond)
+    contexts = states.where("state > 0").select(*described).union(beyond.select(*described).distinct())
+    return contexts, counts.where("token IS NOT NULL")
+
+
+def _count_transitions(blocks: DataFrame, candidates: Contexts) -> DataFrame:
     """The `count` of each `token` after each `state`.
 
     A token that follows a context only once carries no weight there, so such tokens are counted together as null.
     """
-    shards = shard_count(docs.sparkSession, int(candidates.counts[0]))
-    shared = share(docs.sparkSession, candidates)
+    shards = shard_count(blocks.sparkSession, int(candidates.counts[0]))
+    shared = share(blocks.sparkSession, candidates)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         contexts, size = shared.value, len(shared.value.hashes)
-        for batch in arrays.slices(batches):
-            tokens = Tokens(batch["text"])
+        for _, tokens in read_blocks(batches):
             pairs = np.concatenate([tokens.codes[at] * size + states for at, states in contexts.descend(tokens)])
             pairs, counts = np.unique(pairs, return_counts=True)
             codes, states = np.divmod(pairs, size)
             symbols, salts = tokens.vocabulary[codes], states % contexts.fan_out(tokens.vocabulary, shards)[codes]
-            yield pack([symbols, states, counts], _TRANSITION, _shard(symbols, salts, shards))
+            yield pack([symbols, states, counts], _TRANSITION, salted_shard(symbols, salts, shards))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in by_shard(batches):
@@ -267,8 +196,8 @@ def _count_transitions(docs: DataFrame, candidates: Contexts) -> DataFrame:
             yield pa.record_batch(totals).filter(~once)
             yield pa.record_batch({"token": pa.nulls(len(states), pa.int64()), "state": states, "count": counts})
 
-    sent = docs.select(text_or_empty()).mapInArrow(send, PACKETS)
-    return deliver(sent).mapInArrow(add_up, "token long, state int, count long")
+    sent = blocks.mapInArrow(send, PACKETS)
+    return deliver(sent, shards).mapInArrow(add_up, "token long, state int, count long")
 
 
 def _retained_branches(grown: DataFrame, transitions: DataFrame, seen: np.ndarray, min_divergence: float) -> DataFrame:
@@ -307,40 +236,3 @@ def _with_suffixes(chosen: np.ndarray, parents: np.ndarray) -> np.ndarray:
     while not closed[parents[closed]].all():
         closed[parents[closed]] = True
     return closed
-
-
-class _Scorer:
-    """Scores occurrences of the tokens of one shard."""
-
-    def __init__(self, tree: Tree, transitions: np.ndarray):
-        self._tree = tree
-        codes, tokens = pd.factorize(transitions["token"])
-        self._tokens = pd.Index(tokens)
-        self._pairs = pd.Index(codes * len(tree.variety) + transitions["state"])
-        # A pair that is not found has the position -1, and so the count 0.
-        self._counts = np.append(transitions["count"], 0)
-
-    def subtotals(self, occurrences: np.ndarray) -> dict[str, np.ndarray]:
-        """The fields of `_SUBTOTAL` for each run of occurrences from one document."""
-        (_, parents, seen), variety = self._tree
-        codes = self._tokens.get_indexer(occurrences["token"])
-        base = (self._count(codes, 0) + 1) / (seen[0] + variety[0] + 1)
-        direct, passed_on = occurrences["direct"].copy(), occurrences["passed_on"].copy()
-        at = np.flatnonzero(occurrences["state"])
-        states = occurrences["state"][at]
-        while len(at):
-            direct[at] += passed_on[at] * np.maximum(self._count(codes[at], states) - 1, 0) / seen[states]
-            passed_on[at] *= variety[states] / seen[states]
-            states = parents[states]
-            at, states = at[states > 0], states[states > 0]
-        figures = {
-            "ends": (occurrences["token"] == END).astype(np.int64),
-            "tokens": np.ones(len(codes), np.int64),
-            "unknown": (codes < 0).astype(np.int64),
-            "base": np.log10(base),
-            "score": np.log10(direct + passed_on * base),
-        }
-        return sum_runs({name: occurrences[name] for name in _DOCUMENT_KEYS} | figures, _DOCUMENT_KEYS)
-
-    def _count(self, codes: np.ndarray, states: np.ndarray | int) -> np.ndarray:
-        return self._counts[self._pairs.get_indexer(codes * len(self._tree.variety) + states)]

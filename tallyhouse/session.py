@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.tallyhouse.broadcastBytes"
 WINDOW_ROWS = "spark.tallyhouse.windowRows"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 RECOMMENDED_SETTINGS = {
     # Frees the checkpoints of finished steps; a stream that runs for good needs this.
@@ -24,6 +28,18 @@ def session_builder() -> SparkSession.Builder:
     return SparkSession.builder.appName("tallyhouse").config(map=RECOMMENDED_SETTINGS)
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees a query's shuffle files when it ends, not when the driver collects its garbage."""
+    earlier = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if earlier != "true":
+            spark.conf.set(SHUFFLE_CLEANUP, earlier)
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle before it merges small ones."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -132,3 +134,15 @@ def create_temporary_folder(spark: SparkSession, parent: str) -> str:
     system.mkdirs(made_here)
     system.deleteOnExit(made_here)
     return path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder as by `create_temporary_folder`, which goes as soon as the block ends."""
+    path = create_temporary_folder(spark, parent)
+    system, made_here = _locate(spark, path)
+    try:
+        yield path
+    finally:
+        system.delete(made_here, True)
+        system.cancelDeleteOnExit(made_here)

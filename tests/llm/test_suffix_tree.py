@@ -5,16 +5,18 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pytest
 
 from tallyhouse.llm import packets, queries
-from tallyhouse.llm.contexts import frequent_contexts
+from tallyhouse.llm.contexts import frequent_contexts, store_blocks
 from tallyhouse.llm.suffix_tree import SuffixTreeModel, TreeSettings, score_documents, train_suffix_tree
 from tallyhouse.plain_sql import statements
 from tests.llm.made_up import ODD_ROWS, numbered, words_of
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, shuffled_bytes, run_sql
 
 END = ""
 
@@ -89,6 +91,30 @@ def test_scores_are_those_of_the_plain_model(spark, as_on_a_cluster, tmp_path, h
         assert_same_rows(score_documents(numbered(spark, texts), scorer).collect(), expected)
 
 
+@pytest.mark.parametrize("broadcast_weights", [0, 100])
+def test_weights_that_are_not_broadcast_give_the_same_scores(spark, as_on_a_cluster, monkeypatch, broadcast_weights):
+    monkeypatch.setattr("tallyhouse.llm.weights.BROADCAST_WEIGHTS", broadcast_weights)
+    texts = [text for seed in range(130) for text in (f"dear reader {phrases(seed)}", phrases(-seed), "", "bye")]
+    settings = TreeSettings(head_share=0.02, min_count=3)
+    model, plain = train_suffix_tree(numbered(spark, texts[:400]), settings), PlainTree(texts[:400], settings)
+    texts += ["w7 unseen " * 900]
+    expected = [(number, *plain.figures(text)) for number, text in enumerate(texts)]
+    assert_same_rows(score_documents(numbered(spark, texts), model).collect(), expected)
+
+
+def test_no_shuffle_holds_the_whole_corpus_and_no_tokens_stay_on_disk(spark, configure):
+    configure("spark.tallyhouse.broadcastBytes", "1000000")
+    rng = random.Random(1)
+    docs = numbered(spark, [" ".join(f"w{rng.randrange(5000)}" for _ in range(500)) for _ in range(600)])
+    watching = mock.patch("tallyhouse.llm.suffix_tree.store_blocks", wraps=store_blocks)
+    with shuffled_bytes(spark) as shuffled, watching as storing:
+        model = train_suffix_tree(docs, TreeSettings(head_share=0.01))
+        assert len(score_documents(docs, model).collect()) == 600
+    assert max(shuffled) < 8 * model.train_tokens
+    assert [Path(call.args[1].removeprefix("file:")).exists() for call in storing.call_args_list] == [False, False]
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
+
+
 def test_a_rare_context_is_retained_however_large_the_corpus(spark):
     model = train_suffix_tree(numbered(spark, ["filler " * 30_000] * 100 + ["quick fox"] * 10))
     (row,) = score_documents(numbered(spark, ["quick fox"]), model).collect()

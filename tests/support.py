@@ -123,6 +123,26 @@ def executed_plans(spark: SparkSession):
     assert plans
 
 
+@contextmanager
+def shuffled_bytes(spark: SparkSession):
+    """A list that, after the block, holds the bytes that each stage in it has shuffled."""
+    context, shuffled = spark.sparkContext, []
+    history = context._jsc.sc().statusStore()
+
+    def finished() -> list:
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        no_quantiles = context._gateway.new_array(context._jvm.double, 0)
+        return history.stageList(None, False, False, no_quantiles, context._jvm.java.util.ArrayList())
+
+    before = finished()
+    latest = before.head().stageId() if before.nonEmpty() else -1
+    yield shuffled
+    newest_first = finished().iterator()
+    while newest_first.hasNext() and (stage := newest_first.next()).stageId() > latest:
+        shuffled.append(stage.shuffleWriteBytes())
+    assert shuffled
+
+
 def _plain(value):
     return round(value.timestamp() * 1e6) if isinstance(value, datetime) else value
 
