@@ -1,7 +1,8 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate, mask secrets and encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All but the
-last return the columns that they were given.
+last return the columns that they were given. The same Python workers serve one stage after the other, beside a heap
+that fills up meanwhile, so the stages that use them set the session to small batches.
 """
 
 from __future__ import annotations
@@ -15,16 +16,19 @@ from tallyhouse.llm.frames import stored
 from tallyhouse.llm.jaccard_join import drop_near_duplicates
 from tallyhouse.llm.quality import clean_documents
 from tallyhouse.llm.secret_scan import mask_secrets
+from tallyhouse.session import use_small_batches
 from tallyhouse.sources.tables import read_table
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that a host repeats, and drop null, short, repetitive and depleted texts."""
+    use_small_batches(spark)
     return clean_documents(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of exact and near copies, and one of repeated rows."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -35,11 +39,13 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask the secrets in every text. All rows stay, and a null text stays null."""
+    use_small_batches(spark)
     return mask_secrets(docs, whole_words(spark, tokenizer_file()))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's `doc_id`, `n_tokens`, `token_ids` and the `decoded` text. A null text has no tokens."""
+    use_small_batches(spark)
     return encode_documents(docs, tokenizer_file(), decoded=True)
 
 

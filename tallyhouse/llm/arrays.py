@@ -23,6 +23,22 @@ def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         piece = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy()) // SLICE_BYTES
         for start, end in pairwise([*np.flatnonzero(np.diff(piece, prepend=-1)), len(batch)]):
             yield batch.slice(start, end - start)
+    # A worker outlives its task, and would otherwise keep the most that any task has needed.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def full_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """`slices` with small ones joined, for work that gains from the words that many texts share."""
+    held, size = [], 0
+    for piece in slices(batches):
+        if held and size + piece["text"].nbytes > SLICE_BYTES * 1.25:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+        held.append(piece)
+        size += piece["text"].nbytes
+    if held:
+        yield pa.concat_batches(held)
 
 
 def text_function(function: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column], Column]:

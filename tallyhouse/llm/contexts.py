@@ -84,7 +84,7 @@ def store_blocks(docs: DataFrame, path: str) -> DataFrame:
     """Write the tokens of all texts to a new folder. The rows of a block are numbered from its `first_row` on."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.slices(batches):
+        for batch in arrays.full_slices(batches):
             vocabulary, codes, counts = _split(batch["text"])
             # The bytes of one rank in a row compress better.
             planes = codes.astype("<u4").view(np.uint8).reshape(-1, 4).T
@@ -181,7 +181,7 @@ def frequent_contexts(docs: DataFrame, depth: int, min_share: float, min_count:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Tokens]:
         if has_text:
-            return (Tokens(*_split(batch["text"])) for batch in arrays.slices(batches))
+            return (Tokens(*_split(batch["text"])) for batch in arrays.full_slices(batches))
         return (tokens for _, tokens in read_blocks(batches))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

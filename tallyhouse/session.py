@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.tallyhouse.broadcastBytes"
 WINDOW_ROWS = "spark.tallyhouse.windowRows"
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 RECOMMENDED_SETTINGS = {
@@ -18,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes building plans several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A batch of texts is held several times outside the heap and in Python, and both keep what they once took.
+    ARROW_BATCH_BYTES: "1m",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
@@ -28,6 +31,12 @@ def session_builder() -> SparkSession.Builder:
     return SparkSession.builder.appName("tallyhouse").config(map=RECOMMENDED_SETTINGS)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on, hand rows to Python in batches of the recommended size, unless the session has chosen its own."""
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, RECOMMENDED_SETTINGS[ARROW_BATCH_BYTES])
+
+
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Within the block, Spark frees a query's shuffle files when it ends, not when the driver collects its garbage."""

@@ -2,12 +2,13 @@
 
 from collections import Counter
 
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tallyhouse.llm.codec import tokenizer_file
 from tallyhouse.schemas import TEXT, WHOLE, layout
-from tests.llm.made_up import DOCUMENTS, ODD_ROWS, doc, edited, prose, words_of
+from tests.llm.made_up import DOCUMENTS, ODD_ROWS, doc, edited, numbered, prose, words_of
 from tests.made_up import write_parquet
 
 
@@ -38,5 +39,19 @@ def test_every_stage_takes_effect_and_clean_documents_arrive_whole(spark, tmp_pa
     assert all(row.decoded == tokenizer.decode(row.token_ids, False) for row in rows)
 
 
+def test_a_stage_makes_a_plain_session_hand_texts_to_python_in_small_batches(spark, configure):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    option, docs = "spark.sql.execution.arrow.maxBytesPerBatch", numbered(spark, ["some words"])
+    configure(option, "7m")
+    corpus_pipeline.remove_secrets(spark, docs, "")
+    assert spark.conf.get(option) == "7m"
+    spark.conf.unset(option)
+    corpus_pipeline.remove_secrets(spark, docs, "")
+    texts = spark.range(0, 2000, 1, 1).selectExpr("repeat('word ', 1000) AS text")
+    assert max(row.size for row in texts.mapInArrow(sizes, "size long").collect()) < 2 * 2**20
+
+
 def test_no_documents_pass_through_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(tmp_path, [], [])).collect() == []
