@@ -79,9 +79,18 @@ def keep_sales(sales: DataFrame) -> KeptSales:
 def clean_exports(
     spark: SparkSession, source: str, rules: Rules = STANDARD_RULES, also: DataFrame | None = None
 ) -> DataFrame:
-    """The cleaned sales of CSV exports and of the raw lines `also`. A repeated id is resolved across all of them."""
+    """The cleaned sales of CSV exports and of the raw lines `also`. A repeated id is resolved across all of them.
+
+    The exports are parsed once, into Parquet, so that only lines with repeated ids need to be shuffled. That does not
+    pay for a few exports on their own.
+    """
     lines = read_sales_csv(spark, source, every_line=False)
-    return curate(lines if also is None else lines.unionByName(conform(also, RAW_SALES)), rules, single_scan=True)
+    if also is None and estimated_bytes(lines) <= broadcast_bytes(spark):
+        return curate(lines, rules, single_scan=True)
+    path = scratch_path(spark, "parsed-exports")
+    parquet.writer(lines).parquet(path)
+    parsed = parquet.read(spark, path, lines.schema)
+    return curate(parsed if also is None else parsed.unionByName(conform(also, RAW_SALES)), rules)
 
 
 def load_exports(spark: SparkSession, source: str, rules: Rules = STANDARD_RULES) -> KeptSales:

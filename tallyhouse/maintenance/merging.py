@@ -66,18 +66,21 @@ def current_sales(store: Store) -> DataFrame:
 
 
 def store_sales(store: Store, sales: DataFrame) -> int:
-    """Start a store with cleaned sales, commit, and return their number. A store that has sales is refused."""
+    """Start a store with cleaned sales, commit, and return their number. A store that has sales is refused.
+
+    The lines are stored in the order in which they come, which spares a shuffle of them all. Compacting sorts them.
+    """
     if has_sales(store):
         raise ValueError(f"{store.path} already holds sales")
     with store.transaction():
-        return seed_sales(store, sales).added.count()
+        return seed_sales(store, sales, keep_order=True).added.count()
 
 
-def seed_sales(store: Store, sales: DataFrame, table: str = SALES) -> Merge:
+def seed_sales(store: Store, sales: DataFrame, table: str = SALES, keep_order: bool = False) -> Merge:
     """Make cleaned lines, or some of their columns, a new table that messages can be merged into."""
     if table in store:
         raise ValueError(f"{store.path} already holds a table {table}")
-    return _fill(store, table, _unversioned(sales))
+    return _fill(store, table, _unversioned(sales), keep_order)
 
 
 def merge_feed(store: Store, feed: DataFrame, rules: Rules = STANDARD_RULES) -> MergeCounts:
@@ -127,6 +130,6 @@ def _unversioned(sales: DataFrame) -> DataFrame:
     return sales.selectExpr("*", "timestamp(NULL) AS changed_at", "bigint(NULL) AS message_id")
 
 
-def _fill(store: Store, table: str, lines: DataFrame) -> Merge:
-    added = store.replace(table, lines, range_by="transaction_id")
+def _fill(store: Store, table: str, lines: DataFrame, keep_order: bool = False) -> Merge:
+    added = store.replace(table, lines, range_by="transaction_id", keep_order=keep_order)
     return Merge(added, added.where("false"))

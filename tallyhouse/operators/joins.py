@@ -6,12 +6,15 @@ The table is measured before it is joined, so it should be stored or checkpointe
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.grouping import aggregate, union_by_name
 from tallyhouse.operators.sizes import fits_broadcast, frequent_keys
 from tallyhouse.session import shuffle_tasks
+from tallyhouse.sources.scratch import materialize
 
 # Salts land on tasks by chance, so it takes many per task to load them evenly.
 _SALTS_PER_TASK = 32
@@ -27,6 +30,26 @@ def key_set(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if fits_broadcast(keys) else keys.distinct()
 
 
+def anti_join_in_place(rows: DataFrame, unwanted: Sequence[DataFrame]) -> DataFrame:
+    """The rows of a Parquet scan whose keys are in none of the tables `unwanted`, for a result that is read often.
+
+    Only keys and positions are shuffled, now and once. The rows to leave out become one bit each, in pages of 4096
+    rows, which every read gets by a broadcast. If even those do not fit, it is an ordinary anti join.
+    """
+    layouts = dict.fromkeys(tuple(keys.columns) for keys in unwanted)
+    tables = [union_by_name(keys for keys in unwanted if tuple(keys.columns) == layout) for layout in layouts]
+    placed = rows.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _row")
+    placed = placed.withColumns({"_page": F.expr("_row div 4096"), "_word": F.expr("int(_row div 64 % 64)")})
+    found = union_by_name(placed.join(keys, keys.columns, "left_semi") for keys in tables)
+    words = aggregate(found, ["_file", "_page", "_word"], bits="bit_or(shiftleft(1L, int(_row % 64)))")
+    pages = aggregate(words, ["_file", "_page"], bits="map_from_entries(collect_list(struct(_word, bits)))")
+    pages = materialize(pages.selectExpr("_file", "_page", "transform(sequence(0, 63), word -> bits[word]) AS _bits"))
+    if not fits_broadcast(pages):
+        return reduce(lambda rest, keys: rest.join(keys, keys.columns, "left_anti"), tables, rows)
+    marked = placed.join(F.broadcast(pages), ["_file", "_page"], "left")
+    return marked.where("coalesce(getbit(_bits[_word], int(_row % 64)), 0) = 0").select(*rows.columns)
+
+
 def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join that does not send all rows of a key to one task.
 

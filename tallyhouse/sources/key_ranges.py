@@ -26,7 +26,12 @@ class FileRange(NamedTuple):
 def write_by_range(rows: DataFrame, folder: str, key: str) -> None:
     """Write rows in the order of a non-null key, and note each file's range. A hot key is spread over many files."""
     ordered = rows.repartitionByRange(key, F.xxhash64(*rows.columns)).sortWithinPartitions(key)
-    parquet.writer(ordered).option("maxRecordsPerFile", ROWS_PER_FILE).parquet(folder)
+    write_noting_ranges(ordered, folder, key)
+
+
+def write_noting_ranges(rows: DataFrame, folder: str, key: str) -> None:
+    """Write rows as they come, and note each file's range. Ranges overlap as far as the rows are out of order."""
+    parquet.writer(rows).option("maxRecordsPerFile", ROWS_PER_FILE).parquet(folder)
     written = parquet.read(rows.sparkSession, folder, rows.schema)
     bounds = written.groupBy("_metadata.file_name").agg(F.min(key), F.max(key)).collect()
     ranges = sorted(FileRange(low, high, name) for name, low, high in bounds)
@@ -48,10 +53,11 @@ def _ranges_with(ranges: list[FileRange], keys: DataFrame) -> set[int]:
     last = F.aggregate(
         steps, F.lit(-1), lambda at, step: F.when(F.get(lows, at + step) <= keys.key, at + step).otherwise(at)
     )
-    hit = set()
-    for number, least in keys.groupBy(last).agg(F.min("key")).collect():
-        # A key that opens a file may also close the files before it.
-        while number >= 0 and ranges[number].high >= least:
+    least_keys = dict(keys.groupBy(last).agg(F.min("key")).collect())
+    hit, least = set(), None
+    for number in reversed(range(len(ranges))):
+        # This is the least key from the start of the range on.
+        least = least_keys.get(number, least)
+        if least is not None and least <= ranges[number].high:
             hit.add(number)
-            number -= 1
     return hit

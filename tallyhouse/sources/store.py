@@ -5,7 +5,8 @@ numbered commit file then lists the folders of each table. Readers go by the lat
 never see half a change, and a run that stops early has changed nothing. One job writes at a time.
 
 A large folder of a table with a key is written in ranges of that key. Looking up the keys of a change then opens
-only the files whose ranges hold them.
+only the files whose ranges hold them. A bulk load may keep the order of its rows instead; its files then have wider
+ranges until the table is compacted.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.grouping import union_by_name
-from tallyhouse.operators.joins import key_set
+from tallyhouse.operators.joins import anti_join_in_place, key_set
 from tallyhouse.operators.sizes import estimated_bytes, fits_broadcast
 from tallyhouse.session import broadcast_bytes
 from tallyhouse.sources import files, key_ranges, parquet
@@ -54,14 +55,20 @@ class Store:
         return self._visible(name, rows.where(f"NOT {DELETED}"))
 
     def replace(
-        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), range_by: str | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        range_by: str | None = None,
+        keep_order: bool = False,
     ) -> DataFrame:
         """Make `rows` the whole table. Like all changes, this returns the rows as written.
 
         The table is filed in folders by the columns `partition_by`, or else in ranges of the text column `range_by`.
+        With `keep_order`, these rows are not shuffled into such ranges, but later ones and compacted ones are.
         """
         self._tables.pop(name, None)
-        return self._add(name, rows, partition_by, range_by)
+        return self._add(name, rows, partition_by, range_by, keep_order)
 
     def append(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), range_by: str | None = None
@@ -120,13 +127,19 @@ class Store:
         self.version, self.bookmark = state["version"], state["bookmark"]
 
     def _add(
-        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), range_by: str | None = None, **replaces
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        range_by: str | None = None,
+        keep_order: bool = False,
+        **replaces,
     ) -> DataFrame:
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
         filing = {"schema": rows.schema.jsonValue(), "partition_by": list(partition_by), "range_by": range_by}
         folders = self._tables.setdefault(name, filing | {"folders": []})["folders"]
-        added = {**self._write(name, rows), "replaces": replaces}
+        added = {**self._write(name, rows, keep_order), "replaces": replaces}
         folders.append(added)
         # A replaced range costs readers only a filter, which is no reason to rewrite the rest of the table.
         if len(folders) > MAX_FOLDERS and "condition" not in replaces:
@@ -141,14 +154,16 @@ class Store:
     def _schema(self, name: str) -> StructType:
         return StructType.fromJson(self._table(name)["schema"]).toNullable()
 
-    def _write(self, name: str, rows: DataFrame) -> dict:
+    def _write(self, name: str, rows: DataFrame, keep_order: bool = False) -> dict:
         schema, table = self._schema(name), self._tables[name]
         if set(rows.columns) != set(schema.names):
             raise ValueError(f"The table {name} has the columns {schema.names}, not {rows.columns}")
         path = f"{name}/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
         rows, folder = rows.to(schema), f"{self.path}/{path}"
         in_ranges = bool(table.get("range_by")) and estimated_bytes(rows) > broadcast_bytes(self.spark)
-        if in_ranges:
+        if in_ranges and keep_order:
+            key_ranges.write_noting_ranges(rows, folder, table["range_by"])
+        elif in_ranges:
             key_ranges.write_by_range(rows, folder, table["range_by"])
         elif partition_by := table["partition_by"]:
             parquet.writer(rows.hint("rebalance", *partition_by)).parquet(folder, partitionBy=partition_by)
@@ -178,13 +193,15 @@ class Store:
         return _overlay(folders, parts, _replaced_keys(folders, parts))
 
     def _combine_whole(self, name: str, folders: list[dict]) -> DataFrame:
-        """Replaced keys are broadcast if they fit. Otherwise only the files that they fall into are shuffled."""
+        """Replaced keys are broadcast if they fit. Otherwise they meet only the keys of the files they fall into."""
         parts = [self._open(name, folder) for folder in folders]
-        replaced, untouched = _replaced_keys(folders, parts), []
+        replaced = _replaced_keys(folders, parts)
         small = {number: F.broadcast(keys) for number, keys in replaced.items() if fits_broadcast(keys)}
-        if len(small) < len(replaced) == len(folders) - 1:
-            parts[0], untouched = self._split(name, folders[0], union_by_name(replaced.values()))
-        rows = _overlay(folders, parts, replaced | small)
+        if not len(small) < len(replaced) == len(folders) - 1:
+            return _overlay(folders, parts, replaced | small)
+        touched, untouched = self._split(name, folders[0], union_by_name(replaced.values()))
+        later = _overlay(folders, [touched.where("false"), *parts[1:]], replaced | small)
+        rows = later.unionByName(anti_join_in_place(touched, list(replaced.values())))
         return rows.unionByName(parquet.read_files(self.spark, untouched, self._schema(name))) if untouched else rows
 
 

@@ -8,12 +8,14 @@ import pytest
 from tallyhouse.catalog import JOBS
 from tallyhouse.curation.cleaning import curate
 from tallyhouse.curation.rules import STANDARD_RULES
+from tallyhouse.curation.sales import clean_exports
 from tallyhouse.maintenance import backfill, daily_totals, history, landing, merging
 from tallyhouse.schemas import CLEANED_SALES, FEED
+from tallyhouse.session import BROADCAST_BYTES
 from tallyhouse.sources.csv_files import read_sales_csv
 from tallyhouse.sources.store import Store
 from tests.made_up import FEED_START, frame, line, message, sales_of, write_csv, write_tables
-from tests.support import assert_same_rows, stopping_before_commit
+from tests.support import assert_same_rows, shuffled_bytes, stopping_before_commit
 
 
 def test_merging_takes_the_newest_valid_message_once(spark, tmp_path):
@@ -42,6 +44,15 @@ def test_merging_takes_the_newest_valid_message_once(spark, tmp_path):
     assert stored() == [("new", 5), ("twin", 4), ("untouched", 2)]
 
 
+def test_loading_exports_into_a_store_shuffles_little_more_than_hashes_of_ids(spark, tmp_path, configure):
+    configure(BROADCAST_BYTES, "10000")
+    write_csv(tmp_path / "exports" / "1.csv", [line(f"T{number % 5000}") for number in range(5010)])
+    store = Store(spark, str(tmp_path / "store"))
+    with shuffled_bytes(spark) as shuffled:
+        assert merging.store_sales(store, clean_exports(spark, str(tmp_path / "exports"))) == 5000
+    assert sum(shuffled) < 20 * 5000
+
+
 def test_jobs_that_share_a_store_leave_its_sales_whole(spark, tmp_path):
     tables = {"raw_transactions": [line("a"), line("b")], "transaction_feed": [message(1, "a", quantity=4)]}
     data, path = write_tables(tmp_path / "data", **tables), str(tmp_path / "store")

@@ -7,10 +7,11 @@ from unittest import mock
 import pytest
 
 from tallyhouse.schemas import FLAG, TEXT, WHOLE, layout
+from tallyhouse.session import BROADCAST_BYTES
 from tallyhouse.sources import parquet
 from tallyhouse.sources.store import DELETED, Store
 from tests.made_up import frame
-from tests.support import Stop
+from tests.support import Stop, plan_of
 
 
 def rows(spark, **values):
@@ -127,6 +128,31 @@ def test_a_change_too_large_to_broadcast_shuffles_only_the_files_that_it_touches
     assert table.count() == 4000 and sorted(table.where("value > 0").collect()) == [("k2999", 5), ("k3000", 6)]
 
 
+def test_reads_shuffle_no_rows_after_a_change_too_large_to_broadcast(spark, tmp_path, configure):
+    configure(BROADCAST_BYTES, "30000")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    store = Store(spark, str(tmp_path))
+    store.replace("table", spark.range(0, 20000, 1, 2).selectExpr("string(id % 15000) AS key", "0 AS value"))
+    store.upsert("table", spark.range(0, 16000, 7).selectExpr("string(id) AS key", "1 AS value"), ["key"])
+    expected = [(str(number % 15000), 0) for number in range(20000) if number % 15000 % 7]
+    expected += [(str(number), 1) for number in range(0, 16000, 7)]
+    table = store.read("table")
+    assert " Exchange" not in plan_of(table)
+    assert sorted(table.collect()) == sorted(expected)
+    store.upsert("table", rows(spark, **{"1": None, "7": None, "8": 2}), ["key"])
+    expected = [row for row in expected if row[0] not in ("1", "7", "8")] + [("8", 2)]
+    assert sorted(store.read("table").collect()) == sorted(expected)
+
+
+def test_keys_are_found_in_files_whose_ranges_overlap(spark, tmp_path, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.key_ranges.ROWS_PER_FILE", 2)
+    store = Store(spark, str(tmp_path))
+    store.replace("table", rows(spark, **dict.fromkeys("axbcdeyz", 0)), range_by="key", keep_order=True)
+    for key, opened in {"x": 1, "d": 2, "z": 1}.items():
+        found = store.read("table", matching=rows(spark, **{key: 0}).select("key"))
+        assert found.collect() == [(key, 0)] and len(found.inputFiles()) == opened
+
+
 def test_a_partitioned_table_gets_one_file_for_each_small_folder(spark, tmp_path):
     months = spark.range(0, 1000, 1, 8).selectExpr("string(id % 5) AS month", "id")
     assert len(Store(spark, str(tmp_path)).replace("table", months, partition_by=["month"]).inputFiles()) == 5
