@@ -61,13 +61,19 @@ class Words(NamedTuple):
 
 def split_words(texts: pa.Array) -> Words:
     """Split texts, none of them null, at ASCII white space."""
+    words, counts = list_words(texts)
+    coded = words.dictionary_encode()
+    return Words(coded.indices.to_numpy().astype(np.int64), coded.dictionary, counts)
+
+
+def list_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words that `split_words` finds, as strings in a row, and their counts by text."""
     pieces = pc.ascii_split_whitespace(texts)
     words, counts = pieces.flatten(), pc.list_value_length(pieces).to_numpy().astype(np.int64)
     filled = pc.binary_length(words).to_numpy() > 0
     if not filled.all():
         words, counts = words.filter(filled), sums(filled, counts)
-    coded = words.dictionary_encode()
-    return Words(coded.indices.to_numpy().astype(np.int64), coded.dictionary, counts)
+    return words, counts
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
@@ -76,6 +82,21 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
 
 
+def hash_words(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word. It is much faster than `hash_strings` where most have at most 16 bytes."""
+    words = words.cast(pa.large_binary())
+    _, bounds, content = words.buffers()
+    bounds = np.frombuffer(bounds, np.int64, len(words) + 1, 8 * words.offset)
+    starts, sizes, padded = bounds[:-1], np.diff(bounds), b"".join([content or b"", bytes(16)])
+    eight_bytes_from = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
+    masks = np.array([256 ** min(max(size, 0), 8) - 1 for size in range(-8, 17)], np.uint64)
+    first = eight_bytes_from[starts] & masks.take(sizes + 8, mode="clip")
+    second = eight_bytes_from[starts + 8] & masks.take(sizes, mode="clip")
+    hashes, long = mix(first + mix(second + mix(np.arange(17)).take(sizes, mode="clip"))), np.flatnonzero(sizes > 16)
+    hashes[long] = hash_strings(words.take(long))
+    return hashes
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one, by the finaliser of SplitMix64. Zero stays zero."""
     values = values.astype(np.uint64, copy=False)
@@ -93,6 +114,25 @@ def window_hashes(symbols: np.ndarray, size: int) -> np.ndarray:
     return mix(hashes)
 
 
+def grouping(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that puts equal 64-bit hashes in a row, and the lengths of those runs."""
+    # Sorting values is several times faster than sorting positions, so a position takes the place of a few bits.
+    bits = len(hashes).bit_length()
+    tagged = hashes << bits
+    tagged |= np.arange(len(hashes))
+    tagged.sort()
+    order = tagged & ((1 << bits) - 1)
+    tags, ordered = np.right_shift(tagged, bits, out=tagged), hashes[order]
+    clashes = np.unique(tags[1:][(tags[1:] == tags[:-1]) & (ordered[1:] != ordered[:-1])])
+    starts = tags.searchsorted(clashes)
+    mixed = ranges(starts, tags.searchsorted(clashes, "right") - starts)
+    parted = mixed[np.lexsort([ordered[mixed], tags[mixed]])]
+    order[mixed], ordered[mixed] = order[parted], ordered[parted]
+    edges = np.ones(len(hashes) + 1, bool)
+    edges[1:-1] = ordered[1:] != ordered[:-1]
+    return order, np.diff(np.flatnonzero(edges))
+
+
 def offsets(counts: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths begin, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(counts)])

@@ -4,9 +4,10 @@ A branch is a context that is one token longer than the head reaches, together w
 It goes by the hash of that first context, and is counted in one shard. As the head has all frequent contexts,
 no branch holds more than a small share of the training tokens.
 
-A table of branches has the `count` of each `token` after each `context`; tokens that follow it only once are counted
-together as null. Every row also has the context's `length`, how often it was `seen`, the `variety` of tokens after
-it, its longest `suffix`, its `branch`, and as `parent` the state of the head from which that grows.
+A table of branches has packets of `BRANCH` records: the `count` of each `token` after each `context`. Tokens that
+follow it only once are counted together as `EMPTY`, in one record that every context has. Every record also has the
+context's `length`, how often it was `seen`, the `variety` of tokens after it, its longest `suffix`, its `branch`, and
+as `parent` the state of the head from which that grows.
 """
 
 from __future__ import annotations
@@ -15,59 +16,38 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyhouse.llm.contexts import EMPTY, Contexts, Tokens, lanes, lengthened, read_blocks
-from tallyhouse.llm.frames import share, stored_at
-from tallyhouse.llm.packets import PACKETS, by_shard, deliver, pack, shard_count, unpack, wave_count
+from tallyhouse.llm import arrays
+from tallyhouse.llm.contexts import EMPTY, Contexts, Tokens, followed, lanes, lengthened, read_blocks
+from tallyhouse.llm.frames import share, stored_packed
+from tallyhouse.llm.packets import (
+    PACKETS,
+    Records,
+    by_shard,
+    deliver,
+    pack,
+    select,
+    shard_count,
+    shard_of,
+    unpack_all,
+    wave_count,
+)
 from tallyhouse.operators.grouping import union_by_name
 
-_COLUMNS = ("branch", "parent", "length", "suffix", "context", "seen", "variety", "token", "count")
-_TALLY = np.dtype([("branch", "u4"), ("count", "i4")])
-_SIEVE_WORDS = 2**21
+_FIELDS = ("branch", "parent", "length", "suffix", "context", "seen", "variety", "token", "count")
+BRANCH = np.dtype([(name, "i8") for name in _FIELDS])
 
-
-class Sieve:
-    """A bounded number of bits that pass every hash in a table of one column and at most `rows` rows.
-
-    Others that pass cost work but change no result.
-    """
-
-    def __init__(self, table: DataFrame, rows: int):
-        self._words = np.zeros(min(1 << (rows // 8).bit_length(), _SIEVE_WORDS), np.int64)
-        word = F.expr(f"int(shiftright(hash, 6) & {len(self._words) - 1}) AS word")
-        filled = table.toDF("hash").groupBy(word).agg(F.expr("bit_or(shiftleft(1L, int(hash & 63))) AS bits")).toArrow()
-        self._words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-
-    def passes(self, hashes: np.ndarray) -> np.ndarray:
-        return (self._words[(hashes >> 6) & (len(self._words) - 1)] >> (hashes & 63)) & 1 == 1
-
-
-class Exits:
-    """Where the contexts of the tokens `at` leave the head: the last of its `states`, and the `branches` they enter."""
-
-    def __init__(self, head: Contexts, tokens: Tokens, at: np.ndarray, depth: int):
-        self._tokens, self._at, self._depth = tokens, at, depth
-        self.states, self._lengths, self.branches = head.longest(tokens, at)
-        self.open = self._lengths < depth
-
-    def through(self, sieve: Sieve) -> np.ndarray:
-        """For each token, whether it may have a context in one of the sieve's branches."""
-        return self.open & sieve.passes(self.branches)
-
-    def histories(self, chosen: np.ndarray) -> list[np.ndarray]:
-        """The `history_fields` of the chosen ones among the tokens."""
-        at, lengths = self._at[chosen], self._lengths[chosen]
-        backs = (lengths + step + 1 for step in range(self._depth))
-        earlier = [np.where(back <= self._depth, self._tokens.earlier(at, back), EMPTY) for back in backs]
-        return [self._tokens.symbols[at], self.states[chosen], lengths, *earlier]
+# Growing takes several times the memory of the histories, so a shard is grown in parts of about so many.
+_HISTORIES_AT_ONCE = 400_000
 
 
 def history_fields(depth: int) -> list[tuple[str, str]]:
-    """A token, the state and length of its longest context in the head, and the tokens before that, read backwards."""
+    """A token, the state and length of its longest context in the head, and the tokens before that, read backwards.
+
+    Tokens that the head knows are `abbreviated`, which keeps a packet small however few records it has.
+    """
     return [("token", "i8"), ("state", "i4"), ("length", "i2"), *((f"earlier{step}", "i8") for step in range(depth))]
 
 
@@ -77,31 +57,28 @@ def grow_branches(
     """The branches that have `min_count`, with the longer contexts that have it too and diverge, and their suffixes.
 
     They are grown in waves and stored below `folder`. The first context of a branch is not judged here, since the
-    counts of its suffix belong to the head.
+    counts of its suffix belong to the head. Each packet is for the shard of its branches, among those of all tokens.
     """
     spark, total, layout = blocks.sparkSession, int(head.counts[0]), np.dtype(history_fields(depth))
     all_shards, waves = shard_count(spark, total), wave_count(spark, total)
-    frequent = _frequent_branches(blocks, head, depth, min_count, all_shards)
-    shared = share(spark, (head, Sieve(frequent, total // min_count)))
+    shared = share(spark, head)
 
     def grow_wave(wave: int, shards: int) -> DataFrame:
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            contexts, sieve = shared.value
             for _, tokens in read_blocks(batches):
                 # A block closes with an end, as does the context of its first token.
-                exits = Exits(contexts, tokens, np.flatnonzero(np.roll(tokens.in_wave(wave, waves), 1)), depth)
-                chosen = np.flatnonzero(exits.through(sieve))
-                # Like records in a row compress better.
-                chosen = chosen[np.argsort(exits.branches[chosen])]
-                yield pack(exits.histories(chosen), layout, exits.branches[chosen] % shards)
+                at = np.flatnonzero(np.roll(tokens.in_wave(wave, waves), 1))
+                branches, histories = _histories(shared.value, tokens, at, depth)
+                yield pack(histories, layout, shard_of(branches, shards))
 
-        sent, columns = blocks.mapInArrow(send, PACKETS), ", ".join(f"{name} long" for name in _COLUMNS)
-        return stored_at(deliver(sent, shards).mapInArrow(grow, columns), f"{folder}/{wave}")
+        sent = blocks.mapInArrow(send, PACKETS)
+        return stored_packed(deliver(sent, shards).mapInArrow(grow, PACKETS), f"{folder}/{wave}")
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        contexts, _ = shared.value
         for shard in by_shard(batches):
-            yield from _grow(np.concatenate(list(unpack(shard, layout))), contexts, depth, min_count, min_divergence)
+            for histories in _parts(unpack_all(shard, layout), shared.value):
+                for records in _grow(histories, shared.value, depth, min_count, min_divergence):
+                    yield pack(records, BRANCH, shard_of(records["branch"], all_shards))
 
     parts = enumerate(_wave_shares(head, waves))
     grown = union_by_name([grow_wave(wave, max(math.ceil(part * all_shards), 1)) for wave, part in parts])
@@ -116,64 +93,62 @@ def _wave_shares(head: Contexts, waves: int) -> np.ndarray:
     return (known + (total - known.sum()) / waves) / max(total, 1)
 
 
-def _frequent_branches(blocks: DataFrame, head: Contexts, depth: int, min_count: int, shards: int) -> DataFrame:
-    """The lower 32 bits of every `branch` that has `min_count`. Branches that share them only raise a count."""
-    shared = share(blocks.sparkSession, head)
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, tokens in read_blocks(batches):
-            exits = Exits(shared.value, tokens, np.arange(len(tokens.codes)), depth)
-            branches, counts = np.unique(exits.branches[exits.open], return_counts=True)
-            yield pack([branches, counts], _TALLY, (branches >> 32) % shards)
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in by_shard(batches):
-            tallies = np.concatenate(list(unpack(shard, _TALLY)))
-            codes, branches = pd.factorize(tallies["branch"])
-            yield pa.record_batch({"branch": branches[np.bincount(codes, tallies["count"]) >= min_count].astype("i8")})
-
-    return deliver(blocks.mapInArrow(send, PACKETS), shards).mapInArrow(add_up, "branch long")
-
-
-def _grow(
-    histories: np.ndarray, head: Contexts, depth: int, min_count: int, min_divergence: float
-) -> Iterator[pa.RecordBatch]:
-    """The rows of one shard's branches. Each occurrence is judged by the counts of all others, as in the head."""
-    tokens, vocabulary = pd.factorize(histories["token"])
-    branches = lengthened(head.hashes[histories["state"]], histories["length"], histories["earlier0"])
-    at, hashes, suffixes, in_suffix = np.arange(len(tokens)), head.hashes, histories["state"], np.ones(len(tokens))
-    levels = []
+def _histories(head: Contexts, tokens: Tokens, at: np.ndarray, depth: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """For those of the tokens `at` whose contexts leave the head: the branch they enter, and the `history_fields`."""
+    states, lengths, branches = head.longest(tokens, at)
+    # Histories of one length in a row leave the same fields empty, which compresses well.
+    ends = np.cumsum(np.bincount(lengths, minlength=depth + 1))
+    chosen = np.argsort(lengths, kind="stable")[: np.count_nonzero(lengths < depth)]
+    at, lengths = at[chosen], lengths[chosen]
+    short, earlier = tokens.renamed(head.abbreviated(tokens.vocabulary)), np.full((depth, len(at)), EMPTY)
+    for step, end in enumerate(ends[:depth][::-1]):
+        earlier[step, :end] = short.earlier(at[:end], lengths[:end] + step + 1)
+    return branches[chosen], [short.symbols[at], states[chosen], lengths, *earlier]
+
+
+def _parts(histories: Records, head: Contexts) -> Iterator[Records]:
+    """The histories of a shard in parts that each hold whole branches."""
+    branches = lengthened(head.hashes[histories["state"]], histories["length"], head.expanded(histories["earlier0"]))
+    parts = math.ceil(len(branches) / _HISTORIES_AT_ONCE)
+    numbers = (branches % parts).astype(np.min_scalar_type(parts))
+    return (select(histories, numbers == number) for number in range(parts))
+
+
+def _grow(histories: Records, head: Contexts, depth: int, min_count: int, min_divergence: float) -> Iterator[Records]:
+    """The records of one shard's branches. Each occurrence is judged by the counts of all others, as in the head."""
+    states, lengths = histories["state"], histories["length"]
+    at, hashes, suffixes, in_suffix = np.arange(len(states)), head.hashes, states, np.ones(len(states))
+    levels, branches = [], None
     for step in range(depth):
-        shorter, lengths = hashes, histories["length"][at] + step
-        codes, hashes = pd.factorize(lengthened(shorter[suffixes], lengths, histories[f"earlier{step}"][at]))
-        seen = np.bincount(codes)
-        frequent = seen[codes] >= min_count
-        at, codes, suffixes, in_suffix = at[frequent], codes[frequent], suffixes[frequent], in_suffix[frequent]
-
-        distinct, pairs = np.unique(codes * len(vocabulary) + tokens[at], return_inverse=True)
-        counts, examples = np.bincount(pairs), np.empty_like(distinct)
-        examples[pairs] = np.arange(len(pairs))
+        contexts = lengthened(hashes[suffixes], lengths[at] + step, head.expanded(histories[f"earlier{step}"][at]))
+        order, seen = arrays.grouping(contexts)
+        order, seen = order[np.repeat(seen >= min_count, seen)], seen[seen >= min_count]
+        first, codes = order[arrays.offsets(seen)[:-1]], arrays.owners(seen)
+        shorter, hashes, suffixes, source = hashes, contexts[first], suffixes[first], at[first]
+        at, in_suffix, branches = at[order], in_suffix[order], branches[suffixes] if step else hashes
+
+        tokens = head.expanded(histories["token"][at])
+        order, counts = arrays.grouping(followed(hashes[codes], tokens))
+        examples = order[arrays.offsets(counts)[:-1]]
         owners, once = codes[examples], counts == 1
-        variety = np.bincount(owners, minlength=len(seen))
+        variety, others = np.bincount(owners, minlength=len(seen)), seen[owners] - 1
         mass = np.maximum(counts - 2, 0) / in_suffix[examples] + variety[owners] - once
-        divergence = np.bincount(owners, counts / seen[owners] * np.log2(mass / (seen[owners] - 1)), len(seen))
-
-        _, first, singles = np.unique(owners[once], return_index=True, return_counts=True)
-        totals = np.where(once, 0, counts)
-        totals[np.flatnonzero(once)[first]] = singles
-        examples, listed, once, totals = (column[totals > 0] for column in (examples, owners, once, totals))
-        source, suffix = at[examples], shorter[suffixes[examples]]
-        place = branches[source], histories["state"][source], histories["length"][source] + step + 1, suffix
-        figures = hashes[listed], seen[listed], variety[listed], pa.array(histories["token"][source], mask=once), totals
-        rows = pa.record_batch([*(column.astype(np.int64) for column in place), *figures], names=_COLUMNS)
-        levels.append((rows, listed, suffixes[examples], (divergence >= min_divergence) | (step == 0)))
-
-        deeper = histories["length"][at] + step + 1 < depth
-        in_suffix = (np.maximum(counts - 1, 1) / (seen[owners] - 1))[pairs[deeper]]
-        at, suffixes = at[deeper], codes[deeper]
+        divergence = np.bincount(owners, counts * np.log2(mass / others), len(seen)) / seen
+
+        repeated = np.flatnonzero(~once)
+        listed = np.append(np.arange(len(seen)), owners[repeated])
+        place = branches, states[source], lengths[source] + step + 1, shorter[suffixes], hashes, seen, variety
+        records = select(dict(zip(_FIELDS, place)), listed)
+        records["token"] = np.append(np.full(len(seen), EMPTY), tokens[examples[repeated]])
+        records["count"] = np.append(variety - np.bincount(owners[repeated], minlength=len(seen)), counts[repeated])
+        levels.append((records, listed, suffixes, (divergence >= min_divergence) | (step == 0)))
+
+        deeper = np.flatnonzero((lengths[at] + step + 1 < depth)[order])
+        in_suffix = np.repeat(np.maximum(counts - 1, 1) / others, counts)[deeper]
+        at, suffixes = at[order[deeper]], codes[order[deeper]]
 
     needed = np.empty(0, np.int64)
-    for rows, owners, suffixes, retained in reversed(levels):
+    for records, owners, suffixes, retained in reversed(levels):
         retained[needed] = True
-        needed = suffixes[retained[owners]]
-        yield rows.filter(retained[owners])
+        needed, kept = suffixes[retained], np.flatnonzero(retained[owners])
+        yield select(records, kept[np.argsort(owners[kept])])

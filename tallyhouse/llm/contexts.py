@@ -10,6 +10,8 @@ Texts are split and hashed once, into a stored table of blocks that all further
 
 from __future__ import annotations
 
+import copy
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -21,27 +23,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays
-from tallyhouse.llm.frames import stored, stored_at, text_or_empty
+from tallyhouse.llm.frames import stored_packed, text_or_empty
+from tallyhouse.llm.packets import PACKETS, by_shard, deliver, pack, select, shard_count, shard_of, sum_records
 
 # The hashes of the empty context and of the end of a text.
 EMPTY, END = 0, -1
 
 _FACTOR = np.int64(0x2545F4914F6CDD1D)
 _BLOCKS = "first_row long, doc_id array<long>, n_tokens array<long>, vocabulary binary, codes binary"
-# A block is large and already compressed, so only a few may be held at once by the writer or a reader.
-_BLOCK_FILES = {
-    "compression": "none",
-    "parquet.enable.dictionary": False,
-    "parquet.column.statistics.enabled": False,
-    "parquet.block.size": 4 * 2**20,
-    "parquet.page.size.row.check.min": 1,
-    "parquet.page.size.row.check.max": 1,
-}
+_REPORT = np.dtype([("context", "i8"), ("suffix", "i8"), ("count", "i8")])
+# Only contexts that recur within a block are reported, so they fill fewer shards than the tokens would.
+_TOKENS_PER_REPORT = 4
 
 
 def lengthened(contexts: np.ndarray, lengths: np.ndarray | int, earlier: np.ndarray | int) -> np.ndarray:
     """The hashes of contexts of these lengths with one more token before each."""
-    return contexts + np.multiply(np.power(_FACTOR, lengths), earlier)
+    return contexts + np.multiply(np.power(_FACTOR, np.arange(np.max(lengths, initial=0) + 1))[lengths], earlier)
 
 
 def followed(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
@@ -65,7 +62,14 @@ class Tokens:
     def __init__(self, vocabulary: np.ndarray, codes: np.ndarray, counts: np.ndarray):
         self.vocabulary, self.codes, self.counts = vocabulary, codes, counts
         self.symbols = vocabulary[codes]
-        self._positions = arrays.ranges(0, counts).astype(np.int32)
+        # The end before the first text is at place -1, where that of the last text stands.
+        self._ends_before = np.repeat(arrays.offsets(counts)[:-1] - 1, counts)
+
+    def renamed(self, vocabulary: np.ndarray) -> Tokens:
+        """The same tokens, with other symbols for the words of their vocabulary."""
+        other = copy.copy(self)
+        other.vocabulary, other.symbols = vocabulary, vocabulary[self.codes]
+        return other
 
     def lengthen(self, contexts: np.ndarray, at: np.ndarray, length: int, grams: bool = False) -> np.ndarray:
         """The contexts of that length before the tokens `at`, or their `grams`, given those that are one shorter."""
@@ -73,16 +77,19 @@ class Tokens:
 
     def earlier(self, at: np.ndarray, back: np.ndarray | int) -> np.ndarray:
         """The tokens that stand so many places before the tokens `at`."""
-        return np.where(self._positions[at] >= back, self.symbols.take(at - back, mode="clip"), END)
+        return self.symbols[np.maximum(at - back, self._ends_before[at])]
 
     def in_wave(self, wave: int, waves: int) -> np.ndarray:
         """For each token, whether its lane belongs to that wave."""
-        return (lanes(self.vocabulary) % waves == wave)[self.codes]
+        return (np.arange(256) % waves == wave)[lanes(self.vocabulary)][self.codes]
 
 
 def store_blocks(docs: DataFrame, path: str) -> DataFrame:
     """Write the tokens of all texts to a new folder. The rows of a block are numbered from its `first_row` on."""
+    return stored_packed(_blocks(docs), path)
+
 
+def _blocks(docs: DataFrame) -> DataFrame:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.full_slices(batches):
             vocabulary, codes, counts = _split(batch["text"])
@@ -100,7 +107,7 @@ def store_blocks(docs: DataFrame, path: str) -> DataFrame:
 
     ids = (F.col("doc_id") if "doc_id" in docs.columns else F.lit(None)).cast("long").alias("doc_id")
     texts = docs.select(F.monotonically_increasing_id().alias("row"), ids, text_or_empty())
-    return stored_at(texts.mapInArrow(split, _BLOCKS), path, **_BLOCK_FILES)
+    return texts.mapInArrow(split, _BLOCKS)
 
 
 def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Tokens]]:
@@ -109,15 +116,18 @@ def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Tokens
         for first_row, _, n_tokens, vocabulary, packed in zip(*batch.columns):
             counts = n_tokens.values.to_numpy()
             planes = np.frombuffer(pa.decompress(packed.as_buffer(), 4 * counts.sum(), "zstd"), np.uint8)
-            codes = np.stack(planes.reshape(4, -1), axis=1).view("<u4").ravel().astype(np.int64)
-            yield first_row.as_py(), Tokens(np.frombuffer(vocabulary.as_py(), np.int64), codes, counts)
+            codes = np.zeros(counts.sum(), np.uint32)
+            for plane in planes.reshape(4, -1)[::-1]:
+                codes <<= 8
+                codes |= plane
+            yield first_row.as_py(), Tokens(np.frombuffer(vocabulary.as_py(), np.int64), codes.astype(np.int64), counts)
 
 
 def _split(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The vocabulary, codes and counts of `Tokens`."""
-    words = arrays.split_words(pc.ascii_lower(texts))
-    vocabulary = np.append(arrays.hash_strings(words.vocabulary).view(np.int64), END)
-    return vocabulary, np.insert(words.codes, np.cumsum(words.counts), len(words.vocabulary)), words.counts + 1
+    words, counts = arrays.list_words(pc.ascii_lower(texts))
+    codes, vocabulary = pd.factorize(arrays.hash_words(words).view(np.int64))
+    return np.append(vocabulary, END), np.insert(codes, np.cumsum(counts), len(vocabulary)), counts + 1
 
 
 class Contexts(NamedTuple):
@@ -138,7 +148,8 @@ class Contexts(NamedTuple):
             yield at, states
             length += 1
             states = index.get_indexer(tokens.lengthen(self.hashes[states], at, length))
-            at, states = at[states > 0], states[states > 0]
+            found = np.flatnonzero(states > 0)
+            at, states = at[found], states[found]
 
     def longest(self, tokens: Tokens, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For the tokens `at`: the state and length of the longest context in the tree, and the hash of the next."""
@@ -148,10 +159,21 @@ class Contexts(NamedTuple):
             length += 1
             beyond[inside] = hashes = tokens.lengthen(beyond[inside], at[inside], length)
             states = index.get_indexer(hashes)
-            inside, states = inside[states > 0], states[states > 0]
+            found = np.flatnonzero(states > 0)
+            inside, states = inside[found], states[found]
             longest[inside], lengths[inside] = states, length
         return longest, lengths, beyond
 
+    def abbreviated(self, symbols: np.ndarray) -> np.ndarray:
+        """Tokens, with the much smaller number of its state in place of each that is a context of the tree."""
+        states = pd.Index(self.hashes).get_indexer(symbols)
+        return np.where(states > 0, states, symbols)
+
+    def expanded(self, symbols: np.ndarray) -> np.ndarray:
+        """The hashes of `abbreviated` tokens."""
+        changes = np.append(self.hashes - np.arange(len(self.hashes)), 0)
+        return symbols + changes[np.minimum(symbols.view(np.uint64), len(self.hashes)).view(np.int64)]
+
     def outline(self) -> tuple[np.ndarray, np.ndarray]:
         """For each state, the length of its context and the last token of that."""
         lengths, last = np.zeros_like(self.hashes), np.full_like(self.hashes, EMPTY)
@@ -177,30 +199,34 @@ def frequent_contexts(docs: DataFrame, depth: int, min_share: float, min_count:
     Each slice of the corpus reports only the contexts above half that share in it, so a count falls short by at
     most half the share. The tree therefore also has some rarer contexts, but never over 2 / `min_share` of a length.
     """
-    has_text = "text" in docs.columns
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Tokens]:
-        if has_text:
-            return (Tokens(*_split(batch["text"])) for batch in arrays.full_slices(batches))
-        return (tokens for _, tokens in read_blocks(batches))
+    blocks = _blocks(docs.select("text")) if "text" in docs.columns else docs
+    (total,) = blocks.selectExpr("explode(n_tokens) AS n").selectExpr("coalesce(sum(n), 0)").first()
+    least = max(min_count, min_share * total) - min_share / 2 * total
+    shards = math.ceil(shard_count(docs.sparkSession, total) / _TOKENS_PER_REPORT)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokens in read(batches):
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, tokens in read_blocks(batches):
             at, contexts = np.arange(len(tokens.codes)), np.full(len(tokens.codes), EMPTY)
-            yield pa.record_batch({"context": [EMPTY], "suffix": [EMPTY], "count": [len(at)]})
+            floor, reports = min_share / 2 * len(at), [(at[:0],) * len(_REPORT)]
             for length in range(1, depth + 1):
-                codes, longer = pd.factorize(tokens.lengthen(contexts, at, length, grams))
-                counts, suffixes = np.bincount(codes), np.empty_like(longer)
-                suffixes[codes] = contexts
-                frequent = counts > min_share / 2 * len(tokens.codes)
-                yield pa.record_batch({"context": longer, "suffix": suffixes, "count": counts}).filter(frequent)
-                at, contexts = at[frequent[codes]], longer[codes[frequent[codes]]]
-
-    source = docs.select(text_or_empty()) if has_text else docs
-    reports = source.mapInArrow(count, "context long, suffix long, count long")
-    counted = stored(reports.groupBy("context", "suffix").agg(F.sum("count").alias("count")), "contexts")
-    (total,) = counted.where(F.col("context") == EMPTY).selectExpr("coalesce(sum(count), 0)").first()
-    least = max(min_count, min_share * total) - min_share / 2 * total
-    found = counted.where((F.col("context") != EMPTY) & (F.col("count") >= least)).toArrow().sort_by("context")
+                longer = tokens.lengthen(contexts, at, length, grams)
+                # Counting by a part of the hash is cheap, and rules out most rare contexts but no frequent one.
+                cells = longer & ((1 << len(at).bit_length()) - 1)
+                likely = np.flatnonzero((np.bincount(cells) > floor)[cells])
+                order, counts = arrays.grouping(longer[likely])
+                frequent, counts = likely[order[np.repeat(counts > floor, counts)]], counts[counts > floor]
+                examples = frequent[arrays.offsets(counts)[:-1]]
+                reports.append((longer[examples], contexts[examples], counts))
+                at, contexts = at[frequent], longer[frequent]
+            fields = list(map(np.concatenate, zip(*reports)))
+            yield pack(fields, _REPORT, shard_of(fields[0], shards))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in by_shard(batches):
+            totals = sum_records(shard, _REPORT, ["context", "suffix"])
+            yield pa.record_batch(select(totals, totals["count"] >= least))
+
+    sent = deliver(blocks.mapInArrow(send, PACKETS), shards)
+    found = sent.mapInArrow(add_up, "context long, suffix long, count long").toArrow().sort_by("context")
     hashes, suffixes, counts = map(np.append, (EMPTY, EMPTY, total), (column.to_numpy() for column in found))
     return Contexts(hashes, pd.Index(hashes).get_indexer(suffixes), counts)

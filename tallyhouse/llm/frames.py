@@ -12,6 +12,16 @@ from pyspark.sql import functions as F
 from tallyhouse.sources import parquet
 from tallyhouse.sources.scratch import scratch_path
 
+# A packed row is large and already compressed, so only a few may be held at once by the writer or a reader.
+_PACKED_FILES = {
+    "compression": "none",
+    "parquet.enable.dictionary": False,
+    "parquet.column.statistics.enabled": False,
+    "parquet.block.size": 4 * 2**20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+}
+
 
 def stored(frame: DataFrame, label: str) -> DataFrame:
     """Write `frame` to the cluster's shared folder and read it back, so that it outlives any executor."""
@@ -24,6 +34,11 @@ def stored_at(frame: DataFrame, path: str, **options: object) -> DataFrame:
     return parquet.read(frame.sparkSession, path, frame.schema)
 
 
+def stored_packed(frame: DataFrame, path: str) -> DataFrame:
+    """`stored_at` for rows that each hold many compressed values."""
+    return stored_at(frame, path, **_PACKED_FILES)
+
+
 def share(spark: SparkSession, model: object) -> Broadcast:
     """Broadcast an object of bounded size together with the code of its class, which a plain broadcast leaves out."""
     return spark.sparkContext.broadcast(_WithCode(model))

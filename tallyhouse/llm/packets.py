@@ -1,31 +1,38 @@
-"""Shuffle very many small records in compressed packets.
+"""Shuffle and store very many small records in compressed packets.
 
 A shuffled row costs tens of bytes, several times the word that it would describe. So a task packs all its
 records for one shard into one row. A record's shard follows from its own fields and never from the task or
 packet that carries it, so a retried task sends every shard the same records again.
 
 A shuffle of several times the corpus goes in waves, each of which is freed before the next begins.
+A table that goes from one shuffle to the next is stored as packets too, which saves making a row of each record.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby, pairwise
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import accumulate, groupby, pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.llm import arrays
 from tallyhouse.session import broadcast_bytes, shuffle_tasks
 
 PACKETS = "shard int, records int, packet binary"
+PACKETS_OF_KINDS = f"{PACKETS}, kind int"
 RECORDS_PER_SHARD = 3_000_000
 WAVES = 4
 
 _RECORDS_AT_ONCE = 500_000
+_RECORDS_PER_PACKET = 2**16
 _BYTES_PER_RECORD = 8
+_FACTOR = np.int64(0x5851F42D4C957F2D)
+
+# The columns of some records, by the names of their fields.
+Records = dict[str, np.ndarray]
 
 
 def shard_count(spark: SparkSession, records: int) -> int:
@@ -39,35 +46,48 @@ def wave_count(spark: SparkSession, records: int) -> int:
     return WAVES if records * _BYTES_PER_RECORD > broadcast_bytes(spark) else 1
 
 
+def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of each hash. It says nothing about the highest byte or the lower half."""
+    return ((hashes >> 32) & 0xFFFFFF) * shards >> 24
+
+
 def salted_shard(keys: np.ndarray, salts: np.ndarray, shards: int) -> np.ndarray:
-    """The shard that lies as many places after each key's own as its salt says."""
-    return (keys % shards + salts) % shards
-
-
-def gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches of small records, joined so that they fill the packets of many shards."""
-    held = []
-    for batch in batches:
-        held.append(batch)
-        if sum(map(len, held)) >= _RECORDS_AT_ONCE // 2:
-            yield pa.concat_batches(held)
-            held = []
-    if held:
-        yield pa.concat_batches(held)
+    """The shard that lies as many places after each key's own as its salt says, which is less than `shards`."""
+    return np.tile(np.arange(shards), 2)[shard_of(keys, shards) + salts]
+
+
+def select(records: Records, chosen: np.ndarray) -> Records:
+    """The records at some places, or those that a mask marks."""
+    places = np.flatnonzero(chosen) if chosen.dtype == bool else chosen
+    return {name: field[places] for name, field in records.items()}
 
 
-def pack(fields: Sequence[np.ndarray], layout: np.dtype, shards: np.ndarray) -> pa.RecordBatch:
-    """One row of `PACKETS` for each shard, with its records in their order. `fields` are the columns of the records."""
+def concatenated(parts: Sequence[Records]) -> Records:
+    """The records of one or more parts in a row."""
+    return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+
+
+def pack(fields: Records | Sequence[np.ndarray], layout: np.dtype, shards: np.ndarray) -> pa.RecordBatch:
+    """Rows of `PACKETS` with each shard's records in their order. `fields` are the columns of the records.
+
+    A packet names the type of each column, the narrowest that holds its values, and then has them all compressed.
+    """
+    fields = [fields[name] for name in layout.names] if isinstance(fields, dict) else fields
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    columns = [field[order].astype(layout[number], copy=False) for number, field in enumerate(fields)]
-    shards = shards[order].astype(np.int32)
-    starts = np.flatnonzero(np.diff(shards, prepend=-1))
+    columns = [_narrowed(field.astype(layout[number], copy=False))[order] for number, field in enumerate(fields)]
+    types, bounds = "".join(column.dtype.char for column in columns).encode(), arrays.offsets(np.bincount(shards))
+    starts = [start for first, end in pairwise(bounds.tolist()) for start in range(first, end, _RECORDS_PER_PACKET)]
     packets = [
-        pa.compress(b"".join(column[start:end] for column in columns), "zstd", asbytes=True)
+        types + pa.compress(b"".join(column[start:end] for column in columns), "zstd", asbytes=True)
         for start, end in pairwise([*starts, len(order)])
     ]
-    sizes = np.diff(starts, append=len(order)).astype(np.int32)
-    return pa.record_batch({"shard": shards[starts], "records": sizes, "packet": pa.array(packets, pa.binary())})
+    shards, sizes = shards[order[starts]].astype(np.int32), np.diff([*starts, len(order)]).astype(np.int32)
+    return pa.record_batch({"shard": shards, "records": sizes, "packet": pa.array(packets, pa.binary())})
+
+
+def of_kind(kind: int, packets: pa.RecordBatch) -> pa.RecordBatch:
+    """Packets as rows of `PACKETS_OF_KINDS`, so that records of several layouts can share a shuffle."""
+    return packets.append_column("kind", pa.array(np.full(len(packets), kind, np.int32)))
 
 
 def deliver(packets: DataFrame, shards: int, *order: str) -> DataFrame:
@@ -78,52 +98,82 @@ def deliver(packets: DataFrame, shards: int, *order: str) -> DataFrame:
 
 def by_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[Iterator[dict]]:
     """The delivered packets of one shard after the other."""
-    packets = (packet for batch in batches for packet in batch.to_pylist())
-    return (shard for _, shard in groupby(packets, lambda packet: packet["shard"]))
+    return (shard for _, shard in groupby(_listed(batches), lambda packet: packet["shard"]))
+
 
+def by_kind(packets: Iterable[dict]) -> Iterator[tuple[int, Iterator[dict]]]:
+    """Each kind of a shard's packets, and those packets."""
+    return groupby(packets, lambda packet: packet["kind"])
 
-def unpack(packets: Iterable[dict], layout: np.dtype) -> Iterator[np.ndarray]:
-    """The records of packets, in arrays of a handy size."""
 
-    def joined(contents: list[tuple[bytes, int]]) -> np.ndarray:
-        records = np.empty(sum(size for _, size in contents), layout)
-        for name, (kind, offset) in layout.fields.items():
-            records[name] = np.concatenate([np.frombuffer(data, kind, size, offset * size) for data, size in contents])
-        return records
+def map_records(
+    packets: DataFrame, layout: np.dtype, function: Callable[[Records], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """The rows that a function makes of the records in a table of packets, a handy number of them at a time."""
+    return packets.mapInArrow(lambda batches: map(function, unpack(_listed(batches), layout)), schema)
 
+
+def unpack(packets: Iterable[dict], layout: np.dtype) -> Iterator[Records]:
+    """The records of packets, a handy number at a time."""
     held, count = [], 0
     for packet in packets:
-        size = packet["records"]
-        held.append((pa.decompress(packet["packet"], size * layout.itemsize, "zstd", asbytes=True), size))
-        count += size
+        held.append(packet)
+        count += packet["records"]
         if count >= _RECORDS_AT_ONCE:
-            yield joined(held)
+            yield unpack_all(held, layout)
             held, count = [], 0
     if held:
-        yield joined(held)
-
-
-def sum_records(packets: Iterable[dict], layout: np.dtype, keys: Sequence[str]) -> dict[str, np.ndarray]:
-    """The columns of one record for each value of `keys`, with the other fields summed. Memory follows the result."""
-
-    def merged(parts: list[np.ndarray]) -> np.ndarray:
-        records = np.concatenate(parts)
-        codes, values = zip(*(pd.factorize(records[key]) for key in keys))
-        order = np.argsort(np.ravel_multi_index(codes, [max(len(distinct), 1) for distinct in values]))
-        return np.rec.fromarrays(sum_runs({name: records[name][order] for name in layout.names}, keys).values(), layout)
-
-    parts = [np.empty(0, layout)]
+        yield unpack_all(held, layout)
+
+
+def unpack_all(packets: Iterable[dict], layout: np.dtype) -> Records:
+    """The records of packets, all at once."""
+    packets = list(packets)
+    bounds = list(accumulate((packet["records"] for packet in packets), initial=0))
+    records = {name: np.empty(bounds[-1], layout[name]) for name in layout.names}
+    for packet, (start, end) in zip(packets, pairwise(bounds)):
+        size, content = end - start, memoryview(packet["packet"])
+        types = [np.dtype(chr(code)) for code in content[: len(layout)]]
+        offsets = list(accumulate((size * each.itemsize for each in types), initial=0))
+        data = pa.decompress(content[len(layout) :], offsets[-1], "zstd", asbytes=True)
+        for field, each, offset in zip(records.values(), types, offsets):
+            field[start:end] = np.frombuffer(data, each, size, offset)
+    return records
+
+
+def sum_records(packets: Iterable[dict], layout: np.dtype, keys: Sequence[str]) -> Records:
+    """`sum_by` over the records of packets. Memory follows the result."""
+    parts, sizes = [unpack_all([], layout)], [0]
     for records in unpack(packets, layout):
+        if sum(sizes[1:]) > max(sizes[0], RECORDS_PER_SHARD // 2):
+            parts = [sum_by(concatenated(parts), keys)]
         parts.append(records)
-        if sum(map(len, parts[1:])) > max(len(parts[0]), RECORDS_PER_SHARD // 3):
-            parts = [merged(parts)]
-    result = merged(parts)
-    return {name: np.ascontiguousarray(result[name]) for name in layout.names}
+        sizes = [len(part[keys[0]]) for part in parts]
+    parts = concatenated(parts)
+    return sum_by(parts, keys)
+
 
+def sum_by(records: Records, keys: Sequence[str]) -> Records:
+    """One record for each value of `keys`, with the other fields summed. The first key is a 64-bit hash."""
+    hashes = records[keys[0]]
+    for key in keys[1:]:
+        hashes = hashes * _FACTOR + records[key]
+    return sum_runs(select(records, arrays.grouping(hashes)[0]), keys)
 
-def sum_runs(columns: dict[str, np.ndarray], keys: Sequence[str]) -> dict[str, np.ndarray]:
+
+def sum_runs(columns: Records, keys: Sequence[str]) -> Records:
     """Merge neighbouring records that agree in `keys` by summing their other fields."""
     opens = np.ones(len(columns[keys[0]]), bool)
     opens[1:] = np.logical_or.reduce([columns[key][1:] != columns[key][:-1] for key in keys])
     starts = np.flatnonzero(opens)
     return {name: field[starts] if name in keys else np.add.reduceat(field, starts) for name, field in columns.items()}
+
+
+def _listed(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return (packet for batch in batches for packet in batch.to_pylist())
+
+
+def _narrowed(column: np.ndarray) -> np.ndarray:
+    if column.dtype.kind != "i":
+        return column
+    return column.astype(np.min_scalar_type(min(column.min(initial=0), ~column.max(initial=0))), copy=False)

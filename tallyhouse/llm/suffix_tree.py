@@ -20,27 +20,49 @@ repeated. A model of no texts knows only the unknown token and scores every text
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.branches import grow_branches
-from tallyhouse.llm.contexts import Contexts, frequent_contexts, read_blocks, store_blocks
-from tallyhouse.llm.frames import share, stored
-from tallyhouse.llm.packets import PACKETS, by_shard, deliver, pack, salted_shard, shard_count, sum_records
-from tallyhouse.llm.weights import gram_weights, sum_weights
+from tallyhouse.llm import arrays
+from tallyhouse.llm.branches import BRANCH, grow_branches
+from tallyhouse.llm.contexts import EMPTY, Contexts, frequent_contexts, read_blocks, store_blocks
+from tallyhouse.llm.divergences import TERM, divergence_terms, pack_judged_counts, pack_suffix_counts
+from tallyhouse.llm.frames import share, stored, stored_packed
+from tallyhouse.llm.packets import (
+    PACKETS,
+    PACKETS_OF_KINDS,
+    Records,
+    by_kind,
+    by_shard,
+    concatenated,
+    deliver,
+    map_records,
+    pack,
+    salted_shard,
+    select,
+    shard_count,
+    shard_of,
+    sum_records,
+    unpack,
+    unpack_all,
+)
+from tallyhouse.llm.weights import gram_weights, pack_counts, sum_weights
 from tallyhouse.operators.grouping import aggregate, union_by_name
-from tallyhouse.operators.joins import key_set
 from tallyhouse.session import freeing_shuffles
 from tallyhouse.sources import parquet
-from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.scratch import scratch_folder, scratch_path
 
 _TRANSITION = np.dtype([("token", "i8"), ("state", "i4"), ("count", "i8")])
+# The kinds of packets that decide on a branch, in the order in which its shard reads them.
+_TERMS, _GROWN = range(2)
 
 
 @dataclass(frozen=True)
@@ -68,7 +90,7 @@ class SuffixTreeModel:
     """The head of a `tree`, its `transitions`, and the `branches` with all other retained contexts.
 
     The transitions are the `count` of each `token` after each `state`, if it carries weight. The `weights` say
-    the same as the transitions and the branches, in the form that scoring reads.
+    the same as the transitions and the branches, in the packets that scoring reads.
     """
 
     tree: Tree
@@ -87,7 +109,7 @@ class SuffixTreeModel:
         self.transitions.sparkSession.createDataFrame(states).write.parquet(f"{path}/states")
         self.transitions.write.parquet(f"{path}/transitions")
         self.branches.write.parquet(f"{path}/branches")
-        self.weights.write.parquet(f"{path}/weights")
+        stored_packed(self.weights, f"{path}/weights")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> SuffixTreeModel:
@@ -131,60 +153,62 @@ def _train(blocks: DataFrame, settings: TreeSettings, folder: str) -> SuffixTree
     """Learn from blocks of tokens. What the model does not need in the end is written below `folder`."""
     spark, least = blocks.sparkSession, max(settings.min_count, 2)
     candidates = frequent_contexts(blocks, settings.depth, settings.head_share, settings.min_count)
-    transitions = stored(_count_transitions(blocks, candidates), "transitions")
-    sums = F.sum("count"), F.expr("sum(if(token IS NULL, count, 1))")
-    counts, variety = _by_state(transitions.groupBy("state").agg(*sums), len(candidates.hashes))
-    own = {"state": np.arange(len(counts)), "seen": counts, "variety": variety}
-    states = pa.table(own | {"parent": candidates.parents, "parent_seen": counts[candidates.parents]})
-    in_head = transitions.join(F.broadcast(spark.createDataFrame(states)), "state").where("state > 0 AND seen > 1")
-    (divergence,) = _by_state(_divergences(in_head, transitions), len(counts))
+    shards, size = shard_count(spark, int(candidates.counts[0])), len(candidates.hashes)
+    transitions = stored_packed(_count_transitions(blocks, candidates, shards), scratch_path(spark, "transitions"))
+
+    def tally(own: Records) -> list[np.ndarray]:
+        return [own["state"], own["count"], np.where(own["token"] == EMPTY, own["count"], 1)]
+
+    counts, variety = _by_state(transitions, _TRANSITION, tally, (2, size)).astype(np.int64)
+    states = {"context": candidates.hashes, "suffix": candidates.hashes[candidates.parents]}
+    states |= dict(zip(["length", "last"], candidates.outline())) | {"seen": counts, "variety": variety}
+    head = share(spark, (candidates, states))
+
+    def in_head(own: Records) -> list[np.ndarray]:
+        return [pd.Index(head.value[0].hashes).get_indexer(own["context"]), own["divergence"]]
 
     grown = grow_branches(blocks, candidates, settings.depth, least, settings.min_divergence, f"{folder}/grown")
-    branches = stored(_retained_branches(grown, transitions, counts, settings.min_divergence), "branches")
-    (branch_rows,) = _by_state(branches.groupBy(F.col("parent").alias("state")).count(), len(counts))
+    terms = stored_packed(_divergences(transitions, grown, head, shards), f"{folder}/terms")
+    (divergence,) = _by_state(terms, TERM, in_head, (1, size))
+    branches = _retained_branches(grown, terms, shards, settings.min_divergence)
+    branches = stored_packed(branches, scratch_path(spark, "branches"))
+    (in_branches,) = _by_state(branches, BRANCH, lambda own: [own["parent"], own["count"]], (1, size))
 
     chosen = (counts >= least) & (divergence >= settings.min_divergence)
-    retained = _with_suffixes(chosen | (branch_rows > 0), candidates.parents)
+    retained = _with_suffixes(chosen | (in_branches > 0), candidates.parents)
     renumbered = np.cumsum(retained) - 1
     contexts = Contexts(candidates.hashes[retained], renumbered[candidates.parents[retained]], counts[retained])
-    numbers = spark.createDataFrame(pa.table({"state": np.flatnonzero(retained), "number": renumbered[retained]}))
-    kept = transitions.where("token IS NOT NULL").join(F.broadcast(numbers), "state")
-    kept, tree = kept.selectExpr("token", "number AS state", "count"), Tree(contexts, variety[retained])
-    weights = gram_weights(*_contexts_and_counts(tree, kept, branches, candidates), candidates, settings.depth)
-    return SuffixTreeModel(tree, kept, branches, stored(weights, "weights"))
-
-
-def _contexts_and_counts(
-    tree: Tree, transitions: DataFrame, branches: DataFrame, candidates: Contexts
-) -> tuple[DataFrame, DataFrame]:
-    """The head, and the branches that grew from the states of `candidates`, as `gram_weights` takes them."""
-    spark = transitions.sparkSession
-    (hashes, parents, seen), (lengths, last) = tree.contexts, tree.contexts.outline()
-    described = {"context": hashes, "suffix": hashes[parents], "last": last, "length": lengths}
-    described |= {"seen": seen, "variety": tree.variety}
-    states = spark.createDataFrame(pa.table(described | {"state": np.arange(len(hashes))}))
-    origins = pa.table({"parent": np.arange(len(candidates.hashes)), "last": candidates.outline()[1]})
-    beyond = branches.join(F.broadcast(spark.createDataFrame(origins)), "parent")
-    beyond = beyond.withColumn("last", F.expr("if(parent = 0, branch, last)")).select(*described, "token", "count")
-    counts = transitions.join(F.broadcast(states), "state").select(*beyond.columns).union(beyond)
-    contexts = states.where("state > 0").select(*described).union(beyond.select(*described).distinct())
-    return contexts, counts.where("token IS NOT NULL")
-
-
-def _count_transitions(blocks: DataFrame, candidates: Contexts) -> DataFrame:
-    """The `count` of each `token` after each `state`.
-
-    A token that follows a context only once carries no weight there, so such tokens are counted together as null.
+    weights = gram_weights(_retained_counts(transitions, branches, head, retained, shards), shards, settings.depth)
+
+    def transition_rows(own: Records) -> pa.RecordBatch:
+        kept = _carrying_weight(own, retained)
+        return pa.record_batch(kept | {"state": renumbered[kept["state"]]})
+
+    def branch_rows(own: Records) -> pa.RecordBatch:
+        kept = select(own, own["count"] > 0)
+        return pa.record_batch(kept | {"token": pa.array(kept["token"], mask=kept["token"] == EMPTY)})
+
+    return SuffixTreeModel(
+        Tree(contexts, variety[retained]),
+        map_records(transitions, _TRANSITION, transition_rows, "token long, state long, count long"),
+        map_records(branches, BRANCH, branch_rows, ", ".join(f"{name} long" for name in BRANCH.names)),
+        stored_packed(weights, scratch_path(spark, "weights")),
+    )
+
+
+def _count_transitions(blocks: DataFrame, candidates: Contexts, shards: int) -> DataFrame:
+    """Packets with the `count` of each `token` after each `state`.
+
+    A token that follows a context only once carries no weight there, so such tokens are counted together as `EMPTY`.
     """
-    shards = shard_count(blocks.sparkSession, int(candidates.counts[0]))
-    shared = share(blocks.sparkSession, candidates)
+    shared, bits = share(blocks.sparkSession, candidates), len(candidates.hashes).bit_length()
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        contexts, size = shared.value, len(shared.value.hashes)
+        contexts = shared.value
         for _, tokens in read_blocks(batches):
-            pairs = np.concatenate([tokens.codes[at] * size + states for at, states in contexts.descend(tokens)])
+            pairs = np.concatenate([tokens.codes[at] << bits | states for at, states in contexts.descend(tokens)])
             pairs, counts = np.unique(pairs, return_counts=True)
-            codes, states = np.divmod(pairs, size)
+            codes, states = pairs >> bits, pairs & ((1 << bits) - 1)
             symbols, salts = tokens.vocabulary[codes], states % contexts.fan_out(tokens.vocabulary, shards)[codes]
             yield pack([symbols, states, counts], _TRANSITION, salted_shard(symbols, salts, shards))
 
@@ -193,42 +217,97 @@ def _count_transitions(blocks: DataFrame, candidates: Contexts) -> DataFrame:
             totals = sum_records(shard, _TRANSITION, ["token", "state"])
             once = (totals["count"] == 1) & (totals["state"] > 0)
             states, counts = np.unique(totals["state"][once], return_counts=True)
-            yield pa.record_batch(totals).filter(~once)
-            yield pa.record_batch({"token": pa.nulls(len(states), pa.int64()), "state": states, "count": counts})
+            singles = {"token": np.full(len(states), EMPTY), "state": states, "count": counts}
+            kept = select(totals, ~once)
+            # Like records in a row compress better.
+            kept = concatenated([select(kept, arrays.grouping(kept["token"])[0]), singles])
+            yield pack(kept, _TRANSITION, np.zeros_like(kept["state"]))
 
     sent = blocks.mapInArrow(send, PACKETS)
-    return deliver(sent, shards).mapInArrow(add_up, "token long, state int, count long")
+    return deliver(sent, shards).mapInArrow(add_up, PACKETS)
 
 
-def _retained_branches(grown: DataFrame, transitions: DataFrame, seen: np.ndarray, min_divergence: float) -> DataFrame:
-    """The branches whose first context diverges from its suffix in the head, or that retain a longer one."""
-    parents = grown.sparkSession.createDataFrame(pa.table({"parent": np.arange(len(seen)), "parent_seen": seen}))
-    firsts = grown.where("context = branch").withColumnRenamed("branch", "state").join(F.broadcast(parents), "parent")
-    diverging = _divergences(firsts, transitions).where(F.col("divergence") >= min_divergence)
-    retained = grown.where("context != branch").select("branch").union(diverging.select("state"))
-    return grown.join(key_set(stored(retained.distinct(), "retained-branches")), "branch", "semi")
+def _divergences(transitions: DataFrame, grown: DataFrame, head: Broadcast, shards: int) -> DataFrame:
+    """The terms of the divergence of each context in the head, and of the first context of each branch."""
 
+    def send_head(own: Records) -> pa.RecordBatch:
+        candidates, states = head.value
+        counts = own | select(states, own["state"])
+        judged = pack_judged_counts(select(counts, (own["state"] > 0) & (counts["seen"] > 1)), candidates, shards)
+        return pa.concat_batches([pack_suffix_counts(counts, candidates, shards), judged])
 
-def _divergences(own: DataFrame, transitions: DataFrame) -> DataFrame:
-    """For each state of `own`, the Kullback-Leibler `divergence` from its parent in `transitions`, in bits.
+    def send_branches(own: Records) -> pa.RecordBatch:
+        return pack_judged_counts(select(own, own["context"] == own["branch"]), head.value[0], shards)
+
+    sent = map_records(transitions, _TRANSITION, send_head, PACKETS_OF_KINDS)
+    return divergence_terms(sent.union(map_records(grown, BRANCH, send_branches, PACKETS_OF_KINDS)), shards)
 
-    With a large vocabulary any sample diverges by chance. So each occurrence is judged by the counts of all
-    others, and the estimate is positive only if the context helps to predict tokens that it has not seen.
-    """
-    in_parent = transitions.where("count > 2").selectExpr("token", "state AS parent", "count AS parent_count")
-    direct = own.where("count > 2").join(in_parent, ["token", "parent"])
-    ratios = direct.selectExpr(
-        "state", "count", "seen", "(count - 2) * ((parent_seen - 1) / (parent_count - 1)) + variety AS mass"
-    ).union(
-        own.where("token IS NULL OR count = 2").selectExpr("state", "count", "seen", "variety - int(token IS NULL)")
-    )
-    return ratios.groupBy("state").agg(F.expr("sum(count / seen * log2(mass / (seen - 1))) AS divergence"))
 
+def _retained_branches(grown: DataFrame, terms: DataFrame, shards: int, min_divergence: float) -> DataFrame:
+    """The branches whose first context diverges from its suffix in the head, or that retain a longer one."""
 
-def _by_state(figures: DataFrame, size: int) -> list[np.ndarray]:
-    """The columns after `state` as arrays over all states; 0 where a state has no row."""
-    dense = figures.toArrow().to_pandas().set_index("state").reindex(range(size), fill_value=0)
-    return [column.to_numpy() for _, column in dense.items()]
+    def retain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in by_shard(batches):
+            for kind, group in by_kind(shard):
+                if kind == _TERMS:
+                    totals = sum_records(group, TERM, ["context"])
+                    diverging = totals["context"][totals["divergence"] >= min_divergence]
+                else:
+                    own = unpack_all(group, BRANCH)
+                    retained = np.append(diverging, own["branch"][own["context"] != own["branch"]])
+                    kept = select(own, pd.Index(own["branch"]).isin(retained))
+                    yield pack(kept, BRANCH, shard_of(kept["branch"], shards))
+
+    both = terms.withColumn("kind", F.lit(_TERMS)).union(grown.withColumn("kind", F.lit(_GROWN)))
+    return deliver(both, shards, "kind").mapInArrow(retain, PACKETS)
+
+
+def _retained_counts(
+    transitions: DataFrame, branches: DataFrame, head: Broadcast, retained: np.ndarray, shards: int
+) -> DataFrame:
+    """The `retained` states of the head and all `branches`, as `gram_weights` takes them."""
+
+    def send_states(_: pa.RecordBatch) -> pa.RecordBatch:
+        candidates, states = head.value
+        own = select(states, retained & (states["length"] > 0))
+        return pack_counts(own | {"token": np.full_like(own["seen"], EMPTY), "count": own["seen"]}, candidates, shards)
+
+    def send_transitions(own: Records) -> pa.RecordBatch:
+        (candidates, states), kept = head.value, _carrying_weight(own, retained)
+        return pack_counts(kept | select(states, kept["state"]), candidates, shards)
+
+    def send_branches(own: Records) -> pa.RecordBatch:
+        candidates, states = head.value
+        last = np.where(own["parent"] == 0, own["branch"], states["last"][own["parent"]])
+        return pack_counts(own | {"last": last}, candidates, shards)
+
+    one_row = transitions.sparkSession.range(1, numPartitions=1)
+    of_states = one_row.mapInArrow(lambda batches: map(send_states, batches), PACKETS)
+    of_transitions = map_records(transitions, _TRANSITION, send_transitions, PACKETS)
+    return union_by_name([of_states, of_transitions, map_records(branches, BRANCH, send_branches, PACKETS)])
+
+
+def _carrying_weight(transitions: Records, retained: np.ndarray) -> Records:
+    return select(transitions, retained[transitions["state"]] & (transitions["token"] != EMPTY))
+
+
+def _by_state(
+    packets: DataFrame, layout: np.dtype, figures: Callable[[Records], list[np.ndarray]], shape: tuple[int, int]
+) -> np.ndarray:
+    """The sums of so many figures over so many states. `figures` gives each record's state, or -1, and then those."""
+    names = [f"figure{number}" for number in range(shape[0])]
+
+    def add_up(records: Records) -> pa.RecordBatch:
+        states, *columns = figures(records)
+        present = np.flatnonzero(np.bincount(states + 1)[1:])
+        sums = [np.bincount(states + 1, column)[present + 1] for column in columns]
+        return pa.record_batch([present, *sums], ["state", *names])
+
+    parts = map_records(packets, layout, add_up, ", ".join(["state long", *(f"{name} double" for name in names)]))
+    states, *sums = (column.to_numpy() for column in parts.groupBy("state").sum(*names).toArrow())
+    dense = np.zeros(shape)
+    dense[:, states] = sums
+    return dense
 
 
 def _with_suffixes(chosen: np.ndarray, parents: np.ndarray) -> np.ndarray:

@@ -4,9 +4,10 @@ A context `s` that was seen `n` times, before `t` different tokens, changes what
 
     P(w | s) / P(w | suffix of s) = t / n * (1 + max(count(s, w) - 1, 0) / (t * P(w | suffix of s)))
 
-The first belongs to the gram `s` and the second to the gram `s w`. A table of weights has the log10 of each as the
-`gain` of a `gram`, and the count of each single token as `unigram`. The rows of one gram add up, and agree in its
-`count` in training, its `length` and the `lane` of its last token. The contexts that open every text go by `EMPTY`.
+The first belongs to the gram `s` and the second to the gram `s w`. Records of weights have the log10 of each as the
+`gain` of a `gram`, and the count of each single token as `unigram`. Those of one gram add up, and agree in its `count`
+in training and its `length`. The contexts that open every text go by `EMPTY`. A table of weights has them in packets,
+whose shard is the lane of the grams' last token.
 
 The grams that are frequent in training, or in the texts to score, are broadcast. Any other gram of a text is sent to
 the shard that has its weight, as no more than its hash and the number of its row.
@@ -16,7 +17,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import accumulate, groupby
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -26,22 +27,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays
-from tallyhouse.llm.branches import Sieve
 from tallyhouse.llm.contexts import EMPTY, Contexts, followed, frequent_contexts, lanes, openings, read_blocks
 from tallyhouse.llm.frames import share, stored_at
 from tallyhouse.llm.packets import (
     PACKETS,
+    PACKETS_OF_KINDS,
+    Records,
+    by_kind,
     by_shard,
+    concatenated,
     deliver,
-    gathered,
+    map_records,
+    of_kind,
     pack,
     salted_shard,
+    select,
     shard_count,
+    shard_of,
+    sum_by,
     sum_records,
     sum_runs,
     unpack,
+    unpack_all,
     wave_count,
 )
+from tallyhouse.llm.sieve import Sieve
 from tallyhouse.operators.grouping import aggregate, union_by_name
 
 BROADCAST_WEIGHTS = 500_000
@@ -51,47 +61,46 @@ _HOT_PART = 0.1
 # More weights than this clog the sieve of a wave, so a very large model takes further waves.
 _WEIGHTS_PER_WAVE, _MOST_WAVES = 2**25, 16
 
-_COUNT = np.dtype([(name, "i8") for name in ("token", "context", "suffix", "length", "count", "seen", "variety")])
+_COUNT = np.dtype([(name, "i8") for name in ("gram", "shorter", "role", "lane", "length", "count", "seen", "variety")])
+# What a count is of: a token after a context, the same again for a further shard, or the context itself.
+_TOKEN, _COPY, _CONTEXT = range(3)
 _WEIGHT = np.dtype([("gram", "i8"), ("unigram", "i8"), ("gain", "f8")])
+_STORED_WEIGHT = np.dtype([*_WEIGHT.descr, ("length", "i8"), ("count", "i8")])
 _LOOKUP = np.dtype([("row", "i8"), ("gram", "i8")])
 _SUBTOTAL = np.dtype([("row", "i8"), ("known", "i8"), ("base", "f8"), ("gain", "f8")])
 # The kinds of packets that a shard gets, in the order in which it reads them.
 _WEIGHTS, _LOOKUPS, _SUBTOTALS = range(3)
 
 
-def gram_weights(contexts: DataFrame, counts: DataFrame, frequent: Contexts, depth: int) -> DataFrame:
-    """The weights of a tree. Its `frequent` tokens are spread over shards.
+def pack_counts(counts: Records, frequent: Contexts, shards: int) -> pa.RecordBatch:
+    """Packets for `gram_weights`, with the `frequent` tokens spread over shards.
 
-    `contexts` has each retained `context` with its `suffix`, `last` token, `length`, `seen` and `variety`. `counts`
-    has those columns too, also for the empty context, beside the `count` of each `token` that carries weight.
+    `counts` has the `count` of each `token` that carries weight after a `context`, with the `suffix`, `last` token,
+    `length`, `seen` and `variety` of that. Each context but the empty one also has one record whose token is `EMPTY`.
     """
-    spark = counts.sparkSession
-    shards, shared = shard_count(spark, counts.count()), share(spark, frequent)
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in gathered(batches):
-            tokens, last, lengths = (batch[name].to_numpy() for name in ("token", "last", "length"))
-            # A context shares its last token with all its suffixes but the empty one, which is copied.
-            fan_out = shared.value.fan_out(tokens, shards)
-            copies = np.where(lengths == 0, fan_out, 1)
-            fields = [np.repeat(batch[name].to_numpy(), copies) for name in _COUNT.names]
-            yield pack(fields, _COUNT, salted_shard(fields[0], arrays.ranges(last % fan_out, copies), shards))
+    tokens, last, whole = counts["token"], counts["last"], counts["token"] == EMPTY
+    records = {name: counts[name] for name in ("length", "count", "seen", "variety")}
+    records["gram"] = np.where(whole, counts["context"], followed(counts["context"], tokens))
+    records["shorter"] = np.where(whole | (counts["length"] == 0), EMPTY, followed(counts["suffix"], tokens))
+    records["lane"] = lanes(np.where(whole, last, tokens))
+    # A context shares its last token with all its suffixes but the empty one, which is copied.
+    fan_out = frequent.fan_out(tokens, shards)
+    copies = np.where(counts["length"] == 0, fan_out, 1)
+    source, copy = arrays.owners(copies), arrays.ranges(0, copies)
+    records = select(records, source) | {"role": np.select([whole[source], copy > 0], [_CONTEXT, _COPY], _TOKEN)}
+    keys = np.where(whole, counts["context"], tokens)
+    return pack(records, _COUNT, salted_shard(keys[source], (last % fan_out)[source] + copy, shards))
+
+
+def gram_weights(counts: DataFrame, shards: int, depth: int) -> DataFrame:
+    """The weights of a tree, from the `pack_counts` of all its retained contexts."""
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in by_shard(batches):
-            yield from _gains(np.concatenate(list(unpack(shard, _COUNT))))
+            weights = _weigh(unpack_all(shard, _COUNT), depth)
+            yield pack(weights, _STORED_WEIGHT, weights["lane"])
 
-    sent = counts.where("count > 1").mapInArrow(send, PACKETS)
-    pairs = deliver(sent, shards).mapInArrow(weigh, "gram long, lane long, length long, count long, gain double")
-    lane = "shiftrightunsigned({}, 56) AS lane".format
-    tokens = counts.where("length = 0").selectExpr(
-        "token AS gram", lane("token"), "1L AS length", "count", "count AS unigram"
-    )
-    gram = F.when(F.col("context").isin(openings(depth).tolist()), EMPTY).otherwise(F.col("context"))
-    passed_on = contexts.withColumn("gram", gram).selectExpr(
-        "gram", lane("last"), "length", "seen AS count", "log10(variety / seen) AS gain"
-    )
-    return union_by_name([tokens, pairs, passed_on]).fillna(0)
+    return deliver(counts, shards).mapInArrow(weigh, PACKETS)
 
 
 def sum_weights(blocks: DataFrame, weights: DataFrame, folder: str) -> DataFrame:
@@ -100,45 +109,77 @@ def sum_weights(blocks: DataFrame, weights: DataFrame, folder: str) -> DataFrame
     They add up to its `known` tokens, to their `base` of log10(count + 1), and to the `gain` of all its grams.
     """
     spark = blocks.sparkSession
-    figures = {"rows": "count(*)", "longest": "max(length)", "opening": f"sum(if(gram = {EMPTY}, gain, 0))"}
-    ranked = weights.withColumn("magnitude", F.expr("floor(log2(count))"))
-    classes = sorted(aggregate(ranked, ["magnitude"], least="min(count)", **figures).collect(), reverse=True)
+    ranked = map_records(weights, _STORED_WEIGHT, _classes, "magnitude long, rows long, longest long, opening double")
+    figures = {"rows": "sum(rows)", "longest": "max(longest)", "opening": "sum(opening)"}
+    classes = sorted(aggregate(ranked, ["magnitude"], **figures).collect(), reverse=True)
     sizes = list(accumulate(each.rows for each in classes))
-    fitting = [each.least for each, size in zip(classes, sizes) if size <= BROADCAST_WEIGHTS]
-    is_common = F.col("count") >= fitting[-1] if fitting else F.lit(False)
+    fitting = [2**each.magnitude for each, size in zip(classes, sizes) if size <= BROADCAST_WEIGHTS]
+    least_common = min(fitting, default=math.inf)
     rows, longest = max(sizes, default=0), max((each.longest for each in classes), default=1)
 
     all_shards = shard_count(spark, rows)
     hot = frequent_contexts(blocks, longest, _HOT_PART / all_shards, 1, grams=True)
-    hot_grams = spark.createDataFrame(pa.table({"gram": hot.hashes}))
+    hot_grams = share(spark, hot.hashes)
+    # A hot gram is broadcast even if it has no weight, since the sieve may pass it all the same.
+    weightless = {"gram": hot.hashes, "unigram": np.zeros_like(hot.hashes), "gain": np.zeros(len(hot.hashes))}
     waves = max(wave_count(spark, int(hot.counts[0])), min(math.ceil(rows / _WEIGHTS_PER_WAVE), _MOST_WAVES))
     shards = math.ceil(all_shards / waves)
 
+    def near(records: Records) -> pa.RecordBatch:
+        chosen = (records["count"] >= least_common) | (pd.Index(hot_grams.value).get_indexer(records["gram"]) >= 0)
+        return pack(select(records, chosen), _WEIGHT, np.zeros(chosen.sum(), np.int64))
+
+    def rare(records: Records) -> Records:
+        return select({name: records[name] for name in _WEIGHT.names}, records["count"] < least_common)
+
+    def send_weights(records: Records) -> pa.RecordBatch:
+        far = rare(records)
+        return of_kind(_WEIGHTS, pack(far, _WEIGHT, shard_of(far["gram"], shards)))
+
     def sum_wave(wave: int) -> DataFrame:
-        own = weights.where(F.col("lane") % waves == wave)
-        common, rare = (own.where(condition).select(*_WEIGHT.names) for condition in (is_common, ~is_common))
-        near = union_by_name([common, rare.join(F.broadcast(hot_grams), "gram", "semi"), hot_grams]).fillna(0)
-        records = np.rec.fromarrays([column.to_numpy() for column in near.toArrow()], _WEIGHT)
-        shared = share(spark, (_Weights(records), Sieve(rare.select("gram"), rows // waves)))
+        own = weights.where(F.col("shard") % waves == wave).coalesce(shards)
+        weighted = unpack_all(map_records(own, _STORED_WEIGHT, near, PACKETS).collect(), _WEIGHT)
+        held = _Weights(concatenated([weighted, weightless]))
+        shared = share(spark, (held, Sieve(own, _STORED_WEIGHT, lambda records: rare(records)["gram"], rows // waves)))
         opening = math.fsum(each.opening for each in classes) if wave == 0 else 0.0
-        sent = _send_grams(blocks, shared, (wave, waves), longest, opening, shards)
-        sums = stored_at(_look_up(sent, rare, shards), f"{folder}/{wave}")
+        grams = _send_grams(blocks, shared, (wave, waves), longest, opening, shards)
+        sent = grams.union(map_records(own, _STORED_WEIGHT, send_weights, PACKETS_OF_KINDS))
+        sums = stored_at(_look_up(sent, shards), f"{folder}/{wave}")
         shared.destroy()
         return sums
 
     return union_by_name([sum_wave(wave) for wave in range(waves)])
 
 
-def _gains(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The weights of tokens after contexts, from records of `_COUNT` that include those of all their suffixes."""
-    level = counts[counts["length"] == 0]
-    grams, chances = level["token"], (level["count"] + 1) / (level["seen"] + level["variety"] + 1)
-    for length in range(1, counts["length"].max() + 1):
-        level = counts[counts["length"] == length]
-        passed_on = level["variety"] * chances[pd.Index(grams).get_indexer(followed(level["suffix"], level["token"]))]
-        grams, chances = followed(level["context"], level["token"]), (level["count"] - 1 + passed_on) / level["seen"]
-        place = {"gram": grams, "lane": lanes(level["token"]), "length": level["length"] + 1}
-        yield pa.record_batch(place | {"count": level["count"], "gain": np.log10(1 + (level["count"] - 1) / passed_on)})
+def _weigh(counts: Records, depth: int) -> Records:
+    """Weights with their `lane`, from records of `_COUNT` that include those of all their suffixes."""
+    gram, length, count, seen, variety = (counts[name] for name in ("gram", "length", "count", "seen", "variety"))
+    whole, gain = counts["role"] == _CONTEXT, np.zeros(len(gram))
+    gain[whole] = np.log10(variety[whole] / seen[whole])
+    level = np.flatnonzero(length == 0)
+    chances = (count[level] + 1) / (seen[level] + variety[level] + 1)
+    for size in range(1, length.max() + 1):
+        shorter, level = pd.Index(gram[level]), np.flatnonzero((length == size) & ~whole)
+        passed_on = variety[level] * chances[shorter.get_indexer(counts["shorter"][level])]
+        chances = (count[level] - 1 + passed_on) / seen[level]
+        gain[level] = np.log10(1 + (count[level] - 1) / passed_on)
+    weights = {
+        "gram": np.where(whole & np.isin(gram, openings(depth)), EMPTY, gram),
+        "unigram": np.where(length == 0, count, 0),
+        "gain": gain,
+        "length": length + ~whole,
+        "count": np.where(whole, seen, count),
+        "lane": counts["lane"],
+    }
+    return select(weights, counts["role"] != _COPY)
+
+
+def _classes(weights: Records) -> pa.RecordBatch:
+    """By the binary `magnitude` of their count: how many weights there are, and what they give every text."""
+    magnitudes, opens = np.frexp(weights["count"])[1] - 1, weights["gram"] == EMPTY
+    rows = np.bincount(magnitudes)
+    longest, opening = np.full(len(rows), weights["length"].max()), np.bincount(magnitudes, weights["gain"] * opens)
+    return pa.record_batch({"magnitude": np.arange(len(rows)), "rows": rows, "longest": longest, "opening": opening})
 
 
 def _send_grams(
@@ -154,34 +195,34 @@ def _send_grams(
             for length in range(1, longest + 1):
                 grams = tokens.lengthen(grams, at, length, grams=True)
                 found, figures = near.look_up(grams)
-                sums += [np.bincount(owners[at[found]], figure, len(tokens.counts)) for figure in figures]
-                far = ~found & sieve.passes(grams)
+                finders = owners[at[found]]
+                sums += [np.bincount(finders, figure, len(tokens.counts)) for figure in figures]
+                passing = sieve.passes(grams)
+                passing[found] = False
+                far = np.flatnonzero(passing)
                 wanted.append((owners[at[far]], grams[far]))
                 # A gram has a weight only if its suffix has one.
-                at, grams = at[found | far], grams[found | far]
+                passing[found] = True
+                at, grams = at.compress(passing), grams.compress(passing)
             askers, grams = map(np.concatenate, zip(*wanted))
             order, rows = np.argsort(askers, kind="stable"), first_row + np.arange(len(tokens.counts))
-            yield _of_kind(_LOOKUPS, pack([first_row + askers[order], grams[order]], _LOOKUP, grams[order] % shards))
+            askers, grams = askers[order], grams[order]
+            yield of_kind(_LOOKUPS, pack([first_row + askers, grams], _LOOKUP, shard_of(grams, shards)))
             known, base, gain = sums
-            yield _of_kind(_SUBTOTALS, _pack_subtotals([rows, known, base, gain + opening], shards))
+            yield of_kind(_SUBTOTALS, _pack_subtotals([rows, known, base, gain + opening], shards))
 
-    return blocks.mapInArrow(send, f"{PACKETS}, kind int")
+    return blocks.mapInArrow(send, PACKETS_OF_KINDS)
 
 
-def _look_up(sent: DataFrame, weights: DataFrame, shards: int) -> DataFrame:
+def _look_up(sent: DataFrame, shards: int) -> DataFrame:
     """One subtotal for each row, of the subtotals that were sent and the weights of the grams that were."""
 
-    def send_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in gathered(batches):
-            fields = [column.to_numpy() for column in batch]
-            yield _of_kind(_WEIGHTS, pack(fields, _WEIGHT, fields[0] % shards))
-
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in by_shard(batches):
-            held = _Weights(np.empty(0, _WEIGHT))
-            for kind, group in groupby(shard, lambda packet: packet["kind"]):
+            held = _Weights(unpack_all([], _WEIGHT))
+            for kind, group in by_kind(shard):
                 if kind == _WEIGHTS:
-                    held = _Weights(np.concatenate(list(unpack(group, _WEIGHT))))
+                    held = _Weights(unpack_all(group, _WEIGHT))
                 elif kind == _LOOKUPS:
                     for lookups in unpack(group, _LOOKUP):
                         found, figures = held.look_up(lookups["gram"])
@@ -195,31 +236,25 @@ def _look_up(sent: DataFrame, weights: DataFrame, shards: int) -> DataFrame:
         for shard in by_shard(batches):
             yield pa.record_batch(sum_records(shard, _SUBTOTAL, ["row"]))
 
-    both = weights.mapInArrow(send_weights, sent.schema).union(sent)
-    answers = deliver(both, shards, "kind").mapInArrow(answer, PACKETS)
+    answers = deliver(sent, shards, "kind").mapInArrow(answer, PACKETS)
     return deliver(answers, shards).mapInArrow(add_up, "row long, known long, base double, gain double")
 
 
-def _of_kind(kind: int, packets: pa.RecordBatch) -> pa.RecordBatch:
-    return packets.append_column("kind", pa.array(np.full(len(packets), kind, np.int32)))
-
-
 def _pack_subtotals(fields: list[np.ndarray], shards: int) -> pa.RecordBatch:
-    return pack(fields, _SUBTOTAL, arrays.mix(fields[0]) % shards)
+    return pack(fields, _SUBTOTAL, shard_of(arrays.mix(fields[0]).view(np.int64), shards))
 
 
 class _Weights:
     """The summed weights of some grams, from records of `_WEIGHT`."""
 
-    def __init__(self, records: np.ndarray):
-        codes, grams = pd.factorize(records["gram"])
-        self._grams = pd.Index(grams)
-        self._base = np.log10(np.bincount(codes, records["unigram"]) + 1)
-        self._gain = np.bincount(codes, records["gain"])
+    def __init__(self, records: Records):
+        totals = sum_by(records, ["gram"])
+        self._grams, self._base, self._gain = pd.Index(totals["gram"]), np.log10(totals["unigram"] + 1), totals["gain"]
 
     def look_up(self, grams: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Which of the grams are here, and for those the figures of `_SUBTOTAL`."""
+        """The places of those among the grams that are here, and their figures of `_SUBTOTAL`."""
         places = self._grams.get_indexer(grams)
-        found = places[places >= 0]
-        base = self._base[found]
-        return places >= 0, [(base > 0).astype(np.int64), base, self._gain[found]]
+        found = np.flatnonzero(places >= 0)
+        places = places[found]
+        base = self._base[places]
+        return found, [(base > 0).astype(np.int64), base, self._gain[places]]

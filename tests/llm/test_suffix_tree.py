@@ -9,14 +9,15 @@ from pathlib import Path
 from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tallyhouse.llm import packets, queries
+from tallyhouse.llm import arrays, packets, queries
 from tallyhouse.llm.contexts import frequent_contexts, store_blocks
 from tallyhouse.llm.suffix_tree import SuffixTreeModel, TreeSettings, score_documents, train_suffix_tree
 from tallyhouse.plain_sql import statements
 from tests.llm.made_up import ODD_ROWS, numbered, words_of
-from tests.support import assert_same_rows, shuffled_bytes, run_sql
+from tests.support import assert_same_rows, moved_rows, shuffled_bytes, run_sql
 
 END = ""
 
@@ -115,6 +116,33 @@ def test_no_shuffle_holds_the_whole_corpus_and_no_tokens_stay_on_disk(spark, con
     assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
 
 
+def test_counts_and_weights_are_not_moved_as_a_row_each(spark):
+    rng = random.Random(2)
+    texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(5000))] * 12
+    with moved_rows(spark) as moved:
+        model = train_suffix_tree(numbered(spark, texts), TreeSettings(head_share=0.01))
+        assert len(score_documents(numbered(spark, texts), model).collect()) == 12
+    assert sum(moved) < 5000 <= context_count(model)
+
+
+def test_small_packets_and_parts_give_the_same_model(spark, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr("tallyhouse.llm.packets._RECORDS_PER_PACKET", 50)
+    monkeypatch.setattr("tallyhouse.llm.packets._RECORDS_AT_ONCE", 120)
+    monkeypatch.setattr("tallyhouse.llm.branches._HISTORIES_AT_ONCE", 100)
+    monkeypatch.setattr("tallyhouse.llm.sieve._BITS_PER_SHARD", 256)
+    monkeypatch.setattr("tallyhouse.llm.weights.BROADCAST_WEIGHTS", 20)
+    texts, settings = [phrases(seed) for seed in range(200)], TreeSettings(head_share=0.05, min_count=3)
+    model, plain = train_suffix_tree(numbered(spark, texts), settings), PlainTree(texts, settings)
+    totals = model.branches.groupBy("context", "seen").sum("count").collect()
+    assert all(seen == total for _, seen, total in totals)
+    counts = [*model.tree.contexts.counts, *(row.seen for row in totals)]
+    assert sorted(counts) == sorted(plain.seen[context] for context in plain.retained)
+    unigrams = [row["count"] for row in model.transitions.where("state = 0").collect()]
+    assert sorted(unigrams) == sorted(plain.following[()].values())
+    expected = [(number, *plain.figures(text)) for number, text in enumerate(texts)]
+    assert_same_rows(score_documents(numbered(spark, texts), model).collect(), expected)
+
+
 def test_a_rare_context_is_retained_however_large_the_corpus(spark):
     model = train_suffix_tree(numbered(spark, ["filler " * 30_000] * 100 + ["quick fox"] * 10))
     (row,) = score_documents(numbered(spark, ["quick fox"]), model).collect()
@@ -147,6 +175,28 @@ def test_packets_deliver_and_sum_every_record(monkeypatch):
     assert dict(zip(*summed.values())) == Counter(keys[keys % 2 == 1])
 
 
+@pytest.mark.parametrize("value", [0, 127, 128, -128, -129, 2**15, 2**31, -(2**31) - 1, 2**63 - 1, -(2**63)])
+def test_packets_keep_values_at_the_edge_of_each_type(value):
+    layout = np.dtype([("value", "i8")])
+    sent = packets.pack([np.array([1, value])], layout, np.array([0, 0])).to_pylist()
+    assert packets.unpack_all(sent, layout)["value"].tolist() == [1, value]
+
+
+def test_grouping_tells_apart_hashes_that_differ_in_any_one_bit():
+    hashes = np.random.default_rng(3).choice(np.append(1 << np.arange(64), 0), 2000)
+    order, sizes = arrays.grouping(hashes)
+    runs = np.split(hashes[order], np.cumsum(sizes)[:-1])
+    assert all(len(set(run)) == 1 for run in runs)
+    assert sorted((run[0], len(run)) for run in runs) == sorted(Counter(hashes).items())
+
+
+def test_the_hash_of_a_word_depends_on_all_its_bytes_and_not_on_its_neighbours():
+    words = sorted({"a" * at + odd + "a" * after for at in range(20) for after in range(20) for odd in "ab\0é"})
+    hashes = arrays.hash_words(pa.array(words)).tolist()
+    assert len(set(hashes)) == len(words)
+    assert arrays.hash_words(pa.array(["other", *reversed(words)])[1:]).tolist() == hashes[::-1]
+
+
 def test_every_odd_row_is_scored(odd_docs):
     plain = PlainTree([row["text"] for row in ODD_ROWS], TreeSettings())
     expected = [(row["doc_id"], *plain.figures(row["text"])) for row in ODD_ROWS]

@@ -123,10 +123,19 @@ def executed_plans(spark: SparkSession):
     assert plans
 
 
-@contextmanager
 def shuffled_bytes(spark: SparkSession):
     """A list that, after the block, holds the bytes that each stage in it has shuffled."""
-    context, shuffled = spark.sparkContext, []
+    return _of_each_stage(spark, lambda stage: stage.shuffleWriteBytes())
+
+
+def moved_rows(spark: SparkSession):
+    """A list that, after the block, holds the rows that each stage in it has shuffled or written."""
+    return _of_each_stage(spark, lambda stage: stage.shuffleWriteRecords() + stage.outputRecords())
+
+
+@contextmanager
+def _of_each_stage(spark: SparkSession, figure: Callable):
+    context, figures = spark.sparkContext, []
     history = context._jsc.sc().statusStore()
 
     def finished() -> list:
@@ -136,11 +145,11 @@ def shuffled_bytes(spark: SparkSession):
 
     before = finished()
     latest = before.head().stageId() if before.nonEmpty() else -1
-    yield shuffled
+    yield figures
     newest_first = finished().iterator()
     while newest_first.hasNext() and (stage := newest_first.next()).stageId() > latest:
-        shuffled.append(stage.shuffleWriteBytes())
-    assert shuffled
+        figures.append(figure(stage))
+    assert figures
 
 
 def _plain(value):
